@@ -12,6 +12,10 @@ CHANNELS = ("r", "g", "b", "ir")
 GRID_SIDE = 50
 STEP_THRESHOLD = 1.0
 
+# Every possible intensity, at 256 * (r + g + b) + ir. Looking one up beats dividing twice.
+_INTENSITIES = np.outer(np.arange(3 * 255 + 1) / 3, np.arange(256) / 100).astype(np.int16).ravel()
+_CACHED_PIXELS = 32_768
+
 
 def intensity(r: Column, g: Column, b: Column, ir: Column) -> Column:
     """Mean colour weighted by infrared, from 0 to 650."""
@@ -38,8 +42,13 @@ def col_steps(cells: Column, side: int = GRID_SIDE, threshold: float = STEP_THRE
 
 def image_intensity(image: np.ndarray) -> np.ndarray:
     """`intensity` of every pixel in a (height, width, 4) image."""
-    colour = image[..., 0].astype(np.uint16) + image[..., 1] + image[..., 2]
-    return ((colour / 3) * (image[..., 3] / 100)).astype(np.int16)
+    pixels, levels = image.view("<u4")[..., 0], np.empty(image.shape[:2], np.int16)
+    lines = max(1, _CACHED_PIXELS // pixels.shape[1])
+    for top in range(0, len(pixels), lines):
+        words = pixels[top : top + lines]
+        colour = (words << 8 & 0xFF00) + (words & 0xFF00) + (words >> 8 & 0xFF00)
+        levels[top : top + lines] = _INTENSITIES.take(colour + (words >> 24))
+    return levels
 
 
 def image_block_means(image: np.ndarray, side: int = GRID_SIDE) -> np.ndarray:

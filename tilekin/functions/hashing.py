@@ -34,6 +34,23 @@ def chunk_edges(length: int, chunks: int, short_first: bool = False) -> np.ndarr
     return edges
 
 
+def sign_matrix(
+    features: np.ndarray, chunks: int = SIGNATURE_BITS, short_first: bool = False
+) -> pa.Array:
+    """The `chunk_signature` of each row of a matrix."""
+    edges = (chunk_edges(features.shape[1], chunks, short_first) * _HASHED_AS.itemsize).tolist()
+    spans = list(map(slice, edges, edges[1:]))
+    encoded = (row.astype(_HASHED_AS).tobytes() for row in features)
+    first_bytes = bytes([md5(data[span]).digest()[0] for data in encoded for span in spans])
+    digits = np.frombuffer(first_bytes, np.uint8) % 2 + ord("0")
+    return arrow.matrix_to_bytes(digits.reshape(-1, chunks)).cast(pa.string())
+
+
+def digest_matrix(features: np.ndarray) -> pa.Array:
+    """The `digest` of each row of a matrix."""
+    return pa.array([md5(row.astype(_HASHED_AS)).hexdigest() for row in features])
+
+
 def chunk_signature(
     vector: Column | str, chunks: int = SIGNATURE_BITS, short_first: bool = False
 ) -> Column:
@@ -45,7 +62,7 @@ def chunk_signature(
 
     @arrow.column_function("string")
     def signature(vectors: pa.Array) -> pa.Array:
-        return _sign(vectors, chunks, short_first)
+        return sign_matrix(as_matrix(vectors), chunks, short_first)
 
     return signature(vector)
 
@@ -53,14 +70,14 @@ def chunk_signature(
 @arrow.column_function("array<string>")
 def chunk_signature_lists(lists: pa.Array) -> pa.Array:
     """The standard `chunk_signature` of each vector in an array of vectors."""
-    signed = [_sign(vectors.values).to_pylist() if vectors.is_valid else None for vectors in lists]
+    signed = [sign_matrix(as_matrix(row.values)).to_pylist() if row.is_valid else None for row in lists]
     return pa.array(signed, pa.list_(pa.string()))
 
 
 @arrow.column_function("string")
 def digest(vectors: pa.Array) -> pa.Array:
     """The hex MD5 of a whole vector, which is equal only for exact duplicates."""
-    return pa.array([md5(row.astype(_HASHED_AS)).hexdigest() for row in as_matrix(vectors)])
+    return digest_matrix(as_matrix(vectors))
 
 
 def digest_bytes(hex_digest: Column | str) -> Column:
@@ -139,13 +156,3 @@ def band_subsets(keys: str, bands: int = BANDS) -> Column:
         sign = 1 if mask.bit_count() % 2 else -1
         subsets.append(F.expr(f"struct(concat_ws(' ', {chosen}) AS subset, {sign} AS sign)"))
     return F.array(subsets)
-
-
-def _sign(vectors: pa.Array, chunks: int = SIGNATURE_BITS, short_first: bool = False) -> pa.Array:
-    matrix = as_matrix(vectors)
-    edges = (chunk_edges(matrix.shape[1], chunks, short_first) * _HASHED_AS.itemsize).tolist()
-    spans = list(map(slice, edges, edges[1:]))
-    encoded = (row.astype(_HASHED_AS).tobytes() for row in matrix)
-    first_bytes = bytes([md5(data[span]).digest()[0] for data in encoded for span in spans])
-    digits = np.frombuffer(first_bytes, np.uint8) % 2 + ord("0")
-    return arrow.matrix_to_bytes(digits.reshape(-1, chunks)).cast(pa.string())

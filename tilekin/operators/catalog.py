@@ -1,7 +1,10 @@
 """The catalogue of feature vectors and its feed of changes: validation and derived columns."""
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,31 +13,35 @@ from tilekin.operators.ordering import latest_rows, number_rows
 
 CHANGE_ORDER = ("changed_at", "update_id")
 
-_DERIVED: dict[str, Callable[[str], Column]] = {
-    "vector": vectors.pack,
-    "signature": hashing.chunk_signature,
-    "digest": hashing.digest,
-    "is_flat": vectors.is_flat,
+# Columns that follow from a tile's features: their types, and how a matrix of features gives them.
+_DERIVED = {
+    "vector": ("binary", vectors.pack_matrix),
+    "signature": ("string", hashing.sign_matrix),
+    "short_first_signature": ("string", partial(hashing.sign_matrix, short_first=True)),
+    "digest": ("string", hashing.digest_matrix),
+    "is_flat": ("boolean", lambda features: pa.array(~features.any(axis=1))),
 }
 
 
-def valid_rows(rows: DataFrame, *columns: str | Column) -> DataFrame:
+def valid_rows(rows: DataFrame, *columns: str) -> DataFrame:
     """`tile_id` and `columns` of the rows whose `features` are valid, repeats included.
 
-    Besides stored columns and expressions, a column may be one of these, derived from `features`:
-    `vector` (the packed form), `signature`, `digest` or `is_flat`.
+    A column is either stored or one of `vector` (the packed form), `signature`,
+    `short_first_signature`, `digest` and `is_flat`. Validating and deriving take a single pass over
+    the features, which then go no further. `rows` may be a stream.
     """
-    return rows.where(vectors.is_valid("features")).select("tile_id", *map(_resolve, columns))
+    sized = rows.where(F.array_size("features") == vectors.FEATURE_COUNT)
+    return _derive(sized, ["tile_id", *columns])
 
 
-def catalog_tiles(rows: DataFrame, *columns: str | Column) -> DataFrame:
+def catalog_tiles(rows: DataFrame, *columns: str) -> DataFrame:
     """`valid_rows` with each tile once. Only the columns asked for are shuffled."""
     return valid_rows(rows, *columns).distinct()
 
 
-def textured_tiles(rows: DataFrame, *columns: str | Column) -> DataFrame:
+def textured_tiles(rows: DataFrame, *columns: str) -> DataFrame:
     """`catalog_tiles` without the flat ones, which match each other but show no ground."""
-    return catalog_tiles(rows.where(~vectors.is_flat("features")), *columns)
+    return valid_rows(rows, *columns, "is_flat").where("NOT is_flat").drop("is_flat").distinct()
 
 
 def audit_vectors(rows: DataFrame) -> DataFrame:
@@ -51,11 +58,9 @@ def valid_changes(updates: DataFrame, *columns: str) -> DataFrame:
 
     `updates` may be a stream.
     """
-    blank = F.array_repeat(F.lit(0).cast("tinyint"), vectors.FEATURE_COUNT)
-    features = F.when(F.col("is_delete"), blank).otherwise(F.col("features"))
-    usable = updates.where(F.col("is_delete") | vectors.is_valid("features"))
-    derived = (F.when(~F.col("is_delete"), _resolve(name)).alias(name) for name in columns)
-    return usable.withColumn("features", features).select("tile_id", *CHANGE_ORDER, *derived)
+    sized = updates.where(F.col("is_delete") | (F.array_size("features") == vectors.FEATURE_COUNT))
+    features = F.when(~F.col("is_delete"), F.col("features"))
+    return _derive(sized.withColumn("features", features), ["tile_id", *CHANGE_ORDER, *columns])
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -89,7 +94,25 @@ def sort_tiles(tiles: DataFrame) -> DataFrame:
     return number_rows(tiles, "tile_id", "sort_no")
 
 
-def _resolve(column: str | Column) -> Column:
-    if not isinstance(column, str):
-        return column
-    return _DERIVED[column]("features").alias(column) if column in _DERIVED else F.col(column)
+def _derive(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`columns` of rows with full-length features, without those that hold an invalid value.
+
+    Rows whose features are null stay, with nulls for the derived columns.
+    """
+    derived = {name: _DERIVED[name] for name in columns if name in _DERIVED}
+    stored = [name for name in columns if name not in derived]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            present = batch["features"].is_valid().to_numpy(zero_copy_only=False)
+            values = batch["features"].flatten().fill_null(2).to_numpy()
+            features = np.zeros((batch.num_rows, vectors.FEATURE_COUNT), np.int8)
+            features[present] = values.reshape(-1, vectors.FEATURE_COUNT)
+            present_rows = pa.array(np.arange(batch.num_rows), mask=~present)
+            result = batch.select(stored)
+            for name, (_, derive) in derived.items():
+                result = result.append_column(name, derive(features).take(present_rows))
+            yield result.filter((features.min(axis=1) >= -1) & (features.max(axis=1) <= 1))
+
+    fields = [rows.select(stored).schema.toDDL(), *(f"{n} {kind}" for n, (kind, _) in derived.items())]
+    return rows.select(*stored, "features").mapInArrow(run, ", ".join(fields)).select(*columns)

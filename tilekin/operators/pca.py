@@ -38,7 +38,7 @@ _BASIS_FIELDS = (
 _PANELS = 32
 _MAX_STRIPS = 8
 _SHARD_ROWS = (8192, 100_000)
-_PRODUCT_BATCH_ROWS = 4096
+_PRODUCT_BATCH_ROWS = 1024
 _ONE_TASK_GROUP_ROWS = 4096
 
 

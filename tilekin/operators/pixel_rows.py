@@ -132,13 +132,10 @@ def _blocks(pixels: DataFrame, block: int) -> DataFrame:
     )
     word_count = -(-block * block // _SLOTS_PER_WORD)
     words = ", ".join(f"bit_or(if(word = {number}, bits, 0L))" for number in range(word_count))
-    slots = (
-        f"transform(sequence(0, {block * block - 1}), place -> smallint("
-        f"shiftright(words[place div {_SLOTS_PER_WORD}], place % {_SLOTS_PER_WORD} * {_SLOT_BITS})"
-        f" & {2**_SLOT_BITS - 1}))"
-    )
     merged = placed.groupBy(*BLOCK_KEY).agg(F.expr(f"array({words})").alias("words"))
-    return merged.select(*BLOCK_KEY, F.expr(slots).alias("slots"))
+    shifts = range(0, _SLOTS_PER_WORD * _SLOT_BITS, _SLOT_BITS)
+    slots = ", ".join(f"smallint(shiftright(word, {n}) & {2**_SLOT_BITS - 1})" for n in shifts)
+    return merged.selectExpr(*BLOCK_KEY, f"flatten(transform(words, word -> array({slots}))) slots")
 
 
 def _block_totals() -> Column:

@@ -4,11 +4,15 @@ The decoding operators take rows in any of three stages: archives (`file_bytes`)
 (`member_bytes`) or decoded scenes (`pixels` with their shape). They go from there to their result
 in one pass, one scene at a time, so pixels are never shuffled. Other columns are passed through.
 
+A whole scene is too large for a row of a stored table. With `part_bytes`, it takes several rows of
+at most that size, which differ only in their bytes and their `part_no`.
+
 `on_error` says what an unusable file does: `"skip"` gives no row, `"keep"` gives one row whose
 results are null and adds a `status` column, and `"fail"` stops the job and names the file.
 """
 
 from collections.abc import Callable, Iterator
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +31,13 @@ from tilekin.sources.rasters import Decoder, UnusableFile, decode_image, first_m
 
 TILES_PER_SIDE = 5
 TILE_SIZE = 500
+PART_BYTES = 2**20
 VERSION_ORDER = ("modified_at", "file_path")
 
 _SHAPE = ("height", "width", "channels")
-_IMAGE_COLUMNS = {"file_bytes", "member_bytes", "pixels", *_SHAPE}
-_TILE_FIELDS = (
-    "tile_no int, top_y int, left_x int, height int, width int, channels int, pixels binary"
-)
+_IMAGE_COLUMNS = {"file_bytes", "member_bytes", "pixels", "pixels_md5", "channel_sums", *_SHAPE}
+_SHAPE_FIELDS = "height int, width int, channels int"
+_TILE_FIELDS = f"tile_no int, top_y int, left_x int, {_SHAPE_FIELDS}, pixels binary"
 
 SceneWork = Callable[[pa.RecordBatch], Iterator[dict]]
 
@@ -64,31 +68,55 @@ def tile_name() -> Column:
     return F.concat_ws("-", "scene_id", "tile_no").alias("tile_id")
 
 
-def extract_rasters(archives: DataFrame, suffix: str = ".tif", on_error: str = "skip") -> DataFrame:
-    """Replace each archive by `member_name` and `member_bytes` of the image inside it."""
+def extract_rasters(
+    archives: DataFrame, suffix: str = ".tif", on_error: str = "skip", part_bytes: int | None = None
+) -> DataFrame:
+    """Replace each archive by the name, size, MD5 and `member_bytes` of the image inside it."""
 
     def extract(row: pa.RecordBatch) -> Iterator[dict]:
         name, content = first_member(row["file_bytes"][0].as_py(), suffix)
-        yield {"member_name": [name], "member_bytes": [content]}
+        facts = {
+            "member_name": [name],
+            "byte_count": [len(content)],
+            "content_md5": [md5(content).hexdigest()],
+        }
+        for number, part in _parts(np.frombuffer(content, np.uint8), part_bytes):
+            yield {**facts, "part_no": [number], "member_bytes": [part]}
 
-    return _map_scenes(archives, extract, "member_name string, member_bytes binary", on_error)
+    fields = "member_name string, byte_count bigint, content_md5 string, part_no int"
+    members = _map_scenes(archives, extract, f"{fields}, member_bytes binary", on_error)
+    return members if part_bytes else members.drop("part_no")
 
 
 def load_scenes(
-    rasters: DataFrame, decoder: Decoder | None = None, on_error: str = "skip"
+    rasters: DataFrame,
+    decoder: Decoder | None = None,
+    on_error: str = "skip",
+    part_bytes: int | None = None,
 ) -> DataFrame:
-    """Decode each file into its shape, its `channel_sums` and its row-major `pixels`."""
+    """Decode each file into its shape, `channel_sums`, `pixels_md5` and row-major `pixels`."""
 
     def load(row: pa.RecordBatch) -> Iterator[dict]:
         image = _open_scene(row, decoder)
-        yield {
+        facts = {
             **{name: [size] for name, size in zip(_SHAPE, image.shape)},
             "channel_sums": [image.sum(axis=0, dtype=np.int64).sum(axis=0)],
-            "pixels": arrow.matrix_to_bytes(image[None]),
+            "pixels_md5": [md5(image).hexdigest()],
         }
+        for number, part in _parts(image.ravel(), part_bytes):
+            yield {**facts, "part_no": [number], "pixels": [part]}
+
+    fields = "channel_sums array<bigint>, pixels_md5 string, part_no int, pixels binary"
+    decoded = _map_scenes(rasters, load, f"{_SHAPE_FIELDS}, {fields}", on_error)
+    return decoded if part_bytes else decoded.drop("part_no")
 
-    fields = "height int, width int, channels int, channel_sums array<bigint>, pixels binary"
-    return _map_scenes(rasters, load, fields, on_error)
+
+def join_parts(parts: DataFrame) -> DataFrame:
+    """Put files or scenes that were stored in parts back into one row each."""
+    (content,) = {"member_bytes", "pixels"}.intersection(parts.columns)
+    ordered = F.sort_array(F.collect_list(F.struct("part_no", content)))[content]
+    whole = F.aggregate(ordered, F.lit(b""), lambda so_far, part: F.concat(so_far, part))
+    return parts.groupBy(parts.drop("part_no", content).columns).agg(whole.alias(content))
 
 
 def raster_shapes(
@@ -99,7 +127,7 @@ def raster_shapes(
     def measure(row: pa.RecordBatch) -> Iterator[dict]:
         yield {name: [size] for name, size in zip(_SHAPE, _open_scene(row, decoder).shape)}
 
-    return _map_scenes(rasters, measure, "height int, width int, channels int", on_error)
+    return _map_scenes(rasters, measure, _SHAPE_FIELDS, on_error)
 
 
 def check_scenes(
@@ -205,6 +233,12 @@ def _open_scene(row: pa.RecordBatch, decoder: Decoder | None) -> np.ndarray:
     return decode_image(first_member(row["file_bytes"][0].as_py())[1], decoder)
 
 
+def _parts(content: np.ndarray, part_bytes: int | None) -> Iterator[tuple[int, bytes]]:
+    size = part_bytes or max(len(content), 1)
+    starts = range(0, max(len(content), 1), size)
+    return enumerate(content[start : start + size].tobytes() for start in starts)
+
+
 def _cut(
     image: np.ndarray,
     grid: tuple[int, int] = (TILES_PER_SIDE, TILES_PER_SIDE),

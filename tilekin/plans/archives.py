@@ -46,20 +46,17 @@ def archive_audit(
 def extracted_tiffs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the image file of every current archive; return each one's name, size and MD5."""
     archives = inputs.current_archives(spark, data_dir)
-    return _store(scenes.extract_rasters(archives), "members", archives, output).select(
-        "scene_id",
-        "member_name",
-        F.octet_length("member_bytes").cast("bigint").alias("byte_count"),
-        F.md5("member_bytes").alias("content_md5"),
-    )
+    members = scenes.extract_rasters(archives, part_bytes=scenes.PART_BYTES)
+    stored = _store(members, "members", archives, output).where("part_no = 0")
+    return stored.select("scene_id", "member_name", "byte_count", "content_md5")
 
 
 def decoded_scenes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the decoded scenes; return each one's shape, channel totals and MD5."""
     archives = inputs.current_archives(spark, data_dir)
-    return _store(scenes.load_scenes(archives), "scenes", archives, output).select(
-        "scene_id", "height", "width", "channels", "channel_sums", F.md5("pixels").alias("pixels_md5")
-    )
+    decoded = scenes.load_scenes(archives, part_bytes=scenes.PART_BYTES)
+    stored = _store(decoded, "scenes", archives, output).where("part_no = 0")
+    return stored.select("scene_id", "height", "width", "channels", "channel_sums", "pixels_md5")
 
 
 def scene_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

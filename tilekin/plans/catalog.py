@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilekin.functions.vectors import is_valid
 from tilekin.operators import catalog, stats
 from tilekin.plans import inputs
 from tilekin.session import materialize
@@ -24,9 +25,9 @@ def vector_audit(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def sorted_tile_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a numbered listing of all tiles in the order of their ids, with feature previews."""
-    vectors = read_table(spark, data_dir, "tile_vectors")
-    listing = catalog.sort_tiles(catalog.catalog_tiles(vectors, *catalog.feature_preview("features")))
-    listing = listing.select("tile_id", "sort_no", "first_features", "last_features")
+    valid = read_table(spark, data_dir, "tile_vectors").where(is_valid("features"))
+    previews = valid.select("tile_id", *catalog.feature_preview("features")).distinct()
+    listing = catalog.sort_tiles(previews).select("tile_id", "sort_no", *previews.columns[1:])
     return publish(listing, f"{output_folder(spark, output)}/listing")
 
 

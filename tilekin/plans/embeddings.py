@@ -29,8 +29,8 @@ def project_new_vectors(spark: SparkSession, data_dir: str, output: str | None =
     model = f"{output_folder(spark, output)}/model"
     pca.fit_pca(inputs.stored_catalog(spark, data_dir, "vector")).save(spark, model)
     updates = read_table(spark, data_dir, "vector_updates").where("NOT is_delete")
-    embedded = catalog.valid_rows(updates, "update_id", pca.Basis.load(spark, model).embed("features"))
-    return _with_norm(embedded.select("update_id", "tile_id", "embedding").distinct())
+    arrivals = catalog.valid_rows(updates, "update_id", "vector").distinct()
+    return _with_norm(arrivals.select("update_id", "tile_id", pca.Basis.load(spark, model).embed()))
 
 
 def svd_by_batch(spark: SparkSession, data_dir: str, batches: int = pca.BATCHES) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilekin.functions import hashing
-from tilekin.operators import catalog, lsh, tuning
+from tilekin.operators import lsh, tuning
 from tilekin.operators.ordering import in_order
 from tilekin.plans import inputs
 from tilekin.sources.outputs import output_folder, publish
-from tilekin.sources.tables import read_table
 
 
 def chunk_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +18,8 @@ def chunk_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_first_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every tile the alternative signature whose short chunks all come first."""
-    signature = hashing.chunk_signature("features", short_first=True).alias("signature")
-    tiles = catalog.catalog_tiles(read_table(spark, data_dir, "tile_vectors"), signature)
-    return tiles.withColumn("signature", hashing.bit_array("signature"))
+    tiles = inputs.catalog_tiles(spark, data_dir, "short_first_signature")
+    return tiles.select("tile_id", hashing.bit_array("short_first_signature").alias("signature"))
 
 
 def digest_signatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
     # A row holds a whole image or thousands of features, so batches need far fewer rows.
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Work per stored byte is high, so even small inputs are worth spreading over all cores.
     "spark.sql.files.openCostInBytes": "64k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # File sizes say little about unpacked imagery: broadcast only what has been measured.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
@@ -31,6 +31,7 @@ def build_session(name: str = "tilekin") -> SparkSession:
     builder = (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     return configure(builder.getOrCreate())

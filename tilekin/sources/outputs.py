@@ -72,11 +72,12 @@ def writer_options(rows: DataFrame) -> dict[str, str]:
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
     for column in _IMAGE_COLUMNS.intersection(rows.columns):
         options |= {
+            "parquet.compression": "zstd",
             f"parquet.enable.dictionary#{column}": "false",
             f"parquet.column.statistics.enabled#{column}": "false",
             "parquet.page.size.row.check.min": "1",
             "parquet.page.size.row.check.max": "1",
-            "parquet.block.row.count.limit": "256" if "tile_id" in rows.columns else "16",
+            "parquet.block.size": str(32 * 2**20),
         }
     return options
 

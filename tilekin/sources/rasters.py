@@ -11,10 +11,20 @@ import numpy as np
 
 Decoder = Callable[[bytes], np.ndarray]
 
+_READ_BYTES = 2**18
+
 # What damaged input makes the zip and TIFF readers raise. Running out of memory is not among them.
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error,
-    ArithmeticError, EOFError, LookupError, OSError, RuntimeError, ValueError,
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    struct.error,
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
 )
 
 # Tag numbers and integer field types from the TIFF 6.0 specification.
@@ -36,7 +46,7 @@ class UnusableFile(ValueError):
     """A file that cannot become a scene. Its text is the status that reports show."""
 
 
-def first_member(archive: bytes | None, suffix: str = ".tif") -> tuple[str, bytes]:
+def first_member(archive: bytes | None, suffix: str = ".tif") -> tuple[str, bytearray]:
     """Name and checked content of the first member, in archive order, that ends in `suffix`."""
     if archive is None:
         raise UnusableFile("no_bytes")
@@ -47,10 +57,14 @@ def first_member(archive: bytes | None, suffix: str = ".tif") -> tuple[str, byte
     member = next((m for m in members.infolist() if m.filename.endswith(suffix)), None)
     if member is None:
         raise UnusableFile("no_tif")
+    content = bytearray()
     try:
-        return member.filename, members.read(member)
+        with members.open(member) as stream:
+            while piece := stream.read(_READ_BYTES):
+                content += piece
     except _DAMAGE as error:
         raise UnusableFile("bad_member") from error
+    return member.filename, content
 
 
 def decode_image(content: bytes, decoder: Decoder | None = None) -> np.ndarray:
@@ -67,7 +81,7 @@ def decode_image(content: bytes, decoder: Decoder | None = None) -> np.ndarray:
         raise UnusableFile("bad_tif") from error
     if image.dtype != np.uint8:
         raise UnusableFile("bad_channels")
-    return image
+    return np.ascontiguousarray(image)
 
 
 def _read_plain_tiff(content: bytes) -> np.ndarray:
@@ -80,22 +94,27 @@ def _read_plain_tiff(content: bytes) -> np.ndarray:
     bits = tags["bits"] * channels if len(tags["bits"]) == 1 else tags["bits"]
     line_size = (width * sum(bits) + 7) // 8
     (strip_height,) = tags.get("strip_height", (height,))
-    samples, strips = np.frombuffer(content, np.uint8), []
-    for number, top in enumerate(range(0, height, max(strip_height, 1))):
-        start, size = tags["strip_offsets"][number], min(strip_height, height - top) * line_size
-        declared = tags["strip_sizes"][number] if "strip_sizes" in tags else size
-        if declared < size or start + size > len(samples):
-            raise ValueError(f"strip {number} is cut short")
-        strips.append(samples[start : start + size])
-
+    strip_count = -(-height // strip_height)
+    starts = np.array(tags["strip_offsets"][:strip_count], np.int64).reshape(strip_count)
+    if line_size * height > len(content):
+        raise ValueError("the file is too short for its image")
+    sizes = np.minimum(strip_height, height - strip_height * np.arange(strip_count)) * line_size
+    declared = np.array(tags.get("strip_sizes", sizes)[:strip_count]).reshape(strip_count)
+    if np.any(declared < sizes) or np.any(starts + sizes > len(content)):
+        raise ValueError("a strip is cut short")
     if set(bits) != {8}:
         raise UnusableFile("bad_channels")
-    pixels = strips[0] if len(strips) == 1 else np.concatenate([samples[:0], *strips])
+
+    samples = np.frombuffer(content, np.uint8)
+    if np.array_equal(starts[1:], (starts + sizes)[:-1]):
+        pixels = samples[starts[:1].sum() :][: sizes.sum()]
+    else:
+        pixels = np.concatenate([samples[start:][:size] for start, size in zip(starts, sizes)])
     return pixels.reshape(height, width, channels)
 
 
 def _read_tags(content: bytes) -> dict[str, tuple[int, ...]]:
-    order = {b"II*\0": "<", b"MM\0*": ">"}[content[:4]]
+    order = {b"II*\0": "<", b"MM\0*": ">"}[bytes(content[:4])]
     (directory,) = struct.unpack_from(f"{order}I", content, 4)
     (entry_count,) = struct.unpack_from(f"{order}H", content, directory)
     entries, _next_directory = struct.unpack_from(f"{12 * entry_count}s4s", content, directory + 2)

@@ -71,12 +71,12 @@ def track_sightings(vectors: DataFrame, output: str) -> DataStreamWriter:
 def track_drift(updates: DataFrame, basis: pca.Basis, output: str) -> DataStreamWriter:
     """Keep `drift`: per UTC day, the share of the arriving vectors' energy that `basis` captures."""
     day = F.expr("date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400)))")
-    measured = catalog.valid_rows(
-        updates.where("NOT is_delete"),
+    arrivals = catalog.valid_rows(updates.where("NOT is_delete"), "update_id", "changed_at", "vector")
+    measured = arrivals.select(
         "update_id",
         day.alias("change_day"),
-        basis.captured("features").alias("captured"),
-        basis.energy("features").alias("energy"),
+        basis.captured("vector").alias("captured"),
+        basis.energy("vector").alias("energy"),
     )
     days = (
         measured.dropDuplicates(["update_id"])
