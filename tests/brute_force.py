@@ -517,6 +517,13 @@ class Expected(Tables):
         members = grouped((entry[1:], entry[0]) for entry in self.bucket_index())
         return [(*bucket, len(tiles), sorted(tiles)) for bucket, tiles in members.items()]
 
+    def bucket_member_pages(self):
+        return [
+            (band, bucket, page, tiles)
+            for band, bucket, _, members in self.bucket_members()
+            for page, tiles in enumerate(itertools.batched(members, 100))
+        ]
+
     def probe_buckets(self):
         signatures = self.catalog.signatures
 

@@ -136,10 +136,13 @@ def with_band_numbers(values: Column) -> Column:
 
 
 def band_keys(signature: str, bands: int = BANDS, buckets: int | None = BUCKETS) -> Column:
-    """One join key per band: its bucket or, with `buckets=None`, the bits themselves."""
-    if buckets is None:
-        return with_band_numbers(band_bits(signature, bands))
-    return with_band_numbers(band_buckets(signature, bands, buckets))
+    """One join key per band: its bucket or, with `buckets=None`, its bits, spelled briefly."""
+    if buckets is not None:
+        return with_band_numbers(band_buckets(signature, bands, buckets))
+    patterns = band_bits(signature, bands)
+    if SIGNATURE_BITS // bands <= 64:
+        patterns = F.transform(patterns, lambda bits: F.conv(bits, 2, 36))
+    return with_band_numbers(patterns)
 
 
 def band_subsets(keys: str, bands: int = BANDS) -> Column:

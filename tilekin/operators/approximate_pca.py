@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tilekin.functions.eigen import random_directions, refinements
 from tilekin.functions.vectors import as_matrix
 from tilekin.operators import summaries
-from tilekin.operators.pca import BATCHES, COMPONENTS, Basis, row_space
+from tilekin.operators.group_pca import BATCHES, principal_rows
+from tilekin.operators.pca import COMPONENTS, Basis
 from tilekin.operators.skew import slice_rows
 from tilekin.operators.stats import Scaling, fit_scaling
 
@@ -40,14 +41,17 @@ def fit_merged_batches(vectors: DataFrame, batches: int = BATCHES, k: int = COMP
     if not scaling.row_count:
         return Basis.from_eigenpairs(scaling, np.empty(0), np.empty(0), k)
 
-    def sketch(blocks: Iterator[np.ndarray]) -> np.ndarray:
-        rows = np.vstack(list(blocks), dtype=float)
-        return row_space(rows, k * _OVERSAMPLING, _SKETCH_PRODUCTS).astype(np.float32)
+    def sketch(rows: np.ndarray, figures: Scaling) -> np.ndarray:
+        return principal_rows(rows, figures, k * _OVERSAMPLING, _SKETCH_PRODUCTS).astype(np.float32)
 
     def sketch_shard(shard: pa.Table) -> pa.Table:
-        summary = summaries.encode(sketch([scaling.z_matrix(shard["vector"])]))
+        summary = summaries.encode(sketch(as_matrix(shard["vector"]), scaling))
         return shard.select(["batch", "shard"]).slice(0, 1).append_column("summary", [[summary]])
 
+    def combine(sketches: Iterator[np.ndarray]) -> np.ndarray:
+        as_they_are = Scaling(0, np.zeros_like(scaling.means), np.ones_like(scaling.stds))
+        return sketch(np.vstack(list(sketches)), as_they_are)
+
     shards = math.ceil(scaling.row_count / batches / slice_rows(vectors, _SKETCH_ROWS))
     draw = F.pmod(F.xxhash64("tile_id"), F.lit(batches * shards))
     places = {"batch": (draw % batches).cast("int"), "shard": (draw / batches).cast("int")}
@@ -57,8 +61,8 @@ def fit_merged_batches(vectors: DataFrame, batches: int = BATCHES, k: int = COMP
         .groupBy("batch", "shard")
         .applyInArrow(sketch_shard, "batch int, shard int, summary binary")
     )
-    per_batch = summaries.merge(partials, ["batch"], shards, sketch)
-    merged = summaries.merge(per_batch.withColumn("shard", F.col("batch")), [], batches, sketch)
+    per_batch = summaries.merge(partials, ["batch"], shards, combine)
+    merged = summaries.merge(per_batch.withColumn("shard", F.col("batch")), [], batches, combine)
     directions = summaries.decode(merged.toArrow()["summary"][0].as_py()).astype(float)
 
     # A table of low rank still needs k directions; any will do for the remainder.
@@ -71,15 +75,10 @@ def _refine(vectors: DataFrame, scaling: Scaling, start: np.ndarray, k: int) ->
         return Basis.from_eigenpairs(scaling, np.empty(0), np.empty(0), k)
 
     def multiply(directions: np.ndarray) -> np.ndarray:
-        weights = directions * scaling.weights
-        offset = weights @ scaling.means
-
-        # Scores add up to zero over the table, so the features need no centring a second time.
-        def summarize(batch: pa.RecordBatch) -> np.ndarray:
-            features = as_matrix(batch["vector"]).astype(float)
-            return (weights @ features.T - offset[:, None]) @ features
-
-        return summaries.sum_over_rows(vectors.select("vector"), summarize) * scaling.weights
+        return summaries.sum_over_rows(
+            vectors.select("vector"),
+            lambda batch: scaling.scatter(directions, as_matrix(batch["vector"])),
+        )
 
     captured = 0.0
     for values, loadings in refinements(multiply, start, k):

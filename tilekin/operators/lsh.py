@@ -16,7 +16,7 @@ from tilekin.operators.ordering import sorted_pages
 from tilekin.operators.skew import narrow_to, skew_join
 from tilekin.session import materialize
 
-PAGE_SIZE = 10_000
+PAGE_SIZE = 1000
 
 
 def split_bands(tiles: DataFrame, bands: Column | int = BANDS) -> DataFrame:
@@ -118,6 +118,12 @@ def bucket_members(index: DataFrame) -> DataFrame:
     return _whole_lists(index, ["band", "bucket"], "tile_id", "tile_count", "tile_ids")
 
 
+def bucket_pages(index: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """`bucket_members` in numbered pages, which stay small however full a bucket gets."""
+    pages = sorted_pages(index, ["band", "bucket"], "tile_id", page_size)
+    return pages.withColumnRenamed("items", "tile_ids")
+
+
 def candidate_sets(pairs: DataFrame) -> DataFrame:
     """`candidate_count` and the sorted `candidates` of each probe."""
     return _whole_lists(pairs, ["probe_id"], "candidate_id", "candidate_count", "candidates")

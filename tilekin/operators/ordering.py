@@ -79,10 +79,10 @@ def top_within(rows: DataFrame, by: str, order: Sequence[str], limit: int) -> Da
 
 
 def sorted_pages(rows: DataFrame, by: Sequence[str], item: str, page_size: int) -> DataFrame:
-    """Each group's items as sorted arrays of at most `page_size`, in the order of `page`."""
-    place = F.monotonically_increasing_id()
-    page = place - place.bitwiseAND(_PLACE_MASK) % page_size
-    paged = in_order(rows.select(*by, item), *by, item).withColumn("page", page)
+    """Each group's sorted `items` in arrays of at most `page_size`, numbered by `page` from 0."""
+    ranked = rank_within(rows.select(F.struct(*by).alias("group"), item), "group", [item])
+    page = ((F.col("rank") - 1) / page_size).cast("int").alias("page")
+    paged = ranked.select("group.*", page, item)
     return paged.groupBy(*by, "page").agg(F.sort_array(F.collect_list(item)).alias("items"))
 
 

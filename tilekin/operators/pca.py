@@ -7,7 +7,7 @@ only the finished model leaves the cluster.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,14 +20,11 @@ from tilekin.functions.distances import norm, zero_below
 from tilekin.functions.eigen import leading_eigenpairs
 from tilekin.functions.vectors import FEATURE_COUNT, as_matrix
 from tilekin.operators import summaries
-from tilekin.operators.ordering import number_rows
-from tilekin.operators.skew import compare_blocks, paired_blocks, skew_join, slice_rows
+from tilekin.operators.skew import slice_rows
 from tilekin.operators.stats import Scaling
-from tilekin.session import materialize
 from tilekin.sources import outputs
 
 COMPONENTS = 10
-BATCHES = 46
 
 _RANK_TOLERANCE = 1e-6
 _RESIDUAL_NOISE = 1e-6
@@ -39,7 +36,6 @@ _PANELS = 32
 _MAX_STRIPS = 8
 _SHARD_ROWS = (8192, 100_000)
 _PRODUCT_BATCH_ROWS = 1024
-_ONE_TASK_GROUP_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -141,7 +137,7 @@ def fit_pca(vectors: DataFrame, column: str = "vector", k: int = COMPONENTS) ->
         F.xxhash64(*vectors.columns).alias("draw"),
         values.alias("vector"),
     )
-    basis = Basis.from_row(_fit_groups(rows, "whole", k, 1, count, count).toArrow())
+    basis = Basis.from_row(fit_groups(rows, "whole", k, 1, count, count).toArrow())
     return basis if packed else replace(basis, means=basis.means + origin)
 
 
@@ -153,52 +149,6 @@ def pca_embed(
     return vectors.select(*vectors.drop(column).columns, embedding)
 
 
-def svd_by_group(vectors: DataFrame, by: str, k: int = COMPONENTS) -> DataFrame:
-    """Replace `vector` by `components` and `embedding`, in a basis of each group's own.
-
-    A small group is solved in one task. A large one is fitted like a whole table, and its model
-    then travels to its rows block by block. Embeddings of different groups are not comparable.
-    """
-    kept = vectors.drop("vector")
-    kept_names = kept.columns
-    schema = f"{kept.schema.toDDL()}, components int, embedding array<double>"
-
-    def embedded(rows: pa.RecordBatch, basis: Basis) -> pa.RecordBatch:
-        ranks = pa.array(np.full(rows.num_rows, basis.rank, np.int32))
-        result = rows.select(kept_names).append_column("components", ranks)
-        return result.append_column("embedding", basis.projection()(rows["vector"]))
-
-    def solve_small(group: pa.Table) -> pa.Table:
-        (rows,) = group.combine_chunks().to_batches()
-        return pa.Table.from_batches([embedded(rows, _fit_rows(rows["vector"], k))])
-
-    def apply_model(rows: pa.RecordBatch, model: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield embedded(rows, Basis.from_row(model))
-
-    sizes = vectors.groupBy(by).agg(F.count("*").alias("group_rows"))
-    sizes = materialize(sizes.where(F.col("group_rows") > slice_rows(sizes, _ONE_TASK_GROUP_ROWS)))
-    groups, total, largest = sizes.agg(F.count("*"), F.sum("group_rows"), F.max("group_rows")).first()
-    if not groups:
-        return vectors.groupBy(by).applyInArrow(solve_small, schema)
-
-    sized = skew_join(vectors, sizes, by, "left")
-    small, large = sized.where("group_rows IS NULL"), sized.where("group_rows IS NOT NULL")
-    drawn = large.select(by, "group_rows", F.xxhash64(*kept_names).alias("draw"), "vector")
-    models = materialize(_fit_groups(drawn, by, k, groups, total, largest))
-    blocks = paired_blocks(large, models, by, (_ONE_TASK_GROUP_ROWS, None))
-    solved_small = small.groupBy(by).applyInArrow(solve_small, schema)
-    return solved_small.unionByName(compare_blocks(blocks, apply_model, schema))
-
-
-def svd_by_batch(vectors: DataFrame, batches: int = BATCHES, k: int = COMPONENTS) -> DataFrame:
-    """`svd_by_group` over a `batch_id` that deals the tiles out in the order of their ids."""
-    if batches < 1:
-        raise ValueError(f"the batch count must be positive, not {batches}")
-    numbered = number_rows(vectors, "tile_id", "batch_id")
-    dealt = numbered.withColumn("batch_id", ((F.col("batch_id") - 1) % batches).cast("int"))
-    return svd_by_group(dealt, "batch_id", k)
-
-
 def residuals(vectors: DataFrame, basis: Basis) -> DataFrame:
     """What the basis misses of each tile: `residual`, and its `lost_share` of the tile's energy."""
     measured = vectors.select(
@@ -209,20 +159,7 @@ def residuals(vectors: DataFrame, basis: Basis) -> DataFrame:
     return measured.select("tile_id", residual.alias("residual"), share.alias("lost_share"))
 
 
-def row_space(matrix: np.ndarray, k: int, max_products: int | None = None) -> np.ndarray:
-    """The `k` leading rows of S times V-transposed, for a matrix with fewer rows than columns."""
-    _, mixes = leading_eigenpairs(lambda m: m @ matrix @ matrix.T, len(matrix), k, max_products)
-    return np.ascontiguousarray(mixes) @ matrix
-
-
-def _fit_rows(vectors: pa.Array, k: int) -> Basis:
-    features = as_matrix(vectors)
-    scaling = Scaling(len(features), features.mean(axis=0), features.std(axis=0))
-    directions = row_space(scaling.z_matrix(vectors), k)
-    return Basis.from_eigenpairs(scaling, np.vecdot(directions, directions), directions, k)
-
-
-def _fit_groups(rows: DataFrame, by: str, k: int, groups: int, total: int, largest: int) -> DataFrame:
+def fit_groups(rows: DataFrame, by: str, k: int, groups: int, total: int, largest: int) -> DataFrame:
     """One model row per group of `rows`, which have `group_rows`, a random `draw` and `vector`.
 
     Groups are cut into shards. While there are fewer shards than cores, the products of a shard are
@@ -230,9 +167,10 @@ def _fit_groups(rows: DataFrame, by: str, k: int, groups: int, total: int, large
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     fewest, most = (slice_rows(rows, size) for size in _SHARD_ROWS)
-    shard_rows = min(max(math.ceil(total / cores), fewest), most)
+    strips = min(math.ceil(cores / max(total / fewest, groups)), cores, _MAX_STRIPS)
+    strips = 2 ** int(math.log2(strips))
+    shard_rows = min(math.ceil(total / (cores // strips)), most)
     all_shards = math.ceil(total / shard_rows) + groups - 1
-    strips = min(max(cores // all_shards, 1), _MAX_STRIPS)
 
     def multiply(shard: pa.Table) -> pa.Table:
         panels = _product_panels(shard["vector"], shard["strip"][0].as_py(), strips)

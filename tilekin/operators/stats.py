@@ -24,6 +24,7 @@ NOISE = 1e-12
 _COUNTS = ("tile_count", "rises", "falls")
 _SHARD_ROWS = 16_384
 _SCORED_BLOCK_ROWS = 1024
+_CACHED_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,15 @@ class Scaling:
         scores[np.abs(scores) < NOISE] = 0
         return arrow.matrix_to_lists(scores)
 
+    def scatter(self, directions: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """`directions` times Z'Z for the z-scores Z of `features`, a few rows of Z at a time."""
+        weights = self.weights
+        scaled, total = directions * weights, np.zeros_like(directions)
+        for start in range(0, len(features), _CACHED_ROWS):
+            centred = features[start : start + _CACHED_ROWS] - self.means
+            total += (scaled @ centred.T) @ centred
+        return total * weights
+
     def energy(self, vector: Column | str) -> Column:
         """The sum of a vector's squared z-scores."""
 

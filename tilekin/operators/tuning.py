@@ -185,17 +185,20 @@ def collision_curve(
     tiles: DataFrame, pairs: DataFrame, bands: int = BANDS, buckets: int = BUCKETS
 ) -> DataFrame:
     """How often listed pairs collide, by the power of two below their number of differences."""
-    compared = attach_tiles(pairs.where("probe_id != candidate_id"), tiles)
-
-    def collide(bucket_count: int | None) -> Column:
-        sides = ("signature", "probe_signature")
-        return F.arrays_overlap(*(hashing.band_keys(side, bands, bucket_count) for side in sides))
-
+    described = tiles.select(
+        "tile_id",
+        "vector",
+        F.array([_word(F.substring("signature", start, 64)) for start in (1, 65)]).alias("words"),
+        hashing.band_keys("signature", bands, buckets=None).alias("patterns"),
+        hashing.band_keys("signature", bands, buckets).alias("places"),
+    )
+    compared = attach_tiles(pairs.where("probe_id != candidate_id"), materialize(described))
+    changed_bits = F.expr("bit_count(words[0] ^ probe_words[0]) + bit_count(words[1] ^ probe_words[1])")
     measured = compared.select(
         differing("vector", "probe_vector").alias("differing"),
-        _equal_bits("signature", "probe_signature").alias("equal_bits"),
-        collide(None).alias("equal_band"),
-        collide(buckets).alias("is_candidate"),
+        (SIGNATURE_BITS - changed_bits).alias("equal_bits"),
+        F.arrays_overlap("patterns", "probe_patterns").alias("equal_band"),
+        F.arrays_overlap("places", "probe_places").alias("is_candidate"),
     )
     power_below = F.expr("differing & shiftleft(1, length(bin(differing)) - 1)")
     return measured.groupBy(power_below.alias("differing_from")).agg(
@@ -257,7 +260,5 @@ def _band_masks(max_bands: int) -> tuple[np.ndarray, np.ndarray]:
     return np.packbits(bits, axis=1).view(np.uint64), used
 
 
-@arrow.column_function("int")
-def _equal_bits(left: pa.Array, right: pa.Array) -> pa.Array:
-    equal = arrow.bytes_to_matrix(left) == arrow.bytes_to_matrix(right)
-    return pa.array(equal.sum(axis=1, dtype=np.int32))
+def _word(bits: Column) -> Column:
+    return F.conv(bits, 2, -10).cast("bigint")

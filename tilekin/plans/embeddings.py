@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tilekin.functions.distances import norm
 from tilekin.functions.vectors import is_finite
-from tilekin.operators import approximate_pca, catalog, clusters, pca
+from tilekin.operators import approximate_pca, catalog, clusters, group_pca, pca
 from tilekin.plans import inputs
 from tilekin.sources.outputs import output_folder, publish
 from tilekin.sources.tables import read_table
@@ -33,15 +33,15 @@ def project_new_vectors(spark: SparkSession, data_dir: str, output: str | None =
     return _with_norm(arrivals.select("update_id", "tile_id", pca.Basis.load(spark, model).embed()))
 
 
-def svd_by_batch(spark: SparkSession, data_dir: str, batches: int = pca.BATCHES) -> DataFrame:
+def svd_by_batch(spark: SparkSession, data_dir: str, batches: int = group_pca.BATCHES) -> DataFrame:
     """Deal the tiles into batches and reduce each batch in a basis of its own."""
-    return _with_norm(pca.svd_by_batch(inputs.catalog_tiles(spark, data_dir, "vector"), batches))
+    return _with_norm(group_pca.svd_by_batch(inputs.catalog_tiles(spark, data_dir, "vector"), batches))
 
 
 def svd_by_scene(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each scene's tiles in a basis of the scene's own."""
     tiles = inputs.stored_catalog(spark, data_dir, "scene_id", "vector")
-    return _with_norm(pca.svd_by_group(tiles, "scene_id"))
+    return _with_norm(group_pca.svd_by_group(tiles, "scene_id"))
 
 
 def dense_vector_embeddings(spark: SparkSession, data_dir: str, length: int = 64) -> DataFrame:
@@ -59,7 +59,7 @@ def approx_pca_basis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_batch_embeddings(
-    spark: SparkSession, data_dir: str, batches: int = pca.BATCHES
+    spark: SparkSession, data_dir: str, batches: int = group_pca.BATCHES
 ) -> DataFrame:
     """Summarise batches separately, then score all tiles in one space merged from the summaries."""
     tiles = inputs.stored_catalog(spark, data_dir, "vector")

@@ -69,6 +69,12 @@ def bucket_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsh.bucket_members(lsh.index_entries(inputs.catalog_tiles(spark, data_dir, "signature")))
 
 
+def bucket_member_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """List the tiles in every bucket in pages, for catalogues whose fullest buckets outgrow a row."""
+    index = lsh.index_entries(inputs.catalog_tiles(spark, data_dir, "signature"))
+    return lsh.bucket_pages(index, page_size)
+
+
 def probe_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each probe's buckets, how full they are and how much of that is chance."""
     tiles = inputs.stored_catalog(spark, data_dir, "signature")

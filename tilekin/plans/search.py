@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tilekin.functions import hashing, vectors
 from tilekin.functions.brightness import GRID_SIDE
-from tilekin.operators import catalog, lsh, pca, pixel_rows, ranking, scenes, tiles
+from tilekin.operators import catalog, group_pca, lsh, pca, pixel_rows, ranking, scenes, tiles
 from tilekin.plans import inputs
 from tilekin.session import materialize, new_folder
 from tilekin.sources import folders
@@ -56,23 +56,23 @@ def similar_tiles(
     features = materialize(features)
     probe_tiles = materialize(tiles.filter_tiles(features, probes))
 
-    signed = features.select("tile_id", "signature", "vector")
     if settings.batches is None:
-        placed = materialize(pca.pca_embed(signed, k=settings.components))
+        embedding = pca.fit_pca(features, k=settings.components).embed()
+        placed, asked = (t.select("tile_id", "signature", embedding) for t in (features, probe_tiles))
     else:
-        placed = pca.svd_by_batch(signed, settings.batches, settings.components)
-        placed = materialize(placed.drop("components"))
-    asked = tiles.filter_tiles(placed, probe_tiles)
+        signed = features.select("tile_id", "signature", "vector")
+        fitted = group_pca.svd_by_batch(signed, settings.batches, settings.components)
+        placed = materialize(fitted.drop("components"))
+        asked = tiles.filter_tiles(placed, probe_tiles)
     pairs = lsh.lsh_candidates(placed, asked, settings.bands, settings.buckets)
     pairs = materialize(ranking.with_distance(pairs))
 
-    ranked = ranking.rank_candidates(pairs.drop("shared_bands"), settings.top_k)
     batches = ["probe_batch_id AS probe_batch", "batch_id AS candidate_batch"]
-    columns = ["probe_id", "candidate_id", *(batches if settings.batches else []), "distance", "rank"]
+    scored = pairs.selectExpr("probe_id", "candidate_id", *(batches if settings.batches else []), "distance")
     results = {
         "previews": probe_tiles.select("tile_id", *catalog.feature_preview(vectors.unpack("vector"))),
         "candidates": pairs.select("probe_id", "candidate_id", "shared_bands"),
-        "ranked": ranked.selectExpr(*columns),
+        "ranked": ranking.rank_candidates(scored, settings.top_k),
         "embeddings": placed.drop("signature"),
     }
     if "corner" in features.columns:
@@ -138,7 +138,7 @@ def similar_tiles_by_batch(
     output: str | None = None,
     bands: int = hashing.BANDS,
     buckets: int = hashing.BUCKETS,
-    batches: int = pca.BATCHES,
+    batches: int = group_pca.BATCHES,
 ) -> DataFrame:
     """Search the archives cheaply, ranking with embeddings that are fitted batch by batch."""
     return search_archives(

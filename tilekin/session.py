@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Work per stored byte is high, so even small inputs are worth spreading over all cores.
-    "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.files.openCostInBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # File sizes say little about unpacked imagery: broadcast only what has been measured.
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -7,7 +7,9 @@ storage system's retention rules.
 """
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +35,17 @@ def publish(rows: DataFrame, table: str, file_format: str = "parquet") -> DataFr
 def write_results(
     tables: Mapping[str, DataFrame], output: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Publish each result as its own table under `output` and return the stored tables."""
-    return {name: publish(rows, f"{output}/{name}", file_format) for name, rows in tables.items()}
+    """Publish each result as its own table under `output`, side by side; return the stored tables."""
+
+    def write(name: str) -> DataFrame:
+        return publish(tables[name], f"{output}/{name}", file_format)
+
+    with ThreadPoolExecutor() as pool:
+        writes = {
+            name: pool.submit(inheritable_thread_target(rows.sparkSession)(write), name)
+            for name, rows in tables.items()
+        }
+    return {name: written.result() for name, written in writes.items()}
 
 
 def versions(spark: SparkSession, table: str) -> list[str]:
