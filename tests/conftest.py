@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 from tilekin.operators.skew import BROADCAST_LIMIT_SETTING, SLICE_LIMIT_SETTING
-from tilekin.session import configure
+from tilekin.session import STARTUP_SETTINGS, configure
 
 
 @pytest.fixture(scope="session")
@@ -16,10 +16,8 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
     )

@@ -19,6 +19,13 @@ from tilekin.session import materialize
 PAGE_SIZE = 1000
 
 
+def chunk_signatures(vectors: DataFrame) -> DataFrame:
+    """Add the `signature` of each packed `vector`, unless it is there already."""
+    if "signature" in vectors.columns:
+        return vectors
+    return vectors.withColumn("signature", hashing.chunk_signature("vector"))
+
+
 def split_bands(tiles: DataFrame, bands: Column | int = BANDS) -> DataFrame:
     """One row per tile and `band`, with the band's `bits`."""
     bits = hashing.band_bits("signature", bands)

@@ -51,9 +51,7 @@ def similar_tiles(
     `previews` and, if the tiles have a `corner`, `corners` are spot checks of the probes.
     `embeddings` places every tile.
     """
-    if "signature" not in features.columns:
-        features = features.withColumn("signature", hashing.chunk_signature("vector"))
-    features = materialize(features)
+    features = materialize(lsh.chunk_signatures(features))
     probe_tiles = materialize(tiles.filter_tiles(features, probes))
 
     if settings.batches is None:
@@ -164,8 +162,7 @@ def fixed_size_search(spark: SparkSession, data_dir: str, output: str | None = N
 def archive_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find each probe's candidates among the archives' tiles, without ranking them."""
     decoded = scenes.scene_features(inputs.current_archives(spark, data_dir), on_error="skip")
-    signature = hashing.chunk_signature("vector").alias("signature")
-    signed = materialize(scenes.feature_tiles(decoded).select("tile_id", signature))
+    signed = materialize(lsh.chunk_signatures(scenes.feature_tiles(decoded)).select("tile_id", "signature"))
     pairs = lsh.lsh_candidates(signed, inputs.listed_probes(signed, data_dir))
     pairs = pairs.select("probe_id", "candidate_id", "shared_bands")
     return publish(pairs, f"{output_folder(spark, output)}/candidates")

@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Settings that only take effect when a session is started.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 SETTINGS = {
     # A row holds a whole image or thousands of features, so batches need far fewer rows.
     "spark.sql.parquet.columnarReaderBatchSize": "32",
@@ -28,13 +35,7 @@ SETTINGS = {
 
 def build_session(name: str = "tilekin") -> SparkSession:
     """Start or join a session that is set up for these jobs and cleans up its checkpoints."""
-    builder = (
-        SparkSession.builder.appName(name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
-    return configure(builder.getOrCreate())
+    return configure(SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:

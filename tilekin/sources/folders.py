@@ -68,7 +68,7 @@ def write_archives(archives: DataFrame, folder: str) -> int:
 
 
 def _stored_name(name: str) -> str:
-    if re.fullmatch(_PORTABLE_NAME, name):
+    if re.fullmatch(_PORTABLE_NAME, name) and name != _ENCODED_FOLDER:
         return name
     spelled = name.encode().hex() + "x"
     return "/".join([_ENCODED_FOLDER, *re.findall(f".{{1,{_ENCODED_SEGMENT}}}", spelled)])

@@ -10,6 +10,11 @@ from tilekin.sources.outputs import writer_options
 from tilekin.sources.tables import read_feed, read_table
 
 
+def catch_up(job: DataStreamWriter) -> None:
+    """Start a job from its checkpoint, let it process all that has arrived, and stop it."""
+    job.trigger(availableNow=True).start().awaitTermination()
+
+
 class Replay:
     """Delivers tables, unchanged and in stored order, to watched folders in several parts.
 
@@ -46,4 +51,4 @@ class Replay:
                 part = f"{self._folder}/waiting/{name}/delivery={number}"
                 if filesystem.exists(self._spark, part):
                     filesystem.move(self._spark, part, f"{self._folder}/delivered/{name}/{number}")
-            job.trigger(availableNow=True).start().awaitTermination()
+            catch_up(job)
