@@ -450,6 +450,17 @@ class Expected(Tables):
             for tile, shape in shapes.items()
         ]
 
+    def pixel_subtile_features(self):
+        rows = []
+        for tile, height, width, *_ in self.pixel_coverage_audit():
+            pixels = self.pixels[tile]
+            if height % 50 == width % 50 == 0 and min(map(min, pixels)) >= 0:
+                for number, (row, col) in enumerate(np.ndindex(height // 50, width // 50)):
+                    levels = [pixels.get((50 * row + y, 50 * col + x)) for y, x in np.ndindex(50, 50)]
+                    if None not in levels:
+                        rows.append((f"{tile}-{number}", features_of(np.reshape(levels, (50, 50)))))
+        return rows
+
     def stream_pixel_blocks(self):
         return [(*block, mean) for block, (count, mean) in self.blocks.items() if count == 100]
 
@@ -513,6 +524,11 @@ class Expected(Tables):
     def bucket_index(self):
         return [(t, *key) for t, s in self.catalog.signatures.items() for key in enumerate(keys(s))]
 
+    def stored_index_lookup(self):
+        asked, held = self.delivered.signatures, self.catalog.signatures
+        pairs = ((p, tile, shared(asked[p], held[tile])) for p in self.delivered.probes for tile in held)
+        return [pair for pair in pairs if pair[-1]]
+
     def bucket_members(self):
         members = grouped((entry[1:], entry[0]) for entry in self.bucket_index())
         return [(*bucket, len(tiles), sorted(tiles)) for bucket, tiles in members.items()]

@@ -13,7 +13,7 @@ from tilekin.session import STARTUP_SETTINGS, configure
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config(map=STARTUP_SETTINGS)

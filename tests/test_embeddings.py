@@ -9,6 +9,7 @@ from tests.comparisons import as_rows, assert_embedded
 from tilekin.functions.arrow import matrix_to_lists
 from tilekin.functions.vectors import pack_matrix
 from tilekin.operators import approximate_pca, clusters, group_pca, pca, stats
+from tilekin.operators.basis import Basis
 from tilekin.operators.neighbour_graph import neighbour_graph
 from tilekin.session import materialize
 
@@ -37,6 +38,21 @@ def test_a_constant_feature_scores_zero(spark):
     assert sorted(row.z for row in scored.collect()) == [[-1, 0], [1, 0]]
 
 
+def test_real_valued_vectors_are_standardized_too(spark):
+    rows = spark.createDataFrame([("a", [1.0, 0.7]), ("b", [3.0, 0.7])], ["tile_id", "vector"])
+    assert sorted(stats.standardize(rows).collect()) == [("a", [-1, 0]), ("b", [1, 0])]
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_real_valued_vectors_are_reduced_per_group(request, session):
+    values = np.random.default_rng(0).normal(size=(60, 20))
+    table = pa.table({"id": np.arange(60), "label": np.arange(60) % 2, "vector": matrix_to_lists(values)})
+    found = group_pca.svd_by_group(request.getfixturevalue(session).createDataFrame(table), "label").collect()
+    for label in (0, 1):
+        members = [(*row, np.linalg.norm(row.embedding)) for row in found if row.label == label]
+        assert_embedded(members, Space({number: values[number] for number in range(label, 60, 2)}))
+
+
 def test_the_model_is_identical_however_rows_are_partitioned(spark, cramped_spark):
     features = noise(300, 200)
     first, second = pca.fit_pca(packed(spark, features, 1)), pca.fit_pca(packed(cramped_spark, features, 7))
@@ -49,7 +65,7 @@ def test_a_saved_model_gives_unit_and_scaled_coordinates(spark, tmp_path):
     vectors = packed(spark, noise(40, 180))
     fitted = pca.fit_pca(vectors, k=3)
     fitted.save(spark, str(tmp_path))
-    basis = pca.Basis.load(spark, str(tmp_path))
+    basis = Basis.load(spark, str(tmp_path))
     both = np.array(vectors.select(basis.embed(), basis.embed(scale="scores")).collect())
     assert basis.to_row() == fitted.to_row()
     assert np.allclose(both[:, 0].T @ both[:, 0], np.eye(3))

@@ -62,7 +62,7 @@ def test_row_steps_come_before_column_steps(evaluate):
 def test_block_means_average_equal_blocks():
     levels = np.arange(16).reshape(4, 4)
     image = np.stack([levels, levels, levels, np.full((4, 4), 100)], axis=2).astype(np.uint8)
-    assert brightness.image_block_means(image, side=2).tolist() == [[2.5, 4.5], [10.5, 12.5]]
+    assert brightness.image_block_means(image, (2, 2)).tolist() == [[2.5, 4.5], [10.5, 12.5]]
 
 
 def test_features_of_an_oblong_image():

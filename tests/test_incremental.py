@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.brute_force import Expected
 from tests.comparisons import as_rows, verify
 from tilekin.jobs import JOBS
-from tilekin.operators import incremental, scenes
+from tilekin.operators import deliveries, incremental, scenes
 from tilekin.sources import outputs
 from tilekin.sources.tables import read_table
 from tilekin.streaming import replay, sinks
@@ -53,7 +53,7 @@ def test_a_restarted_extraction_decodes_each_scene_once(spark, awkward_dir, tmp_
     assert 0 < left < len(names) and table.rows().count() == len(names) - left
 
     # What a run leaves when it dies while writing: rows, but no marker.
-    half_written = scenes.scene_features(scenes.current_versions(archives)).write
+    half_written = scenes.scene_features(deliveries.current_versions(archives)).write
     half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     half_written.parquet(f"{tmp_path}/changes-since-1/version=1")
 

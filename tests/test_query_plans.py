@@ -6,6 +6,7 @@ import pytest
 
 from tilekin.operators import catalog, lsh, pixel_rows, ranking, scenes, tiles
 from tilekin.plans import inputs
+from tilekin.plans.tiles import probe_corner_pixels
 from tilekin.sources.tables import read_table
 
 
@@ -29,6 +30,15 @@ def test_archives_reach_their_buckets_without_a_shuffle(spark, awkward_dir, plan
     assert not shuffled(plan_of(lsh.index_entries(signed)))
 
 
+def test_archives_are_not_shuffled_even_if_nothing_can_be_broadcast(cramped_spark, awkward_dir, plan_of):
+    plan = plan_of(inputs.current_scene_features(cramped_spark, awkward_dir))
+    assert len(shuffled(plan)) == 1 and "file_bytes" not in plan[plan.index(") Sort") :]
+
+
+def test_a_short_list_of_probes_reaches_the_scan(spark, awkward_dir, plan_of):
+    assert re.search(r"PushedFilters: .*In\(tile_id", plan_of(probe_corner_pixels(spark, awkward_dir)))
+
+
 def test_repeated_tiles_are_dropped_without_a_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(tiles.tile_features(tiles.usable_tiles(read_table(spark, awkward_dir, "raster_tiles"))))
     assert not shuffled(plan)

@@ -5,12 +5,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from tests import brute_force, samples
 from tilekin.functions.vectors import unpack
-from tilekin.operators import pixel_rows, scenes, tiles
+from tilekin.operators import deliveries, pixel_rows, scenes, tiles
 from tilekin.sources.rasters import UnusableFile, decode_image, first_member
+from tilekin.sources.tables import SCHEMAS
 
 SMALL_TIFF = samples.tiff(samples.image(0, 6, 5), strip_height=2)
 SMALL_ARCHIVE = samples.zipped({"a.tif": SMALL_TIFF})
@@ -20,7 +20,7 @@ SMALL_ARCHIVE = samples.zipped({"a.tif": SMALL_TIFF})
 def deliver(spark):
     def archives(**files):
         rows = [(f"/in/{name}", content) for name, content in files.items()]
-        return scenes.scene_ids(spark.createDataFrame(rows, "file_path string, file_bytes binary"))
+        return deliveries.scene_ids(spark.createDataFrame(rows, "file_path string, file_bytes binary"))
 
     return archives
 
@@ -98,8 +98,8 @@ def test_tiles_cover_a_scene_exactly_once(deliver, cut, count):
 
 def test_every_route_from_an_archive_gives_the_same_features(deliver):
     archives = deliver(s=samples.archive(samples.image(4, 250, 500)))
-    members = scenes.join_parts(scenes.extract_rasters(archives, part_bytes=40_000))
-    packed = scenes.tile_grid(scenes.join_parts(scenes.load_scenes(members, part_bytes=40_000)))
+    members = scenes.extract_rasters(archives, part_bytes=40_000)
+    packed = scenes.tile_grid(scenes.load_scenes(members, part_bytes=40_000))
     routes = [
         scenes.feature_tiles(scenes.scene_features(archives)).select("tile_id", unpack("vector")),
         tiles.tile_features(packed).select("tile_id", unpack("vector")),
@@ -131,3 +131,21 @@ def test_any_pixel_of_listed_tiles_can_be_read(deliver):
     listed = tiles.filter_tiles(scenes.tile_grid(deliver(s=samples.archive(scene))), ["s-6", "S-0"])
     samples_read = listed.select(tiles.pixel_at(1, 2), tiles.pixel_at(2, 0), tiles.pixel_at(0, 3))
     assert samples_read.collect() == [(scene[3, 5].tolist(), None, None)]
+
+
+@pytest.mark.parametrize(("name", "layout"), [("tile_grid", (2, 3)), ("tile_by_size", (2,))])
+def test_pixel_rows_are_tiled_like_packed_scenes(spark, deliver, name, layout):
+    images = {"fits": samples.image(7, 4, 6), "does not": samples.image(7, 5, 6)}
+    rows = [row for scene, image in images.items() for row in samples.pixel_rows(scene, image)]
+    from_rows = getattr(pixel_rows, name)(spark.createDataFrame(rows, SCHEMAS["tile_pixels"]), *layout)
+    packed = getattr(scenes, name)(deliver(**{s: samples.archive(i) for s, i in images.items()}), *layout)
+    assert from_rows.count() == 24
+    assert sorted(from_rows.collect()) == sorted(tiles.explode_pixels(packed).collect())
+
+
+def test_block_means_can_fix_the_block_and_not_the_grid(deliver):
+    scene = samples.image(8, 20, 30)
+    whole = scenes.tile_grid(deliver(s=samples.archive(scene)), 1, 1)
+    wanted = brute_force.intensities(scene).reshape(2, 10, 3, 10).mean(axis=(1, 3))
+    assert tiles.block_means(whole, block=10).first().cells == wanted.ravel().tolist()
+    assert tiles.block_means(whole, block=4).first().cells is None

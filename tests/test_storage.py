@@ -3,12 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import samples
 from tilekin import session
-from tilekin.operators import scenes
+from tilekin.operators import deliveries
 from tilekin.sources import folders, outputs
 
 
@@ -45,12 +46,25 @@ def test_any_name_survives_being_laid_out_as_a_file(spark, tmp_path):
 
     assert folders.write_archives(archives, folder) == len(names)
     assert Path(folder, "plain name.zip").read_bytes() == files["plain name.zip"]
-    scanned = scenes.scene_ids(folders.scan_archives(spark, folder))
+    scanned = deliveries.scene_ids(folders.scan_archives(spark, folder))
     assert dict(scanned.select("scene_id", "file_bytes").collect()) == files
     with pytest.raises(FileExistsError):
         folders.write_archives(archives, folder)
 
 
+def test_a_task_that_dies_halfway_leaves_each_file_once(spark, tmp_path):
+    def dying_once(batches):
+        for batch in batches:
+            yield batch.slice(0, 3)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("the executor is gone")
+            yield batch.slice(3)
+
+    files = spark.range(0, 6, 1, 1).selectExpr("string(id) AS scene_id", "binary('content') AS file_bytes")
+    assert folders.write_archives(files.mapInArrow(dying_once, files.schema), f"{tmp_path}/in") == 6
+    assert folders.scan_archives(spark, f"{tmp_path}/in").count() == 6
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_a_new_version_replaces_the_old_without_disturbing_its_readers(spark, tmp_path, file_format):
     old = outputs.publish(spark.range(3), str(tmp_path), file_format)

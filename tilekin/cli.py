@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from tilekin.functions.hashing import BANDS, BUCKETS
 from tilekin.jobs import JOBS
-from tilekin.operators.pca import COMPONENTS
+from tilekin.operators.basis import COMPONENTS
 from tilekin.plans.search import SearchSettings, search_folder
 from tilekin.session import build_session
 from tilekin.sources.outputs import publish

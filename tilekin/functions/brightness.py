@@ -51,15 +51,15 @@ def image_intensity(image: np.ndarray) -> np.ndarray:
     return levels
 
 
-def image_block_means(image: np.ndarray, side: int = GRID_SIDE) -> np.ndarray:
-    """Mean intensity over a side x side grid of equal blocks."""
-    height, width, _ = image.shape
-    lines = image_intensity(image).reshape(side, height // side, width).sum(axis=1, dtype=np.int64)
-    return lines.reshape(side, side, -1).sum(axis=2) / (height * width // side**2)
+def image_block_means(image: np.ndarray, grid: tuple[int, int]) -> np.ndarray:
+    """Mean intensity over a grid of equal blocks with the given numbers of rows and columns."""
+    levels, (rows, cols) = image_intensity(image), grid
+    lines = levels.reshape(rows, -1, levels.shape[1]).sum(axis=1, dtype=np.int64)
+    return lines.reshape(rows, cols, -1).sum(axis=2) / (levels.size // (rows * cols))
 
 
 def image_features(image: np.ndarray, side: int = GRID_SIDE) -> np.ndarray:
     """`row_steps` followed by `col_steps` of an image's block means."""
-    means = image_block_means(image, side)
+    means = image_block_means(image, (side, side))
     gaps = np.concatenate([means[:, 1:] - means[:, :-1], means[1:] - means[:-1]], axis=None)
     return (gaps > STEP_THRESHOLD).view(np.int8) - (gaps < -STEP_THRESHOLD).view(np.int8)

@@ -7,7 +7,7 @@ falls. Packed vectors are cheap to shuffle, serve as grouping keys and compare b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilekin.functions import arrow
@@ -73,6 +73,11 @@ def step_counts(vector: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([rises, falls], ["rises", "falls"])
 
 
+def is_packed(rows: DataFrame, column: str = "vector") -> bool:
+    """Whether a column holds packed vectors, as opposed to arrays of numbers."""
+    return dict(rows.dtypes)[column] == "binary"
+
+
 def is_valid(features: str, length: int = FEATURE_COUNT) -> Column:
     """True for exactly `length` values from -1, 0 and 1; never null."""
     in_range = (F.array_min(features) >= -1) & (F.array_max(features) <= 1)

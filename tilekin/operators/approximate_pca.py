@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tilekin.functions.eigen import random_directions, refinements
 from tilekin.functions.vectors import as_matrix
 from tilekin.operators import summaries
+from tilekin.operators.basis import COMPONENTS, Basis
 from tilekin.operators.group_pca import BATCHES, principal_rows
-from tilekin.operators.pca import COMPONENTS, Basis
 from tilekin.operators.skew import slice_rows
 from tilekin.operators.stats import Scaling, fit_scaling
 
@@ -39,7 +39,7 @@ def fit_merged_batches(vectors: DataFrame, batches: int = BATCHES, k: int = COMP
     """
     scaling = fit_scaling(vectors)
     if not scaling.row_count:
-        return Basis.from_eigenpairs(scaling, np.empty(0), np.empty(0), k)
+        return Basis.empty(k)
 
     def sketch(rows: np.ndarray, figures: Scaling) -> np.ndarray:
         return principal_rows(rows, figures, k * _OVERSAMPLING, _SKETCH_PRODUCTS).astype(np.float32)
@@ -72,7 +72,7 @@ def fit_merged_batches(vectors: DataFrame, batches: int = BATCHES, k: int = COMP
 
 def _refine(vectors: DataFrame, scaling: Scaling, start: np.ndarray, k: int) -> Basis:
     if not scaling.row_count:
-        return Basis.from_eigenpairs(scaling, np.empty(0), np.empty(0), k)
+        return Basis.empty(k)
 
     def multiply(directions: np.ndarray) -> np.ndarray:
         return summaries.sum_over_rows(

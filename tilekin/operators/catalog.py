@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilekin.functions import hashing, vectors
-from tilekin.operators.ordering import latest_rows, number_rows
+from tilekin.operators.ordering import number_rows
+from tilekin.operators.versions import latest_rows
 
 CHANGE_ORDER = ("changed_at", "update_id")
 
@@ -89,8 +90,10 @@ def feature_preview(features: Column | str, count: int = 3) -> tuple[Column, Col
     )
 
 
-def sort_tiles(tiles: DataFrame) -> DataFrame:
-    """All tiles in the text order of their ids, numbered from 1 in `sort_no`."""
+def sort_tiles(tiles: DataFrame, limit: int | None = None) -> DataFrame:
+    """All tiles, or the first `limit`, in the text order of their ids and numbered in `sort_no`."""
+    if limit is not None:
+        tiles = tiles.orderBy("tile_id").limit(limit)
     return number_rows(tiles, "tile_id", "sort_no")
 
 

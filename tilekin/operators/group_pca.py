@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 
 from tilekin.functions.eigen import leading_eigenpairs
 from tilekin.functions.vectors import as_matrix
+from tilekin.operators.basis import COMPONENTS, Basis
 from tilekin.operators.ordering import number_rows
-from tilekin.operators.pca import COMPONENTS, Basis, fit_groups
+from tilekin.operators.pca import GroupSizes, fit_groups
 from tilekin.operators.skew import compare_blocks, paired_blocks, skew_join, slice_rows
 from tilekin.operators.stats import Scaling
 from tilekin.session import materialize
 
 BATCHES = 46
 
-# A group is solved in one task below the first size, and below the second if that is a fair share.
-_ONE_TASK_ROWS = (4096, 32_768)
+# One task solves a small group always, and a medium one if that is a fair share of all the work.
+_SMALL_GROUP_ROWS = 4096
+_MEDIUM_GROUP_ROWS = 32_768
 _BLOCK_ROWS = 2048
 _FEW_ROWS = 512
 
@@ -47,18 +49,18 @@ def svd_by_group(vectors: DataFrame, by: str, k: int = COMPONENTS) -> DataFrame:
     def embed_block(rows: pa.RecordBatch, model: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield embed(rows, Basis.from_row(model))
 
-    floor, ceiling = (slice_rows(vectors, size) for size in _ONE_TASK_ROWS)
     fair_share = vectors.count() // (2 * vectors.sparkSession.sparkContext.defaultParallelism)
-    sizes = vectors.groupBy(by).agg(F.count("*").alias("group_rows"))
-    sizes = sizes.where(F.col("group_rows") > min(max(fair_share, floor), ceiling))
-    groups, total, largest = sizes.agg(F.count("*"), F.sum("group_rows"), F.max("group_rows")).first()
-    if not groups:
+    one_task_rows = slice_rows(vectors, min(max(fair_share, _SMALL_GROUP_ROWS), _MEDIUM_GROUP_ROWS))
+    counts = vectors.groupBy(by).agg(F.count("*").alias("group_rows"))
+    large_groups = counts.where(F.col("group_rows") > one_task_rows)
+    sizes = GroupSizes(*large_groups.agg(F.count("*"), F.sum("group_rows"), F.max("group_rows")).first())
+    if not sizes.groups:
         return vectors.groupBy(by).applyInArrow(fit_and_embed, schema)
 
-    sized = skew_join(vectors, materialize(sizes), by, "left")
+    sized = skew_join(vectors, materialize(large_groups), by, "left")
     small, large = sized.where("group_rows IS NULL"), sized.where("group_rows IS NOT NULL")
     drawn = large.select(by, "group_rows", F.xxhash64(*kept).alias("draw"), "vector")
-    models = materialize(fit_groups(drawn, by, k, groups, total, largest))
+    models = materialize(fit_groups(drawn, by, k, sizes))
     blocks = paired_blocks(large, models, by, (_BLOCK_ROWS, None))
     embedded = small.groupBy(by).applyInArrow(fit_and_embed, schema)
     return embedded.unionByName(compare_blocks(blocks, embed_block, schema))

@@ -1,18 +1,25 @@
 """Stored tables that follow a feed of changes at the cost of the changes alone."""
 
-from collections.abc import Callable, Sequence
+import functools
+import math
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilekin.functions import hashing
-from tilekin.operators import catalog, scenes
-from tilekin.operators.ordering import latest_rows
+from tilekin.operators import catalog, deliveries, scenes
+from tilekin.operators.deliveries import VERSION_ORDER
 from tilekin.operators.skew import broadcast_if_small
+from tilekin.operators.versions import RowWise, latest_rows
 from tilekin.session import materialize
 from tilekin.sources import outputs
+from tilekin.sources.tables import ROW_ADDRESS
 
+_INSTALLMENT_SCENES = 200_000
 _CHANGE_FIELDS = "tile_id string, changed_at timestamp, update_id bigint"
 _VERSION_FIELDS = "scene_id string, modified_at timestamp, file_path string, status string"
 
@@ -104,44 +111,43 @@ def index_table(spark: SparkSession, path: str) -> KeyedTable:
 def scene_feature_table(spark: SparkSession, path: str) -> KeyedTable:
     """`scene_features` of each scene's newest version. A row is also the record that it is done."""
     schema = f"{_VERSION_FIELDS}, vectors array<binary>, corners array<array<int>>"
-    return KeyedTable(spark, path, schema, "scene_id", scenes.VERSION_ORDER)
+    return KeyedTable(spark, path, schema, "scene_id", VERSION_ORDER)
 
 
 def scene_index_table(spark: SparkSession, path: str) -> KeyedTable:
     """The index of each scene's newest version: `tile_buckets` by tile number and band."""
     schema = f"{_VERSION_FIELDS}, tile_buckets array<array<int>>"
-    return KeyedTable(spark, path, schema, "scene_id", scenes.VERSION_ORDER)
+    return KeyedTable(spark, path, schema, "scene_id", VERSION_ORDER)
 
 
 def ingest_scenes(
     archives: DataFrame,
     table: KeyedTable,
-    decode: Callable[[DataFrame], DataFrame] = scenes.scene_features,
+    decode: RowWise = scenes.scene_features,
     installments: int = 1,
     stop_after: int | None = None,
 ) -> int:
     """Decode and store the scenes whose newest version `table` lacks; return how many are left.
 
-    The work is committed in installments of about equal size, oldest deliveries first, so a run
-    that dies loses one installment at most. Each installment is a time range, which the scan can
-    use to skip the rest. `stop_after` ends the run early.
+    What is due follows from paths and times alone. It is committed in at least `installments` parts
+    of about equal size, oldest deliveries first, so a run that dies loses one part at most. Each part
+    is a time range, which lets the scan skip the other archives. `stop_after` ends the run early.
     """
-    pending = table.newer(scenes.current_versions(archives)).drop("previous")
-    times = materialize(pending.select(F.unix_micros("modified_at").alias("time")))
-    shares = [number / installments for number in range(1, installments + 1)]
-    cuts, last = times.agg(F.percentile_approx("time", shares), F.max("time")).first()
-    ends = sorted({*cuts[:-1], last}) if cuts else []
-
-    done = None
-    for end in ends[:stop_after]:
-        due = pending.where(F.col("modified_at") <= F.timestamp_micros(F.lit(end)))
-        if done is not None:
-            due = due.where(F.col("modified_at") > F.timestamp_micros(F.lit(done)))
-        table.append(decode(due))
-        done = end
-    if done == last:
+    listing = deliveries.scene_ids(archives).select("scene_id", *VERSION_ORDER, ROW_ADDRESS)
+    newest = latest_rows(listing, ["scene_id"], [*VERSION_ORDER, ROW_ADDRESS])
+    pending = materialize(table.newer(newest).select(ROW_ADDRESS, "modified_at"))
+    count = pending.count()
+    if not count:
         return 0
-    return (times if done is None else times.where(F.col("time") > done)).count()
+
+    periods = _equal_periods(pending, max(installments, math.ceil(count / _INSTALLMENT_SCENES)))
+    for number, period in enumerate(periods):
+        if number == stop_after:
+            return pending.where(functools.reduce(operator.or_, periods[number:])).count()
+        due = broadcast_if_small(pending.where(period).select(ROW_ADDRESS))
+        chosen = archives.where(period).join(due, ROW_ADDRESS, "semi").drop(ROW_ADDRESS)
+        table.append(decode(deliveries.scene_ids(chosen)))
+    return 0
 
 
 def scene_buckets(archives: DataFrame) -> DataFrame:
@@ -165,3 +171,13 @@ def index_moves(winners: DataFrame) -> DataFrame:
     )
     entries = winners.select("tile_id", F.posexplode(sides).alias("band", "entry"))
     return entries.select("tile_id", "band", "entry.*").where("NOT old_bucket <=> new_bucket")
+
+
+def _equal_periods(rows: DataFrame, count: int) -> list[Column]:
+    """Conditions on `modified_at` that divide `rows` into up to `count` consecutive periods."""
+    if count == 1:
+        return [F.lit(True)]
+    shares = [number / count for number in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(F.unix_micros("modified_at"), shares)).first()[0]
+    reached = [F.col("modified_at") <= F.timestamp_micros(F.lit(cut)) for cut in sorted(set(cuts))]
+    return [~before & until for before, until in pairwise([F.lit(False), *reached, F.lit(True)])]

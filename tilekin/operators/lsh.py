@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tilekin.functions import hashing
 from tilekin.functions.hashing import BANDS, BUCKETS
-from tilekin.operators.ordering import sorted_pages
+from tilekin.operators.ordering import in_order, sorted_pages
 from tilekin.operators.skew import narrow_to, skew_join
 from tilekin.session import materialize
 
@@ -42,6 +42,24 @@ def index_entries(tiles: DataFrame, bands: int = BANDS, buckets: int = BUCKETS)
     return hash_bands(split_bands(tiles, bands), buckets).select("tile_id", "band", "bucket")
 
 
+def storable_index(tiles: DataFrame, bands: int = BANDS, buckets: int = BUCKETS) -> DataFrame:
+    """`index_entries` with their settings, sorted so that a lookup by band and bucket reads little."""
+    entries = in_order(index_entries(tiles, bands, buckets), "band", "bucket", "tile_id")
+    return entries.withColumns({"band_count": F.lit(bands), "bucket_count": F.lit(buckets)})
+
+
+def look_up(index: DataFrame, probes: DataFrame) -> DataFrame:
+    """`lsh_candidates` from a `storable_index`, under its own settings. Probes need not be in it."""
+    settings = index.select("band_count", "bucket_count").first() or (BANDS, BUCKETS)
+    place = F.struct("band", "bucket").alias("place")
+    asked = materialize(index_entries(probes, *settings).select(F.col("tile_id").alias("probe_id"), place))
+    # A bucket is a remainder of 16 bytes' sum, so there are 4,081 at most.
+    wanted = asked.agg(F.collect_set("place.bucket")).first()[0]
+    entries = index.where(F.col("bucket").isin(wanted)).select(F.col("tile_id").alias("candidate_id"), place)
+    pairs = skew_join(entries, asked, "place").groupBy("probe_id", "candidate_id")
+    return pairs.agg(F.count("*").cast("int").alias("shared_bands"))
+
+
 def with_keys(tiles: DataFrame, bands: int = BANDS, buckets: int | None = BUCKETS) -> DataFrame:
     """Replace `signature` by `keys`, the tile's join key in each band."""
     keys = hashing.band_keys("signature", bands, buckets)
@@ -51,6 +69,7 @@ def with_keys(tiles: DataFrame, bands: int = BANDS, buckets: int | None = BUCKET
 def per_key(keyed: DataFrame, prefix: str = "") -> DataFrame:
     """One row per element of `keys`, as `key`; all other columns get `prefix`."""
     renamed = (F.col(name).alias(prefix + name) for name in keyed.columns)
+    # A plain explode would make Spark add a filter for empty arrays that hashes every band again.
     return keyed.select(*renamed, F.explode(F.concat("keys")).alias("key"))
 
 

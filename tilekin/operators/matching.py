@@ -20,6 +20,7 @@ from tilekin.operators.ordering import top_within
 from tilekin.session import materialize
 
 _BLOCK_ROWS = (1024, 1024)
+_PRUNING_ROWS = 8
 
 
 def identical_groups(tiles: DataFrame) -> DataFrame:
@@ -44,17 +45,18 @@ def matching_pairs(tiles: DataFrame, bands: int = BANDS) -> DataFrame:
     """
 
     def list_pairs(left: pa.RecordBatch, right: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids = pa.concat_arrays([left["tile_id"], right["tile_id"]])
-        order = pc.rank(ids, tiebreaker="dense").to_numpy()
-        ascending = order[: left.num_rows, None] < order[left.num_rows :]
-        equal_bands = _equal_bands(left, right, bands) * ascending
+        left_order, right_order = _joint_ranks(left["tile_id"], right["tile_id"])
+        equal_bands = _equal_bands(left, right, bands) * (left_order[:, None] < right_order)
         a, b = np.nonzero(equal_bands)
         if len(a):
-            differing = _differing(left, right, equal_bands > 0)
-            columns = [left["tile_id"].take(a), right["tile_id"].take(b)]
+            planes = as_bit_planes(left["vector"]), as_bit_planes(right["vector"])
             yield pa.record_batch(
-                [*columns, equal_bands[a, b], differing[a, b]],
-                names=["tile_a", "tile_b", "equal_bands", "differing"],
+                {
+                    "tile_a": left["tile_id"].take(a),
+                    "tile_b": right["tile_id"].take(b),
+                    "equal_bands": equal_bands[a, b],
+                    "differing": _differing(*planes, equal_bands > 0)[a, b],
+                }
             )
 
     blocks = _blocks_within(tiles.select("tile_id", "signature", "vector"), bands)
@@ -73,17 +75,18 @@ def best_matches(
 
     def closest(asked: pa.RecordBatch, stock: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         stock = stock.sort_by("tile_id")
-        differing = _differing(asked, stock, _equal_bands(asked, stock, bands) > 0)
-        rows = np.flatnonzero(differing.any(axis=1))
+        asked_kinds, stock_kinds = _joint_ranks(asked["kind"], stock["kind"])
+        matched = (_equal_bands(asked, stock, bands) > 0) & (asked_kinds[:, None] != stock_kinds)
+        rows = np.flatnonzero(matched.any(axis=1))
         if len(rows):
-            near = differing[rows] > 0
-            best = np.where(near, differing[rows], np.inf).argmin(axis=1)
+            planes = as_bit_planes(asked["vector"])[rows], as_bit_planes(stock["vector"])
+            differing = _differing(*planes, _may_be_closest(*planes, matched[rows]))
             yield pa.record_batch(
                 {
                     "kind": asked["kind"].take(rows),
-                    "tiles": near @ stock["tiles"].to_numpy(),
-                    "differing": differing[rows, best],
-                    "best_id": stock["tile_id"].take(best),
+                    "tiles": matched[rows] @ stock["tiles"].to_numpy(),
+                    "differing": differing.min(axis=1),
+                    "best_id": stock["tile_id"].take(differing.argmin(axis=1)),
                 }
             )
 
@@ -182,10 +185,31 @@ def _equal_bands(left: pa.RecordBatch, right: pa.RecordBatch, bands: int) -> np.
     return equal.sum(axis=0, dtype=np.int32) * ~equal[: left["band"][0].as_py()].any(axis=0)
 
 
-def _differing(left: pa.RecordBatch, right: pa.RecordBatch, wanted: np.ndarray) -> np.ndarray:
-    """Differing positions for the `wanted` pairs of a block; 0 for the others."""
-    differing, others = np.zeros(wanted.shape, np.int32), as_bit_planes(right["vector"])
-    for counts, planes, chosen in zip(differing, as_bit_planes(left["vector"]), wanted):
+def _joint_ranks(left: pa.Array, right: pa.Array) -> list[np.ndarray]:
+    """Numbers for the two sides' strings that compare as the strings do."""
+    ranks = pc.rank(pa.concat_arrays([left, right]), tiebreaker="dense").to_numpy()
+    return np.split(ranks, [len(left)])
+
+
+def _may_be_closest(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The `wanted` pairs of bit planes, less those that cannot be a left vector's closest.
+
+    Near copies depart from the block's typical vector in a few words each. Two vectors differ at
+    least once for every word in which only one of them departs, and that is cheap to count.
+    """
+    if len(right) < _PRUNING_ROWS:
+        return wanted
+    typical = np.sort(right, axis=0)[len(right) // 2]
+    departs, other = ((side != typical).any(axis=1).astype(np.float32) for side in (left, right))
+    at_least = np.where(wanted, departs @ (1 - other).T + (1 - departs) @ other.T, np.inf)
+    achieved = count_differing(left, right[at_least.argmin(axis=1)])
+    return at_least <= achieved[:, None]
+
+
+def _differing(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Differing positions for the `wanted` pairs of bit planes; the largest integer for the rest."""
+    differing = np.full(wanted.shape, np.iinfo(np.int32).max, np.int32)
+    for counts, planes, chosen in zip(differing, left, wanted):
         if chosen.any():
-            counts[chosen] = count_differing(planes, others[chosen])
+            counts[chosen] = count_differing(planes, right[chosen])
     return differing

@@ -43,9 +43,9 @@ def neighbour_graph(tiles: DataFrame, k: int = NEIGHBOURS, thoroughness: float =
     stock = materialize(stock.withColumn("cell", _home_cell(pivots)))
     points = stock.where("rank = 1").withColumn("bound", F.lit(math.inf)).drop("rank")
     at_home = materialize(_merge(_search(points, stock, k + 1), k + 1))
-    bounded = at_home.withColumn("bound", F.nvl(F.get("nearest", k)["distance"], F.lit(math.inf)))
-    visits = bounded.withColumn("cell", F.explode(_nearby_cells(pivots, thoroughness)))
-    away = _search(materialize(visits.drop("nearest")), stock, k + 1)
+    routes = at_home.select("embedding", _route(pivots, k, thoroughness).alias("route"))
+    visits = routes.select("embedding", "route.bound", F.explode("route.cells").alias("cell"))
+    away = _search(materialize(visits), stock, k + 1)
     lists = materialize(_merge(at_home.unionByName(away), k + 1))
 
     others = F.filter("nearest", lambda found: found["neighbour_id"] != F.col("tile_id"))
@@ -98,22 +98,31 @@ def _home_cell(pivots: np.ndarray) -> Column:
     return home_cell("embedding")
 
 
-def _nearby_cells(pivots: np.ndarray, thoroughness: float) -> Column:
-    @arrow.column_function("array<int>")
-    def nearby_cells(embeddings: pa.Array, bounds: pa.Array) -> pa.Array:
-        cells = []
-        reaches = _pieces(thoroughness * bounds.to_numpy(), pivots)
-        for points, reach in zip(_pieces(arrow.lists_to_matrix(embeddings), pivots), reaches):
-            squared = _squared_distances(points, pivots)
-            homes = squared.argmin(axis=1)
-            spans = np.sqrt(_squared_distances(pivots[homes], pivots).clip(np.finfo(float).tiny))
-            to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * spans)
-            near = to_border < reach[:, None]
-            near[np.arange(len(points)), homes] = False
-            cells.extend(map(np.flatnonzero, near))
-        return pa.array(cells, pa.list_(pa.int32()))
-
-    return nearby_cells("embedding", "bound")
+def _route(pivots: np.ndarray, k: int, thoroughness: float) -> Column:
+    """A point's `bound`, given the `nearest` of its own cell, and the other `cells` worth a visit."""
+
+    def nearby_cells(points: np.ndarray, reach: np.ndarray) -> Iterator[np.ndarray]:
+        squared = _squared_distances(points, pivots)
+        homes = squared.argmin(axis=1)
+        spans = np.sqrt(_squared_distances(pivots[homes], pivots).clip(np.finfo(float).tiny))
+        to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * spans)
+        near = to_border < reach[:, None]
+        near[np.arange(len(points)), homes] = False
+        return map(np.flatnonzero, near)
+
+    @arrow.column_function("struct<bound: double, cells: array<int>>")
+    def route(embeddings: pa.Array, last_distances: pa.Array) -> pa.Array:
+        points = arrow.lists_to_matrix(embeddings)
+        bounds = last_distances.fill_null(math.inf).to_numpy().copy()
+        if len(pivots) > k:
+            # Pivots are points too, so they give a bound where a cell has too few points for one.
+            for lonely in np.flatnonzero(np.isinf(bounds)):
+                bounds[lonely] = np.sort(np.linalg.norm(pivots - points[lonely], axis=1))[k] * (1 + 1e-6)
+        pieces = zip(_pieces(points, pivots), _pieces(thoroughness * bounds, pivots))
+        cells = pa.array([near for piece in pieces for near in nearby_cells(*piece)], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([bounds, cells], ["bound", "cells"])
+
+    return route("embedding", F.get("nearest", k)["distance"])
 
 
 def _pieces(rows: np.ndarray, pivots: np.ndarray) -> list[np.ndarray]:

@@ -1,4 +1,4 @@
-"""Ranks, running figures and newest versions, without sending a whole group to one task."""
+"""Sorting, ranks and running figures, without sending a whole group to one task."""
 
 import itertools
 from collections.abc import Callable, Sequence
@@ -6,9 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilekin.operators.skew import fits_broadcast
 from tilekin.session import materialize
-from tilekin.sources.tables import ROW_ADDRESS
 
 # `monotonically_increasing_id` keeps a row's place in its partition in the lowest 33 bits.
 _PLACE_MASK = 2**33 - 1
@@ -86,27 +84,6 @@ def sorted_pages(rows: DataFrame, by: Sequence[str], item: str, page_size: int)
     return paged.groupBy(*by, "page").agg(F.sort_array(F.collect_list(item)).alias("items"))
 
 
-def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """One row per key: the greatest by `order`. Rows that tie must be copies of each other.
-
-    Rows that know their address are chosen from the narrow columns alone and filtered where they
-    lie, so images are not shuffled. Otherwise each task sends on only its own winner per key.
-    """
-    if ROW_ADDRESS in rows.columns:
-        winner = F.max(F.struct(*order, ROW_ADDRESS))[ROW_ADDRESS].alias("_winner")
-        counted = rows.groupBy(*key).agg(winner, F.count("*").alias("_rows"))
-        contested = materialize(counted.where("_rows > 1").drop("_rows"))
-        if fits_broadcast(contested):
-            wins = F.isnull("_winner") | (F.col("_winner") == F.col(ROW_ADDRESS))
-            chosen = rows.join(F.broadcast(contested), list(key), "left").where(wins)
-            return chosen.drop("_winner", ROW_ADDRESS)
-        rows = rows.drop(ROW_ADDRESS)
-    if not order:
-        return rows.dropDuplicates(list(key))
-    others = [name for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*(F.max_by(c, F.struct(*order)).alias(c) for c in others))
-
-
 def hash_sample(rows: DataFrame, column: str, size: int, total: int) -> DataFrame:
     """About `size` of `total` rows, chosen and ordered by a hash, so the same on every run."""
     draw = F.xxhash64(column)

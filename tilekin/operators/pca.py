@@ -7,137 +7,55 @@ only the finished model leaves the cluster.
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilekin.functions import arrow
-from tilekin.functions.distances import norm, zero_below
+from tilekin.functions import products
+from tilekin.functions.distances import zero_below
 from tilekin.functions.eigen import leading_eigenpairs
-from tilekin.functions.vectors import FEATURE_COUNT, as_matrix
+from tilekin.functions.vectors import as_matrix, is_packed
 from tilekin.operators import summaries
+from tilekin.operators.basis import BASIS_FIELDS, COMPONENTS, Basis
 from tilekin.operators.skew import slice_rows
 from tilekin.operators.stats import Scaling
-from tilekin.sources import outputs
 
-COMPONENTS = 10
-
-_RANK_TOLERANCE = 1e-6
 _RESIDUAL_NOISE = 1e-6
-_BASIS_FIELDS = (
-    "row_count bigint, means array<double>, stds array<double>, "
-    "singular_values array<double>, loadings array<array<double>>"
-)
-_PANELS = 32
-_MAX_STRIPS = 8
-_SHARD_ROWS = (8192, 100_000)
-_PRODUCT_BATCH_ROWS = 1024
-
-
-@dataclass(frozen=True)
-class Basis(Scaling):
-    """A fitted model: the z-score matrix's leading singular values and right singular vectors."""
-
-    singular_values: np.ndarray
-    loadings: np.ndarray
-
-    @classmethod
-    def from_eigenpairs(
-        cls, scaling: Scaling, values: np.ndarray, directions: np.ndarray, k: int
-    ) -> "Basis":
-        """Pad with zeros beyond the rank, and make each component's largest loading positive."""
-        singular_values, loadings = np.zeros(k), np.zeros((k, len(scaling.means)))
-        rank = np.count_nonzero(values > _RANK_TOLERANCE**2 * values.max(initial=0))
-        singular_values[:rank] = np.sqrt(values[:rank])
-        for loading, direction in zip(loadings, directions[:rank]):
-            largest = direction[np.abs(direction).argmax()]
-            loading[:] = direction / math.copysign(np.linalg.norm(direction), largest)
-        return cls(scaling.row_count, scaling.means, scaling.stds, singular_values, loadings)
-
-    @classmethod
-    def from_row(cls, row: pa.Table | pa.RecordBatch) -> "Basis":
-        """The inverse of `to_row`."""
-        arrays = (row[name][0].values.to_numpy() for name in ("means", "stds", "singular_values"))
-        loadings = arrow.lists_to_matrix(row["loadings"][0].values)
-        return cls(row["row_count"][0].as_py(), *arrays, loadings)
-
-    @classmethod
-    def load(cls, spark: SparkSession, table: str) -> "Basis":
-        """Read the model that `save` wrote last."""
-        return cls.from_row(outputs.read_output(spark, table).toArrow())
-
-    @property
-    def rank(self) -> int:
-        """How many components are not zero."""
-        return np.count_nonzero(self.singular_values)
-
-    def to_row(self) -> pa.Table:
-        """The model as a table of one row."""
-        return pa.table({name: [np.asarray(value).tolist()] for name, value in vars(self).items()})
-
-    def save(self, spark: SparkSession, table: str) -> None:
-        """Publish the model as a table of one row."""
-        outputs.publish(spark.createDataFrame(self.to_row(), _BASIS_FIELDS), table)
-
-    def spectrum(self, spark: SparkSession) -> DataFrame:
-        """One row per `component`: `singular_value`, `variance_share` and `loadings`."""
-        total = self.row_count * np.count_nonzero(self.stds)
-        columns = {
-            "component": np.arange(1, len(self.loadings) + 1, dtype=np.int32),
-            "singular_value": self.singular_values,
-            "variance_share": self.singular_values**2 / max(total, 1),
-            "loadings": arrow.matrix_to_lists(self.loadings),
-        }
-        return spark.createDataFrame(pa.table(columns))
-
-    def projection(self, scale: str = "unit") -> Callable[[pa.Array], pa.Array]:
-        """Map vectors to rows of U (`scale="unit"`) or of U times S (`scale="scores"`)."""
-        if scale not in ("unit", "scores"):
-            raise ValueError(f"scale must be 'unit' or 'scores', not {scale!r}")
-        weights = (self.loadings * self.weights).T
-        if scale == "unit":
-            weights = weights / np.where(self.singular_values > 0, self.singular_values, 1)
-        # On this grid, sums of weights are exact in any order, so equal vectors embed identically.
-        grid = 2 * np.spacing(np.abs(weights).sum(axis=0))
-        weights = np.round(weights / grid) * grid
-        offset = self.means @ weights
-
-        def project(vectors: pa.Array) -> pa.Array:
-            return arrow.matrix_to_lists(as_matrix(vectors).astype(float) @ weights - offset)
-
-        return project
-
-    def embed(self, vector: Column | str = "vector", scale: str = "unit") -> Column:
-        """`embedding`: a vector's coordinates, whether or not it took part in the fit."""
-        project = arrow.column_function("array<double>")(self.projection(scale))
-        return project(vector).alias("embedding")
-
-    def captured(self, vector: Column | str = "vector") -> Column:
-        """The part of a vector's `energy` that lies within the basis."""
-        return norm(self.embed(vector, "scores")) ** 2
+_BLOCK_ROWS = 1024
+# A shard's products take tens of megabytes, which is only worth it for thousands of rows.
+_MIN_SHARD_ROWS = 8192
+_MAX_SHARD_ROWS = 100_000
+_MAX_TASKS_PER_SHARD = 8
+
+
+class GroupSizes(NamedTuple):
+    """How many groups there are, their rows together, and the rows of the largest."""
+
+    groups: int
+    total: int
+    largest: int
 
 
 def fit_pca(vectors: DataFrame, column: str = "vector", k: int = COMPONENTS) -> Basis:
     """Fit one basis over a stored table of packed vectors or of equally long arrays of doubles."""
-    packed = vectors.schema[column].dataType.typeName() == "binary"
+    packed = is_packed(vectors, column)
     count, origin = vectors.agg(F.count("*"), F.lit(None) if packed else F.min(column)).first()
     if not count:
-        nothing = Scaling(0, np.zeros(FEATURE_COUNT), np.zeros(FEATURE_COUNT))
-        return Basis.from_eigenpairs(nothing, np.empty(0), np.empty(0), k)
+        return Basis.empty(k)
 
     # Real numbers are measured from one of the rows, so large means do not swamp the variation.
-    values = F.col(column) if packed else F.zip_with(column, F.lit(origin), lambda a, b: a - b)
+    values = F.col(column) if packed else F.zip_with(column, F.lit(np.array(origin)), lambda a, b: a - b)
     rows = vectors.select(
         F.lit(0).alias("whole"),
         F.lit(count).alias("group_rows"),
         F.xxhash64(*vectors.columns).alias("draw"),
         values.alias("vector"),
     )
-    basis = Basis.from_row(fit_groups(rows, "whole", k, 1, count, count).toArrow())
+    basis = Basis.from_row(fit_groups(rows, "whole", k, GroupSizes(1, count, count)).toArrow())
     return basis if packed else replace(basis, means=basis.means + origin)
 
 
@@ -159,86 +77,53 @@ def residuals(vectors: DataFrame, basis: Basis) -> DataFrame:
     return measured.select("tile_id", residual.alias("residual"), share.alias("lost_share"))
 
 
-def fit_groups(rows: DataFrame, by: str, k: int, groups: int, total: int, largest: int) -> DataFrame:
-    """One model row per group of `rows`, which have `group_rows`, a random `draw` and `vector`.
-
-    Groups are cut into shards. While there are fewer shards than cores, the products of a shard are
-    split as well, into strips of panels.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    fewest, most = (slice_rows(rows, size) for size in _SHARD_ROWS)
-    strips = min(math.ceil(cores / max(total / fewest, groups)), cores, _MAX_STRIPS)
-    strips = 2 ** int(math.log2(strips))
-    shard_rows = min(math.ceil(total / (cores // strips)), most)
-    all_shards = math.ceil(total / shard_rows) + groups - 1
+def fit_groups(rows: DataFrame, by: str, k: int, sizes: GroupSizes) -> DataFrame:
+    """One `Basis` row per group of `rows`, which have `group_rows`, a hashed `draw` and `vector`."""
+    shard_rows, shares = _divide_work(rows, sizes)
+    all_shards = math.ceil(sizes.total / shard_rows) + sizes.groups - 1
 
     def multiply(shard: pa.Table) -> pa.Table:
-        panels = _product_panels(shard["vector"], shard["strip"][0].as_py(), strips)
-        result = shard.select([by, "shard"]).take(np.zeros(len(panels), int))
-        result = result.append_column("panel", pa.array(panels, pa.int32()))
-        encoded = [summaries.encode(panel) for panel in panels.values()]
-        return result.append_column("summary", pa.array(encoded, pa.binary()))
+        blocks = (as_matrix(block["vector"]) for block in shard.combine_chunks().to_batches(_BLOCK_ROWS))
+        panels = products.product_panels(blocks, products.panels_of_share(shard["share"][0].as_py(), shares))
+        return (
+            shard.select([by, "shard"])
+            .take(np.zeros(len(panels), int))
+            .append_column("panel", pa.array(panels.keys(), pa.int32()))
+            .append_column("summary", pa.array(map(summaries.encode, panels.values()), pa.binary()))
+        )
 
     def solve(group: pa.Table) -> pa.Table:
         order = np.argsort(group["panel"].to_numpy())
-        panels = [summaries.decode(group["summary"][place].as_py()) for place in order]
-        return _solve_panels(panels, k).to_row().add_column(0, by, group[by][:1])
+        covariance = products.Covariance([summaries.decode(group["summary"][i].as_py()) for i in order])
+        return _leading_components(covariance, k).to_row().add_column(0, by, group[by][:1])
 
-    placed = (
+    # Shards are few and heavy, so they are dealt to tasks in turn; hashing would double some up.
+    turn = F.pmod(F.hash(by).cast("bigint") + F.col("shard"), F.lit(all_shards))
+    dealt = (
         rows.withColumn("shard", F.pmod("draw", F.ceil(F.col("group_rows") / shard_rows)).cast("int"))
-        .withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
-        .withColumn("slot", F.pmod(F.hash(by).cast("bigint") + F.col("shard"), F.lit(all_shards)))
-        .withColumn("task", (F.col("slot") * strips + F.col("strip")).cast("int"))
-        .select("task", by, "shard", "strip", "vector")
-        .repartitionById(all_shards * strips, "task")
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        .select((turn * shares + F.col("share")).cast("int").alias("task"), by, "shard", "share", "vector")
+        .repartitionById(all_shards * shares, "task")
     )
-    group = rows.select(by).schema.toDDL()
-    partials = placed.groupBy("task", by, "shard").applyInArrow(
-        multiply, f"{group}, shard int, panel int, summary binary"
+    key = rows.select(by).schema.toDDL()
+    partials = dealt.groupBy("task", by, "shard").applyInArrow(
+        multiply, f"{key}, shard int, panel int, summary binary"
     )
-    products = summaries.merge(partials, [by, "panel"], math.ceil(largest / shard_rows))
-    return products.groupBy(by).applyInArrow(solve, f"{group}, {_BASIS_FIELDS}")
-
-
-def _product_panels(vectors: pa.ChunkedArray, strip: int, strips: int) -> dict[int, np.ndarray]:
-    """A strip's panels of the upper triangle of X'X, where X has a last column of ones.
-
-    That column makes each panel end in the features' sums, and the last one in the row count.
-    """
-    packed = not pa.types.is_list(vectors.type)
-    panels = {}
-    for start in range(0, len(vectors), _PRODUCT_BATCH_ROWS):
-        features = as_matrix(vectors.slice(start, _PRODUCT_BATCH_ROWS))
-        matrix = np.ones((len(features), features.shape[1] + 1), np.float32 if packed else float)
-        matrix[:, :-1] = features
-        edges = np.arange(_PANELS + 1) * matrix.shape[1] // _PANELS
-        for panel, (top, bottom) in enumerate(zip(edges, edges[1:])):
-            # Pairing long panels with short ones gives every strip the same work.
-            if top < bottom and min(panel, _PANELS - 1 - panel) % strips == strip:
-                products = matrix[:, top:bottom].T @ matrix[:, top:]
-                panels[panel] = panels.get(panel, 0) + products.astype(np.int32 if packed else float)
-    return panels
-
-
-def _solve_panels(panels: list[np.ndarray], k: int) -> Basis:
-    *sums, count = np.concatenate([panel[:, -1] for panel in panels], dtype=float)
-    sums, width = np.array(sums), len(sums)
-    centred = {}
-    for panel in panels:
-        top = width + 1 - panel.shape[1]
-        products = count * panel[: width - top, :-1]
-        products -= np.outer(sums[top : top + len(products)], sums[top:])
-        centred[top] = products
-    spreads = np.concatenate([panel.diagonal() for panel in centred.values()])
-    scaling = Scaling(int(count), sums / count, np.sqrt(spreads.clip(0)) / count)
-    weights = scaling.weights / math.sqrt(count)
-
-    def multiply(directions: np.ndarray) -> np.ndarray:
-        scaled, result = directions * weights, np.zeros_like(directions)
-        for top, panel in centred.items():
-            bottom = top + len(panel)
-            result[:, top:] += scaled[:, top:bottom] @ panel
-            result[:, top:bottom] += scaled[:, bottom:] @ panel[:, len(panel) :].T
-        return result * weights
-
-    return Basis.from_eigenpairs(scaling, *leading_eigenpairs(multiply, width, k), k)
+    totals = summaries.merge(partials, [by, "panel"], math.ceil(sizes.largest / shard_rows))
+    return totals.groupBy(by).applyInArrow(solve, f"{key}, {BASIS_FIELDS}")
+
+
+def _divide_work(rows: DataFrame, sizes: GroupSizes) -> tuple[int, int]:
+    """Rows per shard, and tasks per shard. With fewer shards than cores, tasks share the panels."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile_shards = max(sizes.total / slice_rows(rows, _MIN_SHARD_ROWS), sizes.groups)
+    cores_per_shard = min(math.ceil(cores / worthwhile_shards), _MAX_TASKS_PER_SHARD)
+    shares = 2 ** int(math.log2(cores_per_shard))
+    return min(math.ceil(sizes.total / (cores // shares)), slice_rows(rows, _MAX_SHARD_ROWS)), shares
+
+
+def _leading_components(covariance: products.Covariance, k: int) -> Basis:
+    scaling = Scaling(covariance.row_count, covariance.means, covariance.stds)
+    weights = scaling.weights * math.sqrt(scaling.row_count)
+    eigenpairs = leading_eigenpairs(lambda rows: covariance.times(rows * weights) * weights, len(weights), k)
+    return Basis.from_eigenpairs(scaling, *eigenpairs, k)

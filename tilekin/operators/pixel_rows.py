@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tilekin.functions import brightness
 from tilekin.functions.brightness import CHANNELS, GRID_SIDE, STEP_THRESHOLD
+from tilekin.operators.scenes import TILES_PER_SIDE
 from tilekin.operators.skew import skew_join, slice_rows
 from tilekin.session import materialize
 
@@ -35,6 +36,16 @@ def pixel_intensity() -> Column:
     return F.when(is_usable(), brightness.intensity(*map(F.col, CHANNELS)))
 
 
+def tile_grid(pixels: DataFrame, rows: int = TILES_PER_SIDE, cols: int = TILES_PER_SIDE) -> DataFrame:
+    """Treat each `tile_id` as a scene and cut it into `rows` x `cols` equal tiles."""
+    return _retile(pixels, F.col("height") / rows, F.col("width") / cols)
+
+
+def tile_by_size(pixels: DataFrame, size: int) -> DataFrame:
+    """Treat each `tile_id` as a scene and cut it into tiles of `size` pixels a side."""
+    return _retile(pixels, F.lit(size), F.lit(size))
+
+
 def distinct_intensities(pixels: DataFrame) -> DataFrame:
     """Each position once, with its `intensity`."""
     return _block_pixels(_blocks(pixels, BLOCK_SIDE), BLOCK_SIDE)
@@ -112,6 +123,7 @@ def grid_means(pixels: DataFrame) -> DataFrame:
 
 def feature_vectors(grids: DataFrame, side: int = GRID_SIDE) -> DataFrame:
     """Replace a square grid's `cells` by `features`: steps along rows, then along columns."""
+    # Binding the grid to a lambda variable keeps Spark from computing it again for every feature.
     features = F.transform(
         F.array("cells"),
         lambda cells: F.concat(brightness.row_steps(cells, side), brightness.col_steps(cells, side)),
@@ -119,6 +131,26 @@ def feature_vectors(grids: DataFrame, side: int = GRID_SIDE) -> DataFrame:
     return grids.withColumn("features", features[0]).drop("cells")
 
 
+def _retile(pixels: DataFrame, tile_height: Column, tile_width: Column) -> DataFrame:
+    """Give pixels the names and coordinates of tiles. Scenes that tiles do not fill are left out."""
+    extents = pixels.groupBy("tile_id").agg(
+        (F.max("y").cast("bigint") + 1).alias("height"),
+        (F.max("x").cast("bigint") + 1).alias("width"),
+        F.min(F.least("y", "x")).alias("origin"),
+    )
+    layouts = (
+        extents.withColumns({"high": tile_height, "wide": tile_width})
+        .where("if(origin < 0, false, high % 1 + wide % 1 + height % high + width % wide = 0)")
+        .selectExpr("tile_id", "bigint(high)", "bigint(wide)", "bigint(width / wide) AS per_line")
+    )
+    return skew_join(pixels, materialize(layouts), "tile_id").selectExpr(
+        "concat(tile_id, '-', y div high * per_line + x div wide) AS tile_id",
+        "int(y % high) AS y",
+        "int(x % wide) AS x",
+        *CHANNELS,
+    )
+
+
 def _blocks(pixels: DataFrame, block: int) -> DataFrame:
     """One row per block, whose `slots` describe its positions in row-major order."""
     place = F.pmod("y", F.lit(block)) * block + F.pmod("x", F.lit(block))

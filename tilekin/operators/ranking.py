@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilekin.functions import arrow
 from tilekin.functions.distances import DISTANCE_NOISE, euclidean
 from tilekin.functions.vectors import as_matrix
 from tilekin.operators.ordering import rank_within, top_within

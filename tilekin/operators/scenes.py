@@ -1,11 +1,12 @@
-"""Scenes: choosing among delivered versions, decoding them and cutting them into tiles.
+"""Decoding scenes and cutting them into tiles.
 
 The decoding operators take rows in any of three stages: archives (`file_bytes`), extracted images
 (`member_bytes`) or decoded scenes (`pixels` with their shape). They go from there to their result
 in one pass, one scene at a time, so pixels are never shuffled. Other columns are passed through.
 
 A whole scene is too large for a row of a stored table. With `part_bytes`, it takes several rows of
-at most that size, which differ only in their bytes and their `part_no`.
+at most that size, which differ only in their bytes and their `part_no`. Such rows are joined again,
+at the cost of a shuffle, when they are passed to another operator.
 
 `on_error` says what an unusable file does: `"skip"` gives no row, `"keep"` gives one row whose
 results are null and adds a `status` column, and `"fail"` stops the job and names the file.
@@ -23,16 +24,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tilekin.functions import arrow
 from tilekin.functions.brightness import CHANNELS, GRID_SIDE, image_features
-from tilekin.functions.vectors import differing, pack_matrix
-from tilekin.operators.ordering import latest_rows, rank_within
-from tilekin.operators.skew import narrow_to
-from tilekin.session import materialize
+from tilekin.functions.vectors import pack_matrix
 from tilekin.sources.rasters import Decoder, UnusableFile, decode_image, first_member
 
 TILES_PER_SIDE = 5
 TILE_SIZE = 500
 PART_BYTES = 2**20
-VERSION_ORDER = ("modified_at", "file_path")
 
 _SHAPE = ("height", "width", "channels")
 _IMAGE_COLUMNS = {"file_bytes", "member_bytes", "pixels", "pixels_md5", "channel_sums", *_SHAPE}
@@ -42,27 +39,6 @@ _TILE_FIELDS = f"tile_no int, top_y int, left_x int, {_SHAPE_FIELDS}, pixels bin
 SceneWork = Callable[[pa.RecordBatch], Iterator[dict]]
 
 
-def scene_ids(archives: DataFrame) -> DataFrame:
-    """Add `scene_id`: the file's name, extension included."""
-    return archives.withColumn("scene_id", F.substring_index("file_path", "/", -1))
-
-
-def current_versions(archives: DataFrame) -> DataFrame:
-    """The newest delivery of each scene, whether or not it is usable."""
-    return latest_rows(scene_ids(archives), ["scene_id"], VERSION_ORDER)
-
-
-def distinct_versions(archives: DataFrame) -> DataFrame:
-    """Every delivery once, however often its row was repeated."""
-    return scene_ids(latest_rows(archives, VERSION_ORDER))
-
-
-def redelivered(archives: DataFrame) -> DataFrame:
-    """`distinct_versions`, if possible without the scenes that were delivered only once."""
-    repeated = scene_ids(archives).groupBy("scene_id").count().where("count > 1")
-    return narrow_to(distinct_versions(archives), repeated.select("scene_id"))
-
-
 def tile_name() -> Column:
     """The `tile_id` of a row that has `scene_id` and `tile_no`."""
     return F.concat_ws("-", "scene_id", "tile_no").alias("tile_id")
@@ -119,9 +95,7 @@ def join_parts(parts: DataFrame) -> DataFrame:
     return parts.groupBy(parts.drop("part_no", content).columns).agg(whole.alias(content))
 
 
-def raster_shapes(
-    rasters: DataFrame, decoder: Decoder | None = None, on_error: str = "skip"
-) -> DataFrame:
+def raster_shapes(rasters: DataFrame, decoder: Decoder | None = None, on_error: str = "keep") -> DataFrame:
     """Height, width and channel count of each scene, leaving the pixels behind."""
 
     def measure(row: pa.RecordBatch) -> Iterator[dict]:
@@ -195,35 +169,6 @@ def feature_tiles(scenes: DataFrame) -> DataFrame:
     return tiles.select(tile_name(), "*", corner).drop("vectors", "corners")
 
 
-def skipped_files(scenes: DataFrame) -> DataFrame:
-    """The files that an operator with `on_error="keep"` could not use, and why."""
-    return scenes.where("status != 'ok'").select("scene_id", *VERSION_ORDER, "status")
-
-
-def version_changes(scenes: DataFrame) -> DataFrame:
-    """Count, tile by tile, the features that each version in `scene_features` changed."""
-    usable = scenes.where(F.col("vectors").isNotNull())
-    versions = materialize(usable.select("scene_id", *VERSION_ORDER, "vectors"))
-    numbers = rank_within(versions.drop("vectors"), "scene_id", VERSION_ORDER, "version_no")
-    numbers = materialize(numbers)
-    steps = numbers.join(
-        numbers.select(
-            "scene_id",
-            (F.col("version_no") + 1).alias("version_no"),
-            F.struct(*VERSION_ORDER).alias("previous"),
-        ),
-        ["scene_id", "version_no"],
-    )
-    earlier = versions.select(
-        F.struct(*VERSION_ORDER).alias("previous"), F.col("vectors").alias("previous_vectors")
-    )
-    pairs = steps.join(versions.drop("scene_id"), list(VERSION_ORDER)).join(earlier, "previous")
-    tiles = pairs.select("*", F.posexplode("vectors").alias("tile_no", "vector"))
-    tiles = tiles.withColumn("previous_vector", F.col("previous_vectors")[F.col("tile_no")])
-    changed = differing("vector", "previous_vector").alias("differing")
-    return tiles.select("scene_id", "version_no", "tile_no", "modified_at", changed)
-
-
 def _open_scene(row: pa.RecordBatch, decoder: Decoder | None) -> np.ndarray:
     if "pixels" in row.column_names:
         shape = [row[name][0].as_py() for name in _SHAPE]
@@ -280,6 +225,8 @@ def _map_scenes(rasters: DataFrame, work: SceneWork, fields: str, on_error: str)
     """Run `work` on each row; it yields columns named by `fields` or raises `UnusableFile`."""
     if on_error not in ("skip", "keep", "fail"):
         raise ValueError(f"on_error must be 'skip', 'keep' or 'fail', not {on_error!r}")
+    if "part_no" in rasters.columns:
+        rasters = join_parts(rasters)
     added = T.StructType.fromDDL(", ".join(filter(None, [fields, "status string"])))
     kept = [name for name in rasters.columns if name not in {*_IMAGE_COLUMNS, *added.names}]
     added_arrow = to_arrow_schema(added)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tilekin.functions import arrow
 from tilekin.functions.distances import zero_below
-from tilekin.functions.vectors import FEATURE_COUNT, as_matrix
+from tilekin.functions.vectors import FEATURE_COUNT, as_matrix, is_packed
 from tilekin.operators import summaries
 from tilekin.operators.skew import compare_blocks, paired_blocks, shard_groups
 from tilekin.session import materialize
@@ -71,6 +71,9 @@ class Scaling:
         return squared_length(vector)
 
 
+NO_ROWS = Scaling(0, np.zeros(FEATURE_COUNT), np.zeros(FEATURE_COUNT))
+
+
 def tally(vectors: DataFrame) -> DataFrame:
     """Per position `pos`: `tile_count`, and how many of those tiles have a rise or a fall there."""
 
@@ -98,12 +101,19 @@ def tally_stats(tallies: DataFrame) -> DataFrame:
 
 
 def feature_stats(vectors: DataFrame) -> DataFrame:
-    """`tile_count`, `mean` and `std` per feature position, over all vectors."""
-    return tally_stats(tally(vectors))
+    """`tile_count`, `mean` and `std` per feature position, over packed or real-valued vectors."""
+    if is_packed(vectors):
+        return tally_stats(tally(vectors))
+    values = vectors.select(F.posexplode("vector").alias("pos", "value"))
+    return values.groupBy("pos").agg(
+        F.count("*").alias("tile_count"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std")
+    )
 
 
 def group_feature_stats(vectors: DataFrame, by: str) -> DataFrame:
     """Per group: `tile_count` and the arrays `means` and `stds`. Large groups go in shards."""
+    if not is_packed(vectors):
+        raise TypeError("statistics per group need packed vectors")
 
     def count_shard(shard: pa.Table) -> pa.Table:
         counts = summaries.encode(_count_steps(shard["vector"]))
@@ -130,7 +140,7 @@ def fit_scaling(vectors: DataFrame) -> Scaling:
     """Compute `feature_stats` and fetch them: one row per feature, whatever the table's size."""
     stats = feature_stats(vectors).toArrow().sort_by("pos")
     if not stats.num_rows:
-        return Scaling(0, np.zeros(FEATURE_COUNT), np.zeros(FEATURE_COUNT))
+        return NO_ROWS
     return Scaling(stats["tile_count"][0].as_py(), stats["mean"].to_numpy(), stats["std"].to_numpy())
 
 

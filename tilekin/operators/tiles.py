@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tilekin.functions import arrow, brightness
 from tilekin.functions.brightness import CHANNELS, GRID_SIDE
 from tilekin.functions.vectors import pack_matrix
-from tilekin.operators.ordering import latest_rows
-from tilekin.operators.skew import broadcast_if_small
+from tilekin.operators.skew import broadcast_if_small, slice_rows
+from tilekin.operators.versions import latest_images
 
 _PIXEL_BYTES = len(CHANNELS)
+_FILTER_IDS = 256
 
 
 def tile_status(side_multiple: int = 1) -> Column:
@@ -29,22 +30,28 @@ def tile_status(side_multiple: int = 1) -> Column:
     return F.coalesce(*failures, F.lit("ok"))
 
 
-def usable_tiles(tiles: DataFrame, side_multiple: int = 1) -> DataFrame:
-    """Each tile once, without those that `tile_status` objects to."""
-    return latest_rows(tiles, ["tile_id"]).where(tile_status(side_multiple) == "ok")
+def is_usable(side_multiple: int = 1) -> Column:
+    """True for the tiles that `tile_status` has no objection to."""
+    return tile_status(side_multiple) == "ok"
 
 
-def unusable_tiles(tiles: DataFrame, side_multiple: int = 1) -> DataFrame:
-    """The tiles that `usable_tiles` leaves out, each once with its `status`."""
-    checked = tiles.select("tile_id", "scene_id", tile_status(side_multiple).alias("status"))
-    return checked.where("status != 'ok'").distinct()
+def usable_tiles(tiles: DataFrame) -> DataFrame:
+    """Each usable tile once. Steps that shrink tiles do better to drop repeats afterwards."""
+    return latest_images(tiles, ["tile_id"]).where(is_usable())
 
 
 def filter_tiles(rows: DataFrame, ids: DataFrame | Iterable[str]) -> DataFrame:
-    """Keep the rows whose `tile_id` is listed, in a table or a Python collection."""
-    if not isinstance(ids, DataFrame):
-        return rows.where(F.col("tile_id").isin(list(ids)))
-    return rows.join(broadcast_if_small(ids.select("tile_id").distinct()), "tile_id", "semi")
+    """Keep the rows whose `tile_id` is listed, in a table or a Python collection.
+
+    A short list becomes a filter, which lets a scan skip the data that cannot match.
+    """
+    if isinstance(ids, DataFrame):
+        listed = ids.select("tile_id").dropna()
+        limit = slice_rows(rows, _FILTER_IDS)
+        ids = [row.tile_id for row in listed.take(limit + 1)]
+        if len(ids) > limit:
+            return rows.join(broadcast_if_small(listed.distinct()), "tile_id", "semi")
+    return rows.where(F.col("tile_id").isin(sorted(set(ids))))
 
 
 def pixel_at(y: int = 0, x: int = 0) -> Column:
@@ -79,30 +86,46 @@ def tile_intensity(tiles: DataFrame) -> DataFrame:
     return tiles.withColumn("cells", cells).drop("pixels")
 
 
-def block_means(tiles: DataFrame, side: int = GRID_SIDE) -> DataFrame:
-    """Replace `pixels` by `cells`, a row-major `side` x `side` grid of mean intensities."""
-    cells = _per_tile(lambda image: brightness.image_block_means(image, side).ravel(), "array<double>")
-    sizes = {f"block_{name}": (F.col(name) / side).cast("int") for name in ("height", "width")}
+def block_means(tiles: DataFrame, side: int = GRID_SIDE, block: int | None = None) -> DataFrame:
+    """Replace `pixels` by `cells`, a row-major grid of mean intensities, and add the block size.
+
+    The grid has `side` x `side` cells, or else as many as blocks of `block` x `block` pixels give.
+    """
+
+    def means(image: np.ndarray) -> np.ndarray:
+        grid = (image.shape[0] // block, image.shape[1] // block) if block else (side, side)
+        return brightness.image_block_means(image, grid).ravel()
+
+    sizes = {f"block_{name}": F.lit(block or F.col(name) / side).cast("int") for name in ("height", "width")}
+    cells = _per_tile(means, "array<double>", block or side)
     return tiles.withColumns({**sizes, "cells": cells}).drop("pixels")
 
 
 def tile_features(tiles: DataFrame, side: int = GRID_SIDE) -> DataFrame:
-    """Replace `pixels` by the packed `vector` of brightness steps and the `corner` pixel."""
+    """Replace `pixels` by the tile's `status`, its packed `vector` and its `corner` pixel."""
 
     def packed_features(image: np.ndarray) -> bytes:
         return pack_matrix(brightness.image_features(image, side)[None])[0].as_py()
 
-    vector = _per_tile(packed_features, "binary")
-    return tiles.withColumns({"vector": vector, "corner": pixel_at()}).drop("pixels")
+    columns = {
+        "status": tile_status(side),
+        "vector": _per_tile(packed_features, "binary", side),
+        "corner": F.when(is_usable(), pixel_at()),
+    }
+    return tiles.withColumns(columns).drop("pixels")
 
 
-def _per_tile(compute: Callable[[np.ndarray], object], return_type: str) -> Column:
-    """A column computed from each tile's (height, width, 4) image."""
+def _per_tile(compute: Callable[[np.ndarray], object], return_type: str, side_multiple: int = 1) -> Column:
+    """A column computed from each tile's (height, width, 4) image; null for an unusable tile."""
 
     @arrow.column_function(return_type)
     def from_pixels(pixels: pa.Array, heights: pa.Array) -> pa.Array:
-        samples = (np.frombuffer(data.as_buffer(), np.uint8) for data in pixels)
-        shaped = zip(samples, heights.to_pylist())
-        return pa.array([compute(data.reshape(height, -1, _PIXEL_BYTES)) for data, height in shaped])
-
-    return from_pixels("pixels", "height")
+        results = [
+            compute(np.frombuffer(data.as_buffer(), np.uint8).reshape(height, -1, _PIXEL_BYTES))
+            if data.is_valid
+            else None
+            for data, height in zip(pixels, heights.to_pylist())
+        ]
+        return pa.array(results)
+
+    return from_pixels(F.when(is_usable(side_multiple), F.col("pixels")), "height")

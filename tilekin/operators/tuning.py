@@ -70,8 +70,8 @@ def tune_lsh(tiles: DataFrame, probes: DataFrame, configs: DataFrame) -> DataFra
         F.count_if("in_range").alias("hits"),
         F.sum(F.abs(F.col("candidate_count") - TARGET_CANDIDATES)).alias("miss"),
     )
-    best = scores.orderBy(F.desc("hits"), "miss", "config_id").first()
-    return counts.withColumn("is_best", F.col("config_id").eqNullSafe(best and best.config_id))
+    best = scores.orderBy(F.desc("hits"), "miss", "config_id").take(1)
+    return counts.withColumn("is_best", F.col("config_id").isin([row.config_id for row in best]))
 
 
 def lsh_recall(

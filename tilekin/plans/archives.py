@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilekin.functions.vectors import unpack
-from tilekin.operators import scenes, tiles
+from tilekin.operators import deliveries, scenes, tiles
 from tilekin.plans import inputs
 from tilekin.session import materialize, new_folder
 from tilekin.sources import folders
 from tilekin.sources.outputs import output_folder, publish, write_results
-from tilekin.sources.rasters import UnusableFile
 from tilekin.sources.tables import read_table
 
 
@@ -17,7 +16,7 @@ def archive_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the current archives out as files, then give each file's name, size and MD5 as read."""
     landing = new_folder(spark, "archives")
     folders.write_archives(inputs.current_archives(spark, data_dir), landing)
-    return scenes.scene_ids(folders.scan_archives(spark, landing)).select(
+    return deliveries.scene_ids(folders.scan_archives(spark, landing)).select(
         "scene_id",
         F.octet_length("file_bytes").cast("bigint").alias("byte_count"),
         F.md5("file_bytes").alias("content_md5"),
@@ -31,16 +30,16 @@ def archive_audit(
 
     With `strict`, fail afterwards and name the first such file.
     """
-    versions = scenes.distinct_versions(read_table(spark, data_dir, "scene_archives"))
-    checked = materialize(scenes.check_scenes(versions))
-    quarantine = publish(scenes.skipped_files(checked), f"{output_folder(spark, output)}/quarantine")
-    if strict and (bad := quarantine.orderBy(*scenes.VERSION_ORDER).first()):
-        raise UnusableFile(f"{bad.file_path}: {bad.status}")
-
-    current = scenes.current_versions(checked).select(*scenes.VERSION_ORDER, F.lit(True).alias("mark"))
-    return checked.join(current, list(scenes.VERSION_ORDER), "left").selectExpr(
-        "file_path", "modified_at", "scene_id", "mark IS NOT NULL AS is_current", "status"
-    )
+    archives = read_table(spark, data_dir, "scene_archives")
+    checked = materialize(deliveries.distinct_versions(archives, scenes.check_scenes))
+    publish(deliveries.skipped_files(checked), f"{output_folder(spark, output)}/quarantine")
+    if strict:
+        deliveries.require_usable(checked)
+
+    version = list(deliveries.VERSION_ORDER)
+    current = deliveries.current_versions(checked).select(*version, F.lit(True).alias("is_current"))
+    marked = checked.join(current, version, "left").fillna({"is_current": False})
+    return marked.select("file_path", "modified_at", "scene_id", "is_current", "status")
 
 
 def extracted_tiffs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -61,7 +60,8 @@ def decoded_scenes(spark: SparkSession, data_dir: str, output: str | None = None
 
 def scene_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the current scenes of each shape, to see which way of tiling suits a delivery."""
-    shapes = scenes.raster_shapes(inputs.current_archives(spark, data_dir))
+    archives = read_table(spark, data_dir, "scene_archives")
+    shapes = deliveries.current_versions(archives, scenes.raster_shapes).where("status = 'ok'")
     return shapes.groupBy("height", "width", "channels").agg(
         F.count("*").alias("scene_count"), F.min("scene_id").alias("first_scene_id")
     )
@@ -87,26 +87,25 @@ def fixed_size_tiles(spark: SparkSession, data_dir: str, output: str | None = No
 
 def archive_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the archives into a stored table of 4,900 features per tile."""
-    decoded = materialize(scenes.scene_features(inputs.current_archives(spark, data_dir)))
+    decoded = materialize(inputs.current_scene_features(spark, data_dir))
     features = unpack("vector").alias("features")
     tables = {
         "features": scenes.feature_tiles(decoded).select("tile_id", "scene_id", features),
-        "skipped": scenes.skipped_files(decoded),
+        "skipped": deliveries.skipped_files(decoded),
     }
     return write_results(tables, output_folder(spark, output))["features"]
 
 
 def scene_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each usable redelivery of a scene with the version before it, tile by tile."""
-    versions = scenes.redelivered(read_table(spark, data_dir, "scene_archives"))
-    return scenes.version_changes(scenes.scene_features(versions, on_error="skip"))
+    return deliveries.version_changes(read_table(spark, data_dir, "scene_archives"))
 
 
 def _store(images: DataFrame, name: str, archives: DataFrame, output: str | None) -> DataFrame:
     """Publish `images`, and beside them the table `skipped` of archives that gave none."""
     output = output_folder(images.sparkSession, output)
     stored = publish(images.drop("file_size"), f"{output}/{name}")
-    delivered = archives.select("scene_id", *scenes.VERSION_ORDER)
+    delivered = archives.select("scene_id", *deliveries.VERSION_ORDER)
     skipped = delivered.join(stored.select("scene_id").distinct(), "scene_id", "anti")
     publish(skipped, f"{output}/skipped")
     return stored

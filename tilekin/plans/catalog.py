@@ -1,26 +1,23 @@
 """Jobs that check, list and describe the catalogue of feature vectors."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tilekin.functions.vectors import is_valid
 from tilekin.operators import catalog, stats
 from tilekin.plans import inputs
-from tilekin.session import materialize
 from tilekin.sources.outputs import output_folder, publish, write_results
 from tilekin.sources.tables import read_table
 
 
 def vector_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give every tile's vector a status; store the accepted tiles and quarantine the others."""
-    audited = materialize(catalog.audit_vectors(read_table(spark, data_dir, "tile_vectors")))
-    accepted = F.col("status").isin("ok", "flat")
-    tables = {
-        "accepted": audited.where(accepted).drop("copies", "feature_count", "status"),
-        "quarantine": audited.where(~accepted),
-    }
-    write_results(tables, output_folder(spark, output))
-    return audited.select("tile_id", "copies", "feature_count", "status")
+    rows = read_table(spark, data_dir, "tile_vectors")
+    valid = is_valid("features")
+    tables = {"accepted": rows.where(valid), "quarantine": rows.where(~valid)}
+    audited = {name: catalog.audit_vectors(part) for name, part in tables.items()}
+    stored = write_results(audited, output_folder(spark, output))
+    every_tile = stored["accepted"].unionByName(stored["quarantine"])
+    return every_tile.select("tile_id", "copies", "feature_count", "status")
 
 
 def sorted_tile_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilekin.functions.brightness import GRID_SIDE
-from tilekin.operators import catalog, graph, lsh, matching, tiles
+from tilekin.operators import catalog, graph, lsh, matching
 from tilekin.plans import inputs
 from tilekin.session import materialize
 from tilekin.sources.tables import read_table
@@ -38,9 +37,7 @@ def probe_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_tile_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search by example: match every newly delivered tile against the catalogue."""
-    delivered = tiles.usable_tiles(read_table(spark, data_dir, "raster_tiles"), GRID_SIDE)
-    reduced = materialize(tiles.tile_features(delivered).select("tile_id", "vector"))
-    signed = lsh.chunk_signatures(reduced)
+    signed = materialize(lsh.chunk_signatures(inputs.delivered_tile_features(spark, data_dir)))
     return matching.best_matches(signed, inputs.catalog_tiles(spark, data_dir, "vector", "signature"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tilekin.functions.distances import norm
 from tilekin.functions.vectors import is_finite
 from tilekin.operators import approximate_pca, catalog, clusters, group_pca, pca
+from tilekin.operators.basis import Basis
 from tilekin.plans import inputs
 from tilekin.sources.outputs import output_folder, publish
 from tilekin.sources.tables import read_table
@@ -30,7 +31,7 @@ def project_new_vectors(spark: SparkSession, data_dir: str, output: str | None =
     pca.fit_pca(inputs.stored_catalog(spark, data_dir, "vector")).save(spark, model)
     updates = read_table(spark, data_dir, "vector_updates").where("NOT is_delete")
     arrivals = catalog.valid_rows(updates, "update_id", "vector").distinct()
-    return _with_norm(arrivals.select("update_id", "tile_id", pca.Basis.load(spark, model).embed()))
+    return _with_norm(arrivals.select("update_id", "tile_id", Basis.load(spark, model).embed()))
 
 
 def svd_by_batch(spark: SparkSession, data_dir: str, batches: int = group_pca.BATCHES) -> DataFrame:

@@ -7,7 +7,7 @@ from tilekin.functions import hashing
 from tilekin.operators import lsh, tuning
 from tilekin.operators.ordering import in_order
 from tilekin.plans import inputs
-from tilekin.sources.outputs import output_folder, publish
+from tilekin.sources.outputs import output_folder, publish, read_output, versions
 
 
 def chunk_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +58,17 @@ def bucket_index(
     buckets: int = hashing.BUCKETS,
 ) -> DataFrame:
     """Store the index with its settings, sorted so that a lookup by band and bucket reads little."""
-    entries = lsh.index_entries(inputs.catalog_tiles(spark, data_dir, "signature"), bands, buckets)
-    settings = {"band_count": F.lit(bands), "bucket_count": F.lit(buckets)}
-    index = in_order(entries, "band", "bucket", "tile_id").withColumns(settings)
-    return publish(index, f"{output_folder(spark, output)}/index").drop(*settings)
+    index = lsh.storable_index(inputs.catalog_tiles(spark, data_dir, "signature"), bands, buckets)
+    return publish(index, f"{output_folder(spark, output)}/index").select("tile_id", "band", "bucket")
+
+
+def stored_index_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Look the listed, newly delivered tiles up in the index at `output`, building it if need be."""
+    output = output_folder(spark, output)
+    if not versions(spark, f"{output}/index"):
+        bucket_index(spark, data_dir, output)
+    listed = inputs.listed_probes(inputs.delivered_tile_features(spark, data_dir), data_dir)
+    return lsh.look_up(read_output(spark, f"{output}/index"), lsh.chunk_signatures(listed))
 
 
 def bucket_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilekin.operators import catalog, pca, scenes, tiles, tuning
+from tilekin.functions.brightness import GRID_SIDE
+from tilekin.operators import catalog, deliveries, pca, scenes, tiles, tuning
 from tilekin.session import materialize
 from tilekin.sources.tables import read_table
 
 
 def current_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest delivery of each scene."""
-    return scenes.current_versions(read_table(spark, data_dir, "scene_archives"))
+    return deliveries.current_versions(read_table(spark, data_dir, "scene_archives"))
+
+
+def current_scene_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`scene_features` of the newest delivery of each scene."""
+    return deliveries.current_versions(read_table(spark, data_dir, "scene_archives"), scenes.scene_features)
+
+
+def delivered_tile_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`tile_id`, packed `vector` and `corner` of each ready-cut tile that has features."""
+    usable = read_table(spark, data_dir, "raster_tiles").where(tiles.is_usable(GRID_SIDE))
+    return tiles.tile_features(usable).select("tile_id", "vector", "corner").distinct()
 
 
 def catalog_tiles(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilekin.functions.brightness import GRID_SIDE
 from tilekin.operators import pixel_rows
 from tilekin.sources.tables import read_table
 
@@ -35,3 +36,12 @@ def pixel_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the 4,900 features of each complete tile from its pixel rows."""
     grids = pixel_rows.grid_means(read_table(spark, data_dir, "tile_pixels"))
     return pixel_rows.feature_vectors(grids)
+
+
+def pixel_subtile_features(spark: SparkSession, data_dir: str, size: int = GRID_SIDE) -> DataFrame:
+    """Cut large pixel tiles into squares of `size`, and give each complete square its own features.
+
+    A long strip then stays searchable in detail, and a dropout costs one square and not the strip.
+    """
+    squares = pixel_rows.tile_by_size(read_table(spark, data_dir, "tile_pixels"), size)
+    return pixel_rows.feature_vectors(pixel_rows.grid_means(squares))

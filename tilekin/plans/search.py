@@ -5,11 +5,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tilekin.functions import hashing, vectors
-from tilekin.functions.brightness import GRID_SIDE
-from tilekin.operators import catalog, group_pca, lsh, pca, pixel_rows, ranking, scenes, tiles
+from tilekin.operators import catalog, deliveries, group_pca, lsh, pca, pixel_rows, ranking, scenes, tiles
+from tilekin.operators.basis import COMPONENTS
 from tilekin.plans import inputs
 from tilekin.session import materialize, new_folder
 from tilekin.sources import folders
@@ -31,7 +30,7 @@ class SearchSettings:
 
     bands: int = hashing.BANDS
     buckets: int | None = hashing.BUCKETS
-    components: int = pca.COMPONENTS
+    components: int = COMPONENTS
     batches: int | None = None
     top_k: int | None = None
 
@@ -87,8 +86,7 @@ def search_folder(
     **options,
 ) -> dict[str, DataFrame]:
     """Search a folder of zipped scenes; see `search_archives` for the options and the results."""
-    archives = scenes.current_versions(folders.scan_archives(spark, input_folder))
-    return search_archives(archives, output, probes, settings, **options)
+    return search_archives(folders.scan_archives(spark, input_folder), output, probes, settings, **options)
 
 
 def search_archives(
@@ -103,17 +101,17 @@ def search_archives(
     results: Sequence[str] = RESULTS,
     file_format: str = "parquet",
 ) -> dict[str, DataFrame]:
-    """Search one archive per scene, store `results` of `similar_tiles` and return those tables.
+    """Search each scene's newest archive, store `results` of `similar_tiles` and return those tables.
 
     Unusable files are listed in the table `skipped`, or stop the job if it is `strict`.
     """
-    on_error = "fail" if strict else "keep"
-    decoded = materialize(scenes.scene_features(archives, tile_size, GRID_SIDE, decoder, on_error))
+    decode = functools.partial(scenes.scene_features, tile_size=tile_size, decoder=decoder)
+    decoded = materialize(deliveries.current_versions(archives, decode))
+    if strict:
+        deliveries.require_usable(decoded)
     features = scenes.feature_tiles(decoded).select("tile_id", "vector", "corner")
     found = similar_tiles(features, probes, settings)
-    tables = {name: found[name] for name in results}
-    if not strict:
-        tables["skipped"] = scenes.skipped_files(decoded)
+    tables = {name: found[name] for name in results} | {"skipped": deliveries.skipped_files(decoded)}
     return write_results(tables, output, file_format)
 
 
@@ -140,7 +138,7 @@ def similar_tiles_by_batch(
 ) -> DataFrame:
     """Search the archives cheaply, ranking with embeddings that are fitted batch by batch."""
     return search_archives(
-        inputs.current_archives(spark, data_dir),
+        read_table(spark, data_dir, "scene_archives"),
         output_folder(spark, output),
         read_table(spark, data_dir, "probe_tiles"),
         SearchSettings(bands, buckets, batches=batches),
@@ -151,7 +149,7 @@ def similar_tiles_by_batch(
 def fixed_size_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Search the archives in tiles of 500 x 500 pixels, so larger scenes give more tiles."""
     return search_archives(
-        inputs.current_archives(spark, data_dir),
+        read_table(spark, data_dir, "scene_archives"),
         output_folder(spark, output),
         read_table(spark, data_dir, "probe_tiles"),
         tile_size=scenes.TILE_SIZE,
@@ -161,7 +159,7 @@ def fixed_size_search(spark: SparkSession, data_dir: str, output: str | None = N
 
 def archive_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find each probe's candidates among the archives' tiles, without ranking them."""
-    decoded = scenes.scene_features(inputs.current_archives(spark, data_dir), on_error="skip")
+    decoded = inputs.current_scene_features(spark, data_dir)
     signed = materialize(lsh.chunk_signatures(scenes.feature_tiles(decoded)).select("tile_id", "signature"))
     pairs = lsh.lsh_candidates(signed, inputs.listed_probes(signed, data_dir))
     pairs = pairs.select("probe_id", "candidate_id", "shared_bands")
@@ -170,8 +168,7 @@ def archive_candidates(spark: SparkSession, data_dir: str, output: str | None =
 
 def tile_search_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Search ready-cut tiles with the small-corpus settings; report the four stored results."""
-    usable = tiles.usable_tiles(read_table(spark, data_dir, "raster_tiles"), GRID_SIDE)
-    features = tiles.tile_features(usable).select("tile_id", "vector", "corner")
+    features = inputs.delivered_tile_features(spark, data_dir)
     found = similar_tiles(features, read_table(spark, data_dir, "probe_tiles"), SMALL_CORPUS)
     stored = write_results({name: found[name] for name in RESULTS}, output_folder(spark, output))
 

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tilekin.functions.brightness import CHANNELS, GRID_SIDE
 from tilekin.functions.vectors import unpack
 from tilekin.operators import tiles
+from tilekin.session import materialize
 from tilekin.sources.outputs import output_folder, publish, write_results
 from tilekin.sources.tables import read_table
 
 
 def probe_corner_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the top-left pixel of each listed probe, as a spot check of the tile store."""
-    stored = read_table(spark, data_dir, "raster_tiles").where(tiles.tile_status() == "ok")
+    stored = read_table(spark, data_dir, "raster_tiles").where(tiles.is_usable())
     probes = tiles.filter_tiles(stored, read_table(spark, data_dir, "probe_tiles"))
     corners = probes.select("tile_id", tiles.pixel_at().alias("corner")).distinct()
     return corners.select("tile_id", *(corners.corner[i].alias(c) for i, c in enumerate(CHANNELS)))
@@ -41,20 +42,21 @@ def tile_intensity_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_block_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce each tile, whatever its resolution, to 50 x 50 mean intensities."""
-    grids = tiles.block_means(_usable(spark, data_dir, GRID_SIDE))
-    return grids.select("tile_id", "block_height", "block_width", "cells")
+    grids = tiles.block_means(read_table(spark, data_dir, "raster_tiles").where(tiles.is_usable(GRID_SIDE)))
+    return grids.select("tile_id", "block_height", "block_width", "cells").dropDuplicates(["tile_id"])
 
 
 def tile_feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each tile's 4,900 brightness steps, and quarantine the tiles that have none."""
-    delivered = read_table(spark, data_dir, "raster_tiles")
-    reduced = tiles.tile_features(tiles.usable_tiles(delivered, GRID_SIDE))
+    reduced = tiles.tile_features(read_table(spark, data_dir, "raster_tiles"))
+    reduced = materialize(reduced.select("tile_id", "scene_id", "status", "vector").distinct())
+    features = unpack("vector").alias("features")
     tables = {
-        "features": reduced.select("tile_id", "scene_id", unpack("vector").alias("features")),
-        "quarantine": tiles.unusable_tiles(delivered, GRID_SIDE),
+        "features": reduced.where("status = 'ok'").select("tile_id", "scene_id", features),
+        "quarantine": reduced.where("status != 'ok'").drop("vector"),
     }
     return write_results(tables, output_folder(spark, output))["features"]
 
 
-def _usable(spark: SparkSession, data_dir: str, side_multiple: int = 1) -> DataFrame:
-    return tiles.usable_tiles(read_table(spark, data_dir, "raster_tiles"), side_multiple)
+def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tiles.usable_tiles(read_table(spark, data_dir, "raster_tiles"))

@@ -2,6 +2,7 @@
 
 import io
 import lzma
+import math
 import struct
 import zipfile
 import zlib
@@ -94,22 +95,23 @@ def _read_plain_tiff(content: bytes) -> np.ndarray:
     bits = tags["bits"] * channels if len(tags["bits"]) == 1 else tags["bits"]
     line_size = (width * sum(bits) + 7) // 8
     (strip_height,) = tags.get("strip_height", (height,))
-    strip_count = -(-height // strip_height)
+    strip_count = math.ceil(height / strip_height) if height else 1
     starts = np.array(tags["strip_offsets"][:strip_count], np.int64).reshape(strip_count)
     if line_size * height > len(content):
         raise ValueError("the file is too short for its image")
     sizes = np.minimum(strip_height, height - strip_height * np.arange(strip_count)) * line_size
     declared = np.array(tags.get("strip_sizes", sizes)[:strip_count]).reshape(strip_count)
-    if np.any(declared < sizes) or np.any(starts + sizes > len(content)):
+    ends = starts + sizes
+    if np.any(declared < sizes) or np.any(ends > len(content)):
         raise ValueError("a strip is cut short")
     if set(bits) != {8}:
         raise UnusableFile("bad_channels")
 
     samples = np.frombuffer(content, np.uint8)
-    if np.array_equal(starts[1:], (starts + sizes)[:-1]):
-        pixels = samples[starts[:1].sum() :][: sizes.sum()]
+    if np.array_equal(starts[1:], ends[:-1]):
+        pixels = samples[starts[0] : ends[-1]]
     else:
-        pixels = np.concatenate([samples[start:][:size] for start, size in zip(starts, sizes)])
+        pixels = np.concatenate([samples[start:end] for start, end in zip(starts, ends)])
     return pixels.reshape(height, width, channels)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tilekin.operators import catalog, incremental, pca
+from tilekin.operators.basis import Basis
 from tilekin.plans import inputs
 from tilekin.session import materialize
 from tilekin.sources import outputs
@@ -58,7 +59,7 @@ def bucket_sizes(spark: SparkSession, output: str) -> DataFrame:
 
 def track_sightings(vectors: DataFrame, output: str) -> DataStreamWriter:
     """Keep `sightings`: per distinct vector, how many tiles have it and when they were catalogued."""
-    tiles = catalog.valid_rows(vectors, "digest", "created_at").dropDuplicates(["tile_id"])
+    tiles = sinks.once_each(catalog.valid_rows(vectors, "digest", "created_at"), "tile_id")
     sightings = tiles.groupBy("digest").agg(
         F.count("*").alias("tile_count"),
         F.min("created_at").alias("first_seen"),
@@ -68,7 +69,7 @@ def track_sightings(vectors: DataFrame, output: str) -> DataStreamWriter:
     return sinks.to_batches(sightings, output, "sightings")
 
 
-def track_drift(updates: DataFrame, basis: pca.Basis, output: str) -> DataStreamWriter:
+def track_drift(updates: DataFrame, basis: Basis, output: str) -> DataStreamWriter:
     """Keep `drift`: per UTC day, the share of the arriving vectors' energy that `basis` captures."""
     day = F.expr("date_from_unix_date(int(floor(unix_seconds(changed_at) / 86400)))")
     arrivals = catalog.valid_rows(updates.where("NOT is_delete"), "update_id", "changed_at", "vector")
@@ -79,7 +80,7 @@ def track_drift(updates: DataFrame, basis: pca.Basis, output: str) -> DataStream
         basis.energy("vector").alias("energy"),
     )
     days = (
-        measured.dropDuplicates(["update_id"])
+        sinks.once_each(measured, "update_id")
         .groupBy("change_day")
         .agg(
             F.count("*").alias("update_count"),
@@ -111,5 +112,5 @@ def stream_basis_drift(spark: SparkSession, data_dir: str, output: str | None =
     model = f"{output}/model"
     if not outputs.versions(spark, model):
         pca.fit_pca(inputs.stored_catalog(spark, data_dir, "vector")).save(spark, model)
-    replay.run(track_drift(replay.stream("vector_updates"), pca.Basis.load(spark, model), output))
+    replay.run(track_drift(replay.stream("vector_updates"), Basis.load(spark, model), output))
     return sinks.read_revised(spark, f"{output}/drift", DRIFT_FIELDS, "change_day")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tilekin.functions.hashing import digest
-from tilekin.operators import pixel_rows, scenes
+from tilekin.operators import deliveries, pixel_rows, scenes
 from tilekin.operators.incremental import scene_feature_table
 from tilekin.session import materialize
 from tilekin.sources.outputs import output_folder, publish_batch
@@ -25,10 +25,10 @@ def keep_features_current(archives: DataFrame, output: str) -> DataStreamWriter:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         decoded = materialize(batch)
-        publish_batch(scenes.skipped_files(decoded), f"{output}/quarantine", batch_id)
+        publish_batch(deliveries.skipped_files(decoded), f"{output}/quarantine", batch_id)
         scene_feature_table(batch.sparkSession, f"{output}/features").merge(decoded)
 
-    return sinks.for_each_batch(scenes.scene_features(scenes.scene_ids(archives)), output, store)
+    return sinks.for_each_batch(scenes.scene_features(deliveries.scene_ids(archives)), output, store)
 
 
 def emit_finished_blocks(pixels: DataFrame, output: str) -> DataStreamWriter:
