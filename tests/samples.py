@@ -201,7 +201,7 @@ def _deliveries() -> list[tuple]:
         *((f"/in/4/{name}", 190, content) for name, (content, _) in damaged_archives().items()),
     ]
     rows = [(path, day(when), len(content or b""), content) for path, when, content in files]
-    return rows + rows[:8:2]
+    return rows + rows[:10]
 
 
 def _packed_tiles() -> list[tuple]:

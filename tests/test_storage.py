@@ -41,13 +41,15 @@ def test_any_name_survives_being_laid_out_as_a_file(spark, tmp_path):
     names = ["plain name.zip", "..", "x._COPYING_", "line\n", "encoded-names", "a.gz", *samples.AWKWARD_NAMES]
     files = {name: f"content of {name}".encode() for name in names}
     rows = [*files.items(), ("empty.zip", b""), ("null.zip", None)]
-    folder = str(tmp_path / "landing zone")
+    folder = str(tmp_path / "landing zone é%41")
     archives = spark.createDataFrame(rows, "scene_id string, file_bytes binary")
 
-    assert folders.write_archives(archives, folder) == len(names)
+    assert sorted(folders.write_archives(archives, folder).collect()) == [("empty.zip",), ("null.zip",)]
     assert Path(folder, "plain name.zip").read_bytes() == files["plain name.zip"]
     scanned = deliveries.scene_ids(folders.scan_archives(spark, folder))
     assert dict(scanned.select("scene_id", "file_bytes").collect()) == files
+    listed = deliveries.scene_ids(folders.scan_archives(spark, folder, direct=True)).collect()
+    assert {row.scene_id: folders.read_file(row.file_uri) for row in listed} == files
     with pytest.raises(FileExistsError):
         folders.write_archives(archives, folder)
 
@@ -61,7 +63,7 @@ def test_a_task_that_dies_halfway_leaves_each_file_once(spark, tmp_path):
             yield batch.slice(3)
 
     files = spark.range(0, 6, 1, 1).selectExpr("string(id) AS scene_id", "binary('content') AS file_bytes")
-    assert folders.write_archives(files.mapInArrow(dying_once, files.schema), f"{tmp_path}/in") == 6
+    assert folders.write_archives(files.mapInArrow(dying_once, files.schema), f"{tmp_path}/in").isEmpty()
     assert folders.scan_archives(spark, f"{tmp_path}/in").count() == 6
 
 

@@ -10,6 +10,7 @@ from tilekin import cli
 from tilekin.jobs import JOBS
 from tilekin.sources.outputs import read_output, versions
 from tilekin.sources.rasters import UnusableFile
+from tilekin.streaming.imagery import quarantined_files
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +36,28 @@ def test_skipped_files_are_reported_by_name(run, expected):
     assert sorted(reported) == sorted((s.name,) for s in expected.current if not s.divides(5))
 
 
+def test_the_whole_search_stores_its_spot_checks_and_names_every_skipped_file(run, expected):
+    stored, holding = run("similar_tiles_search"), expected.archives
+    skipped = stored("skipped", "scene_id") + stored("skipped_as_empty", "scene_id")
+    assert sorted(skipped) == sorted((scene.name,) for scene in expected.current if scene.status != "ok")
+    assert sorted(stored("candidates", "probe_id", "candidate_id")) == sorted(holding.pairs())
+    corners = {row[0]: row[-2].tolist() for row in expected.archive_tiles()}
+    assert dict(stored("corners", "tile_id", "corner")) == {probe: corners[probe] for probe in holding.probes}
+    assert sorted(stored("previews", "tile_id", "first_features", "last_features")) == [
+        (probe, holding.vectors[probe][:3].tolist(), holding.vectors[probe][-3:].tolist())
+        for probe in holding.probes
+    ]
+
+
+def test_a_stream_quarantines_each_unusable_file_once(spark, run, expected, tmp_path):
+    run("stream_archive_features")
+    listed = quarantined_files(spark, str(tmp_path)).select("file_path", "status").collect()
+    assert sorted(listed) == sorted((v.path, v.status) for v in expected.versions if v.status != "ok")
+
+
 def test_the_archive_audit_quarantines_and_can_be_strict(run, expected):
-    rejected = [(version.path, version.status) for version in expected.versions if version.status != "ok"]
-    assert sorted(run("archive_audit")("quarantine", "file_path", "status")) == sorted(rejected)
+    rejected = [(v.path, v.status, v.content) for v in expected.versions if v.status != "ok"]
+    assert sorted(run("archive_audit")("quarantine", "file_path", "status", "file_bytes")) == sorted(rejected)
     with pytest.raises(UnusableFile, match="/in/1/mended.zip: no_bytes"):
         run("archive_audit", strict=True)
 

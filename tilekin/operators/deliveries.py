@@ -16,6 +16,7 @@ from tilekin.session import materialize
 from tilekin.sources.rasters import UnusableFile
 
 VERSION_ORDER = ("modified_at", "file_path")
+STATUS_FIELDS = "scene_id string, modified_at timestamp, file_path string, status string"
 
 
 def scene_ids(archives: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tilekin.functions import hashing
 from tilekin.operators import catalog, deliveries, scenes
-from tilekin.operators.deliveries import VERSION_ORDER
+from tilekin.operators.deliveries import STATUS_FIELDS, VERSION_ORDER
 from tilekin.operators.skew import broadcast_if_small
 from tilekin.operators.versions import RowWise, latest_rows
 from tilekin.session import materialize
@@ -21,7 +21,6 @@ from tilekin.sources.tables import ROW_ADDRESS
 
 _INSTALLMENT_SCENES = 200_000
 _CHANGE_FIELDS = "tile_id string, changed_at timestamp, update_id bigint"
-_VERSION_FIELDS = "scene_id string, modified_at timestamp, file_path string, status string"
 
 
 @dataclass(frozen=True)
@@ -110,13 +109,13 @@ def index_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def scene_feature_table(spark: SparkSession, path: str) -> KeyedTable:
     """`scene_features` of each scene's newest version. A row is also the record that it is done."""
-    schema = f"{_VERSION_FIELDS}, vectors array<binary>, corners array<array<int>>"
+    schema = f"{STATUS_FIELDS}, vectors array<binary>, corners array<array<int>>"
     return KeyedTable(spark, path, schema, "scene_id", VERSION_ORDER)
 
 
 def scene_index_table(spark: SparkSession, path: str) -> KeyedTable:
     """The index of each scene's newest version: `tile_buckets` by tile number and band."""
-    schema = f"{_VERSION_FIELDS}, tile_buckets array<array<int>>"
+    schema = f"{STATUS_FIELDS}, tile_buckets array<array<int>>"
     return KeyedTable(spark, path, schema, "scene_id", VERSION_ORDER)
 
 

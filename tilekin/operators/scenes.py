@@ -1,6 +1,6 @@
 """Decoding scenes and cutting them into tiles.
 
-The decoding operators take rows in any of three stages: archives (`file_bytes`), extracted images
+The operators take rows in any of three stages: archives (`file_bytes` or `file_uri`), extracted images
 (`member_bytes`) or decoded scenes (`pixels` with their shape). They go from there to their result
 in one pass, one scene at a time, so pixels are never shuffled. Other columns are passed through.
 
@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tilekin.functions import arrow
 from tilekin.functions.brightness import CHANNELS, GRID_SIDE, image_features
 from tilekin.functions.vectors import pack_matrix
+from tilekin.sources.folders import read_file
 from tilekin.sources.rasters import Decoder, UnusableFile, decode_image, first_member
 
 TILES_PER_SIDE = 5
@@ -50,7 +51,7 @@ def extract_rasters(
     """Replace each archive by the name, size, MD5 and `member_bytes` of the image inside it."""
 
     def extract(row: pa.RecordBatch) -> Iterator[dict]:
-        name, content = first_member(row["file_bytes"][0].as_py(), suffix)
+        name, content = first_member(_archive_bytes(row), suffix)
         facts = {
             "member_name": [name],
             "byte_count": [len(content)],
@@ -104,16 +105,18 @@ def raster_shapes(rasters: DataFrame, decoder: Decoder | None = None, on_error:
     return _map_scenes(rasters, measure, _SHAPE_FIELDS, on_error)
 
 
-def check_scenes(
-    rasters: DataFrame, decoder: Decoder | None = None, on_error: str = "keep"
-) -> DataFrame:
-    """Replace each file by the `status` that `scene_features` would give it."""
+def check_scenes(archives: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+    """Add the `status` that `scene_features` would give each archive. Only rejects keep their bytes."""
 
     def check(row: pa.RecordBatch) -> Iterator[dict]:
-        _cut(_open_scene(row, decoder), side_multiple=GRID_SIDE)
-        yield {}
+        try:
+            _cut(_open_scene(row, decoder), side_multiple=GRID_SIDE)
+        except UnusableFile as problem:
+            yield {"file_bytes": [_archive_bytes(row)], "status": [str(problem)]}
+        else:
+            yield {"file_bytes": [None]}
 
-    return _map_scenes(rasters, check, "", on_error)
+    return _map_scenes(archives, check, "file_bytes binary", "keep")
 
 
 def tile_grid(
@@ -169,13 +172,19 @@ def feature_tiles(scenes: DataFrame) -> DataFrame:
     return tiles.select(tile_name(), "*", corner).drop("vectors", "corners")
 
 
+def _archive_bytes(row: pa.RecordBatch) -> bytes | None:
+    if "file_bytes" in row.column_names:
+        return row["file_bytes"][0].as_py()
+    return read_file(row["file_uri"][0].as_py())
+
+
 def _open_scene(row: pa.RecordBatch, decoder: Decoder | None) -> np.ndarray:
     if "pixels" in row.column_names:
         shape = [row[name][0].as_py() for name in _SHAPE]
         return np.frombuffer(row["pixels"][0].as_buffer(), np.uint8).reshape(shape)
     if "member_bytes" in row.column_names:
         return decode_image(row["member_bytes"][0].as_py(), decoder)
-    return decode_image(first_member(row["file_bytes"][0].as_py())[1], decoder)
+    return decode_image(first_member(_archive_bytes(row))[1], decoder)
 
 
 def _parts(content: np.ndarray, part_bytes: int | None) -> Iterator[tuple[int, bytes]]:
@@ -227,14 +236,14 @@ def _map_scenes(rasters: DataFrame, work: SceneWork, fields: str, on_error: str)
         raise ValueError(f"on_error must be 'skip', 'keep' or 'fail', not {on_error!r}")
     if "part_no" in rasters.columns:
         rasters = join_parts(rasters)
-    added = T.StructType.fromDDL(", ".join(filter(None, [fields, "status string"])))
+    added = T.StructType.fromDDL(f"{fields}, status string")
     kept = [name for name in rasters.columns if name not in {*_IMAGE_COLUMNS, *added.names}]
     added_arrow = to_arrow_schema(added)
     label = "file_path" if "file_path" in kept else "scene_id"
 
-    def result(row: pa.RecordBatch, columns: dict, status: str) -> pa.RecordBatch:
-        count = max(map(len, columns.values()), default=1)
-        columns = {**columns, "status": [status] * count}
+    def result(row: pa.RecordBatch, columns: dict) -> pa.RecordBatch:
+        count = max(map(len, columns.values()))
+        columns = {"status": ["ok"] * count, **columns}
         arrays = [pa.array(columns.get(f.name, [None] * count), f.type) for f in added_arrow]
         passed = row.select(kept).take([0] * count)
         return pa.record_batch(passed.columns + arrays, names=kept + added_arrow.names)
@@ -242,12 +251,12 @@ def _map_scenes(rasters: DataFrame, work: SceneWork, fields: str, on_error: str)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             try:
-                yield from (result(row, columns, "ok") for columns in work(row))
+                yield from (result(row, columns) for columns in work(row))
             except UnusableFile as problem:
                 if on_error == "fail":
                     raise UnusableFile(f"{row[label][0]}: {problem}") from problem
                 if on_error == "keep":
-                    yield result(row, {}, str(problem))
+                    yield result(row, {"status": [str(problem)]})
 
     scenes = rasters.mapInArrow(run, T.StructType(rasters.select(kept).schema.fields + added.fields))
     return scenes if on_error == "keep" else scenes.drop("status")

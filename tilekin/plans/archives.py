@@ -32,7 +32,7 @@ def archive_audit(
     """
     archives = read_table(spark, data_dir, "scene_archives")
     checked = materialize(deliveries.distinct_versions(archives, scenes.check_scenes))
-    publish(deliveries.skipped_files(checked), f"{output_folder(spark, output)}/quarantine")
+    publish(checked.where("status != 'ok'"), f"{output_folder(spark, output)}/quarantine")
     if strict:
         deliveries.require_usable(checked)
 

@@ -83,10 +83,16 @@ def search_folder(
     output: str,
     probes: DataFrame | Iterable[str],
     settings: SearchSettings = STANDARD,
+    *,
+    direct: bool = False,
     **options,
 ) -> dict[str, DataFrame]:
-    """Search a folder of zipped scenes; see `search_archives` for the options and the results."""
-    return search_archives(folders.scan_archives(spark, input_folder), output, probes, settings, **options)
+    """Search a folder of zipped scenes, store the results under `output` and return them by name.
+
+    `scan_archives` explains `direct`, and `search_archives` the other options.
+    """
+    archives = folders.scan_archives(spark, input_folder, direct=direct)
+    return search_archives(archives, output, probes, settings, **options)
 
 
 def search_archives(
@@ -122,10 +128,11 @@ def union_results(*results: DataFrame) -> DataFrame:
 
 def similar_tiles_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Lay the current archives out as files, search that folder and return the ranking."""
-    landing = new_folder(spark, "archives")
-    folders.write_archives(inputs.current_archives(spark, data_dir), landing)
+    landing, output = new_folder(spark, "archives"), output_folder(spark, output)
+    empty_files = folders.write_archives(inputs.current_archives(spark, data_dir), landing)
+    publish(empty_files, f"{output}/skipped_as_empty")
     probes = read_table(spark, data_dir, "probe_tiles")
-    return search_folder(spark, landing, output_folder(spark, output), probes)["ranked"]
+    return search_folder(spark, landing, output, probes, direct=True)["ranked"]
 
 
 def similar_tiles_by_batch(

@@ -3,13 +3,15 @@
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilekin.session import configure
+from tilekin.session import configure, materialize
 from tilekin.sources import filesystem
 from tilekin.sources.tables import ROW_ADDRESS
 
@@ -20,51 +22,66 @@ _ENCODED_FOLDER = "encoded-names"
 _ENCODED_SEGMENT = 200
 
 
-def scan_archives(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files in and below `folder` whose names match `pattern`, shaped like `scene_archives`."""
+def scan_archives(spark: SparkSession, folder: str, pattern: str = "*", direct: bool = False) -> DataFrame:
+    """The files in and below `folder` whose names match `pattern`, shaped like `scene_archives`.
+
+    As always in Spark, files that are empty or whose names start with `.` or `_` are not seen.
+
+    With `direct`, rows hold a `file_uri` in place of `file_bytes`, and the task that decodes a file
+    reads it itself. That spares the JVM several copies of each archive, but PyArrow has to be able to
+    reach the file system.
+    """
     files = (
         configure(spark)
         .read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter=pattern)
         .load(folder)
     )
-    encoded_tail = rf"{_ENCODED_FOLDER}/([0-9a-f/]*)x$"
-    digits = F.replace(F.regexp_extract("path", encoded_tail, 1), F.lit("/"))
-    decoded = F.concat(F.regexp_replace("path", encoded_tail, ""), F.unhex(digits).cast("string"))
-    path = F.col("path")
     return files.select(
-        F.when(path.rlike(f"/{encoded_tail}"), decoded).otherwise(path).alias("file_path"),
+        _delivered_path(F.col("path")).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("file_size"),
-        F.col("content").alias("file_bytes"),
-        path.alias(ROW_ADDRESS),
+        F.col("_metadata.file_path").alias("file_uri") if direct else F.col("content").alias("file_bytes"),
+        F.col("path").alias(ROW_ADDRESS),
     )
 
 
-def write_archives(archives: DataFrame, folder: str) -> int:
-    """Have the executors write each non-empty archive into a new folder under its `scene_id`.
+def read_file(uri: str) -> bytes:
+    """The content behind a `file_uri`, for use inside a task."""
+    storage, path = _storage(uri)
+    with storage.open_input_file(path) as stream:
+        return stream.read()
+
+
+def write_archives(archives: DataFrame, folder: str) -> DataFrame:
+    """Have the executors write each archive into a new folder under its `scene_id`.
 
     A file gets its name only once it is complete, so retried tasks leave nothing half-written.
-    Returns the number of files.
+    Archives without any bytes get no file; those are returned.
     """
     spark = archives.sparkSession
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
-    uri = re.sub(r"^s3[an]:", "s3:", filesystem.make_folder(spark, folder))
+    uri = filesystem.make_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = pafs.FileSystem.from_uri(uri)
+        storage, root = _storage(uri)
         for batch in batches:
-            for name, content in zip(batch["scene_id"].to_pylist(), batch["file_bytes"]):
-                draft, target = f"{root}/.{uuid.uuid4().hex}", f"{root}/{_stored_name(name)}"
+            sizes = pc.binary_length(batch["file_bytes"]).fill_null(0).to_numpy()
+            for row in sizes.nonzero()[0]:
+                draft = f"{root}/.{uuid.uuid4().hex}"
+                target = f"{root}/{_stored_name(batch['scene_id'][row].as_py())}"
                 with storage.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
+                    stream.write(batch["file_bytes"][row].as_buffer())
                 storage.create_dir(target.rpartition("/")[0])
                 storage.move(draft, target)
-            yield pa.record_batch({"files": [batch.num_rows]})
+            yield batch.drop_columns("file_bytes").filter(sizes == 0)
 
-    filled = archives.where(F.octet_length("file_bytes") > 0).select("scene_id", "file_bytes")
-    return filled.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
+    return materialize(archives.mapInArrow(write, archives.drop("file_bytes").schema))
+
+
+def _storage(hadoop_uri: str) -> tuple[pafs.FileSystem, str]:
+    return pafs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", hadoop_uri), safe="%/:@"))
 
 
 def _stored_name(name: str) -> str:
@@ -72,3 +89,10 @@ def _stored_name(name: str) -> str:
         return name
     spelled = name.encode().hex() + "x"
     return "/".join([_ENCODED_FOLDER, *re.findall(f".{{1,{_ENCODED_SEGMENT}}}", spelled)])
+
+
+def _delivered_path(path: Column) -> Column:
+    """A file's path with `_stored_name` undone."""
+    encoded = rf"/{_ENCODED_FOLDER}/([0-9a-f/]*)x$"
+    name = F.unhex(F.replace(F.regexp_extract(path, encoded, 1), F.lit("/"))).cast("string")
+    return F.when(path.rlike(encoded), F.concat(F.regexp_replace(path, encoded, "/"), name)).otherwise(path)

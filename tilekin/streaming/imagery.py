@@ -31,6 +31,11 @@ def keep_features_current(archives: DataFrame, output: str) -> DataStreamWriter:
     return sinks.for_each_batch(scenes.scene_features(deliveries.scene_ids(archives)), output, store)
 
 
+def quarantined_files(spark: SparkSession, output: str) -> DataFrame:
+    """The deliveries that `keep_features_current` could not use, each once however often it came."""
+    return sinks.read_appended(spark, f"{output}/quarantine", deliveries.STATUS_FIELDS).distinct()
+
+
 def emit_finished_blocks(pixels: DataFrame, output: str) -> DataStreamWriter:
     """Add each 10 x 10 block to `blocks`, once, when its last usable pixel has arrived."""
     means = pixel_rows.block_means(pixels)
