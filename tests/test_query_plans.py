@@ -68,6 +68,7 @@ def test_candidates_of_many_probes_need_no_broadcast(cramped_spark, awkward_dir,
     signed = inputs.stored_catalog(cramped_spark, awkward_dir, "signature")
     plan = plan_of(lsh.lsh_candidates(signed, signed))
     assert "Broadcast" not in plan and "Cartesian" not in plan
+    assert len([columns for columns in shuffled(plan) if "_task" in columns]) == 2
 
 
 def test_shortlists_are_cut_before_they_are_shuffled(spark, awkward_dir, plan_of):

@@ -37,7 +37,7 @@ def test_joins_without_broadcast_keep_every_row(cramped_spark, join, how):
 
 def test_blocks_stay_small_and_pair_rows_exactly_once(cramped_spark):
     left, right = skewed(cramped_spark, 300, "a"), skewed(cramped_spark, 100, "b")
-    blocks = skew.paired_blocks(left.dropna(), right.dropna(), "key", (1000, 1000)).collect()
+    blocks = skew.paired_blocks(left.dropna(), right.dropna(), "key", skew.SliceSizes(1000, 1000)).collect()
     pairs = [(x.a, y.b) for block in blocks for x in block.left for y in block.right]
     assert sorted(pairs) == sorted(left.join(right, "key").select("a", "b").collect())
     assert max(len(side) for block in blocks for side in block) <= 20

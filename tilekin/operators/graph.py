@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tilekin.functions import hashing
 from tilekin.functions.hashing import BANDS
 from tilekin.functions.vectors import differing
-from tilekin.operators.skew import compare_blocks, paired_blocks, skew_join, slice_rows
+from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, skew_join, slice_rows
 from tilekin.session import materialize
 
 _ONE_TASK_LINKS = 200_000
@@ -141,7 +141,7 @@ def _search_in_tasks(starts: DataFrame, nodes: DataFrame) -> DataFrame:
                 names=["probe_id", "signature", "hops"],
             )
 
-    blocks = paired_blocks(starts, nodes, "component", (_PROBES_PER_TASK, None))
+    blocks = paired_blocks(starts, nodes, "component", SliceSizes(left=_PROBES_PER_TASK, right=None))
     return compare_blocks(blocks, search, "probe_id string, signature string, hops int")
 
 

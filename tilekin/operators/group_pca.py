@@ -15,7 +15,7 @@ from tilekin.functions.vectors import as_matrix
 from tilekin.operators.basis import COMPONENTS, Basis
 from tilekin.operators.ordering import number_rows
 from tilekin.operators.pca import GroupSizes, fit_groups
-from tilekin.operators.skew import compare_blocks, paired_blocks, skew_join, slice_rows
+from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, skew_join, slice_rows
 from tilekin.operators.stats import Scaling
 from tilekin.session import materialize
 
@@ -61,7 +61,7 @@ def svd_by_group(vectors: DataFrame, by: str, k: int = COMPONENTS) -> DataFrame:
     small, large = sized.where("group_rows IS NULL"), sized.where("group_rows IS NOT NULL")
     drawn = large.select(by, "group_rows", F.xxhash64(*kept).alias("draw"), "vector")
     models = materialize(fit_groups(drawn, by, k, sizes))
-    blocks = paired_blocks(large, models, by, (_BLOCK_ROWS, None))
+    blocks = paired_blocks(large, models, by, SliceSizes(left=_BLOCK_ROWS, right=None))
     embedded = small.groupBy(by).applyInArrow(fit_and_embed, schema)
     return embedded.unionByName(compare_blocks(blocks, embed_block, schema))
 

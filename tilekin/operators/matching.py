@@ -19,7 +19,7 @@ from tilekin.operators import skew
 from tilekin.operators.ordering import top_within
 from tilekin.session import materialize
 
-_BLOCK_ROWS = (1024, 1024)
+_BLOCK_SIZES = skew.SliceSizes(left=1024, right=1024)
 _PRUNING_ROWS = 8
 
 
@@ -131,7 +131,7 @@ def scene_overlaps(tiles: DataFrame, bands: int = BANDS) -> DataFrame:
     entries = _band_entries(kinds, bands).drop("band")
     holders = materialize(entries.select("key", F.col("scene_id").alias("other")).distinct())
     matched = (
-        skew.sliced_join(entries, holders, "key", "inner", _BLOCK_ROWS)
+        skew.sliced_join(entries, holders, "key", "inner", _BLOCK_SIZES)
         .where("scene_id != other")
         .drop("key")
         .distinct()
@@ -166,13 +166,13 @@ def _blocks_within(tiles: DataFrame, bands: int) -> DataFrame:
     entries = _band_entries(tiles, bands)
     shared = materialize(entries.groupBy("key").count().where("count > 1").select("key"))
     entries = skew.narrow_to(entries, shared)
-    blocks = skew.paired_blocks(entries, entries, "key", _BLOCK_ROWS)
+    blocks = skew.paired_blocks(entries, entries, "key", _BLOCK_SIZES)
     return blocks.where("size(left) > 1 OR left.tile_id != right.tile_id")
 
 
 def _blocks_between(left: DataFrame, right: DataFrame, bands: int) -> DataFrame:
     left, right = _band_entries(left, bands), _band_entries(right, bands)
-    return skew.paired_blocks(left, skew.narrow_to(right, left.select("key")), "key", _BLOCK_ROWS)
+    return skew.paired_blocks(left, skew.narrow_to(right, left.select("key")), "key", _BLOCK_SIZES)
 
 
 def _equal_bands(left: pa.RecordBatch, right: pa.RecordBatch, bands: int) -> np.ndarray:
@@ -180,7 +180,8 @@ def _equal_bands(left: pa.RecordBatch, right: pa.RecordBatch, bands: int) -> np.
     bits = np.vstack([arrow.bytes_to_matrix(side["signature"]) for side in (left, right)])
     width = bits.shape[1] // bands
     patterns = np.ascontiguousarray(bits[:, : bands * width]).view(f"S{width}")
-    codes = np.unique(patterns, return_inverse=True)[1].reshape(patterns.shape).T
+    _, codes = np.unique(patterns, return_inverse=True)
+    codes = np.ascontiguousarray(codes.reshape(patterns.shape).T, np.int32)
     equal = codes[:, : left.num_rows, None] == codes[:, None, left.num_rows :]
     return equal.sum(axis=0, dtype=np.int32) * ~equal[: left["band"][0].as_py()].any(axis=0)
 
@@ -192,18 +193,21 @@ def _joint_ranks(left: pa.Array, right: pa.Array) -> list[np.ndarray]:
 
 
 def _may_be_closest(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The `wanted` pairs of bit planes, less those that cannot be a left vector's closest.
+    """The `wanted` pairs of bit planes, less those that cannot be a left vector's first closest.
 
-    Near copies depart from the block's typical vector in a few words each. Two vectors differ at
-    least once for every word in which only one of them departs, and that is cheap to count.
+    Near copies depart from the block's typical vector in a few bytes each. Two vectors differ at
+    least once for every byte in which only one of them departs, and that is cheap to count. A pair
+    is out if even that count loses to a good guess.
     """
     if len(right) < _PRUNING_ROWS:
         return wanted
     typical = np.sort(right, axis=0)[len(right) // 2]
-    departs, other = ((side != typical).any(axis=1).astype(np.float32) for side in (left, right))
-    at_least = np.where(wanted, departs @ (1 - other).T + (1 - departs) @ other.T, np.inf)
-    achieved = count_differing(left, right[at_least.argmin(axis=1)])
-    return at_least <= achieved[:, None]
+    ours, theirs = ((side ^ typical).view(np.uint8).any(axis=1).astype(np.float32) for side in (left, right))
+    at_least = ours.sum(axis=1)[:, None] + theirs.sum(axis=1) - 2 * ours @ theirs.T
+
+    guess = np.where(wanted, theirs.sum(axis=1), np.inf).argmin(axis=1)
+    loses_ties = np.arange(len(right)) > guess[:, None]
+    return wanted & (at_least + loses_ties <= count_differing(left, right[guess])[:, None])
 
 
 def _differing(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:

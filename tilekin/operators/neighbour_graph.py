@@ -17,12 +17,12 @@ from tilekin.functions import arrow
 from tilekin.functions.distances import DISTANCE_NOISE, zero_below
 from tilekin.operators.ordering import hash_sample, top_within
 from tilekin.operators.ranking import NEIGHBOURS
-from tilekin.operators.skew import compare_blocks, paired_blocks, skew_join, slice_rows
+from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, skew_join, slice_rows
 from tilekin.session import materialize
 
 _CELL_POINTS = 1024
 _MAX_PIVOTS = 65_536
-_BLOCK_ROWS = (2048, 2048)
+_BLOCK_SIZES = SliceSizes(left=2048, right=2048)
 _MATRIX_ENTRIES = 2**22
 
 
@@ -80,7 +80,7 @@ def _search(points: DataFrame, stock: DataFrame, size: int) -> DataFrame:
 
     sides = points.select("cell", "embedding", "bound"), stock.select("cell", "embedding", "tile_id")
     schema = "embedding array<double>, nearest array<struct<distance: double, neighbour_id: string>>"
-    return compare_blocks(paired_blocks(*sides, "cell", _BLOCK_ROWS), nearest, schema)
+    return compare_blocks(paired_blocks(*sides, "cell", _BLOCK_SIZES), nearest, schema)
 
 
 def _merge(findings: DataFrame, size: int) -> DataFrame:

@@ -6,6 +6,7 @@ once to be measured and again to be used, so pass tables that are stored or chea
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,13 +19,22 @@ SLICE_LIMIT_SETTING = "spark.tilekin.maxSliceRows"
 
 _BROADCAST_LIMIT = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 32
-_LOOKUP_SLICE_ROWS = (200_000, 200)
-_PROBE_SCAN_SLICE_ROWS = (4096, 1024)
 _MAX_SALTS = 1024
 
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
 
+class SliceSizes(NamedTuple):
+    """About how many rows of one key a task takes from each side. None leaves the right side whole."""
+
+    left: int
+    right: int | None
+
+
+_LOOKUP_SLICES = SliceSizes(left=200_000, right=200)
+_PROBE_SCAN_SLICES = SliceSizes(left=4096, right=1024)
+
+
 def slice_rows(rows: DataFrame, usual: int) -> int:
     """How many rows of one key a task may take: `usual`, unless the session asks for fewer."""
     return min(usual, int(rows.sparkSession.conf.get(SLICE_LIMIT_SETTING, str(usual))))
@@ -51,20 +61,18 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str, how: str = "inner") ->
     """An inner or left join: by broadcast if `other` fits, otherwise with hot keys sliced."""
     if fits_broadcast(other):
         return rows.join(F.broadcast(other), on, how)
-    return sliced_join(rows, other, on, how, _LOOKUP_SLICE_ROWS)
+    return sliced_join(rows, other, on, how, _LOOKUP_SLICES)
 
 
-def sliced_join(
-    left: DataFrame, right: DataFrame, on: str, how: str, sizes: tuple[int, int]
-) -> DataFrame:
+def sliced_join(left: DataFrame, right: DataFrame, on: str, how: str, sizes: SliceSizes) -> DataFrame:
     """Join so that a task meets only about `sizes` left and right rows of any one key."""
     if how not in ("inner", "left"):
         raise ValueError(f"cannot slice a {how} join")
     # A left row has to see all right rows of its key to know that there are none.
-    left, right = _cells(left, right, on, sizes[0], sizes[1] if how == "inner" else None)
-    cell, partitions = [on, "_left_slice", "_right_slice"], shuffle_partitions(left.sparkSession)
-    left, right = left.repartition(partitions, *cell), right.repartition(partitions, *cell)
-    return left.join(right, cell, how).drop(*cell[1:])
+    left, right = _cells(left, right, on, sizes if how == "inner" else sizes._replace(right=None))
+    partitions = shuffle_partitions(left.sparkSession)
+    left, right = (side.repartitionById(partitions, "_task") for side in (left, right))
+    return left.join(right, [on, "_cell", "_task"], how).drop("_cell", "_task")
 
 
 def salted_join(rows: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -86,22 +94,20 @@ def shard_groups(rows: DataFrame, by: str, shard_rows: int) -> tuple[DataFrame,
     return skew_join(rows, large, by, "left").withColumn("shard", shard).drop("_shards"), most
 
 
-def paired_blocks(
-    left: DataFrame, right: DataFrame, on: str, sizes: tuple[int, int | None]
-) -> DataFrame:
+def paired_blocks(left: DataFrame, right: DataFrame, on: str, sizes: SliceSizes) -> DataFrame:
     """Rows of two arrays, `left` and `right`, in which rows with equal keys meet exactly once.
 
     The arrays hold about `sizes` rows at most, however hot the key. A right size of None is for
     callers that have already bounded the right side of each key.
     """
     fields = left.columns, right.columns
-    left, right = _cells(left, right, on, *sizes)
-    cell = [on, "_left_slice", "_right_slice"]
+    left, right = _cells(left, right, on, sizes)
+    cell = [on, "_cell", "_task"]
     both = left.select(*cell, F.struct(*fields[0]).alias("left")).unionByName(
         right.select(*cell, F.struct(*fields[1]).alias("right")), allowMissingColumns=True
     )
     return (
-        both.repartition(shuffle_partitions(both.sparkSession), *cell)
+        both.repartitionById(shuffle_partitions(both.sparkSession), "_task")
         .groupBy(*cell)
         .agg(F.collect_list("left").alias("left"), F.collect_list("right").alias("right"))
         .where((F.size("left") > 0) & (F.size("right") > 0))
@@ -120,19 +126,17 @@ def compare_blocks(blocks: DataFrame, compare: Comparison, schema: str) -> DataF
     return blocks.mapInArrow(run, schema)
 
 
-def scan_for_probes(
-    tiles: DataFrame, probes: DataFrame, compare: Comparison, schema: str
-) -> DataFrame:
+def scan_for_probes(tiles: DataFrame, probes: DataFrame, compare: Comparison, schema: str) -> DataFrame:
     """Run `compare(some tiles, some probes)` until every tile has met every probe once.
 
     One block of probes is sent along with the tasks, which then read the tiles where they lie.
     More probes than that meet the tiles block by block in a shuffle.
     """
-    block_rows = slice_rows(probes, _PROBE_SCAN_SLICE_ROWS[1])
+    block_rows = slice_rows(probes, _PROBE_SCAN_SLICES.right)
     block = probes.limit(block_rows + 1).toArrow().combine_chunks()
     if block.num_rows > block_rows:
         sides = (side.withColumn("_scan", F.lit(0)) for side in (tiles, probes))
-        blocks = paired_blocks(*sides, "_scan", _PROBE_SCAN_SLICE_ROWS)
+        blocks = paired_blocks(*sides, "_scan", _PROBE_SCAN_SLICES)
         return compare_blocks(blocks, compare, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,10 +148,12 @@ def scan_for_probes(
     return tiles.mapInArrow(run, schema)
 
 
-def _cells(
-    left: DataFrame, right: DataFrame, on: str, left_rows: int, right_rows: int | None
-) -> tuple[DataFrame, DataFrame]:
-    """Cut both sides of each crowded key into slices, and copy each slice to the other side's."""
+def _cells(left: DataFrame, right: DataFrame, on: str, sizes: SliceSizes) -> tuple[DataFrame, DataFrame]:
+    """Cut each crowded key into a grid of cells, one for each left slice and right slice.
+
+    A row is copied to every `_cell` of its slice. Cells are few and heavy, so a key's cells are dealt
+    out in turn, as `_task`; hashing them would give some tasks several and others none.
+    """
 
     def slices(side: str, size: int | None) -> Column:
         needed = F.ceil(F.count_if(F.col("_side") == side) / slice_rows(left, size)) if size else 1
@@ -157,16 +163,14 @@ def _cells(
     crowded = materialize(
         keys.where(F.col(on).isNotNull())
         .groupBy(on)
-        .agg(slices("left", left_rows), slices("right", right_rows))
+        .agg(slices("left", sizes.left), slices("right", sizes.right))
         .where("_left_slices > 1 OR _right_slices > 1")
     )
-    if crowded.isEmpty():
-        whole = {"_left_slice": F.lit(0), "_right_slice": F.lit(0)}
-        return left.withColumns(whole), right.withColumns(whole)
-    small = fits_broadcast(crowded)
+    any_crowded = not crowded.isEmpty()
+    few_crowded = any_crowded and fits_broadcast(crowded)
 
-    def place(rows: DataFrame, own: str, other: str) -> DataFrame:
-        if small:
+    def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
+        if few_crowded:
             counted = rows.join(F.broadcast(crowded), on, "left")
         else:
             counted = salted_join(rows, crowded, on, "left")
@@ -174,9 +178,16 @@ def _cells(
             counted.fillna(1, ["_left_slices", "_right_slices"])
             .withColumn(f"_{own}_slice", _slice_number(rows.columns, F.col(f"_{own}_slices")))
             .withColumn(f"_{other}_slice", _every_slice(F.col(f"_{other}_slices")))
-            .drop("_left_slices", "_right_slices")
+            .selectExpr(*rows.columns, "bigint(_left_slice) * _right_slices + _right_slice AS _cell")
         )
 
+    def place(rows: DataFrame, own: str, other: str) -> DataFrame:
+        cells = sliced(rows, own, other) if any_crowded else rows.withColumn("_cell", F.lit(0).cast("bigint"))
+        # Rows without a key match nothing, so they can go anywhere.
+        start = F.when(F.isnull(on), F.hash(*rows.columns)).otherwise(F.hash(on))
+        task = F.pmod(start + F.col("_cell"), F.lit(shuffle_partitions(rows.sparkSession)))
+        return cells.withColumn("_task", task.cast("int"))
+
     return place(left, "left", "right"), place(right, "right", "left")
 
 

@@ -16,7 +16,7 @@ from tilekin.functions import arrow
 from tilekin.functions.distances import zero_below
 from tilekin.functions.vectors import FEATURE_COUNT, as_matrix, is_packed
 from tilekin.operators import summaries
-from tilekin.operators.skew import compare_blocks, paired_blocks, shard_groups
+from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, shard_groups
 from tilekin.session import materialize
 
 NOISE = 1e-12
@@ -157,7 +157,7 @@ def standardize(vectors: DataFrame, by: str | None = None) -> DataFrame:
 
     tiles = vectors.select("tile_id", by, "vector")
     stats = materialize(group_feature_stats(tiles, by))
-    blocks = paired_blocks(tiles, stats, by, (_SCORED_BLOCK_ROWS, None))
+    blocks = paired_blocks(tiles, stats, by, SliceSizes(left=_SCORED_BLOCK_ROWS, right=None))
     return compare_blocks(blocks, score, f"{tiles.drop('vector').schema.toDDL()}, z array<double>")
 
 
