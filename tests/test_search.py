@@ -1,10 +1,12 @@
 """Options of the search operators that the jobs leave at their defaults, and crowded bands."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests import brute_force
+from tests import brute_force, samples
 from tilekin.functions.vectors import pack_matrix
 from tilekin.operators import catalog, lsh, matching, ranking
 from tilekin.plans import inputs, search
@@ -46,6 +48,27 @@ def test_a_strict_search_names_the_first_unusable_file(spark, awkward_dir, tmp_p
         search.search_archives(archives, str(tmp_path), ["a.zip-0"], strict=True)
 
 
+def test_a_feature_store_spares_decoding_old_files_again(spark, tmp_path):
+    landing, content = tmp_path / "landing", samples.archive(samples.image(1, 250, 250))
+
+    def look_alikes() -> list[str]:
+        places = str(landing), f"{tmp_path}/results"
+        settings = search.SearchSettings(buckets=None)
+        found = search.search_folder(spark, *places, ["a.zip-0"], settings, feature_store=f"{tmp_path}/store")
+        return [row.candidate_id for row in found["ranked"].orderBy("rank").collect()]
+
+    landing.mkdir()
+    (landing / "a.zip").write_bytes(content)
+    os.utime(landing / "a.zip", (1, 1))
+    assert look_alikes() == ["a.zip-0"]
+
+    # The old file is corrupted on purpose, keeping its time: decoding it again would lose its tiles.
+    (landing / "a.zip").write_bytes(b"junk")
+    os.utime(landing / "a.zip", (1, 1))
+    (landing / "b.zip").write_bytes(content)
+    assert look_alikes() == ["a.zip-0", "b.zip-0"]
+
+
 @pytest.mark.parametrize("changes", [3, 2000], ids=["near copies", "half blank"])
 def test_best_matches_are_exact_in_a_crowded_band(spark, changes):
     random = np.random.default_rng(changes)
@@ -57,4 +80,5 @@ def test_best_matches_are_exact_in_a_crowded_band(spark, changes):
 
     gaps = np.array([(features != row).sum(axis=1) for row in features]) + 9999 * np.eye(len(ids), dtype=int)
     wanted = [(tile, len(ids) - 1, ids[row.argmin()], row.min()) for tile, row in zip(ids, gaps)]
-    assert sorted(matching.best_matches(materialize(lsh.chunk_signatures(vectors))).collect()) == wanted
+    found = matching.best_other_matches(materialize(lsh.chunk_signatures(vectors)))
+    assert sorted(found.collect()) == wanted

@@ -35,6 +35,7 @@ def _search(arguments: argparse.Namespace) -> None:
         settings,
         direct=arguments.direct,
         tile_size=arguments.tile_size,
+        feature_store=arguments.feature_store,
         strict=arguments.strict,
         file_format=arguments.format,
     )
@@ -80,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--batches", type=_positive, help="fit this many separate bases instead of one")
     option("--top-k", type=_positive, help="rank only this many candidates per probe")
     option("--tile-size", type=_positive, help="cut tiles of this size instead of a 5 x 5 grid")
+    option("--feature-store", help="keep features in this folder, and decode only new files next time")
     option("--direct", action="store_true", help="read files with PyArrow, which is faster where it works")
     option("--strict", action="store_true", help="fail on an unusable file instead of skipping it")
     option("--format", choices=("parquet", "json", "orc"), default="parquet", help="of the results")

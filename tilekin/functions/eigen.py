@@ -34,9 +34,7 @@ def leading_eigenpairs(
     return deque(islice(estimates, max_products), maxlen=1).pop()
 
 
-def refinements(
-    multiply: Product, start: np.ndarray, count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def refinements(multiply: Product, start: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ever better leading eigenpairs, one estimate per product, until they are exact."""
     space = images = np.empty((0, start.shape[1]))
     fresh = _new_directions(start, space)

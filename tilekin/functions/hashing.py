@@ -34,9 +34,7 @@ def chunk_edges(length: int, chunks: int, short_first: bool = False) -> np.ndarr
     return edges
 
 
-def sign_matrix(
-    features: np.ndarray, chunks: int = SIGNATURE_BITS, short_first: bool = False
-) -> pa.Array:
+def sign_matrix(features: np.ndarray, chunks: int = SIGNATURE_BITS, short_first: bool = False) -> pa.Array:
     """The `chunk_signature` of each row of a matrix."""
     edges = (chunk_edges(features.shape[1], chunks, short_first) * _HASHED_AS.itemsize).tolist()
     spans = list(map(slice, edges, edges[1:]))
@@ -51,9 +49,7 @@ def digest_matrix(features: np.ndarray) -> pa.Array:
     return pa.array([md5(row.astype(_HASHED_AS)).hexdigest() for row in features])
 
 
-def chunk_signature(
-    vector: Column | str, chunks: int = SIGNATURE_BITS, short_first: bool = False
-) -> Column:
+def chunk_signature(vector: Column | str, chunks: int = SIGNATURE_BITS, short_first: bool = False) -> Column:
     """One bit per chunk of the vector: the low bit of the chunk's first MD5 byte.
 
     Short and long chunks are interleaved unless `short_first` is set. Widening every feature to

@@ -32,6 +32,17 @@ def split_bands(tiles: DataFrame, bands: Column | int = BANDS) -> DataFrame:
     return tiles.select("*", F.posexplode(bits).alias("band", "bits"))
 
 
+def band_members(tiles: DataFrame, bands: int = BANDS) -> DataFrame:
+    """Every tile's `bits`, grouped by `band`. Each band holds all tiles, so it is sorted, not gathered."""
+    return in_order(split_bands(tiles, bands).drop("signature"), "band", "bits", "tile_id")
+
+
+def band_patterns(members: DataFrame) -> DataFrame:
+    """Each pattern of `bits` that occurs in a `band`, with its `tile_count` and `first_tile_id`."""
+    patterns = members.groupBy("band", "bits")
+    return patterns.agg(F.count("*").alias("tile_count"), F.min("tile_id").alias("first_tile_id"))
+
+
 def hash_bands(bands: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Add each band's `bucket`."""
     return bands.withColumn("bucket", hashing.bucket_of(F.col("bits"), buckets))
@@ -123,9 +134,7 @@ def probe_buckets(
     return counted.select("probe_id", "place.*", "tile_count", "equal_count")
 
 
-def candidate_counts(
-    tiles: DataFrame, bands: int = BANDS, buckets: int | None = BUCKETS
-) -> DataFrame:
+def candidate_counts(tiles: DataFrame, bands: int = BANDS, buckets: int | None = BUCKETS) -> DataFrame:
     """Every tile's exact `candidate_count`, itself included, in time linear in the catalogue."""
     keyed = materialize(with_keys(tiles.select("tile_id", "signature"), bands, buckets))
     kinds = materialize(keyed.groupBy("keys").agg(F.count("*").alias("tiles")))
@@ -155,9 +164,7 @@ def candidate_sets(pairs: DataFrame) -> DataFrame:
     return _whole_lists(pairs, ["probe_id"], "candidate_id", "candidate_count", "candidates")
 
 
-def _whole_lists(
-    rows: DataFrame, by: Sequence[str], item: str, count_name: str, list_name: str
-) -> DataFrame:
+def _whole_lists(rows: DataFrame, by: Sequence[str], item: str, count_name: str, list_name: str) -> DataFrame:
     """Sort and gather in pages across the cluster, then chain each group's pages into one row.
 
     That last row has to fit in a task. Where it would not, use `sorted_pages` itself.

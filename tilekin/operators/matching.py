@@ -1,26 +1,21 @@
 """Tiles that show the same ground: those whose signatures are equal in a whole band.
 
 Vectors that share a band are compared block against block inside tasks, and only findings become
-rows. A pair is judged in the first band that it shares, so nothing has to be deduplicated.
+rows. Operators take stored `tiles` with a `signature` and, where they count differences, a `vector`.
 """
 
-from collections.abc import Iterator
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilekin.functions import arrow, hashing
+from tilekin.functions import blocks, hashing
 from tilekin.functions.hashing import BANDS
-from tilekin.functions.vectors import as_bit_planes, count_differing
 from tilekin.operators import skew
 from tilekin.operators.ordering import top_within
 from tilekin.session import materialize
 
 _BLOCK_SIZES = skew.SliceSizes(left=1024, right=1024)
-_PRUNING_ROWS = 8
 
 
 def identical_groups(tiles: DataFrame) -> DataFrame:
@@ -43,85 +38,33 @@ def matching_pairs(tiles: DataFrame, bands: int = BANDS) -> DataFrame:
     The work is spread evenly, but n copies of one tile do make n(n-1)/2 rows. Where copies abound,
     `graph.linked_groups` says the same in one row per tile.
     """
+    paired = _blocks_within(tiles.select("tile_id", "signature", "vector"), bands)
+    return skew.compare_blocks(paired, partial(blocks.pairs, bands=bands), blocks.PAIR_FIELDS)
 
-    def list_pairs(left: pa.RecordBatch, right: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        left_order, right_order = _joint_ranks(left["tile_id"], right["tile_id"])
-        equal_bands = _equal_bands(left, right, bands) * (left_order[:, None] < right_order)
-        a, b = np.nonzero(equal_bands)
-        if len(a):
-            planes = as_bit_planes(left["vector"]), as_bit_planes(right["vector"])
-            yield pa.record_batch(
-                {
-                    "tile_a": left["tile_id"].take(a),
-                    "tile_b": right["tile_id"].take(b),
-                    "equal_bands": equal_bands[a, b],
-                    "differing": _differing(*planes, equal_bands > 0)[a, b],
-                }
-            )
-
-    blocks = _blocks_within(tiles.select("tile_id", "signature", "vector"), bands)
-    schema = "tile_a string, tile_b string, equal_bands int, differing int"
-    return skew.compare_blocks(blocks, list_pairs, schema)
-
-
-def best_matches(
-    tiles: DataFrame, catalog: DataFrame | None = None, bands: int = BANDS
-) -> DataFrame:
-    """Each tile's `match_count` in `catalog`, its closest match `best_id` and their `differing`.
-
-    Without a catalogue, each tile is matched against all the other tiles. Equal vectors are
-    compared once for all their copies.
-    """
 
-    def closest(asked: pa.RecordBatch, stock: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        stock = stock.sort_by("tile_id")
-        asked_kinds, stock_kinds = _joint_ranks(asked["kind"], stock["kind"])
-        matched = (_equal_bands(asked, stock, bands) > 0) & (asked_kinds[:, None] != stock_kinds)
-        rows = np.flatnonzero(matched.any(axis=1))
-        if len(rows):
-            planes = as_bit_planes(asked["vector"])[rows], as_bit_planes(stock["vector"])
-            differing = _differing(*planes, _may_be_closest(*planes, matched[rows]))
-            yield pa.record_batch(
-                {
-                    "kind": asked["kind"].take(rows),
-                    "tiles": matched[rows] @ stock["tiles"].to_numpy(),
-                    "differing": differing.min(axis=1),
-                    "best_id": stock["tile_id"].take(differing.argmin(axis=1)),
-                }
-            )
-
-    within = catalog is None
-    kind = F.sha2("vector", 256).alias("kind")
-    tiles = tiles.select("tile_id", "signature", "vector", kind)
-    catalog = tiles if within else catalog.select("tile_id", "signature", "vector", kind)
+def best_matches(tiles: DataFrame, catalog: DataFrame, bands: int = BANDS) -> DataFrame:
+    """Each tile's `match_count` in `catalog`, its closest match `best_id` and their `differing`."""
     stock = _kinds(catalog)
-    blocks = _blocks_within(stock, bands) if within else _blocks_between(_kinds(tiles), stock, bands)
-
-    # Findings per kind: the unequal matches of each block, then its copies. Two copies are named,
-    # because a tile that is one of them needs the other.
-    unequal = skew.compare_blocks(
-        blocks, closest, "kind string, tiles bigint, differing int, best_id string"
-    )
-    named = top_within(tiles.select("kind", "tile_id"), "kind", ["tile_id"], 2) if within else stock
-    named = named.select("kind", F.lit(0).alias("differing"), F.col("tile_id").alias("best_id"))
-    findings = unequal.unionByName(named, True).unionByName(stock.select("kind", "tiles"), True)
-    finding = F.when(F.col("best_id").isNotNull(), F.struct("differing", "best_id"))
-    answers = findings.groupBy("kind").agg(
-        F.sum("tiles").alias("matches"),
-        F.slice(F.sort_array(F.collect_list(finding)), 1, 2).alias("closest"),
-    )
-
-    answered = skew.skew_join(tiles.select("tile_id", "kind"), materialize(answers), "kind", "left")
-    is_self = F.lit(within) & (F.get("closest", 0)["best_id"] == F.col("tile_id"))
-    best = F.get("closest", is_self.cast("int"))
-    return answered.select(
+    answers = _answers(_blocks_between(_kinds(tiles), stock, bands), stock, copies=stock, bands=bands)
+    return skew.skew_join(tiles.select("tile_id", _kind()), answers, "kind", "left").selectExpr(
         "tile_id",
-        (F.coalesce("matches", F.lit(0)) - int(within)).alias("match_count"),
-        best["best_id"].alias("best_id"),
-        best["differing"].alias("differing"),
+        "nvl(matches, 0) AS match_count",
+        "get(closest, 0).best_id AS best_id",
+        "get(closest, 0).differing AS differing",
     )
 
 
+def best_other_matches(tiles: DataFrame, bands: int = BANDS) -> DataFrame:
+    """`best_matches` of each tile among all the other tiles."""
+    stock, named = _kinds(tiles), tiles.select("tile_id", _kind())
+    # Two copies of each vector are named, because a tile that is the first of them needs the second.
+    first_two = top_within(named, "kind", ["tile_id"], 2)
+    answers = _answers(_blocks_within(stock, bands), stock, copies=first_two, bands=bands)
+    best = F.get(F.filter("closest", lambda match: match["best_id"] != F.col("tile_id")), 0)
+    answered = skew.skew_join(named, answers, "kind").withColumn("best", best)
+    return answered.selectExpr("tile_id", "matches - 1 AS match_count", "best.best_id", "best.differing")
+
+
 def scene_overlaps(tiles: DataFrame, bands: int = BANDS) -> DataFrame:
     """Pairs of scenes with matching tiles, how many tiles of each match, and their `overlap`.
 
@@ -151,10 +94,27 @@ def scene_overlaps(tiles: DataFrame, bands: int = BANDS) -> DataFrame:
     return pairs.selectExpr("scene_a", "scene_b", "matched_a", "matched_b", overlap)
 
 
+def _kind() -> Column:
+    """A short name for a vector. Equal vectors are compared once, as a kind, for all their copies."""
+    return F.sha2("vector", 256).alias("kind")
+
+
 def _kinds(tiles: DataFrame) -> DataFrame:
-    """One row per distinct vector, with its number of `tiles` and the least of their ids."""
-    grouped = tiles.groupBy("kind", "signature", "vector")
-    return materialize(grouped.agg(F.count("*").alias("tiles"), F.min("tile_id").alias("tile_id")))
+    """One row per `kind`, with its number of `tiles` and the least of their ids."""
+    grouped = tiles.groupBy("signature", "vector")
+    kinds = grouped.agg(F.count("*").alias("tiles"), F.min("tile_id").alias("tile_id"))
+    return materialize(kinds.select("*", _kind()))
+
+
+def _answers(paired: DataFrame, stock: DataFrame, copies: DataFrame, bands: int) -> DataFrame:
+    """Per `kind`: its `matches` in the stock, its own copies included, and the two `closest` found."""
+    unequal = skew.compare_blocks(paired, partial(blocks.closest, bands=bands), blocks.CLOSEST_FIELDS)
+    copy_counts = stock.selectExpr("kind", "tiles", "null AS differing", "null AS best_id")
+    copy_names = copies.selectExpr("kind", "0 AS tiles", "0 AS differing", "tile_id AS best_id")
+    match = F.when(F.col("best_id").isNotNull(), F.struct("differing", "best_id"))
+    closest = F.slice(F.sort_array(F.collect_list(match)), 1, 2)
+    findings = unequal.unionByName(copy_counts).unionByName(copy_names).groupBy("kind")
+    return materialize(findings.agg(F.sum("tiles").alias("matches"), closest.alias("closest")))
 
 
 def _band_entries(tiles: DataFrame, bands: int) -> DataFrame:
@@ -166,54 +126,10 @@ def _blocks_within(tiles: DataFrame, bands: int) -> DataFrame:
     entries = _band_entries(tiles, bands)
     shared = materialize(entries.groupBy("key").count().where("count > 1").select("key"))
     entries = skew.narrow_to(entries, shared)
-    blocks = skew.paired_blocks(entries, entries, "key", _BLOCK_SIZES)
-    return blocks.where("size(left) > 1 OR left.tile_id != right.tile_id")
+    paired = skew.paired_blocks(entries, entries, "key", _BLOCK_SIZES)
+    return paired.where("size(left) > 1 OR left.tile_id != right.tile_id")
 
 
 def _blocks_between(left: DataFrame, right: DataFrame, bands: int) -> DataFrame:
     left, right = _band_entries(left, bands), _band_entries(right, bands)
     return skew.paired_blocks(left, skew.narrow_to(right, left.select("key")), "key", _BLOCK_SIZES)
-
-
-def _equal_bands(left: pa.RecordBatch, right: pa.RecordBatch, bands: int) -> np.ndarray:
-    """How many bands each pair of a block shares; 0 if the pair belongs to an earlier band."""
-    bits = np.vstack([arrow.bytes_to_matrix(side["signature"]) for side in (left, right)])
-    width = bits.shape[1] // bands
-    patterns = np.ascontiguousarray(bits[:, : bands * width]).view(f"S{width}")
-    _, codes = np.unique(patterns, return_inverse=True)
-    codes = np.ascontiguousarray(codes.reshape(patterns.shape).T, np.int32)
-    equal = codes[:, : left.num_rows, None] == codes[:, None, left.num_rows :]
-    return equal.sum(axis=0, dtype=np.int32) * ~equal[: left["band"][0].as_py()].any(axis=0)
-
-
-def _joint_ranks(left: pa.Array, right: pa.Array) -> list[np.ndarray]:
-    """Numbers for the two sides' strings that compare as the strings do."""
-    ranks = pc.rank(pa.concat_arrays([left, right]), tiebreaker="dense").to_numpy()
-    return np.split(ranks, [len(left)])
-
-
-def _may_be_closest(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The `wanted` pairs of bit planes, less those that cannot be a left vector's first closest.
-
-    Near copies depart from the block's typical vector in a few bytes each. Two vectors differ at
-    least once for every byte in which only one of them departs, and that is cheap to count. A pair
-    is out if even that count loses to a good guess.
-    """
-    if len(right) < _PRUNING_ROWS:
-        return wanted
-    typical = np.sort(right, axis=0)[len(right) // 2]
-    ours, theirs = ((side ^ typical).view(np.uint8).any(axis=1).astype(np.float32) for side in (left, right))
-    at_least = ours.sum(axis=1)[:, None] + theirs.sum(axis=1) - 2 * ours @ theirs.T
-
-    guess = np.where(wanted, theirs.sum(axis=1), np.inf).argmin(axis=1)
-    loses_ties = np.arange(len(right)) > guess[:, None]
-    return wanted & (at_least + loses_ties <= count_differing(left, right[guess])[:, None])
-
-
-def _differing(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Differing positions for the `wanted` pairs of bit planes; the largest integer for the rest."""
-    differing = np.full(wanted.shape, np.iinfo(np.int32).max, np.int32)
-    for counts, planes, chosen in zip(differing, left, wanted):
-        if chosen.any():
-            counts[chosen] = count_differing(planes, right[chosen])
-    return differing

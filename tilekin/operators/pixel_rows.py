@@ -6,6 +6,8 @@ in the partial aggregate and one row per block is shuffled. No step groups by ti
 tile has been reduced to a fixed size, so a huge tile spreads over the cluster like any other.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,12 +40,14 @@ def pixel_intensity() -> Column:
 
 def tile_grid(pixels: DataFrame, rows: int = TILES_PER_SIDE, cols: int = TILES_PER_SIDE) -> DataFrame:
     """Treat each `tile_id` as a scene and cut it into `rows` x `cols` equal tiles."""
-    return _retile(pixels, F.col("height") / rows, F.col("width") / cols)
+    sides = f"height div {rows} AS high", f"width div {cols} AS wide"
+    return _retile(pixels, f"{rows} AS tile_rows", f"{cols} AS tile_cols", *sides)
 
 
 def tile_by_size(pixels: DataFrame, size: int) -> DataFrame:
     """Treat each `tile_id` as a scene and cut it into tiles of `size` pixels a side."""
-    return _retile(pixels, F.lit(size), F.lit(size))
+    counts = f"height div {size} AS tile_rows", f"width div {size} AS tile_cols"
+    return _retile(pixels, *counts, f"{size} AS high", f"{size} AS wide")
 
 
 def distinct_intensities(pixels: DataFrame) -> DataFrame:
@@ -73,6 +77,7 @@ def col_differences(blocks: DataFrame, threshold: float = STEP_THRESHOLD) -> Dat
 
 def coverage(pixels: DataFrame, side_multiple: int = GRID_SIDE) -> DataFrame:
     """Per tile: its extent, its repeated, unusable and missing pixels, and whether it is ready."""
+    # A patch of 8 x 8 pixels has one bit for each, so repeated rows are counted once.
     bit = F.expr("shiftleft(1L, (y & 7) * 8 + (x & 7))")
     patches = pixels.groupBy("tile_id", F.shiftright("y", 3), F.shiftright("x", 3)).agg(
         F.count("*").alias("row_count"),
@@ -131,20 +136,23 @@ def feature_vectors(grids: DataFrame, side: int = GRID_SIDE) -> DataFrame:
     return grids.withColumn("features", features[0]).drop("cells")
 
 
-def _retile(pixels: DataFrame, tile_height: Column, tile_width: Column) -> DataFrame:
-    """Give pixels the names and coordinates of tiles. Scenes that tiles do not fill are left out."""
+def _retile(pixels: DataFrame, *layout: str) -> DataFrame:
+    """Give pixels the names and coordinates of tiles. Scenes that tiles do not fill are left out.
+
+    `layout` derives `tile_rows`, `tile_cols`, `high` and `wide` from a scene's `height` and `width`.
+    """
     extents = pixels.groupBy("tile_id").agg(
         (F.max("y").cast("bigint") + 1).alias("height"),
         (F.max("x").cast("bigint") + 1).alias("width"),
         F.min(F.least("y", "x")).alias("origin"),
     )
     layouts = (
-        extents.withColumns({"high": tile_height, "wide": tile_width})
-        .where("if(origin < 0, false, high % 1 + wide % 1 + height % high + width % wide = 0)")
-        .selectExpr("tile_id", "bigint(high)", "bigint(wide)", "bigint(width / wide) AS per_line")
+        extents.selectExpr("*", *layout)
+        .where("origin >= 0 AND tile_rows * high = height AND tile_cols * wide = width")
+        .select("tile_id", "high", "wide", "tile_cols")
     )
     return skew_join(pixels, materialize(layouts), "tile_id").selectExpr(
-        "concat(tile_id, '-', y div high * per_line + x div wide) AS tile_id",
+        "concat(tile_id, '-', y div high * tile_cols + x div wide) AS tile_id",
         "int(y % high) AS y",
         "int(x % wide) AS x",
         *CHANNELS,
@@ -162,12 +170,12 @@ def _blocks(pixels: DataFrame, block: int) -> DataFrame:
         (place / _SLOTS_PER_WORD).cast("int").alias("word"),
         F.call_function("shiftleft", content, place % _SLOTS_PER_WORD * _SLOT_BITS).alias("bits"),
     )
-    word_count = -(-block * block // _SLOTS_PER_WORD)
+    word_count = math.ceil(block * block / _SLOTS_PER_WORD)
     words = ", ".join(f"bit_or(if(word = {number}, bits, 0L))" for number in range(word_count))
     merged = placed.groupBy(*BLOCK_KEY).agg(F.expr(f"array({words})").alias("words"))
     shifts = range(0, _SLOTS_PER_WORD * _SLOT_BITS, _SLOT_BITS)
     slots = ", ".join(f"smallint(shiftright(word, {n}) & {2**_SLOT_BITS - 1})" for n in shifts)
-    return merged.selectExpr(*BLOCK_KEY, f"flatten(transform(words, word -> array({slots}))) slots")
+    return merged.selectExpr(*BLOCK_KEY, f"flatten(transform(words, word -> array({slots}))) AS slots")
 
 
 def _block_totals() -> Column:

@@ -211,9 +211,7 @@ def _cut(
     return image.reshape(rows, tile_height, cols, tile_width, channels).swapaxes(1, 2)
 
 
-def _tiles(
-    rasters: DataFrame, cut: Callable[[pa.RecordBatch], np.ndarray], on_error: str
-) -> DataFrame:
+def _tiles(rasters: DataFrame, cut: Callable[[pa.RecordBatch], np.ndarray], on_error: str) -> DataFrame:
     def emit(row: pa.RecordBatch) -> Iterator[dict]:
         tiles = cut(row)
         _, cols, height, width, channels = tiles.shape

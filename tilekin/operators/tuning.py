@@ -74,9 +74,7 @@ def tune_lsh(tiles: DataFrame, probes: DataFrame, configs: DataFrame) -> DataFra
     return counts.withColumn("is_best", F.col("config_id").isin([row.config_id for row in best]))
 
 
-def lsh_recall(
-    tiles: DataFrame, probes: DataFrame, configs: DataFrame, neighbours: DataFrame
-) -> DataFrame:
+def lsh_recall(tiles: DataFrame, probes: DataFrame, configs: DataFrame, neighbours: DataFrame) -> DataFrame:
     """How many of a probe's true `neighbours` (`probe_id`, `neighbour_id`) each setting finds."""
     signatures = tiles.select(F.col("tile_id").alias("neighbour_id"), "signature")
     wanted = (
@@ -85,10 +83,10 @@ def lsh_recall(
         .agg(F.collect_list("signature").alias("wanted"))
     )
     pairs = _candidates_by_config(tiles, probes.join(wanted, "tile_id"), configs, "wanted")
-    others = F.size(F.array_remove("probe_wanted", F.col("signature")))
+    wanted_here = F.size("probe_wanted") - F.size(F.array_remove("probe_wanted", F.col("signature")))
     counts = pairs.groupBy("config_id", "probe_id").agg(
         (F.sum("tiles") - 1).alias("retrieved"),
-        F.sum(F.size("probe_wanted") - others).cast("int").alias("found"),
+        F.sum(wanted_here).cast("int").alias("found"),
         F.max(F.size("probe_wanted")).alias("wanted"),
     )
     shares = {
@@ -100,7 +98,7 @@ def lsh_recall(
 
 def bucket_load(tiles: DataFrame, configs: DataFrame) -> DataFrame:
     """Per setting and band: buckets in use, the fullest one, and the pairs inside all of them."""
-    (keyed,) = _keys_by_config(configs, _signature_counts(tiles))
+    keyed = _keys_by_config(_signature_counts(tiles), configs, _band_counts(configs))
     entries = keyed.select("config_id", "tiles", F.posexplode("keys").alias("band", "key"))
     sizes = entries.groupBy("config_id", "band", "key").agg(F.sum("tiles").alias("size"))
     return sizes.groupBy("config_id", "band").agg(
@@ -114,8 +112,8 @@ def estimate_candidate_volume(tiles: DataFrame, configs: DataFrame) -> DataFrame
     """Estimate, per setting, how many of `all_pairs` of tiles are `candidate_pairs`.
 
     Tiles are dealt into random groups, and every tile is compared with the same number of partners
-    in its group. About a million pairs put the standard error below 0.0005 of all pairs, and a
-    catalogue with fewer pairs than that is counted exactly.
+    in its group. A million comparisons at least keep the standard error near 0.0005 of all pairs or
+    below, and up to a thousand tiles are counted exactly.
     """
     tiles = materialize(tiles.select(F.xxhash64("tile_id").alias("draw"), "signature"))
     count = tiles.count()
@@ -125,15 +123,13 @@ def estimate_candidate_volume(tiles: DataFrame, configs: DataFrame) -> DataFrame
     partners = max(_MIN_SAMPLE_PARTNERS, math.ceil(_SAMPLE_PAIRS / count))
 
     def compare_partners(group: pa.Table) -> pa.Table:
-        keys = arrow.lists_to_matrix(group.sort_by("draw")["keys"]).T
-        size, twice = group.num_rows, np.ascontiguousarray(np.hstack([keys, keys]))
-        shifts = range(1, min(partners + 1, size))
-        hits = sum((twice[:, :size] == twice[:, s : s + size]).any(axis=0).sum() for s in shifts)
-        return pa.table(
-            {"config_id": group["config_id"][:1], "hits": [hits], "tried": [size * len(shifts)]}
-        )
+        keys = np.ascontiguousarray(arrow.lists_to_matrix(group.sort_by("draw")["keys"]).T)
+        shifts = range(1, min(partners + 1, group.num_rows))
+        hits = sum((keys == np.roll(keys, shift, axis=1)).any(axis=0).sum() for shift in shifts)
+        tried = group.num_rows * len(shifts)
+        return pa.table({"config_id": group["config_id"][:1], "hits": [hits], "tried": [tried]})
 
-    (keyed,) = _keys_by_config(configs, tiles)
+    keyed = _keys_by_config(tiles, configs, _band_counts(configs))
     group = F.pmod("draw", F.lit(math.ceil(count / _SAMPLE_GROUP_TILES))).alias("group")
     keys = F.transform("keys", lambda key: F.xxhash64(key)).alias("keys")
     tallies = (
@@ -158,7 +154,7 @@ def adaptive_bands(tiles: DataFrame, probes: DataFrame, max_bands: int = 64) ->
         counts = []
         for probe in _signature_words(asked["signature"]):
             changed = words ^ probe
-            equal = (changed[:, :1] & masks[:, 0]) | (changed[:, 1:] & masks[:, 1]) == 0
+            equal = ((changed[:, :1] & masks[:, 0]) | (changed[:, 1:] & masks[:, 1])) == 0
             counts.append(weights @ (equal.astype(np.float32) @ layouts > 0))
         yield pa.record_batch(
             {"probe_id": asked["tile_id"], "counts": arrow.matrix_to_lists(np.array(counts))}
@@ -200,8 +196,8 @@ def collision_curve(
         F.arrays_overlap("patterns", "probe_patterns").alias("equal_band"),
         F.arrays_overlap("places", "probe_places").alias("is_candidate"),
     )
-    power_below = F.expr("differing & shiftleft(1, length(bin(differing)) - 1)")
-    return measured.groupBy(power_below.alias("differing_from")).agg(
+    highest_bit = F.expr("differing & shiftleft(1, length(bin(differing)) - 1)")
+    return measured.groupBy(highest_bit.alias("differing_from")).agg(
         F.count("*").alias("pair_count"),
         F.avg("equal_bits").alias("mean_equal_bits"),
         F.count_if("equal_band").alias("equal_band_pairs"),
@@ -213,33 +209,37 @@ def _signature_counts(tiles: DataFrame) -> DataFrame:
     return tiles.groupBy("signature").agg(F.count("*").alias("tiles"))
 
 
-def _keys_by_config(configs: DataFrame, *tables: DataFrame) -> Iterator[DataFrame]:
-    """Each table with one row per setting, whose `keys` match only under that same setting.
+def _band_counts(configs: DataFrame) -> list[int]:
+    """The distinct band counts of usable settings, of which there are 128 at most."""
+    return configs.agg(F.sort_array(F.collect_set("band_count"))).first()[0]
+
 
-    Bands are hashed once per distinct band count, of which there are at most 128.
+def _keys_by_config(signed: DataFrame, configs: DataFrame, band_counts: list[int]) -> DataFrame:
+    """One row per signed row and setting, with `keys` that match only under that same setting.
+
+    Bands are hashed once per band count, however many settings share it.
     """
-    band_counts = configs.agg(F.sort_array(F.collect_set("band_count"))).first()[0]
 
     def key(bits: Column, band: Column) -> Column:
         bucket = F.col("hashes")[band] % F.col("bucket_count")
         return F.concat_ws(":", "config_id", band, F.coalesce(bucket.cast("string"), bits))
 
-    for rows in tables:
-        hashed = (
-            rows.withColumn("band_count", F.explode(F.lit(band_counts).cast("array<int>")))
-            .withColumn("bands", hashing.band_bits("signature", F.col("band_count")))
-            .withColumn("hashes", F.transform("bands", hashing.band_hash))
-        )
-        configured = skew_join(hashed, configs, "band_count")
-        yield configured.select(*rows.columns, "config_id", F.transform("bands", key).alias("keys"))
+    hashed = (
+        signed.withColumn("band_count", F.explode(F.lit(band_counts).cast("array<int>")))
+        .withColumn("bands", hashing.band_bits("signature", F.col("band_count")))
+        .withColumn("hashes", F.transform("bands", hashing.band_hash))
+    )
+    configured = skew_join(hashed, configs, "band_count")
+    return configured.select(*signed.columns, "config_id", F.transform("bands", key).alias("keys"))
 
 
 def _candidates_by_config(
     tiles: DataFrame, probes: DataFrame, configs: DataFrame, *probe_columns: str
 ) -> DataFrame:
     """One row per setting, probe and candidate `signature`, which stands for `tiles` tiles."""
-    asked = probes.select("tile_id", "signature", *probe_columns)
-    stock, asked = _keys_by_config(configs, _signature_counts(tiles), asked)
+    band_counts = _band_counts(configs)
+    stock = _keys_by_config(_signature_counts(tiles), configs, band_counts)
+    asked = _keys_by_config(probes.select("tile_id", "signature", *probe_columns), configs, band_counts)
     pairs = lsh.keyed_candidates(stock, asked.drop("signature", "config_id"))
     return pairs.withColumnRenamed("probe_tile_id", "probe_id")
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tilekin.functions import hashing
 from tilekin.operators import lsh, tuning
-from tilekin.operators.ordering import in_order
 from tilekin.plans import inputs
 from tilekin.sources.outputs import output_folder, publish, read_output, versions
 
@@ -28,9 +27,7 @@ def digest_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiles.select("tile_id", hashing.digest_bytes("digest").alias("signature"))
 
 
-def signature_bands(
-    spark: SparkSession, data_dir: str, band_counts: tuple[int, ...] = (4, 3)
-) -> DataFrame:
+def signature_bands(spark: SparkSession, data_dir: str, band_counts: tuple[int, ...] = (4, 3)) -> DataFrame:
     """Cut the signatures into bands, by default for a count that divides 128 and one that doesn't."""
     tiles = inputs.catalog_tiles(spark, data_dir, "signature")
     tiles = tiles.withColumn("band_count", F.explode(F.lit(list(band_counts))))
@@ -41,13 +38,8 @@ def signature_bands(
 
 def band_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every tile's band bits, grouped by band; return the patterns that occur in each band."""
-    bands = lsh.split_bands(inputs.catalog_tiles(spark, data_dir, "signature")).drop("signature")
-    members = in_order(bands, "band", "bits", "tile_id")
-    return (
-        publish(members, f"{output_folder(spark, output)}/band_members")
-        .groupBy("band", "bits")
-        .agg(F.count("*").alias("tile_count"), F.min("tile_id").alias("first_tile_id"))
-    )
+    members = lsh.band_members(inputs.catalog_tiles(spark, data_dir, "signature"))
+    return lsh.band_patterns(publish(members, f"{output_folder(spark, output)}/band_members"))
 
 
 def bucket_index(

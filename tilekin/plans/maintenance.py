@@ -10,15 +10,13 @@ from tilekin.operators import catalog, incremental, scenes, stats
 from tilekin.operators.skew import broadcast_if_small, narrow_to
 from tilekin.plans import inputs
 from tilekin.session import materialize
-from tilekin.sources.outputs import output_folder, publish
+from tilekin.sources.outputs import output_folder, publish, read_output, versions
 from tilekin.sources.tables import read_table
 
 MID_2025 = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
-def resumed_feature_extraction(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def resumed_feature_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract features in two runs, the first stopping halfway; summarise the table per scene."""
     archives = read_table(spark, data_dir, "scene_archives")
     table = incremental.scene_feature_table(spark, f"{output_folder(spark, output)}/features")
@@ -81,18 +79,21 @@ def bucket_index_changes(spark: SparkSession, data_dir: str, output: str | None
 
 def feature_stats_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the feature tallies, adjust them for the changed tiles alone and compare the two."""
-    table = f"{output_folder(spark, output)}/tallies"
-    old = publish(stats.tally(inputs.catalog_tiles(spark, data_dir, "vector")), table)
+    output = output_folder(spark, output)
+    if not versions(spark, f"{output}/catalog_tallies"):
+        publish(stats.tally(inputs.catalog_tiles(spark, data_dir, "vector")), f"{output}/catalog_tallies")
+    old = read_output(spark, f"{output}/catalog_tallies")
 
     changes = catalog.valid_changes(read_table(spark, data_dir, "vector_updates"), "vector")
     winners = materialize(catalog.winning_changes(changes))
     touched = winners.select("tile_id")
     before = catalog.catalog_tiles(narrow_to(read_table(spark, data_dir, "tile_vectors"), touched), "vector")
     replaced = before.join(broadcast_if_small(touched), "tile_id", "semi")
-    new = publish(stats.adjust_tally(old, winners.where("vector IS NOT NULL"), replaced), table)
+    adjusted = stats.adjust_tally(old, added=winners.where("vector IS NOT NULL"), removed=replaced)
+    new = publish(adjusted, f"{output}/current_tallies")
 
     figures = spark.range(vectors.FEATURE_COUNT).select(F.col("id").cast("int").alias("pos"))
     for side, tallies in (("old", old), ("new", new)):
-        named = stats.tally_stats(tallies).selectExpr("pos", f"mean {side}_mean", f"std {side}_std")
+        named = stats.tally_stats(tallies).selectExpr("pos", f"mean AS {side}_mean", f"std AS {side}_std")
         figures = figures.join(named, "pos", "left")
     return figures

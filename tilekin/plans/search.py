@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tilekin.functions import hashing, vectors
 from tilekin.operators import catalog, deliveries, group_pca, lsh, pca, pixel_rows, ranking, scenes, tiles
 from tilekin.operators.basis import COMPONENTS
+from tilekin.operators.incremental import ingest_scenes, scene_feature_table
 from tilekin.plans import inputs
 from tilekin.session import materialize, new_folder
 from tilekin.sources import folders
@@ -103,16 +104,24 @@ def search_archives(
     *,
     tile_size: int | None = None,
     decoder: Decoder | None = None,
+    feature_store: str | None = None,
     strict: bool = False,
     results: Sequence[str] = RESULTS,
     file_format: str = "parquet",
 ) -> dict[str, DataFrame]:
     """Search each scene's newest archive, store `results` of `similar_tiles` and return those tables.
 
-    Unusable files are listed in the table `skipped`, or stop the job if it is `strict`.
+    Unusable files are listed in the table `skipped`, or stop the job if it is `strict`. With a
+    `feature_store` folder, features are kept there: a later or restarted search decodes only what is
+    new, and covers every scene that the store has seen.
     """
     decode = functools.partial(scenes.scene_features, tile_size=tile_size, decoder=decoder)
-    decoded = materialize(deliveries.current_versions(archives, decode))
+    if feature_store is None:
+        decoded = materialize(deliveries.current_versions(archives, decode))
+    else:
+        table = scene_feature_table(archives.sparkSession, f"{feature_store}/tiles-{tile_size or 'grid'}")
+        ingest_scenes(archives, table, decode)
+        decoded = table.rows()
     if strict:
         deliveries.require_usable(decoded)
     features = scenes.feature_tiles(decoded).select("tile_id", "vector", "corner")

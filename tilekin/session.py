@@ -21,6 +21,7 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "32",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "64",
     # Work per stored byte is high, so even small inputs are worth spreading over all cores.
     "spark.sql.files.openCostInBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",

@@ -47,9 +47,7 @@ def emit_finished_blocks(pixels: DataFrame, output: str) -> DataStreamWriter:
     return sinks.to_batches(first_time, output, "blocks")
 
 
-def stream_archive_features(
-    spark: SparkSession, data_dir: str, output: str | None = None
-) -> DataFrame:
+def stream_archive_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the archives into the feature table; return each tile's version and digest."""
     output, replay = output_folder(spark, output), Replay(spark, data_dir)
     replay.run(keep_features_current(replay.stream("scene_archives"), output))

@@ -43,7 +43,7 @@ def answer_requests(requests: DataFrame, tiles: DataFrame, output: str) -> DataS
 
     Every tile's answer is worked out once, beforehand, so a request costs one lookup.
     """
-    prepared = materialize(matching.best_matches(tiles))
+    prepared = materialize(matching.best_other_matches(tiles))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         asked = materialize(batch)
@@ -60,9 +60,7 @@ def answer_requests(requests: DataFrame, tiles: DataFrame, output: str) -> DataS
     return sinks.for_each_batch(sinks.once_each(requests, "request_id"), output, store)
 
 
-def answer_live(
-    requests: DataFrame, updates: DataFrame, tiles: DataFrame, output: str
-) -> DataStreamWriter:
+def answer_live(requests: DataFrame, updates: DataFrame, tiles: DataFrame, output: str) -> DataStreamWriter:
     """Keep `answers` true to the catalogue as it stood at each request, while changes arrive too.
 
     Both streams go into one log of `events`. A micro-batch answers its own requests, and answers
