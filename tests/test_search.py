@@ -42,6 +42,12 @@ def test_a_listing_can_stop_after_its_first_tiles(spark):
     assert catalog.sort_tiles(tiles, limit=2).collect() == [("a-1", 1), ("a-10", 2)]
 
 
+@pytest.mark.parametrize("setting", [{"bands": 129}, {"buckets": 0}, {"batches": -1}])
+def test_impossible_settings_are_refused_at_once(setting):
+    with pytest.raises(ValueError):
+        search.SearchSettings(**setting)
+
+
 def test_a_strict_search_names_the_first_unusable_file(spark, awkward_dir, tmp_path):
     archives = read_table(spark, awkward_dir, "scene_archives")
     with pytest.raises(UnusableFile, match="/in/4/checksum.zip: bad_member"):

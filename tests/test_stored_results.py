@@ -155,3 +155,5 @@ def test_running_and_listing_jobs_from_the_command_line(spark, awkward_dir, expe
     capsys.readouterr()
     cli.main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+    cli.main(["jobs", "bucket_index"])
+    assert "`bucket_count`" in capsys.readouterr().out

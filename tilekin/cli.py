@@ -40,7 +40,7 @@ def _search(arguments: argparse.Namespace) -> None:
         file_format=arguments.format,
     )
     results["ranked"].orderBy("rank", "probe_id").show(truncate=False)
-    print(f"wrote {', '.join(results)} to {arguments.output}")
+    print(f"wrote {', '.join(results)} to {arguments.output}; skipped {results['skipped'].count()} files")
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -51,7 +51,10 @@ def _run(arguments: argparse.Namespace) -> None:
     print(f"wrote {stored.count()} rows to {arguments.output}/result")
 
 
-def _list_jobs(_: argparse.Namespace) -> None:
+def _describe_jobs(arguments: argparse.Namespace) -> None:
+    if arguments.job:
+        print(inspect.getdoc(JOBS[arguments.job]))
+        return
     for name, job in JOBS.items():
         print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
 
@@ -80,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--components", type=_positive, default=COMPONENTS, help="dimensions (%(default)s)")
     option("--batches", type=_positive, help="fit this many separate bases instead of one")
     option("--top-k", type=_positive, help="rank only this many candidates per probe")
-    option("--tile-size", type=_positive, help="cut tiles of this size instead of a 5 x 5 grid")
+    option("--tile-size", type=_positive, help="a multiple of 50, to use instead of a 5 x 5 grid")
     option("--feature-store", help="keep features in this folder, and decode only new files next time")
     option("--direct", action="store_true", help="read files with PyArrow, which is faster where it works")
     option("--strict", action="store_true", help="fail on an unusable file instead of skipping it")
@@ -92,5 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data", help="the data folder")
     run.add_argument("output", help="the folder for the job's tables and its result")
 
-    commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
+    jobs = commands.add_parser("jobs", help="list the jobs, or describe one")
+    jobs.set_defaults(command=_describe_jobs)
+    jobs.add_argument("job", nargs="?", choices=JOBS, metavar="job")
     return parser

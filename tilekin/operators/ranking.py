@@ -35,7 +35,8 @@ def with_distance(pairs: DataFrame) -> DataFrame:
 
 def pair_distances(pairs: DataFrame, embeddings: DataFrame) -> DataFrame:
     """The `distance` of each distinct pair whose two tiles both have an `embedding`."""
-    return with_distance(attach_tiles(pairs, embeddings))
+    scored = with_distance(attach_tiles(pairs, embeddings.select("tile_id", "embedding")))
+    return scored.select("probe_id", "candidate_id", "distance")
 
 
 def rank_candidates(distances: DataFrame, top_k: int | None = None) -> DataFrame:

@@ -13,7 +13,11 @@ from tilekin.sources.tables import read_table
 
 
 def archive_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the current archives out as files, then give each file's name, size and MD5 as read."""
+    """Lay the current archives out as files, then give each file's name, size and MD5 as read.
+
+    Returns `scene_id`, `byte_count` and `content_md5`, which show that names and contents survive the
+    trip through a folder. Deliveries without any bytes give no row.
+    """
     landing = new_folder(spark, "archives")
     folders.write_archives(inputs.current_archives(spark, data_dir), landing)
     return deliveries.scene_ids(folders.scan_archives(spark, landing)).select(
@@ -28,7 +32,10 @@ def archive_audit(
 ) -> DataFrame:
     """Give every delivered version a status and quarantine those that the search cannot use.
 
-    With `strict`, fail afterwards and name the first such file.
+    Returns `file_path`, `modified_at`, `scene_id`, `is_current` and `status`. The status is `ok` or the
+    first step that failed: `no_bytes`, `bad_zip`, `no_tif`, `bad_member`, `bad_tif`, `bad_channels`, or
+    `bad_size` for sides that are not multiples of 250. With `strict`, fail afterwards and name the first
+    such file.
     """
     archives = read_table(spark, data_dir, "scene_archives")
     checked = materialize(deliveries.distinct_versions(archives, scenes.check_scenes))
@@ -43,7 +50,11 @@ def archive_audit(
 
 
 def extracted_tiffs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the image file of every current archive; return each one's name, size and MD5."""
+    """Store the image file of every current archive; return each one's name, size and MD5.
+
+    The image is not decoded, so it need not be valid. Returns `scene_id`, `member_name`, `byte_count` and
+    `content_md5`, and stores `members` and `skipped`.
+    """
     archives = inputs.current_archives(spark, data_dir)
     members = scenes.extract_rasters(archives, part_bytes=scenes.PART_BYTES)
     stored = _store(members, "members", archives, output).where("part_no = 0")
@@ -51,7 +62,11 @@ def extracted_tiffs(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def decoded_scenes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the decoded scenes; return each one's shape, channel totals and MD5."""
+    """Store the decoded scenes; return each one's shape, channel totals and MD5.
+
+    Any size and number of channels will do. Returns `scene_id`, `height`, `width`, `channels`,
+    `channel_sums` and `pixels_md5`, and stores `scenes` and `skipped`.
+    """
     archives = inputs.current_archives(spark, data_dir)
     decoded = scenes.load_scenes(archives, part_bytes=scenes.PART_BYTES)
     stored = _store(decoded, "scenes", archives, output).where("part_no = 0")
@@ -59,7 +74,10 @@ def decoded_scenes(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def scene_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the current scenes of each shape, to see which way of tiling suits a delivery."""
+    """Count the current scenes of each shape, to see which way of tiling suits a delivery.
+
+    Returns `height`, `width`, `channels`, `scene_count` and, as an example, `first_scene_id`.
+    """
     archives = read_table(spark, data_dir, "scene_archives")
     shapes = deliveries.current_versions(archives, scenes.raster_shapes).where("status = 'ok'")
     return shapes.groupBy("height", "width", "channels").agg(
@@ -68,7 +86,11 @@ def scene_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each scene as a 5 x 5 grid of tiles; return each tile's shape, corner pixel and MD5."""
+    """Store each scene as a 5 x 5 grid of tiles; return each tile's shape, corner pixel and MD5.
+
+    The stored `tiles` can be read like `raster_tiles`; scenes that do not divide by five are listed in
+    `skipped`. Returns `tile_id`, `scene_id`, `tile_no`, `height`, `width`, `corner` and `pixels_md5`.
+    """
     archives = inputs.current_archives(spark, data_dir)
     return _store(scenes.tile_grid(archives), "tiles", archives, output).select(
         *("tile_id", "scene_id", "tile_no", "height", "width"),
@@ -78,7 +100,11 @@ def archive_tiles(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def fixed_size_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each scene as tiles of 500 x 500 pixels; return each tile's place and MD5."""
+    """Store each scene as tiles of 500 x 500 pixels; return each tile's place and MD5.
+
+    Nothing is padded or cropped, so scenes that do not divide evenly are listed in `skipped` and not in
+    `tiles`. Returns `tile_id`, `scene_id`, `tile_no`, `top_y`, `left_x` and `pixels_md5`.
+    """
     archives = inputs.current_archives(spark, data_dir)
     return _store(scenes.tile_by_size(archives), "tiles", archives, output).select(
         "tile_id", "scene_id", "tile_no", "top_y", "left_x", F.md5("pixels").alias("pixels_md5")
@@ -86,7 +112,11 @@ def fixed_size_tiles(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def archive_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Turn the archives into a stored table of 4,900 features per tile."""
+    """Turn the archives into a stored table of 4,900 features per tile.
+
+    Returns and stores `features` in the layout of the catalogue: `tile_id`, `scene_id` and `features`.
+    Unusable files are listed in `skipped` with their status.
+    """
     decoded = materialize(inputs.current_scene_features(spark, data_dir))
     features = unpack("vector").alias("features")
     tables = {
@@ -97,7 +127,11 @@ def archive_features(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def scene_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each usable redelivery of a scene with the version before it, tile by tile."""
+    """Compare each usable redelivery of a scene with the version before it, tile by tile.
+
+    Shows where the ground, or its processing, has changed. Returns `scene_id`, `version_no` (from 2),
+    `tile_no`, the version's `modified_at` and the number of `differing` features.
+    """
     return deliveries.version_changes(read_table(spark, data_dir, "scene_archives"))
 
 

@@ -10,7 +10,11 @@ from tilekin.sources.tables import read_table
 
 
 def vector_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Give every tile's vector a status; store the accepted tiles and quarantine the others."""
+    """Give every tile's vector a status; store the accepted tiles and quarantine the others.
+
+    Returns `tile_id`, its number of `copies`, its `feature_count` and its `status`. Tiles that are `ok`
+    or `flat` go to `accepted`; `missing`, `bad_length`, `null_value` and `bad_value` go to `quarantine`.
+    """
     rows = read_table(spark, data_dir, "tile_vectors")
     valid = is_valid("features")
     tables = {"accepted": rows.where(valid), "quarantine": rows.where(~valid)}
@@ -21,7 +25,11 @@ def vector_audit(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def sorted_tile_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store a numbered listing of all tiles in the order of their ids, with feature previews."""
+    """Store a numbered listing of all tiles in the order of their ids, with feature previews.
+
+    Ids sort as text, so `a-10` comes before `a-2`. Returns the `listing`: `tile_id`, `sort_no` from 1,
+    and three `first_features` and `last_features`.
+    """
     valid = read_table(spark, data_dir, "tile_vectors").where(is_valid("features"))
     previews = valid.select("tile_id", *catalog.feature_preview("features")).distinct()
     listing = catalog.sort_tiles(previews).select("tile_id", "sort_no", *previews.columns[1:])
@@ -29,21 +37,33 @@ def sorted_tile_catalog(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each feature's mean and population deviation over the catalogue."""
+    """Compute each feature's mean and population deviation over the catalogue.
+
+    These are the figures behind z-scores. Returns `pos`, `tile_count`, `mean` and `std`.
+    """
     return stats.feature_stats(inputs.catalog_tiles(spark, data_dir, "vector"))
 
 
 def scene_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each feature's mean and population deviation within every scene."""
+    """Compute each feature's mean and population deviation within every scene.
+
+    Returns `scene_id`, `tile_count`, and `means` and `stds` in the order of the features.
+    """
     tiles = inputs.stored_catalog(spark, data_dir, "scene_id", "vector")
     return stats.group_feature_stats(tiles, "scene_id")
 
 
 def standardized_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Z-score every feature of every tile against the whole catalogue."""
+    """Z-score every feature of every tile against the whole catalogue.
+
+    Returns `tile_id` and `z`. A feature that never varies scores 0.
+    """
     return stats.standardize(inputs.stored_catalog(spark, data_dir, "vector"))
 
 
 def scene_standardized_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Z-score every feature of every tile against the tile's own scene."""
+    """Z-score every feature of every tile against the tile's own scene.
+
+    Shows how a tile stands out from its surroundings. Returns `tile_id`, `scene_id` and `z`.
+    """
     return stats.standardize(inputs.stored_catalog(spark, data_dir, "scene_id", "vector"), "scene_id")

@@ -9,34 +9,58 @@ from tilekin.sources.tables import read_table
 
 
 def identical_tile_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the vectors that two or more different tiles have."""
+    """Find the vectors that two or more different tiles have.
+
+    Returns the vector's `digest`, its `tile_count` and `scene_count`, the `first_tile_id`, and `is_flat`
+    for the vector without any steps.
+    """
     digests = inputs.catalog_tiles(spark, data_dir, "scene_id", "digest", "is_flat")
     return matching.identical_groups(digests)
 
 
 def near_identical_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pairs of textured tiles that agree on a whole band."""
+    """List the pairs of textured tiles that agree on a whole band.
+
+    Returns `tile_a` and the later `tile_b`, their `equal_bands` and their `differing` features. Many
+    copies of a tile give very many pairs; `similar_tile_groups` stays at one row per tile.
+    """
     return matching.matching_pairs(materialize(_textured(spark, data_dir, "vector")))
 
 
 def overlapping_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of scenes that show the same ground, and how much of it."""
+    """Find the pairs of scenes that show the same ground, and how much of it.
+
+    Returns `scene_a` and the later `scene_b`, how many textured tiles of each match the other
+    (`matched_a`, `matched_b`), and the `overlap` that those are of both scenes' textured tiles.
+    """
     return matching.scene_overlaps(_textured(spark, data_dir, "scene_id"))
 
 
 def similar_tile_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the textured tiles that show the same ground, following chains of editions."""
+    """Group the textured tiles that show the same ground, following chains of editions.
+
+    Returns `tile_id`, the group's least id as `group_id`, and `group_size`. A tile without look-alikes is
+    a group of one.
+    """
     return graph.linked_groups(materialize(_textured(spark, data_dir)))
 
 
 def probe_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen each probe's search through look-alikes of look-alikes until nothing new turns up."""
+    """Widen each probe's search through look-alikes of look-alikes until nothing new turns up.
+
+    Returns `probe_id`, `tile_id`, the fewest `hops` between them and their `differing` features, which
+    shows how far a chain of editions has drifted. Flat tiles are left out.
+    """
     textured = materialize(_textured(spark, data_dir, "vector"))
     return graph.reach(textured, inputs.listed_probes(textured, data_dir))
 
 
 def new_tile_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search by example: match every newly delivered tile against the catalogue."""
+    """Search by example: match every newly delivered tile against the catalogue.
+
+    Tiles match if a whole band is equal. Returns `tile_id`, `match_count`, and the closest match as
+    `best_id` with its `differing` features, both null if there is none.
+    """
     signed = materialize(lsh.chunk_signatures(inputs.delivered_tile_features(spark, data_dir)))
     return matching.best_matches(signed, inputs.catalog_tiles(spark, data_dir, "vector", "signature"))
 

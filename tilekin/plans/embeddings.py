@@ -13,20 +13,32 @@ from tilekin.sources.tables import read_table
 
 
 def pca_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Place every tile in one shared ten-dimensional space and store the result."""
+    """Place every tile in one shared ten-dimensional space and store the result.
+
+    Coordinates are principal components of the z-scores, each scaled to unit length over the catalogue.
+    Returns and stores `embeddings`: `tile_id`, `embedding` and its `norm`.
+    """
     embedded = pca.pca_embed(inputs.stored_catalog(spark, data_dir, "vector"))
     return publish(_with_norm(embedded), f"{output_folder(spark, output)}/embeddings")
 
 
 def pca_spectrum(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit and save the model, and report how much of the variation each component explains."""
+    """Fit and save the model, and report how much of the variation each component explains.
+
+    Returns `component`, `singular_value`, `variance_share` and `loadings`, all zero beyond the rank.
+    `Basis.load` reads the stored `model`.
+    """
     basis = pca.fit_pca(inputs.stored_catalog(spark, data_dir, "vector"))
     basis.save(spark, f"{output_folder(spark, output)}/model")
     return basis.spectrum(spark)
 
 
 def project_new_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the catalogue's model, load it and embed the vectors of the change feed with it."""
+    """Save the catalogue's model, load it and embed the vectors of the change feed with it.
+
+    New tiles become comparable without a new fit. Returns `update_id`, `tile_id`, `embedding` and `norm`
+    for every valid update that is not a delete.
+    """
     model = f"{output_folder(spark, output)}/model"
     pca.fit_pca(inputs.stored_catalog(spark, data_dir, "vector")).save(spark, model)
     updates = read_table(spark, data_dir, "vector_updates").where("NOT is_delete")
@@ -35,25 +47,40 @@ def project_new_vectors(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def svd_by_batch(spark: SparkSession, data_dir: str, batches: int = group_pca.BATCHES) -> DataFrame:
-    """Deal the tiles into batches and reduce each batch in a basis of its own."""
+    """Deal the tiles into batches and reduce each batch in a basis of its own.
+
+    Returns `tile_id`, `batch_id`, the batch's number of `components`, the zero-padded `embedding` and its
+    `norm`. Embeddings are comparable within a batch only.
+    """
     return _with_norm(group_pca.svd_by_batch(inputs.catalog_tiles(spark, data_dir, "vector"), batches))
 
 
 def svd_by_scene(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each scene's tiles in a basis of the scene's own."""
+    """Reduce each scene's tiles in a basis of the scene's own.
+
+    Returns `tile_id`, `scene_id`, the scene's number of `components`, the zero-padded `embedding` and its
+    `norm`. Embeddings are comparable within a scene only.
+    """
     tiles = inputs.stored_catalog(spark, data_dir, "scene_id", "vector")
     return _with_norm(group_pca.svd_by_group(tiles, "scene_id"))
 
 
 def dense_vector_embeddings(spark: SparkSession, data_dir: str, length: int = 64) -> DataFrame:
-    """Apply the same reduction to a general table of real-valued vectors."""
+    """Apply the same reduction to a general table of real-valued vectors.
+
+    Rows of `embeddings` take part if they hold `length` finite numbers. Returns `vec_id`, `reduced` and
+    its `norm`.
+    """
     rows = read_table(spark, data_dir, "embeddings").where(is_finite("embedding", length))
     vectors = rows.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     return _with_norm(pca.pca_embed(vectors)).withColumnRenamed("embedding", "reduced")
 
 
 def approx_pca_basis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a near-optimal basis in a few cheap passes; report each direction and its variance."""
+    """Fit a near-optimal basis in a few cheap passes; report each direction and its variance.
+
+    Returns `component`, `variance` and the orthonormal `loadings`, or no rows for an empty catalogue.
+    """
     basis = approximate_pca.fit_randomized(inputs.stored_catalog(spark, data_dir, "vector"))
     variance = F.try_divide(F.col("singular_value") ** 2, F.lit(basis.row_count)).alias("variance")
     return basis.spectrum(spark).select("component", variance, "loadings").dropna()
@@ -62,20 +89,32 @@ def approx_pca_basis(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_batch_embeddings(
     spark: SparkSession, data_dir: str, batches: int = group_pca.BATCHES
 ) -> DataFrame:
-    """Summarise batches separately, then score all tiles in one space merged from the summaries."""
+    """Summarise batches separately, then score all tiles in one space merged from the summaries.
+
+    Unlike those of `svd_by_batch`, all results are comparable. Returns `tile_id` and `scores`, which keep
+    the scale of the z-scores.
+    """
     tiles = inputs.stored_catalog(spark, data_dir, "vector")
     basis = approximate_pca.fit_merged_batches(tiles, batches)
     return tiles.select("tile_id", basis.embed(scale="scores").alias("scores"))
 
 
 def unusual_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how poorly ten dimensions describe each tile, to find regions unlike the rest."""
+    """Score how poorly ten dimensions describe each tile, to find regions unlike the rest.
+
+    Returns `tile_id`, the squared length of the `residual` that the components miss, and the `lost_share`
+    that it is of the tile's squared z-scores.
+    """
     tiles = inputs.stored_catalog(spark, data_dir, "vector")
     return pca.residuals(tiles, pca.fit_pca(tiles))
 
 
 def tile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the catalogue into twelve kinds of similar-looking region."""
+    """Sort the catalogue into twelve kinds of similar-looking region.
+
+    Returns `tile_id`, `cluster_id` and the `distance` to the cluster's centre. The same catalogue always
+    gives the same clusters.
+    """
     return clusters.cluster_tiles(inputs.embedded_catalog(spark, data_dir))
 
 

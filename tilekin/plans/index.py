@@ -10,25 +10,38 @@ from tilekin.sources.outputs import output_folder, publish, read_output, version
 
 
 def chunk_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every tile its 128-bit signature, as an array of 0 and 1."""
+    """Give every tile its 128-bit signature, as an array of 0 and 1.
+
+    Each bit depends on one stretch of 38 or 39 features, so tiles that differ in few places share most
+    bits. Returns `tile_id` and `signature`.
+    """
     tiles = inputs.catalog_tiles(spark, data_dir, "signature")
     return tiles.withColumn("signature", hashing.bit_array("signature"))
 
 
 def short_first_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every tile the alternative signature whose short chunks all come first."""
+    """Give every tile the alternative signature whose short chunks all come first.
+
+    Returns `tile_id` and `signature`, which cannot be compared with those of `chunk_signatures`.
+    """
     tiles = inputs.catalog_tiles(spark, data_dir, "short_first_signature")
     return tiles.select("tile_id", hashing.bit_array("short_first_signature").alias("signature"))
 
 
 def digest_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint each tile's whole vector with 16 bytes, which only identical tiles share."""
+    """Fingerprint each tile's whole vector with 16 bytes, which only identical tiles share.
+
+    Returns `tile_id` and `signature`, the bytes of the vector's MD5 as numbers.
+    """
     tiles = inputs.catalog_tiles(spark, data_dir, "digest")
     return tiles.select("tile_id", hashing.digest_bytes("digest").alias("signature"))
 
 
 def signature_bands(spark: SparkSession, data_dir: str, band_counts: tuple[int, ...] = (4, 3)) -> DataFrame:
-    """Cut the signatures into bands, by default for a count that divides 128 and one that doesn't."""
+    """Cut the signatures into bands, by default for a count that divides 128 and one that doesn't.
+
+    Returns `tile_id`, `band_count`, `band` and `band_values`. Bits that are left over are dropped.
+    """
     tiles = inputs.catalog_tiles(spark, data_dir, "signature")
     tiles = tiles.withColumn("band_count", F.explode(F.lit(list(band_counts))))
     return lsh.split_bands(tiles, F.col("band_count")).select(
@@ -37,7 +50,11 @@ def signature_bands(spark: SparkSession, data_dir: str, band_counts: tuple[int,
 
 
 def band_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every tile's band bits, grouped by band; return the patterns that occur in each band."""
+    """Store every tile's band bits, grouped by band; return the patterns that occur in each band.
+
+    A crowded pattern reveals copies or blank ground. Stores `band_members` and returns `band`, `bits`,
+    `tile_count` and `first_tile_id`.
+    """
     members = lsh.band_members(inputs.catalog_tiles(spark, data_dir, "signature"))
     return lsh.band_patterns(publish(members, f"{output_folder(spark, output)}/band_members"))
 
@@ -49,13 +66,20 @@ def bucket_index(
     bands: int = hashing.BANDS,
     buckets: int = hashing.BUCKETS,
 ) -> DataFrame:
-    """Store the index with its settings, sorted so that a lookup by band and bucket reads little."""
+    """Store the index with its settings, sorted so that a lookup by band and bucket reads little.
+
+    Returns `tile_id`, `band` and `bucket`. The stored `index` also has `band_count` and `bucket_count`.
+    """
     index = lsh.storable_index(inputs.catalog_tiles(spark, data_dir, "signature"), bands, buckets)
     return publish(index, f"{output_folder(spark, output)}/index").select("tile_id", "band", "bucket")
 
 
 def stored_index_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Look the listed, newly delivered tiles up in the index at `output`, building it if need be."""
+    """Look the listed, newly delivered tiles up in the index at `output`, building it if need be.
+
+    The catalogue is not hashed again, and only the buckets asked for are read. Returns `probe_id`,
+    `candidate_id` and `shared_bands`.
+    """
     output = output_folder(spark, output)
     if not versions(spark, f"{output}/index"):
         bucket_index(spark, data_dir, output)
@@ -64,29 +88,47 @@ def stored_index_lookup(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def bucket_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invert the index: list the tiles in every bucket."""
+    """Invert the index: list the tiles in every bucket.
+
+    Returns `band`, `bucket`, `tile_count` and the sorted `tile_ids`. Each list has to fit in one row;
+    `bucket_member_pages` has no such limit.
+    """
     return lsh.bucket_members(lsh.index_entries(inputs.catalog_tiles(spark, data_dir, "signature")))
 
 
 def bucket_member_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
-    """List the tiles in every bucket in pages, for catalogues whose fullest buckets outgrow a row."""
+    """List the tiles in every bucket in pages, for catalogues whose fullest buckets outgrow a row.
+
+    Returns `band`, `bucket`, `page` from 0 and the sorted `tile_ids` on that page.
+    """
     index = lsh.index_entries(inputs.catalog_tiles(spark, data_dir, "signature"))
     return lsh.bucket_pages(index, page_size)
 
 
 def probe_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each probe's buckets, how full they are and how much of that is chance."""
+    """Show each probe's buckets, how full they are and how much of that is chance.
+
+    Returns `probe_id`, `band`, `bucket`, the bucket's `tile_count`, and the `equal_count` of those tiles
+    whose band really equals the probe's. Both counts include the probe.
+    """
     tiles = inputs.stored_catalog(spark, data_dir, "signature")
     return lsh.probe_buckets(tiles, inputs.listed_probes(tiles, data_dir))
 
 
 def probe_candidate_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each probe one sorted list of its candidates, itself included."""
+    """Give each probe one sorted list of its candidates, itself included.
+
+    Returns `probe_id`, `candidate_count` and `candidates`. Each list has to fit in one row; the
+    `candidates` table of `ranked_neighbours` has no such limit.
+    """
     tiles = inputs.stored_catalog(spark, data_dir, "signature")
     return lsh.candidate_sets(lsh.lsh_candidates(tiles, inputs.listed_probes(tiles, data_dir)))
 
 
 def candidate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the candidates that the index would give each tile if it were a probe."""
+    """Count the candidates that the index would give each tile if it were a probe.
+
+    Returns `tile_id`, the exact `candidate_count` with the tile itself, and `in_range` for 10 to 30.
+    """
     counts = lsh.candidate_counts(inputs.catalog_tiles(spark, data_dir, "signature"))
     return counts.select("tile_id", "candidate_count", tuning.in_range())

@@ -17,7 +17,11 @@ MID_2025 = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
 def resumed_feature_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Extract features in two runs, the first stopping halfway; summarise the table per scene."""
+    """Extract features in two runs, the first stopping halfway; summarise the table per scene.
+
+    The second run finds what is left from the stored `features` alone. Returns `scene_id`, `file_path`,
+    `tile_count` (0 for an unusable scene), and `nonzero` and `feature_sum` over its features.
+    """
     archives = read_table(spark, data_dir, "scene_archives")
     table = incremental.scene_feature_table(spark, f"{output_folder(spark, output)}/features")
     incremental.ingest_scenes(archives, table, installments=2, stop_after=1)
@@ -40,7 +44,11 @@ def resumed_feature_extraction(spark: SparkSession, data_dir: str, output: str |
 def scene_index_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = MID_2025
 ) -> DataFrame:
-    """Index the scenes delivered before `cutoff`, merge in the rest and say how each tile fared."""
+    """Index the scenes delivered before `cutoff`, merge in the rest and say how each tile fared.
+
+    A newer delivery replaces a scene's tiles, or removes them if it is unusable. Returns `tile_id`,
+    `scene_id`, `buckets` and the `outcome`: `kept`, `replaced` or `inserted`.
+    """
     archives = read_table(spark, data_dir, "scene_archives")
     table = incremental.scene_index_table(spark, f"{output_folder(spark, output)}/index")
     early = F.col("modified_at") < F.lit(cutoff)
@@ -55,7 +63,11 @@ def scene_index_upsert(
 
 
 def catalog_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the catalogue, merge the change feed into it and return each tile's origin and digest."""
+    """Store the catalogue, merge the change feed into it and return each tile's origin and digest.
+
+    A tile's latest change wins, and malformed ones go to `quarantine`. Returns `tile_id`, `scene_id`, the
+    `update_id` in force (null for an untouched tile) and `digest`.
+    """
     output = output_folder(spark, output)
     table = incremental.catalog_table(spark, f"{output}/catalog")
     table.create(catalog.unchanged(inputs.catalog_tiles(spark, data_dir, "scene_id", "vector")))
@@ -68,7 +80,11 @@ def catalog_merge(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def bucket_index_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the index, apply the change feed to it and return the entries that moved."""
+    """Store the index, apply the change feed to it and return the entries that moved.
+
+    Only changed tiles are hashed. Returns `tile_id`, `band`, `old_bucket` (null for a new tile) and
+    `new_bucket` (null for a withdrawn one). Changes that the index already has move nothing.
+    """
     table = incremental.index_table(spark, f"{output_folder(spark, output)}/index")
     tiles = inputs.catalog_tiles(spark, data_dir, "signature")
     table.create(catalog.unchanged(incremental.with_buckets(tiles)))
@@ -78,7 +94,10 @@ def bucket_index_changes(spark: SparkSession, data_dir: str, output: str | None
 
 
 def feature_stats_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the feature tallies, adjust them for the changed tiles alone and compare the two."""
+    """Store the feature tallies, adjust them for the changed tiles alone and compare the two.
+
+    Returns `pos`, `old_mean`, `old_std`, `new_mean` and `new_std`, which are null for an empty catalogue.
+    """
     output = output_folder(spark, output)
     if not versions(spark, f"{output}/catalog_tallies"):
         publish(stats.tally(inputs.catalog_tiles(spark, data_dir, "vector")), f"{output}/catalog_tallies")

@@ -9,30 +9,49 @@ from tilekin.sources.tables import read_table
 
 
 def pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the listed pairs by their distance in ten dimensions, and rank each probe's pairs."""
+    """Score the listed pairs by their distance in ten dimensions, and rank each probe's pairs.
+
+    Pairs with an unknown tile are left out, and a reversed pair counts separately. Returns `probe_id`,
+    `candidate_id`, `distance` and `rank`.
+    """
     pairs = read_table(spark, data_dir, "tile_pairs")
     scored = ranking.pair_distances(pairs, inputs.embedded_catalog(spark, data_dir))
-    return ranking.rank_candidates(scored).select("probe_id", "candidate_id", "distance", "rank")
+    return ranking.rank_candidates(scored)
 
 
 def exact_nearest_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each probe's 20 truly nearest tiles over all features, as a yardstick for the index."""
+    """Find each probe's 20 truly nearest tiles over all features, as a yardstick for the index.
+
+    Returns `probe_id`, `rank`, `neighbour_id` and `squared_distance`. Ties go to the lesser id.
+    """
     tiles = inputs.stored_catalog(spark, data_dir, "vector")
     return ranking.nearest_by_features(tiles, inputs.listed_probes(tiles, data_dir))
 
 
 def embedding_nearest_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each probe's 20 nearest tiles in ten dimensions, whether or not they share a bucket."""
+    """Find each probe's 20 nearest tiles in ten dimensions, whether or not they share a bucket.
+
+    This finds looser likeness than the index can. Returns `probe_id`, `rank`, `neighbour_id` and
+    `distance`.
+    """
     tiles = inputs.embedded_catalog(spark, data_dir)
     return ranking.nearest_by_embedding(tiles, inputs.listed_probes(tiles, data_dir))
 
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how far the catalogue lies from each probe, to choose a threshold for 'similar'."""
+    """Estimate how far the catalogue lies from each probe, to choose a threshold for 'similar'.
+
+    Returns `probe_id`, `percentile` (1, 5, 25, 50 and 90), the `tile_count` of other tiles and the
+    `distance`, whose place among them is right to within 0.05% of their number.
+    """
     tiles = inputs.embedded_catalog(spark, data_dir)
     return ranking.distance_quantiles(tiles, inputs.listed_probes(tiles, data_dir))
 
 
 def approx_neighbour_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find about the 20 most similar tiles for every tile in the catalogue."""
+    """Find about the 20 most similar tiles for every tile in the catalogue.
+
+    Distances are exact, but a few of the farthest neighbours may be missed. Returns `tile_id`, `rank`,
+    `neighbour_id` and `distance`.
+    """
     return neighbour_graph(inputs.embedded_catalog(spark, data_dir))

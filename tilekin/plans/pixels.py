@@ -8,32 +8,52 @@ from tilekin.sources.tables import read_table
 
 
 def pixel_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tiles whose export has gaps, dropouts or repeats."""
+    """Find the tiles whose export has gaps, dropouts or repeats.
+
+    Returns `tile_id`, the `height` and `width` that its rows span, its numbers of `repeated_rows`,
+    `unusable` pixels and `missing` pixels, and `is_ready` if features can be made from it.
+    """
     return pixel_rows.coverage(read_table(spark, data_dir, "tile_pixels"))
 
 
 def pixel_intensities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every pixel its intensity, or null if a sample is missing or out of range."""
+    """Give every pixel its intensity, or null if a sample is missing or out of range.
+
+    Returns `tile_id`, `y`, `x` and `intensity`, once for each position.
+    """
     return pixel_rows.distinct_intensities(read_table(spark, data_dir, "tile_pixels"))
 
 
 def pixel_block_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lower the resolution tenfold, averaging whatever usable pixels each block has."""
+    """Lower the resolution tenfold, averaging whatever usable pixels each block has.
+
+    Returns `tile_id`, `block_y`, `block_x`, `pixel_count` and `mean_intensity`.
+    """
     return pixel_rows.block_means(read_table(spark, data_dir, "tile_pixels"))
 
 
 def pixel_row_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark where brightness rises or falls from each block to its right neighbour."""
+    """Mark where brightness rises or falls from each block to its right neighbour.
+
+    Returns `tile_id`, `block_y`, `block_x` and `step`: 1 or -1 for a change of more than 1, otherwise 0.
+    A block whose neighbour is missing has no row.
+    """
     return pixel_rows.row_differences(pixel_block_means(spark, data_dir))
 
 
 def pixel_col_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark where brightness rises or falls from each block to the one below."""
+    """Mark where brightness rises or falls from each block to the one below.
+
+    Returns the same columns as `pixel_row_differences`.
+    """
     return pixel_rows.col_differences(pixel_block_means(spark, data_dir))
 
 
 def pixel_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assemble the 4,900 features of each complete tile from its pixel rows."""
+    """Assemble the 4,900 features of each complete tile from its pixel rows.
+
+    Returns `tile_id` and `features`, exactly as they would be for the same pixels packed into one row.
+    """
     grids = pixel_rows.grid_means(read_table(spark, data_dir, "tile_pixels"))
     return pixel_rows.feature_vectors(grids)
 
@@ -42,6 +62,7 @@ def pixel_subtile_features(spark: SparkSession, data_dir: str, size: int = GRID_
     """Cut large pixel tiles into squares of `size`, and give each complete square its own features.
 
     A long strip then stays searchable in detail, and a dropout costs one square and not the strip.
+    Returns `tile_id`, which is the large tile's id and the square's number, and `features`.
     """
     squares = pixel_rows.tile_by_size(read_table(spark, data_dir, "tile_pixels"), size)
     return pixel_rows.feature_vectors(pixel_rows.grid_means(squares))

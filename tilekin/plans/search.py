@@ -35,6 +35,14 @@ class SearchSettings:
     batches: int | None = None
     top_k: int | None = None
 
+    def __post_init__(self):
+        # Checked here, so that a mistake shows before hours of decoding and not after.
+        for name, value in vars(self).items():
+            if value is not None and value < 1:
+                raise ValueError(f"{name} must be positive, not {value}")
+        if self.bands > hashing.SIGNATURE_BITS:
+            raise ValueError(f"a signature cannot have more than {hashing.SIGNATURE_BITS} bands")
+
 
 STANDARD = SearchSettings()
 SMALL_CORPUS = SearchSettings(bands=8, buckets=50)
@@ -136,7 +144,12 @@ def union_results(*results: DataFrame) -> DataFrame:
 
 
 def similar_tiles_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Lay the current archives out as files, search that folder and return the ranking."""
+    """Lay the current archives out as files, search that folder and return the ranking.
+
+    This is the complete path from delivery to answer. Returns `probe_id`, `candidate_id`, `distance` and
+    `rank`; a probe is its own candidate, at distance 0. Stores the tables of `search_folder`, and
+    `skipped_as_empty` for deliveries without any bytes.
+    """
     landing, output = new_folder(spark, "archives"), output_folder(spark, output)
     empty_files = folders.write_archives(inputs.current_archives(spark, data_dir), landing)
     publish(empty_files, f"{output}/skipped_as_empty")
@@ -152,7 +165,11 @@ def similar_tiles_by_batch(
     buckets: int = hashing.BUCKETS,
     batches: int = group_pca.BATCHES,
 ) -> DataFrame:
-    """Search the archives cheaply, ranking with embeddings that are fitted batch by batch."""
+    """Search the archives cheaply, ranking with embeddings that are fitted batch by batch.
+
+    Returns `probe_id`, `candidate_id`, `distance` and `rank`, with `probe_batch` and `candidate_batch`: a
+    distance means little unless those two are equal. Stores `embeddings`, `ranked` and `skipped`.
+    """
     return search_archives(
         read_table(spark, data_dir, "scene_archives"),
         output_folder(spark, output),
@@ -163,7 +180,11 @@ def similar_tiles_by_batch(
 
 
 def fixed_size_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Search the archives in tiles of 500 x 500 pixels, so larger scenes give more tiles."""
+    """Search the archives in tiles of 500 x 500 pixels, so larger scenes give more tiles.
+
+    All tiles then show ground at the same scale. Scenes that do not divide evenly are skipped. Returns
+    `probe_id`, `candidate_id`, `distance` and `rank`, and stores `ranked` and `skipped`.
+    """
     return search_archives(
         read_table(spark, data_dir, "scene_archives"),
         output_folder(spark, output),
@@ -174,7 +195,11 @@ def fixed_size_search(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def archive_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find each probe's candidates among the archives' tiles, without ranking them."""
+    """Find each probe's candidates among the archives' tiles, without ranking them.
+
+    Returns and stores `candidates`: `probe_id`, `candidate_id` and the number of `shared_bands` in which
+    their buckets agree. Four suggests a copy, and one is usually chance.
+    """
     decoded = inputs.current_scene_features(spark, data_dir)
     signed = materialize(lsh.chunk_signatures(scenes.feature_tiles(decoded)).select("tile_id", "signature"))
     pairs = lsh.lsh_candidates(signed, inputs.listed_probes(signed, data_dir))
@@ -183,7 +208,12 @@ def archive_candidates(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def tile_search_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Search ready-cut tiles with the small-corpus settings; report the four stored results."""
+    """Search ready-cut tiles with the small-corpus settings; report the four stored results.
+
+    Rows have a `section`, a `probe_id` and a `tile_id`. The sections `corner` and `preview` show a
+    probe's first pixel and the ends of its features in `numbers`, `candidates` lists the pairs, and
+    `ranked` adds their `distance` and `rank`. Running it again on the same `output` replaces the tables.
+    """
     features = inputs.delivered_tile_features(spark, data_dir)
     found = similar_tiles(features, read_table(spark, data_dir, "probe_tiles"), SMALL_CORPUS)
     stored = write_results({name: found[name] for name in RESULTS}, output_folder(spark, output))
@@ -199,7 +229,11 @@ def tile_search_report(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def ranked_neighbours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Find each probe's candidates in the catalogue and rank them in ten dimensions."""
+    """Find each probe's candidates in the catalogue and rank them in ten dimensions.
+
+    This is the search for tiles whose features are already stored. Returns `probe_id`, `candidate_id`,
+    `distance` and `rank`, and stores `candidates` and `ranked`.
+    """
     features = inputs.catalog_tiles(spark, data_dir, "vector", "signature")
     found = similar_tiles(features, read_table(spark, data_dir, "probe_tiles"))
     tables = {name: found[name] for name in ("candidates", "ranked")}
@@ -207,7 +241,11 @@ def ranked_neighbours(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def pixel_similar_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the whole search over imagery that is held as one row per pixel."""
+    """Run the whole search over imagery that is held as one row per pixel.
+
+    Only complete tiles take part. Returns and stores `ranked`: `probe_id`, `candidate_id`, `distance` and
+    `rank`.
+    """
     grids = pixel_rows.grid_means(read_table(spark, data_dir, "tile_pixels"))
     features = materialize(pixel_rows.feature_vectors(grids))
     packed = features.select("tile_id", vectors.pack("features").alias("vector"))

@@ -12,7 +12,10 @@ from tilekin.sources.tables import read_table
 
 
 def probe_corner_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the top-left pixel of each listed probe, as a spot check of the tile store."""
+    """Read the top-left pixel of each listed probe, as a spot check of the tile store.
+
+    Ids must match exactly. Returns `tile_id`, `r`, `g`, `b` and `ir`.
+    """
     stored = read_table(spark, data_dir, "raster_tiles").where(tiles.is_usable())
     probes = tiles.filter_tiles(stored, read_table(spark, data_dir, "probe_tiles"))
     corners = probes.select("tile_id", tiles.pixel_at().alias("corner")).distinct()
@@ -20,12 +23,19 @@ def probe_corner_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tile_scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest the tiles into one row per line of pixels."""
+    """Unnest the tiles into one row per line of pixels.
+
+    Returns `tile_id`, `y` from 0 at the top, and the unchanged bytes of the `line`.
+    """
     return tiles.explode_lines(_usable(spark, data_dir))
 
 
 def tile_pixel_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the tiles as one row per pixel; return each tile's row count and checksum as stored."""
+    """Store the tiles as one row per pixel; return each tile's row count and checksum as stored.
+
+    The stored `pixels` can be read like `tile_pixels`. Returns `tile_id`, `pixel_count` and `checksum`,
+    with which a recipient can reconcile the export.
+    """
     pixels = tiles.explode_pixels(_usable(spark, data_dir))
     stored = publish(pixels, f"{output_folder(spark, output)}/pixels")
     # The weights tell positions and channels apart, so a misplaced sample changes the checksum.
@@ -36,18 +46,29 @@ def tile_pixel_export(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def tile_intensity_grids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse each tile's four channels into one grid of intensities."""
+    """Collapse each tile's four channels into one grid of intensities.
+
+    Returns `tile_id`, `height`, `width` and the row-major `cells`, each from 0 to 650.
+    """
     return tiles.tile_intensity(_usable(spark, data_dir)).select("tile_id", "height", "width", "cells")
 
 
 def tile_block_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each tile, whatever its resolution, to 50 x 50 mean intensities."""
+    """Reduce each tile, whatever its resolution, to 50 x 50 mean intensities.
+
+    Sides must be multiples of 50. Returns `tile_id`, `block_height`, `block_width` and the row-major
+    `cells`.
+    """
     grids = tiles.block_means(read_table(spark, data_dir, "raster_tiles").where(tiles.is_usable(GRID_SIDE)))
     return grids.select("tile_id", "block_height", "block_width", "cells").dropDuplicates(["tile_id"])
 
 
 def tile_feature_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each tile's 4,900 brightness steps, and quarantine the tiles that have none."""
+    """Store each tile's 4,900 brightness steps, and quarantine the tiles that have none.
+
+    Steps describe texture and ignore overall brightness, so shadows matter little. Returns and stores
+    `features`: `tile_id`, `scene_id` and `features`. The `quarantine` gives each other tile's `status`.
+    """
     reduced = tiles.tile_features(read_table(spark, data_dir, "raster_tiles"))
     reduced = materialize(reduced.select("tile_id", "scene_id", "status", "vector").distinct())
     features = unpack("vector").alias("features")

@@ -9,7 +9,11 @@ from tilekin.sources.tables import read_table
 
 
 def lsh_tuning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Pick the setting that gives most probes 10 to 30 candidates; store the rejected settings."""
+    """Pick the setting that gives most probes 10 to 30 candidates; store the rejected settings.
+
+    Returns `config_id`, `probe_id`, `candidate_count`, `in_range`, and `is_best` on the rows of the
+    winning setting. Settings that cannot be tried go to `rejected_settings`.
+    """
     rejected = tuning.rejected_configs(read_table(spark, data_dir, "lsh_configs"))
     publish(rejected, f"{output_folder(spark, output)}/rejected_settings")
     tiles = inputs.stored_catalog(spark, data_dir, "signature")
@@ -18,13 +22,21 @@ def lsh_tuning(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def bucket_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how evenly each setting spreads the catalogue over its buckets."""
+    """Measure how evenly each setting spreads the catalogue over its buckets.
+
+    Returns `config_id`, `band`, `used_buckets`, the size of the `largest_bucket`, and the `pair_count`
+    that comparing everything within buckets would take.
+    """
     tiles = inputs.catalog_tiles(spark, data_dir, "signature")
     return tuning.bucket_load(tiles, inputs.index_settings(spark, data_dir))
 
 
 def lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many of each probe's 20 truly nearest tiles every setting finds."""
+    """Measure how many of each probe's 20 truly nearest tiles every setting finds.
+
+    Returns `config_id`, `probe_id`, the other tiles `retrieved`, the true neighbours `found`, and the
+    shares that those are of all true neighbours (`recall`) and of all retrieved (`hit_share`).
+    """
     tiles = inputs.stored_catalog(spark, data_dir, "vector", "signature")
     probes = inputs.listed_probes(tiles, data_dir)
     truth = ranking.nearest_by_features(tiles, probes)
@@ -32,18 +44,30 @@ def lsh_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collision_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the chance of becoming candidates falls as more of two tiles' features differ."""
+    """Show how the chance of becoming candidates falls as more of two tiles' features differ.
+
+    The pairs of `tile_pairs` are binned by powers of two. Returns `differing_from`, `pair_count`,
+    `mean_equal_bits`, `equal_band_pairs` and `candidate_pairs`.
+    """
     tiles = inputs.stored_catalog(spark, data_dir, "vector", "signature")
     return tuning.collision_curve(tiles, read_table(spark, data_dir, "tile_pairs"))
 
 
 def adaptive_band_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each probe more and shorter bands until it has at least ten candidates."""
+    """Give each probe more and shorter bands until it has at least ten candidates.
+
+    One setting rarely suits both common and rare ground. Returns `probe_id`, the `band_count` chosen from
+    1 to 64, the `candidate_count` that equal bands then give, and `in_range`.
+    """
     tiles = inputs.stored_catalog(spark, data_dir, "signature")
     return tuning.adaptive_bands(tiles, inputs.listed_probes(tiles, data_dir))
 
 
 def approx_candidate_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many pairs a search of all tiles against all would give under each setting."""
+    """Estimate how many pairs a search of all tiles against all would give under each setting.
+
+    Use it to see whether such a search is affordable. Returns `config_id`, the exact number of
+    `all_pairs` and the estimated `candidate_pairs`.
+    """
     tiles = inputs.catalog_tiles(spark, data_dir, "signature")
     return tuning.estimate_candidate_volume(tiles, inputs.index_settings(spark, data_dir))

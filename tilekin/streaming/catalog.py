@@ -91,7 +91,10 @@ def track_drift(updates: DataFrame, basis: Basis, output: str) -> DataStreamWrit
 
 
 def stream_bucket_sizes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Index the catalogue, replay the change feed into the index and return its bucket sizes."""
+    """Index the catalogue, replay the change feed into the index and return its bucket sizes.
+
+    Returns `band`, `bucket` and `tile_count` for the buckets that hold a tile.
+    """
     output, replay = outputs.output_folder(spark, output), Replay(spark, data_dir)
     tiles = incremental.with_buckets(inputs.catalog_tiles(spark, data_dir, "signature"))
     incremental.index_table(spark, f"{output}/index").create(catalog.unchanged(tiles))
@@ -100,14 +103,21 @@ def stream_bucket_sizes(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_repeated_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the catalogue and return when each distinct vector was seen, and how often."""
+    """Replay the catalogue and return when each distinct vector was seen, and how often.
+
+    Returns `digest`, `tile_count`, `first_seen`, `last_seen` and the earliest tile as `first_tile_id`.
+    """
     output, replay = outputs.output_folder(spark, output), Replay(spark, data_dir)
     replay.run(track_sightings(replay.stream("tile_vectors"), output))
     return sinks.read_revised(spark, f"{output}/sightings", SIGHTING_FIELDS, "digest")
 
 
 def stream_basis_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the catalogue's model, replay the change feed and return how well it fits day by day."""
+    """Save the catalogue's model, replay the change feed and return how well it fits day by day.
+
+    Returns `change_day`, `update_count` and `captured_share`. A falling share means that the model should
+    be fitted again.
+    """
     output, replay = outputs.output_folder(spark, output), Replay(spark, data_dir)
     model = f"{output}/model"
     if not outputs.versions(spark, model):

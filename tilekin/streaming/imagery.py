@@ -48,7 +48,10 @@ def emit_finished_blocks(pixels: DataFrame, output: str) -> DataStreamWriter:
 
 
 def stream_archive_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the archives into the feature table; return each tile's version and digest."""
+    """Replay the archives into the feature table; return each tile's version and digest.
+
+    Returns `tile_id`, `scene_id`, `modified_at` and `digest` as `keep_features_current` has stored them.
+    """
     output, replay = output_folder(spark, output), Replay(spark, data_dir)
     replay.run(keep_features_current(replay.stream("scene_archives"), output))
     tiles = scenes.feature_tiles(scene_feature_table(spark, f"{output}/features").rows())
@@ -56,7 +59,10 @@ def stream_archive_features(spark: SparkSession, data_dir: str, output: str | No
 
 
 def stream_pixel_blocks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the pixel rows and return the blocks that were finished."""
+    """Replay the pixel rows and return the blocks that were finished.
+
+    Returns `tile_id`, `block_y`, `block_x` and `mean_intensity` for blocks with 100 usable pixels.
+    """
     output, replay = output_folder(spark, output), Replay(spark, data_dir)
     replay.run(emit_finished_blocks(replay.stream("tile_pixels"), output))
     return sinks.read_appended(spark, f"{output}/blocks", BLOCK_FIELDS)

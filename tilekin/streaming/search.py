@@ -83,7 +83,11 @@ def answer_live(requests: DataFrame, updates: DataFrame, tiles: DataFrame, outpu
 
 
 def stream_probe_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the change feed past the standing probes and return the alerts raised."""
+    """Replay the change feed past the standing probes and return the alerts raised.
+
+    Returns `update_id`, `probe_id`, the update's `tile_id`, their `shared_bands` and their `differing`
+    features. Probes keep their catalogued features, and alerts are never withdrawn.
+    """
     output, replay = outputs.output_folder(spark, output), Replay(spark, data_dir)
     probes = inputs.catalogued_probes(spark, data_dir, "vector", "signature")
     replay.run(raise_alerts(replay.stream("vector_updates"), probes, output))
@@ -91,7 +95,11 @@ def stream_probe_alerts(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_search_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the search requests against the stored catalogue and return the answers."""
+    """Replay the search requests against the stored catalogue and return the answers.
+
+    Returns `request_id`, `is_known`, the `match_count` of other tiles with an equal band, and the closest
+    of them as `best_id` with its `differing` features.
+    """
     output, replay = outputs.output_folder(spark, output), Replay(spark, data_dir)
     tiles = inputs.stored_catalog(spark, data_dir, "vector", "signature")
     replay.run(answer_requests(replay.stream("search_requests"), tiles, output))
@@ -99,7 +107,11 @@ def stream_search_answers(spark: SparkSession, data_dir: str, output: str | None
 
 
 def stream_live_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay requests and catalogue changes together and return each request's final answer."""
+    """Replay requests and catalogue changes together and return each request's final answer.
+
+    Returns `request_id`, `is_known`, the `update_id` that had supplied the tile, if any, and the
+    `match_count` of other tiles with an equal band, all as of the moment of the request.
+    """
     output, replay = outputs.output_folder(spark, output), Replay(spark, data_dir)
     streams = replay.stream("search_requests"), replay.stream("vector_updates")
     replay.run(answer_live(*streams, inputs.catalog_tiles(spark, data_dir, "signature"), output))
