@@ -9,7 +9,7 @@ from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.sql import functions as F
 
 from tests import brute_force, samples
-from tilekin.functions import brightness, distances, eigen, hashing, vectors
+from tilekin.functions import arrow, brightness, distances, eigen, hashing, vectors
 
 TERNARY = arrays(np.int8, array_shapes(min_dims=2, max_dims=2, max_side=140), elements=st.integers(-1, 1))
 
@@ -81,6 +81,11 @@ def test_packing_loses_nothing(features):
     assert np.array_equal(vectors.count_differing(planes[0], planes), (features != features[0]).sum(1))
 
 
+def test_thinning_drops_only_rows_that_are_equal_throughout():
+    batch = pa.record_batch({"id": ["a\0b", "a\0c", "a\0b", "a\0b"], "n": [2**62, 2**62, 2**62, 2**62 + 1]})
+    assert sum(thinned.num_rows for thinned in arrow.without_repeats([batch, batch[:0]])) == 3
+
+
 def test_chunks_have_38_or_39_features():
     sizes = np.diff(hashing.chunk_edges(4900, 128)).tolist()
     assert (sizes.count(38), sizes.count(39), sizes[:4]) == (92, 36, [38, 38, 38, 39])

@@ -1,7 +1,7 @@
-"""Conversions between Arrow columns of equally long values and NumPy matrices."""
+"""Helpers for Arrow data inside tasks, mostly to see columns of equally long values as matrices."""
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,5 +52,15 @@ def matrix_to_bytes(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
+def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows of each batch.
+
+    Streaming deduplication has no partial step of its own. Thinning repeats out where they are read
+    keeps a row that is sent over and over from piling up in one task.
+    """
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def _contiguous(column: ArrowColumn) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

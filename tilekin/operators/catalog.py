@@ -8,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilekin.functions import hashing, vectors
+from tilekin.functions import arrow, hashing, vectors
 from tilekin.operators.ordering import number_rows
 from tilekin.operators.versions import latest_rows
 
 CHANGE_ORDER = ("changed_at", "update_id")
 
+_INVALID_VALUE = 2
 # Columns that follow from a tile's features: their types, and how a matrix of features gives them.
 _DERIVED = {
     "vector": ("binary", vectors.pack_matrix),
@@ -25,7 +26,7 @@ _DERIVED = {
 
 
 def valid_rows(rows: DataFrame, *columns: str) -> DataFrame:
-    """`tile_id` and `columns` of the rows whose `features` are valid, repeats included.
+    """`tile_id` and `columns` of the rows whose `features` are valid. Some repeats may remain.
 
     A column is either stored or one of `vector` (the packed form), `signature`,
     `short_first_signature`, `digest` and `is_flat`. Validating and deriving take a single pass over
@@ -108,7 +109,7 @@ def _derive(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             present = batch["features"].is_valid().to_numpy(zero_copy_only=False)
-            values = batch["features"].flatten().fill_null(2).to_numpy()
+            values = batch["features"].flatten().fill_null(_INVALID_VALUE).to_numpy()
             features = np.zeros((batch.num_rows, vectors.FEATURE_COUNT), np.int8)
             features[present] = values.reshape(-1, vectors.FEATURE_COUNT)
             present_rows = pa.array(np.arange(batch.num_rows), mask=~present)
@@ -118,4 +119,6 @@ def _derive(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             yield result.filter((features.min(axis=1) >= -1) & (features.max(axis=1) <= 1))
 
     fields = [rows.select(stored).schema.toDDL(), *(f"{n} {kind}" for n, (kind, _) in derived.items())]
-    return rows.select(*stored, "features").mapInArrow(run, ", ".join(fields)).select(*columns)
+    needed = rows.select(*stored, "features")
+    result = needed.mapInArrow(lambda batches: arrow.without_repeats(run(batches)), ", ".join(fields))
+    return result.select(*columns)

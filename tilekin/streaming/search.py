@@ -35,7 +35,7 @@ def raise_alerts(updates: DataFrame, probes: DataFrame, output: str) -> DataStre
         "shared_bands",
         differing("vector", "probe_vector").alias("differing"),
     )
-    return sinks.to_batches(sinks.once_each(alerts, "update_id", "probe_id"), output, "alerts")
+    return sinks.to_batches(alerts.dropDuplicates(["update_id", "probe_id"]), output, "alerts")
 
 
 def answer_requests(requests: DataFrame, tiles: DataFrame, output: str) -> DataStreamWriter:
@@ -57,7 +57,7 @@ def answer_requests(requests: DataFrame, tiles: DataFrame, output: str) -> DataS
         )
         outputs.publish_batch(answers, f"{output}/answers", batch_id)
 
-    return sinks.for_each_batch(sinks.once_each(requests, "request_id"), output, store)
+    return sinks.for_each_batch(sinks.thin_out(requests).dropDuplicates(["request_id"]), output, store)
 
 
 def answer_live(requests: DataFrame, updates: DataFrame, tiles: DataFrame, output: str) -> DataStreamWriter:
@@ -78,8 +78,8 @@ def answer_live(requests: DataFrame, updates: DataFrame, tiles: DataFrame, outpu
         outputs.publish_batch(answers, f"{output}/answers", batch_id)
 
     changes = history.change_events(catalog.valid_changes(updates, "signature"))
-    events = history.request_events(requests).unionByName(changes)
-    return sinks.for_each_batch(sinks.once_each(events, "is_request", "event_id"), output, store)
+    events = history.request_events(sinks.thin_out(requests)).unionByName(changes)
+    return sinks.for_each_batch(events.dropDuplicates(["is_request", "event_id"]), output, store)
 
 
 def stream_probe_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,27 +1,18 @@
 """Getting the same tables however often a row is sent or a micro-batch is run."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tilekin.functions.arrow import without_repeats
 from tilekin.operators.versions import latest_rows
 from tilekin.sources import outputs
 
 
-def once_each(stream: DataFrame, *key: str) -> DataFrame:
-    """Each key's first row, however late the repeats come.
-
-    Streaming deduplication has no partial step, so repeats are first thinned out where they are read.
-    Otherwise a row that is sent over and over would pile up in one task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+def thin_out(stream: DataFrame) -> DataFrame:
+    """Drop repeats that arrive together, ahead of a `dropDuplicates` that catches the rest."""
+    return stream.mapInArrow(without_repeats, stream.schema)
 
 
 def for_each_batch(
