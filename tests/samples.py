@@ -121,9 +121,9 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """All tables, with every kind of odd row and with one hot key in each."""
-    random = np.random.default_rng(7)
+    random = np.random.default_rng(seed)
     catalog = _catalog(random)
     ids = [row[0] for row in catalog]
     typed = [*ids, None, "", "unknown", ids[0].upper(), f"{ids[0]} ", "new-0", "new-1"]

@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force, samples
 from tilekin.functions.vectors import pack_matrix
-from tilekin.operators import catalog, lsh, matching, ranking
+from tilekin.operators import catalog, graph, lsh, matching, ranking
 from tilekin.plans import inputs, search
 from tilekin.session import materialize
 from tilekin.sources.rasters import UnusableFile
@@ -75,6 +75,16 @@ def test_a_feature_store_spares_decoding_old_files_again(spark, tmp_path):
     assert look_alikes() == ["a.zip-0", "b.zip-0"]
 
 
+def test_a_long_chain_is_searched_hop_by_hop(cramped_spark):
+    # Edition n shares its first band with one neighbour and its second with the other.
+    signatures = ["".join(f"{band:032b}" for band in (n // 2, (n + 1) // 2, n, n)) for n in range(20)]
+    vectors = pack_matrix(np.tri(20, k=-1, dtype=np.int8))
+    table = pa.table({"tile_id": [f"t{n:02}" for n in range(20)], "signature": signatures, "vector": vectors})
+    editions = cramped_spark.createDataFrame(table)
+    reached = graph.reach(editions, editions.where("tile_id = 't00'"))
+    assert sorted(reached.collect()) == [("t00", f"t{n:02}", n, n) for n in range(20)]
+
+
 @pytest.mark.parametrize("changes", [3, 2000], ids=["near copies", "half blank"])
 def test_best_matches_are_exact_in_a_crowded_band(spark, changes):
     random = np.random.default_rng(changes)

@@ -18,7 +18,7 @@ from tilekin.functions import hashing
 from tilekin.functions.hashing import BANDS
 from tilekin.functions.vectors import differing
 from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, skew_join, slice_rows
-from tilekin.session import materialize
+from tilekin.session import materialize, materialize_as_table
 
 _ONE_TASK_LINKS = 200_000
 _ONE_TASK_GROUP_NODES = 50_000
@@ -87,14 +87,14 @@ def connected_components(links: DataFrame) -> DataFrame:
             relabelled = skew_join(links, leaders.withColumnRenamed("node", end), end)
             links = relabelled.drop(end).withColumnRenamed("leader", end)
         between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links = materialize(between.distinct())
+        links = materialize_as_table(between.distinct())
         merges.append(leaders)
 
     remainder = links.withColumn("remainder", F.lit(0)).groupBy("remainder")
     labels = materialize(remainder.applyInArrow(_label_links, "node string, component string"))
     for leaders in reversed(merges):
         resolved = skew_join(leaders, labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = materialize(resolved.selectExpr("node", "nvl(component, leader) AS component"))
+        labels = materialize_as_table(resolved.selectExpr("node", "nvl(component, leader) AS component"))
     return labels
 
 
@@ -153,7 +153,7 @@ def _search_by_hops(starts: DataFrame, nodes: DataFrame) -> DataFrame:
         linked = skew_join(entries, materialize(opened), "key").drop("key").distinct()
         # Links have no direction, so a node that is not new lies in one of the last two levels.
         recent = functools.reduce(DataFrame.unionByName, levels[-2:])
-        level = materialize(linked.join(recent, ["probe_id", "signature"], "anti"))
+        level = materialize_as_table(linked.join(recent, ["probe_id", "signature"], "anti"))
         if level.isEmpty():
             return functools.reduce(DataFrame.unionByName, levels).drop("keys")
         levels.append(level.withColumn("hops", F.lit(hops)))

@@ -81,5 +81,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """`materialize` for results that feed the next pass of a loop.
+
+    A checkpoint keeps its plan's size estimate. Joins multiply estimates, so after a dozen passes the
+    number has millions of digits and planning grinds to a halt. A table starts from its real size.
+    """
+    folder = new_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
