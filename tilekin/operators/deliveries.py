@@ -54,7 +54,7 @@ def version_changes(archives: DataFrame) -> DataFrame:
     numbered = rank_within(usable, "scene_id", VERSION_ORDER)
 
     # A version takes part in its own step and in the next, so each step gathers two versions at most.
-    version_no = F.explode(F.array("rank", F.col("rank") + 1)).alias("version_no")
+    version_no = F.explode(F.array("rank", F.col("rank") + 1).cast("array<int>")).alias("version_no")
     steps = (
         numbered.select("scene_id", version_no, "modified_at", "vectors")
         .groupBy("scene_id", "version_no")

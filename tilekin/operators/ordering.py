@@ -65,9 +65,9 @@ def over_earlier_rows(
 
 
 def rank_within(rows: DataFrame, by: str, order: Sequence[str], name: str = "rank") -> DataFrame:
-    """Number each group's rows from 1, however large the group."""
+    """Number each group's rows from 1 as a `bigint`, however large the group."""
     counted = over_earlier_rows(rows, by, order, F.sum, F.lit(1).cast("bigint"), name)
-    return counted.withColumn(name, (F.coalesce(name, F.lit(0)) + 1).cast("int"))
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
 def top_within(rows: DataFrame, by: str, order: Sequence[str], limit: int) -> DataFrame:
@@ -79,8 +79,7 @@ def top_within(rows: DataFrame, by: str, order: Sequence[str], limit: int) -> Da
 def sorted_pages(rows: DataFrame, by: Sequence[str], item: str, page_size: int) -> DataFrame:
     """Each group's sorted `items` in arrays of at most `page_size`, numbered by `page` from 0."""
     ranked = rank_within(rows.select(F.struct(*by).alias("group"), item), "group", [item])
-    page = ((F.col("rank") - 1) / page_size).cast("int").alias("page")
-    paged = ranked.select("group.*", page, item)
+    paged = ranked.select("group.*", F.expr(f"(rank - 1) div {page_size} AS page"), item)
     return paged.groupBy(*by, "page").agg(F.sort_array(F.collect_list(item)).alias("items"))
 
 

@@ -43,7 +43,7 @@ def rank_candidates(distances: DataFrame, top_k: int | None = None) -> DataFrame
     """Add each probe's `rank`, nearest first and ties by id. Keeps all rows unless `top_k`."""
     order = ["distance", "candidate_id"]
     if top_k is None:
-        return rank_within(distances, "probe_id", order)
+        return rank_within(distances, "probe_id", order).withColumn("rank", F.col("rank").cast("int"))
     return top_within(distances, "probe_id", order, top_k)
 
 

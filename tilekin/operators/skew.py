@@ -11,6 +11,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tilekin.session import materialize, shuffle_partitions
 
@@ -43,7 +44,8 @@ def slice_rows(rows: DataFrame, usual: int) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` and say whether they are within the session's broadcast limit."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)
+    fields = (_size_expression(f"`{field.name}`", field.dataType) for field in rows.schema)
+    size = F.expr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(fields)})")
     return (rows.agg(size).first()[0] or 0) <= limit
 
 
@@ -191,6 +193,24 @@ def _cells(left: DataFrame, right: DataFrame, on: str, sizes: SliceSizes) -> tup
     return place(left, "left", "right"), place(right, "right", "left")
 
 
+def _size_expression(value: str, kind: T.DataType) -> str:
+    """SQL for the bytes that a value takes up in a row. Fixed-width values are not even read."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return f"8L + nvl(octet_length({value}), 0)"
+    if isinstance(kind, T.StructType):
+        fields = (_size_expression(f"{value}.`{field.name}`", field.dataType) for field in kind)
+        return " + ".join(["16L", *fields])
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _size_expression(f"map_entries({value})", T.ArrayType(entry))
+    if isinstance(kind, T.ArrayType):
+        element = _size_expression("element", kind.elementType)
+        if "element" not in element:
+            return f"16L + nvl(array_size({value}), 0) * ({element})"
+        return f"16L + nvl(aggregate({value}, 0L, (total, element) -> total + {element}), 0)"
+    return "8L"
+
+
 def _slice_number(columns: Sequence[str], slices: Column) -> Column:
     """A slice chosen by the row's content, so that a retried task chooses the same one."""
     return F.pmod(F.xxhash64(*columns), slices).cast("int")

@@ -37,7 +37,7 @@ BUCKET_MEMBERS = f"""
 
 BUCKET_MEMBER_PAGES = f"""
     WITH {INDEX}
-    SELECT band, bucket, ((place - 1) // 100)::INT AS page, list(tile_id ORDER BY place) AS tile_ids
+    SELECT band, bucket, (place - 1) // 100 AS page, list(tile_id ORDER BY place) AS tile_ids
     FROM (SELECT *, row_number() OVER (PARTITION BY band, bucket ORDER BY tile_id) AS place
           FROM entries)
     GROUP BY ALL"""
