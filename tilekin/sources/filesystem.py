@@ -1,5 +1,9 @@
 """The few file operations that jobs need, on whatever file system Spark is set up to reach."""
 
+import re
+from urllib.parse import quote
+
+import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +37,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def task_storage(hadoop_uri: str) -> tuple[pafs.FileSystem, str]:
+    """The PyArrow file system and path behind a full URI, for use inside a task."""
+    return pafs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", hadoop_uri), safe="%/:@"))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,11 +3,9 @@
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +46,7 @@ def scan_archives(spark: SparkSession, folder: str, pattern: str = "*", direct:
 
 def read_file(uri: str) -> bytes:
     """The content behind a `file_uri`, for use inside a task."""
-    storage, path = _storage(uri)
+    storage, path = filesystem.task_storage(uri)
     with storage.open_input_file(path) as stream:
         return stream.read()
 
@@ -65,7 +63,7 @@ def write_archives(archives: DataFrame, folder: str) -> DataFrame:
     uri = filesystem.make_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = _storage(uri)
+        storage, root = filesystem.task_storage(uri)
         for batch in batches:
             sizes = pc.binary_length(batch["file_bytes"]).fill_null(0).to_numpy()
             for row in sizes.nonzero()[0]:
@@ -80,10 +78,6 @@ def write_archives(archives: DataFrame, folder: str) -> DataFrame:
     return materialize(archives.mapInArrow(write, archives.drop("file_bytes").schema))
 
 
-def _storage(hadoop_uri: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", hadoop_uri), safe="%/:@"))
-
-
 def _stored_name(name: str) -> str:
     if re.fullmatch(_PORTABLE_NAME, name) and name != _ENCODED_FOLDER:
         return name
