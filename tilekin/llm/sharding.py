@@ -1,8 +1,8 @@
 """Shards that are balanced in bytes, tokens and rows at once, by vector bin packing.
 
-Equal texts form a group, whose load is a vector of the three. Largest first, each group goes to the shard
-whose remaining capacity has the highest dot product with its load, among those that have room for its
-bytes (Panigrahy, Talwar, Uyeda and Wieder, 2011).
+Equal texts form a group, whose load is a vector of the three. Each group goes to the shard whose remaining
+capacity has the highest dot product with its load, among those that have room for its bytes (Panigrahy,
+Talwar, Uyeda and Wieder, 2011).
 
 To run in parallel, groups are dealt into lanes of bounded size, and each lane fills its own part of every
 shard's remaining capacity. Heavy groups are placed in earlier waves than light ones, and each wave starts
@@ -25,6 +25,7 @@ DIMENSIONS = ("size", "tokens", "rows")
 ROW_OVERHEAD_BYTES = 8
 
 _LANE_GROUPS_PER_SHARD = 128
+_SORTED_GROUPS_PER_SHARD = 8
 # A group is cut up only if it alone would overfill a shard by more than this.
 _OVERFILL = 1.1
 
@@ -55,14 +56,16 @@ def balance_shards(docs: DataFrame, shards: int, tokens: Column, **carried: Colu
     groups = materialize_as_table(_loads(rows, "group").withColumn("weight", weight))
 
     # The first wave has at most 8 groups for each shard and dimension, so it is a single lane.
-    wave = F.when(F.col("weight") > 1 / (8 * shards), 0).when(F.col("weight") * groups.count() > 4, 1).otherwise(2)
+    is_huge, is_heavy = F.col("weight") > 1 / (8 * shards), F.col("weight") * groups.count() > 4
+    wave = F.when(is_huge, 0).when(is_heavy, 1).otherwise(2)
     placed = groups.limit(0).select("*", F.lit(0).alias("shard"))
     for number, count in sorted(groups.groupBy(wave).count().collect()):
         room = np.full((shards, len(DIMENSIONS)), 1 / shards)
         for shard, *load in placed.groupBy("shard").sum(*DIMENSIONS).collect():
             room[shard] -= load / totals
         lanes = math.ceil(count / (shards * slice_rows(groups, _LANE_GROUPS_PER_SHARD))) if number else 1
-        placed = placed.union(materialize_as_table(_pack(groups.where(wave == number), room, totals, lanes)))
+        packed = _pack(groups.where(wave == number), room, totals, lanes, light=number == 2)
+        placed = placed.union(materialize_as_table(packed))
 
     assigned = skew_join(rows, placed.select("group", "shard"), "group")
     ranked = rank_within(assigned, "shard", ["group", "doc_id"], "slot")
@@ -80,29 +83,41 @@ def pack_greedily(loads: np.ndarray, room: np.ndarray) -> np.ndarray:
 
 
 def _loads(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.groupBy(*by).agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows"))
+    return rows.groupBy(*by).agg(
+        F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")
+    )
 
 
 def _cut_oversized(rows: DataFrame, shards: int, capacity: float) -> DataFrame:
     """Make several groups of each that no shard can hold. There are fewer of those than shards."""
     oversized = _loads(rows, "group").where((F.col("size") > _OVERFILL * capacity) & (F.col("rows") > shards))
-    pieces = materialize_as_table(oversized.select("group", F.ceil(2 * F.col("size") / capacity).alias("pieces")))
+    pieces = materialize_as_table(
+        oversized.select("group", F.ceil(2 * F.col("size") / capacity).alias("pieces"))
+    )
     piece = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("string").cast("binary")
     cut = rows.join(F.broadcast(pieces), "group", "left")
     return cut.withColumn("group", F.coalesce(F.concat("group", piece), "group")).drop("pieces")
 
 
-def _pack(groups: DataFrame, room: np.ndarray, totals: np.ndarray, lanes: int) -> DataFrame:
-    """Add each group's `shard`. A lane may fill the shards in proportion to the `room` left in them."""
+def _pack(groups: DataFrame, room: np.ndarray, totals: np.ndarray, lanes: int, light: bool) -> DataFrame:
+    """Add each group's `shard`. A lane may fill the shards in proportion to the `room` left in them.
+
+    Heavy groups go largest first. `light` ones come in mixed order, so that a shard which is short of rows
+    meets small groups while it still has room for their bytes; only the last few are sorted.
+    """
     shares = np.maximum(room, 1e-12)
     shares /= shares.sum(axis=0)
 
     def pack(key: tuple, lane: pa.Table) -> pa.Table:
-        lane = lane.drop_columns("lane").sort_by([("weight", "descending"), ("size", "descending"), ("group", "ascending")])
+        lane = lane.drop_columns("lane").sort_by("group")
+        mixed = max(len(lane) - _SORTED_GROUPS_PER_SHARD * len(shares), len(lane) // 2) if light else 0
+        last = lane[mixed:].sort_by([("weight", "descending"), ("size", "descending")])
+        lane = pa.concat_tables([lane[:mixed], last])
         loads = np.column_stack([lane[name].to_numpy() for name in DIMENSIONS]) / totals
         # Ties go to the first shard in line, so each lane lines the shards up differently.
         line = np.random.default_rng(key[0].as_py()).permutation(len(shares)).astype(np.int32)
-        return lane.append_column("shard", pa.array(line[pack_greedily(loads, shares[line] * loads.sum(axis=0))]))
+        chosen = line[pack_greedily(loads, shares[line] * loads.sum(axis=0))]
+        return lane.append_column("shard", pa.array(chosen))
 
     dealt = groups.withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(lanes)))
     return dealt.groupBy("lane").applyInArrow(pack, f"{groups.schema.toDDL()}, shard int")
