@@ -60,5 +60,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     folder, docs = output_folder(spark, output), read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         table = f"{folder}/{name}"
-        docs = read_output(spark, table) if versions(spark, table) else publish(stage(spark, docs, sf_dir), table)
+        if not versions(spark, table):
+            publish(stage(spark, docs, sf_dir), table)
+        docs = read_output(spark, table)
     return docs

@@ -118,7 +118,8 @@ def _name(
     routed, ranges = items.withColumn("route", _route(content)), ["route"]
     if hot is not None:
         salt = F.pmod(F.xxhash64("doc_id", "position"), F.col("salts"))
-        routed, ranges = routed.join(F.broadcast(hot), "route", "left").withColumn("salt", salt), [*ranges, "salt"]
+        routed = routed.join(F.broadcast(hot), "route", "left").withColumn("salt", salt)
+        ranges.append("salt")
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     runs = (
         routed.repartitionByRange(*ranges)

@@ -176,8 +176,8 @@ def _likely_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> Da
         return pa.concat_batches(parts)
 
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    schema = "key struct<doc_id: bigint, variant: bigint>, window bigint, position bigint, values array<bigint>"
-    return map_texts(texts, scan, schema)
+    key = texts.select("key").schema.toDDL()
+    return map_texts(texts, scan, f"{key}, window bigint, position bigint, values array<bigint>")
 
 
 def _beside(rows: pa.RecordBatch, columns: dict) -> pa.RecordBatch:

@@ -24,7 +24,9 @@ GIVEN_NAMES = {
         josé joseph juan luis michael mohammed paul peter pierre richard robert thomas william
     """.split(),
     ("CYRILLIC", "female"): "анна екатерина елена ирина мария наталья ольга светлана татьяна юлия".split(),
-    ("CYRILLIC", "male"): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей".split(),
+    ("CYRILLIC", "male"): """
+        александр алексей андрей владимир дмитрий иван михаил николай павел сергей
+    """.split(),
     ("GREEK", "female"): "αικατερίνη βασιλική γεωργία ελένη μαρία σοφία".split(),
     ("GREEK", "male"): "γιάννης γιώργος δημήτρης κώστας νίκος χρήστος".split(),
 }
@@ -59,7 +61,10 @@ _IDENTIFIERS = {
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "ipv4": r"(?<!\w|\d\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.\d)",
     "ipv6": r"(?<![\w:])[0-9A-Fa-f]{4}(?::{1,2}[0-9A-Fa-f]{1,4}){2,7}(?![\w:])",
-    "card": rf"{_NOT_IN_NUMBER}[2-6][0-9]{{3}}(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}}){_NUMBER_END}",
+    "card": (
+        rf"{_NOT_IN_NUMBER}[2-6][0-9]{{3}}"
+        rf"(?:[0-9]{{9,15}}|(?:[ -][0-9]{{4}}){{3}}|[ -][0-9]{{6}}[ -][0-9]{{4,5}}){_NUMBER_END}"
+    ),
     "ssn": rf"{_NOT_IN_NUMBER}(?!000|666|9)[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_NUMBER_END}",
     "phone": (
         rf"{_NOT_IN_NUMBER}(?:(?:\+?1[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[.-])[0-9]{{3}}[ .-][0-9]{{4}}"

@@ -32,7 +32,11 @@ _KEYS = {
 _KEY_STEPS = ((0, 1), (0, -1), (1, 0), (1, -1), (-1, 0), (-1, 1))
 
 _YEAR, _MONTH, _DAY = "(?:19|20)[0-9]{2}", "(?:1[0-2]|0?[1-9])", "(?:3[01]|[12][0-9]|0?[1-9])"
-_DATE_ORDERS = ((_YEAR, _MONTH, _DAY), (_DAY, _MONTH, f"(?:{_YEAR}|[0-9]{{2}})"), (_MONTH, _DAY, f"(?:{_YEAR}|[0-9]{{2}})"))
+_DATE_ORDERS = (
+    (_YEAR, _MONTH, _DAY),
+    (_DAY, _MONTH, f"(?:{_YEAR}|[0-9]{{2}})"),
+    (_MONTH, _DAY, f"(?:{_YEAR}|[0-9]{{2}})"),
+)
 _DATES = [
     *((re.compile(rf"(?=({a}([-./_]?){b}\2{c}))"), math.log2(365 * 100)) for a, b, c in _DATE_ORDERS),
     (re.compile(f"(?=({_YEAR}))"), math.log2(100)),
@@ -89,8 +93,7 @@ class Guesser:
     def segments(self, value: str) -> Iterator[Segment]:
         """Every segment that a segmentation may use."""
         for start, character in enumerate(value):
-            choices = 10 if character.isdigit() else 26 if character.islower() else 4 if character in "-_. " else 52
-            yield Segment("brute", start, start + 1, math.log2(choices))
+            yield Segment("brute", start, start + 1, _character_bits(character))
         for found in (self._words(value), _dates(value), self._repeats(value), _walks(value)):
             for segment in found:
                 yield segment._replace(bits=segment.bits + _PATTERN_CHOICE_BITS)
@@ -110,7 +113,16 @@ class Guesser:
 
     def _repeats(self, value: str) -> Iterator[Segment]:
         for match in _REPEAT.finditer(value):
-            yield Segment("repeat", *match.span(), self.bits(match[1]) + math.log2(len(match[0]) / len(match[1])))
+            yield Segment(
+                "repeat", *match.span(), self.bits(match[1]) + math.log2(len(match[0]) / len(match[1]))
+            )
+
+
+def _character_bits(character: str) -> float:
+    """The cost of trying all characters of one kind: separators, digits, small letters or the rest."""
+    if character in "-_. ":
+        return math.log2(4)
+    return math.log2(10 if character.isdigit() else 26 if character.islower() else 52)
 
 
 def _capital_bits(word: str) -> int:

@@ -33,7 +33,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -53,7 +55,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir, "documents")
     digests = identified_texts(docs).select("doc_id", F.sha2("text", 256).alias("text_sha256"))
     found = block_naming.exact_duplicates(docs).join(digests, "doc_id")
-    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256", "identity")
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     records, gaps = warc.split_salvage(materialize_as_table(entries))
     publish(gaps, f"{folder}/gaps")
     resolved = warc.resolve_revisits(records, list(measures))
-    return resolved.select("page_id", *measures, "record_type", "refers_to", "url")
+    return resolved.select("page_id", *measures, "record_type", "refers_to")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,14 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, tokens = read_corpus(spark, data_dir, "documents"), Tokenizer.load().token_count()
     placed = sharding.balance_shards(docs, SHARDS, tokens, text_crc32=F.crc32(whole_text()))
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "tokens"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+        "tokens",
     )
 
 
@@ -120,7 +129,9 @@ def token_totals(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def padded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan training batches of 65,536 tokens over all documents, in the 16 buckets that pad least."""
-    return length_buckets.pack_batches(read_corpus(spark, data_dir, "documents"), Tokenizer.load().token_count())
+    return length_buckets.pack_batches(
+        read_corpus(spark, data_dir, "documents"), Tokenizer.load().token_count()
+    )
 
 
 def quality_ranker(docs: DataFrame, labels: DataFrame) -> quality.Ranker:

@@ -99,7 +99,9 @@ def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:
         padded = improved
         starts_by_round.append(starts)
 
-    ends = itertools.accumulate(reversed(starts_by_round), lambda end, starts: starts[end], initial=len(lengths))
+    ends = itertools.accumulate(
+        reversed(starts_by_round), lambda end, starts: starts[end], initial=len(lengths)
+    )
     return sorted(lengths[end - 1] for end in ends if end)
 
 

@@ -85,11 +85,15 @@ def _prepare(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     sets = materialize_as_table(_describe_sets(texts, similarity))
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("members"))
-    classed = skew_join(filled.select("digest", "doc_id"), materialize_as_table(classes.where("members > 1")), "digest")
+    classed = skew_join(
+        filled.select("digest", "doc_id"), materialize_as_table(classes.where("members > 1")), "digest"
+    )
     copies = materialize_as_table(classed.where("doc_id != class_id").select("doc_id", "class_id"))
 
     passed = materialize_as_table(_screen(texts, filled.join(copies, "doc_id", "anti"), similarity))
-    remaining = materialize_as_table(texts.join(broadcast_if_small(passed), "doc_id", "semi").hint("rebalance"))
+    remaining = materialize_as_table(
+        texts.join(broadcast_if_small(passed), "doc_id", "semi").hint("rebalance")
+    )
     return sets, copies, remaining, _candidates(remaining, similarity)
 
 
@@ -105,8 +109,8 @@ def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
             }
         )
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, bands array<struct<band: bigint, allowed: bigint>>"
-    return map_texts(texts, describe, schema)
+    bands = "bands array<struct<band: bigint, allowed: bigint>>"
+    return map_texts(texts, describe, f"doc_id bigint, n_shingles bigint, digest binary, {bands}")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, slack: float) -> DataFrame:
@@ -128,7 +132,9 @@ def _sketches(texts: DataFrame, similarity: Similarity, slack: float) -> DataFra
             }
         )
 
-    return map_texts(texts, sketch, "doc_id bigint, n_shingles bigint, band bigint, allowed bigint, keys array<bigint>")
+    return map_texts(
+        texts, sketch, "doc_id bigint, n_shingles bigint, band bigint, allowed bigint, keys array<bigint>"
+    )
 
 
 def _screen(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -146,14 +152,17 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     A key's `hub` is its most typical document, the one with the fewest blocks of its own. Keys with the
     same hub are verified together, so a document is sent to a few hubs and not to each of its keys.
     """
-    sketches = materialize_as_table(_sketches(texts, similarity, _JOIN_SLACK).withColumn("blocks", F.size("keys")))
+    sketches = materialize_as_table(
+        _sketches(texts, similarity, _JOIN_SLACK).withColumn("blocks", F.size("keys"))
+    )
     entries = sketches.select("doc_id", F.explode("keys").alias("key"))
     shared = materialize_as_table(entries.groupBy("key").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("shared")
     held = skew_join(entries, shared, "key").groupBy("doc_id", _band()).agg(rarest_first)
 
     # A document's own blocks are its rarest, so they use up that much of its d + 1.
-    visits = held.join(sketches.drop("keys"), ["doc_id", "band"]).withColumn("own", F.expr("blocks - size(shared)"))
+    visits = held.join(sketches.drop("keys"), ["doc_id", "band"])
+    visits = visits.withColumn("own", F.expr("blocks - size(shared)"))
     rarest = materialize_as_table(
         visits.selectExpr(
             "doc_id",
@@ -162,7 +171,9 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "explode(slice(shared, 1, int(greatest(allowed + 1 - own, 0)))) AS key",
         )
     )
-    hubs = rarest.groupBy("key").agg(F.min(F.struct("own", "doc_id")).alias("best"), F.count("*").alias("members"))
+    hubs = rarest.groupBy("key").agg(
+        F.min(F.struct("own", "doc_id")).alias("best"), F.count("*").alias("members")
+    )
     hubs = hubs.where("members > 1").selectExpr("key", "best.doc_id AS hub", "best.own AS hub_own")
     return materialize_as_table(skew_join(rarest.drop("own"), materialize_as_table(hubs), "key"))
 
@@ -207,7 +218,9 @@ def _exhaustive_cells(members: DataFrame) -> DataFrame:
     sliced = (
         skew_join(members, materialize_as_table(groups), "hub")
         .withColumn("slice", F.when(is_inner, outer + _slice_of(inner)).otherwise(_slice_of(outer)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)))
+        .withColumn(
+            "other", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1))
+        )
         .where("slice != other")
     )
     cell = F.least("slice", "other") * (outer + inner) + F.greatest("slice", "other")

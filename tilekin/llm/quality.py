@@ -74,10 +74,8 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int = MA
     """
     agreed = labels.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     known = agreed.join(docs.select("doc_id"), "doc_id", "semi")
-    worse, better = (
-        known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples).toArrow()["doc_id"].to_numpy()
-        for label in (0, 1)
-    )
+    drawn = (known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1))
+    worse, better = (rows.limit(max_examples).toArrow()["doc_id"].to_numpy() for rows in drawn)
     if not len(worse) or not len(better):
         return Ranker(np.zeros(FEATURES))
     ids = np.union1d(better, worse)
@@ -147,8 +145,9 @@ def text_features(texts: list[str]) -> np.ndarray:
     said_before = order[1:][triples[order[1:]] == triples[order[:-1]]]
 
     character_owners = np.repeat(np.arange(len(texts)), lengths)
+    character_kinds = characters.each(_character_kind, np.uint8)
     parts = [
-        np.sqrt(shares(character_owners, characters.each(_character_kind, np.uint8), _CHARACTER_KINDS, lengths + 40)),
+        np.sqrt(shares(character_owners, character_kinds, _CHARACTER_KINDS, lengths + 40)),
         shares(owners, np.minimum(words.ends - words.starts, _LONGEST_WORD) - 1, _LONGEST_WORD, totals),
         shares(owners, (words.hashes % np.uint64(_WORD_BUCKETS)).astype(np.intp), _WORD_BUCKETS, totals),
         shares(owners[1:][in_text[1:] == in_text[:-1]], 0, 1, totals),
@@ -168,7 +167,8 @@ def _features_of(docs: DataFrame, ids: np.ndarray) -> np.ndarray:
     wanted = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(ids, pa.int64())}))
     sample = docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id", "semi")
     described = sample.select(
-        "doc_id", text_column(lambda texts: matrix_to_lists(text_features(texts)), "array<float>").alias("features")
+        "doc_id",
+        text_column(lambda texts: matrix_to_lists(text_features(texts)), "array<float>").alias("features"),
     )
     table = described.groupBy("doc_id").agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
     return table["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
@@ -178,7 +178,8 @@ def _fit(differences: np.ndarray) -> np.ndarray:
     """Minimise the summed log(1 + exp(-difference . weights)) plus a ridge, by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
-        return sum(np.logaddexp(0, -block @ weights).sum() for block in blocks) + _RIDGE / 2 * weights @ weights
+        misfit = sum(np.logaddexp(0, -block @ weights).sum() for block in blocks)
+        return misfit + _RIDGE / 2 * weights @ weights
 
     blocks, weights = np.array_split(differences, len(differences) // 4096 + 1), np.zeros(FEATURES)
     while True:

@@ -111,8 +111,11 @@ def _name(dice: _Dice, kind: str, value: str, gender: str | None, attempt: int)
         ending = GIVEN_NAME_ENDINGS.get(script, {}).get(gender, "")
     else:
         ending = dice.pick(consonants) + next((end for end in FAMILY_NAME_ENDINGS if value.endswith(end)), "")
-    syllables = range(2 + attempt // 3)
-    return "-".join("".join(dice.pick(consonants) + dice.pick(vowels) for _ in syllables) for _ in value.split("-")) + ending
+
+    def stem() -> str:
+        return "".join(dice.pick(consonants) + dice.pick(vowels) for _ in range(2 + attempt // 3))
+
+    return "-".join(stem() for _ in value.split("-")) + ending
 
 
 def _letters_like(word: str) -> tuple[Sequence[str], Sequence[str]]:
@@ -122,5 +125,7 @@ def _letters_like(word: str) -> tuple[Sequence[str], Sequence[str]]:
         return LETTERS[script]
     first = ord(word.lower()[0])
     nearby = (chr(code) for code in range(max(first - 32, 0), first + 32))
-    letters = [sign for sign in nearby if sign.isalpha() and sign == sign.lower() and script_of(sign) == script]
+    letters = [
+        sign for sign in nearby if sign.isalpha() and sign == sign.lower() and script_of(sign) == script
+    ]
     return letters or LETTERS["LATIN"][0], letters or LETTERS["LATIN"][1]

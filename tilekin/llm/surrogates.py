@@ -20,7 +20,9 @@ from tilekin.llm.stand_ins import draw, render
 from tilekin.operators.skew import broadcast_if_small, skew_join
 from tilekin.session import materialize_as_table
 
-_MENTION_SCHEMA = pa.schema({"row": pa.int64(), "kind": pa.string(), "value": pa.string(), "gender": pa.string()})
+_MENTION_SCHEMA = pa.schema(
+    {"row": pa.int64(), "kind": pa.string(), "value": pa.string(), "gender": pa.string()}
+)
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -38,23 +40,30 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     row = F.xxhash64("doc_id", "text")
     texts = docs.select(row.alias("row"), whole_text().alias("text"))
     mentions = map_texts(texts, _entities_of_rows, "row bigint, kind string, value string, gender string")
-    mentions = materialize_as_table(mentions.select("row", F.struct("kind", "value").alias("entity"), "gender"))
+    mentions = materialize_as_table(
+        mentions.select("row", F.struct("kind", "value").alias("entity"), "gender")
+    )
     if key is None:
-        rows = mentions.select("row").distinct()
-        key = repr(tuple(rows.agg(*(F.bit_xor(F.xxhash64("row", F.lit(n))) for n in range(4))).first())).encode()
+        digests = (F.bit_xor(F.xxhash64("row", F.lit(part))) for part in range(4))
+        key = repr(tuple(mentions.select("row").distinct().agg(*digests).first())).encode()
 
     chosen = assign_surrogates(mentions.groupBy("entity").agg(F.min("gender").alias("gender")), key)
     replacement = F.struct("entity.kind", "entity.value", "surrogate")
     name, result = spare_name(docs, "replacements"), spare_name(docs, "rewritten")
-    by_row = skew_join(mentions, chosen, "entity").groupBy("row").agg(F.collect_set(replacement).alias("list"))
+    replaced = skew_join(mentions, chosen, "entity")
+    by_row = replaced.groupBy("row").agg(F.collect_set(replacement).alias("list"))
     by_row = broadcast_if_small(materialize_as_table(by_row.select(F.struct("row", "list").alias(name))))
 
     returns = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
-    rewritten = F.arrow_udf(_rewrite, returns)(F.when(F.col(name).isNotNull(), whole_text()), F.col(name)["list"])
+    rewritten = F.arrow_udf(_rewrite, returns)(
+        F.when(F.col(name).isNotNull(), whole_text()), F.col(name)["list"]
+    )
     return (
         docs.join(by_row, row == F.col(name)["row"], "left")
         .withColumn(result, rewritten)
-        .withColumns({"text": F.coalesce(F.col(result)["text"], "text"), "surrogates": F.col(result)["spans"]})
+        .withColumns(
+            {"text": F.coalesce(F.col(result)["text"], "text"), "surrogates": F.col(result)["spans"]}
+        )
         .drop(name, result)
     )
 
@@ -76,9 +85,13 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     for attempt in itertools.count():
         if waiting.isEmpty():
             return chosen
-        drawn = waiting.withColumn("surrogate", F.arrow_udf(candidates, "string")("entity", "gender", F.lit(attempt)))
+        drawn = waiting.withColumn(
+            "surrogate", F.arrow_udf(candidates, "string")("entity", "gender", F.lit(attempt))
+        )
         claims = drawn.groupBy("surrogate").agg(F.min("entity").alias("entity"))
-        granted = materialize_as_table(claims.join(real.union(chosen.select("surrogate")), "surrogate", "anti"))
+        granted = materialize_as_table(
+            claims.join(real.union(chosen.select("surrogate")), "surrogate", "anti")
+        )
         chosen = chosen.unionByName(granted)
         waiting = materialize_as_table(waiting.join(granted, "entity", "anti"))
 
@@ -86,7 +99,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 def _mentions(texts: list[str]) -> Iterator[tuple[int, list[Mention]]]:
     """The mentions of those texts that may have any, by index."""
     column = pa.array(texts, pa.large_string())
-    identifiers, names = (np.asarray(pc.match_substring_regex(column, hint)) for hint in (IDENTIFIER_HINT, NAME_HINT))
+    identifiers, names = (
+        np.asarray(pc.match_substring_regex(column, hint)) for hint in (IDENTIFIER_HINT, NAME_HINT)
+    )
     for index in np.flatnonzero(identifiers | names).tolist():
         yield index, find_mentions(texts[index], identifiers[index], names[index])
 
@@ -110,4 +125,6 @@ def _rewrite(texts: pa.Array, replacements: pa.Array) -> pa.Array:
                 spans[row].append((kind, length - len(parts[-1]), length))
                 read = end
             rewritten[row] = "".join([*parts, text[read:]])
-    return pa.StructArray.from_arrays([pa.array(rewritten, pa.string()), pa.array(spans, _SPANS_TYPE)], ["text", "spans"])
+    return pa.StructArray.from_arrays(
+        [pa.array(rewritten, pa.string()), pa.array(spans, _SPANS_TYPE)], ["text", "spans"]
+    )

@@ -69,7 +69,9 @@ class Template(NamedTuple):
                 hashes[vague] = window_hashes(self.values, width)[firsts[vague]]
             readings.append(hashes)
         differs = readings[0] != readings[1]
-        return Windows(np.concatenate([readings[0], readings[1][differs]]), np.concatenate([firsts, firsts[differs]]))
+        return Windows(
+            np.concatenate([readings[0], readings[1][differs]]), np.concatenate([firsts, firsts[differs]])
+        )
 
 
 class Canonicaliser:

@@ -54,7 +54,9 @@ class TokenLedger(NamedTuple):
     spark: SparkSession
     folder: str
 
-    def commit(self, batch_id: str | int, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
+    def commit(
+        self, batch_id: str | int, counts: DataFrame | None = None, deleted: DataFrame | None = None
+    ) -> bool:
         """Apply a batch exactly once; return False if it had been applied before.
 
         `deleted` has the `doc_id`s to withdraw under all tokenizers; unknown ids change nothing. Then each
@@ -102,14 +104,18 @@ class TokenLedger(NamedTuple):
             last = batch.groupBy("doc_id").agg(F.max_by(F.struct("*"), "change_id").alias("change"))
             latest = materialize_as_table(last.select("change.*"))
             counts = count_tokens(latest.where("is_delete IS NOT TRUE"), *tokenizers)
-            self._replace(spark=batch.sparkSession).commit(f"stream-{batch_id}", counts, latest.where("is_delete"))
+            self._replace(spark=batch.sparkSession).commit(
+                f"stream-{batch_id}", counts, latest.where("is_delete")
+            )
 
         return changes.writeStream.foreachBatch(commit).option("checkpointLocation", f"{self.folder}/stream")
 
     def _commits(self) -> dict[str, str]:
         """The folder of each finished commit by the digest of its batch id, oldest first."""
         names = sorted(name for name in filesystem.child_names(self.spark, self.folder) if name[0].isdigit())
-        finished = (name for name in names if filesystem.exists(self.spark, f"{self.folder}/{name}/totals/_SUCCESS"))
+        finished = (
+            name for name in names if filesystem.exists(self.spark, f"{self.folder}/{name}/totals/_SUCCESS")
+        )
         return {name.split("-")[1]: f"{self.folder}/{name}" for name in finished}
 
     def _read(self, schema: str, folders: list[str]) -> DataFrame:
@@ -122,7 +128,10 @@ def _one_entry_each(counts: DataFrame) -> DataFrame:
     # Rows without an id are grouped by source and language instead, and added up.
     nameless = F.when(F.isnull("doc_id"), F.struct("source", "lang")).alias("nameless")
     grouped = entries.groupBy("doc_id", "tokenizer", nameless).agg(
-        greatest, F.count("*").alias("rows"), F.sum("n_tokens").alias("tokens"), F.sum("n_bytes").alias("bytes")
+        greatest,
+        F.count("*").alias("rows"),
+        F.sum("n_tokens").alias("tokens"),
+        F.sum("n_bytes").alias("bytes"),
     )
     return grouped.selectExpr(
         "doc_id",

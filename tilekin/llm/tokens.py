@@ -64,7 +64,9 @@ class Tokenizer(NamedTuple):
         if self.file_name.endswith(".tiktoken"):
             lines = map(bytes.split, self.content.splitlines())
             ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-            encoding = tiktoken.Encoding(self.file_name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            encoding = tiktoken.Encoding(
+                self.file_name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
             return _by_distinct_pieces(_text_by_text(encoding.encode_ordinary))
         if self.file_name.endswith(".json"):
             model = tokenizers.Tokenizer.from_buffer(self.content)

@@ -83,15 +83,21 @@ def write_warc(
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     payloads = pages.select(
-        F.col("page_id").cast("bigint"), F.col("url").cast("string").cast("binary"), whole_text("html").cast("binary").alias("payload")
+        F.col("page_id").cast("bigint"),
+        F.col("url").cast("string").cast("binary"),
+        whole_text("html").cast("binary").alias("payload"),
     )
     may_revisit = F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes)
     payloads = payloads.withColumn("content", F.when(may_revisit, F.unhex(F.sha2("payload", 256))))
-    groups = payloads.groupBy("content").agg(F.max("page_id").alias("response_id"), F.count("*").alias("pages"))
+    groups = payloads.groupBy("content").agg(
+        F.max("page_id").alias("response_id"), F.count("*").alias("pages")
+    )
     repeated = materialize_as_table(groups.where("pages > 1").drop("pages"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for part in pa.table(batch).to_batches(256) for row in part.to_pylist())
+        rows = (
+            row for batch in batches for part in pa.table(batch).to_batches(256) for row in part.to_pylist()
+        )
         records = (_page_record(row, stamp, compress) for row in rows)
         first = next(records, None)
         if first is None:
@@ -126,16 +132,20 @@ def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECO
                         rows.append({"archive": archive, **found._asdict()})
                     else:
                         fields = {column: found.fields.get(name) for column, name in _FIELD_COLUMNS.items()}
-                        rows.append({"archive": archive, "start": found.start, "payload": found.payload, **fields})
+                        rows.append(
+                            {"archive": archive, "start": found.start, "payload": found.payload, **fields}
+                        )
                         size += len(found.block)
                     if size + 1024 * len(rows) >= _BUFFER_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
 
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    entries = files.load(folder).select("_metadata.file_path").mapInArrow(read, from_arrow_schema(_ENTRY_SCHEMA))
-    return entries.withColumns({"page_id": F.col("page_id").try_cast("bigint"), "date": F.try_to_timestamp("date")})
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
+    entries = files.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(_ENTRY_SCHEMA))
+    return entries.withColumns(
+        {"page_id": F.col("page_id").try_cast("bigint"), "date": F.try_to_timestamp("date")}
+    )
 
 
 def split_salvage(entries: DataFrame) -> Salvage:
@@ -153,7 +163,9 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     wanted = revisits.select(F.col("refers_to_record").alias("record_id")).distinct()
     responses = records.where("record_type != 'revisit'")
     originals = responses.join(wanted, "record_id", "semi").dropDuplicates(["record_id"])
-    originals = originals.select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *columns)
+    originals = originals.select(
+        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *columns
+    )
     resolved = skew_join(revisits.drop(*columns), materialize_as_table(originals), "refers_to_record", "left")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
