@@ -10,20 +10,35 @@ from pyspark.sql import functions as F
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+_STEP_ROWS = 1024
+
 
 def column_function(return_type: str) -> Callable:
-    """Turn a function of Arrow arrays into a function of columns that works in any session."""
+    """Turn a function of Arrow arrays into a function of columns that works in any session.
+
+    It sees a bounded number of rows at a time, however large the session makes its Arrow batches.
+    """
 
     def decorate(function: Callable[..., pa.Array]) -> Callable[..., Column]:
+        @functools.wraps(function)
+        def in_steps(*arrays: pa.Array) -> pa.Array:
+            starts = range(0, len(arrays[0]), _STEP_ROWS)
+            return pa.concat_arrays([function(*(a.slice(at, _STEP_ROWS) for a in arrays)) for at in starts])
+
         @functools.wraps(function)
         def apply(*columns: Column | str) -> Column:
-            return F.arrow_udf(function, return_type)(*columns)
+            return F.arrow_udf(in_steps, return_type)(*columns)
 
         return apply
 
     return decorate
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that stay small when their vectors are unpacked."""
+    return (batch.slice(at, _STEP_ROWS) for batch in batches for at in range(0, batch.num_rows, _STEP_ROWS))
+
+
 def lists_to_matrix(column: ArrowColumn) -> np.ndarray:
     """One matrix row per list."""
     return _contiguous(column).flatten().to_numpy().reshape(len(column), -1)

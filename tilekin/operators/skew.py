@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tilekin.functions.arrow import small_batches
 from tilekin.session import materialize, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tilekin.broadcastMaxBytes"
@@ -21,6 +22,7 @@ SLICE_LIMIT_SETTING = "spark.tilekin.maxSliceRows"
 _BROADCAST_LIMIT = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 32
 _MAX_SALTS = 1024
+_LEAST_SALTED_ROWS = 64
 
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
@@ -85,6 +87,36 @@ def salted_join(rows: DataFrame, few: DataFrame, on: str, how: str = "inner") ->
     return salted.join(copies, [on, "_salt"], how).drop("_salt")
 
 
+def hot_key_salts(counts: DataFrame, key: str) -> DataFrame | None:
+    """How many `salts` the keys with the highest `count` need, or None if no key needs any.
+
+    There are at most two such keys for each partition, so they can always be broadcast, and every other
+    key holds less than half a partition's share of the rows.
+    """
+    partitions = shuffle_partitions(counts.sparkSession)
+    frequent = counts.select(key, "count").where(F.col("count") > _LEAST_SALTED_ROWS)
+    hot = materialize(frequent.orderBy(F.desc("count"), key).limit(2 * partitions))
+    total = hot.agg(F.sum("count")).first()[0]
+    if total is None:
+        return None
+    rows_per_salt = max(_LEAST_SALTED_ROWS, total // (4 * partitions))
+    return hot.select(key, F.ceil(F.col("count") / rows_per_salt).cast("int").alias("salts"))
+
+
+def join_counted(rows: DataFrame, counts: DataFrame, on: str) -> DataFrame:
+    """Join `rows` to a stored table with one row per key and the key's `count` in `rows`, salting hot keys.
+
+    Unlike `skew_join` this reads `rows` once, and suits tables that are about as large as they are.
+    """
+    hot = hot_key_salts(counts, on)
+    if hot is None:
+        return rows.join(counts, on)
+    left, right = (side.join(F.broadcast(hot), on, "left").fillna({"salts": 1}) for side in (rows, counts))
+    left = left.withColumn("_salt", _slice_number(rows.columns, F.col("salts"))).drop("salts")
+    right = right.withColumn("_salt", _every_slice(F.col("salts"))).drop("salts")
+    return left.join(right, [on, "_salt"]).drop("_salt")
+
+
 def shard_groups(rows: DataFrame, by: str, shard_rows: int) -> tuple[DataFrame, int]:
     """Add a `shard` number that cuts large groups into pieces; also return the most pieces."""
     shards = F.ceil(F.count("*") / slice_rows(rows, shard_rows)).cast("int").alias("_shards")
@@ -142,7 +174,7 @@ def scan_for_probes(tiles: DataFrame, probes: DataFrame, compare: Comparison, sc
         return compare_blocks(blocks, compare, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             for probe_batch in block.to_batches():
                 if probe_batch.num_rows:
                     yield from compare(batch, probe_batch)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilekin.functions.arrow import small_batches
 from tilekin.operators.skew import slice_rows
 
 _FAN_IN = 64
@@ -42,10 +43,11 @@ def merge(
     by: Sequence[str],
     shards: int,
     combine: Callable[[Iterator[np.ndarray]], np.ndarray] = add,
+    fan_in: int = _FAN_IN,
 ) -> DataFrame:
     """Reduce each group's summaries, numbered by `shard` below `shards`, to one.
 
-    No task takes more than a fixed number of summaries, however many shards there are.
+    No task takes more than `fan_in` summaries, however many shards there are.
     """
     key = [*by, "shard"]
 
@@ -54,7 +56,7 @@ def merge(
         return group.select(key).slice(0, 1).append_column("summary", [[encode(merged)]])
 
     partials = partials.select(*key, "summary")
-    fan_in = max(2, slice_rows(partials, _FAN_IN))
+    fan_in = max(2, slice_rows(partials, min(fan_in, _FAN_IN)))
     while shards > 1:
         shards = math.ceil(shards / fan_in)
         regrouped = partials.withColumn("shard", F.col("shard") % shards)
@@ -66,7 +68,7 @@ def sum_over_rows(rows: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndar
     """The sum of `summarize` over all batches of a stored, non-empty table."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(summarize, batches))
+        total = sum(map(summarize, small_batches(batches)))
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"summary": [encode(total)]})
 
