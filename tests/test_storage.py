@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tilekin import session
+from tilekin.jobs import JOBS
 from tilekin.operators import deliveries
 from tilekin.sources import folders, outputs
 
@@ -21,6 +22,24 @@ def test_settings_of_the_session_owner_are_kept(spark):
     assert own.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
 
 
+@pytest.mark.parametrize("job", ["archive_tiles", "pixel_block_means", "stream_repeated_tiles"])
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, tiny_dir, job):
+    own = spark.newSession()
+    before = own.conf.getAll
+    assert JOBS[job](own, tiny_dir).sparkSession is own and own.conf.getAll == before
+
+
+def test_only_wide_scans_use_their_own_settings(spark, tmp_path):
+    spark.range(100).coalesce(1).write.parquet(f"{tmp_path}/rows")
+
+    def read(copy):
+        copy.conf.set("spark.sql.files.maxPartitionBytes", "100")
+        return copy.read.parquet(f"{tmp_path}/rows")
+
+    assert session.scan_wide(spark, read).rdd.getNumPartitions() > 1
+    assert spark.read.parquet(f"{tmp_path}/rows").rdd.getNumPartitions() == 1
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     own = spark.newSession()
     own.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,13 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-SETTINGS = {
-    # A row holds a whole image or thousands of features, so batches need far fewer rows.
+# Settings for scans of tables whose rows hold a whole image or thousands of features.
+WIDE_SCAN_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "32",
+    "spark.sql.files.openCostInBytes": "16k",
+}
+
+SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "64",
@@ -42,13 +47,24 @@ def build_session(name: str = "tilekin") -> SparkSession:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS` to a session, leaving alone whatever its owner has set."""
+    """Apply `SETTINGS` to a session, leaving alone whatever its owner has set. No job does this itself."""
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if _is_local(spark) else max(3 * cores, 200)
-    for key, value in {**SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return _with_defaults(spark, {**SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
+
+
+def session_copy(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
+    """A copy of a session with further `defaults`, so that the original keeps its settings."""
+    return _with_defaults(SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession()), defaults)
+
+
+def scan_wide(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """What `read` gives, scanned under `WIDE_SCAN_SETTINGS` but otherwise part of `spark`.
+
+    A scan keeps the settings of the session that made it, and a union belongs to that of its left side.
+    """
+    rows = read(session_copy(spark, WIDE_SCAN_SETTINGS))
+    return spark.read.schema(rows.schema).parquet().limit(0).union(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -92,5 +108,12 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _with_defaults(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

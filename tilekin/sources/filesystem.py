@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on whatever file system Spark is set up to reach."""
 
+import itertools
 import re
 from urllib.parse import quote
 
@@ -21,6 +22,28 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def leaves(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all files and empty folders below a folder, whatever their names.
+
+    Each level is fetched from the JVM as one string, because a call for every file would take too long.
+    """
+    hadoop, scala, paths = spark._jvm.org.apache.hadoop, spark._jvm.scala, []
+    for depth in itertools.count(1):
+        filesystem, pattern = _locate(spark, folder + "/*" * depth)
+        level = hadoop.fs.FileUtil.stat2Paths(filesystem.globStatus(pattern))
+        if not level:
+            return sorted(set(paths).difference(path.rpartition("/")[0] for path in paths))
+        listed = scala.jdk.javaapi.CollectionConverters.asJava(scala.Predef.genericWrapArray(level))
+        paths += hadoop.util.StringUtils.join("\0", listed).split("\0")
+
+
+def file_facts(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's size and its modification time in milliseconds; None for a folder."""
+    filesystem, location = _locate(spark, path)
+    status = filesystem.getFileStatus(location)
+    return (status.getLen(), status.getModificationTime()) if status.isFile() else None
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder and return its full URI, which means the same on every machine."""
     filesystem, location = _locate(spark, folder)

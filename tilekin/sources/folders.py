@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilekin.session import configure, materialize
+from tilekin.session import materialize, scan_wide
 from tilekin.sources import filesystem
 from tilekin.sources.tables import ROW_ADDRESS
 
@@ -23,24 +23,45 @@ _ENCODED_SEGMENT = 200
 def scan_archives(spark: SparkSession, folder: str, pattern: str = "*", direct: bool = False) -> DataFrame:
     """The files in and below `folder` whose names match `pattern`, shaped like `scene_archives`.
 
-    As always in Spark, files that are empty or whose names start with `.` or `_` are not seen.
+    As always in Spark, files that are empty or whose names start with `.` or `_` are not seen;
+    `overlooked_files` lists them.
 
     With `direct`, rows hold a `file_uri` in place of `file_bytes`, and the task that decodes a file
     reads it itself. That spares the JVM several copies of each archive, but PyArrow has to be able to
     reach the file system.
     """
-    files = (
-        configure(spark)
-        .read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        .load(folder)
+
+    def read(session: SparkSession) -> DataFrame:
+        files = session.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        content = "_metadata.file_path AS file_uri" if direct else "content AS file_bytes"
+        return files.load(folder).select(
+            _delivered_path(F.col("path")).alias("file_path"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("length").alias("file_size"),
+            F.expr(content),
+            F.col("path").alias(ROW_ADDRESS),
+        )
+
+    return scan_wide(spark, read)
+
+
+def overlooked_files(scanned: DataFrame, folder: str) -> DataFrame:
+    """`file_path`, `modified_at` and `status` of the files of `folder` that `scan_archives` did not see.
+
+    The status is `empty_file`, or `hidden_file` for one that Spark passes over for its or its folder's name.
+    """
+    spark = scanned.sparkSession
+    listed = spark.createDataFrame(
+        pa.table({ROW_ADDRESS: pa.array(filesystem.leaves(spark, folder), "string")})
+    )
+    unseen = listed.join(scanned.select(ROW_ADDRESS), ROW_ADDRESS, "anti").toArrow()[0].to_pylist()
+    facts = {path: filesystem.file_facts(spark, path) for path in unseen}
+    fields = pa.struct(
+        {"file_path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("ms", "UTC")}
     )
-    return files.select(
-        _delivered_path(F.col("path")).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("file_size"),
-        F.col("_metadata.file_path").alias("file_uri") if direct else F.col("content").alias("file_bytes"),
-        F.col("path").alias(ROW_ADDRESS),
+    files = pa.array([(path, *found) for path, found in facts.items() if found], fields)
+    return spark.createDataFrame(pa.Table.from_struct_array(files)).selectExpr(
+        "file_path", "modified_at", "if(size = 0, 'empty_file', 'hidden_file') AS status"
     )
 
 

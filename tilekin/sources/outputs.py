@@ -12,11 +12,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tilekin.session import new_folder
+from tilekin.session import new_folder, scan_wide
 from tilekin.sources import filesystem
 
 _IMAGE_COLUMNS = {"file_bytes", "member_bytes", "pixels"}
+_WIDE_COLUMNS = {*_IMAGE_COLUMNS, "features", "vectors", "cells", "z"}
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -29,7 +31,7 @@ def publish(rows: DataFrame, table: str, file_format: str = "parquet") -> DataFr
     spark = rows.sparkSession
     folder = f"{table}/version={max(_numbers(spark, table, 'version'), default=0) + 1}"
     rows.write.options(**writer_options(rows)).format(file_format).save(folder)
-    return spark.read.schema(rows.schema).format(file_format).load(folder)
+    return _load(spark, folder, file_format, rows.schema)
 
 
 def write_results(
@@ -59,7 +61,7 @@ def read_output(spark: SparkSession, table: str, file_format: str = "parquet") -
     finished = versions(spark, table)
     if not finished:
         raise FileNotFoundError(f"{table} has no finished version")
-    return spark.read.format(file_format).load(finished[-1])
+    return _load(spark, finished[-1], file_format, spark.read.load(finished[-1], file_format).schema)
 
 
 def publish_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
@@ -93,6 +95,13 @@ def writer_options(rows: DataFrame) -> dict[str, str]:
     return options
 
 
+def _load(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
+    def read(session: SparkSession) -> DataFrame:
+        return session.read.load(folder, file_format, schema)
+
+    return scan_wide(spark, read) if _WIDE_COLUMNS.intersection(schema.names) else read(spark)
+
+
 def _numbers(spark: SparkSession, table: str, level: str) -> list[int]:
     names = (name.partition("=") for name in filesystem.child_names(spark, table))
     return sorted(int(number) for key, _, number in names if key == level and number.isdigit())

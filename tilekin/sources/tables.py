@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilekin.session import configure
+from tilekin.session import WIDE_SCAN_SETTINGS, configure, scan_wide, session_copy
 
 SCHEMAS = {
     "scene_archives": (
@@ -31,21 +31,27 @@ SCHEMAS = {
 # Says where a row is stored, which lets jobs choose among copies without moving their images.
 ROW_ADDRESS = "row_address"
 _IMAGE_TABLES = ("scene_archives", "raster_tiles")
+_WIDE_TABLES = (*_IMAGE_TABLES, "tile_vectors", "vector_updates")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, in a session set up for wide rows."""
-    rows = configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    if name not in _IMAGE_TABLES:
-        return rows
-    address = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
-    return rows.withColumn(ROW_ADDRESS, address)
+def read_table(spark: SparkSession, data_dir: str, name: str, addressed: bool = False) -> DataFrame:
+    """Read an input table with its declared schema. Rows with images are always `addressed`."""
+
+    def read(session: SparkSession) -> DataFrame:
+        rows = session.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+        address = F.struct(F.xxhash64("_metadata.file_path").alias("file"), "_metadata.row_index")
+        return rows.withColumn(ROW_ADDRESS, address) if addressed or name in _IMAGE_TABLES else rows
+
+    return scan_wide(spark, read) if name in _WIDE_TABLES else read(spark)
 
 
 def read_feed(spark: SparkSession, folder: str, name: str, batch_bytes: int = 2**36) -> DataFrame:
-    """Stream the Parquet files that arrive in `folder` with the schema of the table `name`."""
+    """Stream the Parquet files that arrive in `folder` with the schema of the table `name`.
+
+    The stream belongs to a copy of the session that is set up for wide rows and large state.
+    """
     return (
-        configure(spark)
+        configure(session_copy(spark, WIDE_SCAN_SETTINGS if name in _WIDE_TABLES else {}))
         .readStream.schema(SCHEMAS[name])
         .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
         .parquet(folder)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tilekin.session import new_folder
 from tilekin.sources import filesystem
 from tilekin.sources.outputs import writer_options
-from tilekin.sources.tables import read_feed, read_table
+from tilekin.sources.tables import ROW_ADDRESS, read_feed, read_table
 
 
 def catch_up(job: DataStreamWriter) -> None:
@@ -31,12 +31,12 @@ class Replay:
 
     def stream(self, name: str) -> DataFrame:
         """Prepare the table `name` for delivery and return the stream on which it will arrive."""
-        rows = read_table(self._spark, self._data_dir, name)
+        rows = read_table(self._spark, self._data_dir, name, addressed=True)
         feed = f"{self._folder}/delivered/{name}"
         filesystem.make_folder(self._spark, feed)
         stream = read_feed(self._spark, feed, name)
 
-        place = F.col("_metadata.row_index")
+        place = F.col(ROW_ADDRESS)["row_index"]
         longest_file = (rows.agg(F.max(place)).first()[0] or 0) + 1
         delivery = F.floor(place * self._deliveries / longest_file).alias("delivery")
         parts = rows.select(*stream.columns, delivery).write.partitionBy("delivery")
