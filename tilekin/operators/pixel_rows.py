@@ -44,10 +44,15 @@ def tile_grid(pixels: DataFrame, rows: int = TILES_PER_SIDE, cols: int = TILES_P
     return _retile(pixels, f"{rows} AS tile_rows", f"{cols} AS tile_cols", *sides)
 
 
-def tile_by_size(pixels: DataFrame, size: int) -> DataFrame:
-    """Treat each `tile_id` as a scene and cut it into tiles of `size` pixels a side."""
-    counts = f"height div {size} AS tile_rows", f"width div {size} AS tile_cols"
-    return _retile(pixels, *counts, f"{size} AS high", f"{size} AS wide")
+def tile_by_size(pixels: DataFrame, size: int, ragged: bool = False) -> DataFrame:
+    """Treat each `tile_id` as a scene and cut it into tiles of `size` pixels a side.
+
+    Like packed scenes, those that do not divide evenly are left out, unless tiles may be `ragged`. Then
+    every pixel that has no negative coordinate stays, and the last row and column hold what remains.
+    """
+    counts = f"ceil(height / {size}) AS tile_rows", f"ceil(width / {size}) AS tile_cols"
+    inside = pixels.where("y >= 0 AND x >= 0") if ragged else pixels
+    return _retile(inside, *counts, f"{size} AS high", f"{size} AS wide", ragged=ragged)
 
 
 def distinct_intensities(pixels: DataFrame) -> DataFrame:
@@ -56,10 +61,7 @@ def distinct_intensities(pixels: DataFrame) -> DataFrame:
 
 
 def block_means(pixels: DataFrame, block: int = BLOCK_SIDE) -> DataFrame:
-    """`pixel_count` and `mean_intensity` of the usable pixels in each square block that has any.
-
-    `pixels` may be a stream; the state is then one row per block.
-    """
+    """`pixel_count` and `mean_intensity` of the usable pixels in each square block that has any."""
     totals = _blocks(pixels, block).select(*BLOCK_KEY, F.inline(F.array(_block_totals())))
     mean = (F.col("intensity_sum") / F.col("pixel_count")).alias("mean_intensity")
     return totals.where("pixel_count > 0").select(*BLOCK_KEY, "pixel_count", mean)
@@ -119,11 +121,24 @@ def grid_means(pixels: DataFrame) -> DataFrame:
     ).selectExpr(
         "tile_id", f"height div {GRID_SIDE} AS cell_height", f"width div {GRID_SIDE} AS cell_width"
     )
-    complete = _block_pixels(skew_join(blocks, materialize(cell_sizes), "tile_id"), BLOCK_SIDE)
-    cell = F.expr(f"int(y div cell_height * {GRID_SIDE} + x div cell_width)").alias("cell")
-    means = complete.groupBy("tile_id", cell).agg((F.sum("intensity") / F.count("*")).alias("mean"))
-    cells = F.sort_array(F.collect_list(F.struct("cell", "mean")))["mean"]
-    return means.groupBy("tile_id").agg(cells.alias("cells"))
+    # A patch of 10 x 10 cells is made of whole blocks, so blocks add up without being unpacked.
+    patches_per_side = GRID_SIDE // BLOCK_SIDE
+    summed = skew_join(blocks, materialize(cell_sizes), "tile_id").selectExpr(
+        "tile_id",
+        "cell_height * cell_width AS area",
+        f"block_y div cell_height * {patches_per_side} + block_x div cell_width AS patch",
+        f"explode(array({_cell_sums()})) AS sums",
+    )
+    sums = ", ".join(f"sum(sums[{cell}])" for cell in range(BLOCK_SIDE**2))
+    patches = summed.groupBy("tile_id", "area", "patch").agg(F.expr(f"array({sums}) AS sums"))
+    tiles = patches.groupBy("tile_id", "area").agg(
+        F.sort_array(F.collect_list(F.struct("patch", "sums")))["sums"].alias("patches")
+    )
+    line, column = f"cell div {GRID_SIDE}", f"cell % {GRID_SIDE}"
+    patch = f"int({line} div {BLOCK_SIDE} * {patches_per_side} + {column} div {BLOCK_SIDE})"
+    place = f"int({line} % {BLOCK_SIDE} * {BLOCK_SIDE} + {column} % {BLOCK_SIDE})"
+    cells = f"transform(sequence(0, {GRID_SIDE**2 - 1}), cell -> patches[{patch}][{place}] / area) AS cells"
+    return tiles.selectExpr("tile_id", cells)
 
 
 def feature_vectors(grids: DataFrame, side: int = GRID_SIDE) -> DataFrame:
@@ -136,8 +151,8 @@ def feature_vectors(grids: DataFrame, side: int = GRID_SIDE) -> DataFrame:
     return grids.withColumn("features", features[0]).drop("cells")
 
 
-def _retile(pixels: DataFrame, *layout: str) -> DataFrame:
-    """Give pixels the names and coordinates of tiles. Scenes that tiles do not fill are left out.
+def _retile(pixels: DataFrame, *layout: str, ragged: bool = False) -> DataFrame:
+    """Give pixels the names and coordinates of tiles, which must fill their scene unless `ragged`.
 
     `layout` derives `tile_rows`, `tile_cols`, `high` and `wide` from a scene's `height` and `width`.
     """
@@ -146,11 +161,9 @@ def _retile(pixels: DataFrame, *layout: str) -> DataFrame:
         (F.max("x").cast("bigint") + 1).alias("width"),
         F.min(F.least("y", "x")).alias("origin"),
     )
-    layouts = (
-        extents.selectExpr("*", *layout)
-        .where("origin >= 0 AND tile_rows * high = height AND tile_cols * wide = width")
-        .select("tile_id", "high", "wide", "tile_cols")
-    )
+    filled = F.expr("origin >= 0 AND tile_rows * high = height AND tile_cols * wide = width")
+    layouts = extents.selectExpr("*", *layout).where(filled | ragged)
+    layouts = layouts.select("tile_id", "high", "wide", "tile_cols")
     return skew_join(pixels, materialize(layouts), "tile_id").selectExpr(
         "concat(tile_id, '-', y div high * tile_cols + x div wide) AS tile_id",
         "int(y % high) AS y",
@@ -184,6 +197,23 @@ def _block_totals() -> Column:
     return F.struct(F.size(usable).alias("pixel_count"), total.alias("intensity_sum"))
 
 
+def _cell_sums() -> str:
+    """SQL for the intensity that a complete block adds to each cell of its patch."""
+
+    def overlaps(block: str, cell_size: str) -> str:
+        start = f"cell * {cell_size} - {block} % {cell_size} * {BLOCK_SIDE}"
+        first, end = (f"int(least(greatest({start} + {at}, 0), {BLOCK_SIDE}))" for at in (0, cell_size))
+        overlap = f"({first} AS first, {end} - {first} AS size)"
+        return f"transform(sequence(0, {BLOCK_SIDE - 1}), cell -> {overlap})"
+
+    run = f"slice(slots, y * {BLOCK_SIDE} + xs.first + 1, xs.size)"
+    add_run = f"(total, y) -> aggregate({run}, total, (so_far, slot) -> so_far + slot - {_FIRST_USABLE})"
+    lines = "sequence(ys.first, ys.first + ys.size - 1)"
+    total = f"if(ys.size * xs.size = 0, 0, aggregate({lines}, 0, {add_run}))"
+    line = f"transform({overlaps('block_x', 'cell_width')}, xs -> {total})"
+    return f"flatten(transform({overlaps('block_y', 'cell_height')}, ys -> {line}))"
+
+
 def _block_pixels(blocks: DataFrame, block: int) -> DataFrame:
     """Turn `_blocks` back into one row per position that is present."""
     slots = blocks.select("*", F.posexplode("slots").alias("place", "slot")).where("slot > 0")

@@ -64,5 +64,5 @@ def pixel_subtile_features(spark: SparkSession, data_dir: str, size: int = GRID_
     A long strip then stays searchable in detail, and a dropout costs one square and not the strip.
     Returns `tile_id`, which is the large tile's id and the square's number, and `features`.
     """
-    squares = pixel_rows.tile_by_size(read_table(spark, data_dir, "tile_pixels"), size)
+    squares = pixel_rows.tile_by_size(read_table(spark, data_dir, "tile_pixels"), size, ragged=True)
     return pixel_rows.feature_vectors(pixel_rows.grid_means(squares))
