@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tilekin.operators import catalog, lsh, pixel_rows, ranking, scenes, tiles
+from tilekin.operators import catalog, lsh, pixel_rows, ranking, scenes, tiles, versions
 from tilekin.plans import inputs
 from tilekin.plans.tiles import probe_corner_pixels
 from tilekin.sources.tables import read_table
@@ -30,9 +30,26 @@ def test_archives_reach_their_buckets_without_a_shuffle(spark, awkward_dir, plan
     assert not shuffled(plan_of(lsh.index_entries(signed)))
 
 
-def test_archives_are_not_shuffled_even_if_nothing_can_be_broadcast(cramped_spark, awkward_dir, plan_of):
-    plan = plan_of(inputs.current_scene_features(cramped_spark, awkward_dir))
-    assert len(shuffled(plan)) == 1 and "file_bytes" not in plan[plan.index(") Sort") :]
+def test_archives_are_not_shuffled_even_if_no_list_of_them_may_be_broadcast(
+    cramped_spark, awkward_dir, plan_of
+):
+    assert not shuffled(plan_of(scenes.tile_grid(inputs.current_archives(cramped_spark, awkward_dir))))
+
+
+@pytest.mark.parametrize("superseded", [20, 400])
+def test_overfull_filters_shuffle_few_images_and_decode_only_winners(cramped_spark, monkeypatch, superseded):
+    monkeypatch.setattr(versions, "_FILTER_WORDS", 64)
+    sifted, sift = [], versions._sift
+    monkeypatch.setattr(
+        versions, "_sift", lambda *args, caught: sifted.append(sift(*args, caught)) or sifted[-1]
+    )
+    images = cramped_spark.range(4000 + superseded).selectExpr(
+        "id % 4000 AS key", "id AS time", "id AS row_address"
+    )
+    chosen = versions.latest_images(images, ["key"], ["time"], then=lambda winners: winners.select("time"))
+    assert sorted(row.time for row in chosen.collect()) == list(range(superseded, 4000 + superseded))
+    _, _, joined, passed_on = (rows.count() for rows in sifted)
+    assert 0 < joined <= 2.5 * superseded and joined + passed_on >= 4000
 
 
 def test_a_short_list_of_probes_reaches_the_scan(spark, awkward_dir, plan_of):

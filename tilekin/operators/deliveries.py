@@ -1,7 +1,7 @@
 """Deliveries: the versions in which scenes arrive, each a `file_path` and a `modified_at`.
 
 Where a function takes `then`, that is a step from `scenes` that keeps unusable files. Passing it in,
-and not applying it afterwards, guarantees that no archive is shuffled.
+and not applying it afterwards, keeps archives out of shuffles even if their rows have no address.
 """
 
 from pyspark.sql import DataFrame
@@ -34,9 +34,9 @@ def distinct_versions(archives: DataFrame, then: RowWise = lambda rows: rows) ->
     return latest_images(scene_ids(archives), VERSION_ORDER, then=then)
 
 
-def skipped_files(checked: DataFrame) -> DataFrame:
+def skipped_files(checked: DataFrame, *details: str) -> DataFrame:
     """The deliveries whose `status` says that they could not be used."""
-    return checked.where("status != 'ok'").select("scene_id", *VERSION_ORDER, "status")
+    return checked.where("status != 'ok'").select("scene_id", *VERSION_ORDER, *details, "status")
 
 
 def require_usable(checked: DataFrame) -> None:

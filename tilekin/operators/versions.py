@@ -1,8 +1,9 @@
 """Choosing one row per key among repeats and older versions, without moving heavy rows."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilekin.operators.skew import fits_broadcast
@@ -11,6 +12,8 @@ from tilekin.sources.tables import ROW_ADDRESS
 
 RowWise = Callable[[DataFrame], DataFrame]
 
+_FILTER_WORDS = 2**22
+
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """One row per key: the greatest by `order`. Rows that tie must be copies of each other.
@@ -28,16 +31,56 @@ def latest_images(
 ) -> DataFrame:
     """`then` applied to the `latest_rows`, where `then` turns each image row into one smaller row.
 
-    If the rows know their address, winners are chosen from the narrow columns and the others are
-    filtered out where they lie. If there are too many contested keys to broadcast, `then` runs on
-    all rows and the choice is made afterwards, so that only its results are shuffled.
+    If the rows know their address, winners are chosen from the narrow columns, the others are filtered
+    out where they lie, and `then` sees winners only. Otherwise `then` runs on all rows and the choice is
+    made afterwards, so that only its results are shuffled.
+    """
+    if ROW_ADDRESS not in images.columns:
+        return latest_rows(then(images), key, order)
+    winner = F.max(F.struct(*order, ROW_ADDRESS))[ROW_ADDRESS].alias("_winner")
+    counted = images.groupBy(*key).agg(winner, F.count("*").alias("_rows"))
+    contested = materialize(counted.where("_rows > 1").drop("_rows"))
+    if fits_broadcast(contested):
+        wins = F.isnull("_winner") | (F.col("_winner") == F.col(ROW_ADDRESS))
+        chosen = images.join(F.broadcast(contested), list(key), "left").where(wins).drop("_winner")
+    else:
+        chosen = at_addresses(images, materialize(counted.select(F.col("_winner").alias(ROW_ADDRESS))))
+    return then(chosen.drop(ROW_ADDRESS))
+
+
+def at_addresses(images: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows at any number of `wanted` addresses, with hardly any of them shuffled.
+
+    Rows that pass a bit filter of the unwanted addresses are wanted and go straight on. A second filter,
+    of the few wanted rows that the first one catches, drops most others where they lie. Only rows that
+    are caught by both are joined.
     """
-    if ROW_ADDRESS in images.columns:
-        winner = F.max(F.struct(*order, ROW_ADDRESS))[ROW_ADDRESS].alias("_winner")
-        counted = images.groupBy(*key).agg(winner, F.count("*").alias("_rows"))
-        contested = materialize(counted.where("_rows > 1").drop("_rows"))
-        if fits_broadcast(contested):
-            wins = F.isnull("_winner") | (F.col("_winner") == F.col(ROW_ADDRESS))
-            chosen = images.join(F.broadcast(contested), list(key), "left").where(wins)
-            return then(chosen.drop("_winner", ROW_ADDRESS))
-    return latest_rows(then(images.drop(ROW_ADDRESS)), key, order)
+    unwanted = _BitFilter.of(images.select(ROW_ADDRESS).join(wanted, ROW_ADDRESS, "anti"), seed=0)
+    mistaken = materialize(_sift(wanted, unwanted, caught=True))
+    doubtful = _sift(_sift(images, unwanted, caught=True), _BitFilter.of(mistaken, seed=1), caught=True)
+    certain = _sift(images, unwanted, caught=False)
+    if mistaken.isEmpty():
+        return certain
+    return certain.unionByName(doubtful.join(mistaken, ROW_ADDRESS, "semi"))
+
+
+class _BitFilter(NamedTuple):
+    """The words that have a bit set for some address. There are `_FILTER_WORDS` at most."""
+
+    words: DataFrame
+    word: Column
+    bit: Column
+
+    @staticmethod
+    def of(addresses: DataFrame, seed: int) -> "_BitFilter":
+        draw = f"xxhash64({ROW_ADDRESS}, {seed})"
+        word = F.expr(f"pmod(shiftright({draw}, 6), {_FILTER_WORDS})")
+        bit = F.expr(f"shiftleft(1L, int({draw} & 63))")
+        words = addresses.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        return _BitFilter(materialize(words), word, bit)
+
+
+def _sift(rows: DataFrame, sieve: _BitFilter, caught: bool) -> DataFrame:
+    is_set = F.nvl("_bits", F.lit(0)).bitwiseAND(sieve.bit) != 0
+    matched = rows.join(F.broadcast(sieve.words), sieve.word == F.col("_word"), "left")
+    return matched.where(is_set == caught).drop("_word", "_bits")
