@@ -47,14 +47,17 @@ def scene_index_upsert(
     """Index the scenes delivered before `cutoff`, merge in the rest and say how each tile fared.
 
     A newer delivery replaces a scene's tiles, or removes them if it is unusable. Returns `tile_id`,
-    `scene_id`, `buckets` and the `outcome`: `kept`, `replaced` or `inserted`.
+    `scene_id`, `buckets` and the `outcome`: `kept`, `replaced` or `inserted`. Outcomes refer to the
+    stored `first_scenes`, so a repeated run returns the same rows.
     """
-    archives = read_table(spark, data_dir, "scene_archives")
-    table = incremental.scene_index_table(spark, f"{output_folder(spark, output)}/index")
+    archives, output = read_table(spark, data_dir, "scene_archives"), output_folder(spark, output)
+    table = incremental.scene_index_table(spark, f"{output}/index")
     early = F.col("modified_at") < F.lit(cutoff)
-    incremental.ingest_scenes(archives.where(early), table, incremental.scene_buckets)
-    first = table.rows().selectExpr("scene_id", "status = 'ok' AS was_indexed")
-    incremental.ingest_scenes(archives.where(~early), table, incremental.scene_buckets)
+    if not versions(spark, f"{output}/first_scenes"):
+        incremental.ingest_scenes(archives.where(early), table, incremental.scene_buckets)
+        publish(table.rows().selectExpr("scene_id", "status = 'ok' AS was_indexed"), f"{output}/first_scenes")
+    first = read_output(spark, f"{output}/first_scenes")
+    incremental.ingest_scenes(archives, table, incremental.scene_buckets)
 
     outcome = F.when(early, "kept").when(F.col("was_indexed"), "replaced").otherwise("inserted")
     merged = table.rows().join(first, "scene_id", "left")
@@ -83,14 +86,23 @@ def bucket_index_changes(spark: SparkSession, data_dir: str, output: str | None
     """Store the index, apply the change feed to it and return the entries that moved.
 
     Only changed tiles are hashed. Returns `tile_id`, `band`, `old_bucket` (null for a new tile) and
-    `new_bucket` (null for a withdrawn one). Changes that the index already has move nothing.
+    `new_bucket` (null for a withdrawn one). The `moves` are stored before the index is changed, and a run
+    that finds nothing new returns those of the last merge, so a retry loses none.
     """
-    table = incremental.index_table(spark, f"{output_folder(spark, output)}/index")
+    output = output_folder(spark, output)
+    table = incremental.index_table(spark, f"{output}/index")
     tiles = inputs.catalog_tiles(spark, data_dir, "signature")
     table.create(catalog.unchanged(incremental.with_buckets(tiles)))
 
     changes = catalog.valid_changes(read_table(spark, data_dir, "vector_updates"), "signature")
-    return incremental.index_moves(table.merge(incremental.with_buckets(changes), "buckets"))
+    offered = materialize(catalog.winning_changes(incremental.with_buckets(changes)))
+    winners = materialize(table.newer(offered, "buckets"))
+    is_new = not winners.isEmpty()
+    if is_new or not versions(spark, f"{output}/moves"):
+        publish(incremental.index_moves(winners), f"{output}/moves")
+    if is_new:
+        table.append(winners)
+    return read_output(spark, f"{output}/moves")
 
 
 def feature_stats_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
