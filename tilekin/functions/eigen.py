@@ -6,7 +6,6 @@ Krylov iteration (Musco and Musco, NeurIPS 2015). Vectors are rows throughout.
 
 from collections import deque
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 
@@ -23,15 +22,13 @@ def random_directions(count: int, size: int) -> np.ndarray:
     return np.random.default_rng(0).standard_normal((count, size))
 
 
-def leading_eigenpairs(
-    multiply: Product, size: int, count: int, max_products: int | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The `count` largest eigenvalues and their vectors; exact unless `max_products` is set."""
+def leading_eigenpairs(multiply: Product, size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `count` largest eigenvalues and their vectors."""
     if size <= _DIRECT_SIZE:
         values, vectors = np.linalg.eigh(multiply(np.eye(size)))
         return values[::-1][:count], vectors.T[::-1][:count]
     estimates = refinements(multiply, random_directions(count + _SPARE_DIRECTIONS, size), count)
-    return deque(islice(estimates, max_products), maxlen=1).pop()
+    return deque(estimates, maxlen=1).pop()
 
 
 def refinements(multiply: Product, start: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -4,7 +4,8 @@ Both methods read the table a few times, so it should be stored.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,44 +16,70 @@ from tilekin.functions.eigen import random_directions, refinements
 from tilekin.functions.vectors import as_matrix
 from tilekin.operators import summaries
 from tilekin.operators.basis import COMPONENTS, Basis
-from tilekin.operators.group_pca import BATCHES, principal_rows
+from tilekin.operators.group_pca import BATCHES, leading_rows
 from tilekin.operators.skew import slice_rows
 from tilekin.operators.stats import Scaling, fit_scaling
+from tilekin.session import materialize
 
 _OVERSAMPLING = 3
 _WORTHWHILE_GAIN = 1e-3
-_SKETCH_ROWS = 4096
-_SKETCH_PRODUCTS = 3
+
+_SHARD_ROWS = 1024
+_MERGED_ROWS = 4096
+# Summaries are wide enough once they hold this share of the variance that their merged basis captures,
+# or once making them four times as wide has gained less than a hundredth.
+_FAITHFUL_SHARE = 0.95
+_WIDENING = 4
+_WORTHWHILE_WIDENING = 1.01
 
 
 def fit_randomized(vectors: DataFrame, k: int = COMPONENTS) -> Basis:
     """Improve random directions pass by pass until the variance they capture stops growing."""
     scaling = fit_scaling(vectors)
-    return _refine(vectors, scaling, random_directions(k * _OVERSAMPLING, len(scaling.means)), k)
+
+    def scatter(directions: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        return scaling.scatter(directions, as_matrix(batch["vector"]))
+
+    return _leading_basis(vectors.select("vector"), scatter, scaling, k)
 
 
 def fit_merged_batches(vectors: DataFrame, batches: int = BATCHES, k: int = COMPONENTS) -> Basis:
     """Summarise each batch by its own leading directions, and merge the summaries into one basis.
 
-    Stacked summaries are summarised like rows, so a batch too large for a task is done in shards.
-    The merged basis is then measured on all rows, and improved for as long as that pays.
+    The basis comes from the summaries alone. The rows only measure it, to tell whether the spectrum is so
+    flat that the summaries have to be wider.
     """
+
+    def scatter(directions: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        sketches = (summaries.decode(summary.as_py()) for summary in batch["summary"])
+        return sum((directions @ sketch.T) @ sketch for sketch in sketches)
+
     scaling = fit_scaling(vectors)
-    if not scaling.row_count:
-        return Basis.empty(k)
+    width, before = k * _OVERSAMPLING, 0.0
+    while scaling.row_count:
+        basis = _leading_basis(materialize(_summarise(vectors, scaling, batches, width)), scatter, scaling, k)
+        captured = vectors.agg(F.sum(basis.captured())).first()[0]
+        summarised = np.square(basis.singular_values).sum()
+        if summarised >= _FAITHFUL_SHARE * captured or captured <= before * _WORTHWHILE_WIDENING:
+            return basis
+        width, before = width * _WIDENING, captured
+    return Basis.empty(k)
+
+
+def _summarise(vectors: DataFrame, scaling: Scaling, batches: int, width: int) -> DataFrame:
+    """Each batch's `summary`: its `width` leading directions, scaled by their singular values.
 
-    def sketch(rows: np.ndarray, figures: Scaling) -> np.ndarray:
-        return principal_rows(rows, figures, k * _OVERSAMPLING, _SKETCH_PRODUCTS).astype(np.float32)
+    Stacked summaries are summarised like rows, so a batch too large for a task is done in shards.
+    """
 
     def sketch_shard(shard: pa.Table) -> pa.Table:
-        summary = summaries.encode(sketch(as_matrix(shard["vector"]), scaling))
+        summary = summaries.encode(leading_rows(scaling.z_matrix(shard["vector"]).astype(np.float32), width))
         return shard.select(["batch", "shard"]).slice(0, 1).append_column("summary", [[summary]])
 
     def combine(sketches: Iterator[np.ndarray]) -> np.ndarray:
-        as_they_are = Scaling(0, np.zeros_like(scaling.means), np.ones_like(scaling.stds))
-        return sketch(np.vstack(list(sketches)), as_they_are)
+        return leading_rows(np.vstack(list(sketches)), width)
 
-    shards = math.ceil(scaling.row_count / batches / slice_rows(vectors, _SKETCH_ROWS))
+    shards = math.ceil(scaling.row_count / batches / slice_rows(vectors, _SHARD_ROWS))
     draw = F.pmod(F.xxhash64("tile_id"), F.lit(batches * shards))
     places = {"batch": (draw % batches).cast("int"), "shard": (draw / batches).cast("int")}
     partials = (
@@ -61,26 +88,20 @@ def fit_merged_batches(vectors: DataFrame, batches: int = BATCHES, k: int = COMP
         .groupBy("batch", "shard")
         .applyInArrow(sketch_shard, "batch int, shard int, summary binary")
     )
-    per_batch = summaries.merge(partials, ["batch"], shards, combine)
-    merged = summaries.merge(per_batch.withColumn("shard", F.col("batch")), [], batches, combine)
-    directions = summaries.decode(merged.toArrow()["summary"][0].as_py()).astype(float)
-
-    # A table of low rank still needs k directions; any will do for the remainder.
-    start = np.vstack([directions[directions.any(axis=1)], random_directions(k, directions.shape[1])])
-    return _refine(vectors, scaling, start, k)
+    return summaries.merge(partials, ["batch"], shards, combine, fan_in=_MERGED_ROWS // width)
 
 
-def _refine(vectors: DataFrame, scaling: Scaling, start: np.ndarray, k: int) -> Basis:
+def _leading_basis(
+    rows: DataFrame, scatter: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], scaling: Scaling, k: int
+) -> Basis:
+    """The leading eigenvectors of the matrix whose products are sums of `scatter` over `rows`."""
     if not scaling.row_count:
         return Basis.empty(k)
 
     def multiply(directions: np.ndarray) -> np.ndarray:
-        return summaries.sum_over_rows(
-            vectors.select("vector"),
-            lambda batch: scaling.scatter(directions, as_matrix(batch["vector"])),
-        )
+        return summaries.sum_over_rows(rows, partial(scatter, directions))
 
-    captured = 0.0
+    captured, start = 0.0, random_directions(k * _OVERSAMPLING, len(scaling.means))
     for values, loadings in refinements(multiply, start, k):
         if values.sum() <= captured * (1 + _WORTHWHILE_GAIN):
             break

@@ -3,6 +3,7 @@
 Embeddings from different groups lie in different spaces, so distances between them are rough.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,9 +14,16 @@ from pyspark.sql import functions as F
 from tilekin.functions.eigen import leading_eigenpairs
 from tilekin.functions.vectors import as_matrix
 from tilekin.operators.basis import COMPONENTS, Basis
-from tilekin.operators.ordering import number_rows
+from tilekin.operators.ordering import number_and_count
 from tilekin.operators.pca import GroupSizes, fit_groups
-from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, skew_join, slice_rows
+from tilekin.operators.skew import (
+    SliceSizes,
+    broadcast_if_small,
+    compare_blocks,
+    paired_blocks,
+    skew_join,
+    slice_rows,
+)
 from tilekin.operators.stats import Scaling
 from tilekin.session import materialize
 
@@ -28,11 +36,14 @@ _BLOCK_ROWS = 2048
 _FEW_ROWS = 512
 
 
-def svd_by_group(vectors: DataFrame, by: str, k: int = COMPONENTS) -> DataFrame:
+def svd_by_group(
+    vectors: DataFrame, by: str, k: int = COMPONENTS, sizes: GroupSizes | None = None
+) -> DataFrame:
     """Replace `vector` by `components` and `embedding`, in a basis of each group's own.
 
     A small group is solved in one task. A large one is fitted like a whole table, and its model
-    then travels to its rows block by block. `vectors` is read several times.
+    then travels to its rows block by block. `vectors` is read several times, once less if the
+    groups' `sizes` are known.
     """
     kept = vectors.drop("vector").columns
     schema = f"{vectors.select(kept).schema.toDDL()}, components int, embedding array<double>"
@@ -49,18 +60,18 @@ def svd_by_group(vectors: DataFrame, by: str, k: int = COMPONENTS) -> DataFrame:
     def embed_block(rows: pa.RecordBatch, model: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield embed(rows, Basis.from_row(model))
 
-    fair_share = vectors.count() // (2 * vectors.sparkSession.sparkContext.defaultParallelism)
-    one_task_rows = slice_rows(vectors, min(max(fair_share, _SMALL_GROUP_ROWS), _MEDIUM_GROUP_ROWS))
     counts = vectors.groupBy(by).agg(F.count("*").alias("group_rows"))
-    large_groups = counts.where(F.col("group_rows") > one_task_rows)
-    sizes = GroupSizes(*large_groups.agg(F.count("*"), F.sum("group_rows"), F.max("group_rows")).first())
-    if not sizes.groups:
+    known = sizes or _measure(counts)
+    fair_share = known.total // (2 * vectors.sparkSession.sparkContext.defaultParallelism)
+    one_task_rows = slice_rows(vectors, min(max(fair_share, _SMALL_GROUP_ROWS), _MEDIUM_GROUP_ROWS))
+    if known.largest <= one_task_rows:
         return vectors.groupBy(by).applyInArrow(fit_and_embed, schema)
 
-    sized = skew_join(vectors, materialize(large_groups), by, "left")
+    large_groups = materialize(counts.where(F.col("group_rows") > one_task_rows))
+    sized = skew_join(vectors, large_groups, by, "left")
     small, large = sized.where("group_rows IS NULL"), sized.where("group_rows IS NOT NULL")
     drawn = large.select(by, "group_rows", F.xxhash64(*kept).alias("draw"), "vector")
-    models = materialize(fit_groups(drawn, by, k, sizes))
+    models = materialize(fit_groups(drawn, by, k, _measure(large_groups)))
     blocks = paired_blocks(large, models, by, SliceSizes(left=_BLOCK_ROWS, right=None))
     embedded = small.groupBy(by).applyInArrow(fit_and_embed, schema)
     return embedded.unionByName(compare_blocks(blocks, embed_block, schema))
@@ -70,21 +81,29 @@ def svd_by_batch(vectors: DataFrame, batches: int = BATCHES, k: int = COMPONENTS
     """`svd_by_group` over a `batch_id` that deals the tiles out in the order of their ids."""
     if batches < 1:
         raise ValueError(f"the batch count must be positive, not {batches}")
-    numbered = number_rows(vectors, "tile_id", "batch_id")
+    numbered, count = number_and_count(vectors.select("tile_id"), "tile_id", "batch_id")
     dealt = numbered.withColumn("batch_id", ((F.col("batch_id") - 1) % batches).cast("int"))
-    return svd_by_group(dealt, "batch_id", k)
+    sizes = GroupSizes(min(batches, count), count, math.ceil(count / batches))
+    return svd_by_group(vectors.join(broadcast_if_small(dealt), "tile_id"), "batch_id", k, sizes)
+
+
+def leading_rows(matrix: np.ndarray, k: int) -> np.ndarray:
+    """The `k` leading right singular vectors of a matrix with few rows, times their singular values."""
+    _, mixes = np.linalg.eigh(matrix @ matrix.T)
+    return mixes.T[::-1][:k].copy() @ matrix
+
+
+def _measure(counts: DataFrame) -> GroupSizes:
+    figures = counts.agg(F.count("*"), F.sum("group_rows"), F.max("group_rows")).first()
+    return GroupSizes(*(figure or 0 for figure in figures))
 
 
-def principal_rows(
-    features: np.ndarray, scaling: Scaling, k: int, max_products: int | None = None
-) -> np.ndarray:
-    """The `k` leading right singular vectors of a block's z-scores, times their singular values."""
+def _principal_rows(features: np.ndarray, scaling: Scaling, k: int) -> np.ndarray:
+    """`leading_rows` of a block's z-scores, by whichever exact solver is cheaper for its size."""
     if len(features) <= _FEW_ROWS:
-        scores = (features - scaling.means) * scaling.weights
-        _, mixes = np.linalg.eigh(scores @ scores.T)
-        return mixes.T[::-1][:k].copy() @ scores
+        return leading_rows((features - scaling.means) * scaling.weights, k)
     values, directions = leading_eigenpairs(
-        lambda directions: scaling.scatter(directions, features), features.shape[1], k, max_products
+        lambda rows: scaling.scatter(rows, features), features.shape[1], k
     )
     return np.sqrt(values.clip(0))[:, None] * directions
 
@@ -94,5 +113,5 @@ def _fit_in_memory(features: np.ndarray, k: int) -> Basis:
     means = offsets.mean(axis=0)
     stds = np.sqrt((np.square(offsets).mean(axis=0) - means**2).clip(0))
     scaling = Scaling(len(features), features[0] + means, stds)
-    directions = principal_rows(features, scaling, k)
+    directions = _principal_rows(features, scaling, k)
     return Basis.from_eigenpairs(scaling, np.vecdot(directions, directions), directions, k)

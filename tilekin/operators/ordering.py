@@ -19,6 +19,11 @@ def in_order(rows: DataFrame, *order: str) -> DataFrame:
 
 def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
     """Number all rows from 1, without gaps, by a unique column. The result is in that order."""
+    return number_and_count(rows, order, name)[0]
+
+
+def number_and_count(rows: DataFrame, order: str, name: str) -> tuple[DataFrame, int]:
+    """`number_rows`, and how many rows there are."""
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
     laid_out = materialize(
         in_order(rows, order).withColumns({"_piece": F.spark_partition_id(), "_place": place})
@@ -27,7 +32,7 @@ def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
     earlier = (sizes.get(piece, 0) for piece in range(max(sizes, default=0)))
     starts = F.expr(f"array({', '.join(f'{n}L' for n in itertools.accumulate(earlier, initial=1))})")
     number = starts[F.col("_piece")] + F.col("_place")
-    return laid_out.withColumn(name, number).drop("_piece", "_place")
+    return laid_out.withColumn(name, number).drop("_piece", "_place"), sum(sizes.values())
 
 
 def over_earlier_rows(
