@@ -87,8 +87,30 @@ def test_approximate_bases_are_near_optimal_even_without_structure(spark, fit):
     assert 0.99 <= captured / (Space(named(features)).values ** 2).sum() <= 1
 
 
+def captured_share(basis: Basis, features: np.ndarray) -> float:
+    space = Space(named(features))
+    return ((space.z @ basis.loadings.T) ** 2).sum() / (space.values**2).sum()
+
+
+def test_large_batches_with_a_flat_spectrum_merge_well(spark):
+    features = noise(6000, 600)
+    assert captured_share(
+        approximate_pca.fit_merged_batches(packed(spark, features), batches=4), features
+    ) >= 0.95
+
+
+def test_the_merged_basis_is_only_as_good_as_the_summaries(spark, monkeypatch):
+    def scrambled(matrix: np.ndarray, k: int) -> np.ndarray:
+        return 100 * np.random.default_rng(len(matrix)).normal(size=matrix[:k].shape)
+
+    monkeypatch.setattr(approximate_pca, "leading_rows", scrambled)
+    features = noise(500, 600)
+    assert captured_share(approximate_pca.fit_merged_batches(packed(spark, features)), features) < 0.5
+
+
 @pytest.mark.parametrize(("options", "recall"), [({"thoroughness": 1.0}, 1.0), ({}, 0.97)])
-def test_the_neighbour_graph_finds_neighbours_across_cells(spark, options, recall):
+def test_the_neighbour_graph_finds_neighbours_across_cells(spark, monkeypatch, options, recall):
+    monkeypatch.setattr("tilekin.operators.neighbour_graph._FAN_OUT", 6)
     own = spark.newSession()
     own.conf.set("spark.tilekin.maxSliceRows", "60")
     points = np.random.default_rng(0).normal(size=(2000, 10))

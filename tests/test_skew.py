@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tilekin.operators import graph, ordering, skew
+from tilekin.operators import components, ordering, skew
 
 
 def skewed(spark, size: int, name: str):
@@ -90,12 +90,21 @@ def test_a_hash_sample_ignores_partitioning(spark):
 
 @pytest.mark.parametrize("session", ["spark", "cramped_spark"])
 def test_components_follow_long_chains_and_large_stars(request, session):
-    links = [(f"chain{n}", f"chain{n + 1}") for n in range(120)]
+    links = [(f"chain{n}", f"chain{n + 1}") for n in range(600)]
     links += [("star", f"star{n}") for n in range(100)] + [("pair0", "pair1"), ("pair1", "pair0")]
     rows = request.getfixturevalue(session).createDataFrame(links, "a string, b string")
-    groups = graph.connected_components(rows).groupBy("component").agg(F.collect_list("node")).collect()
+    groups = components.connected_components(rows).groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted((len(nodes), len({node[:4] for node in nodes})) for _, nodes in groups) == [
         (2, 1),
         (101, 1),
-        (121, 1),
+        (601, 1),
     ]
+
+
+@pytest.mark.parametrize("hot_rows", [0, 900])
+def test_a_counted_join_salts_hot_keys_and_keeps_every_row(spark, hot_rows):
+    rows = spark.range(1000).selectExpr(f"if(id < {hot_rows}, -1, id % 50) AS key", "id")
+    counts = rows.groupBy("key").count()
+    salts = skew.hot_key_salts(counts, "key")
+    assert (salts and salts.collect()) == ([(-1, 15)] if hot_rows else None)
+    assert contents(skew.join_counted(rows, counts, "key")) == contents(rows.join(counts, "key"))

@@ -4,25 +4,24 @@ The graph's nodes are distinct signatures, so copies cost nothing, and nodes are
 bands that they share, so a crowded band costs one link per node instead of one per pair.
 """
 
-import functools
-import itertools
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilekin.functions import hashing
 from tilekin.functions.hashing import BANDS
 from tilekin.functions.vectors import differing
-from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, skew_join, slice_rows
+from tilekin.operators.components import connected_components
+from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, shard_groups, skew_join
 from tilekin.session import materialize, materialize_as_table
 
-_ONE_TASK_LINKS = 200_000
-_ONE_TASK_GROUP_NODES = 50_000
-_PROBES_PER_TASK = 64
+_BLOCK_NODES = 16_384
+_OFFERS_PER_TASK = SliceSizes(left=128, right=None)
+_UNREACHED = np.iinfo(np.int32).max
 
 
 def linked_groups(tiles: DataFrame, bands: int = BANDS) -> DataFrame:
@@ -42,23 +41,36 @@ def linked_groups(tiles: DataFrame, bands: int = BANDS) -> DataFrame:
 def reach(tiles: DataFrame, probes: DataFrame, bands: int = BANDS) -> DataFrame:
     """Every tile that links lead to from each probe, with the fewest `hops` and their `differing`.
 
-    A group of moderate size is searched inside one task, however long its chains. A larger one is
-    searched across the cluster, one hop at a time.
+    The groups that hold a probe are cut into blocks of bounded size. Each pass follows all links within
+    every block, and hands the bands that it has reached sooner than before to the other blocks that hold
+    them. Passes are spent on crossings between blocks, not on hops.
     """
     nodes = _grouped_nodes(tiles, bands).select("signature", "keys", "component")
     asked = probes.select(F.col("tile_id").alias("probe_id"), "signature")
     starts = materialize(skew_join(nodes, asked, "signature"))
-    visited = skew_join(nodes, starts.select("component").distinct(), "component")
-    crowded = F.col("count") > slice_rows(nodes, _ONE_TASK_GROUP_NODES)
-    large = materialize(visited.groupBy("component").count().where(crowded))
-    if large.isEmpty():
-        found = _search_in_tasks(starts, visited)
-    else:
-        sides = [materialize(skew_join(s, large, "component", "left")) for s in (starts, visited)]
-        in_small = (side.where("count IS NULL") for side in sides)
-        in_large = (side.where("count IS NOT NULL") for side in sides)
-        found = _search_in_tasks(*in_small).unionByName(_search_by_hops(*in_large))
-
+    visited = materialize(skew_join(nodes, starts.select("component").distinct(), "component"))
+    blocks = shard_groups(visited, "component", _BLOCK_NODES)[0].selectExpr(
+        "keys", "(component, shard) AS block"
+    )
+    holders = materialize(blocks.select("block", F.explode("keys").alias("key")).distinct())
+    borders = holders.groupBy("key").count().where("count > 1").select("key")
+
+    # A band's `hops` are those of the nodes that are reached through it.
+    known = news = starts.select("probe_id", F.explode("keys").alias("key"), F.lit(1).alias("hops"))
+    while not news.isEmpty():
+        offers = paired_blocks(
+            materialize(skew_join(holders, news, "key")), blocks, "block", _OFFERS_PER_TASK
+        )
+        spread = compare_blocks(offers, _follow_links, "probe_id string, key string, hops int")
+        both = spread.unionByName(known.withColumn("before", F.col("hops")), allowMissingColumns=True)
+        least = (F.min(name).alias(name) for name in ("hops", "before"))
+        known = materialize_as_table(both.groupBy("probe_id", "key").agg(*least))
+        news = materialize_as_table(
+            known.where("NOT hops <=> before").drop("before").join(borders, "key", "semi")
+        )
+
+    entries = visited.select("signature", F.explode("keys").alias("key"))
+    found = skew_join(entries, known, "key").groupBy("probe_id", "signature").agg(F.min("hops").alias("hops"))
     reached = skew_join(tiles, materialize(found), "signature")
     origins = probes.select(F.col("tile_id").alias("probe_id"), F.col("vector").alias("origin"))
     return skew_join(reached, origins, "probe_id").select(
@@ -69,35 +81,6 @@ def reach(tiles: DataFrame, probes: DataFrame, bands: int = BANDS) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """A `component` label for every `node` that the links `a`-`b` mention.
-
-    Each pass merges every node into a randomly ranked neighbour, which shrinks even a long chain by
-    a constant share (Boegeholz, Brand and Todor, ICDE 2020). One task finishes the remainder once
-    it has been counted and found small.
-    """
-    links, merges = materialize(links), []
-    while links.count() > slice_rows(links, _ONE_TASK_LINKS):
-        ends = F.array("a", "b")
-        ranked = F.transform(ends, lambda end: F.struct(F.xxhash64(F.lit(len(merges)), end), end))
-        options = links.select(F.explode(ends).alias("node"), F.array_min(ranked).alias("option"))
-        option = F.min("option").cast("struct<rank: bigint, node: string>")
-        leaders = materialize(options.groupBy("node").agg(option["node"].alias("leader")))
-        for end in "ab":
-            relabelled = skew_join(links, leaders.withColumnRenamed("node", end), end)
-            links = relabelled.drop(end).withColumnRenamed("leader", end)
-        between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links = materialize_as_table(between.distinct())
-        merges.append(leaders)
-
-    remainder = links.withColumn("remainder", F.lit(0)).groupBy("remainder")
-    labels = materialize(remainder.applyInArrow(_label_links, "node string, component string"))
-    for leaders in reversed(merges):
-        resolved = skew_join(leaders, labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = materialize_as_table(resolved.selectExpr("node", "nvl(component, leader) AS component"))
-    return labels
-
-
 def _grouped_nodes(tiles: DataFrame, bands: int) -> DataFrame:
     """Per `signature`: its least id as `node`, its `tiles`, band `keys` and `component`."""
     kinds = tiles.groupBy("signature").agg(F.min("tile_id").alias("node"), F.count("*").alias("tiles"))
@@ -112,48 +95,28 @@ def _grouped_nodes(tiles: DataFrame, bands: int) -> DataFrame:
     return labelled.withColumn("keys", keys)
 
 
-def _label_links(links: pa.Table) -> pa.Table:
-    ends = pa.concat_arrays(links["a"].chunks + links["b"].chunks).dictionary_encode()
-    pairs, labels = ends.indices.to_numpy().reshape(2, -1), np.arange(len(ends.dictionary))
-    while np.any(labels[pairs[0]] != labels[pairs[1]]):
-        np.minimum.at(labels, labels[pairs].max(axis=0), labels[pairs].min(axis=0))
-        while np.any(labels != labels[labels]):
-            labels = labels[labels]
-    return pa.table({"node": ends.dictionary, "component": ends.dictionary.take(labels)})
-
-
-def _search_in_tasks(starts: DataFrame, nodes: DataFrame) -> DataFrame:
-    def search(probes: pa.RecordBatch, group: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        keys_of = dict(zip(group["signature"].to_pylist(), group["keys"].to_pylist()))
-        holders = defaultdict(list)
-        for signature, keys in keys_of.items():
-            for key in keys:
-                holders[key].append(signature)
-        for probe in probes.select(["probe_id", "signature"]).to_pylist():
-            queue, hops, unopened = [probe["signature"]], {probe["signature"]: 0}, dict(holders)
-            for node in queue:
-                linked = {other for key in keys_of[node] for other in unopened.pop(key, ())}
-                for other in linked.difference(hops):
-                    hops[other] = hops[node] + 1
-                    queue.append(other)
-            yield pa.record_batch(
-                [[probe["probe_id"]] * len(hops), list(hops), pa.array(hops.values(), pa.int32())],
-                names=["probe_id", "signature", "hops"],
-            )
-
-    blocks = paired_blocks(starts, nodes, "component", SliceSizes(left=_PROBES_PER_TASK, right=None))
-    return compare_blocks(blocks, search, "probe_id string, signature string, hops int")
-
-
-def _search_by_hops(starts: DataFrame, nodes: DataFrame) -> DataFrame:
-    entries = nodes.select("signature", "keys", F.explode("keys").alias("key"))
-    levels = [starts.select("probe_id", "signature", "keys", F.lit(0).alias("hops"))]
-    for hops in itertools.count(1):
-        opened = levels[-1].select("probe_id", F.explode("keys").alias("key")).distinct()
-        linked = skew_join(entries, materialize(opened), "key").drop("key").distinct()
-        # Links have no direction, so a node that is not new lies in one of the last two levels.
-        recent = functools.reduce(DataFrame.unionByName, levels[-2:])
-        level = materialize_as_table(linked.join(recent, ["probe_id", "signature"], "anti"))
-        if level.isEmpty():
-            return functools.reduce(DataFrame.unionByName, levels).drop("keys")
-        levels.append(level.withColumn("hops", F.lit(hops)))
+def _follow_links(offers: pa.RecordBatch, nodes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The fewest hops from each probe to each band of a block, for all probes at once."""
+    probes, keys = offers["probe_id"].dictionary_encode(), nodes["keys"].flatten().dictionary_encode()
+    keys_of = keys.indices.to_numpy().reshape(nodes.num_rows, -1)
+    holders = np.argsort(keys_of, axis=None) // keys_of.shape[1]
+    holder_counts = np.bincount(keys_of.ravel())
+    holder_starts = np.cumsum(holder_counts) - holder_counts
+
+    width = len(keys.dictionary)
+    fewest = np.full(len(probes.dictionary) * width, _UNREACHED, np.int32)
+    places = probes.indices.to_numpy() * width + pc.index_in(offers["key"], keys.dictionary).to_numpy()
+    hops = offers["hops"].to_numpy()
+    while len(opened := np.unique(places[hops < fewest[places]])):
+        np.minimum.at(fewest, places, hops)
+        key = opened % width
+        counts = holder_counts[key]
+        linked = holders[
+            np.arange(counts.sum()) + np.repeat(holder_starts[key] - counts.cumsum() + counts, counts)
+        ]
+        places = (np.repeat(opened - key, counts)[:, None] + keys_of[linked]).ravel()
+        hops = np.repeat(fewest[opened] + 1, counts * keys_of.shape[1])
+
+    reached = np.flatnonzero(fewest < _UNREACHED)
+    names = probes.dictionary.take(reached // width), keys.dictionary.take(reached % width)
+    yield pa.record_batch([*names, fewest[reached]], names=["probe_id", "key", "hops"])

@@ -1,29 +1,32 @@
 """Every tile's nearest tiles in the embedding space, without comparing all pairs.
 
-The space is divided into cells around sampled pivots, so crowded regions get more cells. A point is
-first compared with its own cell, which bounds the distance to its last neighbour. It then visits
-each other cell whose border is close enough to hide a nearer one, however many cells that takes.
+The space is divided into a tree of cells: level by level, every crowded cell is split around a few of
+its own points. A point is first compared with its own leaf, which bounds the distance to its last
+neighbour. It then descends into each cell whose border is close enough to hide a nearer one, however
+many cells that takes. The tree is a table like any other, and a point meets only the pivots on its way.
 """
 
+import functools
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilekin.functions import arrow
 from tilekin.functions.distances import DISTANCE_NOISE, zero_below
-from tilekin.operators.ordering import hash_sample, top_within
+from tilekin.operators.ordering import top_within
 from tilekin.operators.ranking import NEIGHBOURS
 from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, skew_join, slice_rows
-from tilekin.session import materialize
+from tilekin.session import materialize, materialize_as_table
 
+# A split aims at cells of this many points, and a cell is crowded if it has several times as many.
 _CELL_POINTS = 1024
-_MAX_PIVOTS = 65_536
+_CROWDED_CELLS = 3
+_FAN_OUT = 256
 _BLOCK_SIZES = SliceSizes(left=2048, right=2048)
-_MATRIX_ENTRIES = 2**22
 
 
 def neighbour_graph(tiles: DataFrame, k: int = NEIGHBOURS, thoroughness: float = 0.6) -> DataFrame:
@@ -33,19 +36,22 @@ def neighbour_graph(tiles: DataFrame, k: int = NEIGHBOURS, thoroughness: float =
     is exact; the default misses only neighbours in a thin cap of the bounding sphere.
     """
     # No tile needs more than k + 1 copies of one point, and the first copy searches for all.
-    stock = materialize(top_within(tiles, "embedding", ["tile_id"], k + 1))
-    points = stock.where("rank = 1").drop("rank")
-    count = points.count()
-    cells = min(math.ceil(count / slice_rows(points, _CELL_POINTS)), _MAX_PIVOTS)
-    sample = hash_sample(points, "tile_id", cells, count).select("embedding").collect()
-    pivots = np.array([row.embedding for row in sample])
-
-    stock = materialize(stock.withColumn("cell", _home_cell(pivots)))
-    points = stock.where("rank = 1").withColumn("bound", F.lit(math.inf)).drop("rank")
+    root = {"cell": F.lit(0).cast("bigint")}
+    copies = top_within(tiles, "embedding", ["tile_id"], k + 1).withColumns(
+        {**root, "bound": F.lit(math.inf)}
+    )
+    stock, levels = _divide(materialize(copies), k)
+
+    points = stock.where("rank = 1").select("embedding", "cell", "bound")
     at_home = materialize(_merge(_search(points, stock, k + 1), k + 1))
-    routes = at_home.select("embedding", _route(pivots, k, thoroughness).alias("route"))
-    visits = routes.select("embedding", "route.bound", F.explode("route.cells").alias("cell"))
-    away = _search(materialize(visits), stock, k + 1)
+    bound = F.least("bound", F.get("nearest", k)["distance"]).alias("bound")
+    seekers = points.join(at_home, "embedding").select("embedding", F.col("cell").alias("home"), bound)
+    visits = [seekers.withColumns(root)]
+    for samples in levels:
+        visits.append(materialize_as_table(_descend(visits[-1], samples, k, thoroughness)))
+    away = _search(
+        functools.reduce(DataFrame.unionByName, visits).where("cell NOT IN (0, home)"), stock, k + 1
+    )
     lists = materialize(_merge(at_home.unionByName(away), k + 1))
 
     others = F.filter("nearest", lambda found: found["neighbour_id"] != F.col("tile_id"))
@@ -60,6 +66,60 @@ def neighbour_graph(tiles: DataFrame, k: int = NEIGHBOURS, thoroughness: float =
     )
 
 
+def _divide(rows: DataFrame, k: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Each row with its leaf as `cell`, and for each level the samples of the cells that it splits.
+
+    The first points of a sample are the pivots; they have the number of their `child` cell.
+    """
+    leaves, levels = [], []
+    while True:
+        shares = F.ceil(F.count_if(F.col("rank") == 1) / slice_rows(rows, _CELL_POINTS)).alias("shares")
+        crowded = materialize(rows.groupBy("cell").agg(shares).where(F.col("shares") > _CROWDED_CELLS))
+        if crowded.isEmpty():
+            return functools.reduce(DataFrame.unionByName, leaves, rows), levels
+        marked = materialize(skew_join(rows, crowded, "cell", "left"))
+        leaves.append(marked.where("shares IS NULL").drop("shares"))
+        splitting = marked.where("shares IS NOT NULL")
+
+        drawn = splitting.where("rank = 1").withColumn("child", F.xxhash64("cell", "tile_id"))
+        samples = top_within(drawn, "cell", ["child"], max(_FAN_OUT, k + 1)).selectExpr(
+            "cell", "embedding", "rank", f"if(rank <= least(shares, {_FAN_OUT}), child, NULL) AS child"
+        )
+        levels.append(materialize_as_table(samples.where(f"child IS NOT NULL OR rank <= {k + 1}")))
+        rows = materialize_as_table(_descend(splitting.drop("shares"), levels[-1], k, thoroughness=0))
+
+
+def _descend(rows: DataFrame, samples: DataFrame, k: int, thoroughness: float) -> DataFrame:
+    """Move the rows of split cells to their nearest child, and copy them to those within reach."""
+
+    def descend(points: pa.RecordBatch, sample: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sample = sample.sort_by("rank")
+        children, sampled = sample["child"].drop_null(), arrow.lists_to_matrix(sample["embedding"])
+        squared = _squared_distances(arrow.lists_to_matrix(points["embedding"]), sampled).clip(0)
+        bounds = points["bound"].to_numpy()
+        if len(sampled) > k:
+            # Sampled points are neighbours too, so they give a bound where a leaf is too small for one.
+            bounds = np.minimum(bounds, np.sqrt(np.partition(squared, k, axis=1)[:, k]) * (1 + 1e-6))
+
+        squared, pivots = squared[:, : len(children)], sampled[: len(children)]
+        homes = squared.argmin(axis=1)
+        near = homes[:, None] == np.arange(len(pivots))
+        if thoroughness:
+            spans = np.sqrt(_squared_distances(pivots, pivots).clip(np.finfo(float).tiny))[homes]
+            to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * spans)
+            near |= to_border < thoroughness * bounds[:, None]
+        copied, entered = np.nonzero(near)
+        moved = points.drop_columns(["cell", "bound"]).take(copied)
+        yield moved.append_column("cell", children.take(entered)).append_column(
+            "bound", pa.array(bounds[copied])
+        )
+
+    schema = f"{rows.drop('cell', 'bound').schema.toDDL()}, cell bigint, bound double"
+    return compare_blocks(
+        paired_blocks(rows, samples, "cell", _BLOCK_SIZES._replace(right=None)), descend, schema
+    )
+
+
 def _search(points: DataFrame, stock: DataFrame, size: int) -> DataFrame:
     """For each point and block of its `cell`: the `nearest` stock within the point's `bound`."""
 
@@ -88,48 +148,6 @@ def _merge(findings: DataFrame, size: int) -> DataFrame:
     return findings.groupBy("embedding").agg(nearest.alias("nearest"))
 
 
-def _home_cell(pivots: np.ndarray) -> Column:
-    @arrow.column_function("int")
-    def home_cell(embeddings: pa.Array) -> pa.Array:
-        points = _pieces(arrow.lists_to_matrix(embeddings), pivots)
-        homes = [_squared_distances(piece, pivots).argmin(axis=1) for piece in points]
-        return pa.array(np.concatenate(homes), pa.int32())
-
-    return home_cell("embedding")
-
-
-def _route(pivots: np.ndarray, k: int, thoroughness: float) -> Column:
-    """A point's `bound`, given the `nearest` of its own cell, and the other `cells` worth a visit."""
-
-    def nearby_cells(points: np.ndarray, reach: np.ndarray) -> Iterator[np.ndarray]:
-        squared = _squared_distances(points, pivots)
-        homes = squared.argmin(axis=1)
-        spans = np.sqrt(_squared_distances(pivots[homes], pivots).clip(np.finfo(float).tiny))
-        to_border = (squared - squared.min(axis=1, keepdims=True)) / (2 * spans)
-        near = to_border < reach[:, None]
-        near[np.arange(len(points)), homes] = False
-        return map(np.flatnonzero, near)
-
-    @arrow.column_function("struct<bound: double, cells: array<int>>")
-    def route(embeddings: pa.Array, last_distances: pa.Array) -> pa.Array:
-        points = arrow.lists_to_matrix(embeddings)
-        bounds = last_distances.fill_null(math.inf).to_numpy().copy()
-        if len(pivots) > k:
-            # Pivots are points too, so they give a bound where a cell has too few points for one.
-            for lonely in np.flatnonzero(np.isinf(bounds)):
-                bounds[lonely] = np.sort(np.linalg.norm(pivots - points[lonely], axis=1))[k] * (1 + 1e-6)
-        pieces = zip(_pieces(points, pivots), _pieces(thoroughness * bounds, pivots))
-        cells = pa.array([near for piece in pieces for near in nearby_cells(*piece)], pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([bounds, cells], ["bound", "cells"])
-
-    return route("embedding", F.get("nearest", k)["distance"])
-
-
-def _pieces(rows: np.ndarray, pivots: np.ndarray) -> list[np.ndarray]:
-    """`rows` in pieces whose distances to all pivots take a bounded amount of memory."""
-    return np.array_split(rows, math.ceil(len(rows) * len(pivots) / _MATRIX_ENTRIES))
-
-
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     left, right = left - right[0], right - right[0]
     squared = left @ (-2 * right.T)
