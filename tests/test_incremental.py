@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.brute_force import Expected
+from tests.brute_force import Expected, grouped
 from tests.comparisons import as_rows, verify
 from tilekin.jobs import JOBS
 from tilekin.operators import deliveries, incremental, scenes
@@ -71,8 +71,38 @@ def test_a_restarted_extraction_decodes_each_scene_once(spark, awkward_dir, tmp_
 def test_repeating_a_merge_changes_nothing(spark, awkward_dir, tmp_path, job, table):
     JOBS[job](spark, awkward_dir, str(tmp_path))
     stored = files_under(tmp_path / table)
-    JOBS[job](spark, awkward_dir, str(tmp_path))
+    again = JOBS[job](spark, awkward_dir, str(tmp_path))
     assert files_under(tmp_path / table) == stored
+    verify(job, as_rows(again.toArrow()), Expected(awkward_dir))
+
+
+@pytest.mark.parametrize("job", ["scene_index_upsert", "bucket_index_changes"])
+def test_a_merge_survives_dying_just_after_it_is_stored(spark, awkward_dir, tmp_path, monkeypatch, job):
+    append = incremental.KeyedTable.append
+
+    def append_and_die(table, rows):
+        is_merge = table.exists()
+        append(table, rows)
+        if is_merge:
+            raise OSError("the machine is gone")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(incremental.KeyedTable, "append", append_and_die)
+        JOBS[job](spark, awkward_dir, str(tmp_path))
+    verify(job, as_rows(JOBS[job](spark, awkward_dir, str(tmp_path)).toArrow()), Expected(awkward_dir))
+
+
+def test_only_open_blocks_keep_their_pixels_in_the_state(spark, awkward_dir, tmp_path):
+    JOBS["stream_pixel_blocks"](spark, awkward_dir, str(tmp_path))
+    pixels = Expected(awkward_dir).pixels
+    blocks = grouped(
+        ((tile, y // 10, x // 10), level) for tile in pixels for (y, x), level in pixels[tile].items()
+    )
+    waiting = sum(len(levels) for levels in blocks.values() if len(levels) < 100 and None not in levels)
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint").select(
+        "value.groupState.*"
+    ).collect()
+    assert sum(len(row.waiting) for row in state) == 4 * waiting and len(state) < len(blocks) / 10
 
 
 @pytest.mark.parametrize("job", ["bucket_index_changes", "stream_bucket_sizes"])

@@ -1,22 +1,34 @@
-"""Answering search requests against the catalogue as it stood when each was made."""
+"""Answering search requests against the catalogue as it stood when each was made.
 
-from pyspark.sql import DataFrame
+Requests are never paired with changes or with matches, since both can be plentiful for one tile. Instead
+both questions are running figures along a time line: the tile's newest version, and how many tiles hold
+each subset of its bands. The second comes from a ledger of `moves`, the signed changes of those counts.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilekin.functions import hashing
-from tilekin.functions.hashing import BANDS
 from tilekin.operators.lsh import with_keys
 from tilekin.operators.ordering import over_earlier_rows
 from tilekin.operators.skew import narrow_to
 from tilekin.session import materialize
 
-EVENT_FIELDS = "tile_id string, at timestamp, is_request boolean, event_id bigint, signature string"
+EVENT_FIELDS = "tile_id string, at bigint, is_request boolean, event_id bigint, signature string"
+MOVE_FIELDS = "subset string, at bigint, tiles bigint"
+ANSWER_FIELDS = (
+    "request_id bigint, tile_id string, at bigint, signature string, update_id bigint, match_count bigint"
+)
 
 
 def change_events(changes: DataFrame) -> DataFrame:
     """Catalogue changes as events. A null `signature` withdraws the tile."""
     return changes.selectExpr(
-        "tile_id", "changed_at AS at", "false AS is_request", "update_id AS event_id", "signature"
+        "tile_id",
+        "unix_micros(changed_at) AS at",
+        "false AS is_request",
+        "update_id AS event_id",
+        "signature",
     )
 
 
@@ -24,58 +36,83 @@ def request_events(requests: DataFrame) -> DataFrame:
     """Search requests as events."""
     return requests.selectExpr(
         "tile_id",
-        "requested_at AS at",
+        "unix_micros(requested_at) AS at",
         "true AS is_request",
         "request_id AS event_id",
         "string(null) AS signature",
     )
 
 
-def answer_as_of(tiles: DataFrame, events: DataFrame, bands: int = BANDS) -> DataFrame:
-    """Per request: `is_known`, the `update_id` in force and the `match_count` at that moment.
+def first_versions(tiles: DataFrame) -> DataFrame:
+    """The catalogue as events whose null time comes before all others."""
+    return tiles.selectExpr(
+        "tile_id", "bigint(null) AS at", "false AS is_request", "bigint(null) AS event_id", "signature"
+    )
+
+
+def first_moves(versions: DataFrame) -> DataFrame:
+    """The ledger's opening counts, from the `first_versions`."""
+    return _net_moves(versions.withColumn("tiles", F.lit(1)))
 
-    `tiles` is the catalogue before any event. Requests are never paired with changes or with
-    matches, since both can be plentiful for one tile. Instead both questions are running figures
-    along a time line: the tile's newest version, and how many tiles hold each subset of its bands.
+
+def further_moves(versions: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What the changes that `arrived` add to the ledger of the `versions` known before.
+
+    A late change alters what its successor replaces, so each changed tile's history is entered twice:
+    as it is now, and negated as it was. All that is unaffected cancels out.
     """
-    version = F.struct("at", "event_id", "signature")
-    initial = narrow_to(tiles.select("tile_id", "signature"), events.select("tile_id"))
-    timeline = events.unionByName(initial.withColumn("is_request", F.lit(False)), True)
-    timeline = materialize(
-        over_earlier_rows(
-            timeline,
-            "tile_id",
-            ["at", "is_request", "event_id"],
-            F.max,
-            F.when(~F.col("is_request"), version),
-            "in_force",
-        )
+    before = narrow_to(versions, arrived.select("tile_id").distinct())
+    both = before.withColumn("weight", F.explode(F.lit([1, -1]))).unionByName(
+        arrived.withColumn("weight", F.lit(1))
     )
-    requests, changes = timeline.where("is_request"), timeline.where("NOT is_request AND at IS NOT NULL")
+    histories = _with_version_in_force(materialize(both), F.struct("tile_id", "weight"))
+    sides = "inline(array((signature, weight AS tiles), (in_force.signature AS signature, -weight AS tiles)))"
+    return _net_moves(histories.selectExpr("at", sides))
 
-    def per_subset(rows: DataFrame) -> DataFrame:
-        keyed = with_keys(rows.where("signature IS NOT NULL"), bands, buckets=None)
-        return keyed.select("*", F.inline(hashing.band_subsets("keys", bands))).drop("keys")
 
-    asks = per_subset(
-        requests.selectExpr(
-            "event_id AS request_id", "at", "in_force.event_id AS update_id", "in_force.signature"
-        )
-    )
-    moves = (
-        tiles.selectExpr("signature", "timestamp(null) AS at", "1 AS tiles")
-        .union(changes.selectExpr("signature", "at", "1"))
-        .union(changes.selectExpr("in_force.signature", "at", "-1"))
+def outdated_requests(answers: DataFrame, arrived: DataFrame, moves: DataFrame) -> DataFrame:
+    """The requests behind `answers` whose tile or one of whose bands has changed, as events."""
+    tile = F.concat(F.lit("tile "), "tile_id")
+    touched = materialize(moves.select("subset").union(arrived.select(tile)).distinct())
+    bands = F.when(F.col("signature").isNotNull(), hashing.band_keys("signature", buckets=None))
+    watching = answers.withColumn("subset", F.explode(F.array_append(F.nvl(bands, F.array()), tile)))
+    events = "tile_id", "at", "true AS is_request", "request_id AS event_id", "string(null) AS signature"
+    return narrow_to(watching, touched).selectExpr(*events).distinct()
+
+
+def answer_as_of(requests: DataFrame, versions: DataFrame, moves: DataFrame) -> DataFrame:
+    """Per stored request: the `signature` and `update_id` in force and the `match_count` at that moment.
+
+    Only the versions of the requested tiles and the moves of their subsets are shuffled.
+    """
+    events = materialize(narrow_to(versions, requests.select("tile_id").distinct()).unionByName(requests))
+    asked = _with_version_in_force(events, F.col("tile_id")).where("is_request")
+    supplier = "nvl2(in_force.signature, in_force.event_id, NULL) AS update_id"
+    asked = asked.selectExpr("event_id AS request_id", "tile_id", "at", "in_force.signature", supplier)
+    asked = materialize(asked)
+    asks = _per_subset(asked.select("request_id", "at", "signature"))
+    ledger = asks.unionByName(narrow_to(moves, asks.select("subset").distinct()), allowMissingColumns=True)
+    held = over_earlier_rows(
+        materialize(ledger), "subset", ["at", "request_id"], F.sum, F.col("tiles"), "held"
     )
-    relevant = narrow_to(per_subset(moves), asks.select("subset"))
-    net_moves = relevant.groupBy("subset", "at").agg(F.sum("tiles").alias("tiles"))
-    ledger = asks.unionByName(net_moves, allowMissingColumns=True)
-    held = over_earlier_rows(ledger, "subset", ["at", "request_id"], F.sum, F.col("tiles"), "held")
-
-    known = (
-        held.where("request_id IS NOT NULL")
-        .groupBy("request_id", F.lit(True).alias("is_known"), "update_id")
-        .agg((F.sum(F.col("sign") * F.col("held")) - 1).alias("match_count"))
+    others = (F.sum(F.col("sign") * F.col("held")) - 1).alias("match_count")
+    counts = held.where("request_id IS NOT NULL").groupBy("request_id").agg(others)
+    return asked.join(counts, "request_id", "left").fillna({"match_count": 0})
+
+
+def _with_version_in_force(events: DataFrame, history: Column) -> DataFrame:
+    """Add `in_force`: the newest version among the earlier events of the same `history`."""
+    version = F.when(~F.col("is_request"), F.struct("at", "event_id", "signature"))
+    order = ["at", "is_request", "event_id"]
+    return over_earlier_rows(
+        events.withColumn("history", history), "history", order, F.max, version, "in_force"
     )
-    unknown = requests.where("in_force.signature IS NULL")
-    return known.union(unknown.selectExpr("event_id", "false", "bigint(null)", "0L"))
+
+
+def _per_subset(rows: DataFrame) -> DataFrame:
+    keyed = with_keys(rows.where("signature IS NOT NULL"), buckets=None)
+    return keyed.select("*", F.inline(hashing.band_subsets("keys"))).drop("keys")
+
+
+def _net_moves(moves: DataFrame) -> DataFrame:
+    return _per_subset(moves).groupBy("subset", "at").agg(F.sum("tiles").alias("tiles")).where("tiles != 0")

@@ -43,8 +43,11 @@ def matching_pairs(tiles: DataFrame, bands: int = BANDS) -> DataFrame:
 
 
 def best_matches(tiles: DataFrame, catalog: DataFrame, bands: int = BANDS) -> DataFrame:
-    """Each tile's `match_count` in `catalog`, its closest match `best_id` and their `differing`."""
-    stock = _kinds(catalog)
+    """Each tile's `match_count` in `catalog`, its closest match `best_id` and their `differing`.
+
+    `catalog` is read once and may repeat rows.
+    """
+    stock = _kinds(_sharing_a_band(catalog, tiles, bands))
     answers = _answers(_blocks_between(_kinds(tiles), stock, bands), stock, copies=stock, bands=bands)
     return skew.skew_join(tiles.select("tile_id", _kind()), answers, "kind", "left").selectExpr(
         "tile_id",
@@ -54,12 +57,13 @@ def best_matches(tiles: DataFrame, catalog: DataFrame, bands: int = BANDS) -> Da
     )
 
 
-def best_other_matches(tiles: DataFrame, bands: int = BANDS) -> DataFrame:
-    """`best_matches` of each tile among all the other tiles."""
-    stock, named = _kinds(tiles), tiles.select("tile_id", _kind())
+def best_other_matches(tiles: DataFrame, asked: DataFrame, bands: int = BANDS) -> DataFrame:
+    """`best_matches` of the `asked` tiles, which are some of `tiles`, among all the others."""
+    nearby = materialize(_sharing_a_band(tiles, asked, bands))
+    stock, named = _kinds(nearby), asked.select("tile_id", _kind())
     # Two copies of each vector are named, because a tile that is the first of them needs the second.
-    first_two = top_within(named, "kind", ["tile_id"], 2)
-    answers = _answers(_blocks_within(stock, bands), stock, copies=first_two, bands=bands)
+    first_two = top_within(nearby.select("tile_id", _kind()), "kind", ["tile_id"], 2)
+    answers = _answers(_blocks_between(_kinds(asked), stock, bands), stock, copies=first_two, bands=bands)
     best = F.get(F.filter("closest", lambda match: match["best_id"] != F.col("tile_id")), 0)
     answered = skew.skew_join(named, answers, "kind").withColumn("best", best)
     return answered.selectExpr("tile_id", "matches - 1 AS match_count", "best.best_id", "best.differing")
@@ -99,6 +103,15 @@ def _kind() -> Column:
     return F.sha2("vector", 256).alias("kind")
 
 
+def _sharing_a_band(catalog: DataFrame, asked: DataFrame, bands: int) -> DataFrame:
+    """Each tile once. If the asked bands are few, tiles that have none are shed before any shuffle."""
+    catalog = catalog.select("tile_id", "signature", "vector")
+    wanted = materialize(_band_entries(asked, bands).select("key").distinct())
+    if skew.fits_broadcast(wanted):
+        catalog = _band_entries(catalog, bands).join(F.broadcast(wanted), "key", "semi").drop("band", "key")
+    return catalog.distinct()
+
+
 def _kinds(tiles: DataFrame) -> DataFrame:
     """One row per `kind`, with its number of `tiles` and the least of their ids."""
     grouped = tiles.groupBy("signature", "vector")
@@ -132,4 +145,4 @@ def _blocks_within(tiles: DataFrame, bands: int) -> DataFrame:
 
 def _blocks_between(left: DataFrame, right: DataFrame, bands: int) -> DataFrame:
     left, right = _band_entries(left, bands), _band_entries(right, bands)
-    return skew.paired_blocks(left, skew.narrow_to(right, left.select("key")), "key", _BLOCK_SIZES)
+    return skew.paired_blocks(left, right, "key", _BLOCK_SIZES)

@@ -1,19 +1,17 @@
 """Streams of imagery: zipped scenes and single pixels."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tilekin.functions.hashing import digest
-from tilekin.operators import deliveries, pixel_rows, scenes
+from tilekin.operators import deliveries, scenes
 from tilekin.operators.incremental import scene_feature_table
 from tilekin.session import materialize
 from tilekin.sources.outputs import output_folder, publish_batch
 from tilekin.streaming import sinks
+from tilekin.streaming.pixel_blocks import BLOCK_FIELDS, finished_blocks
 from tilekin.streaming.replay import Replay
 
-BLOCK_FIELDS = "tile_id string, block_y int, block_x int, mean_intensity double"
-
 
 def keep_features_current(archives: DataFrame, output: str) -> DataStreamWriter:
     """Merge arriving scenes into the `scene_feature_table` at `features`.
@@ -38,13 +36,7 @@ def quarantined_files(spark: SparkSession, output: str) -> DataFrame:
 
 def emit_finished_blocks(pixels: DataFrame, output: str) -> DataStreamWriter:
     """Add each 10 x 10 block to `blocks`, once, when its last usable pixel has arrived."""
-    means = pixel_rows.block_means(pixels)
-    finished = means.where(F.col("pixel_count") == pixel_rows.BLOCK_SIDE**2)
-    # A repeated pixel makes a finished block come out again. The key is a struct so that this
-    # second state gets a stage of its own: Spark cannot open both stores in one task.
-    keyed = finished.select(F.struct(*pixel_rows.BLOCK_KEY).alias("block"), "mean_intensity")
-    first_time = keyed.dropDuplicates(["block"]).select("block.*", "mean_intensity")
-    return sinks.to_batches(first_time, output, "blocks")
+    return sinks.to_batches(finished_blocks(pixels), output, "blocks")
 
 
 def stream_archive_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ ALERT_FIELDS = "update_id bigint, probe_id string, tile_id string, shared_bands
 ANSWER_FIELDS = (
     "request_id bigint, is_known boolean, match_count bigint, best_id string, differing int"
 )
+SEARCHED_FIELDS = "tile_id string, match_count bigint, best_id string, differing int"
 LIVE_ANSWER_FIELDS = "request_id bigint, is_known boolean, update_id bigint, match_count bigint"
 
 
@@ -41,13 +42,21 @@ def raise_alerts(updates: DataFrame, probes: DataFrame, output: str) -> DataStre
 def answer_requests(requests: DataFrame, tiles: DataFrame, output: str) -> DataStreamWriter:
     """Add each request's match count and best match in the fixed catalogue `tiles` to `answers`.
 
-    Every tile's answer is worked out once, beforehand, so a request costs one lookup.
+    A tile is searched for when it is first requested. Its answer is kept in `searched` for later requests.
     """
-    prepared = materialize(matching.best_other_matches(tiles))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         asked = materialize(batch)
-        needed = materialize(skew.narrow_to(prepared, asked.select("tile_id")))
+        wanted = materialize(asked.select("tile_id").distinct())
+        earlier = sinks.read_earlier(batch.sparkSession, f"{output}/searched", SEARCHED_FIELDS, batch_id)
+        needed = materialize(earlier.join(skew.broadcast_if_small(wanted), "tile_id", "semi"))
+        unsearched = materialize(wanted.join(needed, "tile_id", "anti"))
+        probes = materialize(tiles.join(skew.broadcast_if_small(unsearched), "tile_id", "semi"))
+        if not probes.isEmpty():
+            found = outputs.publish_batch(
+                matching.best_other_matches(tiles, probes), f"{output}/searched", batch_id
+            )
+            needed = needed.unionByName(found.drop("batch_id"))
         answers = skew.skew_join(asked, needed, "tile_id", "left").selectExpr(
             "request_id",
             "match_count IS NOT NULL AS is_known",
@@ -63,19 +72,36 @@ def answer_requests(requests: DataFrame, tiles: DataFrame, output: str) -> DataS
 def answer_live(requests: DataFrame, updates: DataFrame, tiles: DataFrame, output: str) -> DataStreamWriter:
     """Keep `answers` true to the catalogue as it stood at each request, while changes arrive too.
 
-    Both streams go into one log of `events`. A micro-batch answers its own requests, and answers
-    again those made since its earliest change, since only they can have seen that change.
+    A micro-batch stores its `changes` and the `moves` that they make in the counts of matching tiles. It
+    answers its own requests, and answers again the later ones whose tile or bands it has changed. The
+    catalogue is counted once, at the first start.
     """
-    tiles = materialize(tiles.select("tile_id", "signature"))
+    spark, catalogued = tiles.sparkSession, materialize(history.first_versions(tiles))
+    if not outputs.versions(spark, f"{output}/first_moves"):
+        outputs.publish(history.first_moves(catalogued), f"{output}/first_moves")
+    first_moves = outputs.read_output(spark, f"{output}/first_moves")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = outputs.publish_batch(batch, f"{output}/events", batch_id)
-        earliest = arrived.where("NOT is_request").agg(F.min(F.unix_micros("at"))).first()[0]
-        log = outputs.read_batches(batch.sparkSession, f"{output}/events", history.EVENT_FIELDS)
-        affected = F.col("at") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
-        due = log.where(~F.col("is_request") | (F.col("batch_id") == batch_id) | affected)
-        answers = history.answer_as_of(tiles, due.drop("batch_id"))
-        outputs.publish_batch(answers, f"{output}/answers", batch_id)
+        def earlier(table: str, fields: str) -> DataFrame:
+            return sinks.read_earlier(batch.sparkSession, f"{output}/{table}", fields, batch_id)
+
+        def publish(rows: DataFrame, table: str) -> DataFrame:
+            return outputs.publish_batch(rows, f"{output}/{table}", batch_id).drop("batch_id")
+
+        events = materialize(batch)
+        due, versions = events.where("is_request"), earlier(
+            "changes", history.EVENT_FIELDS
+        ).unionByName(catalogued)
+        moves = earlier("moves", history.MOVE_FIELDS).unionByName(first_moves)
+        earliest = events.where("NOT is_request").agg(F.min("at")).first()[0]
+        if earliest is not None:
+            arrived = publish(events.where("NOT is_request"), "changes")
+            further = publish(history.further_moves(versions, arrived), "moves")
+            later = earlier("answers", history.ANSWER_FIELDS).where(F.col("at") >= earliest)
+            due = materialize(due.unionByName(history.outdated_requests(later, arrived, further)))
+            versions, moves = versions.unionByName(arrived), moves.unionByName(further)
+        answers = history.answer_as_of(due, versions, moves)
+        publish(answers.withColumn("is_known", F.col("signature").isNotNull()), "answers")
 
     changes = history.change_events(catalog.valid_changes(updates, "signature"))
     events = history.request_events(sinks.thin_out(requests)).unionByName(changes)

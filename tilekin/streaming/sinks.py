@@ -37,6 +37,11 @@ def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return outputs.read_batches(spark, table, schema).drop("batch_id")
 
 
+def read_earlier(spark: SparkSession, table: str, schema: str, batch_id: int) -> DataFrame:
+    """What the micro-batches before `batch_id` added, so that a batch that is run again sees the same."""
+    return outputs.read_batches(spark, table, schema).where(f"batch_id < {batch_id}").drop("batch_id")
+
+
 def read_revised(spark: SparkSession, table: str, schema: str, key: str) -> DataFrame:
     """A table in which later micro-batches revise the rows of earlier ones."""
     return latest_rows(outputs.read_batches(spark, table, schema), [key], ["batch_id"]).drop("batch_id")
