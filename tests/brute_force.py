@@ -24,13 +24,14 @@ def digest(numbers) -> bytes:
     return hashlib.md5(np.array(numbers, "<i8").tobytes()).digest()
 
 
-def signature(features, edges=tuple(WIDTH * i // 128 for i in range(129))) -> tuple:
+def signature(features, edges=None) -> tuple:
+    edges = edges or [len(features) * i // 128 for i in range(129)]
     return tuple(digest(features[a:b])[0] & 1 for a, b in itertools.pairwise(edges))
 
 
 @cache
 def keys(bits: tuple, bands: int = 4, buckets: int | None = 135) -> tuple:
-    width = 128 // bands
+    width = len(bits) // bands
     parts = tuple(bits[band * width : (band + 1) * width] for band in range(bands))
     return parts if buckets is None else tuple(sum(digest(part)) % buckets for part in parts)
 
@@ -57,17 +58,17 @@ def intensities(pixels):
     return np.trunc(((r + g + b) / 3) * (ir / 100)).astype(int)
 
 
-def grid_means(levels):
+def grid_means(levels, side: int = 50):
     height, width = levels.shape
-    return levels.reshape(50, height // 50, 50, width // 50).sum((1, 3)) / (levels.size // 2500)
+    return levels.reshape(side, height // side, side, width // side).sum((1, 3)) / (levels.size // side**2)
 
 
 def step(gap):
     return np.where(gap > 1, 1, np.where(gap < -1, -1, 0))
 
 
-def features_of(levels):
-    means = grid_means(levels)
+def features_of(levels, side: int = 50):
+    means = grid_means(levels, side)
     return step(np.append(np.diff(means, axis=1), np.diff(means, axis=0)))
 
 
@@ -134,6 +135,15 @@ class Delivery:
         places = itertools.product(range(0, height, high), range(0, width, wide))
         return [(y, x, self.pixels[y : y + high, x : x + wide]) for y, x in places]
 
+    @cached_property
+    def world(self) -> list | None:
+        try:
+            content = zipfile.ZipFile(io.BytesIO(self.content)).read(self.member[0][:-4] + ".tfw")
+            numbers = [float(word) for word in content.split()]
+        except (zipfile.BadZipFile, zlib.error, KeyError, ValueError):
+            return None
+        return numbers if len(numbers) == 6 and np.isfinite(numbers).all() and b"_" not in content else None
+
     @cached_property
     def features(self) -> list:
         usable = self.tiles() if self.status == "ok" else []
@@ -452,13 +462,61 @@ class Expected(Tables):
 
     def pixel_subtile_features(self):
         rows = []
-        for tile, height, width, *_ in self.pixel_coverage_audit():
-            pixels = self.pixels[tile]
-            if height % 50 == width % 50 == 0 and min(map(min, pixels)) >= 0:
-                for number, (row, col) in enumerate(np.ndindex(height // 50, width // 50)):
-                    levels = [pixels.get((50 * row + y, 50 * col + x)) for y, x in np.ndindex(50, 50)]
-                    if None not in levels:
-                        rows.append((f"{tile}-{number}", features_of(np.reshape(levels, (50, 50)))))
+        for tile, pixels in self.pixels.items():
+            squares = {(y // 50, x // 50) for y, x in pixels if min(y, x) >= 0}
+            for row, col in squares:
+                levels = [pixels.get((50 * row + y, 50 * col + x)) for y, x in np.ndindex(50, 50)]
+                if None not in levels:
+                    number = row * (1 + max(last for _, last in squares)) + col
+                    rows.append((f"{tile}-{number}", features_of(np.reshape(levels, (50, 50)))))
+        return rows
+
+    def tile_footprints(self):
+        rows = []
+        for scene in (scene for scene in self.current if scene.divides(5)):
+            for number, (top, left, tile) in enumerate(scene.tiles()):
+                ys, xs = ((start - 0.5, start + size - 0.5) for start, size in zip((top, left), tile.shape))
+                bounds = [None] * 4
+                if scene.world:
+                    a, d, b, e, c, f = scene.world
+                    east, north = zip(*((a * x + b * y + c, d * x + e * y + f) for x in xs for y in ys))
+                    bounds = min(east), max(east), min(north), max(north)
+                rows.append((f"{scene.name}-{number}", scene.name, *bounds))
+        return rows
+
+    def best_matching_windows(self):
+        def squared_distances(steps, probes):
+            """Each stretch of each line against each line of each probe, added up window by window."""
+            stretches = np.lib.stride_tricks.sliding_window_view(steps.astype(np.float32), probes.shape[2], 1)
+            products, squares = np.tensordot(probes, stretches, (2, 2)), (stretches**2).sum(2)
+            lines = (squares[y : y + 201] - 2 * products[:, y, y : y + 201] for y in range(probes.shape[1]))
+            return sum(lines) + (probes**2).sum((1, 2))[:, None, None]
+
+        rows, probes = [], self.archives.probes
+        halves = np.array([self.archives.vectors[probe] for probe in probes], np.float32).reshape(-1, 2, 2450)
+        for scene in (scene for scene in self.current if scene.status == "ok" and probes):
+            means = grid_means(intensities(scene.pixels), 250)
+            across = squared_distances(step(np.diff(means, axis=1)), halves[:, 0].reshape(-1, 50, 49))
+            down = squared_distances(step(np.diff(means, axis=0)), halves[:, 1].reshape(-1, 49, 50))
+            for probe, found in zip(probes, (across + down).astype(int)):
+                place = np.argwhere(found == found.min())[0]
+                rows.append((probe, scene.name, *place, found.min(), found[::50, ::50].min()))
+        return rows
+
+    def reduction_fidelity(self):
+        space = self.catalog.space
+        pairs = [(space.ids.index(a), space.ids.index(b)) for a, b in self.known_pairs if a != b]
+        if not pairs:
+            return []
+        (a, b), (left, values, _) = np.transpose(pairs), np.linalg.svd(space.z, full_matrices=False)
+        full, gaps = np.linalg.norm(space.z[a] - space.z[b], axis=1), left[a, :20] - left[b, :20]
+        rows, gaps = [], gaps * (values[:20] > 1e-6 * values[0])
+        for k in range(1, 21):
+            reduced, kept = np.linalg.norm(gaps[:, :k], axis=1), ((gaps[:, :k] * values[:k]) ** 2).sum()
+            correlation = np.corrcoef(full, reduced)[0, 1] if min(
+                np.ptp(full), np.ptp(reduced)
+            ) > 1e-9 else None
+            rows.append((k, len(pairs), correlation, kept / (full**2).sum() if full.any() else None))
         return rows
 
     def stream_pixel_blocks(self):

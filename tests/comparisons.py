@@ -1,6 +1,7 @@
 """Comparing a job's rows with `brute_force`: exactly, or by what must hold where answers vary."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,13 @@ from tests.brute_force import (
     WIDTH,
     Expected,
     Space,
+    digest,
     features_of,
     grouped,
     intensities,
     matches,
+    shared,
+    signature,
 )
 
 
@@ -104,6 +108,36 @@ class Properties:
         vectors = {row[0]: features_of(intensities(row[-1])) for row in self.data.cut(500, 500)}
         assert_ranking(rows, self.data.holding(vectors).distances())
 
+    def multi_resolution_search(self, rows):
+        sides = Counter(row[1:3] for row in rows)
+        assert all(row[0] in (10, 25, 50) and row[5] == sides[row[1:3]] for row in rows)
+        for side in (10, 25, 50):
+            vectors = {
+                row[0]: features_of(intensities(row[-1]), side) for row in self.data.cut(5 * side, None)
+            }
+            assert_ranking(
+                [row[1:5] for row in rows if row[0] == side], self.data.holding(vectors).distances()
+            )
+
+    def search_scheme_comparison(self, rows):
+        holding, short_first = self.data.archives, [*range(0, 3496, 38), *range(3496, WIDTH + 1, 39)]
+        scene = {tile: delivery.name for tile, delivery, _ in self.data.scene_tiles}
+        signed = {
+            t: (signature(v), signature(v, short_first), tuple(digest(v))) for t, v in holding.vectors.items()
+        }
+        flags = {
+            (a, b): list(map(bool, map(shared, signed[a], signed[b]))) for a in holding.probes for b in signed
+        }
+        wanted = [
+            (a, b, *by, scene[a] == scene[b], holding.space.distance(a, b)) for (a, b), by in flags.items()
+        ]
+        assert_same_rows([row[:7] for row in rows], [row for row in wanted if any(row[2:5])])
+        spaces = holding.spaces(scene)
+        for a, b, *_, distance in rows:
+            first, second = (np.linalg.norm(spaces[scene[tile]].embedding[tile]) for tile in (a, b))
+            assert abs(first - second) - 1e-8 <= distance <= first + second + 1e-8
+            assert scene[a] != scene[b] or same_value(distance, spaces[scene[a]].distance(a, b))
+
     def pixel_similar_tiles(self, rows):
         assert_ranking(rows, self.data.holding(dict(self.data.pixel_feature_vectors())).distances())
 

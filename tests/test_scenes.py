@@ -149,3 +149,30 @@ def test_block_means_can_fix_the_block_and_not_the_grid(deliver):
     wanted = brute_force.intensities(scene).reshape(2, 10, 3, 10).mean(axis=(1, 3))
     assert tiles.block_means(whole, block=10).first().cells == wanted.ravel().tolist()
     assert tiles.block_means(whole, block=4).first().cells is None
+
+
+def test_a_strip_that_is_cut_short_keeps_its_complete_squares(spark):
+    rows = [*samples.pixel_rows("strip", samples.image(0, 999, 50)), ("strip", -1, 0, 1, 1, 1, 1)]
+    squares = pixel_rows.tile_by_size(spark.createDataFrame(rows, SCHEMAS["tile_pixels"]), 50, ragged=True)
+    complete = pixel_rows.grid_means(squares).select("tile_id").collect()
+    assert sorted(complete) == sorted((f"strip-{number}",) for number in range(19))
+
+
+def test_footprints_follow_a_valid_world_file_only(deliver):
+    image = samples.tiff(samples.image(0, 10, 20))
+    worlds = {
+        "rotated": {"in/a.tfw": b" 2\r\n1e0 -.5 -3.\t100 +200\n"},
+        "elsewhere": {"a.tfw": b"1 0 0 1 0 0", "in/a.TFW": b"1 0 0 1 0 0"},
+        **{
+            f"bad {last}": {"in/a.tfw": b"1 0 0 1 0 " + last.encode()}
+            for last in ("", "0 0", "nan", "1e999", "1_0", "1,5")
+        },
+    }
+    archives = deliver(
+        **{name: samples.zipped({"in/a.tif": image, **files}) for name, files in worlds.items()}
+    )
+    found = {
+        row.scene_id: row[2:]
+        for row in scenes.tile_footprints(archives).where("tile_id LIKE '%-7'").collect()
+    }
+    assert found == dict.fromkeys(worlds, (None,) * 4) | {"rotated": (113.25, 122.25, 197.0, 207.0)}

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests import brute_force, samples
+from tests.comparisons import as_rows, assert_ranking
 from tilekin.functions.vectors import pack_matrix
 from tilekin.operators import catalog, graph, lsh, matching, ranking
 from tilekin.plans import inputs, search
@@ -42,7 +43,10 @@ def test_a_listing_can_stop_after_its_first_tiles(spark):
     assert catalog.sort_tiles(tiles, limit=2).collect() == [("a-1", 1), ("a-10", 2)]
 
 
-@pytest.mark.parametrize("setting", [{"bands": 129}, {"buckets": 0}, {"batches": -1}])
+@pytest.mark.parametrize(
+    "setting",
+    [{"bands": 129}, {"buckets": 0}, {"batches": -1}, {"grid_side": 8}, {"signature": "digest", "bands": 5}],
+)
 def test_impossible_settings_are_refused_at_once(setting):
     with pytest.raises(ValueError):
         search.SearchSettings(**setting)
@@ -75,14 +79,17 @@ def test_a_feature_store_spares_decoding_old_files_again(spark, tmp_path):
     assert look_alikes() == ["a.zip-0", "b.zip-0"]
 
 
-def test_a_long_chain_is_searched_hop_by_hop(cramped_spark):
+@pytest.mark.parametrize(("session", "length"), [("spark", 500), ("cramped_spark", 20)])
+def test_a_long_chain_of_editions_is_followed_to_its_ends(request, session, length):
     # Edition n shares its first band with one neighbour and its second with the other.
-    signatures = ["".join(f"{band:032b}" for band in (n // 2, (n + 1) // 2, n, n)) for n in range(20)]
-    vectors = pack_matrix(np.tri(20, k=-1, dtype=np.int8))
-    table = pa.table({"tile_id": [f"t{n:02}" for n in range(20)], "signature": signatures, "vector": vectors})
-    editions = cramped_spark.createDataFrame(table)
-    reached = graph.reach(editions, editions.where("tile_id = 't00'"))
-    assert sorted(reached.collect()) == [("t00", f"t{n:02}", n, n) for n in range(20)]
+    signatures = ["".join(f"{band:032b}" for band in (n // 2, (n + 1) // 2, n, n)) for n in range(length)]
+    ids, vectors = [f"t{n:03}" for n in range(length)], pack_matrix(np.tri(length, k=-1, dtype=np.int8))
+    table = pa.table({"tile_id": ids, "signature": signatures, "vector": vectors})
+    editions = request.getfixturevalue(session).createDataFrame(table)
+    reached = graph.reach(editions, editions.where("tile_id IN ('t000', 't007')"))
+    assert sorted(reached.collect()) == [
+        (ids[p], ids[n], abs(n - p), abs(n - p)) for p in (0, 7) for n in range(length)
+    ]
 
 
 @pytest.mark.parametrize("changes", [3, 2000], ids=["near copies", "half blank"])
@@ -96,5 +103,57 @@ def test_best_matches_are_exact_in_a_crowded_band(spark, changes):
 
     gaps = np.array([(features != row).sum(axis=1) for row in features]) + 9999 * np.eye(len(ids), dtype=int)
     wanted = [(tile, len(ids) - 1, ids[row.argmin()], row.min()) for tile, row in zip(ids, gaps)]
-    found = matching.best_other_matches(materialize(lsh.chunk_signatures(vectors)))
-    assert sorted(found.collect()) == wanted
+    signed = materialize(lsh.chunk_signatures(vectors))
+    assert sorted(matching.best_other_matches(signed, signed).collect()) == wanted
+
+
+def test_only_the_asked_tiles_of_a_crowded_band_are_compared(spark, monkeypatch):
+    features = np.pad(np.random.default_rng(0).integers(-1, 2, (3000, 2450), np.int8), ((0, 0), (0, 2450)))
+    table = pa.table({"tile_id": [f"t{n:04}" for n in range(3000)], "vector": pack_matrix(features)})
+    signed = materialize(lsh.chunk_signatures(spark.createDataFrame(table)))
+    compared, compare_blocks = [], matching.skew.compare_blocks
+    monkeypatch.setattr(
+        matching.skew, "compare_blocks", lambda b, *rest: compared.append(b) or compare_blocks(b, *rest)
+    )
+    gaps = (features[1:] != features[0]).sum(axis=1)
+    found = matching.best_other_matches(signed, signed.where("tile_id = 't0000'"))
+    assert found.collect() == [("t0000", 2999, f"t{gaps.argmin() + 1:04}", gaps.min())]
+    assert compared[0].selectExpr("sum(size(left) * size(right))").first()[0] <= 4 * 3000
+
+
+def test_every_file_of_a_folder_is_searched_or_named_as_skipped(spark, tmp_path):
+    content = samples.archive(samples.image(1, 250, 250))
+    files = {
+        "a.zip": content, "_b.zip": content, ".c.zip": content, "_old/d é.zip": content, "more/empty.zip": b""
+    }
+    (tmp_path / "landing" / "nothing here").mkdir(parents=True)
+    for name, data in files.items():
+        (tmp_path / "landing" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "landing" / name).write_bytes(data)
+    found = search.search_folder(spark, f"{tmp_path}/landing", f"{tmp_path}/results", ["a.zip-0"])
+    assert not found["ranked"].isEmpty()
+    assert dict(found["skipped"].select("scene_id", "status").collect()) == {
+        **dict.fromkeys(["_b.zip", ".c.zip", "d é.zip"], "hidden_file"),
+        "empty.zip": "empty_file",
+    }
+
+
+def test_a_search_at_another_resolution_agrees_with_brute_force(spark, awkward_dir, tmp_path):
+    data = brute_force.Expected(awkward_dir)
+    vectors = {
+        row[0]: brute_force.features_of(brute_force.intensities(row[-1]), 25) for row in data.cut(125, None)
+    }
+    archives, probes = (read_table(spark, awkward_dir, name) for name in ("scene_archives", "probe_tiles"))
+    found = search.search_archives(archives, str(tmp_path), probes, search.SearchSettings(grid_side=25))
+    assert_ranking(as_rows(found["ranked"].toArrow()), data.holding(vectors).distances())
+
+
+def test_a_search_by_digests_in_the_scenes_own_bases_finds_exact_copies(spark, awkward_dir, tmp_path):
+    settings = search.SearchSettings(buckets=None, signature="digest", per_scene=True)
+    found = search.search_archives(
+        read_table(spark, awkward_dir, "scene_archives"), str(tmp_path), ["a.zip-1"], settings
+    )
+    vectors = brute_force.Expected(awkward_dir).archives.vectors
+    distances = dict(found["ranked"].select("candidate_id", "distance").collect())
+    assert set(distances) == {tile for tile in vectors if np.array_equal(vectors[tile], vectors["a.zip-1"])}
+    assert distances["a.zip-1"] == distances["a-copy.zip-1"] == 0 < distances["edited.zip-1"]

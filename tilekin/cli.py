@@ -4,7 +4,8 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from tilekin.functions.hashing import BANDS, BUCKETS
+from tilekin.functions.brightness import GRID_SIDE
+from tilekin.functions.hashing import BANDS, BUCKETS, SIGNATURE_KINDS
 from tilekin.jobs import JOBS
 from tilekin.operators.basis import COMPONENTS
 from tilekin.plans.search import SearchSettings, search_folder
@@ -25,6 +26,9 @@ def _search(arguments: argparse.Namespace) -> None:
         components=arguments.components,
         batches=arguments.batches,
         top_k=arguments.top_k,
+        grid_side=arguments.grid_side,
+        signature=arguments.signature,
+        per_scene=arguments.per_scene,
     )
     spark = build_session("tilekin search")
     results = search_folder(
@@ -82,8 +86,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--equal-bands", action="store_true", help="match equal bands only, without buckets")
     option("--components", type=_positive, default=COMPONENTS, help="dimensions (%(default)s)")
     option("--batches", type=_positive, help="fit this many separate bases instead of one")
+    option("--per-scene", action="store_true", help="fit a basis for each scene instead of one")
+    option("--signature", choices=SIGNATURE_KINDS, default="chunks", help="its kind (%(default)s)")
+    option("--grid-side", type=_positive, default=GRID_SIDE, help="means per tile side (%(default)s)")
     option("--top-k", type=_positive, help="rank only this many candidates per probe")
-    option("--tile-size", type=_positive, help="a multiple of 50, to use instead of a 5 x 5 grid")
+    option("--tile-size", type=_positive, help="a multiple of the grid side, instead of a 5 x 5 grid")
     option("--feature-store", help="keep features in this folder, and decode only new files next time")
     option("--direct", action="store_true", help="read files with PyArrow, which is faster where it works")
     option("--strict", action="store_true", help="fail on an unusable file instead of skipping it")

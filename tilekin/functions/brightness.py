@@ -53,13 +53,23 @@ def image_intensity(image: np.ndarray) -> np.ndarray:
 
 def image_block_means(image: np.ndarray, grid: tuple[int, int]) -> np.ndarray:
     """Mean intensity over a grid of equal blocks with the given numbers of rows and columns."""
-    levels, (rows, cols) = image_intensity(image), grid
+    return level_means(image_intensity(image), grid)
+
+
+def level_means(levels: np.ndarray, grid: tuple[int, int]) -> np.ndarray:
+    """`image_block_means` from an image's intensities."""
+    rows, cols = grid
     lines = levels.reshape(rows, -1, levels.shape[1]).sum(axis=1, dtype=np.int64)
     return lines.reshape(rows, cols, -1).sum(axis=2) / (levels.size // (rows * cols))
 
 
 def image_features(image: np.ndarray, side: int = GRID_SIDE) -> np.ndarray:
     """`row_steps` followed by `col_steps` of an image's block means."""
-    means = image_block_means(image, (side, side))
+    return level_features(image_intensity(image), side)
+
+
+def level_features(levels: np.ndarray, side: int) -> np.ndarray:
+    """`image_features` from an image's intensities."""
+    means = level_means(levels, (side, side))
     gaps = np.concatenate([means[:, 1:] - means[:, :-1], means[1:] - means[:-1]], axis=None)
     return (gaps > STEP_THRESHOLD).view(np.int8) - (gaps < -STEP_THRESHOLD).view(np.int8)

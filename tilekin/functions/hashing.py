@@ -4,6 +4,7 @@ A signature is text of `0` and `1`, so a band is a substring and can be grouped
 Every MD5 here reads its numbers as little-endian signed 64-bit integers.
 """
 
+from functools import partial
 from hashlib import md5
 
 import numpy as np
@@ -19,6 +20,9 @@ SIGNATURE_BITS = 128
 BANDS = 4
 BUCKETS = 135
 
+# Chunks in their usual order, chunks with the short ones first, or the hex `digest` of the whole vector.
+SIGNATURE_KINDS = ("chunks", "short_first", "digest")
+
 _HASHED_AS = np.dtype("<i8")
 _ALTERNATE_BYTES = 0x00FF00FF00FF00FF
 _MAX_SUBSET_BANDS = 10
@@ -49,6 +53,16 @@ def digest_matrix(features: np.ndarray) -> pa.Array:
     return pa.array([md5(row.astype(_HASHED_AS)).hexdigest() for row in features])
 
 
+def band_codes(signatures: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each band of each row of signature characters: a number for its bits, and its `band_hash`."""
+    width = signatures.shape[1] // bands
+    bits = np.ascontiguousarray(signatures[:, : bands * width]).reshape(-1, width)
+    patterns = arrow.matrix_to_bytes(bits).dictionary_encode()
+    numbers = (arrow.bytes_to_matrix(patterns.dictionary) - ord("0")).astype(_HASHED_AS)
+    codes = patterns.indices.to_numpy().reshape(-1, bands)
+    return codes, np.array([sum(md5(row).digest()) for row in numbers], np.int16)[codes]
+
+
 def chunk_signature(vector: Column | str, chunks: int = SIGNATURE_BITS, short_first: bool = False) -> Column:
     """One bit per chunk of the vector: the low bit of the chunk's first MD5 byte.
 
@@ -63,11 +77,21 @@ def chunk_signature(vector: Column | str, chunks: int = SIGNATURE_BITS, short_fi
     return signature(vector)
 
 
-@arrow.column_function("array<string>")
-def chunk_signature_lists(lists: pa.Array) -> pa.Array:
-    """The standard `chunk_signature` of each vector in an array of vectors."""
-    signed = [sign_matrix(as_matrix(row.values)).to_pylist() if row.is_valid else None for row in lists]
-    return pa.array(signed, pa.list_(pa.string()))
+def signature_of(vector: Column | str, kind: str = "chunks") -> Column:
+    """A vector's signature of one of the `SIGNATURE_KINDS`."""
+    return digest(vector) if kind == "digest" else chunk_signature(vector, short_first=kind == "short_first")
+
+
+def signature_lists(vectors: Column | str, kind: str = "chunks") -> Column:
+    """The `signature_of` each vector in an array of vectors."""
+    sign = digest_matrix if kind == "digest" else partial(sign_matrix, short_first=kind == "short_first")
+
+    @arrow.column_function("array<string>")
+    def signatures(lists: pa.Array) -> pa.Array:
+        signed = [sign(as_matrix(row.values)).to_pylist() if row.is_valid else None for row in lists]
+        return pa.array(signed, pa.list_(pa.string()))
+
+    return signatures(vectors)
 
 
 @arrow.column_function("string")
@@ -99,8 +123,15 @@ def band_bits(signature: Column | str, bands: Column | int = BANDS) -> Column:
 def band_hash(bits: Column) -> Column:
     """The sum of the 16 unsigned bytes of a band's MD5."""
     zeros = F.replace(bits, F.lit("0"), F.lit("\x00" * 8))
-    encoded = F.replace(zeros, F.lit("1"), F.lit("\x01" + "\x00" * 7)).cast("binary")
+    return _md5_byte_sum(F.replace(zeros, F.lit("1"), F.lit("\x01" + "\x00" * 7)).cast("binary"))
+
+
+def _digest_band_hash(numbers: Column) -> Column:
+    """`band_hash` of a band of a digest, whose numbers take two hex digits each."""
+    return _md5_byte_sum(F.unhex(F.regexp_replace(numbers, "(?<number>..)", "${number}" + "00" * 7)))
+
 
+def _md5_byte_sum(encoded: Column) -> Column:
     def words(hex_digest: Column) -> Column:
         halves = [F.substring(hex_digest, start, 16) for start in (1, 17)]
         return F.array([F.conv(half, 16, -10).cast("bigint") for half in halves])
@@ -131,8 +162,15 @@ def with_band_numbers(values: Column) -> Column:
     return F.transform(values, lambda value, band: F.concat_ws(":", band, value))
 
 
-def band_keys(signature: str, bands: int = BANDS, buckets: int | None = BUCKETS) -> Column:
+def band_keys(
+    signature: str, bands: int = BANDS, buckets: int | None = BUCKETS, kind: str = "chunks"
+) -> Column:
     """One join key per band: its bucket or, with `buckets=None`, its bits, spelled briefly."""
+    if kind == "digest":
+        parts = band_bits(signature, bands)
+        return with_band_numbers(
+            F.transform(parts, lambda p: _digest_band_hash(p) % buckets) if buckets else parts
+        )
     if buckets is not None:
         return with_band_numbers(band_buckets(signature, bands, buckets))
     patterns = band_bits(signature, bands)

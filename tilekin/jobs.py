@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tilekin.plans import (
     archives,
     catalog,
+    comparisons,
     duplicates,
     embeddings,
     index,
@@ -28,6 +29,7 @@ _MODULES = (
     tiles,
     pixels,
     catalog,
+    comparisons,
     index,
     tuning,
     embeddings,

@@ -19,11 +19,11 @@ from tilekin.session import materialize
 PAGE_SIZE = 1000
 
 
-def chunk_signatures(vectors: DataFrame) -> DataFrame:
-    """Add the `signature` of each packed `vector`, unless it is there already."""
-    if "signature" in vectors.columns:
+def chunk_signatures(vectors: DataFrame, kind: str = "chunks") -> DataFrame:
+    """Add the `signature` of each packed `vector`, unless the usual one is wanted and there already."""
+    if kind == "chunks" and "signature" in vectors.columns:
         return vectors
-    return vectors.withColumn("signature", hashing.chunk_signature("vector"))
+    return vectors.withColumn("signature", hashing.signature_of("vector", kind))
 
 
 def split_bands(tiles: DataFrame, bands: Column | int = BANDS) -> DataFrame:
@@ -71,9 +71,11 @@ def look_up(index: DataFrame, probes: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").cast("int").alias("shared_bands"))
 
 
-def with_keys(tiles: DataFrame, bands: int = BANDS, buckets: int | None = BUCKETS) -> DataFrame:
+def with_keys(
+    tiles: DataFrame, bands: int = BANDS, buckets: int | None = BUCKETS, kind: str = "chunks"
+) -> DataFrame:
     """Replace `signature` by `keys`, the tile's join key in each band."""
-    keys = hashing.band_keys("signature", bands, buckets)
+    keys = hashing.band_keys("signature", bands, buckets, kind)
     return tiles.withColumn("keys", keys).drop("signature")
 
 
@@ -106,12 +108,13 @@ def lsh_candidates(
     bands: int = BANDS,
     buckets: int | None = BUCKETS,
     include_self: bool = True,
+    kind: str = "chunks",
 ) -> DataFrame:
     """`probe_id`, `candidate_id` and `shared_bands` for pairs that match in at least one band.
 
     Further columns of `tiles` are kept, and those of `probes` are kept with the prefix `probe_`.
     """
-    pairs = keyed_candidates(with_keys(tiles, bands, buckets), with_keys(probes, bands, buckets))
+    pairs = keyed_candidates(*(with_keys(side, bands, buckets, kind) for side in (tiles, probes)))
     pairs = pairs.withColumnsRenamed({"probe_tile_id": "probe_id", "tile_id": "candidate_id"})
     return pairs if include_self else pairs.where("probe_id != candidate_id")
 

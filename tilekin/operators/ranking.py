@@ -39,12 +39,13 @@ def pair_distances(pairs: DataFrame, embeddings: DataFrame) -> DataFrame:
     return scored.select("probe_id", "candidate_id", "distance")
 
 
-def rank_candidates(distances: DataFrame, top_k: int | None = None) -> DataFrame:
+def rank_candidates(distances: DataFrame, top_k: int | None = None, rank_type: str = "int") -> DataFrame:
     """Add each probe's `rank`, nearest first and ties by id. Keeps all rows unless `top_k`."""
     order = ["distance", "candidate_id"]
-    if top_k is None:
-        return rank_within(distances, "probe_id", order).withColumn("rank", F.col("rank").cast("int"))
-    return top_within(distances, "probe_id", order, top_k)
+    ranked = top_within(distances, "probe_id", order, top_k) if top_k else rank_within(
+        distances, "probe_id", order
+    )
+    return ranked.withColumn("rank", F.col("rank").cast(rank_type))
 
 
 def nearest_by_features(tiles: DataFrame, probes: DataFrame, k: int = NEIGHBOURS) -> DataFrame:

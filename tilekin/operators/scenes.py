@@ -12,7 +12,7 @@ at the cost of a shuffle, when they are passed to another operator.
 results are null and adds a `status` column, and `"fail"` stops the job and names the file.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from hashlib import md5
 
 import numpy as np
@@ -23,10 +23,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tilekin.functions import arrow
-from tilekin.functions.brightness import CHANNELS, GRID_SIDE, image_features
+from tilekin.functions.brightness import CHANNELS, GRID_SIDE, image_features, image_intensity, level_features
 from tilekin.functions.vectors import pack_matrix
 from tilekin.sources.folders import read_file
-from tilekin.sources.rasters import Decoder, UnusableFile, decode_image, first_member
+from tilekin.sources.rasters import Decoder, UnusableFile, decode_image, first_member, world_file
 
 TILES_PER_SIDE = 5
 TILE_SIZE = 500
@@ -36,6 +36,7 @@ _SHAPE = ("height", "width", "channels")
 _IMAGE_COLUMNS = {"file_bytes", "member_bytes", "pixels", "pixels_md5", "channel_sums", *_SHAPE}
 _SHAPE_FIELDS = "height int, width int, channels int"
 _TILE_FIELDS = f"tile_no int, top_y int, left_x int, {_SHAPE_FIELDS}, pixels binary"
+_FEATURE_FIELDS = "vectors array<binary>, corners array<array<int>>"
 
 SceneWork = Callable[[pa.RecordBatch], Iterator[dict]]
 
@@ -161,8 +162,64 @@ def scene_features(
             "corners": [tiles[:, :, 0, 0].reshape(len(features), -1).tolist()],
         }
 
-    fields = "vectors array<binary>, corners array<array<int>>"
-    return _map_scenes(rasters, reduce, fields, on_error)
+    return _map_scenes(rasters, reduce, _FEATURE_FIELDS, on_error)
+
+
+def features_at_resolutions(
+    rasters: DataFrame, grid_sides: Sequence[int], decoder: Decoder | None = None
+) -> DataFrame:
+    """`scene_features` with a row and a `status` for each `grid_side`, from one decoding of each scene."""
+
+    def reduce(row: pa.RecordBatch) -> Iterator[dict]:
+        tiles = _cut(_open_scene(row, decoder))
+        levels = [image_intensity(tile) for line in tiles for tile in line]
+        corners = tiles[:, :, 0, 0].reshape(len(levels), -1).tolist()
+        for side in grid_sides:
+            if any(length % side for length in levels[0].shape):
+                yield {"grid_side": [side], "status": ["bad_size"]}
+            else:
+                vectors = pack_matrix(np.stack([level_features(tile, side) for tile in levels]))
+                yield {"grid_side": [side], "vectors": [vectors.to_pylist()], "corners": [corners]}
+
+    reduced = _map_scenes(rasters, reduce, f"grid_side int, {_FEATURE_FIELDS}", "keep")
+    sides = F.when(F.isnull("grid_side"), F.lit(list(grid_sides))).otherwise(F.array("grid_side"))
+    return reduced.withColumn("grid_side", F.explode(sides))
+
+
+def scene_steps(rasters: DataFrame, decoder: Decoder | None = None, on_error: str = "skip") -> DataFrame:
+    """Reduce each scene to `steps`: the packed features of its tiles' means, taken as one large grid."""
+
+    def reduce(row: pa.RecordBatch) -> Iterator[dict]:
+        side = TILES_PER_SIDE * GRID_SIDE
+        image = _cut(_open_scene(row, decoder), (1, 1), side_multiple=side)[0, 0]
+        yield {"steps": pack_matrix(image_features(image, side)[None])}
+
+    return _map_scenes(rasters, reduce, "steps binary", on_error)
+
+
+def tile_footprints(archives: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+    """The bounding box on the map of each tile of the standard grid, in its world file's units.
+
+    The box encloses the outer edges of the tile's pixels. It is null without a valid world file.
+    """
+
+    def locate(row: pa.RecordBatch) -> Iterator[dict]:
+        archive = _archive_bytes(row)
+        name, content = first_member(archive)
+        height, width = _cut(decode_image(content, decoder)).shape[2:4]
+        yield {"height": [height], "width": [width], "world": [world_file(archive, name)]}
+
+    located = _map_scenes(archives, locate, "height int, width int, world array<double>", "skip")
+    tiles = located.withColumn("tile_no", F.explode(F.sequence(F.lit(0), F.lit(TILES_PER_SIDE**2 - 1))))
+    xs = [f"((tile_no % {TILES_PER_SIDE} + {edge}) * width - 0.5D)" for edge in (0, 1)]
+    ys = [f"((tile_no div {TILES_PER_SIDE} + {edge}) * height - 0.5D)" for edge in (0, 1)]
+    bounds = []
+    for at, axis in enumerate(("east", "north")):
+        corners = ", ".join(
+            f"world[{at}] * {x} + world[{at + 2}] * {y} + world[{at + 4}]" for x in xs for y in ys
+        )
+        bounds += [f"least({corners}) AS min_{axis}", f"greatest({corners}) AS max_{axis}"]
+    return tiles.select(tile_name(), "scene_id", *map(F.expr, bounds))
 
 
 def feature_tiles(scenes: DataFrame) -> DataFrame:

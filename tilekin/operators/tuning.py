@@ -26,6 +26,7 @@ TARGET_CANDIDATES = 20
 MIN_CANDIDATES = 10
 MAX_CANDIDATES = 30
 
+_HASH_VALUES = 16 * 255 + 1
 _SAMPLE_GROUP_TILES = 2048
 _SAMPLE_PAIRS = 1_000_000
 _MIN_SAMPLE_PARTNERS = 8
@@ -60,12 +61,7 @@ def tune_lsh(tiles: DataFrame, probes: DataFrame, configs: DataFrame) -> DataFra
 
     The best setting has the most probes in range, then the least total distance from the target.
     """
-    counts = materialize(
-        _candidates_by_config(tiles, probes, configs)
-        .groupBy("config_id", "probe_id")
-        .agg(F.sum("tiles").alias("candidate_count"))
-        .select("*", in_range())
-    )
+    counts = materialize(_count_candidates(tiles, probes, configs).select("*", in_range()))
     scores = counts.groupBy("config_id").agg(
         F.count_if("in_range").alias("hits"),
         F.sum(F.abs(F.col("candidate_count") - TARGET_CANDIDATES)).alias("miss"),
@@ -233,6 +229,38 @@ def _keys_by_config(signed: DataFrame, configs: DataFrame, band_counts: list[int
     return configured.select(*signed.columns, "config_id", F.transform("bands", key).alias("keys"))
 
 
+def _count_candidates(tiles: DataFrame, probes: DataFrame, configs: DataFrame) -> DataFrame:
+    """`candidate_count` per setting and probe, from one scan.
+
+    With short bands a probe meets nearly every tile many times over, so no pair is made into a row.
+    """
+    # More buckets than a band has hash values change nothing, which bounds the distinct layouts.
+    buckets = F.expr(f"nvl2(bucket_count, least(bucket_count, {_HASH_VALUES}), 0) AS buckets")
+    laid_out = configs.select("config_id", F.struct("band_count", buckets).alias("layout"))
+    layouts = [tuple(layout) for layout in laid_out.agg(F.collect_set("layout")).first()[0]]
+
+    def count_matches(stock: pa.RecordBatch, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        bits = np.vstack([arrow.bytes_to_matrix(side["signature"]) for side in (asked, stock)])
+        hashed = {bands: hashing.band_codes(bits, bands) for bands in {bands for bands, _ in layouts}}
+        for bands, buckets in layouts:
+            patterns, hashes = hashed[bands]
+            matched = np.zeros((asked.num_rows, stock.num_rows), bool)
+            for keys in np.ascontiguousarray((hashes % buckets if buckets else patterns).T):
+                matched |= keys[: asked.num_rows, None] == keys[asked.num_rows :]
+            layout = (np.full(asked.num_rows, number, np.int32) for number in (bands, buckets))
+            columns = [asked["tile_id"], *layout, matched @ stock["tiles"].to_numpy()]
+            yield pa.record_batch(columns, names=["probe_id", "band_count", "buckets", "tiles"])
+
+    schema = "probe_id string, band_count int, buckets int, tiles bigint"
+    partial = scan_for_probes(
+        _signature_counts(tiles), probes.select("tile_id", "signature"), count_matches, schema
+    )
+    totals = partial.groupBy(F.struct("band_count", "buckets").alias("layout"), "probe_id").agg(
+        F.sum("tiles").alias("candidate_count")
+    )
+    return skew_join(totals, laid_out, "layout").select("config_id", "probe_id", "candidate_count")
+
+
 def _candidates_by_config(
     tiles: DataFrame, probes: DataFrame, configs: DataFrame, *probe_columns: str
 ) -> DataFrame:

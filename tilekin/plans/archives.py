@@ -126,6 +126,16 @@ def archive_features(spark: SparkSession, data_dir: str, output: str | None = No
     return write_results(tables, output_folder(spark, output))["features"]
 
 
+def tile_footprints(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store where each tile lies on the map, so that similar regions can be found on the ground.
+
+    Places come from the world file that is zipped with the image. Returns and stores `footprints`:
+    `tile_id`, `scene_id`, `min_east`, `max_east`, `min_north` and `max_north`, null without such a file.
+    """
+    footprints = scenes.tile_footprints(inputs.current_archives(spark, data_dir))
+    return publish(footprints, f"{output_folder(spark, output)}/footprints")
+
+
 def scene_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each usable redelivery of a scene with the version before it, tile by tile.
 

@@ -7,7 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tilekin.functions import hashing, vectors
-from tilekin.operators import catalog, deliveries, group_pca, lsh, pca, pixel_rows, ranking, scenes, tiles
+from tilekin.functions.brightness import GRID_SIDE
+from tilekin.operators import (
+    catalog,
+    deliveries,
+    group_pca,
+    lsh,
+    pca,
+    pixel_rows,
+    ranking,
+    scenes,
+    tiles,
+    windows,
+)
 from tilekin.operators.basis import COMPONENTS
 from tilekin.operators.incremental import ingest_scenes, scene_feature_table
 from tilekin.plans import inputs
@@ -24,9 +36,10 @@ RESULTS = ("corners", "previews", "candidates", "ranked")
 class SearchSettings:
     """How candidates are found and ranked.
 
-    `buckets=None` makes candidates of equal bands only. `batches` fits that many separate bases in
-    place of one, which is cheaper but makes distances between batches rough. `top_k` shortens each
-    probe's ranking.
+    `grid_side` is the resolution: each tile is reduced to that many block means a side. `signature` is
+    one of `hashing.SIGNATURE_KINDS`. `buckets=None` makes candidates of equal bands only. `batches` fits
+    that many separate bases in place of one, and `per_scene` one for each scene; both are cheaper, but
+    make distances between different bases rough. `top_k` shortens each probe's ranking.
     """
 
     bands: int = hashing.BANDS
@@ -34,14 +47,25 @@ class SearchSettings:
     components: int = COMPONENTS
     batches: int | None = None
     top_k: int | None = None
+    grid_side: int = GRID_SIDE
+    signature: str = "chunks"
+    per_scene: bool = False
 
     def __post_init__(self):
         # Checked here, so that a mistake shows before hours of decoding and not after.
         for name, value in vars(self).items():
-            if value is not None and value < 1:
+            if type(value) is int and value < 1:
                 raise ValueError(f"{name} must be positive, not {value}")
         if self.bands > hashing.SIGNATURE_BITS:
             raise ValueError(f"a signature cannot have more than {hashing.SIGNATURE_BITS} bands")
+        if self.signature not in hashing.SIGNATURE_KINDS:
+            raise ValueError(f"the signature must be one of {hashing.SIGNATURE_KINDS}")
+        if self.signature == "digest" and 16 % self.bands:
+            raise ValueError("the bands of a digest must divide its 16 numbers")
+        if 2 * self.grid_side * (self.grid_side - 1) < hashing.SIGNATURE_BITS:
+            raise ValueError(f"a grid side of {self.grid_side} gives too few features for a signature")
+        if self.per_scene and self.batches:
+            raise ValueError("bases are fitted either per scene or per batch")
 
 
 STANDARD = SearchSettings()
@@ -57,20 +81,30 @@ def similar_tiles(
 
     `candidates` and `ranked` have a row per probe and candidate, so no list has to fit in one task.
     `previews` and, if the tiles have a `corner`, `corners` are spot checks of the probes.
-    `embeddings` places every tile.
+    `embeddings` places every tile. A basis `per_scene` needs the tiles' `scene_id`.
     """
-    features = materialize(lsh.chunk_signatures(features))
-    probe_tiles = materialize(tiles.filter_tiles(features, probes))
+    return _search_signed(materialize(lsh.chunk_signatures(features, settings.signature)), probes, settings)
 
-    if settings.batches is None:
-        embedding = pca.fit_pca(features, k=settings.components).embed()
-        placed, asked = (t.select("tile_id", "signature", embedding) for t in (features, probe_tiles))
-    else:
-        signed = features.select("tile_id", "signature", "vector")
-        fitted = group_pca.svd_by_batch(signed, settings.batches, settings.components)
+
+def _search_signed(
+    features: DataFrame, probes: DataFrame | Iterable[str], settings: SearchSettings
+) -> dict[str, DataFrame]:
+    """`similar_tiles` for tiles that are stored with their `signature`."""
+    probe_tiles = materialize(tiles.filter_tiles(features, probes))
+    signed = ["tile_id", "signature", "vector"]
+    if settings.per_scene or settings.batches:
+        if settings.per_scene:
+            fitted = group_pca.svd_by_group(
+                features.select("scene_id", *signed), "scene_id", settings.components
+            )
+        else:
+            fitted = group_pca.svd_by_batch(features.select(signed), settings.batches, settings.components)
         placed = materialize(fitted.drop("components"))
         asked = tiles.filter_tiles(placed, probe_tiles)
-    pairs = lsh.lsh_candidates(placed, asked, settings.bands, settings.buckets)
+    else:
+        embedding = pca.fit_pca(features.select(signed), k=settings.components).embed()
+        placed, asked = (t.select("tile_id", "signature", embedding) for t in (features, probe_tiles))
+    pairs = lsh.lsh_candidates(placed, asked, settings.bands, settings.buckets, kind=settings.signature)
     pairs = materialize(ranking.with_distance(pairs))
 
     batches = ["probe_batch_id AS probe_batch", "batch_id AS candidate_batch"]
@@ -78,7 +112,7 @@ def similar_tiles(
     results = {
         "previews": probe_tiles.select("tile_id", *catalog.feature_preview(vectors.unpack("vector"))),
         "candidates": pairs.select("probe_id", "candidate_id", "shared_bands"),
-        "ranked": ranking.rank_candidates(scored, settings.top_k),
+        "ranked": ranking.rank_candidates(scored, settings.top_k, "bigint"),
         "embeddings": placed.drop("signature"),
     }
     if "corner" in features.columns:
@@ -98,10 +132,12 @@ def search_folder(
 ) -> dict[str, DataFrame]:
     """Search a folder of zipped scenes, store the results under `output` and return them by name.
 
-    `scan_archives` explains `direct`, and `search_archives` the other options.
+    `scan_archives` explains `direct`, and `search_archives` the other options. Files that are empty or
+    hidden from Spark by their names are not searched, and are listed in `skipped` for that reason.
     """
     archives = folders.scan_archives(spark, input_folder, direct=direct)
-    return search_archives(archives, output, probes, settings, **options)
+    overlooked = deliveries.scene_ids(folders.overlooked_files(archives, input_folder))
+    return search_archives(archives, output, probes, settings, overlooked=overlooked, **options)
 
 
 def search_archives(
@@ -114,30 +150,50 @@ def search_archives(
     decoder: Decoder | None = None,
     feature_store: str | None = None,
     strict: bool = False,
+    overlooked: DataFrame | None = None,
     results: Sequence[str] = RESULTS,
     file_format: str = "parquet",
 ) -> dict[str, DataFrame]:
     """Search each scene's newest archive, store `results` of `similar_tiles` and return those tables.
 
-    Unusable files are listed in the table `skipped`, or stop the job if it is `strict`. With a
-    `feature_store` folder, features are kept there: a later or restarted search decodes only what is
-    new, and covers every scene that the store has seen.
+    Unusable and `overlooked` files are listed in the table `skipped`, or stop the job if it is `strict`.
+    With a `feature_store` folder, features are kept there: a later or restarted search decodes only what
+    is new, and covers every scene that the store has seen.
     """
-    decode = functools.partial(scenes.scene_features, tile_size=tile_size, decoder=decoder)
+    decode = functools.partial(
+        scenes.scene_features, tile_size=tile_size, grid_side=settings.grid_side, decoder=decoder
+    )
     if feature_store is None:
-        decoded = materialize(deliveries.current_versions(archives, decode))
+        decoded = deliveries.current_versions(archives, decode)
     else:
-        table = scene_feature_table(archives.sparkSession, f"{feature_store}/tiles-{tile_size or 'grid'}")
+        resolution = "" if settings.grid_side == GRID_SIDE else f"-side-{settings.grid_side}"
+        table = scene_feature_table(
+            archives.sparkSession, f"{feature_store}/tiles-{tile_size or 'grid'}{resolution}"
+        )
         ingest_scenes(archives, table, decode)
         decoded = table.rows()
+    decoded = store_signed(decoded, settings.signature)
+    checked = decoded if overlooked is None else union_results(decoded, overlooked)
     if strict:
-        deliveries.require_usable(decoded)
-    features = scenes.feature_tiles(decoded).select("tile_id", "vector", "corner")
-    found = similar_tiles(features, probes, settings)
-    tables = {name: found[name] for name in results} | {"skipped": deliveries.skipped_files(decoded)}
+        deliveries.require_usable(checked)
+    found = search_scenes(decoded, probes, settings)
+    tables = {name: found[name] for name in results} | {"skipped": deliveries.skipped_files(checked)}
     return write_results(tables, output, file_format)
 
 
+def store_signed(decoded: DataFrame, kind: str = "chunks") -> DataFrame:
+    """Store `scene_features` with the `signatures` of their tiles. A search stores no other vectors."""
+    return materialize(decoded.withColumn("signatures", hashing.signature_lists("vectors", kind)))
+
+
+def search_scenes(
+    signed: DataFrame, probes: DataFrame | Iterable[str], settings: SearchSettings = STANDARD
+) -> dict[str, DataFrame]:
+    """`similar_tiles` for the scenes of `store_signed`."""
+    columns = "tile_id", "scene_id", "vector", "corner", "signatures[tile_no] AS signature"
+    return _search_signed(scenes.feature_tiles(signed).selectExpr(*columns), probes, settings)
+
+
 def union_results(*results: DataFrame) -> DataFrame:
     """Append results by column name, keeping repeats. Columns that one lacks are null there."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), results)
@@ -154,7 +210,7 @@ def similar_tiles_search(spark: SparkSession, data_dir: str, output: str | None
     empty_files = folders.write_archives(inputs.current_archives(spark, data_dir), landing)
     publish(empty_files, f"{output}/skipped_as_empty")
     probes = read_table(spark, data_dir, "probe_tiles")
-    return search_folder(spark, landing, output, probes, direct=True)["ranked"]
+    return _reported(search_folder(spark, landing, output, probes, direct=True))
 
 
 def similar_tiles_by_batch(
@@ -170,13 +226,14 @@ def similar_tiles_by_batch(
     Returns `probe_id`, `candidate_id`, `distance` and `rank`, with `probe_batch` and `candidate_batch`: a
     distance means little unless those two are equal. Stores `embeddings`, `ranked` and `skipped`.
     """
-    return search_archives(
+    stored = search_archives(
         read_table(spark, data_dir, "scene_archives"),
         output_folder(spark, output),
         read_table(spark, data_dir, "probe_tiles"),
         SearchSettings(bands, buckets, batches=batches),
         results=("embeddings", "ranked"),
-    )["ranked"]
+    )
+    return _reported(stored)
 
 
 def fixed_size_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -185,13 +242,14 @@ def fixed_size_search(spark: SparkSession, data_dir: str, output: str | None = N
     All tiles then show ground at the same scale. Scenes that do not divide evenly are skipped. Returns
     `probe_id`, `candidate_id`, `distance` and `rank`, and stores `ranked` and `skipped`.
     """
-    return search_archives(
+    stored = search_archives(
         read_table(spark, data_dir, "scene_archives"),
         output_folder(spark, output),
         read_table(spark, data_dir, "probe_tiles"),
         tile_size=scenes.TILE_SIZE,
         results=("ranked",),
-    )["ranked"]
+    )
+    return _reported(stored)
 
 
 def archive_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -207,6 +265,19 @@ def archive_candidates(spark: SparkSession, data_dir: str, output: str | None =
     return publish(pairs, f"{output_folder(spark, output)}/candidates")
 
 
+def best_matching_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the place in every scene that looks most like each probe, even across tile borders.
+
+    Returns `probe_id`, `scene_id`, the best window's first `cell_y` and `cell_x` in the scene's 250 x 250
+    means, its `squared_distance`, and for comparison the `tile_squared_distance` of the scene's best tile.
+    """
+    steps = materialize(
+        scenes.scene_steps(inputs.current_archives(spark, data_dir)).select("scene_id", "steps")
+    )
+    probes = materialize(windows.listed_tiles(steps, read_table(spark, data_dir, "probe_tiles")))
+    return windows.best_windows(steps, probes)
+
+
 def tile_search_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Search ready-cut tiles with the small-corpus settings; report the four stored results.
 
@@ -224,7 +295,7 @@ def tile_search_report(spark: SparkSession, data_dir: str, output: str | None =
         stored["corners"].selectExpr("'corner' AS section", *probe, "corner AS numbers"),
         stored["previews"].selectExpr("'preview' AS section", *probe, ends),
         stored["candidates"].selectExpr("'candidates' AS section", *pair),
-        stored["ranked"].selectExpr("'ranked' AS section", *pair, "distance", "rank"),
+        _reported(stored).selectExpr("'ranked' AS section", *pair, "distance", "rank"),
     )
 
 
@@ -237,7 +308,7 @@ def ranked_neighbours(spark: SparkSession, data_dir: str, output: str | None = N
     features = inputs.catalog_tiles(spark, data_dir, "vector", "signature")
     found = similar_tiles(features, read_table(spark, data_dir, "probe_tiles"))
     tables = {name: found[name] for name in ("candidates", "ranked")}
-    return write_results(tables, output_folder(spark, output))["ranked"]
+    return _reported(write_results(tables, output_folder(spark, output)))
 
 
 def pixel_similar_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -250,4 +321,9 @@ def pixel_similar_tiles(spark: SparkSession, data_dir: str, output: str | None =
     features = materialize(pixel_rows.feature_vectors(grids))
     packed = features.select("tile_id", vectors.pack("features").alias("vector"))
     found = similar_tiles(packed, read_table(spark, data_dir, "probe_tiles"))
-    return publish(found["ranked"], f"{output_folder(spark, output)}/ranked")
+    return _reported(write_results({"ranked": found["ranked"]}, output_folder(spark, output)))
+
+
+def _reported(stored: dict[str, DataFrame]) -> DataFrame:
+    """The ranking as jobs return it, with an `int` rank. The stored table has a `bigint`."""
+    return stored["ranked"].withColumn("rank", stored["ranked"]["rank"].cast("int"))

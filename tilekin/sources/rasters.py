@@ -3,6 +3,7 @@
 import io
 import lzma
 import math
+import re
 import struct
 import zipfile
 import zlib
@@ -13,6 +14,7 @@ import numpy as np
 Decoder = Callable[[bytes], np.ndarray]
 
 _READ_BYTES = 2**18
+_DECIMAL = re.compile(rb"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?")
 
 # What damaged input makes the zip and TIFF readers raise. Running out of memory is not among them.
 _DAMAGE = (
@@ -58,14 +60,21 @@ def first_member(archive: bytes | None, suffix: str = ".tif") -> tuple[str, byte
     member = next((m for m in members.infolist() if m.filename.endswith(suffix)), None)
     if member is None:
         raise UnusableFile("no_tif")
-    content = bytearray()
+    return member.filename, _unpack(members, member)
+
+
+def world_file(archive: bytes, image_name: str) -> list[float] | None:
+    """The six numbers of the `.tfw` file beside an image; None if it is missing, damaged or malformed.
+
+    They are the steps east and north per column, the same per line, and the first pixel's centre.
+    """
+    members, name = zipfile.ZipFile(io.BytesIO(archive)), f"{image_name.removesuffix('.tif')}.tfw"
     try:
-        with members.open(member) as stream:
-            while piece := stream.read(_READ_BYTES):
-                content += piece
-    except _DAMAGE as error:
-        raise UnusableFile("bad_member") from error
-    return member.filename, content
+        words = _unpack(members, next(m for m in members.infolist() if m.filename == name)).split(None, 6)
+    except (StopIteration, UnusableFile):
+        return None
+    numbers = [float(word) if _DECIMAL.fullmatch(word) else math.nan for word in words]
+    return numbers if len(numbers) == 6 and all(map(math.isfinite, numbers)) else None
 
 
 def decode_image(content: bytes, decoder: Decoder | None = None) -> np.ndarray:
@@ -85,6 +94,17 @@ def decode_image(content: bytes, decoder: Decoder | None = None) -> np.ndarray:
     return np.ascontiguousarray(image)
 
 
+def _unpack(members: zipfile.ZipFile, member: zipfile.ZipInfo) -> bytearray:
+    content = bytearray()
+    try:
+        with members.open(member) as stream:
+            while piece := stream.read(_READ_BYTES):
+                content += piece
+    except _DAMAGE as error:
+        raise UnusableFile("bad_member") from error
+    return content
+
+
 def _read_plain_tiff(content: bytes) -> np.ndarray:
     tags = {"bits": (1,), "compression": (1,), "channels": (1,), "planar": (1,)}
     tags.update(_read_tags(content))
