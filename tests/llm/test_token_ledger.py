@@ -63,7 +63,8 @@ def test_every_kind_of_vocabulary_counts(spark, tokens_in):
     assert filled[0] == tokens_in(texts[1]) and filled[1] > 3 and blank == (0, 0)
 
 
-def test_totals_follow_inserts_revisions_and_deletes(cramped_spark, tmp_path):
+def test_totals_follow_inserts_revisions_and_deletes(cramped_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_ledger, "_COMMITS_PER_BALANCE", 2)
     ledger, draw, current = TokenLedger(cramped_spark, str(tmp_path)), random.Random(0), {}
     for batch_id in range(4):
         deleted = draw.sample(range(40), 10)

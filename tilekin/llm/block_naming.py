@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilekin.llm.corpus import identified_texts, one_row_per_id, without
-from tilekin.operators.skew import skew_join
-from tilekin.session import materialize_as_table, shuffle_partitions
+from tilekin.operators.skew import hot_key_salts, skew_join
+from tilekin.session import materialize_as_table
 
 BLOCK_BYTES = 1024
 
 _NO_PARTNER = -1
-_LEAST_HOT_ROWS = 64
 # `monotonically_increasing_id` keeps a row's place in its partition in the lowest 33 bits.
 _PLACE_MASK = 2**33 - 1
 
@@ -94,18 +93,8 @@ def _route(content: Sequence[str]) -> Column:
 
 
 def _hot_routes(items: DataFrame, content: Sequence[str]) -> DataFrame | None:
-    """How many `salts` the most frequent routes need; at most two routes for each partition.
-
-    Every other route holds less than half a partition's share of the items.
-    """
-    partitions = shuffle_partitions(items.sparkSession)
-    counts = items.groupBy(_route(content).alias("route")).count().where(F.col("count") > _LEAST_HOT_ROWS)
-    hot = materialize_as_table(counts.orderBy(F.desc("count"), "route").limit(2 * partitions))
-    total = hot.agg(F.sum("count")).first()[0]
-    if total is None:
-        return None
-    rows_per_salt = max(_LEAST_HOT_ROWS, total // (4 * partitions))
-    return hot.select("route", F.ceil(F.col("count") / rows_per_salt).alias("salts"))
+    """How many `salts` the most frequent routes need; at most two routes for each partition."""
+    return hot_key_salts(items.groupBy(_route(content).alias("route")).count(), "route")
 
 
 def _name(

@@ -52,7 +52,7 @@ _TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title i
 _NAME_OPENERS = "|".join([*_TITLE_GENDERS, *(name.capitalize() for name in _GENDERS)])
 
 # Every text with a mention matches one of these, which are cheap to test.
-IDENTIFIER_HINT = r"@|\d[\d .()-]{5}\d|[A-Z]{2}\d\d|[0-9A-Fa-f]:[0-9A-Fa-f]*:"
+IDENTIFIER_HINT = r"@|\d[\d .()-]{5,}\d|[A-Z]{2}\d\d|[0-9A-Fa-f]:[0-9A-Fa-f]*:"
 NAME_HINT = rf"(?:{_NAME_OPENERS})\.? \p{{Lu}}"
 
 _NOT_IN_NUMBER, _NUMBER_END = r"(?<![\w+]|\d[.,-])", r"(?!\w|[.,-]\d)"

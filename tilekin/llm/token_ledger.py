@@ -6,7 +6,8 @@ or tokenized again.
 
 Each commit is a new folder with its journal entries and, written last, the totals after it. It counts
 once those are complete, so a commit that dies changes nothing, and one whose batch id is already there is
-skipped. A ledger has one writer at a time.
+skipped. Now and then a commit also stores the balance of all entries so far, which keeps the journal that
+has to be searched short. A ledger has one writer at a time.
 """
 
 import functools
@@ -28,6 +29,7 @@ from tilekin.sources.outputs import writer_options
 GROUPS = ("source", "lang", "tokenizer")
 MEASURES = ("n_documents", "n_tokens", "n_bytes")
 
+_COMMITS_PER_BALANCE = 32
 _TOTALS = "source string, lang string, tokenizer string, n_documents bigint, n_tokens bigint, n_bytes bigint"
 _JOURNAL = f"doc_id bigint, {_TOTALS}"
 
@@ -68,12 +70,10 @@ class TokenLedger(NamedTuple):
         commits, batch = self._commits(), hashlib.sha256(str(batch_id).encode()).hexdigest()
         if batch in commits:
             return False
-        entries = self._read(_JOURNAL, [])
-        journal = self._read(_JOURNAL, [f"{commit}/journal" for commit in commits.values()])
-        touched = entries.select("doc_id", "tokenizer")
+        entries, journal = self._read(_JOURNAL, []), self._journal(list(commits.values()))
         if counts is not None:
             entries = materialize_as_table(_one_entry_each(counts).to(entries.schema))
-            touched = entries.select("doc_id", "tokenizer")
+        touched = entries.select("doc_id", "tokenizer")
         if deleted is not None:
             touched = touched.union(deleted.select("doc_id", F.lit(None)))
         if commits:
@@ -81,8 +81,10 @@ class TokenLedger(NamedTuple):
 
         folder = f"{self.folder}/{len(commits):09}-{batch}-{uuid.uuid4().hex}"
         entries.write.parquet(f"{folder}/journal")
-        changes = self._read(_JOURNAL, [f"{folder}/journal"]).drop("doc_id")
-        totals = _net(self.totals().union(changes), *GROUPS)
+        changes = self._read(_JOURNAL, [f"{folder}/journal"])
+        if (len(commits) + 1) % _COMMITS_PER_BALANCE == 0:
+            _net(journal.union(changes), "doc_id", *GROUPS).write.parquet(f"{folder}/balance")
+        totals = _net(self.totals().union(changes.drop("doc_id")), *GROUPS)
         totals.write.options(**writer_options(totals)).parquet(f"{folder}/totals")
         return True
 
@@ -118,6 +120,12 @@ class TokenLedger(NamedTuple):
         )
         return {name.split("-")[1]: f"{self.folder}/{name}" for name in finished}
 
+    def _journal(self, commits: list[str]) -> DataFrame:
+        """Entries that add up to each document's counts: the last balance and all that came after it."""
+        balanced = len(commits) - len(commits) % _COMMITS_PER_BALANCE
+        balance = [f"{commit}/balance" for commit in commits[:balanced][-1:]]
+        return self._read(_JOURNAL, balance + [f"{commit}/journal" for commit in commits[balanced:]])
+
     def _read(self, schema: str, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
