@@ -7,6 +7,8 @@ In every stage a null text counts as empty, texts are read whole, and an empty t
 deduplication stages keep one row for each id, and pass on the rows that have none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilekin.llm import block_naming, decontamination, length_buckets, near_duplicates, quality
@@ -14,6 +16,7 @@ from tilekin.llm.corpus import read_corpus
 from tilekin.llm.jobs import quality_ranker
 from tilekin.llm.parity_sketch import Similarity
 from tilekin.llm.tokens import Tokenizer
+from tilekin.session import build_session
 from tilekin.sources.outputs import output_folder, publish, read_output, versions
 
 
@@ -64,3 +67,19 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             publish(stage(spark, docs, sf_dir), table)
         docs = read_output(spark, table)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and say how many rows each stage passed on."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for each stage's table")
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    run(spark, arguments.data, arguments.output)
+    for name, _ in STAGES:
+        print(f"{name}: {read_output(spark, f'{arguments.output}/{name}').count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from tests.llm.samples import as_tuples, in_order
+from tilekin.llm import __main__ as command_line
 from tilekin.llm import jobs, jobs_sql
 
 
@@ -16,3 +17,9 @@ def test_job_agrees_with_its_sql(spark, sample_dir, job):
         wanted = database.sql(getattr(jobs_sql, job.upper()))
         assert result.columns == wanted.columns
         assert as_tuples(result) == in_order(wanted.fetchall())
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path, capsys):
+    command_line.main(["archived_pages", sample_dir, str(tmp_path)])
+    assert len(command_line.JOBS) == 10 and "wrote 250 rows" in capsys.readouterr().out
+    assert list((tmp_path / "archives").glob("*.warc.gz"))
