@@ -116,7 +116,7 @@ def test_digest_reads_features_as_64_bit_integers(evaluate):
 
 
 def test_a_band_of_zeros_falls_into_bucket_113(evaluate):
-    assert evaluate(hashing.bucket_of(F.lit("0" * 32))) == 113
+    assert evaluate(hashing.bucket_of("bits"), bits="0" * 32) == 113
 
 
 @pytest.mark.parametrize(("bands", "buckets"), [(1, 135), (3, 7), (4, 135), (12, 5000), (128, 2)])
@@ -132,7 +132,8 @@ def test_bands_and_buckets_drop_leftover_bits(evaluate, bands, buckets):
 
 
 def test_band_and_bucket_numbers_cannot_run_together(evaluate):
-    keys = evaluate(hashing.with_band_numbers(F.lit([5, 10, 5, 5, 5, 5, 5, 5, 5, 5, 5, 0])))
+    bits = "".join(f"{int(value, 36):010b}" for value in ["5", "10", *"555555555", "0"]).ljust(128, "0")
+    keys = evaluate(hashing.band_keys("signature", 12, buckets=None), signature=bits)
     assert len(set(keys)) == 12
 
 

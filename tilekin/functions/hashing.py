@@ -54,7 +54,7 @@ def digest_matrix(features: np.ndarray) -> pa.Array:
 
 
 def band_codes(signatures: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each band of each row of signature characters: a number for its bits, and its `band_hash`."""
+    """For each band of each row of signature characters: a number for its bits, and its hash."""
     width = signatures.shape[1] // bands
     bits = np.ascontiguousarray(signatures[:, : bands * width]).reshape(-1, width)
     patterns = arrow.matrix_to_bytes(bits).dictionary_encode()
@@ -111,72 +111,40 @@ def bit_array(bits: Column | str) -> Column:
     return F.split(bits, "").cast("array<smallint>")
 
 
-def band_bits(signature: Column | str, bands: Column | int = BANDS) -> Column:
+def band_bits(signature: str, bands: str | int = BANDS) -> Column:
     """A signature's consecutive bands of equal length; bits left over are dropped."""
-    if isinstance(bands, int) and not 1 <= bands <= SIGNATURE_BITS:
-        raise ValueError(f"the band count must be from 1 to {SIGNATURE_BITS}, not {bands}")
-    width = (F.octet_length(signature) / bands).cast("int")
-    numbers = F.sequence(F.lit(0), F.lit(bands) - 1)
-    return F.transform(numbers, lambda band: F.substr(signature, band * width + 1, width))
-
-
-def band_hash(bits: Column) -> Column:
-    """The sum of the 16 unsigned bytes of a band's MD5."""
-    zeros = F.replace(bits, F.lit("0"), F.lit("\x00" * 8))
-    return _md5_byte_sum(F.replace(zeros, F.lit("1"), F.lit("\x01" + "\x00" * 7)).cast("binary"))
-
-
-def _digest_band_hash(numbers: Column) -> Column:
-    """`band_hash` of a band of a digest, whose numbers take two hex digits each."""
-    return _md5_byte_sum(F.unhex(F.regexp_replace(numbers, "(?<number>..)", "${number}" + "00" * 7)))
+    return F.expr(_each_band(signature, bands, "bits"))
 
 
-def _md5_byte_sum(encoded: Column) -> Column:
-    def words(hex_digest: Column) -> Column:
-        halves = [F.substring(hex_digest, start, 16) for start in (1, 17)]
-        return F.array([F.conv(half, 16, -10).cast("bigint") for half in halves])
+def band_hashes(signature: str, bands: str | int = BANDS) -> Column:
+    """For each band, the sum of the 16 unsigned bytes of its MD5."""
+    return F.expr(_each_band(signature, bands, _band_hash("bits")))
 
-    def add_bytes(lanes: Column, word: Column) -> Column:
-        high = F.shiftrightunsigned(word, 8)
-        return lanes + word.bitwiseAND(_ALTERNATE_BYTES) + high.bitwiseAND(_ALTERNATE_BYTES)
 
-    # Bytes are added in four 16-bit lanes at once, and a remainder by 65535 adds up the lanes.
-    digest_words = F.flatten(F.transform(F.array(F.md5(encoded)), words))
-    return (F.aggregate(digest_words, F.lit(0).cast("bigint"), add_bytes) % 65535).cast("int")
-
-
-def bucket_of(bits: Column, buckets: int = BUCKETS) -> Column:
+def bucket_of(bits: str, buckets: int = BUCKETS) -> Column:
     """The bucket of one band."""
-    if buckets < 1:
-        raise ValueError(f"the bucket count must be positive, not {buckets}")
-    return band_hash(bits) % buckets
+    return F.expr(_bucket(bits, buckets))
 
 
-def band_buckets(signature: Column | str, bands: int = BANDS, buckets: int = BUCKETS) -> Column:
+def band_buckets(signature: str, bands: int = BANDS, buckets: int = BUCKETS) -> Column:
     """A signature's bucket in each band, in band order."""
-    return F.transform(band_bits(signature, bands), lambda bits: bucket_of(bits, buckets))
+    return F.expr(_each_band(signature, bands, _bucket("bits", buckets)))
 
 
-def with_band_numbers(values: Column) -> Column:
-    """Turn one value per band into join keys that cannot match across bands."""
-    return F.transform(values, lambda value, band: F.concat_ws(":", band, value))
+def bucket_lists(signatures: str) -> Column:
+    """The standard `band_buckets` of each signature in an array."""
+    return F.expr(f"transform({signatures}, one -> {_each_band('one', BANDS, _bucket('bits', BUCKETS))})")
 
 
 def band_keys(
     signature: str, bands: int = BANDS, buckets: int | None = BUCKETS, kind: str = "chunks"
 ) -> Column:
-    """One join key per band: its bucket or, with `buckets=None`, its bits, spelled briefly."""
-    if kind == "digest":
-        parts = band_bits(signature, bands)
-        return with_band_numbers(
-            F.transform(parts, lambda p: _digest_band_hash(p) % buckets) if buckets else parts
-        )
+    """One join key per band: its number and its bucket or, with `buckets=None`, its bits in brief."""
     if buckets is not None:
-        return with_band_numbers(band_buckets(signature, bands, buckets))
-    patterns = band_bits(signature, bands)
-    if SIGNATURE_BITS // bands <= 64:
-        patterns = F.transform(patterns, lambda bits: F.conv(bits, 2, 36))
-    return with_band_numbers(patterns)
+        value = _bucket("bits", buckets, kind)
+    else:
+        value = "conv(bits, 2, 36)" if kind != "digest" and bands > 1 else "bits"
+    return F.expr(_each_band(signature, bands, f"concat_ws(':', band, {value})"))
 
 
 def band_subsets(keys: str, bands: int = BANDS) -> Column:
@@ -193,3 +161,32 @@ def band_subsets(keys: str, bands: int = BANDS) -> Column:
         sign = 1 if mask.bit_count() % 2 else -1
         subsets.append(F.expr(f"struct(concat_ws(' ', {chosen}) AS subset, {sign} AS sign)"))
     return F.array(subsets)
+
+
+def _each_band(signature: str, bands: str | int, value: str) -> str:
+    """SQL for an array of `value`, which is in terms of each `band` and its `bits`."""
+    if isinstance(bands, int) and not 1 <= bands <= SIGNATURE_BITS:
+        raise ValueError(f"the band count must be from 1 to {SIGNATURE_BITS}, not {bands}")
+    width = f"int(octet_length({signature}) div {bands})"
+    cut = f"transform(sequence(0, {bands} - 1), band -> substr({signature}, band * {width} + 1, {width}))"
+    return f"transform({cut}, (bits, band) -> {value})"
+
+
+def _bucket(bits: str, buckets: int, kind: str = "chunks") -> str:
+    if buckets < 1:
+        raise ValueError(f"the bucket count must be positive, not {buckets}")
+    return f"{_band_hash(bits, kind)} % {buckets}"
+
+
+def _band_hash(bits: str, kind: str = "chunks") -> str:
+    """SQL for the byte sum of a band's MD5. The numbers of a digest take two hex digits each."""
+    if kind == "digest":
+        encoded = f"unhex(regexp_replace({bits}, '(..)', '$1{'00' * 7}'))"
+    else:
+        zero, one = (f"string(X'{number:02}{'00' * 7}')" for number in (0, 1))
+        encoded = f"binary(replace(replace({bits}, '0', {zero}), '1', {one}))"
+    halves = ", ".join(f"bigint(conv(substr(hashed, {start}, 16), 16, -10))" for start in (1, 17))
+    words = f"flatten(transform(array(md5({encoded})), hashed -> array({halves})))"
+    # Bytes are added in four 16-bit lanes at once, and a remainder by 65535 adds up the lanes.
+    added = f"lanes + (word & {_ALTERNATE_BYTES}) + (shiftrightunsigned(word, 8) & {_ALTERNATE_BYTES})"
+    return f"int(aggregate({words}, 0L, (lanes, word) -> {added}) % 65535)"

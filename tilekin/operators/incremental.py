@@ -153,7 +153,7 @@ def scene_buckets(archives: DataFrame) -> DataFrame:
     """Decode archives into rows of the `scene_index_table`."""
     decoded = scenes.scene_features(archives)
     signed = decoded.withColumn("signatures", hashing.signature_lists("vectors"))
-    return signed.withColumn("tile_buckets", F.transform("signatures", lambda s: hashing.band_buckets(s)))
+    return signed.withColumn("tile_buckets", hashing.bucket_lists("signatures"))
 
 
 def with_buckets(tiles: DataFrame) -> DataFrame:

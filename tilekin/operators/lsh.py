@@ -7,7 +7,7 @@ grow with the catalogue. `buckets=None` matches on equal bands only and suits la
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilekin.functions import hashing
@@ -26,7 +26,7 @@ def chunk_signatures(vectors: DataFrame, kind: str = "chunks") -> DataFrame:
     return vectors.withColumn("signature", hashing.signature_of("vector", kind))
 
 
-def split_bands(tiles: DataFrame, bands: Column | int = BANDS) -> DataFrame:
+def split_bands(tiles: DataFrame, bands: str | int = BANDS) -> DataFrame:
     """One row per tile and `band`, with the band's `bits`."""
     bits = hashing.band_bits("signature", bands)
     return tiles.select("*", F.posexplode(bits).alias("band", "bits"))
@@ -45,7 +45,7 @@ def band_patterns(members: DataFrame) -> DataFrame:
 
 def hash_bands(bands: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """Add each band's `bucket`."""
-    return bands.withColumn("bucket", hashing.bucket_of(F.col("bits"), buckets))
+    return bands.withColumn("bucket", hashing.bucket_of("bits", buckets))
 
 
 def index_entries(tiles: DataFrame, bands: int = BANDS, buckets: int = BUCKETS) -> DataFrame:

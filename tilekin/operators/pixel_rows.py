@@ -1,4 +1,4 @@
-"""Imagery held as one row per pixel (`tile_id`, `y`, `x`, `r`, `g`, `b`, `ir`), in plain SQL.
+"""Imagery held as one row per pixel (`tile_id`, `y`, `x`, `r`, `g`, `b`, `ir`).
 
 Pixel rows may repeat, and removing repeats row by row would shuffle every pixel. Instead each pixel
 sets its own bits in the words of its block. Setting a bit twice changes nothing, so repeats vanish
@@ -7,11 +7,14 @@ tile has been reduced to a fixed size, so a huge tile spreads over the cluster l
 """
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilekin.functions import brightness
+from tilekin.functions import arrow, brightness
 from tilekin.functions.brightness import CHANNELS, GRID_SIDE, STEP_THRESHOLD
 from tilekin.operators.scenes import TILES_PER_SIDE
 from tilekin.operators.skew import skew_join, slice_rows
@@ -25,6 +28,8 @@ _SLOT_BITS = 10
 _SLOTS_PER_WORD = 6
 _FIRST_USABLE = 2
 _SEGMENT_BLOCKS = 4096
+_SUMMED_BLOCKS = 16_384
+_PATCHES_PER_SIDE = GRID_SIDE // BLOCK_SIDE
 
 
 def is_usable() -> Column:
@@ -121,24 +126,11 @@ def grid_means(pixels: DataFrame) -> DataFrame:
     ).selectExpr(
         "tile_id", f"height div {GRID_SIDE} AS cell_height", f"width div {GRID_SIDE} AS cell_width"
     )
-    # A patch of 10 x 10 cells is made of whole blocks, so blocks add up without being unpacked.
-    patches_per_side = GRID_SIDE // BLOCK_SIDE
-    summed = skew_join(blocks, materialize(cell_sizes), "tile_id").selectExpr(
-        "tile_id",
-        "cell_height * cell_width AS area",
-        f"block_y div cell_height * {patches_per_side} + block_x div cell_width AS patch",
-        f"explode(array({_cell_sums()})) AS sums",
-    )
-    sums = ", ".join(f"sum(sums[{cell}])" for cell in range(BLOCK_SIDE**2))
-    patches = summed.groupBy("tile_id", "area", "patch").agg(F.expr(f"array({sums}) AS sums"))
-    tiles = patches.groupBy("tile_id", "area").agg(
-        F.sort_array(F.collect_list(F.struct("patch", "sums")))["sums"].alias("patches")
+    complete = skew_join(blocks, materialize(cell_sizes), "tile_id")
+    patches = complete.mapInArrow(
+        _patch_sums, "tile_id string, area bigint, patch bigint, sums array<bigint>"
     )
-    line, column = f"cell div {GRID_SIDE}", f"cell % {GRID_SIDE}"
-    patch = f"int({line} div {BLOCK_SIDE} * {patches_per_side} + {column} div {BLOCK_SIDE})"
-    place = f"int({line} % {BLOCK_SIDE} * {BLOCK_SIDE} + {column} % {BLOCK_SIDE})"
-    cells = f"transform(sequence(0, {GRID_SIDE**2 - 1}), cell -> patches[{patch}][{place}] / area) AS cells"
-    return tiles.selectExpr("tile_id", cells)
+    return patches.groupBy("tile_id", "area").applyInArrow(_tile_means, "tile_id string, cells array<double>")
 
 
 def feature_vectors(grids: DataFrame, side: int = GRID_SIDE) -> DataFrame:
@@ -197,21 +189,43 @@ def _block_totals() -> Column:
     return F.struct(F.size(usable).alias("pixel_count"), total.alias("intensity_sum"))
 
 
-def _cell_sums() -> str:
-    """SQL for the intensity that a complete block adds to each cell of its patch."""
-
-    def overlaps(block: str, cell_size: str) -> str:
-        start = f"cell * {cell_size} - {block} % {cell_size} * {BLOCK_SIDE}"
-        first, end = (f"int(least(greatest({start} + {at}, 0), {BLOCK_SIDE}))" for at in (0, cell_size))
-        overlap = f"({first} AS first, {end} - {first} AS size)"
-        return f"transform(sequence(0, {BLOCK_SIDE - 1}), cell -> {overlap})"
-
-    run = f"slice(slots, y * {BLOCK_SIDE} + xs.first + 1, xs.size)"
-    add_run = f"(total, y) -> aggregate({run}, total, (so_far, slot) -> so_far + slot - {_FIRST_USABLE})"
-    lines = "sequence(ys.first, ys.first + ys.size - 1)"
-    total = f"if(ys.size * xs.size = 0, 0, aggregate({lines}, 0, {add_run}))"
-    line = f"transform({overlaps('block_x', 'cell_width')}, xs -> {total})"
-    return f"flatten(transform({overlaps('block_y', 'cell_height')}, ys -> {line}))"
+def _patch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add complete blocks up into the cells of patches. A patch of 10 x 10 cells is made of whole blocks."""
+    for blocks in arrow.gathered(batches, _SUMMED_BLOCKS):
+        patch_of, cell_of = [], []
+        for number, size in (("block_y", "cell_height"), ("block_x", "cell_width")):
+            pixels = blocks[number].to_numpy()[:, None] * BLOCK_SIDE + np.arange(BLOCK_SIDE)
+            patches, cells = np.divmod(pixels // blocks[size].to_numpy()[:, None], BLOCK_SIDE)
+            patch_of.append(patches[:, 0])
+            cell_of.append(cells)
+        patch = patch_of[0] * _PATCHES_PER_SIDE + patch_of[1]
+        tile = blocks["tile_id"].dictionary_encode().indices.to_numpy()
+        _, firsts, group = np.unique(
+            tile * _PATCHES_PER_SIDE**2 + patch, return_index=True, return_inverse=True
+        )
+
+        targets = (
+            group[:, None, None] * BLOCK_SIDE + cell_of[0][:, :, None]
+        ) * BLOCK_SIDE + cell_of[1][:, None]
+        levels = arrow.lists_to_matrix(blocks["slots"])[:, : BLOCK_SIDE**2] - _FIRST_USABLE
+        sums = np.bincount(targets.ravel(), levels.ravel(), len(firsts) * BLOCK_SIDE**2).astype(np.int64)
+        yield pa.record_batch(
+            {
+                "tile_id": blocks["tile_id"].take(firsts),
+                "area": np.multiply(blocks["cell_height"], blocks["cell_width"])[firsts],
+                "patch": patch[firsts],
+                "sums": arrow.matrix_to_lists(sums.reshape(len(firsts), -1)),
+            }
+        )
+
+
+def _tile_means(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros((_PATCHES_PER_SIDE**2, BLOCK_SIDE**2), np.int64)
+    for batch in batches:
+        np.add.at(sums, batch["patch"].to_numpy(), arrow.lists_to_matrix(batch["sums"]))
+    grid = sums.reshape(_PATCHES_PER_SIDE, _PATCHES_PER_SIDE, BLOCK_SIDE, BLOCK_SIDE).swapaxes(1, 2)
+    tile_id, area = (part.as_py() for part in key)
+    yield pa.record_batch({"tile_id": [tile_id], "cells": [grid.ravel() / area]})
 
 
 def _block_pixels(blocks: DataFrame, block: int) -> DataFrame:

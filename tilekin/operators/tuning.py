@@ -222,8 +222,8 @@ def _keys_by_config(signed: DataFrame, configs: DataFrame, band_counts: list[int
 
     hashed = (
         signed.withColumn("band_count", F.explode(F.lit(band_counts).cast("array<int>")))
-        .withColumn("bands", hashing.band_bits("signature", F.col("band_count")))
-        .withColumn("hashes", F.transform("bands", hashing.band_hash))
+        .withColumn("bands", hashing.band_bits("signature", "band_count"))
+        .withColumn("hashes", hashing.band_hashes("signature", "band_count"))
     )
     configured = skew_join(hashed, configs, "band_count")
     return configured.select(*signed.columns, "config_id", F.transform("bands", key).alias("keys"))

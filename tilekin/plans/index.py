@@ -44,7 +44,7 @@ def signature_bands(spark: SparkSession, data_dir: str, band_counts: tuple[int,
     """
     tiles = inputs.catalog_tiles(spark, data_dir, "signature")
     tiles = tiles.withColumn("band_count", F.explode(F.lit(list(band_counts))))
-    return lsh.split_bands(tiles, F.col("band_count")).select(
+    return lsh.split_bands(tiles, "band_count").select(
         "tile_id", "band_count", "band", hashing.bit_array("bits").alias("band_values")
     )
 

@@ -4,7 +4,7 @@ import functools
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tilekin.functions import hashing, vectors
 from tilekin.functions.brightness import GRID_SIDE
@@ -23,7 +23,7 @@ from tilekin.operators import (
 from tilekin.operators.basis import COMPONENTS
 from tilekin.operators.incremental import ingest_scenes, scene_feature_table
 from tilekin.plans import inputs
-from tilekin.session import materialize, new_folder
+from tilekin.session import materialize, new_folder, side_by_side
 from tilekin.sources import folders
 from tilekin.sources.outputs import output_folder, publish, write_results
 from tilekin.sources.rasters import Decoder
@@ -90,19 +90,28 @@ def _search_signed(
     features: DataFrame, probes: DataFrame | Iterable[str], settings: SearchSettings
 ) -> dict[str, DataFrame]:
     """`similar_tiles` for tiles that are stored with their `signature`."""
-    probe_tiles = materialize(tiles.filter_tiles(features, probes))
     signed = ["tile_id", "signature", "vector"]
-    if settings.per_scene or settings.batches:
+
+    def find_probes() -> DataFrame:
+        return materialize(tiles.filter_tiles(features, probes))
+
+    def fit_shared() -> Column:
+        return pca.fit_pca(features.select("tile_id", "vector"), k=settings.components).embed()
+
+    def fit_separately() -> DataFrame:
         if settings.per_scene:
             fitted = group_pca.svd_by_group(
                 features.select("scene_id", *signed), "scene_id", settings.components
             )
         else:
             fitted = group_pca.svd_by_batch(features.select(signed), settings.batches, settings.components)
-        placed = materialize(fitted.drop("components"))
+        return materialize(fitted.drop("components"))
+
+    if settings.per_scene or settings.batches:
+        probe_tiles, placed = side_by_side(features.sparkSession, find_probes, fit_separately)
         asked = tiles.filter_tiles(placed, probe_tiles)
     else:
-        embedding = pca.fit_pca(features.select(signed), k=settings.components).embed()
+        probe_tiles, embedding = side_by_side(features.sparkSession, find_probes, fit_shared)
         placed, asked = (t.select("tile_id", "signature", embedding) for t in (features, probe_tiles))
     pairs = lsh.lsh_candidates(placed, asked, settings.bands, settings.buckets, kind=settings.signature)
     pairs = materialize(ranking.with_distance(pairs))
@@ -136,8 +145,7 @@ def search_folder(
     hidden from Spark by their names are not searched, and are listed in `skipped` for that reason.
     """
     archives = folders.scan_archives(spark, input_folder, direct=direct)
-    overlooked = deliveries.scene_ids(folders.overlooked_files(archives, input_folder))
-    return search_archives(archives, output, probes, settings, overlooked=overlooked, **options)
+    return search_archives(archives, output, probes, settings, scanned_folder=input_folder, **options)
 
 
 def search_archives(
@@ -150,30 +158,34 @@ def search_archives(
     decoder: Decoder | None = None,
     feature_store: str | None = None,
     strict: bool = False,
-    overlooked: DataFrame | None = None,
+    scanned_folder: str | None = None,
     results: Sequence[str] = RESULTS,
     file_format: str = "parquet",
 ) -> dict[str, DataFrame]:
     """Search each scene's newest archive, store `results` of `similar_tiles` and return those tables.
 
-    Unusable and `overlooked` files are listed in the table `skipped`, or stop the job if it is `strict`.
-    With a `feature_store` folder, features are kept there: a later or restarted search decodes only what
-    is new, and covers every scene that the store has seen.
+    Unusable files, and those that the scan of a `scanned_folder` overlooked, are listed in the table
+    `skipped`, or stop the job if it is `strict`. With a `feature_store` folder, features are kept there: a
+    later or restarted search decodes only what is new, and covers every scene that the store has seen.
     """
+    spark = archives.sparkSession
     decode = functools.partial(
         scenes.scene_features, tile_size=tile_size, grid_side=settings.grid_side, decoder=decoder
     )
-    if feature_store is None:
-        decoded = deliveries.current_versions(archives, decode)
-    else:
+
+    def decode_all() -> DataFrame:
+        if feature_store is None:
+            return store_signed(deliveries.current_versions(archives, decode), settings.signature)
         resolution = "" if settings.grid_side == GRID_SIDE else f"-side-{settings.grid_side}"
-        table = scene_feature_table(
-            archives.sparkSession, f"{feature_store}/tiles-{tile_size or 'grid'}{resolution}"
-        )
+        table = scene_feature_table(spark, f"{feature_store}/tiles-{tile_size or 'grid'}{resolution}")
         ingest_scenes(archives, table, decode)
-        decoded = table.rows()
-    decoded = store_signed(decoded, settings.signature)
-    checked = decoded if overlooked is None else union_results(decoded, overlooked)
+        return store_signed(table.rows(), settings.signature)
+
+    def find_overlooked() -> DataFrame:
+        return deliveries.scene_ids(folders.overlooked_files(archives, scanned_folder))
+
+    decoded, *overlooked = side_by_side(spark, decode_all, *([find_overlooked] if scanned_folder else []))
+    checked = union_results(decoded, *overlooked)
     if strict:
         deliveries.require_usable(checked)
     found = search_scenes(decoded, probes, settings)

@@ -7,14 +7,13 @@ storage system's retention rules.
 """
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tilekin.session import new_folder, scan_wide
+from tilekin.session import new_folder, scan_wide, side_by_side
 from tilekin.sources import filesystem
 
 _IMAGE_COLUMNS = {"file_bytes", "member_bytes", "pixels"}
@@ -38,16 +37,8 @@ def write_results(
     tables: Mapping[str, DataFrame], output: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
     """Publish each result as its own table under `output`, side by side; return the stored tables."""
-
-    def write(name: str) -> DataFrame:
-        return publish(tables[name], f"{output}/{name}", file_format)
-
-    with ThreadPoolExecutor() as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(write), name)
-            for name, rows in tables.items()
-        }
-    return {name: written.result() for name, written in writes.items()}
+    writes = (partial(publish, rows, f"{output}/{name}", file_format) for name, rows in tables.items())
+    return dict(zip(tables, side_by_side(next(iter(tables.values())).sparkSession, *writes)))
 
 
 def versions(spark: SparkSession, table: str) -> list[str]:
