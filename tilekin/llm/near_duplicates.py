@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tilekin.llm.corpus import identified_texts, map_texts, one_row_per_id, text_runs, without
 from tilekin.llm.parity_sketch import BAND_MASK, Similarity, bit_sketches, block_keys, symmetric_difference
 from tilekin.operators.components import connected_components
-from tilekin.operators.skew import broadcast_if_small, skew_join, slice_rows
+from tilekin.operators.skew import broadcast_if_small, join_counted, skew_join, slice_rows
 from tilekin.session import materialize_as_table
 
 # How many times more blocks than d + 1 the sketches of the screen and of the join have.
@@ -158,7 +158,7 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     entries = sketches.select("doc_id", F.explode("keys").alias("key"))
     shared = materialize_as_table(entries.groupBy("key").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "key")))["key"].alias("shared")
-    held = skew_join(entries, shared, "key").groupBy("doc_id", _band()).agg(rarest_first)
+    held = join_counted(entries, shared, "key").groupBy("doc_id", _band()).agg(rarest_first)
 
     # A document's own blocks are its rarest, so they use up that much of its d + 1.
     visits = held.join(sketches.drop("keys"), ["doc_id", "band"])
@@ -171,11 +171,10 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "explode(slice(shared, 1, int(greatest(allowed + 1 - own, 0)))) AS key",
         )
     )
-    hubs = rarest.groupBy("key").agg(
-        F.min(F.struct("own", "doc_id")).alias("best"), F.count("*").alias("members")
-    )
-    hubs = hubs.where("members > 1").selectExpr("key", "best.doc_id AS hub", "best.own AS hub_own")
-    return materialize_as_table(skew_join(rarest.drop("own"), materialize_as_table(hubs), "key"))
+    best = F.min(F.struct("own", "doc_id")).alias("best")
+    hubs = rarest.groupBy("key").agg(best, F.count("*").alias("count")).where("count > 1")
+    hubs = materialize_as_table(hubs.selectExpr("key", "count", "best.doc_id AS hub", "best.own AS hub_own"))
+    return materialize_as_table(join_counted(rarest.drop("own"), hubs, "key").drop("count"))
 
 
 def _merging_cells(candidates: DataFrame) -> DataFrame:
@@ -198,8 +197,10 @@ def _across_components(candidates: DataFrame, labels: DataFrame) -> DataFrame:
     """Each hub's documents from those keys whose documents are not all connected yet."""
     labelled = candidates.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = materialize_as_table(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = labelled.groupBy("key").agg(F.expr("min(component) != max(component) AS mixed")).where("mixed")
-    unsettled = skew_join(labelled, materialize_as_table(mixed), "key")
+    keys = labelled.groupBy("key").agg(
+        F.expr("min(component) != max(component) AS mixed"), F.count("*").alias("count")
+    )
+    unsettled = join_counted(labelled, materialize_as_table(keys.where("mixed")), "key")
     return materialize_as_table(unsettled.select("hub", "doc_id", "load", "component").distinct())
 
 
