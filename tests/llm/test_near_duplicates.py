@@ -24,7 +24,6 @@ from tests.llm.samples import (
 )
 from tilekin.llm import near_duplicates
 from tilekin.llm.parity_sketch import Similarity, bit_sketches, block_keys
-from tilekin.operators.components import connected_components
 
 
 def shingles(text: str, width: int) -> set[tuple]:
@@ -110,15 +109,20 @@ def test_pairs_and_memberships_lose_no_link(spark):
     assert all(jaccard == 1 for a, b, jaccard in between if a == b)
 
 
-def test_a_large_group_of_near_copies_is_settled_in_linear_work(spark):
-    base = prose(300, 0)
-    docs, similarity = documents(spark, {n: edited(base, 1, n) for n in range(3000)}), Similarity()
-    _, _, texts, candidates = near_duplicates._prepare(docs, similarity)
-    cells = near_duplicates._merging_cells(candidates)
-    labels = connected_components(near_duplicates._verify(cells, texts, similarity, spanning=True))
-    sizes = [row["count"] for row in cells.groupBy("hub", "cell").count().collect()]
-    assert sum(sizes) < 4 * 3000 and max(sizes) < 1500
-    assert near_duplicates._across_components(candidates, labels).isEmpty()
+@pytest.mark.parametrize("changes, slice_documents", [(1, 512), (4, 32)], ids=["dense links", "sparse links"])
+def test_a_large_group_of_near_copies_is_settled_in_linear_work(spark, monkeypatch, changes, slice_documents):
+    sizes, verify, base = [], near_duplicates._verify, prose(300, 0)
+
+    def counting(cells, *arguments, **options):
+        sizes.extend(row["count"] for row in cells.groupBy("hub", "cell").count().collect())
+        return verify(cells, *arguments, **options)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    monkeypatch.setattr(near_duplicates, "_SLICE_DOCUMENTS", slice_documents)
+    docs = documents(spark, {n: edited(base, changes, n) for n in range(3000)})
+    largest = near_duplicates.near_duplicate_groups(docs).agg({"component_size": "max"}).first()[0]
+    assert largest == 3000
+    assert sum(sizes) < 4 * changes * 3000 and max(sizes) < 4 * slice_documents
 
 
 def test_odd_rows(spark):

@@ -16,6 +16,7 @@ known to be connected are not compared, so a huge group of near copies takes lin
 
 import hashlib
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,11 @@ _JOIN_SLACK = 2.0
 _SLICE_DOCUMENTS = 512
 _SHINGLES_PER_DOCUMENT = 512
 
+# The exhaustive comparison starts once it sends a document to no more than this many cells on average, or
+# once a further pass has left more than this share of its cost.
+_AFFORDABLE_COPIES = 8
+_WORTHWHILE_COST = 0.9
+
 _BANDS_TYPE = pa.list_(pa.struct([("band", pa.int64()), ("allowed", pa.int64())]))
 
 
@@ -48,11 +54,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     the greatest text. Rows without an id, other columns and empty tables yield nothing.
     """
     sets, copies, texts, candidates = _prepare(docs, similarity)
-    links = materialize_as_table(_verify(_merging_cells(candidates), texts, similarity, spanning=True))
-    unsettled = _across_components(candidates, connected_components(links))
-    links = links.union(_verify(_exhaustive_cells(unsettled), texts, similarity, spanning=True))
-
-    labels = connected_components(links.select("a", "b").union(copies.select("class_id", "doc_id")))
+    links = _spanning_links(candidates, texts, similarity)
+    labels = connected_components(links.union(copies.select("class_id", "doc_id")))
     groups = labels.groupBy("component").agg(F.min("node").alias("least"), F.count("*").alias("members"))
     grouped = skew_join(labels, materialize_as_table(groups), "component").withColumnRenamed("node", "doc_id")
     return sets.join(grouped, "doc_id", "left").selectExpr(
@@ -74,8 +77,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     near copies has up to n(n - 1)/2 links; `near_duplicate_groups` avoids that.
     """
     _, copies, texts, candidates = _prepare(docs, similarity)
-    members = candidates.selectExpr("hub", "doc_id", "load", "doc_id AS component").distinct()
-    links = _verify(_exhaustive_cells(materialize_as_table(members)), texts, similarity, spanning=False)
+    links = _verify(_exhaustive_cells(*_slicing(candidates)), texts, similarity, spanning=False)
     return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard").distinct(), copies
 
 
@@ -147,7 +149,7 @@ def _screen(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of `key` and `doc_id` such that any two similar documents share a key.
+    """Rows of `key` and `doc_id` such that any two similar documents share a key, each its own `component`.
 
     A key's `hub` is its most typical document, the one with the fewest blocks of its own. Keys with the
     same hub are verified together, so a document is sent to a few hubs and not to each of its keys.
@@ -174,50 +176,71 @@ def _candidates(texts: DataFrame, similarity: Similarity) -> DataFrame:
     best = F.min(F.struct("own", "doc_id")).alias("best")
     hubs = rarest.groupBy("key").agg(best, F.count("*").alias("count")).where("count > 1")
     hubs = materialize_as_table(hubs.selectExpr("key", "count", "best.doc_id AS hub", "best.own AS hub_own"))
-    return materialize_as_table(join_counted(rarest.drop("own"), hubs, "key").drop("count"))
+    candidates = materialize_as_table(join_counted(rarest.drop("own"), hubs, "key").drop("count"))
+    return candidates.withColumn("component", F.col("doc_id"))
+
 
+def _spanning_links(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links `a`-`b` that connect everything that all links would.
 
-def _merging_cells(candidates: DataFrame) -> DataFrame:
+    Passes of linear cost go on while they spare much of the exhaustive comparison, which settles the rest.
+    """
+    links, cost = texts.limit(0).selectExpr("doc_id AS a", "doc_id AS b"), math.inf
+    for attempt in itertools.count():
+        found = _verify(_merging_cells(candidates, attempt), texts, similarity, spanning=True)
+        links = links.union(materialize_as_table(found.select("a", "b")))
+        candidates = _across_components(candidates, connected_components(links))
+        members, groups = _slicing(candidates)
+        before, cost = cost, groups.selectExpr("nvl(sum(documents * outer_slices), 0)").first()[0]
+        affordable = _AFFORDABLE_COPIES * members.select("doc_id").distinct().count()
+        if cost <= affordable or cost > _WORTHWHILE_COST * before:
+            rest = _verify(_exhaustive_cells(members, groups), texts, similarity, spanning=True)
+            return links.union(rest.select("a", "b"))
+
+
+def _merging_cells(candidates: DataFrame, attempt: int) -> DataFrame:
     """Cells that connect most near copies while sending each document to two cells at most.
 
-    A document goes to its best hub. A large group is sliced in two independent ways, so that the slices
-    overlap, and its hub joins every slice.
+    A document goes to its best hub. A large group is sliced in two ways, new ones at each `attempt`, so
+    that the slices overlap, and its hub joins every slice.
     """
     best_hub = F.min_by("hub", F.struct("hub_own", "hub")).alias("hub")
-    members = candidates.groupBy("doc_id").agg(best_hub, F.max("load").alias("load")).where("doc_id != hub")
+    members = candidates.groupBy("doc_id", "load", "component").agg(best_hub).where("doc_id != hub")
     members = materialize_as_table(members)
     groups = materialize_as_table(members.groupBy("hub").agg(_slices(members, F.sum("load")).alias("slices")))
-    both_ways = F.array_distinct(F.array(*(_slice_of(F.col("slices"), way) for way in range(2))))
-    placed = skew_join(members, groups, "hub").select("hub", "doc_id", F.explode(both_ways).alias("cell"))
-    hubs = groups.selectExpr("hub", "hub AS doc_id", "explode(sequence(0, slices - 1)) AS cell")
-    return placed.union(hubs).withColumn("component", F.col("doc_id"))
+    both_ways = F.array_distinct(F.array(*(_slice_of(F.col("slices"), 2 * attempt + way) for way in (0, 1))))
+    placed = skew_join(members, groups, "hub").withColumn("cell", F.explode(both_ways))
+    hubs = groups.selectExpr("hub", "hub AS doc_id", "explode(sequence(0, slices - 1))", "hub AS component")
+    return placed.select("hub", "doc_id", "cell", "component").union(hubs)
 
 
 def _across_components(candidates: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each hub's documents from those keys whose documents are not all connected yet."""
-    labelled = candidates.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    """The candidates, with their new `component`, of the keys whose documents are not all connected yet."""
+    labelled = candidates.drop("component").join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = materialize_as_table(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    keys = labelled.groupBy("key").agg(
-        F.expr("min(component) != max(component) AS mixed"), F.count("*").alias("count")
-    )
-    unsettled = join_counted(labelled, materialize_as_table(keys.where("mixed")), "key")
-    return materialize_as_table(unsettled.select("hub", "doc_id", "load", "component").distinct())
+    mixed = F.expr("min(component) != max(component) AS mixed")
+    keys = labelled.groupBy("key").agg(mixed, F.count("*").alias("count")).where("mixed").drop("mixed")
+    return join_counted(labelled, materialize_as_table(keys), "key").drop("count")
 
 
-def _exhaustive_cells(members: DataFrame) -> DataFrame:
-    """Cells of two slices each, in which all of a hub's documents from different components meet.
-
-    The slices of a hub's largest component, the inner ones, need not meet each other.
-    """
-    parts = members.groupBy("hub", "component").agg(F.sum("load").alias("load"))
+def _slicing(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each hub's documents, and the slices that its largest component (inner) and the rest (outer) fill."""
+    members = materialize_as_table(candidates.select("hub", "doc_id", "load", "component").distinct())
+    parts = members.groupBy("hub", "component").agg(F.sum("load").alias("load"), F.count("*").alias("size"))
     groups = parts.groupBy("hub").agg(
+        F.sum("size").alias("documents"),
         F.max_by("component", F.struct("load", "component")).alias("largest"),
         _slices(members, F.max("load")).alias("inner_slices"),
         _slices(members, F.sum("load") - F.max("load")).alias("outer_slices"),
     )
+    return members, materialize_as_table(groups)
+
+
+def _exhaustive_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Cells of two slices each, in which all of a hub's documents from different components meet."""
     inner, outer, is_inner = F.col("inner_slices"), F.col("outer_slices"), F.expr("component = largest")
     sliced = (
-        skew_join(members, materialize_as_table(groups), "hub")
+        skew_join(members, groups, "hub")
         .withColumn("slice", F.when(is_inner, outer + _slice_of(inner)).otherwise(_slice_of(outer)))
         .withColumn(
             "other", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1))
