@@ -61,7 +61,7 @@ def benchmark(spark):
 
 
 @pytest.fixture(scope="module", params=["spark", "cramped_spark"])
-def verdicts(request) -> dict:
+def findings(request) -> dict:
     session = request.getfixturevalue(request.param)
     texts = [
         f"{prose(25, 50 + n)} {passage} {prose(25, 90 + n)}"
@@ -73,9 +73,9 @@ def verdicts(request) -> dict:
 
 
 @pytest.mark.parametrize("case", PASSAGES)
-def test_leaks_are_told_from_look_alikes(verdicts, case):
+def test_leaks_are_told_from_look_alikes(findings, case):
     _, items, reparameterised = PASSAGES[case]
-    row = verdicts[case]
+    row = findings[case]
     assert (row.contaminated, row.item_ids, row.reparameterised) == (bool(items), items, reparameterised)
 
 

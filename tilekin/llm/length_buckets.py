@@ -84,7 +84,7 @@ def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:
     lengths = sorted(histogram)
     before = np.cumsum([0, *(histogram[length] for length in lengths)])
     padded = before * np.array([0, *lengths])
-    starts_by_round = []
+    starts_by_count = []
     for _ in range(min(buckets, len(lengths)) - 1):
         improved, starts = padded.copy(), np.zeros(len(padded), int)
         pending = [(1, len(lengths), 0, len(lengths) - 1)]
@@ -97,10 +97,10 @@ def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:
                 starts[end], improved[end] = earliest + costs.argmin(), costs.min()
                 pending += [(low, end - 1, earliest, starts[end]), (end + 1, high, starts[end], latest)]
         padded = improved
-        starts_by_round.append(starts)
+        starts_by_count.append(starts)
 
     ends = itertools.accumulate(
-        reversed(starts_by_round), lambda end, starts: starts[end], initial=len(lengths)
+        reversed(starts_by_count), lambda end, starts: starts[end], initial=len(lengths)
     )
     return sorted(lengths[end - 1] for end in ends if end)
 

@@ -92,13 +92,13 @@ def score_quality(
 ) -> DataFrame:
     """For every row its `doc_id`, `strength`, a `score` from 0 to 1, and `predicted`, 1 if it passes.
 
-    The score is the chance of being preferred to a reference document, chosen so that the cut of
+    The score is the chance of being preferred to an anchor document, chosen so that the cut of
     `strength_cut` scores `pass_mark`. Whole texts are read, null as empty. Rows with a null or repeated
     id are scored like any other, other columns are ignored, and an empty table yields nothing.
     """
-    reference = strength_cut(docs, ranker, reject_share) - math.log(pass_mark / (1 - pass_mark))
+    anchor = strength_cut(docs, ranker, reject_share) - math.log(pass_mark / (1 - pass_mark))
     scored = docs.select("doc_id", ranker.strength().alias("strength"))
-    scored = scored.withColumn("score", 1 / (1 + F.exp(reference - F.col("strength"))))
+    scored = scored.withColumn("score", 1 / (1 + F.exp(anchor - F.col("strength"))))
     return scored.withColumn("predicted", (F.col("score") >= pass_mark).cast("int"))
 
 

@@ -1,4 +1,4 @@
-"""Replacing personal data with keyed surrogates that keep a corpus natural and its references intact.
+"""Replacing personal data with keyed surrogates that keep a corpus natural and coherent.
 
 All mentions of an entity, anywhere in the corpus and however they are written, get the same surrogate,
 which has the entity's kind, gender, script and format. Surrogates are checked against each other and

@@ -31,7 +31,7 @@ Counter = Callable[[pa.Array], np.ndarray]
 class Tokenizer(NamedTuple):
     """A vocabulary file: tiktoken ranks (`.tiktoken`), a tokenizers model (`.json`) or SentencePiece.
 
-    Its content travels with the tasks, so only the driver needs the file.
+    Its content travels with the tasks, so executors do not need the file.
     """
 
     file_name: str

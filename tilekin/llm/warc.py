@@ -52,6 +52,7 @@ _ENTRY_SCHEMA = pa.schema(
     }
 )
 _BUFFER_BYTES = 2**22
+_ENTRY_BYTES = 1024
 
 
 class Salvage(NamedTuple):
@@ -106,7 +107,8 @@ def write_warc(
         draft = f"{root}/.{uuid.uuid4().hex}"
         name = f"pages-{TaskContext.get().partitionId():06}.warc{'.gz' if compress else ''}"
         with storage.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-            count = sum(1 for record in itertools.chain([first], records) if stream.write(record))
+            for count, record in enumerate(itertools.chain([first], records), 1):
+                stream.write(record)
             size = stream.tell()
         storage.move(draft, f"{root}/{name}")
         yield pa.record_batch({"archive": [name], "records": [count], "bytes": [size]})
@@ -125,20 +127,12 @@ def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECO
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for archive in (uri for batch in batches for uri in batch[0].to_pylist()):
-            storage, path = task_storage(archive)
-            with storage.open_input_file(path) as file:
-                for found in salvage(io.BufferedReader(file, _BUFFER_BYTES), max_record_bytes):
-                    if isinstance(found, Gap):
-                        rows.append({"archive": archive, **found._asdict()})
-                    else:
-                        fields = {column: found.fields.get(name) for column, name in _FIELD_COLUMNS.items()}
-                        rows.append(
-                            {"archive": archive, "start": found.start, "payload": found.payload, **fields}
-                        )
-                        size += len(found.block)
-                    if size + 1024 * len(rows) >= _BUFFER_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
-                        rows, size = [], 0
+            for entry in _entries(archive, max_record_bytes):
+                rows.append(entry)
+                size += _ENTRY_BYTES + len(entry.get("payload", b""))
+                if size >= _BUFFER_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
 
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
@@ -170,6 +164,17 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def _entries(archive: str, max_record_bytes: int) -> Iterator[dict]:
+    storage, path = task_storage(archive)
+    with storage.open_input_file(path) as file:
+        for found in salvage(io.BufferedReader(file, _BUFFER_BYTES), max_record_bytes):
+            if isinstance(found, Gap):
+                yield {"archive": archive, **found._asdict()}
+            else:
+                fields = {column: found.fields.get(name) for column, name in _FIELD_COLUMNS.items()}
+                yield {"archive": archive, "start": found.start, "payload": found.payload, **fields}
+
+
 def _page_record(page: dict, date: str, compress: bool) -> bytes:
     payload, digest = page["payload"], labelled_digest(page["payload"])
     is_revisit = page["response_id"] not in (None, page["page_id"])
