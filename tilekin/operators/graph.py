@@ -49,9 +49,8 @@ def reach(tiles: DataFrame, probes: DataFrame, bands: int = BANDS) -> DataFrame:
     asked = probes.select(F.col("tile_id").alias("probe_id"), "signature")
     starts = materialize(skew_join(nodes, asked, "signature"))
     visited = materialize(skew_join(nodes, starts.select("component").distinct(), "component"))
-    blocks = shard_groups(visited, "component", _BLOCK_NODES)[0].selectExpr(
-        "keys", "(component, shard) AS block"
-    )
+    sharded, _ = shard_groups(visited, "component", _BLOCK_NODES)
+    blocks = sharded.selectExpr("keys", "(component, shard) AS block")
     holders = materialize(blocks.select("block", F.explode("keys").alias("key")).distinct())
     borders = holders.groupBy("key").count().where("count > 1").select("key")
 

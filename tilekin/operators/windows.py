@@ -39,36 +39,32 @@ def listed_tiles(scenes: DataFrame, ids: DataFrame) -> DataFrame:
 
     number = F.explode(F.sequence(F.lit(0), F.lit(TILES_PER_SIDE**2 - 1))).alias("tile_no")
     listed = filter_tiles(scenes.select("scene_id", number).select("*", tile_name()), ids)
-    return scenes.join(broadcast_if_small(listed), "scene_id").select(
-        "tile_id", cut("steps", "tile_no").alias("vector")
-    )
+    holding = scenes.join(broadcast_if_small(listed), "scene_id")
+    return holding.select("tile_id", cut("steps", "tile_no").alias("vector"))
 
 
 def best_windows(scenes: DataFrame, probes: DataFrame) -> DataFrame:
     """For each probe and each scene of `scene_steps`: its closest window, the topmost and then leftmost."""
 
     def search(held: pa.RecordBatch, asked: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        counted = _spectra(_planes(pack_matrix(np.ones((1, FEATURE_COUNT))), GRID_SIDE))[0]
         for start in range(0, asked.num_rows, _PROBES_AT_ONCE):
-            some = asked.slice(start, _PROBES_AT_ONCE)
-            patterns = _planes(some["vector"], GRID_SIDE)
-            spectra, squares = _spectra(patterns), np.count_nonzero(patterns, axis=(1, 2, 3))
-            for row in range(held.num_rows):
-                (planes,) = _planes(held["steps"].slice(row, 1), _SCENE_SIDE)
-                spectrum, window_squares = np.fft.rfft2(planes), _products(np.fft.rfft2(planes**2), counted)
-                found = [
-                    _best(window_squares + own - 2 * _products(spectrum, p))
-                    for p, own in zip(spectra, squares)
-                ]
-                names = [some["tile_id"], held["scene_id"].take([row] * some.num_rows)]
-                yield pa.record_batch(
-                    [*names, *np.array(found, np.int32).T], names=["probe_id", "scene_id", *_FIELDS]
-                )
-
-    schema = f"probe_id string, scene_id string, {', '.join(f'{name} int' for name in _FIELDS)}"
-    return scan_for_probes(
-        scenes.select("scene_id", "steps"), probes.select("tile_id", "vector"), search, schema
-    )
+            yield from _search(held, asked.slice(start, _PROBES_AT_ONCE))
+
+    sides = scenes.select("scene_id", "steps"), probes.select("tile_id", "vector")
+    figures = ", ".join(f"{name} int" for name in _FIELDS)
+    return scan_for_probes(*sides, search, f"probe_id string, scene_id string, {figures}")
+
+
+def _search(scenes: pa.RecordBatch, probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    (all_ones,) = _spectra(_planes(pack_matrix(np.ones((1, FEATURE_COUNT))), GRID_SIDE))
+    patterns = _planes(probes["vector"], GRID_SIDE)
+    asked = list(zip(_spectra(patterns), np.count_nonzero(patterns, axis=(1, 2, 3))))
+    for row in range(scenes.num_rows):
+        (planes,) = _planes(scenes["steps"].slice(row, 1), _SCENE_SIDE)
+        spectrum, squares = np.fft.rfft2(planes), _products(np.fft.rfft2(planes**2), all_ones)
+        found = [_best(squares + own - 2 * _products(spectrum, pattern)) for pattern, own in asked]
+        ids = {"probe_id": probes["tile_id"], "scene_id": scenes["scene_id"].take([row] * probes.num_rows)}
+        yield pa.record_batch(ids | dict(zip(_FIELDS, np.array(found, np.int32).T)))
 
 
 def _planes(vectors: pa.Array, side: int) -> np.ndarray:

@@ -18,7 +18,7 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Copies of a session can then share generated code, and compile it without asking the driver.
+    # Copies of a session can then share the code that Spark generates.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
 }
@@ -70,7 +70,8 @@ def scan_wide(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) ->
     A scan keeps the settings of the session that made it, and a union belongs to that of its left side.
     """
     rows = read(session_copy(spark, WIDE_SCAN_SETTINGS))
-    return spark.read.schema(rows.schema).parquet().limit(0).union(rows)
+    no_rows = spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{rows.schema.toDDL()}>>))")
+    return no_rows.limit(0).union(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
