@@ -64,15 +64,26 @@ def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     return docs.join(keys, key == F.col(name), "anti")
 
 
+def row_runs(texts: pa.Array, run_bytes: int) -> Iterator[slice]:
+    """Consecutive runs of rows whose texts, none of them null, have about `run_bytes` together."""
+    sizes = pc.binary_length(texts).to_numpy() + 1
+    firsts = np.unique((np.cumsum(sizes) - sizes) // run_bytes, return_index=True)[1].tolist()
+    return map(slice, firsts, [*firsts[1:], len(texts)])
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would keep it through all later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_runs(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     """Consecutive runs of a column of texts, each with the rows that it covers.
 
     Null becomes the empty string, and bytes that are not UTF-8 become replacement characters.
     """
     encoded = texts.cast(pa.large_binary()).fill_null(b"")
-    sizes = pc.binary_length(encoded).to_numpy() + 1
-    firsts = np.unique((np.cumsum(sizes) - sizes) // _RUN_BYTES, return_index=True)[1].tolist()
-    for rows in map(slice, firsts, [*firsts[1:], len(texts)]):
+    for rows in row_runs(encoded, _RUN_BYTES):
         yield rows, [text.decode(errors="replace") for text in encoded[rows].to_pylist()]
 
 
@@ -86,6 +97,8 @@ def map_texts(
             others = batch.drop_columns("text")
             for covered, texts in text_runs(batch["text"]):
                 yield step(others[covered], texts)
+            del batch, others
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 

@@ -16,14 +16,16 @@ import tokenizers
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tilekin.llm.corpus import text_runs, whole_text
+from tilekin.llm.corpus import release_memory, row_runs, text_runs, whole_text
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How byte-level BPE vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_DICTIONARY_BYTES = 2**24
+_RUN_BYTES = 2**20
+_REMEMBERED_PIECES = 500_000
+_REMEMBERED_PIECE_BYTES = 24
 
 Counter = Callable[[pa.Array], np.ndarray]
 
@@ -57,6 +59,8 @@ class Tokenizer(NamedTuple):
             counter = self._counter()
             for texts in batches:
                 yield pa.array(counter(texts), pa.int64())
+            del counter
+            release_memory()
 
         return F.arrow_udf(count, "bigint")(whole_text())
 
@@ -67,7 +71,7 @@ class Tokenizer(NamedTuple):
             encoding = tiktoken.Encoding(
                 self.file_name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
             )
-            return _by_distinct_pieces(_text_by_text(encoding.encode_ordinary))
+            return _PieceCounter(_text_by_text(encoding.encode_ordinary))
         if self.file_name.endswith(".json"):
             model = tokenizers.Tokenizer.from_buffer(self.content)
             model.encode_special_tokens = True
@@ -84,29 +88,47 @@ def _text_by_text(encode: Callable[[str], list]) -> Counter:
     return count
 
 
-def _by_distinct_pieces(count_pieces: Counter) -> Counter:
-    """Count each distinct word once. `SPLIT_PATTERN` never merges across the cuts made here."""
-
-    def count_run(texts: pa.Array) -> np.ndarray:
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        letters = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
-        bounds = bounds - bounds[0]
-        visible, space = (letters > 0x20) & (letters < 0x7F), letters == 0x20
-        cut = np.zeros(len(letters) + 1, bool)
-        cut[1:-1] = visible[:-1] & (space[1:] | (letters[1:] == 0x0A))
-        cut[:-2] |= space[:-1] & visible[1:]
-        cut[bounds] = True
-        cuts = np.flatnonzero(cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(letters)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        before = np.concatenate([[0], np.cumsum(count_pieces(pieces.dictionary)[pieces.indices.to_numpy()])])
-        return np.diff(before[np.searchsorted(cuts, bounds)])
+class _PieceCounter:
+    """Counts texts piece by piece, and remembers the counts of a bounded number of short pieces."""
 
-    def count(texts: pa.Array) -> np.ndarray:
-        texts = texts.cast(pa.large_binary())
-        ends = np.cumsum(pc.binary_length(texts).to_numpy())
-        firsts = np.unique(ends // _DICTIONARY_BYTES, return_index=True)[1].tolist()
-        return np.concatenate([count_run(texts[a:b]) for a, b in zip(firsts, [*firsts[1:], len(texts)])])
+    def __init__(self, count_pieces: Counter) -> None:
+        self._count_pieces = count_pieces
+        self._known, self._known_counts = pa.array([], pa.large_binary()), np.empty(0, np.int64)
 
-    return count
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        texts = texts.cast(pa.large_binary())
+        return np.concatenate([self._count_run(texts[rows]) for rows in row_runs(texts, _RUN_BYTES)])
+
+    def _count_run(self, texts: pa.Array) -> np.ndarray:
+        pieces, bounds = _cut_into_pieces(texts)
+        distinct = pieces.dictionary_encode()
+        counts = self._look_up(distinct.dictionary)[distinct.indices.to_numpy()]
+        return np.diff(np.concatenate([[0], np.cumsum(counts)])[bounds])
+
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        places = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        counts = np.full(len(pieces), -1)
+        counts[places[places >= 0]] = self._known_counts[places >= 0]
+        new = counts < 0
+        counts[new] = self._count_pieces(pieces.filter(new))
+        if len(self._known) < _REMEMBERED_PIECES:
+            new &= pc.binary_length(pieces).to_numpy() <= _REMEMBERED_PIECE_BYTES
+            self._known = pa.concat_arrays([self._known, pieces.filter(new)])
+            self._known_counts = np.concatenate([self._known_counts, counts[new]])
+        return counts
+
+
+def _cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut into words, only where `SPLIT_PATTERN` cuts too, and where each text's pieces begin."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    letters = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    visible, space = (letters > 0x20) & (letters < 0x7F), letters == 0x20
+    cut = np.zeros(len(letters) + 1, bool)
+    cut[1:-1] = visible[:-1] & (space[1:] | (letters[1:] == 0x0A))
+    cut[:-2] |= space[:-1] & visible[1:]
+    cut[bounds] = True
+    cuts = np.flatnonzero(cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(letters)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, bounds)
