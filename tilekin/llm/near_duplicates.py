@@ -195,7 +195,7 @@ def _spanning_links(candidates: DataFrame, texts: DataFrame, similarity: Similar
         affordable = _AFFORDABLE_COPIES * members.select("doc_id").distinct().count()
         if cost <= affordable or cost > _WORTHWHILE_COST * before:
             rest = _verify(_exhaustive_cells(members, groups), texts, similarity, spanning=True)
-            return links.union(rest.select("a", "b"))
+            return links.union(materialize_as_table(rest.select("a", "b")))
 
 
 def _merging_cells(candidates: DataFrame, attempt: int) -> DataFrame:
