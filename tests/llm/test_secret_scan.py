@@ -1,7 +1,9 @@
 """Secret scans. Every credential here is made up for the tests."""
 
 import hashlib
+import random
 import re
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -60,6 +62,9 @@ def test_no_segmentation_is_cheaper(value):
         ("CorrectH0rse", ["word", "word"]),
         ("battery24.12.1999", ["word", "date"]),
         ("k9k9k9k9k9k9", ["repeat"]),
+        ("aaxk7qaaxk7q", ["repeat"]),
+        ("passworddddddddd", ["word", "repeat"]),
+        ("pass" + "s" * 60 + "staple", ["word", "repeat", "word"]),
         ("asdfghjkl", ["walk"]),
         ("staplezxcvbnQ#m", ["word", "walk", "brute"]),
     ],
@@ -68,6 +73,15 @@ def test_patterns_are_recognised(value, kinds):
     assert [segment.kind for segment in GUESSER.segmentation(value)] == kinds
 
 
+def test_a_long_value_takes_little_memory():
+    value = random.Random(0).randbytes(10_000).hex()
+    tracemalloc.start()
+    bits = GUESSER.bits(value)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert bits > 3 * len(value) and peak < 100 * len(value)
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
 def test_shapes_agree_with_their_plain_patterns(text):

@@ -4,12 +4,18 @@ Costs are in bits, the binary logarithm of a number of guesses, so those of cons
 (Wheeler, USENIX Security 2016).
 """
 
+import functools
+import heapq
+import itertools
 import math
 import re
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator
+from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
+
 # Well-known weak passwords and the words that placeholders are made of, the likeliest first.
 WEAK_WORDS = """
     password 123456 secret changeme admin test example your my token key api here xxx none null true false
@@ -30,6 +36,11 @@ _KEYS = {
     for column, key in enumerate(keys)
 }
 _KEY_STEPS = ((0, 1), (0, -1), (1, 0), (1, -1), (-1, 0), (-1, 1))
+_NEIGHBOURS = {
+    (key, other): step
+    for (key, (row, column)), (other, place) in itertools.permutations(_KEYS.items(), 2)
+    if (step := (place[0] - row, place[1] - column)) in _KEY_STEPS
+}
 
 _YEAR, _MONTH, _DAY = "(?:19|20)[0-9]{2}", "(?:1[0-2]|0?[1-9])", "(?:3[01]|[12][0-9]|0?[1-9])"
 _DATE_ORDERS = (
@@ -41,10 +52,12 @@ _DATES = [
     *((re.compile(rf"(?=({a}([-./_]?){b}\2{c}))"), math.log2(365 * 100)) for a, b, c in _DATE_ORDERS),
     (re.compile(f"(?=({_YEAR}))"), math.log2(100)),
 ]
-_REPEAT = re.compile(r"(.{1,16}?)\1++", re.DOTALL)
 
 _PATTERN_CHOICE_BITS = 1.0
 _LONGEST_WALK = 16
+_LONGEST_UNIT = 32
+# How many characters at either end of a repetition may go to the pattern beside it.
+_REPEAT_OVERLAP = 24
 
 
 class Segment(NamedTuple):
@@ -65,57 +78,76 @@ class Guesser:
             for rank, word in enumerate(words, 1):
                 self._ranks[word] = min(rank, self._ranks.get(word, rank))
         self._beginnings = {word[:end] for word in self._ranks for end in range(1, len(word) + 1)}
+        self._unit_bits = functools.lru_cache(4096)(self.bits)
 
     def bits(self, value: str) -> float:
         """The cost of the cheapest segmentation; 0 for the empty value."""
         return sum(segment.bits for segment in self.segmentation(value))
 
     def segmentation(self, value: str) -> list[Segment]:
-        """The segments that cover `value` at the least total cost."""
-        ending_at = defaultdict(list)
-        for segment in self.segments(value):
-            ending_at[segment.end].append(segment)
-        cheapest, last = [0.0], [None]
-        for end in range(1, len(value) + 1):
-            best = min(ending_at.pop(end), key=lambda segment: cheapest[segment.start] + segment.bits)
-            cheapest.append(cheapest[best.start] + best.bits)
-            last.append(best)
-
-        chosen, segment = [], last[-1]
-        while segment:
-            if chosen and chosen[-1].kind == segment.kind == "brute":
-                chosen[-1] = chosen[-1]._replace(start=segment.start, bits=chosen[-1].bits + segment.bits)
-            else:
-                chosen.append(segment)
-            segment = last[segment.start]
+        """The segments that cover `value` at the least total cost.
+
+        Only the cheapest way to reach each place is remembered, so a long value takes little memory.
+        """
+        places = len(value) + 1
+        cheapest, starts, kinds = array("d", [math.inf]) * places, array("q", [0]) * places, [""] * places
+        cheapest[0] = 0.0
+        for kind, start, end, bits in self.segments(value):
+            if cheapest[start] + bits < cheapest[end]:
+                cheapest[end], starts[end], kinds[end] = cheapest[start] + bits, start, kind
+
+        chosen, end = [], len(value)
+        while end:
+            start = starts[end]
+            while kinds[start] == kinds[end] == "brute":
+                start = starts[start]
+            chosen.append(Segment(kinds[end], start, end, cheapest[end] - cheapest[start]))
+            end = start
         return chosen[::-1]
 
     def segments(self, value: str) -> Iterator[Segment]:
-        """Every segment that a segmentation may use."""
-        for start, character in enumerate(value):
-            yield Segment("brute", start, start + 1, _character_bits(character))
-        for found in (self._words(value), _dates(value), self._repeats(value), _walks(value)):
-            for segment in found:
-                yield segment._replace(bits=segment.bits + _PATTERN_CHOICE_BITS)
-
-    def _words(self, value: str) -> Iterator[Segment]:
+        """Every segment that a segmentation may use, in the order of their starts."""
         lowered = "".join(character.lower()[0] for character in value)
-        for reading in dict.fromkeys([lowered, lowered.translate(str.maketrans(LOOK_ALIKES))]):
-            for start in range(len(value)):
-                for end in range(start + 1, len(value) + 1):
-                    word = reading[start:end]
-                    if word not in self._beginnings:
-                        break
-                    if word in self._ranks:
-                        swaps = sum(a != b for a, b in zip(word, lowered[start:end]))
-                        bits = math.log2(self._ranks[word]) + swaps + _capital_bits(value[start:end])
-                        yield Segment("word", start, end, bits)
-
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for match in _REPEAT.finditer(value):
-            yield Segment(
-                "repeat", *match.span(), self.bits(match[1]) + math.log2(len(match[0]) / len(match[1]))
-            )
+        readings = dict.fromkeys([lowered, lowered.translate(str.maketrans(LOOK_ALIKES))])
+        codes = np.fromiter(map(ord, value), np.uint32)
+        periods = range(1, min(len(value) // 2, _LONGEST_UNIT) + 1)
+        return heapq.merge(
+            (Segment("brute", at, at + 1, _character_bits(character)) for at, character in enumerate(value)),
+            *(self._words(value, lowered, reading) for reading in readings),
+            *(_dates(value, *date_format) for date_format in _DATES),
+            *(self._repeats(value, codes, period) for period in periods),
+            _walks(value),
+            key=attrgetter("start"),
+        )
+
+    def _words(self, value: str, lowered: str, reading: str) -> Iterator[Segment]:
+        for start in range(len(value)):
+            for end in range(start + 1, len(value) + 1):
+                word = reading[start:end]
+                if word not in self._beginnings:
+                    break
+                if word in self._ranks:
+                    swaps = sum(a != b for a, b in zip(word, lowered[start:end]))
+                    bits = math.log2(self._ranks[word]) + swaps + _capital_bits(value[start:end])
+                    yield _pattern("word", start, end, bits)
+
+    def _repeats(self, value: str, codes: np.ndarray, period: int) -> Iterator[Segment]:
+        """Two or more copies of a unit of `period` characters, which cost the unit and their count."""
+        echoes = (codes[period:] == codes[:-period]).tobytes()
+        for run in re.finditer(b"\x01{%d,}" % period, echoes):
+            first, last = run.start(), run.end() + period
+            has_shorter_unit = value[first : first + period] in value[first + 1 : first + 2 * period - 1]
+            if has_shorter_unit:
+                continue
+            for start in range(first, min(first + _REPEAT_OVERLAP, last - 2 * period) + 1):
+                unit_bits = self._unit_bits(value[start : start + period])
+                fewest = max((last - _REPEAT_OVERLAP - start) // period, 2)
+                for copies in range(fewest, (last - start) // period + 1):
+                    yield _pattern("repeat", start, start + copies * period, unit_bits + math.log2(copies))
+
+
+def _pattern(kind: str, start: int, end: int, bits: float) -> Segment:
+    return Segment(kind, start, end, bits + _PATTERN_CHOICE_BITS)
 
 
 def _character_bits(character: str) -> float:
@@ -130,16 +162,14 @@ def _capital_bits(word: str) -> int:
     return min(capitals, 1) if word.isupper() or word[1:].islower() else capitals
 
 
-def _dates(value: str) -> Iterator[Segment]:
-    for pattern, bits in _DATES:
-        for match in pattern.finditer(value):
-            yield Segment("date", *match.span(1), bits + (0 if match[1].isdigit() else 2))
+def _dates(value: str, pattern: re.Pattern, bits: float) -> Iterator[Segment]:
+    for match in pattern.finditer(value):
+        yield _pattern("date", *match.span(1), bits + (0 if match[1].isdigit() else 2))
 
 
 def _walks(value: str) -> Iterator[Segment]:
     """Runs of neighbouring keys, which cost their first key, their length and each change of direction."""
-    keys = [_KEYS.get(character) for character in value]
-    steps = [a and b and (b[0] - a[0], b[1] - a[1]) for a, b in zip(keys, keys[1:])]
+    steps = [_NEIGHBOURS.get(keys) for keys in itertools.pairwise(value)]
     shifted = "".join(SHIFTED_KEY_ROWS)
     for start in range(len(steps)):
         bits = math.log2(len(_KEYS))
@@ -149,4 +179,4 @@ def _walks(value: str) -> Iterator[Segment]:
             bits += math.log2(len(_KEY_STEPS)) * (at == start or steps[at] != steps[at - 1])
             bits += (value[at] in shifted) != (value[at + 1] in shifted)
             if at > start:
-                yield Segment("walk", start, at + 2, bits + math.log2(at - start))
+                yield _pattern("walk", start, at + 2, bits + math.log2(at - start))
