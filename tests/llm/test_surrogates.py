@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, as_tuples, documents, in_order, with_clashing_columns
-from tilekin.llm import jobs
+from tilekin.llm import jobs, surrogates
 from tilekin.llm.corpus import read_corpus
 from tilekin.llm.entities import GIVEN_NAMES, find_mentions, script_of
 from tilekin.llm.stand_ins import GIVEN_NAME_ENDINGS, draw, render
@@ -60,6 +60,22 @@ def test_family_names_keep_their_gendered_ending_and_any_script():
     assert set(map(script_of, draw(KEY, "family_name", "գրիգորյան", None, 0))) == {"ARMENIAN"}
 
 
+@pytest.mark.parametrize(
+    "text, people",
+    [
+        ("My name is Priyanka Raman.", [("priyanka", "female"), ("raman", None)]),
+        ("Меня зовут Тимур, и Тимур спешит.", [("тимур", "male")] * 2),
+        ("my name is Dr. Quill", [("quill", None)]),
+        ("Prof. Dr. Quill", [("quill", None)]),
+        ("Ask Tomasz Nowak <nowak.tomasz7@example.com>.", [("tomasz", "male"), ("nowak", None)]),
+        ("Sales are up. Team leads write to sales.team@example.com.", []),
+    ],
+)
+def test_unlisted_names_are_found_by_their_context(text, people):
+    ((_, mentions),) = surrogates._mentions([text])
+    assert [(m.value, m.gender) for m in mentions if m.kind != "email"] == people
+
+
 def test_numbers_and_words_that_only_look_personal_are_left_alone():
     assert find_mentions(HARMLESS) == []
 

@@ -35,6 +35,21 @@ TITLES = {
     "male": ("Mr", "Herr", "Monsieur", "Señor"),
     "neutral": ("Dr", "Prof", "Mx"),
 }
+# Phrases with which people give their names, and the endings that suggest an unlisted name's gender.
+INTRODUCTIONS = (
+    "my name is",
+    "mein name ist",
+    "ich heiße",
+    "je m'appelle",
+    "me llamo",
+    "mi nombre es",
+    "меня зовут",
+    "με λένε",
+)
+GENDER_ENDINGS = {
+    "female": ("a", "ette", "elle", "ine", "а", "я", "α", "η"),
+    "male": ("o", "us", "sz", "й", "н", "р", "м", "ς"),
+}
 
 
 class Mention(NamedTuple):
@@ -47,9 +62,17 @@ class Mention(NamedTuple):
     gender: str | None = None
 
 
+class _NamePart(NamedTuple):
+    kind: str
+    value: str
+    gender: str | None = None
+
+
 _GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
 _TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
-_NAME_OPENERS = "|".join([*_TITLE_GENDERS, *(name.capitalize() for name in _GENDERS)])
+_NAME_OPENERS = "|".join(
+    [*_TITLE_GENDERS, *(name.capitalize() for name in _GENDERS), f"(?i:{'|'.join(INTRODUCTIONS)})"]
+)
 
 # Every text with a mention matches one of these, which are cheap to test.
 IDENTIFIER_HINT = r"@|\d[\d .()-]{5,}\d|[A-Z]{2}\d\d|[0-9A-Fa-f]:[0-9A-Fa-f]*:"
@@ -72,13 +95,17 @@ _IDENTIFIERS = {
     ),
 }
 _WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*\b"
-_PERSON = rf"\b({_NAME_OPENERS})(\.)? ({_WORD})(?: ({_WORD}))?"
+_PERSON = rf"\b({_NAME_OPENERS})(\.)? (?!(?:{'|'.join(_TITLE_GENDERS)})\b)({_WORD})(?: ({_WORD}))?"
+_NAME_IN_ADDRESS = r"(\p{L}{2,})[._](\p{L}{2,}(?:-\p{L}+)*)[0-9]*@"
 _SUBSCRIBER_DIGITS = 10
 
 
 def find_mentions(text: str, identifiers: bool = True, names: bool = True) -> list[Mention]:
     """The mentions in a text, in order and without overlaps."""
-    found = [*(_identifiers(text) if identifiers else ()), *(_names(text) if names else ())]
+    found = list(_identifiers(text)) if identifiers else []
+    addresses = {mention.value for mention in found if mention.kind == "email"}
+    people = [*(_introduced(text) if names else ()), *_addressed(text, addresses)]
+    found += _name_mentions(text, people)
     mentions = []
     for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
         if not mentions or mention.start >= mentions[-1].end:
@@ -134,26 +161,39 @@ def _canonical(kind: str, written: str) -> str | None:
     return digits[-_SUBSCRIBER_DIGITS:]
 
 
-def _names(text: str) -> Iterator[Mention]:
-    """Names that a title or a known given name introduces, wherever else in the text their parts occur."""
-    roles = {}
+def _introduced(text: str) -> Iterator[_NamePart]:
+    """The parts of the names that a title, an introduction or a known given name opens."""
     for match in regex.finditer(_PERSON, text):
         opener, full_stop, first, second = match.groups()
-        if opener in _TITLE_GENDERS:
-            given, family = (first, second) if second else (None, first)
-            gender = _GENDERS.get(first.lower(), _TITLE_GENDERS[opener])
-        elif full_stop or first == opener:
+        if opener not in _TITLE_GENDERS and (full_stop or first == opener):
             continue
-        else:
-            given, gender, family = opener, _GENDERS[opener.lower()], first
-            if second and first.lower() in _GENDERS:
-                roles.setdefault(first.lower(), ("given_name", _GENDERS[first.lower()]))
-                family = second
-        if given:
-            roles.setdefault(given.lower(), ("given_name", gender))
-        roles.setdefault(family.lower(), ("family_name", None))
+        words = [word.lower() for word in (first, second) if word]
+        if opener.lower() in _GENDERS:
+            words = [opener.lower(), *(words if words[0] in _GENDERS else words[:1])]
+        if len(words) > 1 or opener in _TITLE_GENDERS:
+            yield _NamePart("family_name", words.pop())
+        yield from (_given_name(word, _TITLE_GENDERS.get(opener)) for word in words)
+
+
+def _addressed(text: str, addresses: set[str]) -> Iterator[_NamePart]:
+    """The parts of the names that an email address spells and that the text also writes out."""
+    spelled = {match.groups() for address in addresses if (match := regex.match(_NAME_IN_ADDRESS, address))}
+    for match in regex.finditer(rf"\b({_WORD}) (?=({_WORD}))", text) if spelled else ():
+        given, family = match[1].lower(), match[2].lower()
+        if (given, family) in spelled or (family, given) in spelled:
+            yield from (_given_name(given), _NamePart("family_name", family))
+
+
+def _given_name(name: str, titled: str | None = None) -> _NamePart:
+    """A given name with its listed gender, or else that of its title, or else that of its ending."""
+    by_ending = (gender for gender, endings in GENDER_ENDINGS.items() if name.endswith(endings))
+    guesses = (_GENDERS.get(name), titled, *by_ending)
+    return _NamePart("given_name", name, next((g for g in guesses if g in GENDER_ENDINGS), "neutral"))
+
 
+def _name_mentions(text: str, parts: list[_NamePart]) -> Iterator[Mention]:
+    """Wherever in the text the parts of names occur. A word keeps the first role that it was seen in."""
+    roles = {part.value: part for part in reversed(parts)}
     for match in regex.finditer(rf"\b(?:{_WORD}|\p{{Lu}}{{2,}}\b)", text) if roles else ():
-        value = match[0].lower()
-        if value in roles:
-            yield Mention(*match.span(), roles[value][0], value, roles[value][1])
+        if part := roles.get(match[0].lower()):
+            yield Mention(*match.span(), *part)
