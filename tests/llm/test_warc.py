@@ -117,6 +117,29 @@ def test_damaged_archives_are_salvaged_side_by_side(spark, tmp_path):
     ]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.booleans(), st.floats(0, 1), st.integers(0, 700), st.binary(max_size=40), st.integers(20, 1500))
+def test_sections_add_up_to_the_whole_archive(compress, where, removed, inserted, size):
+    content = b"".join(records(compress))
+    start = int(where * len(content))
+    damaged = content[:start] + inserted + content[start + removed :]
+    sections = (range(first, first + size) for first in range(0, len(damaged), size))
+    found = [entry for section in sections for entry in salvage(io.BytesIO(damaged), section=section)]
+    assert found == list(salvage(io.BytesIO(damaged)))
+
+
+def test_sections_that_begin_inside_an_archived_archive_add_nothing(cramped_spark, tmp_path):
+    parts = records(False)
+    fields = {"WARC-Type": "resource", "WARC-Date": "2025-01-01T00:00:00Z", "WARC-Record-ID": "<urn:outer>"}
+    outer = encode_record(fields, b"".join(parts), compress=False)
+    (tmp_path / "nested.warc").write_bytes(outer + b"junk" * 200 + parts[0])
+    entries = materialize_as_table(warc.read_warc(cramped_spark, str(tmp_path), section_bytes=500))
+    found, gaps = warc.split_salvage(entries)
+    assert entries.select("section").distinct().count() > 3
+    assert as_tuples(found.select("start", "payload")) == [(0, b"".join(parts)), (len(outer) + 800, BLOCKS[0])]
+    assert as_tuples(gaps.drop("archive")) == [(len(outer), len(outer) + 800, "no version line")]
+
+
 def test_empty_table_and_existing_folder(spark, tmp_path):
     assert warc.write_warc(spark.createDataFrame([], SCHEMA), f"{tmp_path}/crawl").isEmpty()
     assert warc.read_warc(spark, f"{tmp_path}/crawl").isEmpty()

@@ -1,7 +1,8 @@
 """Web pages as WARC archives: writing them with revisit records, and reading them back past any damage.
 
-Tasks stream whole archives from and to a shared folder that PyArrow can reach, so a task's memory
-follows the largest record and not the archive.
+Tasks stream archives from and to a shared folder that PyArrow can reach, so a task's memory follows the
+largest record and not the archive. The search that resumes after damage also finds the first record of any
+section of an archive, so a large archive is read by many tasks.
 """
 
 import io
@@ -14,7 +15,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,6 +27,7 @@ from tilekin.sources import filesystem
 from tilekin.sources.filesystem import task_storage
 
 MIN_REVISIT_BYTES = 1000
+SECTION_BYTES = 2**27
 
 # The profile that marks a revisit as having the payload of another record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -44,6 +46,7 @@ _FIELD_COLUMNS = {
 _ENTRY_SCHEMA = pa.schema(
     {
         "archive": pa.string(),
+        "section": pa.int64(),
         "start": pa.int64(),
         "end": pa.int64(),
         "reason": pa.string(),
@@ -117,17 +120,24 @@ def write_warc(
     return materialize_as_table(written.mapInArrow(write, "archive string, records bigint, bytes bigint"))
 
 
-def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    folder: str,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    section_bytes: int = SECTION_BYTES,
+) -> DataFrame:
     """One row for each intact record and each gap of the archives in and below `folder`.
 
-    Every byte of an archive is in a record or a gap. Store the rows, or some digest of their `payload`,
-    and pass them to `split_salvage` to get both tables from one reading.
+    Every byte of an archive is in a record or a gap. A task reads about `section_bytes`. Store the rows,
+    or some digest of their `payload`, and pass them to `split_salvage` to get both tables from one reading.
     """
+    if section_bytes < 1:
+        raise ValueError("a section needs at least one byte")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for archive in (uri for batch in batches for uri in batch[0].to_pylist()):
-            for entry in _entries(archive, max_record_bytes):
+        for archive, first in (row.values() for batch in batches for row in batch.to_pylist()):
+            for entry in _entries(archive, range(first, first + section_bytes), max_record_bytes):
                 rows.append(entry)
                 size += _ENTRY_BYTES + len(entry.get("payload", b""))
                 if size >= _BUFFER_BYTES:
@@ -136,14 +146,18 @@ def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECO
         yield pa.RecordBatch.from_pylist(rows, _ENTRY_SCHEMA)
 
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    entries = files.select("_metadata.file_path").mapInArrow(read, from_arrow_schema(_ENTRY_SCHEMA))
-    return entries.withColumns(
+    firsts = f"explode(sequence(0, greatest(length - 1, 0), {section_bytes}))"
+    total = files.agg(F.sum("length")).first()[0] or 0
+    tasks = max(total // section_bytes, spark.sparkContext.defaultParallelism)
+    sections = files.selectExpr("_metadata.file_path", firsts).repartition(tasks)
+    return sections.mapInArrow(read, from_arrow_schema(_ENTRY_SCHEMA)).withColumns(
         {"page_id": F.col("page_id").try_cast("bigint"), "date": F.try_to_timestamp("date")}
     )
 
 
 def split_salvage(entries: DataFrame) -> Salvage:
     """Part the rows of `read_warc`. A gap is an `archive`, a `start`, an exclusive `end` and a `reason`."""
+    entries = _without_overlaps(entries).drop("section")
     gaps = entries.where("reason IS NOT NULL").select("archive", "start", "end", "reason")
     return Salvage(entries.where("reason IS NULL").drop("end", "reason"), gaps)
 
@@ -164,15 +178,34 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
-def _entries(archive: str, max_record_bytes: int) -> Iterator[dict]:
+def _entries(archive: str, section: range, max_record_bytes: int) -> Iterator[dict]:
     storage, path = task_storage(archive)
     with storage.open_input_file(path) as file:
-        for found in salvage(io.BufferedReader(file, _BUFFER_BYTES), max_record_bytes):
+        for found in salvage(io.BufferedReader(file, _BUFFER_BYTES), max_record_bytes, section):
+            place = {"archive": archive, "section": section.start, "start": found.start, "end": found.end}
             if isinstance(found, Gap):
-                yield {"archive": archive, **found._asdict()}
+                yield {**place, "reason": found.reason}
             else:
                 fields = {column: found.fields.get(name) for column, name in _FIELD_COLUMNS.items()}
-                yield {"archive": archive, "start": found.start, "payload": found.payload, **fields}
+                yield {**place, "payload": found.payload, **fields}
+
+
+def _without_overlaps(entries: DataFrame) -> DataFrame:
+    """Drop what a section found inside an earlier section's record, such as an archived archive.
+
+    If such a find reaches beyond that record, the bytes that it hid become a gap.
+    """
+    entries = entries.withColumn("section", F.struct("archive", "section"))
+    extents = entries.groupBy("section").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    in_order = Window.partitionBy("section.archive").orderBy("section")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = extents.withColumn("covered", covered).where("start < covered").select("section", "covered")
+    marked = skew_join(entries, materialize_as_table(overlaps), "section", "left")
+    clipped = {
+        "reason": F.expr("if(start < covered, nvl(reason, 'overlapping record'), reason)"),
+        "start": F.greatest("start", "covered"),
+    }
+    return marked.where("covered IS NULL OR end > covered").withColumns(clipped).drop("covered")
 
 
 def _page_record(page: dict, date: str, compress: bool) -> bytes:

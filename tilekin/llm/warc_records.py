@@ -23,9 +23,10 @@ _COMPRESSION_LEVEL = 3
 
 
 class Record(NamedTuple):
-    """An intact record, with lower-case field names. `start` is where it or its gzip member begins."""
+    """An intact record, with lower-case field names. `start` and `end` enclose it or its gzip member."""
 
     start: int
+    end: int
     fields: dict[str, str]
     block: bytes
 
@@ -61,26 +62,35 @@ def labelled_digest(content: bytes) -> str:
     return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
 
 
-def salvage(stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
+def salvage(
+    stream: BinaryIO, max_bytes: int = MAX_RECORD_BYTES, section: range | None = None
+) -> Iterator[Record | Gap]:
     """Every intact record of an archive, compressed or not, and a gap for all other bytes.
 
     Where a check fails, the reader searches on from the very next byte for a gzip member or version line
     that passes all checks, so a wrong length cannot swallow the records behind it. A record or member
     that unpacks to more than `max_bytes` is quarantined too, which disarms decompression bombs.
+
+    A `section` of the bytes yields the records that begin in it, each with the gap that follows it.
     """
-    size, start, gap = stream.seek(0, io.SEEK_END), 0, None
-    while start < size:
+    size, gap = stream.seek(0, io.SEEK_END), None
+    start, stop = (0, size) if section is None else (section.start, min(section.stop, size))
+    # Whatever precedes a later section's first record is reported by an earlier section.
+    owns_gaps = start == 0
+    while start < (limit := size if owns_gaps else stop):
         try:
-            records, end = _read_at(stream, start, size, max_bytes)
+            records = _read_at(stream, start, size, max_bytes)
         except _Damaged as failure:
             gap = gap or Gap(start, size, str(failure))
-            start = _next_start(stream, start + 1, size)
+            start = _next_start(stream, start + 1, limit)
             continue
-        if gap:
+        if gap and owns_gaps:
             yield gap._replace(end=start)
+        if start >= stop:
+            return
         yield from records
-        start, gap = end, None
-    if gap:
+        start, gap, owns_gaps = records[0].end, None, True
+    if gap and owns_gaps:
         yield gap
 
 
@@ -93,18 +103,19 @@ def _next_start(stream: BinaryIO, start: int, size: int) -> int:
     return size
 
 
-def _read_at(stream: BinaryIO, start: int, size: int, max_bytes: int) -> tuple[list[Record], int]:
-    """The plain record, or the records of the gzip member, at `start`, and where they end."""
+def _read_at(stream: BinaryIO, start: int, size: int, max_bytes: int) -> list[Record]:
+    """The plain record, or the records of the gzip member, at `start`."""
     stream.seek(start)
     is_member = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     stream.seek(start)
     if not is_member:
-        return [Record(start, *_read_record(stream, size, max_bytes))], stream.tell()
+        fields, block = _read_record(stream, size, max_bytes)
+        return [Record(start, stream.tell(), fields, block)]
     content, end = _inflate(stream, max_bytes)
     member, records = io.BytesIO(content), []
     while not records or member.tell() < len(content):
-        records.append(Record(start, *_read_record(member, len(content), max_bytes)))
-    return records, end
+        records.append(Record(start, end, *_read_record(member, len(content), max_bytes)))
+    return records
 
 
 def _inflate(stream: BinaryIO, max_bytes: int) -> tuple[bytes, int]:
