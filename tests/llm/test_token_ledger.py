@@ -105,7 +105,7 @@ def test_a_stream_of_changes_is_committed_across_restarts(spark, tmp_path, token
             (2, 1, False, "the final text", "web", "en"),
             (3, 2, False, "x", "web", "de"),
         ],
-        [(4, 2, True, None, None, None)],
+        [(4, 2, True, None, None, None), *((n, None, False, "x", "wiki", "en") for n in (5, 6))],
     ]
     ledger = TokenLedger(spark, f"{tmp_path}/ledger")
     for rows in deliveries:
@@ -113,7 +113,8 @@ def test_a_stream_of_changes_is_committed_across_restarts(spark, tmp_path, token
         job = ledger.follow(spark.readStream.schema(schema).parquet(f"{tmp_path}/feed"), tokenizer)
         job.trigger(availableNow=True).start().awaitTermination()
     assert as_tuples(ledger.totals()) == [
-        ("web", "en", tokenizer.version, 1, tokens_in("the final text"), 14)
+        ("web", "en", tokenizer.version, 1, tokens_in("the final text"), 14),
+        ("wiki", "en", tokenizer.version, 2, 2, 2),
     ]
 
 

@@ -103,7 +103,9 @@ class TokenLedger(NamedTuple):
         """Commit each micro-batch of a stream of documents with `is_delete` and a growing `change_id`."""
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            last = batch.groupBy("doc_id").agg(F.max_by(F.struct("*"), "change_id").alias("change"))
+            # Changes without a document id supersede nothing, so each is a group of its own.
+            nameless = F.when(F.isnull("doc_id"), F.col("change_id"))
+            last = batch.groupBy("doc_id", nameless).agg(F.max_by(F.struct("*"), "change_id").alias("change"))
             latest = materialize_as_table(last.select("change.*"))
             counts = count_tokens(latest.where("is_delete IS NOT TRUE"), *tokenizers)
             self._replace(spark=batch.sparkSession).commit(
@@ -157,7 +159,10 @@ def _reversals(journal: DataFrame, touched: DataFrame) -> DataFrame:
     scopes = touched.groupBy("doc_id").agg(
         F.collect_set("tokenizer").alias("revised"), F.expr("any(tokenizer IS NULL) AS deleted")
     )
-    affected = journal.join(broadcast_if_small(materialize_as_table(scopes)), "doc_id")
+    scopes = materialize_as_table(scopes)
+    # The range reaches the scan, so a batch of new and higher ids reads none of the journal's rows.
+    nearby = journal.where(F.col("doc_id").between(*scopes.agg(F.min("doc_id"), F.max("doc_id")).first()))
+    affected = nearby.join(broadcast_if_small(scopes), "doc_id")
     current = _net(affected.where("deleted OR array_contains(revised, tokenizer)"), "doc_id", *GROUPS)
     return current.withColumns({name: -F.col(name) for name in MEASURES})
 
