@@ -40,6 +40,12 @@ def test_a_hot_block_is_split(cramped_spark):
     assert [row.salts for row in block_naming._hot_routes(blocks, ["block"]).collect()] == [5]
 
 
+def test_a_text_of_many_megabytes_is_cut_whole(spark):
+    texts = spark.range(1).selectExpr("id AS doc_id", f"concat(repeat('é', {2**23} + int(id)), '.') AS text")
+    blocks = block_naming._blocks(texts, 1024).groupBy("block").agg(F.count("*"), F.max("position"))
+    assert as_tuples(blocks) == in_order([("é".encode() * 512, 2**14, 2**14 - 1), (b".", 1, 2**14)])
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     kept = block_naming.drop_exact_duplicates(docs, block_bytes=2**17)

@@ -72,8 +72,10 @@ def _blocks(texts: DataFrame, size: int) -> DataFrame:
     measured = texts.selectExpr(
         "doc_id", "binary(text) AS bytes", f"int(greatest(ceil(octet_length(text) / {size}), 1)) AS parts"
     )
-    blocks = f"transform(sequence(0, parts - 1), i -> substring(bytes, i * {size} + 1, {size}))"
-    return measured.selectExpr("doc_id", "parts", f"posexplode({blocks}) AS (position, block)")
+    # Cutting inside `transform` would copy the whole text once for every block.
+    numbered = measured.selectExpr("*", "explode(sequence(0, parts - 1)) AS position")
+    block = f"substring(bytes, position * {size} + 1, {size}) AS block"
+    return numbered.selectExpr("doc_id", "parts", "position", block)
 
 
 def _pairs(named: DataFrame) -> DataFrame:
