@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tilekin.functions.arrow import matrix_to_lists
 from tilekin.llm.corpus import text_column
 from tilekin.llm.words import Characters, split_words, window_hashes
+from tilekin.session import materialize_as_table
 
 PASS_MARK = 0.3
 MAX_EXAMPLES = 10_000
@@ -96,9 +97,9 @@ def score_quality(
     `strength_cut` scores `pass_mark`. Whole texts are read, null as empty. Rows with a null or repeated
     id are scored like any other, other columns are ignored, and an empty table yields nothing.
     """
-    anchor = strength_cut(docs, ranker, reject_share) - math.log(pass_mark / (1 - pass_mark))
-    scored = docs.select("doc_id", ranker.strength().alias("strength"))
-    scored = scored.withColumn("score", 1 / (1 + F.exp(anchor - F.col("strength"))))
+    ranked = materialize_as_table(docs.select("doc_id", ranker.strength().alias("strength")))
+    anchor = _quantile_cut(ranked, ranker.boundary, reject_share) - math.log(pass_mark / (1 - pass_mark))
+    scored = ranked.withColumn("score", 1 / (1 + F.exp(anchor - F.col("strength"))))
     return scored.withColumn("predicted", (F.col("score") >= pass_mark).cast("int"))
 
 
@@ -113,17 +114,7 @@ def strength_cut(docs: DataFrame, ranker: Ranker, reject_share: float | None = N
     Rows that tie at the quantile all pass. By default the share is that of the rows which fall on the
     bad side of the ranker's labels, so a clean corpus loses nothing.
     """
-    if reject_share is not None and not 0 <= reject_share < 1:
-        raise ValueError("the share to reject must be at least 0 and below 1")
-    histogram = docs.select(ranker.strength().alias("strength")).groupBy("strength").count()
-    strengths, counts = (column.to_numpy() for column in histogram.toArrow().sort_by("strength").columns)
-    if not len(strengths):
-        return 0.0
-    if reject_share is None:
-        reject_share = counts[strengths < ranker.boundary].sum() / counts.sum()
-    passing = np.searchsorted(np.cumsum(counts) / counts.sum(), reject_share, side="right")
-    padded = np.concatenate([strengths[:1] - 2, strengths, strengths[-1:] + 2])
-    return float(padded[passing : passing + 2].mean())
+    return _quantile_cut(docs.select(ranker.strength().alias("strength")), ranker.boundary, reject_share)
 
 
 def text_features(texts: list[str]) -> np.ndarray:
@@ -156,6 +147,20 @@ def text_features(texts: list[str]) -> np.ndarray:
     return np.hstack(parts).astype(np.float32)
 
 
+def _quantile_cut(ranked: DataFrame, boundary: float, reject_share: float | None) -> float:
+    if reject_share is not None and not 0 <= reject_share < 1:
+        raise ValueError("the share to reject must be at least 0 and below 1")
+    histogram = ranked.groupBy("strength").count()
+    strengths, counts = (column.to_numpy() for column in histogram.toArrow().sort_by("strength").columns)
+    if not len(strengths):
+        return 0.0
+    if reject_share is None:
+        reject_share = counts[strengths < boundary].sum() / counts.sum()
+    passing = np.searchsorted(np.cumsum(counts) / counts.sum(), reject_share, side="right")
+    padded = np.concatenate([strengths[:1] - 2, strengths, strengths[-1:] + 2])
+    return float(padded[passing : passing + 2].mean())
+
+
 def _character_kind(character: str) -> int:
     if character in _MARKS:
         return _MARKS.index(character)
