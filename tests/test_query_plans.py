@@ -88,6 +88,22 @@ def test_candidates_of_many_probes_need_no_broadcast(cramped_spark, awkward_dir,
     assert len([columns for columns in shuffled(plan) if "_task" in columns]) == 2
 
 
+def test_tiles_are_narrowed_to_the_candidates_without_a_join(spark, awkward_dir, plan_of):
+    signed = inputs.stored_catalog(spark, awkward_dir, "signature")
+    probes = inputs.listed_probes(signed, awkward_dir)
+    nearby = lsh.narrow_to_probes(signed, probes)
+    candidates = lsh.lsh_candidates(signed, probes).select("candidate_id").distinct()
+    assert sorted(nearby.select("tile_id").collect()) == sorted(candidates.collect())
+    assert nearby.count() < signed.count() and "Exchange" not in plan_of(nearby)
+
+
+def test_only_crowded_rankings_are_cut_into_ranges(spark, cramped_spark, plan_of):
+    columns = "id % 2 AS probe_id", "id AS candidate_id", "double(id % 7) AS distance"
+    whole, cut = (ranking.rank_candidates(s.range(60).selectExpr(*columns)) for s in (spark, cramped_spark))
+    assert len(shuffled(plan_of(whole))) == 1 and "_piece" in plan_of(cut)
+    assert sorted(whole.collect()) == sorted(cut.collect())
+
+
 def test_shortlists_are_cut_before_they_are_shuffled(spark, awkward_dir, plan_of):
     packed = inputs.stored_catalog(spark, awkward_dir, "vector")
     plan = plan_of(ranking.nearest_by_features(packed, inputs.listed_probes(packed, awkward_dir)))

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from tilekin.functions import hashing
 from tilekin.functions.hashing import BANDS, BUCKETS
 from tilekin.operators.ordering import in_order, sorted_pages
-from tilekin.operators.skew import narrow_to, skew_join
+from tilekin.operators.skew import narrow_to, skew_join, slice_rows
 from tilekin.session import materialize
 
 PAGE_SIZE = 1000
 
+_FILTER_KEYS = 4096
+
 
 def chunk_signatures(vectors: DataFrame, kind: str = "chunks") -> DataFrame:
     """Add the `signature` of each packed `vector`, unless the usual one is wanted and there already."""
@@ -102,6 +104,26 @@ def keyed_candidates(tiles: DataFrame, probes: DataFrame) -> DataFrame:
     return once_per_pair(skew_join(per_key(tiles), probe_keys, "key"))
 
 
+def narrow_to_probes(
+    tiles: DataFrame,
+    probes: DataFrame,
+    bands: int = BANDS,
+    buckets: int | None = BUCKETS,
+    kind: str = "chunks",
+) -> DataFrame:
+    """Shed, where they lie, the tiles that are no probe's candidate, if the probes' keys make a short list.
+
+    This changes no result of `lsh_candidates`, but spares those tiles whatever is computed before it.
+    """
+    limit = slice_rows(probes, _FILTER_KEYS) // bands
+    asked = with_keys(probes.select("signature"), bands, buckets, kind).limit(limit + 1).collect()
+    if len(asked) > limit:
+        return tiles
+    wanted = sorted({key for row in asked for key in row["keys"]})
+    keys = hashing.band_keys("signature", bands, buckets, kind)
+    return tiles.where(F.exists(keys, lambda key: key.isin(wanted)))
+
+
 def lsh_candidates(
     tiles: DataFrame,
     probes: DataFrame,

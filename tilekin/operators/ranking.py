@@ -4,18 +4,19 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilekin.functions.distances import DISTANCE_NOISE, euclidean
 from tilekin.functions.vectors import as_matrix
 from tilekin.operators.ordering import rank_within, top_within
-from tilekin.operators.skew import scan_for_probes, skew_join
+from tilekin.operators.skew import scan_for_probes, skew_join, slice_rows
 
 NEIGHBOURS = 20
 PERCENTILES = (1, 5, 25, 50, 90)
 
 _QUANTILE_ACCURACY = 2000
+_LIST_ROWS = 200_000
 
 
 def attach_tiles(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -40,11 +41,19 @@ def pair_distances(pairs: DataFrame, embeddings: DataFrame) -> DataFrame:
 
 
 def rank_candidates(distances: DataFrame, top_k: int | None = None, rank_type: str = "int") -> DataFrame:
-    """Add each probe's `rank`, nearest first and ties by id. Keeps all rows unless `top_k`."""
+    """Add each probe's `rank`, nearest first and ties by id. Keeps all rows unless `top_k`.
+
+    Lists are cut into ranges, which have to be stored, only if some probe's is too long for one task.
+    """
     order = ["distance", "candidate_id"]
-    ranked = top_within(distances, "probe_id", order, top_k) if top_k else rank_within(
-        distances, "probe_id", order
-    )
+    crowded = distances.groupBy("probe_id").count().where(F.col("count") > slice_rows(distances, _LIST_ROWS))
+    if top_k:
+        ranked = top_within(distances, "probe_id", order, top_k)
+    elif crowded.isEmpty():
+        whole_lists = Window.partitionBy("probe_id").orderBy(*order)
+        ranked = distances.withColumn("rank", F.row_number().over(whole_lists))
+    else:
+        ranked = rank_within(distances, "probe_id", order)
     return ranked.withColumn("rank", F.col("rank").cast(rank_type))
 
 

@@ -91,10 +91,15 @@ def _search_signed(
 ) -> dict[str, DataFrame]:
     """`similar_tiles` for tiles that are stored with their `signature`."""
     signed = ["tile_id", "signature", "vector"]
+    index = {"bands": settings.bands, "buckets": settings.buckets, "kind": settings.signature}
 
     def find_probes() -> DataFrame:
         return materialize(tiles.filter_tiles(features, probes))
 
+    def find_candidates() -> tuple[DataFrame, DataFrame]:
+        found = find_probes()
+        return found, lsh.narrow_to_probes(features, found, **index)
+
     def fit_shared() -> Column:
         return pca.fit_pca(features.select("tile_id", "vector"), k=settings.components).embed()
 
@@ -109,12 +114,13 @@ def _search_signed(
 
     if settings.per_scene or settings.batches:
         probe_tiles, placed = side_by_side(features.sparkSession, find_probes, fit_separately)
-        asked = tiles.filter_tiles(placed, probe_tiles)
+        offered, asked = placed, tiles.filter_tiles(placed, probe_tiles)
     else:
-        probe_tiles, embedding = side_by_side(features.sparkSession, find_probes, fit_shared)
-        placed, asked = (t.select("tile_id", "signature", embedding) for t in (features, probe_tiles))
-    pairs = lsh.lsh_candidates(placed, asked, settings.bands, settings.buckets, kind=settings.signature)
-    pairs = materialize(ranking.with_distance(pairs))
+        (probe_tiles, nearby), embedding = side_by_side(features.sparkSession, find_candidates, fit_shared)
+        placed, offered, asked = (
+            rows.select("tile_id", "signature", embedding) for rows in (features, nearby, probe_tiles)
+        )
+    pairs = materialize(ranking.with_distance(lsh.lsh_candidates(offered, asked, **index)))
 
     batches = ["probe_batch_id AS probe_batch", "batch_id AS candidate_batch"]
     scored = pairs.selectExpr("probe_id", "candidate_id", *(batches if settings.batches else []), "distance")
@@ -220,9 +226,13 @@ def similar_tiles_search(spark: SparkSession, data_dir: str, output: str | None
     """
     landing, output = new_folder(spark, "archives"), output_folder(spark, output)
     empty_files = folders.write_archives(inputs.current_archives(spark, data_dir), landing)
-    publish(empty_files, f"{output}/skipped_as_empty")
     probes = read_table(spark, data_dir, "probe_tiles")
-    return _reported(search_folder(spark, landing, output, probes, direct=True))
+    stored, _ = side_by_side(
+        spark,
+        lambda: search_folder(spark, landing, output, probes, direct=True),
+        lambda: publish(empty_files, f"{output}/skipped_as_empty"),
+    )
+    return _reported(stored)
 
 
 def similar_tiles_by_batch(
