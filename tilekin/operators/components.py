@@ -50,7 +50,7 @@ def _contract(rows: DataFrame) -> DataFrame:
             nodes, parents = np.split(encoded.indices.to_numpy(), [block.num_rows])
             children = nodes[pc.list_parent_indices(block["parents"]).to_numpy()]
             count = len(encoded.dictionary)
-            labels = _label(np.stack([children, parents]), count)
+            labels = least_reachable(np.stack([children, parents]), count)
 
             by_rank = parents[np.argsort(block["ranks"].flatten().to_numpy())]
             groups, firsts = np.unique(labels[by_rank], return_index=True)
@@ -70,7 +70,7 @@ def _contract(rows: DataFrame) -> DataFrame:
     return ranked.mapInArrow(contract, f"node {kind}, root {kind}, listed boolean, tied boolean")
 
 
-def _label(pairs: np.ndarray, count: int) -> np.ndarray:
+def least_reachable(pairs: np.ndarray, count: int) -> np.ndarray:
     """The least index that each of `count` indices reaches through the columns of `pairs`."""
     labels = np.arange(count)
     while np.any(labels[pairs[0]] != labels[pairs[1]]):
