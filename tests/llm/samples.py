@@ -11,7 +11,8 @@ CLASHING_NAMES = """
     count key name row rows list route salt piece place run head parts position block identity last copies
     keep_id kept component hub cell load digest band keys window values slots strength score features
     unwanted _unwanted replacements rewritten entity size tokens group shard slot weight length part
-    bucket content payload secrets surrogates tokenizer n_tokens
+    bucket content payload secrets surrogates tokenizer n_tokens found runs collapsed point measured
+    kind cells members number links n_links component_id root
 """.split()
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklprstvz" for vowel in "aeiouäé"]
@@ -40,6 +41,12 @@ def documents(spark: SparkSession, rows: dict | list[tuple], partitions: int = 3
     return spark.createDataFrame(table).coalesce(partitions)
 
 
+def embeddings(spark: SparkSession, rows: list[tuple], element: pa.DataType = pa.float32()) -> DataFrame:
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(element), "label": pa.int32()})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table).coalesce(3)
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit("mine").alias(name) for name in CLASHING_NAMES))
 

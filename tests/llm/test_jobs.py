@@ -21,5 +21,5 @@ def test_job_agrees_with_its_sql(spark, sample_dir, job):
 
 def test_a_job_runs_from_the_command_line(spark, sample_dir, tmp_path, capsys):
     command_line.main(["archived_pages", sample_dir, str(tmp_path)])
-    assert len(command_line.JOBS) == 10 and "wrote 250 rows" in capsys.readouterr().out
+    assert len(command_line.JOBS) == 13 and "wrote 250 rows" in capsys.readouterr().out
     assert list((tmp_path / "archives").glob("*.warc.gz"))

@@ -16,7 +16,7 @@ _RUN_BYTES = 2**18
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `documents`, `labels`, `benchmark` or `pages` from a folder of Parquet tables."""
+    """Read `documents`, `labels`, `benchmark`, `pages` or `embeddings` from a folder of Parquet tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -37,18 +37,18 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that share a `doc_id`, keep one with the greatest text. Rows without an id all stay.
+def one_row_per_id(rows: DataFrame, id_name: str = "doc_id", content: Column | None = None) -> DataFrame:
+    """Of rows that share an id, keep one with the greatest text or other `content`. Rows without an id stay.
 
     Only the rows whose id is repeated are grouped.
     """
-    repeated = docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1").select("doc_id")
+    repeated = rows.groupBy(id_name).count().where("count > 1").select(id_name).dropna()
     if repeated.isEmpty():
-        return docs
+        return rows
     repeated = broadcast_if_small(materialize_as_table(repeated))
-    contested = docs.join(repeated, "doc_id", "semi").select("doc_id", "text", F.struct("*").alias("row"))
-    chosen = contested.groupBy("doc_id").agg(F.max_by("row", whole_text()).alias("row")).select("row.*")
-    return docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "anti").unionByName(chosen)
+    greatest = F.max_by(F.struct("*"), whole_text() if content is None else content).alias("row")
+    chosen = rows.join(repeated, id_name, "semi").groupBy(id_name).agg(greatest).select("row.*")
+    return rows.join(repeated, rows[id_name] == repeated[id_name], "anti").unionByName(chosen)
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:

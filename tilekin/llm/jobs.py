@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from tilekin.llm import (
     block_naming,
     decontamination,
+    embedding_dedup,
     length_buckets,
     near_duplicates,
+    periodic_runs,
     quality,
     secret_scan,
     sharding,
     surrogates,
     warc,
+    whitening,
 )
 from tilekin.llm.corpus import identified_texts, read_corpus, whole_text
 from tilekin.llm.parity_sketch import Similarity
@@ -134,6 +137,37 @@ def padded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten every usable embedding to 16 components, on a grid of 64 steps to the unit.
+
+    Returns a row for each `vec_id` and `component`, from 1: the number `n` of distinct grid points, the
+    vector's `deviation` and `whitened` coordinate, the share of variance that the component `explained`,
+    and the model's `identity_error`.
+    """
+    vectors = read_corpus(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, 16, whitening.Grid(scale=64, offset=1_000_000))
+    coordinates = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained)[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def similar_embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that chains of cosines of 0.98 or more connect."""
+    return embedding_dedup.embedding_groups(read_corpus(spark, data_dir, "embeddings"), 0.98, by="label")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the passages that each document repeats four or more times in a row, and collapse them."""
+    return periodic_runs.find_runs(read_corpus(spark, data_dir, "documents"))
+
+
 def quality_ranker(docs: DataFrame, labels: DataFrame) -> quality.Ranker:
     """The ranker that the labels outside the held-out fifth give."""
     return quality.learn_from_labels(docs, labels.where(~_held_out()))
