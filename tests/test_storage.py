@@ -1,6 +1,7 @@
 """Sessions, folders of archives and versioned output tables."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
@@ -11,7 +12,7 @@ from tests import samples
 from tilekin import session
 from tilekin.jobs import JOBS
 from tilekin.operators import deliveries
-from tilekin.sources import folders, outputs
+from tilekin.sources import filesystem, folders, listing, outputs
 
 
 def test_settings_of_the_session_owner_are_kept(spark):
@@ -22,6 +23,16 @@ def test_settings_of_the_session_owner_are_kept(spark):
     assert own.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
 
 
+def test_shuffles_widen_with_the_input(spark, tmp_path):
+    (tmp_path / "deep").mkdir()
+    (tmp_path / "deep" / "file").write_bytes(bytes(1000))
+    assert filesystem.total_bytes(spark, str(tmp_path)) == 1000
+    own = spark.newSession()
+    own.conf.unset("spark.sql.shuffle.partitions")
+    assert session.shuffle_partitions(session.configure(own, input_bytes=2**40)) == 4096
+    assert session.shuffle_partitions(session.configure(spark.newSession(), input_bytes=2**40)) == 8
+
+
 @pytest.mark.parametrize("job", ["archive_tiles", "pixel_block_means", "stream_repeated_tiles"])
 def test_a_job_leaves_the_settings_of_its_session_alone(spark, tiny_dir, job):
     own = spark.newSession()
@@ -86,6 +97,78 @@ def test_a_task_that_dies_halfway_leaves_each_file_once(spark, tmp_path):
     assert folders.scan_archives(spark, f"{tmp_path}/in").count() == 6
 
 
+@pytest.fixture
+def tree(tmp_path) -> dict[str, int]:
+    """Files at several depths, by path with their sizes."""
+    names = [f"{year}/{month}/{n}.zip" for year in "ab" for month in "xyz" for n in range(3)]
+    names += ["top.txt", "_old/1.zip", "_day=1/2.zip", "a/.3.zip", "a/4.zip._COPYING_", "a/x/b/c/d/é %41.zip"]
+    for size, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(bytes(size))
+    (tmp_path / "nothing here").mkdir()
+    return {f"file:{tmp_path}/{name}": size for size, name in enumerate(names)}
+
+
+@pytest.mark.parametrize("in_tasks", [True, False])
+def test_a_listing_in_several_passes_agrees_with_sparks_own(spark, tmp_path, tree, monkeypatch, in_tasks):
+    monkeypatch.setattr(listing, "_TASK_ENTRIES", 9)
+    if in_tasks:
+        monkeypatch.delattr(filesystem, "children")
+    else:
+        monkeypatch.setattr(filesystem, "is_open_to_tasks", lambda uri: False)
+    listed = listing.list_files(spark, str(tmp_path))
+    assert sorted(listed.select("path", "file_size").collect()) == sorted(tree.items())
+    assert listed.select(F.spark_partition_id()).distinct().count() > 1
+
+    for pattern in ("*", "{1,2}.z?p"):
+        scanned = folders.scan_archives(spark, str(tmp_path), pattern).drop("file_bytes").collect()
+        assert sorted(folders.listed_archives(listed, pattern).drop("file_uri").collect()) == sorted(scanned)
+    overlooked = sorted(row.status for row in folders.overlooked_files(listed).collect())
+    assert overlooked == ["empty_file", *["hidden_file"] * 3]
+
+
+def test_a_listing_takes_glob_patterns_and_refuses_missing_folders(spark, tmp_path, tree):
+    assert listing.list_files(spark, f"{tmp_path}/{{b,top*}}").count() == 10
+    with pytest.raises(FileNotFoundError):
+        listing.list_files(spark, f"{tmp_path}/missing")
+
+
+@pytest.mark.parametrize("dies", ["writing a table", "before the record"])
+def test_a_run_that_dies_leaves_the_whole_earlier_run_in_force(spark, tmp_path, monkeypatch, dies):
+    def run(rows: int, doomed: bool = False) -> None:
+        second = spark.range(rows).where(F.assert_true(F.col("id") >= int(doomed)).isNull())
+        outputs.write_results({"first": spark.range(rows), "second": second}, str(tmp_path))
+
+    def counts() -> set[int]:
+        names, together = ("first", "second"), outputs.last_commit(spark, str(tmp_path))
+        singly = (outputs.read_output(spark, f"{tmp_path}/{name}") for name in names)
+        return {table.count() for table in (*singly, *map(together.table, names))}
+
+    run(3)
+    with monkeypatch.context() as patch, pytest.raises((PySparkException, OSError)):
+        if dies == "before the record":
+            patch.setattr(filesystem, "move", Mock(side_effect=OSError))
+        run(5, doomed=dies == "writing a table")
+    assert spark.read.parquet(f"{tmp_path}/first/version=2").count() == 5
+    assert counts() == {3}
+    run(7)
+    assert counts() == {7} and len(outputs.versions(spark, f"{tmp_path}/first")) == 2
+    assert outputs.read_commit(spark, str(tmp_path), 1).table("second").count() == 3
+
+
+def test_a_commit_keeps_its_facts_and_vouches_for_no_other_table(spark, tmp_path):
+    assert outputs.last_commit(spark, str(tmp_path)) is None
+    ours, rival = (outputs.Draft(spark, str(tmp_path)) for _ in range(2))
+    ours.write({"ours": spark.range(0)})
+    rival.write({"theirs": spark.range(2)})
+    ours.commit(bands=4)
+    with pytest.raises(FileExistsError):
+        rival.commit()
+    stored = outputs.last_commit(spark, str(tmp_path))
+    assert stored.facts == {"bands": 4} and stored.table("ours").isEmpty()
+    assert not outputs.versions(spark, f"{tmp_path}/theirs")
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_a_new_version_replaces_the_old_without_disturbing_its_readers(spark, tmp_path, file_format):
     old = outputs.publish(spark.range(3), str(tmp_path), file_format)

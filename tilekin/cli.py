@@ -30,7 +30,7 @@ def _search(arguments: argparse.Namespace) -> None:
         signature=arguments.signature,
         per_scene=arguments.per_scene,
     )
-    spark = build_session("tilekin search")
+    spark = build_session("tilekin search", arguments.input)
     results = search_folder(
         spark,
         arguments.input,
@@ -50,7 +50,7 @@ def _search(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = {"output": arguments.output} if "output" in inspect.signature(job).parameters else {}
-    result = job(build_session(f"tilekin {arguments.job}"), arguments.data, **options)
+    result = job(build_session(f"tilekin {arguments.job}", arguments.data), arguments.data, **options)
     stored = publish(result, f"{arguments.output}/result")
     print(f"wrote {stored.count()} rows to {arguments.output}/result")
 

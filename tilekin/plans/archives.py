@@ -8,7 +8,7 @@ from tilekin.operators import deliveries, scenes, tiles
 from tilekin.plans import inputs
 from tilekin.session import materialize, new_folder
 from tilekin.sources import folders
-from tilekin.sources.outputs import output_folder, publish, write_results
+from tilekin.sources.outputs import Draft, output_folder, publish, write_results
 from tilekin.sources.tables import read_table
 
 
@@ -146,10 +146,10 @@ def scene_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(images: DataFrame, name: str, archives: DataFrame, output: str | None) -> DataFrame:
-    """Publish `images`, and beside them the table `skipped` of archives that gave none."""
-    output = output_folder(images.sparkSession, output)
-    stored = publish(images.drop("file_size"), f"{output}/{name}")
+    """Commit `images` together with the table `skipped` of archives that gave none."""
+    draft = Draft(images.sparkSession, output_folder(images.sparkSession, output))
+    stored = draft.write({name: images.drop("file_size")})[name]
     delivered = archives.select("scene_id", *deliveries.VERSION_ORDER)
-    skipped = delivered.join(stored.select("scene_id").distinct(), "scene_id", "anti")
-    publish(skipped, f"{output}/skipped")
+    draft.write({"skipped": delivered.join(stored.select("scene_id").distinct(), "scene_id", "anti")})
+    draft.commit()
     return stored

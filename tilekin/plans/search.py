@@ -25,6 +25,7 @@ from tilekin.operators.incremental import ingest_scenes, scene_feature_table
 from tilekin.plans import inputs
 from tilekin.session import materialize, new_folder, side_by_side
 from tilekin.sources import folders
+from tilekin.sources.listing import list_files
 from tilekin.sources.outputs import output_folder, publish, write_results
 from tilekin.sources.rasters import Decoder
 from tilekin.sources.tables import read_table
@@ -147,11 +148,13 @@ def search_folder(
 ) -> dict[str, DataFrame]:
     """Search a folder of zipped scenes, store the results under `output` and return them by name.
 
-    `scan_archives` explains `direct`, and `search_archives` the other options. Files that are empty or
+    `listed_archives` explains `direct`, and `search_archives` the other options. Files that are empty or
     hidden from Spark by their names are not searched, and are listed in `skipped` for that reason.
     """
-    archives = folders.scan_archives(spark, input_folder, direct=direct)
-    return search_archives(archives, output, probes, settings, scanned_folder=input_folder, **options)
+    listing = list_files(spark, input_folder)
+    archives = folders.listed_archives(listing) if direct else folders.scan_archives(spark, input_folder)
+    overlooked = folders.overlooked_files(listing)
+    return search_archives(archives, output, probes, settings, overlooked=overlooked, **options)
 
 
 def search_archives(
@@ -164,34 +167,30 @@ def search_archives(
     decoder: Decoder | None = None,
     feature_store: str | None = None,
     strict: bool = False,
-    scanned_folder: str | None = None,
+    overlooked: DataFrame | None = None,
     results: Sequence[str] = RESULTS,
     file_format: str = "parquet",
 ) -> dict[str, DataFrame]:
     """Search each scene's newest archive, store `results` of `similar_tiles` and return those tables.
 
-    Unusable files, and those that the scan of a `scanned_folder` overlooked, are listed in the table
-    `skipped`, or stop the job if it is `strict`. With a `feature_store` folder, features are kept there: a
-    later or restarted search decodes only what is new, and covers every scene that the store has seen.
+    The tables replace those of an earlier run all at once. Unusable files, and the `overlooked` ones of a
+    folder, are listed in `skipped`, or stop the job if it is `strict`. With a `feature_store` folder,
+    features are kept there: a later or restarted search decodes only what is new, and covers every scene
+    that the store has seen.
     """
     spark = archives.sparkSession
     decode = functools.partial(
         scenes.scene_features, tile_size=tile_size, grid_side=settings.grid_side, decoder=decoder
     )
-
-    def decode_all() -> DataFrame:
-        if feature_store is None:
-            return store_signed(deliveries.current_versions(archives, decode), settings.signature)
+    if feature_store is None:
+        decoded = store_signed(deliveries.current_versions(archives, decode), settings.signature)
+    else:
         resolution = "" if settings.grid_side == GRID_SIDE else f"-side-{settings.grid_side}"
         table = scene_feature_table(spark, f"{feature_store}/tiles-{tile_size or 'grid'}{resolution}")
         ingest_scenes(archives, table, decode)
-        return store_signed(table.rows(), settings.signature)
-
-    def find_overlooked() -> DataFrame:
-        return deliveries.scene_ids(folders.overlooked_files(archives, scanned_folder))
+        decoded = store_signed(table.rows(), settings.signature)
 
-    decoded, *overlooked = side_by_side(spark, decode_all, *([find_overlooked] if scanned_folder else []))
-    checked = union_results(decoded, *overlooked)
+    checked = decoded if overlooked is None else union_results(decoded, deliveries.scene_ids(overlooked))
     if strict:
         deliveries.require_usable(checked)
     found = search_scenes(decoded, probes, settings)

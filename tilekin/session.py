@@ -10,8 +10,14 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tilekin.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PARTITION_BYTES = 256 * 2**20
+# Keeping track of wider shuffles costs more than letting their partitions spill.
+_MAX_PARTITIONS = 100_000
+
 # Settings that only take effect when a session is started.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,15 +53,20 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "tilekin") -> SparkSession:
-    """Start or join a session that is set up for these jobs and cleans up its checkpoints."""
-    return configure(SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate())
+def build_session(name: str = "tilekin", input_folder: str | None = None) -> SparkSession:
+    """Start or join a session that is set up for these jobs, and for the size of their `input_folder`."""
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS).getOrCreate()
+    return configure(spark, filesystem.total_bytes(spark, input_folder) if input_folder else 0)
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply `SETTINGS` to a session, leaving alone whatever its owner has set. No job does this itself."""
+def configure(spark: SparkSession, input_bytes: int = 0) -> SparkSession:
+    """Apply `SETTINGS` to a session, leaving alone whatever its owner has set. No job does this itself.
+
+    Shuffles get a partition for every 256 MB of `input_bytes`, which Spark merges again where it can.
+    """
     cores = spark.sparkContext.defaultParallelism
-    partitions = cores if _is_local(spark) else max(3 * cores, 200)
+    for_input = min(input_bytes // _PARTITION_BYTES, _MAX_PARTITIONS)
+    partitions = max(for_input, cores if _is_local(spark) else max(3 * cores, 200))
     return _with_defaults(spark, {**SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
 
 

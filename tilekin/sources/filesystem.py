@@ -1,9 +1,12 @@
 """The few file operations that jobs need, on whatever file system Spark is set up to reach."""
 
-import itertools
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from urllib.parse import quote
 
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import SparkSession
 
@@ -22,26 +25,48 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
-def leaves(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of all files and empty folders below a folder, whatever their names.
+def children(spark: SparkSession, folder: str) -> Iterator[tuple[str, int | None, int]]:
+    """One at a time, the name, size (None for a folder) and time in milliseconds of what is in a folder."""
+    filesystem, location = _locate(spark, folder)
+    statuses = filesystem.listStatusIterator(location)
+    while statuses.hasNext():
+        status = statuses.next()
+        yield status.getPath().getName(), *_size_and_time(status)
+
+
+def matches(spark: SparkSession, pattern: str) -> list[tuple[str, str, int | None, int]]:
+    """The path, full URI, size and time of each file or folder that a path or glob pattern names."""
+    filesystem, location = _locate(spark, pattern)
+    found = ((status.getPath(), _size_and_time(status)) for status in filesystem.globStatus(location) or [])
+    return [(path.toString(), path.toUri().toASCIIString(), *facts) for path, facts in found]
+
+
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files in and below whatever a path or glob pattern names."""
+    filesystem, location = _locate(spark, pattern)
+    found = filesystem.globStatus(location) or []
+    return sum(filesystem.getContentSummary(status.getPath()).getLength() for status in found)
+
 
-    Each level is fetched from the JVM as one string, because a call for every file would take too long.
-    """
-    hadoop, scala, paths = spark._jvm.org.apache.hadoop, spark._jvm.scala, []
-    for depth in itertools.count(1):
-        filesystem, pattern = _locate(spark, folder + "/*" * depth)
-        level = hadoop.fs.FileUtil.stat2Paths(filesystem.globStatus(pattern))
-        if not level:
-            return sorted(set(paths).difference(path.rpartition("/")[0] for path in paths))
-        listed = scala.jdk.javaapi.CollectionConverters.asJava(scala.Predef.genericWrapArray(level))
-        paths += hadoop.util.StringUtils.join("\0", listed).split("\0")
+def glob_as_regex(spark: SparkSession, pattern: str) -> str:
+    """A regular expression for the whole names that Spark's file sources would match with a glob pattern."""
+    return rf"(?s)\A{spark._jvm.org.apache.hadoop.fs.GlobPattern.compile(pattern).pattern()}\z"
 
 
-def file_facts(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """A file's size and its modification time in milliseconds; None for a folder."""
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all, under a path that is not in use yet."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, draft)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     filesystem, location = _locate(spark, path)
-    status = filesystem.getFileStatus(location)
-    return (status.getLen(), status.getModificationTime()) if status.isFile() else None
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
@@ -65,6 +90,19 @@ def task_storage(hadoop_uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", hadoop_uri), safe="%/:@"))
 
 
+def is_open_to_tasks(hadoop_uri: str) -> bool:
+    """Whether `task_storage` can reach something that Hadoop has found."""
+    try:
+        storage, path = task_storage(hadoop_uri)
+        return storage.get_file_info(path).type != pafs.FileType.NotFound
+    except (pa.ArrowException, OSError):
+        return False
+
+
+def _size_and_time(status) -> tuple[int | None, int]:
+    return status.getLen() if status.isFile() else None, status.getModificationTime()
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

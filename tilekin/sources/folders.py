@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tilekin.session import materialize, scan_wide
 from tilekin.sources import filesystem
+from tilekin.sources.listing import list_files
 from tilekin.sources.tables import ROW_ADDRESS
 
 # Spark passes over names that start with `.` or `_` or end in `._COPYING_`, Hadoop rejects colons,
@@ -18,51 +19,49 @@ from tilekin.sources.tables import ROW_ADDRESS
 _PORTABLE_NAME = r"(?!.*\._COPYING_$)[A-Za-z0-9][A-Za-z0-9 ._()+,=@-]{0,239}"
 _ENCODED_FOLDER = "encoded-names"
 _ENCODED_SEGMENT = 200
+_TASK_BYTES = 256 * 2**20
 
 
 def scan_archives(spark: SparkSession, folder: str, pattern: str = "*", direct: bool = False) -> DataFrame:
     """The files in and below `folder` whose names match `pattern`, shaped like `scene_archives`.
 
     As always in Spark, files that are empty or whose names start with `.` or `_` are not seen;
-    `overlooked_files` lists them.
-
-    With `direct`, rows hold a `file_uri` in place of `file_bytes`, and the task that decodes a file
-    reads it itself. That spares the JVM several copies of each archive, but PyArrow has to be able to
-    reach the file system.
+    `overlooked_files` lists them. With `direct`, the result is that of `listed_archives`.
     """
+    if direct:
+        return listed_archives(list_files(spark, folder), pattern)
 
     def read(session: SparkSession) -> DataFrame:
         files = session.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        content = "_metadata.file_path AS file_uri" if direct else "content AS file_bytes"
-        return files.load(folder).select(
-            _delivered_path(F.col("path")).alias("file_path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length").alias("file_size"),
-            F.expr(content),
-            F.col("path").alias(ROW_ADDRESS),
-        )
+        names = {"modificationTime": "modified_at", "length": "file_size", "content": "file_bytes"}
+        return _as_archives(files.load(folder).withColumnsRenamed(names), "file_bytes")
 
     return scan_wide(spark, read)
 
 
-def overlooked_files(scanned: DataFrame, folder: str) -> DataFrame:
-    """`file_path`, `modified_at` and `status` of the files of `folder` that `scan_archives` did not see.
+def listed_archives(listing: DataFrame, pattern: str = "*") -> DataFrame:
+    """`scan_archives` from a listing, with a `file_uri` in place of `file_bytes`, dealt out by size.
+
+    The task that decodes a file reads it itself. That spares the JVM several copies of each archive, and
+    the driver its list of all files, but PyArrow has to be able to reach the file system.
+    """
+    spark = listing.sparkSession
+    matches = F.substring_index("path", "/", -1).rlike(filesystem.glob_as_regex(spark, pattern))
+    files = listing.where("NOT hidden AND file_size > 0").where(matches)
+    total_bytes = files.agg(F.sum("file_size")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
+    turn = F.pmod(F.hash(F.spark_partition_id()) + F.monotonically_increasing_id(), F.lit(tasks)).cast("int")
+    dealt = files.sortWithinPartitions(F.desc("file_size"), "path").withColumn("task", turn)
+    return materialize(_as_archives(dealt.repartitionById(tasks, "task"), "file_uri"))
+
+
+def overlooked_files(listing: DataFrame) -> DataFrame:
+    """`file_path`, `modified_at` and `status` of the listed files that `scan_archives` does not see.
 
     The status is `empty_file`, or `hidden_file` for one that Spark passes over for its or its folder's name.
     """
-    spark = scanned.sparkSession
-    listed = spark.createDataFrame(
-        pa.table({ROW_ADDRESS: pa.array(filesystem.leaves(spark, folder), "string")})
-    )
-    unseen = listed.join(scanned.select(ROW_ADDRESS), ROW_ADDRESS, "anti").toArrow()[0].to_pylist()
-    facts = {path: filesystem.file_facts(spark, path) for path in unseen}
-    fields = pa.struct(
-        {"file_path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("ms", "UTC")}
-    )
-    files = pa.array([(path, *found) for path, found in facts.items() if found], fields)
-    return spark.createDataFrame(pa.Table.from_struct_array(files)).selectExpr(
-        "file_path", "modified_at", "if(size = 0, 'empty_file', 'hidden_file') AS status"
-    )
+    status = "if(file_size = 0, 'empty_file', 'hidden_file') AS status"
+    return listing.where("hidden OR file_size = 0").selectExpr("path AS file_path", "modified_at", status)
 
 
 def read_file(uri: str) -> bytes:
@@ -99,6 +98,11 @@ def write_archives(archives: DataFrame, folder: str) -> DataFrame:
     return materialize(archives.mapInArrow(write, archives.drop("file_bytes").schema))
 
 
+def _as_archives(files: DataFrame, content: str) -> DataFrame:
+    path, address = _delivered_path(F.col("path")).alias("file_path"), F.col("path").alias(ROW_ADDRESS)
+    return files.select(path, "modified_at", "file_size", content, address)
+
+
 def _stored_name(name: str) -> str:
     if re.fullmatch(_PORTABLE_NAME, name) and name != _ENCODED_FOLDER:
         return name

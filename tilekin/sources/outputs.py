@@ -1,12 +1,18 @@
 """Output tables that are replaced by publishing a new version, never by deleting the old one.
 
-A table is a folder of Parquet folders named `version=<n>`. A version counts once Spark has put its
-`_SUCCESS` marker there, so readers never see half-written output and a job that dies leaves the
-earlier version in force. A table has one writer at a time. Expiring old versions is left to the
-storage system's retention rules.
+A table is a folder of Parquet folders named `version=<n>`. A version that is published alone counts once
+Spark has put its `_SUCCESS` marker there. Tables that belong together get no markers: they all count from
+the moment at which one record that names them appears in `_commits`, beside them. So readers never see
+half-written output or a mix of two runs, and a job that dies leaves the earlier versions in force.
+
+An output folder has one writer at a time. Expiring old versions is left to the storage system's retention
+rules.
 """
 
+import json
+import posixpath
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +22,64 @@ from pyspark.sql.types import StructType
 from tilekin.session import new_folder, scan_wide, side_by_side
 from tilekin.sources import filesystem
 
+# The column that `shards.sharded` adds. A table that has it is stored in one subfolder for each value.
+SHARD = "key_shard"
+
+_COMMITS = "_commits"
+_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _IMAGE_COLUMNS = {"file_bytes", "member_bytes", "pixels"}
-_WIDE_COLUMNS = {*_IMAGE_COLUMNS, "features", "vectors", "cells", "z"}
+_WIDE_COLUMNS = {*_IMAGE_COLUMNS, "features", "vectors", "cells", "z", "summary", "tile_ids"}
+
+
+@dataclass
+class Snapshot:
+    """The tables of one commit, by their `schemas`, and the `facts` that were recorded with them."""
+
+    spark: SparkSession
+    output: str
+    version: int
+    file_format: str
+    schemas: dict[str, StructType]
+    facts: dict
+
+    def folder(self, name: str) -> str:
+        """Where a table's files are."""
+        return f"{self.output}/{name}/version={self.version}"
+
+    def table(self, name: str, subfolders: list[str] | None = None) -> DataFrame:
+        """A table, or some `subfolders` of it. Later commits do not affect it."""
+        layout = _layout_columns(self.schemas[name])
+        schema = StructType([field for field in self.schemas[name] if field.name not in layout])
+        folders = [self.folder(name)] if subfolders is None else subfolders
+        return _load(self.spark, folders, self.file_format, schema).drop(*layout)
+
+
+class Draft(Snapshot):
+    """A commit in the making. What it has written can be read through it, and by nobody else."""
+
+    def __init__(self, spark: SparkSession, output: str, file_format: str = "parquet") -> None:
+        # Numbers that runs have left unfinished are not used again.
+        tables = filesystem.child_names(spark, output)
+        taken = [number for name in tables for number in _numbers(spark, f"{output}/{name}", "version")]
+        super().__init__(spark, output, max(taken, default=0) + 1, file_format, {}, {})
+
+    def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write some of the tables side by side, and return them as read back."""
+
+        def write_one(name: str, rows: DataFrame) -> DataFrame:
+            writer = rows.write.options(**writer_options(rows) | {_MARKER_OPTION: "false"})
+            writer.save(self.folder(name), self.file_format, partitionBy=_layout_columns(rows.schema) or None)
+            return self.table(name)
+
+        self.schemas |= {name: rows.schema for name, rows in tables.items()}
+        return dict(zip(tables, side_by_side(self.spark, *(partial(write_one, *t) for t in tables.items()))))
+
+    def commit(self, **facts) -> Snapshot:
+        """Put all written tables in force at once, along with `facts` that JSON can hold."""
+        tables = {name: schema.jsonValue() for name, schema in self.schemas.items()}
+        record = json.dumps({"format": self.file_format, "tables": tables, "facts": facts})
+        filesystem.create_file(self.spark, f"{self.output}/{_COMMITS}/version={self.version}", record)
+        return Snapshot(self.spark, self.output, self.version, self.file_format, self.schemas, facts)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -30,29 +92,51 @@ def publish(rows: DataFrame, table: str, file_format: str = "parquet") -> DataFr
     spark = rows.sparkSession
     folder = f"{table}/version={max(_numbers(spark, table, 'version'), default=0) + 1}"
     rows.write.options(**writer_options(rows)).format(file_format).save(folder)
-    return _load(spark, folder, file_format, rows.schema)
+    return _load(spark, [folder], file_format, rows.schema)
 
 
 def write_results(
     tables: Mapping[str, DataFrame], output: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Publish each result as its own table under `output`, side by side; return the stored tables."""
-    writes = (partial(publish, rows, f"{output}/{name}", file_format) for name, rows in tables.items())
-    return dict(zip(tables, side_by_side(next(iter(tables.values())).sparkSession, *writes)))
+    """Store each result as its own table under `output`, all or none; return the stored tables."""
+    draft = Draft(next(iter(tables.values())).sparkSession, output, file_format)
+    stored = draft.write(tables)
+    draft.commit()
+    return stored
+
+
+def last_commit(spark: SparkSession, output: str) -> Snapshot | None:
+    """The tables that were last committed together under `output`, if any were."""
+    numbers = _numbers(spark, f"{output}/{_COMMITS}", "version")
+    return read_commit(spark, output, numbers[-1]) if numbers else None
+
+
+def read_commit(spark: SparkSession, output: str, version: int) -> Snapshot:
+    """The tables of one commit, also after later ones have replaced them."""
+    record = json.loads(filesystem.read_text(spark, f"{output}/{_COMMITS}/version={version}"))
+    schemas = {name: StructType.fromJson(schema) for name, schema in record["tables"].items()}
+    return Snapshot(spark, output, version, record["format"], schemas, record["facts"])
 
 
 def versions(spark: SparkSession, table: str) -> list[str]:
     """The folders of a table's finished versions, oldest first."""
-    folders = (f"{table}/version={number}" for number in _numbers(spark, table, "version"))
-    return [folder for folder in folders if filesystem.exists(spark, f"{folder}/_SUCCESS")]
+    output, name = posixpath.split(table.rstrip("/"))
+
+    def is_finished(number: int) -> bool:
+        if filesystem.exists(spark, f"{table}/version={number}/_SUCCESS"):
+            return True
+        recorded = filesystem.exists(spark, f"{output or '.'}/{_COMMITS}/version={number}")
+        return recorded and name in read_commit(spark, output or ".", number).schemas
+
+    return [f"{table}/version={number}" for number in filter(is_finished, _numbers(spark, table, "version"))]
 
 
 def read_output(spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
-    """The newest finished version of a table."""
+    """The newest finished version of a table. To read several from one run, use `last_commit`."""
     finished = versions(spark, table)
     if not finished:
         raise FileNotFoundError(f"{table} has no finished version")
-    return _load(spark, finished[-1], file_format, spark.read.load(finished[-1], file_format).schema)
+    return _load(spark, finished[-1:], file_format, spark.read.load(finished[-1], file_format).schema)
 
 
 def publish_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
@@ -73,7 +157,7 @@ def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 def writer_options(rows: DataFrame) -> dict[str, str]:
     """Options that mark finished output and keep Parquet from buffering many images at once."""
-    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    options = {_MARKER_OPTION: "true"}
     for column in _IMAGE_COLUMNS.intersection(rows.columns):
         options |= {
             "parquet.compression": "zstd",
@@ -86,9 +170,13 @@ def writer_options(rows: DataFrame) -> dict[str, str]:
     return options
 
 
-def _load(spark: SparkSession, folder: str, file_format: str, schema: StructType) -> DataFrame:
+def _layout_columns(schema: StructType) -> list[str]:
+    return [field.name for field in schema if field.name == SHARD and "shards" in field.metadata]
+
+
+def _load(spark: SparkSession, folders: list[str], file_format: str, schema: StructType) -> DataFrame:
     def read(session: SparkSession) -> DataFrame:
-        return session.read.load(folder, file_format, schema)
+        return session.read.load(folders, file_format, schema)
 
     return scan_wide(spark, read) if _WIDE_COLUMNS.intersection(schema.names) else read(spark)
 
