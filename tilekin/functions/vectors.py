@@ -66,6 +66,15 @@ def differing(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(count_differing(as_bit_planes(left), as_bit_planes(right)))
 
 
+@arrow.column_function("int")
+def squared_distance(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The sum of the squared differences between two packed vectors."""
+    changed = as_bit_planes(left) ^ as_bit_planes(right)
+    # A rise against a fall changes both planes and counts 4, any other difference changes one and counts 1.
+    opposed = np.bitwise_count(changed[:, 0] & changed[:, 1]).sum(axis=1, dtype=np.int32)
+    return pa.array(np.bitwise_count(changed).sum(axis=(1, 2), dtype=np.int32) + 2 * opposed)
+
+
 @arrow.column_function("struct<rises: int, falls: int>")
 def step_counts(vector: pa.Array) -> pa.Array:
     """How many features of a packed vector are 1, and how many are -1."""
