@@ -83,6 +83,17 @@ def grouped(pairs) -> dict:
     return groups
 
 
+def area(box) -> float:
+    west, east, south, north = box
+    return max(east - west, 0) * max(north - south, 0)
+
+
+def overlap(a, b) -> float:
+    common = area((max(a[0], b[0]), min(a[1], b[1]), max(a[2], b[2]), min(a[3], b[3])))
+    share = common / (area(a) + area(b) - common)
+    return share if share >= 1e-9 else 0.0
+
+
 def read_tiff(data: bytes):
     order = {b"II": "<", b"MM": ">"}[data[:2]]
 
@@ -144,6 +155,17 @@ class Delivery:
             return None
         return numbers if len(numbers) == 6 and np.isfinite(numbers).all() and b"_" not in content else None
 
+    @cached_property
+    def footprints(self) -> list[tuple]:
+        """West, east, south and north edge of each tile."""
+        bounds = []
+        for top, left, tile in self.tiles():
+            ys, xs = ((start - 0.5, start + size - 0.5) for start, size in zip((top, left), tile.shape))
+            a, d, b, e, c, f = self.world or [0] * 6
+            east, north = zip(*((a * x + b * y + c, d * x + e * y + f) for x in xs for y in ys))
+            bounds.append((min(east), max(east), min(north), max(north)) if self.world else (None,) * 4)
+        return bounds
+
     @cached_property
     def features(self) -> list:
         usable = self.tiles() if self.status == "ok" else []
@@ -327,6 +349,10 @@ class Tables:
         rows = map(dict.values, self.rows("lsh_configs"))
         return {c: (b, n) for c, b, n in rows if 1 <= (b or 0) <= 128 and (n is None or n > 0)}
 
+    @cached_property
+    def requested(self) -> list[str]:
+        return sorted({row["tile_id"] for row in self.rows("search_requests")}.intersection(self.entries))
+
     @cached_property
     def known_pairs(self) -> set:
         pairs = (tuple(row.values()) for row in self.rows("tile_pairs"))
@@ -337,9 +363,31 @@ class Tables:
         return len(found), *min(scored, default=(None, None))[::-1]
 
 
+class Survey(Tables):
+    """The flights over one map, read in place of the other archives."""
+
+    def rows(self, name: str) -> list[dict]:
+        return super().rows({"scene_archives": "survey_archives", "probe_tiles": "survey_probes"}[name])
+
+    @cached_property
+    def located(self) -> dict:
+        """The scene and the footprint of each tile that covers some ground."""
+        scenes = (scene for scene in self.current if scene.status == "ok" and scene.world)
+        return {f"{s.name}-{n}": (s, box) for s in scenes for n, box in enumerate(s.footprints) if area(box)}
+
+    def overlapping(self, tile: str) -> list[tuple]:
+        own, here = self.located[tile]
+        shares = ((t, s.time, overlap(here, there)) for t, (s, there) in self.located.items() if s is not own)
+        return [found for found in shares if found[2] > 0]
+
+
 class Expected(Tables):
     """One method per job that has a single right answer, returning its rows."""
 
+    @cached_property
+    def survey(self) -> Survey:
+        return Survey(self.data_dir)
+
     def archive_folder_scan(self):
         return [(s.name, len(s.content), md5_hex(s.content)) for s in self.current if s.content]
 
@@ -472,18 +520,27 @@ class Expected(Tables):
         return rows
 
     def tile_footprints(self):
-        rows = []
-        for scene in (scene for scene in self.current if scene.divides(5)):
-            for number, (top, left, tile) in enumerate(scene.tiles()):
-                ys, xs = ((start - 0.5, start + size - 0.5) for start, size in zip((top, left), tile.shape))
-                bounds = [None] * 4
-                if scene.world:
-                    a, d, b, e, c, f = scene.world
-                    east, north = zip(*((a * x + b * y + c, d * x + e * y + f) for x in xs for y in ys))
-                    bounds = min(east), max(east), min(north), max(north)
-                rows.append((f"{scene.name}-{number}", scene.name, *bounds))
+        scenes = (scene for scene in self.current if scene.divides(5))
+        return [(f"{s.name}-{n}", s.name, *bounds) for s in scenes for n, bounds in enumerate(s.footprints)]
+
+    def ground_changes(self):
+        rows, vectors = [], self.survey.archives.vectors
+        for tile, (scene, _) in self.survey.located.items():
+            others = self.survey.overlapping(tile)
+            earlier = [(scene.time - at, t, at, share) for t, at, share in others if at < scene.time]
+            best = min((found for found in earlier if found[3] > 0.5), default=None)
+            previous = (*best[1:], differing(vectors[tile], vectors[best[1]])) if best else [None] * 4
+            rows.append((tile, len(others), *previous))
         return rows
 
+    def probe_coverage(self):
+        holding = self.survey.archives
+        return [
+            (probe, tile, at, share, differing(holding.vectors[probe], holding.vectors[tile]))
+            for probe in self.survey.located.keys() & holding.probes
+            for tile, at, share in self.survey.overlapping(probe)
+        ]
+
     def best_matching_windows(self):
         def squared_distances(steps, probes):
             """Each stretch of each line against each line of each probe, added up window by window."""
@@ -598,6 +655,18 @@ class Expected(Tables):
             for page, tiles in enumerate(itertools.batched(members, 100))
         ]
 
+    def bucket_member_ranges(self):
+        lists = self.bucket_members()
+        return [(band, bucket, 0, count, members) for band, bucket, count, members in lists]
+
+    def probe_candidate_ranges(self):
+        return [(probe, 0, count, members) for probe, count, members in self.probe_candidate_sets()]
+
+    def stored_tile_fetch(self):
+        scene_of = {row["tile_id"]: row["scene_id"] for row in self.rows("raster_tiles")}
+        images = ((tile, pixels) for tile, pixels in self.images().items() if tile in self.listed)
+        return [(tile, scene_of[tile], *pixels.shape[:2], md5_hex(pixels)) for tile, pixels in images]
+
     def probe_buckets(self):
         signatures = self.catalog.signatures
 

@@ -34,6 +34,7 @@ COLUMNS = {
     "lsh_configs": dict(config_id=LONG, band_count=INT, bucket_count=INT),
     "embeddings": dict(vec_id=LONG, embedding=pa.list_(pa.float32()), label=INT),
 }
+COLUMNS |= {"survey_archives": COLUMNS["scene_archives"], "survey_probes": COLUMNS["probe_tiles"]}
 AWKWARD_NAMES = ["_hidden.zip", ".dot.zip", "a:b %41+[x]*.zip", "北区" * 60 + ".zip", "a b+c.ZIP", ""]
 
 
@@ -139,12 +140,15 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         *("chain-0", "chain-7", "field0-1", "water-0", "copy0-0", "near-1", "bad-0"),
         *("chain-0", None, "", "CHAIN-0"),
     ]
+    surveyed = ["first.zip-6", "first.zip-6", "tilted.zip-12", "unplaced.zip-6", "flat.zip-0", "", None]
     dense = (random.normal(size=(60, 64)) * np.arange(64) + 1000).tolist()
     dense += [None, [], [1.0] * 63, *([bad] + [1.0] * 63 for bad in (None, np.nan, np.inf))]
     settings = [(4, 135), (4, 135), (3, 7), (1, None), (16, None), (128, 1), (12, 5000), (5, None)]
     settings += [(0, 135), (None, 50), (4, 0), (129, 135), (4, -1)]
     return {
         "scene_archives": _deliveries(),
+        "survey_archives": _survey(),
+        "survey_probes": [(tile_id, None) for tile_id in surveyed],
         "raster_tiles": _packed_tiles(),
         "tile_pixels": _pixel_rows(random),
         "tile_vectors": catalog + catalog[::9] + catalog[:1] * 20,
@@ -163,6 +167,8 @@ def tiny_tables() -> dict[str, list[tuple]]:
     flat = archive(np.full((500, 500, 4), 9, np.uint8))
     return {
         "scene_archives": [("/in/flat.zip", day(200), len(flat), flat)],
+        "survey_archives": [("/in/flat.zip", day(200), len(flat), flat)],
+        "survey_probes": [("flat.zip-0", None)],
         "raster_tiles": [("t-0", "t", 0, 50, 50, 4, image(0, 50, 50).tobytes())],
         "tile_pixels": pixel_rows("p-0", image(0, 50, 50)),
         "tile_vectors": [(f"v-{n}", "v", v, day(1)) for n, v in enumerate([first, first, second])],
@@ -204,6 +210,42 @@ def _deliveries() -> list[tuple]:
     return rows + rows[:10]
 
 
+def _survey() -> list[tuple]:
+    """Flights over one sheet of 750 metres a side, and over its neighbours."""
+    ground, regrown = image(60, 250, 250), image(60, 250, 250)
+    regrown[60:80] = image(61, 20, 250)
+
+    def flight(pixels: np.ndarray, east: float = 0, north: float = 0, steps: tuple = (3, 0, 0, -3)) -> bytes:
+        world = "\n".join(map(str, (*steps, 1000.1 + east, -300.7 + north)))
+        return zipped({"scene.tif": tiff(pixels), "scene.tfw": world.encode()})
+
+    files = [
+        ("first.zip", 10, flight(ground)),
+        ("twin.zip", 10, flight(regrown)),
+        ("again.zip", 5, flight(ground, 9000)),
+        ("again.zip", 20, flight(regrown)),
+        ("beside.zip", 20, flight(image(62, 250, 250), 750)),
+        ("shifted.zip", 30, flight(np.roll(ground, 50, axis=1), -150)),
+        ("halfway.zip", 40, flight(regrown, 75, 75)),
+        ("tilted.zip", 50, flight(ground, steps=(2.99, 0.2, 0.2, -2.99))),
+        ("south-up.zip", 60, flight(ground[::-1], 0, -747, (3, 0, 0, 3))),
+        ("fine.zip", 70, flight(image(63, 500, 500), steps=(0.3, 0, 0, -0.3))),
+        ("overview.zip", 1, flight(image(64, 250, 250), -3000, 3000, (30, 0, 0, -30))),
+        ("millimetres.zip", 2, flight(ground, steps=(3000, 0, 0, -3000))),
+        ("degrees.zip", 3, flight(ground, steps=(2.7e-5, 0, 0, -2.7e-5))),
+        ("elsewhere.zip", 80, flight(ground, 4e6, -4e6)),
+        ("flat.zip", 90, flight(np.full((250, 250, 4), 9, np.uint8), 4, -3)),
+        *((f"off-{n}.zip", 100 + n // 2, flight(regrown, 3 * n - 5, 4 - 2 * n)) for n in range(4)),
+        ("unplaced.zip", 110, archive(ground)),
+        ("pointlike.zip", 110, flight(ground, steps=(0, 0, 0, -3))),
+        ("malformed.zip", 110, flight(ground, steps=(3, 0, 0))),
+        ("cut.zip", 110, flight(ground)[:-40]),
+        ("odd.zip", 110, flight(image(65, 255, 255))),
+    ]
+    rows = [(f"/survey/{name}", day(when), len(content), content) for name, when, content in files]
+    return rows + rows[:3]
+
+
 def _packed_tiles() -> list[tuple]:
     near = image(30, 50, 50)
     near[0, 0] ^= 0x80

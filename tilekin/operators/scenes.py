@@ -37,6 +37,7 @@ _IMAGE_COLUMNS = {"file_bytes", "member_bytes", "pixels", "pixels_md5", "channel
 _SHAPE_FIELDS = "height int, width int, channels int"
 _TILE_FIELDS = f"tile_no int, top_y int, left_x int, {_SHAPE_FIELDS}, pixels binary"
 _FEATURE_FIELDS = "vectors array<binary>, corners array<array<int>>"
+_PLACEMENT_FIELDS = "height int, width int, world array<double>"
 
 SceneWork = Callable[[pa.RecordBatch], Iterator[dict]]
 
@@ -155,16 +156,23 @@ def scene_features(
     """
 
     def reduce(row: pa.RecordBatch) -> Iterator[dict]:
-        tiles = _cut(_open_scene(row, decoder), size=tile_size, side_multiple=grid_side)
-        features = np.stack([image_features(tile, grid_side) for line in tiles for tile in line])
-        yield {
-            "vectors": [pack_matrix(features).to_pylist()],
-            "corners": [tiles[:, :, 0, 0].reshape(len(features), -1).tolist()],
-        }
+        yield _features(_cut(_open_scene(row, decoder), size=tile_size, side_multiple=grid_side), grid_side)
 
     return _map_scenes(rasters, reduce, _FEATURE_FIELDS, on_error)
 
 
+def located_features(
+    archives: DataFrame, grid_side: int = GRID_SIDE, decoder: Decoder | None = None
+) -> DataFrame:
+    """`scene_features` of the standard grid with what `footprint_edges` needs, from one decoding."""
+
+    def reduce(row: pa.RecordBatch) -> Iterator[dict]:
+        tiles, placement = _open_placed(row, decoder, grid_side)
+        yield _features(tiles, grid_side) | placement
+
+    return _map_scenes(archives, reduce, f"{_FEATURE_FIELDS}, {_PLACEMENT_FIELDS}", "keep")
+
+
 def features_at_resolutions(
     rasters: DataFrame, grid_sides: Sequence[int], decoder: Decoder | None = None
 ) -> DataFrame:
@@ -198,19 +206,21 @@ def scene_steps(rasters: DataFrame, decoder: Decoder | None = None, on_error: st
 
 
 def tile_footprints(archives: DataFrame, decoder: Decoder | None = None) -> DataFrame:
-    """The bounding box on the map of each tile of the standard grid, in its world file's units.
-
-    The box encloses the outer edges of the tile's pixels. It is null without a valid world file.
-    """
+    """The `footprint_edges` of each tile of the standard grid."""
 
     def locate(row: pa.RecordBatch) -> Iterator[dict]:
-        archive = _archive_bytes(row)
-        name, content = first_member(archive)
-        height, width = _cut(decode_image(content, decoder)).shape[2:4]
-        yield {"height": [height], "width": [width], "world": [world_file(archive, name)]}
+        yield _open_placed(row, decoder)[1]
 
-    located = _map_scenes(archives, locate, "height int, width int, world array<double>", "skip")
+    located = _map_scenes(archives, locate, _PLACEMENT_FIELDS, "skip")
     tiles = located.withColumn("tile_no", F.explode(F.sequence(F.lit(0), F.lit(TILES_PER_SIDE**2 - 1))))
+    return tiles.select(tile_name(), "scene_id", *footprint_edges())
+
+
+def footprint_edges() -> list[Column]:
+    """The bounding box on the map of tile `tile_no` of a located scene, in its world file's units.
+
+    The box encloses the outer edges of the tile's pixels. It is null without a valid world file.
+    """
     xs = [f"((tile_no % {TILES_PER_SIDE} + {edge}) * width - 0.5D)" for edge in (0, 1)]
     ys = [f"((tile_no div {TILES_PER_SIDE} + {edge}) * height - 0.5D)" for edge in (0, 1)]
     bounds = []
@@ -219,7 +229,7 @@ def tile_footprints(archives: DataFrame, decoder: Decoder | None = None) -> Data
             f"world[{at}] * {x} + world[{at + 2}] * {y} + world[{at + 4}]" for x in xs for y in ys
         )
         bounds += [f"least({corners}) AS min_{axis}", f"greatest({corners}) AS max_{axis}"]
-    return tiles.select(tile_name(), "scene_id", *map(F.expr, bounds))
+    return list(map(F.expr, bounds))
 
 
 def feature_tiles(scenes: DataFrame) -> DataFrame:
@@ -244,6 +254,23 @@ def _open_scene(row: pa.RecordBatch, decoder: Decoder | None) -> np.ndarray:
     return decode_image(first_member(_archive_bytes(row))[1], decoder)
 
 
+def _open_placed(row: pa.RecordBatch, decoder: Decoder | None, side: int = 1) -> tuple[np.ndarray, dict]:
+    """An archive's standard grid of tiles, and their size and world file as columns."""
+    archive = _archive_bytes(row)
+    name, content = first_member(archive)
+    tiles = _cut(decode_image(content, decoder), side_multiple=side)
+    height, width = tiles.shape[2:4]
+    return tiles, {"height": [height], "width": [width], "world": [world_file(archive, name)]}
+
+
+def _features(tiles: np.ndarray, grid_side: int) -> dict:
+    features = np.stack([image_features(tile, grid_side) for line in tiles for tile in line])
+    return {
+        "vectors": [pack_matrix(features).to_pylist()],
+        "corners": [tiles[:, :, 0, 0].reshape(len(features), -1).tolist()],
+    }
+
+
 def _parts(content: np.ndarray, part_bytes: int | None) -> Iterator[tuple[int, bytes]]:
     size = part_bytes or max(len(content), 1)
     starts = range(0, max(len(content), 1), size)

@@ -27,10 +27,11 @@ SCHEMAS = {
     "lsh_configs": "config_id bigint, band_count int, bucket_count int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
+SCHEMAS |= {"survey_archives": SCHEMAS["scene_archives"], "survey_probes": SCHEMAS["probe_tiles"]}
 
 # Says where a row is stored, which lets jobs choose among copies without moving their images.
 ROW_ADDRESS = "row_address"
-_IMAGE_TABLES = ("scene_archives", "raster_tiles")
+_IMAGE_TABLES = ("scene_archives", "survey_archives", "raster_tiles")
 _WIDE_TABLES = (*_IMAGE_TABLES, "tile_vectors", "vector_updates")
 
 
