@@ -11,11 +11,13 @@ from tests.brute_force import (
     WIDTH,
     Expected,
     Space,
+    differing,
     digest,
     features_of,
     grouped,
     intensities,
     matches,
+    overlap,
     shared,
     signature,
 )
@@ -88,6 +90,48 @@ def assert_equal_for_equal_vectors(values: dict, vectors: dict) -> None:
         assert all(value == found[0] for value in found)
 
 
+def assert_look_alikes(rows: list[tuple], vectors: dict, probes, ranges: list[range]) -> None:
+    """Rows are true pairs, with all equal vectors and nine tenths of each range of differences."""
+    gaps = ((a, b, differing(vectors[a], vectors[b])) for a in probes for b in vectors if a != b)
+    wanted = {pair for pair in gaps if pair[2] <= ranges[-1][-1]}
+    assert len(rows) == len(set(rows)) and set(rows) <= wanted
+    missed = [pair[2] for pair in wanted.difference(rows)]
+    assert 0 not in missed
+    for span in ranges:
+        assert sum(gap in span for gap in missed) <= math.ceil(sum(pair[2] in span for pair in wanted) / 10)
+
+
+def assert_nearly_nearest(rows: list[tuple], vectors: dict, probes) -> None:
+    """Each probe has 20 ranked tiles at their true distances, nine tenths of them among its nearest."""
+    lists, size = grouped((row[0], row[1:]) for row in rows), min(20, len(vectors) - 1)
+    matrix, hits = np.array(list(vectors.values()), np.int8), {True: [], False: []}
+    assert len(rows) == size * len(probes)
+    for probe in probes if size else []:
+        gaps = dict(zip(vectors, np.square(matrix - vectors[probe].astype(np.int8)).sum(axis=1).tolist()))
+        del gaps[probe]
+        chosen = sorted({(gaps[tile], tile) for _, tile, _ in lists[probe]})
+        assert sorted(lists[probe]) == [(rank, tile, gap) for rank, (gap, tile) in enumerate(chosen, 1)]
+        farthest = sorted(gaps.values())[size - 1]
+        hits[bool(vectors[probe].any())] += [gap <= farthest for gap, _ in chosen]
+    assert all(np.mean(found or [True]) >= 0.9 for found in hits.values())
+
+
+def assert_refreshed(rows: list[tuple], old: dict, vectors: dict, untouched: list[str]) -> None:
+    """Rows hold the embeddings of `vectors`, turned as close as can be to the `old` ones of `untouched`."""
+    fresh, aligned = Space(vectors), {row[0]: row[1] for row in rows}
+    assert sorted(row[0] for row in rows) == sorted(vectors)
+    assert_equal_for_equal_vectors(aligned, vectors)
+    if rows:
+        matrix = np.array([aligned[tile] for tile in fresh.ids])
+        assert np.allclose(matrix @ matrix.T, fresh.matrix @ fresh.matrix.T, atol=1e-9)
+    for tile, embedding, length, movement in rows:
+        moved = np.linalg.norm(np.subtract(embedding, old[tile])) if tile in old else None
+        assert same_value(length, np.linalg.norm(embedding)) and same_value(movement, moved)
+    if untouched:
+        now, unturned, before = (np.array([e[t] for t in untouched]) for e in (aligned, fresh.embedding, old))
+        assert (now * before).sum() == pytest.approx(np.linalg.norm(unturned.T @ before, "nuc"), abs=1e-9)
+
+
 class Properties:
     """One method per job whose answer leaves signs, ties or an error margin open."""
 
@@ -101,6 +145,33 @@ class Properties:
     def similar_tiles_search(self, rows):
         assert_ranking(rows, self.data.archives.distances())
 
+    def located_look_alikes(self, rows):
+        assert_ranking([row[:4] for row in rows], self.data.survey.archives.distances())
+        boxes = {tile: box for tile, (_, box) in self.data.survey.located.items()}
+        centres = {tile: ((box[0] + box[1]) / 2, (box[2] + box[3]) / 2) for tile, box in boxes.items()}
+        for a, b, _, _, *place in rows:
+            wanted = [*centres.get(b, (None, None)), None, None, None]
+            if a in boxes and b in boxes:
+                share = overlap(boxes[a], boxes[b])
+                wanted[2:] = math.dist(centres[a], centres[b]), share, share > 0.5
+            assert all(map(same_value, place, wanted)), (a, b)
+
+    def tolerant_tile_search(self, rows):
+        textured = {tile: vector for tile, vector in self.data.catalog.vectors.items() if vector.any()}
+        probes = textured.keys() & self.data.requested
+        assert_look_alikes(rows, textured, probes, [range(1, 61), range(61, 181), range(181, 246)])
+
+    def indexed_nearest_tiles(self, rows):
+        assert_nearly_nearest(rows, self.data.catalog.vectors, self.data.requested)
+
+    def refreshed_embeddings(self, rows):
+        vectors = {tile: np.array(row["features"]) for tile, row in self.data.merged.items()}
+        untouched = [tile for tile, row in self.data.merged.items() if "update_id" not in row]
+        # The old components' signs are open, but an aligned component never points against its old one.
+        agreement = sum(row[1] * self.space.embedding[row[0]] for row in rows if row[0] in untouched)
+        old = {tile: np.where(agreement < 0, -point, point) for tile, point in self.space.embedding.items()}
+        assert_refreshed(rows, old, vectors, untouched)
+
     def ranked_neighbours(self, rows):
         assert_ranking(rows, self.data.catalog.distances())
 

@@ -74,10 +74,20 @@ class KeyedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Store the first rows, or rows that came from `newer`."""
+        for name, addition in self.as_addition(rows).items():
+            outputs.publish(addition, f"{self.path}/{name}")
+        self.compact_if_due()
+
+    def as_addition(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """What `append` would store, by name, for a `Draft` in this folder to commit with other tables."""
+        bases = outputs.versions(self.spark, f"{self.path}/base")
+        name = self._changes(bases).rpartition("/")[2] if bases else "base"
+        return {name: rows.select(self._read([]).columns)}
+
+    def compact_if_due(self) -> None:
+        """Fold the changes into a new base once there are `compact_after` of them."""
         bases = outputs.versions(self.spark, f"{self.path}/base")
-        target = self._changes(bases) if bases else f"{self.path}/base"
-        outputs.publish(rows.select(self._read([]).columns), target)
-        if bases and len(outputs.versions(self.spark, target)) >= self.compact_after:
+        if len(outputs.versions(self.spark, self._changes(bases))) >= self.compact_after:
             outputs.publish(self.rows(), f"{self.path}/base")
 
     def merge(self, changes: DataFrame, *recall: str) -> DataFrame:

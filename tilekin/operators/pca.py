@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilekin.functions import products
@@ -49,16 +49,23 @@ def fit_pca(vectors: DataFrame, column: str = "vector", k: int = COMPONENTS) ->
 
     # Real numbers are measured from one of the rows, so large means do not swamp the variation.
     values = F.col(column) if packed else F.zip_with(column, F.lit(np.array(origin)), lambda a, b: a - b)
-    rows = vectors.select(
-        F.lit(0).alias("whole"),
-        F.lit(count).alias("group_rows"),
-        F.xxhash64(*vectors.columns).alias("draw"),
-        values.alias("vector"),
-    )
-    basis = Basis.from_row(fit_groups(rows, "whole", k, GroupSizes(1, count, count)).toArrow())
+    basis = solve_products(_products_of_all(vectors, values, count), k)
     return basis if packed else replace(basis, means=basis.means + origin)
 
 
+def product_sums(vectors: DataFrame) -> DataFrame:
+    """The exact sums of products of a stored table of packed vectors, as a `summary` for each `panel`."""
+    if count := vectors.count():
+        return _products_of_all(vectors, F.col("vector"), count)
+    return vectors.limit(0).selectExpr("0 AS panel", "vector AS summary")
+
+
+def solve_products(sums: DataFrame, k: int = COMPONENTS) -> Basis:
+    """The basis of the vectors that `product_sums` describe."""
+    fitted = _solve_groups(sums.withColumn("whole", F.lit(0)), "whole", k).toArrow()
+    return Basis.from_row(fitted) if fitted.num_rows else Basis.empty(k)
+
+
 def pca_embed(
     vectors: DataFrame, column: str = "vector", k: int = COMPONENTS, scale: str = "unit"
 ) -> DataFrame:
@@ -79,6 +86,20 @@ def residuals(vectors: DataFrame, basis: Basis) -> DataFrame:
 
 def fit_groups(rows: DataFrame, by: str, k: int, sizes: GroupSizes) -> DataFrame:
     """One `Basis` row per group of `rows`, which have `group_rows`, a hashed `draw` and `vector`."""
+    return _solve_groups(_group_products(rows, by, sizes), by, k)
+
+
+def _products_of_all(vectors: DataFrame, values: Column, count: int) -> DataFrame:
+    rows = vectors.select(
+        F.lit(0).alias("whole"),
+        F.lit(count).alias("group_rows"),
+        F.xxhash64(*vectors.columns).alias("draw"),
+        values.alias("vector"),
+    )
+    return _group_products(rows, "whole", GroupSizes(1, count, count)).select("panel", "summary")
+
+
+def _group_products(rows: DataFrame, by: str, sizes: GroupSizes) -> DataFrame:
     shard_rows, shares = _divide_work(rows, sizes)
     all_shards = math.ceil(sizes.total / shard_rows) + sizes.groups - 1
 
@@ -92,11 +113,6 @@ def fit_groups(rows: DataFrame, by: str, k: int, sizes: GroupSizes) -> DataFrame
             .append_column("summary", pa.array(map(summaries.encode, panels.values()), pa.binary()))
         )
 
-    def solve(group: pa.Table) -> pa.Table:
-        order = np.argsort(group["panel"].to_numpy())
-        covariance = products.Covariance([summaries.decode(group["summary"][i].as_py()) for i in order])
-        return _leading_components(covariance, k).to_row().add_column(0, by, group[by][:1])
-
     # Shards are few and heavy, so they are dealt to tasks in turn; hashing would double some up.
     turn = F.pmod(F.hash(by).cast("bigint") + F.col("shard"), F.lit(all_shards))
     dealt = (
@@ -109,8 +125,18 @@ def fit_groups(rows: DataFrame, by: str, k: int, sizes: GroupSizes) -> DataFrame
     partials = dealt.groupBy("task", by, "shard").applyInArrow(
         multiply, f"{key}, shard int, panel int, summary binary"
     )
-    totals = summaries.merge(partials, [by, "panel"], math.ceil(sizes.largest / shard_rows))
-    return totals.groupBy(by).applyInArrow(solve, f"{key}, {BASIS_FIELDS}")
+    return summaries.merge(partials, [by, "panel"], math.ceil(sizes.largest / shard_rows))
+
+
+def _solve_groups(totals: DataFrame, by: str, k: int) -> DataFrame:
+    def solve(group: pa.Table) -> pa.Table:
+        order = np.argsort(group["panel"].to_numpy())
+        panels = [summaries.decode(group["summary"][i].as_py()) for i in order]
+        # The last sum is the number of rows, which is 0 once all have been subtracted again.
+        basis = _leading_components(products.Covariance(panels), k) if panels[-1][-1, -1] else Basis.empty(k)
+        return basis.to_row().add_column(0, by, group[by][:1])
+
+    return totals.groupBy(by).applyInArrow(solve, f"{totals.select(by).schema.toDDL()}, {BASIS_FIELDS}")
 
 
 def _divide_work(rows: DataFrame, sizes: GroupSizes) -> tuple[int, int]:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilekin.functions import hashing, vectors
-from tilekin.operators import catalog, incremental, scenes, stats
+from tilekin.operators import catalog, incremental, model_refresh, scenes, stats
 from tilekin.operators.skew import broadcast_if_small, narrow_to
 from tilekin.plans import inputs
 from tilekin.session import materialize
-from tilekin.sources.outputs import output_folder, publish, read_output, versions
+from tilekin.sources.outputs import last_commit, output_folder, publish, read_output, versions
 from tilekin.sources.tables import read_table
 
 MID_2025 = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -128,3 +128,19 @@ def feature_stats_refresh(spark: SparkSession, data_dir: str, output: str | None
         named = stats.tally_stats(tallies).selectExpr("pos", f"mean AS {side}_mean", f"std AS {side}_std")
         figures = figures.join(named, "pos", "left")
     return figures
+
+
+def refreshed_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the stored model up to date from the change feed, with coordinates comparable to the old ones.
+
+    The catalogue is fitted only if `output` holds no model yet; after that only changed tiles are
+    multiplied. Distances equal those of a fit from scratch. Returns `tile_id`, the aligned `embedding`, its
+    `norm`, and its `movement` from the tile's old embedding, null for a new tile. A run that finds nothing
+    new returns the rows of the last refresh.
+    """
+    folder = f"{output_folder(spark, output)}/embedding_model"
+    stored = last_commit(spark, folder) or model_refresh.start_model(
+        inputs.stored_catalog(spark, data_dir, "scene_id", "vector"), folder
+    )
+    changes = catalog.valid_changes(read_table(spark, data_dir, "vector_updates"), "scene_id", "vector")
+    return model_refresh.refresh_model(stored, changes).table("embeddings")
