@@ -11,7 +11,9 @@ from tilekin.plans import (
     comparisons,
     duplicates,
     embeddings,
+    ground,
     index,
+    lookups,
     maintenance,
     neighbours,
     pixels,
@@ -30,7 +32,9 @@ _MODULES = (
     pixels,
     catalog,
     comparisons,
+    ground,
     index,
+    lookups,
     tuning,
     embeddings,
     neighbours,
