@@ -52,6 +52,15 @@ def test_overfull_filters_shuffle_few_images_and_decode_only_winners(cramped_spa
     assert 0 < joined <= 2.5 * superseded and joined + passed_on >= 4000
 
 
+def test_dropping_many_keys_shuffles_only_the_rows_that_may_have_one(cramped_spark, monkeypatch):
+    sifted, sift = {}, versions._sift
+    monkeypatch.setattr(versions, "_sift", lambda *a, caught: sifted.setdefault(caught, sift(*a, caught)))
+    rows = cramped_spark.range(5000).selectExpr("nullif(id, 7) AS id", "'mine' AS _word")
+    kept = versions.without_keys(rows, rows.id, cramped_spark.range(0, 5000, 10))
+    assert kept.columns == rows.columns and kept.count() == 4500 and kept.where("id % 10 = 0").isEmpty()
+    assert 500 <= sifted[True].count() < 510
+
+
 def test_a_short_list_of_probes_reaches_the_scan(spark, awkward_dir, plan_of):
     assert re.search(r"PushedFilters: .*In\(tile_id", plan_of(probe_corner_pixels(spark, awkward_dir)))
 

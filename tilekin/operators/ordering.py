@@ -24,10 +24,13 @@ def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
 
 def number_and_count(rows: DataFrame, order: str, name: str) -> tuple[DataFrame, int]:
     """`number_rows`, and how many rows there are."""
+    return number_in_place(in_order(rows, order), name)
+
+
+def number_in_place(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """`number_and_count` for rows that already lie in order. They are stored, but not shuffled."""
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    laid_out = materialize(
-        in_order(rows, order).withColumns({"_piece": F.spark_partition_id(), "_place": place})
-    )
+    laid_out = materialize(rows.withColumns({"_piece": F.spark_partition_id(), "_place": place}))
     sizes = dict(laid_out.groupBy("_piece").count().collect())
     earlier = (sizes.get(piece, 0) for piece in range(max(sizes, default=0)))
     starts = F.expr(f"array({', '.join(f'{n}L' for n in itertools.accumulate(earlier, initial=1))})")

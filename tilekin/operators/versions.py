@@ -64,6 +64,20 @@ def at_addresses(images: DataFrame, wanted: DataFrame) -> DataFrame:
     return certain.unionByName(doubtful.join(mistaken, ROW_ADDRESS, "semi"))
 
 
+def without_keys(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The rows whose `key` is not in the single column of a stored table, with their columns untouched.
+
+    If the unwanted keys are too many to broadcast, only the rows that their bit filter catches are shuffled.
+    """
+    keyed = rows.select(key.alias(ROW_ADDRESS), F.struct("*").alias("row"))
+    unwanted = unwanted.toDF(ROW_ADDRESS)
+    if fits_broadcast(unwanted):
+        return keyed.join(F.broadcast(unwanted), ROW_ADDRESS, "anti").select("row.*")
+    sieve = _BitFilter.of(unwanted, seed=0)
+    cleared = _sift(keyed, sieve, caught=True).join(unwanted, ROW_ADDRESS, "anti")
+    return _sift(keyed, sieve, caught=False).unionByName(cleared).select("row.*")
+
+
 class _BitFilter(NamedTuple):
     """The words that have a bit set for some address. There are `_FILTER_WORDS` at most."""
 
