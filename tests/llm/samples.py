@@ -12,7 +12,7 @@ CLASHING_NAMES = """
     keep_id kept component hub cell load digest band keys window values slots strength score features
     unwanted _unwanted replacements rewritten entity size tokens group shard slot weight length part
     bucket content payload secrets surrogates tokenizer n_tokens found runs collapsed point measured
-    kind cells members number links n_links component_id root
+    kind cells members number links n_links component_id root key_shard row_address _word _bits
 """.split()
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklprstvz" for vowel in "aeiouäé"]

@@ -1,5 +1,6 @@
 """Finding benchmark items. The questions are made up for the tests."""
 
+import random
 import re
 
 import pytest
@@ -12,6 +13,7 @@ from tests.llm.samples import (
     in_order,
     prose,
     with_clashing_columns,
+    words,
 )
 from tilekin.llm import decontamination, jobs
 from tilekin.llm.corpus import read_corpus
@@ -35,6 +37,10 @@ ITEMS = [
     (6, None),
     (7, ""),
     (2, prose(40, 2)),
+    (8, "What is 12 + 7 * 3 - 45 / 9?"),
+    (9, "小明有12个苹果，给了小红5个，还剩几个？"),
+    (10, "Tom runs 5 km in 20 minutes and Ann runs 8 km in 30 minutes. Who is faster?"),
+    (11, "Sort: 31, 4, 15, 9, 26, 5, 35, 8, 97, 93"),
 ]
 PASSAGES = {
     "verbatim": (question(), [1], False),
@@ -49,7 +55,18 @@ PASSAGES = {
     "one word changed": (prose(40, 2).replace(prose(40, 2).split()[20], "other"), [2], False),
     "two versions": (f"{question('Ann', 'Ben')} {question('Cy', 'Di')} {prose(40, 2)}", [1, 2], True),
     "short item": ("Which river flows through old towns?", [3], False),
-    "too short an item": ("yes or no", [], False),
+    "a phrase in passing": ("yes or no", [], False),
+    "a phrase on its own": ("Yes or no?", [4], False),
+    "longer names": (question("Mary Ann", "Juan Carlos"), [1], True),
+    "attached units": (question(n="30", m="4").replace(" kg", "kg"), [1], True),
+    "arithmetic": (ITEMS[8][1], [8], False),
+    "arithmetic, new numbers": ("What is 1.5+20*3-4/90?", [8], True),
+    "other arithmetic": ("What is 12 - 7 / 3 + 45 * 9?", [], False),
+    "unspaced script": (ITEMS[9][1], [9], False),
+    "unspaced script, new numbers": ("小明有三十个苹果，给了小红7个，还剩几个？", [9], True),
+    "mostly slots": ("Sam runs 3 miles in 25 min and Eve runs 7 miles in 45 min. Who is faster?", [10], True),
+    "nothing but numbers": (ITEMS[11][1], [11], False),
+    "nothing but other numbers": ("Sort: 1, 2, 3, 4, 5, 6, 7, 8, 9, 10", [], False),
     "a list of names": (ITEMS[4][1], [5], False),
     "another list of names": ("North South East West Spring Summer Autumn Winter Monday Friday", [], False),
 }
@@ -93,6 +110,62 @@ def test_verbatim_leaks_agree_with_brute_force(spark, sample_dir):
     assert dict(jobs.benchmark_leaks(spark, sample_dir).select("doc_id", "item_ids").collect()) == wanted
 
 
+def typed_tokens(text: str, names: bool) -> list[tuple]:
+    """Each token's placeholder, or the word itself; its value; and how many words it spans."""
+    name = r"(?P<NAME>[A-Z]\w+(?: [A-Z]\w+)*)|" * names
+    found = re.finditer(rf"(?P<NUMBER>\d+(?:\.\d+)?)|(?P<UNIT>(?:kg|miles|hours)\b)|{name}[^\W\d]+", text)
+    return [(match.lastgroup or match[0].lower(), match[0].lower(), len(match[0].split())) for match in found]
+
+
+def slides_onto(item: list[tuple], text: list[tuple]) -> bool:
+    """Lay the item on the text at every offset, and apply the rules for a leak as they are stated."""
+
+    def literals(window: range) -> int:
+        return sum(item[at][0].islower() for at in window)
+
+    widths = ([range(a, b) for b in range(a + 8, len(item) + 1)] for a in range(len(item)))
+    windows = [next((w for w in options if literals(w) >= 4), range(0)) for options in widths]
+    covered = set()
+    for shift in range(-len(item), len(text)):
+        same = {at for at in range(len(item)) if at + shift in range(len(text))}
+        same = {at for at in same if item[at][0] == text[at + shift][0]}
+        matched = {at for window in windows if same.issuperset(window) for at in window}
+        fillings = {(*item[at][:2], text[at + shift][1]) for at in matched if item[at][0].isupper()}
+        names = [value for kind, _, value in fillings if kind == "NAME"]
+        if len({old for _, old, _ in fillings}) - len(names) + len(set(names)) >= 0.8 * len(fillings):
+            covered |= matched
+    found, findable = (sum(item[at][2] for at in places) for places in (covered, set().union(*windows)))
+    return found > 0 and found >= min(13, 0.8 * findable)
+
+
+def test_reparameterised_leaks_agree_with_brute_force(spark):
+    draw = random.Random(2)
+    pools = ["Ada", "Bo", "Mary Ann", "Juan Carlos Ruiz"], ["3", "17", "2.5", "9"], ["kg", "miles", "hours"]
+
+    def filled(template: list[str], slips: float = 0) -> str:
+        chosen = {f"#{n}{m}": v for n, pool in enumerate(pools) for m, v in enumerate(draw.sample(pool, 3))}
+        noise = [*chosen.values(), "other"]
+        return ", ".join(draw.choice(noise) if draw.random() < slips else chosen.get(t, t) for t in template)
+
+    slots = [f"#{kind}{number}" for kind in range(3) for number in range(3)]
+    templates = [words(4 + n, n) + draw.choices(slots, k=draw.randint(4, 12)) for n in range(12)]
+    templates = [draw.sample(template, len(template)) for template in templates]
+    items = dict(enumerate(map(filled, templates)))
+    texts = {
+        n: f"{prose(5, n)} {filled(templates[n % 12][draw.choice([0, 0, 3]) :], n % 5 / 20)}. {prose(5, -n)}"
+        for n in range(240)
+    }
+
+    def leaks(item: str, text: str) -> bool:
+        return any(slides_onto(typed_tokens(item, names), typed_tokens(text, names)) for names in (0, 1))
+
+    wanted = {n: [number for number, item in items.items() if leaks(item, text)] for n, text in texts.items()}
+    assert 60 < sum(map(bool, wanted.values())) < 200
+    benchmark = documents(spark, items).withColumnRenamed("doc_id", "item_id")
+    found = decontamination.contamination(documents(spark, texts), benchmark)
+    assert dict(found.select("doc_id", "item_ids").collect()) == wanted
+
+
 def test_windows_do_not_run_from_one_document_into_the_next(spark, benchmark):
     spoken = prose(40, 2).split()
     halves = documents(spark, {1: " ".join(spoken[:10]), 2: " ".join(spoken[10:20]), 3: prose(40, 2)}, 1)
@@ -117,3 +190,6 @@ def test_empty_tables(spark, benchmark):
     assert decontamination.drop_contaminated(
         documents(spark, ITEMS), benchmark.limit(0)
     ).count() == len(ITEMS)
+    blank = documents(spark, {1: None, 2: "?"})
+    for items in (benchmark, blank.withColumnRenamed("doc_id", "item_id")):
+        assert decontamination.drop_contaminated(blank, items).count() == 2

@@ -87,7 +87,8 @@ def test_very_long_loops_are_found_whole(spark):
 
 
 def test_collapsing_keeps_the_spacing_and_the_other_columns(spark):
-    rows = [(1, " Title\n\nno, no,\tno, no,\r\nno, no,\n\nEnd.\n"), (2, None), (3, "é\N{NO-BREAK SPACE}" * 9), (4, "A a " * 2)]
+    rows = [(1, " Title\n\nno, no,\tno, no,\r\nno, no,\n\nEnd.\n"), (2, None)]
+    rows += [(3, "é\N{NO-BREAK SPACE}" * 9), (4, "A a " * 3)]
     docs = with_clashing_columns(documents(spark, rows))
     collapsed = collapse_runs(docs)
     assert collapsed.columns == docs.columns

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilekin.operators.skew import broadcast_if_small
+from tilekin.operators.versions import without_keys
 from tilekin.session import materialize_as_table
 
 # Tasks work through texts in runs of about this size, so their memory follows the longest text only.
@@ -59,9 +60,7 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows whose `key` is not in the single column of `unwanted`, with their columns untouched."""
-    name = spare_name(docs, "unwanted")
-    keys = broadcast_if_small(materialize_as_table(unwanted.toDF(name)))
-    return docs.join(keys, key == F.col(name), "anti")
+    return without_keys(docs, key, materialize_as_table(unwanted))
 
 
 def row_runs(texts: pa.Array, run_bytes: int) -> Iterator[slice]:

@@ -9,6 +9,7 @@ Texts are never shuffled. A bit filter of the items' windows, of bounded size, l
 nearly all windows of the corpus before the join.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilekin.functions.arrow import matrix_to_lists
 from tilekin.llm.corpus import map_texts, row_key, whole_text, without
-from tilekin.llm.templates import Canonicaliser, Slot
+from tilekin.llm.templates import Canonicaliser, Reading, Slot, Template
 from tilekin.operators.skew import skew_join
 from tilekin.session import materialize_as_table
 
@@ -30,28 +30,33 @@ _MAX_FILTER_BITS = 2**28
 class Matching:
     """What counts as a leak.
 
-    An item has leaked if consistent alignments cover `min_tokens` of its tokens or `min_share` of them.
-    An item shorter than a `window` must match whole, and one of fewer than `shortest_item` tokens is
-    no evidence of anything. `min_consistency` leaves room for values that were equal by coincidence.
+    An item has leaked if consistent alignments cover `min_tokens` of its tokens, or `min_share` of those
+    that its windows cover. `min_consistency` leaves room for values that were equal by coincidence.
+
+    A `window` is widened until it holds `min_literals` tokens that are not slots. Every item is searched
+    for: one that is shorter than a window must match whole, and one whose template has too few literals to
+    mean anything must keep its values. A phrase of fewer than `shortest_quote` tokens also occurs by chance,
+    so it has to stand as a sentence or line of its own.
     """
 
     window: int = 8
+    min_literals: int = 4
     min_tokens: int = 13
     min_share: float = 0.8
-    shortest_item: int = 5
+    shortest_quote: int = 5
     min_consistency: float = 0.8
     canonicaliser: Canonicaliser = field(default_factory=Canonicaliser)
 
     def __post_init__(self) -> None:
-        if not 1 <= self.shortest_item <= self.window:
-            raise ValueError("the shortest item must have at least one token and at most a window")
+        if not all(1 <= tokens <= self.window for tokens in (self.min_literals, self.shortest_quote)):
+            raise ValueError("literals and quotes must be at least one token and at most a window")
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each `doc_id` and each `item_id` of `benchmark` (`item_id`, `text`) that it contains.
 
-    `matched_tokens` of the item's `item_tokens` were found, and `reparameterised` says whether any slot
-    has another value. Odd rows are treated as by `contamination`.
+    `matched_tokens` of the item's `item_tokens` were found, and `reparameterised` says whether the best
+    match has another value in any slot. Odd rows are treated as by `contamination`.
     """
     return _leaks(docs, benchmark, matching).select("key.doc_id", "*").drop("key")
 
@@ -86,22 +91,20 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = materialize_as_table(_item_windows(benchmark, matching))
     likely = materialize_as_table(_likely_windows(docs, items, matching))
+    pair = ["key", "item_id", "item_text", "item_tokens"]
     matches = skew_join(likely, items, "window").selectExpr(
-        "key",
-        "item_id",
-        "item_text",
-        "item_tokens",
+        *pair,
+        "struct(reading, coverable) AS reading",
         "position - item_position AS shift",
-        "sequence(item_position, item_position + size(slots) - 1) AS covered",
-        f"filter(arrays_zip(slots, item_values, values), pair -> pair.slots != {Slot.LITERAL}) AS fillings",
+        "sequence(first_token, last_token) AS covered",
+        "arrays_zip(slots, item_values, values) AS fillings",
     )
 
     def distinct(name: str) -> str:
         return f"array_distinct(flatten(collect_set({name})))"
 
-    pair = ["key", "item_id", "item_text", "item_tokens"]
     alignments = (
-        matches.groupBy(*pair, "shift")
+        matches.groupBy(*pair, "reading", "shift")
         .agg(*(F.expr(distinct(name)).alias(name) for name in ("covered", "fillings")))
         .withColumn("names", F.expr(f"filter(fillings, pair -> pair.slots = {Slot.NAME})"))
     )
@@ -110,75 +113,115 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     consistency = F.try_divide(F.size("fillings") - split_values - merged_names, F.size("fillings"))
     return (
         alignments.where(F.coalesce(consistency, F.lit(1.0)) >= matching.min_consistency)
-        .groupBy(*pair)
+        .groupBy(*pair, "reading")
         .agg(
             F.expr(f"bigint(size({distinct('covered')})) AS matched_tokens"),
-            F.expr("max(exists(fillings, pair -> pair.item_values != pair.values)) AS reparameterised"),
+            F.expr("every(forall(fillings, pair -> pair.item_values = pair.values)) AS verbatim"),
         )
-        .where(f"matched_tokens >= least({matching.min_tokens}, {matching.min_share} * item_tokens)")
+        .where(f"matched_tokens >= least({matching.min_tokens}, {matching.min_share} * reading.coverable)")
+        .groupBy(*pair)
+        .agg(F.max(F.struct("matched_tokens", "verbatim")).alias("best"))
+        .selectExpr(*pair, "best.matched_tokens", "NOT best.verbatim AS reparameterised")
         .drop("item_text")
     )
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The windows to look for. Their `width` is the one that was asked for, before any widening."""
+
     def cut(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
-        template = matching.canonicaliser(texts)
-        lengths = np.bincount(template.owners, minlength=len(texts))[template.owners]
-        parts = []
-        for width in range(matching.shortest_item, matching.window + 1):
-            hashes, firsts = template.windows(width)
-            wanted = np.minimum(lengths[firsts], matching.window) == width
-            hashes, firsts = hashes[wanted], firsts[wanted]
-            tokens = firsts[:, None] + np.arange(width)
-            columns = {
-                "window": hashes.view(np.int64),
-                "item_tokens": lengths[firsts],
-                "item_position": template.positions[firsts],
-                "slots": matrix_to_lists(template.slots[tokens]),
-                "item_values": matrix_to_lists(template.values.view(np.int64)[tokens]),
-            }
-            parts.append(_beside(rows.take(template.owners[firsts]), columns))
+        tokens, parts, unserved = matching.canonicaliser(texts), [], np.ones(len(texts), bool)
+        for reading in reversed(Reading):
+            template = Template(tokens, reading)
+            literals = np.bincount(template.owners[template.slots == Slot.LITERAL], minlength=len(texts))
+            wanted = unserved if reading == Reading.VERBATIM else literals >= matching.min_literals
+            parts += _windows_of_items(rows, template, wanted, matching)
+            unserved = unserved & ~wanted
         return pa.concat_batches(parts)
 
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_text"), whole_text().alias("text"))
+    numbers = "reading", "width", "item_tokens", "coverable", "first_token", "last_token", "window"
     schema = (
-        f"item_id {dict(items.dtypes)['item_id']}, item_text bigint, window bigint, item_tokens bigint, "
-        "item_position bigint, slots array<tinyint>, item_values array<bigint>"
+        f"{items.drop('text').schema.toDDL()}, {', '.join(f'{name} bigint' for name in numbers)}, "
+        "position bigint, values array<bigint>, slots array<tinyint>"
     )
-    return map_texts(items, cut, schema)
+    windows = map_texts(items, cut, schema)
+    return windows.withColumnsRenamed({"position": "item_position", "values": "item_values"})
+
+
+def _windows_of_items(
+    rows: pa.RecordBatch, template: Template, wanted: np.ndarray, matching: Matching
+) -> Iterator[pa.RecordBatch]:
+    bounds = np.searchsorted(template.owners, np.arange(len(rows) + 1))
+    widths, text_edges = np.minimum(np.diff(bounds), matching.window) * wanted, template.edges[bounds]
+    for width in range(1, matching.window + 1):
+        firsts, ends = _windows(template, width, matching)
+        firsts, ends = (edge[widths[template.owners[firsts]] == width] for edge in (firsts, ends))
+        owners, coverable = template.owners[firsts], np.zeros(len(rows), np.int64)
+        first_tokens, end_tokens = (template.edges[edge] - text_edges[owners] for edge in (firsts, ends))
+        np.maximum.at(coverable, owners, end_tokens)
+        columns = {
+            "reading": np.full(len(firsts), int(template.reading)),
+            "width": np.full(len(firsts), width),
+            "item_tokens": np.diff(text_edges)[owners],
+            "coverable": coverable[owners],
+            "first_token": first_tokens,
+            "last_token": end_tokens - 1,
+        }
+        yield _beside(rows.take(owners), columns | _described(template, firsts, ends))
 
 
 def _likely_windows(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """The windows of the corpus whose bit is set in the filter: all that match, and a few more."""
-    counts = dict(items.groupBy(F.size("slots")).count().collect())
-    bits = min(2 ** (_FILTER_BITS_PER_WINDOW * max(sum(counts.values()), 1)).bit_length(), _MAX_FILTER_BITS)
+    sizes = F.count("*").alias("windows"), F.expr("max(last_token - first_token + 1) AS longest")
+    shapes = items.groupBy("reading", "width").agg(*sizes).collect()
+    needed = _FILTER_BITS_PER_WINDOW * max(sum(shape.windows for shape in shapes), 1)
+    bits = min(2 ** needed.bit_length(), _MAX_FILTER_BITS)
     bit = F.col("window").bitwiseAND(bits - 1)
     set_bits = items.groupBy(F.shiftright(bit, 6)).agg(F.expr("bit_or(shiftleft(1L, int(window & 63)))"))
     places, masks = (column.to_numpy() for column in set_bits.toArrow().columns)
     words = np.zeros(bits // 64, "<i8")
     words[places] = masks
     shared_filter = docs.sparkSession.sparkContext.broadcast(words.view(np.uint8))
-    widths = sorted(counts) or [matching.window]
 
     def scan(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
-        template, parts = matching.canonicaliser(texts), []
-        for width in widths:
-            hashes, firsts = template.windows(width)
-            probes = hashes.view(np.int64) & (bits - 1)
-            likely = np.flatnonzero(shared_filter.value[probes >> 3] >> (probes & 7).astype(np.uint8) & 1)
-            hashes, firsts = hashes[likely], firsts[likely]
-            columns = {
-                "window": hashes.view(np.int64),
-                "position": template.positions[firsts],
-                "values": matrix_to_lists(template.values.view(np.int64)[firsts[:, None] + np.arange(width)]),
-            }
-            parts.append(_beside(rows.take(template.owners[firsts]), columns))
+        tokens, parts = matching.canonicaliser(texts), []
+        templates = {reading: Template(tokens, reading) for reading in {shape.reading for shape in shapes}}
+        for reading, width, _, longest in shapes:
+            template = templates[reading]
+            firsts, ends = _windows(template, width, matching)
+            probes = template.hashes(firsts, ends) & (bits - 1)
+            is_set = shared_filter.value[probes >> 3] >> (probes & 7).astype(np.uint8) & 1
+            likely = np.flatnonzero(is_set & (ends - firsts <= longest))
+            columns = _described(template, firsts[likely], ends[likely])
+            parts.append(_beside(rows.take(template.owners[firsts[likely]]), columns).drop_columns("slots"))
         return pa.concat_batches(parts)
 
-    texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
+    texts = docs.select(row_key().alias("key"), whole_text().alias("text")).where(F.lit(bool(shapes)))
     key = texts.select("key").schema.toDDL()
     return map_texts(texts, scan, f"{key}, window bigint, position bigint, values array<bigint>")
 
 
+def _windows(template: Template, width: int, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """The usual windows, or those that could be the whole of a shorter item."""
+    firsts, ends = template.windows(width, matching.min_literals if width == matching.window else 0)
+    if width >= matching.shortest_quote:
+        return firsts, ends
+    stands_alone = template.opens[firsts] & template.opens[ends]
+    return firsts[stands_alone], ends[stands_alone]
+
+
+def _described(template: Template, firsts: np.ndarray, ends: np.ndarray) -> dict:
+    """The hash of each `window`, its `position` in its text, and the `values` that fill its `slots`."""
+    filled, offsets = template.slots_in(firsts, ends)
+    offsets = pa.array(offsets, pa.int32())
+    return {
+        "window": template.hashes(firsts, ends),
+        "position": firsts - np.searchsorted(template.owners, template.owners[firsts]),
+        "values": pa.ListArray.from_arrays(offsets, template.values.view(np.int64)[filled]),
+        "slots": pa.ListArray.from_arrays(offsets, template.slots[filled]),
+    }
+
+
 def _beside(rows: pa.RecordBatch, columns: dict) -> pa.RecordBatch:
     return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | columns)

@@ -1,17 +1,20 @@
-"""Texts as templates: sequences of words in which numbers, units and names are typed slots."""
+"""Texts as templates: sequences of tokens in which numbers, units and names are typed slots."""
 
 import enum
+import unicodedata
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
+import regex
 
-from tilekin.llm.words import Characters, Words, mix, split_words, window_hashes
+from tilekin.llm.words import ODD, Characters, Words, mix, split_words
 
-# English number words, and common units of measurement, time and money.
+# English and Chinese number words, and common units of measurement, time and money.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
-    million billion dozen half twice thrice
+    million billion dozen half twice thrice 零 一 二 两 三 四 五 六 七 八 九 十 百 千 万
 """.split()
 UNIT_WORDS = """
     millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile
@@ -22,9 +25,17 @@ UNIT_SPELLINGS = """
     mm cm m km inch inches foot feet ft yd mg g kg oz lb lbs ml l sec min hr hrs mph kph percent yen usd eur
 """.split()
 
+# Signs that are operators between numbers, that join the parts of a number or name, and that end a sentence.
+OPERATORS, NUMBER_JOINERS, NAME_JOINERS = "+-−*×/÷^=<>", ".,", " -'’"
+SENTENCE_ENDS = ".?!:\n。？！："
+
+_UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_SEPARATOR, _LETTER, _DIGIT, _SOLITARY = range(4)
+_INVERSE_OF_ODD = np.uint64(pow(int(ODD), -1, 2**64))
+
 
 class Slot(enum.IntEnum):
-    """What a word stands for in a template."""
+    """What a token stands for in a template."""
 
     LITERAL = 0
     NUMBER = 1
@@ -32,50 +43,76 @@ class Slot(enum.IntEnum):
     NAME = 3
 
 
-class Windows(NamedTuple):
-    """Template windows: the hash of each, and the index of its first token."""
+class Reading(enum.IntEnum):
+    """Which tokens are slots: none, numbers and units, or those and every run of capitalised words.
 
-    hashes: np.ndarray
-    firsts: np.ndarray
+    The second survives any change of case, and the third survives renaming.
+    """
 
+    VERBATIM = 0
+    QUANTITIES = 1
+    NAMES = 2
 
-class Template(NamedTuple):
-    """The tokens of a run of texts: their case-folded `values`, `slots`, `owners` and `positions`.
 
-    Punctuation and spacing are ignored, and a run of numbers such as "1,250.5" or "twenty five" is one
-    token. Any capitalised word may be a name.
+class Tokens(NamedTuple):
+    """The tokens of a run of texts: their case-folded `values`, the `slots` they may be, and their `owners`.
+
+    A token is a word, a number such as "1,250.5" or "twenty-five", an operator between two numbers, or one
+    character of a script that is written without spaces. Digits and letters part even where no space does.
+    All other punctuation is ignored, but for whether a token `opens` a sentence or is `joined` to the last.
     """
 
     values: np.ndarray
     slots: np.ndarray
     owners: np.ndarray
-    positions: np.ndarray
-
-    def windows(self, width: int) -> Windows:
-        """Every window of `width` tokens, with its slots replaced by their types, in two readings.
-
-        One reading takes capitalised words literally, which survives any change of case; the other takes
-        them as names, which survives renaming. A window that is mostly slots would match too much, so
-        its hash is that of its actual values.
-        """
-        firsts = np.flatnonzero(self.positions[width - 1 :] >= width - 1)
+    opens: np.ndarray
+    joined: np.ndarray
+
+
+class Template:
+    """Tokens in one reading. Its own token i stands for those from `edges[i]` up to `edges[i + 1]`."""
+
+    def __init__(self, tokens: Tokens, reading: Reading) -> None:
+        last_slot = {Reading.VERBATIM: Slot.LITERAL, Reading.QUANTITIES: Slot.UNIT}.get(reading, Slot.NAME)
+        slots = tokens.slots * (tokens.slots <= last_slot)
+        heads = np.flatnonzero(~(_both(slots == Slot.NAME) & tokens.joined))
+        self.reading, self.edges = reading, np.append(heads, len(slots))
+        self.values, self.slots = np.add.reduceat(tokens.values, heads), slots[heads]
+        self.owners, self.opens = tokens.owners[heads], np.append(tokens.opens[heads], True)
+        self.literals_before = np.cumulative_sum(self.slots == Slot.LITERAL, include_initial=True)
+
+    def windows(self, width: int, literals: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """First and end of each window of `width` tokens, widened until it holds so many `literals`."""
+        firsts = np.arange(len(self.slots))
+        ends = firsts + width
+        if literals:
+            places = np.append(np.flatnonzero(self.slots == Slot.LITERAL), [len(firsts)] * literals)
+            ends = np.maximum(ends, places[self.literals_before[:-1] + literals - 1] + 1)
+        fits = (ends <= len(firsts)) & (self.owners.take(ends - 1, mode="clip") == self.owners)
+        return firsts[fits], ends[fits]
+
+    def hashes(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of each window, in which a slot counts as its type. Different readings never agree."""
+        sums, inverses = self._running_hash
+        return mix((sums[ends] - sums[firsts]) * inverses[firsts] + np.uint64(self.reading)).view(np.int64)
+
+    def slots_in(self, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that are slots, window after window, and the offsets at which each window's begin."""
+        earlier, until = (edge - self.literals_before[edge] for edge in (firsts, ends))
+        offsets = np.cumulative_sum(until - earlier, include_initial=True)
+        numbers = np.arange(offsets[-1]) + np.repeat(earlier - offsets[:-1], until - earlier)
+        return np.flatnonzero(self.slots)[numbers], offsets
+
+    @cached_property
+    def _running_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        powers, inverses = (np.cumprod(np.full(len(self.slots), base)) for base in (ODD, _INVERSE_OF_ODD))
         placeholders = mix(np.arange(len(Slot), dtype=np.uint64))[self.slots]
-        readings = []
-        for is_slot in ((self.slots == Slot.NUMBER) | (self.slots == Slot.UNIT), self.slots != Slot.LITERAL):
-            hashes = window_hashes(np.where(is_slot, placeholders, self.values), width)[firsts]
-            slots_before = np.concatenate([[0], np.cumsum(is_slot)])
-            vague = 2 * (slots_before[width:] - slots_before[:-width])[firsts] > width
-            if vague.any():
-                hashes[vague] = window_hashes(self.values, width)[firsts[vague]]
-            readings.append(hashes)
-        differs = readings[0] != readings[1]
-        return Windows(
-            np.concatenate([readings[0], readings[1][differs]]), np.concatenate([firsts, firsts[differs]])
-        )
+        terms = np.where(self.slots == Slot.LITERAL, self.values, placeholders) * powers
+        return np.cumulative_sum(terms, include_initial=True), inverses
 
 
 class Canonicaliser:
-    """Turns texts into templates, given the words that count as numbers and as units."""
+    """Turns texts into tokens, given the words that count as numbers and as units."""
 
     def __init__(self, number_words: list[str] | None = None, units: list[str] | None = None) -> None:
         if units is None:
@@ -83,25 +120,74 @@ class Canonicaliser:
         self._numbers = _hashes(NUMBER_WORDS if number_words is None else number_words)
         self._units = _hashes(units)
 
-    def __call__(self, texts: list[str]) -> Template:
+    def __call__(self, texts: list[str]) -> Tokens:
         characters = Characters.of(texts)
         words = _words(characters)
         initials = characters._replace(codes=characters.codes[words.starts])
+        in_digits, owners = initials.each(str.isdigit), words.owners()
         slots = np.where(initials.each(str.isupper), Slot.NAME, Slot.LITERAL).astype(np.int8)
         slots[_among(words.hashes, self._units)] = Slot.UNIT
-        slots[_among(words.hashes, self._numbers) | initials.each(str.isdigit)] = Slot.NUMBER
+        slots[_among(words.hashes, self._numbers) | in_digits] = Slot.NUMBER
+
+        gaps = _Gaps(characters, words, np.diff(owners, prepend=-1) == 0)
+        opens = ~gaps.within_text | (gaps.first_of(SENTENCE_ENDS) > 0)
+        tokens = Tokens(words.hashes, slots, owners, opens, gaps.are_one_of(NAME_JOINERS))
+        after_number = _both(slots == Slot.NUMBER) & gaps.within_text
+        return _with_arithmetic(tokens, gaps, after_number, in_digits) if after_number.any() else tokens
+
+
+class _Gaps:
+    """What stands between each word and the one before it."""
 
-        values, owners, numbers = words.hashes, words.owners(), slots == Slot.NUMBER
-        continues = numbers[1:] & numbers[:-1] & (owners[1:] == owners[:-1])
-        if continues.any():
-            heads = np.flatnonzero(np.concatenate([[True], ~continues]))
-            values, slots, owners = np.add.reduceat(values, heads), slots[heads], owners[heads]
-        firsts = np.searchsorted(owners, np.arange(len(texts)))
-        return Template(values, slots, owners, np.arange(len(owners)) - firsts[owners])
+    def __init__(self, characters: Characters, words: Words, within_text: np.ndarray) -> None:
+        self._characters, self.within_text = characters, within_text
+        self._starts, self._ends = np.append(0, words.ends)[:-1], words.starts
+
+    def are_one_of(self, signs: str) -> np.ndarray:
+        is_sign = np.isin(self._characters.codes[self._starts], list(map(ord, signs)))
+        return is_sign & (self._ends - self._starts == 1) & self.within_text
+
+    def first_of(self, signs: str) -> np.ndarray:
+        """The code of the first such sign in each gap, or 0."""
+        codes = self._characters.codes
+        places = np.append(np.flatnonzero(self._characters.each(signs.__contains__)), len(codes) - 1)
+        firsts = places[np.searchsorted(places, self._starts)]
+        return codes[firsts] * (firsts < self._ends)
+
+
+def _with_arithmetic(tokens: Tokens, gaps: _Gaps, after_number: np.ndarray, in_digits: np.ndarray) -> Tokens:
+    """Make one token of the parts of each number, and add the operators that stand between numbers."""
+    operators = gaps.first_of(OPERATORS) * (after_number & (in_digits | ~gaps.are_one_of("-")))
+    continues = np.where(in_digits, _both(in_digits) & gaps.are_one_of(NUMBER_JOINERS), operators == 0)
+    heads = np.flatnonzero(~(after_number & continues))
+    # Parts are weighted by their place, so that 1.2 and 2.1 differ.
+    places = np.arange(len(operators)) - np.repeat(heads, np.diff(heads, append=len(operators)))
+    values = np.add.reduceat(tokens.values * (2 * places + 1).astype(np.uint64), heads)
+    merged = Tokens(values, *(column[heads] for column in tokens[1:]))
+
+    before = np.flatnonzero(operators[heads])
+    signs = mix(operators[heads[before]].astype(np.uint64))
+    added = Tokens(signs, Slot.LITERAL, merged.owners[before], opens=False, joined=False)
+    return Tokens(*(np.insert(column, before, new) for column, new in zip(merged, added)))
+
+
+def _both(flags: np.ndarray) -> np.ndarray:
+    """Where a flag holds for a token and for the one before it."""
+    return flags & np.append(False, flags)[:-1]
 
 
 def _words(characters: Characters) -> Words:
-    return split_words(characters, characters.each(str.isalnum), str.casefold)
+    kinds = characters.each(_character_kind, np.int8)
+    parts = (np.diff(kinds, prepend=np.int8(_SEPARATOR)) != 0) | (kinds == _SOLITARY)
+    return split_words(characters, kinds != _SEPARATOR, str.casefold, parts)
+
+
+def _character_kind(character: str) -> int:
+    if character.isdigit():
+        return _DIGIT
+    if not character.isalnum() and not unicodedata.category(character).startswith("M"):
+        return _SEPARATOR
+    return _SOLITARY if not character.isascii() and regex.match(_UNSPACED_SCRIPTS, character) else _LETTER
 
 
 def _hashes(words: list[str]) -> np.ndarray:

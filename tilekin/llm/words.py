@@ -47,10 +47,16 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def split_words(characters: Characters, inside: np.ndarray, fold: Callable[[str], str]) -> Words:
-    """The unbroken runs of `inside` characters, with 64-bit hashes of their `fold`ed spelling."""
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
-    starts, ends = edges[::2], edges[1::2]
+def split_words(
+    characters: Characters, inside: np.ndarray, fold: Callable[[str], str], parts: np.ndarray | bool = False
+) -> Words:
+    """The runs of `inside` characters, with 64-bit hashes of their `fold`ed spelling.
+
+    A run is also broken before every character that `parts` marks.
+    """
+    edges = np.flatnonzero(np.diff(inside, prepend=False) | parts)
+    begins_word = np.flatnonzero(inside[edges])
+    starts, ends = edges[begins_word], edges[begins_word + 1]
     lengths = ends - starts
     firsts = np.cumsum(lengths) - lengths
 
