@@ -3,6 +3,7 @@
 import gzip
 import io
 import itertools
+import tracemalloc
 
 import pytest
 from hypothesis import given, settings
@@ -27,11 +28,11 @@ PAGES = [
 ]
 
 
-def records(compress: bool) -> list[bytes]:
+def records(compress: bool, blocks: list[bytes] = BLOCKS) -> list[bytes]:
     fields = {"WARC-Type": "resource", "WARC-Date": "2025-01-01T00:00:00Z"}
     return [
         encode_record(fields | {"WARC-Record-ID": f"<urn:test:{n}>"}, b, compress)
-        for n, b in enumerate(BLOCKS)
+        for n, b in enumerate(blocks)
     ]
 
 
@@ -70,7 +71,8 @@ def test_damage_costs_only_the_records_that_it_touches(compress, where, removed,
         (False, lambda record: record[:25], "malformed header"),
         (False, lambda record: b"\0" * 50_000, "no version line"),
         (True, lambda record: record[:-6] + b"\0" * 6, "corrupt gzip member"),
-        (True, lambda record: gzip.compress(b"\0" * 10**6), "oversized record"),
+        (True, lambda record: gzip.compress(b"\0" * 10**6), "no version line"),
+        (True, lambda record: records(True, [b"\0" * 10**6])[0], "oversized record"),
     ],
 )
 def test_a_gap_is_logged_with_its_exact_bytes_and_reason(compress, spoil, reason):
@@ -81,6 +83,34 @@ def test_a_gap_is_logged_with_its_exact_bytes_and_reason(compress, spoil, reason
     assert found == (BLOCKS[:2] + BLOCKS[3:], [Gap(start, start + len(parts[2]), reason)])
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.floats(0, 1), st.integers(0, 700), st.binary(max_size=40))
+def test_an_archive_that_was_gzipped_whole_is_salvaged_like_the_plain_one(where, removed, inserted):
+    content = b"".join(records(False))
+    start = int(where * len(content))
+    damaged = content[:start] + inserted + content[start + removed :]
+    (blocks, gaps), (plain_blocks, plain_gaps) = read(gzip.compress(damaged)), read(damaged)
+    assert blocks == plain_blocks and [gap[3:] for gap in gaps] == [gap[:2] for gap in plain_gaps]
+
+
+@pytest.mark.parametrize("level", [0, 6], ids=["stored", "deflated"])
+def test_a_cut_member_keeps_its_earlier_records_and_the_members_behind_it(level):
+    many = [prose(30, n).encode() for n in range(100)]
+    cut = gzip.compress(b"".join(records(False, many)), level)[:-40]
+    blocks, gaps = read(cut)
+    assert blocks == many[:99] and [gap[1:3] for gap in gaps] == [(len(cut), "truncated gzip member")]
+    assert read(cut + b"".join(records(True)))[0] == many[:99] + BLOCKS
+
+
+def test_the_size_limit_is_for_records_and_a_member_takes_no_more_memory():
+    whole = io.BytesIO(gzip.compress(b"".join(records(False, [bytes(50_000)] * 400))))
+    tracemalloc.start()
+    count = sum(isinstance(entry, Record) for entry in salvage(whole, max_bytes=50_000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 400 and peak < 10**6
+
+
 @pytest.mark.parametrize("session, compress", [("spark", True), ("cramped_spark", False)])
 def test_odd_pages_survive_the_round_trip(request, tmp_path, session, compress):
     spark, folder = request.getfixturevalue(session), str(tmp_path / "crawl 1")
@@ -135,9 +165,10 @@ def test_sections_that_begin_inside_an_archived_archive_add_nothing(cramped_spar
     (tmp_path / "nested.warc").write_bytes(outer + b"junk" * 200 + parts[0])
     entries = materialize_as_table(warc.read_warc(cramped_spark, str(tmp_path), section_bytes=500))
     found, gaps = warc.split_salvage(entries)
+    after_junk = len(outer) + 800
     assert entries.select("section").distinct().count() > 3
-    assert as_tuples(found.select("start", "payload")) == [(0, b"".join(parts)), (len(outer) + 800, BLOCKS[0])]
-    assert as_tuples(gaps.drop("archive")) == [(len(outer), len(outer) + 800, "no version line")]
+    assert as_tuples(found.select("start", "payload")) == [(0, b"".join(parts)), (after_junk, BLOCKS[0])]
+    assert as_tuples(gaps.drop("archive")) == [(len(outer), after_junk, "no version line", None, None)]
 
 
 def test_empty_table_and_existing_folder(spark, tmp_path):

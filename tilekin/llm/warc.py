@@ -50,6 +50,8 @@ _ENTRY_SCHEMA = pa.schema(
         "start": pa.int64(),
         "end": pa.int64(),
         "reason": pa.string(),
+        "unpacked_start": pa.int64(),
+        "unpacked_end": pa.int64(),
         **dict.fromkeys(_FIELD_COLUMNS, pa.string()),
         "payload": pa.binary(),
     }
@@ -156,10 +158,10 @@ def read_warc(
 
 
 def split_salvage(entries: DataFrame) -> Salvage:
-    """Part the rows of `read_warc`. A gap is an `archive`, a `start`, an exclusive `end` and a `reason`."""
+    """Part the rows of `read_warc`. A gap has its `archive` and the fields of a `warc_records.Gap`."""
     entries = _without_overlaps(entries).drop("section")
-    gaps = entries.where("reason IS NOT NULL").select("archive", "start", "end", "reason")
-    return Salvage(entries.where("reason IS NULL").drop("end", "reason"), gaps)
+    gaps = entries.where("reason IS NOT NULL").select("archive", *Gap._fields)
+    return Salvage(entries.where("reason IS NULL").drop(*Gap._fields[1:]), gaps)
 
 
 def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
@@ -184,7 +186,7 @@ def _entries(archive: str, section: range, max_record_bytes: int) -> Iterator[di
         for found in salvage(io.BufferedReader(file, _BUFFER_BYTES), max_record_bytes, section):
             place = {"archive": archive, "section": section.start, "start": found.start, "end": found.end}
             if isinstance(found, Gap):
-                yield {**place, "reason": found.reason}
+                yield place | found._asdict()
             else:
                 fields = {column: found.fields.get(name) for column, name in _FIELD_COLUMNS.items()}
                 yield {**place, "payload": found.payload, **fields}

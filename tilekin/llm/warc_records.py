@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -14,16 +15,19 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = zlib.MAX_WBITS | 16
 _VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
 _ANY_START = re.compile(b"|".join(map(re.escape, (_GZIP_MAGIC, *_VERSION_LINES))))
+_VERSION_LINE = re.compile(b"|".join(map(re.escape, _VERSION_LINES)))
 _FIELD = re.compile(r"([\w-]+):[ \t]*([^\x00-\x08\x0a-\x1f]*)", re.ASCII)
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _BLANK_LINE = b"\r\n\r\n"
 _MAX_HEADER_BYTES = 2**24
 _READ_BYTES = 2**14
+# Less than any record, so that looking for the end of a line never inflates a whole later record.
+_LINE_BYTES = 64
 _COMPRESSION_LEVEL = 3
 
 
 class Record(NamedTuple):
-    """An intact record, with lower-case field names. `start` and `end` enclose it or its gzip member."""
+    """An intact record, with lower-case field names. `start` and `end` enclose it, or its member so far."""
 
     start: int
     end: int
@@ -38,11 +42,17 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes from `start` up to `end` that hold no intact record, and the first check that failed there."""
+    """Bytes from `start` up to `end` that hold no intact record, and the first check that failed there.
+
+    For a gap among the records of one gzip member, `start` is that member's, and the quarantined bytes are
+    those from `unpacked_start` up to `unpacked_end` of its content.
+    """
 
     start: int
     end: int
     reason: str
+    unpacked_start: int | None = None
+    unpacked_end: int | None = None
 
 
 class _Damaged(Exception):
@@ -68,28 +78,30 @@ def salvage(
     """Every intact record of an archive, compressed or not, and a gap for all other bytes.
 
     Where a check fails, the reader searches on from the very next byte for a gzip member or version line
-    that passes all checks, so a wrong length cannot swallow the records behind it. A record or member
-    that unpacks to more than `max_bytes` is quarantined too, which disarms decompression bombs.
+    that passes all checks, so a wrong length cannot swallow the records behind it. It does the same inside a
+    member, which is inflated as a stream and may have any size. A record of more than `max_bytes` is
+    quarantined too, which bounds the memory that a decompression bomb can take.
 
-    A `section` of the bytes yields the records that begin in it, each with the gap that follows it.
+    A `section` yields the records and members that begin in it, each with the gap that follows it.
     """
     size, gap = stream.seek(0, io.SEEK_END), None
     start, stop = (0, size) if section is None else (section.start, min(section.stop, size))
     # Whatever precedes a later section's first record is reported by an earlier section.
     owns_gaps = start == 0
     while start < (limit := size if owns_gaps else stop):
+        reached = start
         try:
-            records = _read_at(stream, start, size, max_bytes)
+            for entry in _read_at(stream, start, size, max_bytes):
+                if gap and owns_gaps:
+                    yield gap._replace(end=start)
+                if start >= stop:
+                    return
+                yield entry
+                reached, gap, owns_gaps = entry.end, None, True
+            start = reached
         except _Damaged as failure:
-            gap = gap or Gap(start, size, str(failure))
-            start = _next_start(stream, start + 1, limit)
-            continue
-        if gap and owns_gaps:
-            yield gap._replace(end=start)
-        if start >= stop:
-            return
-        yield from records
-        start, gap, owns_gaps = records[0].end, None, True
+            gap = gap or Gap(reached, size, str(failure))
+            start = _next_start(stream, max(reached, start + 1), limit)
     if gap and owns_gaps:
         yield gap
 
@@ -103,38 +115,107 @@ def _next_start(stream: BinaryIO, start: int, size: int) -> int:
     return size
 
 
-def _read_at(stream: BinaryIO, start: int, size: int, max_bytes: int) -> list[Record]:
-    """The plain record, or the records of the gzip member, at `start`."""
+def _read_at(stream: BinaryIO, start: int, size: int, max_bytes: int) -> Iterator[Record | Gap]:
+    """The plain record at `start`, or the records of the gzip member there with the gaps among them."""
     stream.seek(start)
     is_member = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     stream.seek(start)
-    if not is_member:
+    if is_member:
+        yield from _read_member(_Member(stream), start, max_bytes)
+    else:
         fields, block = _read_record(stream, size, max_bytes)
-        return [Record(start, stream.tell(), fields, block)]
-    content, end = _inflate(stream, max_bytes)
-    member, records = io.BytesIO(content), []
-    while not records or member.tell() < len(content):
-        records.append(Record(start, end, *_read_record(member, len(content), max_bytes)))
-    return records
-
-
-def _inflate(stream: BinaryIO, max_bytes: int) -> tuple[bytes, int]:
-    inflater, parts, room = zlib.decompressobj(_GZIP_WINDOW), [], max_bytes + 1
-    while not inflater.eof:
-        packed = stream.read(_READ_BYTES)
-        if not packed:
-            raise _Damaged("truncated gzip member")
+        yield Record(start, stream.tell(), fields, block)
+
+
+class _Member:
+    """The content of one gzip member, inflated as it is read. Where the member is broken, it ends."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self._inflater = stream, zlib.decompressobj(_GZIP_WINDOW)
+        self._held, self._held_from, self._cursor = bytearray(), 0, 0
+        self._consumed = self._consumed_before = stream.tell()
+        self.failure: str | None = None
+
+    def tell(self) -> int:
+        return self._held_from + self._cursor
+
+    def packed_position(self) -> int:
+        """A place in the archive at or just before the bytes that are still to be read."""
+        return self._consumed if self._cursor == len(self._held) else self._consumed_before
+
+    def read(self, count: int) -> bytes:
+        while (missing := self._cursor + count - len(self._held)) > 0 and self._inflate(missing):
+            continue
+        content = bytes(memoryview(self._held)[self._cursor : self._cursor + count])
+        self._cursor += len(content)
+        return content
+
+    def readline(self, limit: int) -> bytes:
+        searched = self._cursor
+        while (end := self._held.find(b"\n", searched)) < 0 and searched - self._cursor < limit:
+            searched = len(self._held)
+            if not self._inflate(_LINE_BYTES):
+                break
+        return self.read(limit if end < 0 else min(end + 1 - self._cursor, limit))
+
+    def begin_record(self) -> bool:
+        """Forget what has been read, and say whether anything follows."""
+        del self._held[: self._cursor]
+        self._held_from, self._cursor = self.tell(), 0
+        return bool(self._held) or self._inflate(_LINE_BYTES)
+
+    def skip_record(self) -> None:
+        """Go back to just after `begin_record`, and from there on to the next version line or the end."""
+        self._cursor = 1
+        while not (found := _VERSION_LINE.search(self._held, self._cursor)):
+            self._cursor = max(self._cursor, len(self._held) - len(_VERSION_LINES[0]))
+            self.begin_record()
+            if not self._inflate(_READ_BYTES):
+                break
+        self._cursor = found.start() if found else len(self._held)
+
+    def _inflate(self, most: int) -> bool:
+        while not self._inflater.eof and not self.failure:
+            packed = self._inflater.unconsumed_tail or self._stream.read(_READ_BYTES)
+            try:
+                content = self._inflater.decompress(packed, most)
+            except zlib.error:
+                self.failure = "corrupt gzip member"
+                break
+            unread = self._inflater.unused_data if self._inflater.eof else self._inflater.unconsumed_tail
+            self._consumed_before, self._consumed = self._consumed, self._stream.tell() - len(unread)
+            if content:
+                self._held += content
+                return True
+            if not packed and not self._inflater.eof:
+                self.failure = "truncated gzip member"
+        return False
+
+
+def _read_member(member: _Member, start: int, max_bytes: int) -> Iterator[Record | Gap]:
+    """A member's last record counts only if the member's own checksum, which follows it, is right too."""
+    reason, intact_until, more = None, 0, member.begin_record()
+    while more:
+        at = member.tell()
         try:
-            parts.append(inflater.decompress(packed, room))
-        except zlib.error as error:
-            raise _Damaged("corrupt gzip member") from error
-        room -= len(parts[-1])
-        if not room:
-            raise _Damaged("oversized record")
-    return b"".join(parts), stream.tell() - len(inflater.unused_data)
+            fields, block = _read_record(member, math.inf, max_bytes)
+        except _Damaged as failure:
+            member.skip_record()
+            reason, more = reason or str(failure), member.begin_record()
+            continue
+        more = member.begin_record()
+        if more or not member.failure:
+            if reason:
+                yield Gap(start, member.packed_position(), reason, intact_until, at)
+            yield Record(start, member.packed_position(), fields, block)
+            reason, intact_until = None, member.tell()
+    if member.failure or not intact_until:
+        raise _Damaged(member.failure or reason or "no version line")
+    if reason:
+        yield Gap(start, member.packed_position(), reason, intact_until, member.tell())
 
 
-def _read_record(stream: BinaryIO, size: int, max_bytes: int) -> tuple[dict[str, str], bytes]:
+def _read_record(stream: BinaryIO | _Member, size: float, max_bytes: int) -> tuple[dict[str, str], bytes]:
     if stream.read(len(_VERSION_LINES[0])) not in _VERSION_LINES:
         raise _Damaged("no version line")
     fields = _read_fields(stream)
@@ -156,7 +237,7 @@ def _read_record(stream: BinaryIO, size: int, max_bytes: int) -> tuple[dict[str,
     return fields, block
 
 
-def _read_fields(stream: BinaryIO) -> dict[str, str]:
+def _read_fields(stream: BinaryIO | _Member) -> dict[str, str]:
     fields, name, room = {}, None, _MAX_HEADER_BYTES
     while (line := stream.readline(room)) != b"\r\n":
         room -= len(line)
