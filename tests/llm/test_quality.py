@@ -44,7 +44,24 @@ def test_a_text_has_the_same_features_in_any_company():
 def test_unlabelled_junk_goes_and_everything_else_stays(spark, ranker):
     kept = quality.keep_good(documents(spark, TEXTS), ranker)
     assert {row.doc_id for row in kept.collect()} == {n for n in TEXTS if n % 4}
-    assert quality.keep_good(kept, ranker).count() == 150
+    assert quality.keep_good(kept, ranker, reject_share=0).count() == 150
+
+
+def test_weights_scores_and_verdicts_agree_with_a_plain_fit(spark):
+    # With a single bad example the pairs are known: each good text against it, four times over.
+    labels = spark.createDataFrame([(n, int(n > 0)) for n in (0, 1, 2, 3, 5)], "doc_id bigint, quality int")
+    docs, features = documents(spark, TEXTS), quality.text_features(list(TEXTS.values())).astype(float)
+    differences, weights = features[[1, 2, 3, 5] * 4] - features[0], np.zeros(quality.FEATURES)
+    for _ in range(20_000):
+        weights -= 0.1 * (0.01 * weights - differences.T @ (1 / (1 + np.exp(differences @ weights))))
+    strengths = features @ weights
+    cut = np.sort(strengths)[39:41].mean()
+
+    learnt = quality.learn_from_labels(docs, labels)
+    assert learnt.bad_share == 0.2 and learnt.weights == pytest.approx(weights, abs=2e-3)
+    rows = quality.score_quality(docs, learnt).orderBy("doc_id").collect()
+    assert [row.score for row in rows] == pytest.approx(1 / (1 + 7 / 3 * np.exp(cut - strengths)), abs=2e-3)
+    assert [row.predicted for row in rows] == (strengths > cut).tolist()
 
 
 def test_a_given_share_is_rejected_from_the_bottom(spark, ranker):

@@ -3,7 +3,7 @@
 Each document has a strength, a weighted sum of features of its text, and the odds that one document is
 preferred to another are e to the difference of their strengths. The weights minimise the logistic loss
 on the feature differences of preference pairs. A ranking has no natural zero, so the corpus is then cut
-at a quantile of its strengths.
+at a quantile of all its strengths: by default at the share of the labels that are bad.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilekin.functions.arrow import matrix_to_lists
-from tilekin.llm.corpus import text_column
+from tilekin.llm.corpus import row_key, text_column, without
 from tilekin.llm.words import Characters, split_words, window_hashes
 from tilekin.session import materialize_as_table
 
@@ -37,10 +37,10 @@ _STRONGEST = 200
 
 
 class Ranker(NamedTuple):
-    """Feature weights, and the strength that best parts good from bad examples if labels were given."""
+    """Feature weights, and the share of the labelled documents that were bad, if labels were given."""
 
     weights: np.ndarray
-    boundary: float = -math.inf
+    bad_share: float = 0.0
 
     def strength(self) -> Column:
         """The strength of each row's `text`."""
@@ -70,22 +70,24 @@ def learn_from_preferences(docs: DataFrame, preferences: DataFrame, max_pairs: i
 def learn_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Ranker:
     """Fit to pairs in which a document whose `quality` is 1 is preferred to one whose quality is 0.
 
-    At most `max_examples` documents of each label are used, chosen by hash. Null labels, contradictory
-    labels and unknown ids are ignored; unless both labels occur, all documents are equally strong.
+    The weights come from at most `max_examples` documents of each label, chosen by hash, and the share of
+    bad documents from all labels. Null labels, contradictory labels and unknown ids are ignored; unless
+    both labels occur, all documents are equally strong.
     """
-    agreed = labels.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    known = agreed.join(docs.select("doc_id"), "doc_id", "semi")
+    agreed = labels.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
+    known = materialize_as_table(agreed.join(docs.select("doc_id"), "doc_id", "semi"))
+    counts = dict(known.groupBy("quality").count().collect())
+    if len(counts) < 2:
+        return Ranker(np.zeros(FEATURES))
     drawn = (known.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1))
     worse, better = (rows.limit(max_examples).toArrow()["doc_id"].to_numpy() for rows in drawn)
-    if not len(worse) or not len(better):
-        return Ranker(np.zeros(FEATURES))
     ids = np.union1d(better, worse)
     features = _features_of(docs, ids)
     good, bad = features[np.searchsorted(ids, better)], features[np.searchsorted(ids, worse)]
 
     count, shuffle = _PAIRS_PER_EXAMPLE * max(len(good), len(bad)), np.random.default_rng(0).permutation
     weights = _fit(good[shuffle(count) % len(good)] - bad[shuffle(count) % len(bad)])
-    return Ranker(weights, _best_boundary(good @ weights, bad @ weights))
+    return Ranker(weights, counts[0] / (counts[0] + counts[1]))
 
 
 def score_quality(
@@ -93,28 +95,24 @@ def score_quality(
 ) -> DataFrame:
     """For every row its `doc_id`, `strength`, a `score` from 0 to 1, and `predicted`, 1 if it passes.
 
-    The score is the chance of being preferred to an anchor document, chosen so that the cut of
-    `strength_cut` scores `pass_mark`. Whole texts are read, null as empty. Rows with a null or repeated
-    id are scored like any other, other columns are ignored, and an empty table yields nothing.
+    The cut is the exact `reject_share` quantile of all rows' strengths, midway between the rows on either
+    side; rows that tie there all pass. The share defaults to the ranker's `bad_share`, which suits labels
+    that are a fair sample of these documents. The score is the chance of being preferred to an anchor
+    document, chosen so that the cut scores `pass_mark`.
+
+    Whole texts are read, null as empty. Rows with a null or repeated id are scored like any other, other
+    columns are ignored, and an empty table yields nothing.
     """
-    ranked = materialize_as_table(docs.select("doc_id", ranker.strength().alias("strength")))
-    anchor = _quantile_cut(ranked, ranker.boundary, reject_share) - math.log(pass_mark / (1 - pass_mark))
+    ranked, cut = _ranked(docs, F.col("doc_id"), ranker, reject_share)
+    anchor = cut - math.log(pass_mark / (1 - pass_mark))
     scored = ranked.withColumn("score", 1 / (1 + F.exp(anchor - F.col("strength"))))
     return scored.withColumn("predicted", (F.col("score") >= pass_mark).cast("int"))
 
 
 def keep_good(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> DataFrame:
-    """The rows that `score_quality` passes, with all their columns. No text is shuffled."""
-    return docs.where(ranker.strength() >= strength_cut(docs, ranker, reject_share))
-
-
-def strength_cut(docs: DataFrame, ranker: Ranker, reject_share: float | None = None) -> float:
-    """The exact `reject_share` quantile of all rows' strengths, midway between the rows on either side.
-
-    Rows that tie at the quantile all pass. By default the share is that of the rows which fall on the
-    bad side of the ranker's labels, so a clean corpus loses nothing.
-    """
-    return _quantile_cut(docs.select(ranker.strength().alias("strength")), ranker.boundary, reject_share)
+    """The rows that `score_quality` passes, with all their columns. Each text is scored once."""
+    ranked, cut = _ranked(docs, row_key().alias("key"), ranker, reject_share)
+    return without(docs, row_key(), ranked.where(F.col("strength") < cut).select("key"))
 
 
 def text_features(texts: list[str]) -> np.ndarray:
@@ -147,18 +145,19 @@ def text_features(texts: list[str]) -> np.ndarray:
     return np.hstack(parts).astype(np.float32)
 
 
-def _quantile_cut(ranked: DataFrame, boundary: float, reject_share: float | None) -> float:
-    if reject_share is not None and not 0 <= reject_share < 1:
+def _ranked(docs: DataFrame, key: Column, ranker: Ranker, share: float | None) -> tuple[DataFrame, float]:
+    """Every row's `key` and `strength`, stored, and the strength below which `share` of them lie."""
+    share = ranker.bad_share if share is None else share
+    if not 0 <= share < 1:
         raise ValueError("the share to reject must be at least 0 and below 1")
+    ranked = materialize_as_table(docs.select(key, ranker.strength().alias("strength")))
     histogram = ranked.groupBy("strength").count()
     strengths, counts = (column.to_numpy() for column in histogram.toArrow().sort_by("strength").columns)
     if not len(strengths):
-        return 0.0
-    if reject_share is None:
-        reject_share = counts[strengths < boundary].sum() / counts.sum()
-    passing = np.searchsorted(np.cumsum(counts) / counts.sum(), reject_share, side="right")
+        return ranked, 0.0
+    passing = np.searchsorted(np.cumsum(counts) / counts.sum(), share, side="right")
     padded = np.concatenate([strengths[:1] - 2, strengths, strengths[-1:] + 2])
-    return float(padded[passing : passing + 2].mean())
+    return ranked, float(padded[passing : passing + 2].mean())
 
 
 def _character_kind(character: str) -> int:
@@ -199,11 +198,3 @@ def _fit(differences: np.ndarray) -> np.ndarray:
         while loss(weights - step) > before:
             step /= 2
         weights = weights - step
-
-
-def _best_boundary(good: np.ndarray, bad: np.ndarray) -> float:
-    """Where to cut the examples' strengths so that the fewest fall on the wrong side."""
-    strengths = np.union1d(good, bad)
-    cuts = np.concatenate([strengths[:1] - 1, (strengths[1:] + strengths[:-1]) / 2])
-    mistakes = np.searchsorted(np.sort(good), cuts) - np.searchsorted(np.sort(bad), cuts)
-    return float(cuts[np.argmin(mistakes)])
