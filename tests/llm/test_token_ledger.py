@@ -56,6 +56,17 @@ def test_counting_distinct_pieces_equals_tokenizing_whole_texts(counter, tokens_
     assert counter(pa.array(["skipped", *texts])[1:]).tolist() == list(map(tokens_in, texts))
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\N{NO-BREAK SPACE}", " \t\n"])
+def test_long_white_space_is_counted_exactly(counter, tokens_in, space):
+    def texts(length: int) -> list[str]:
+        return [f"Title{space * length}end 's", f"\x1c{space * length}"]
+
+    short, longer = (np.array(list(map(tokens_in, texts(length)))) for length in (8001, 16_001))
+    assert counter(pa.array(texts(8001))).tolist() == short.tolist()
+    # The tokenizer itself fails at this length, but every further 8,000 add the same number of tokens.
+    assert counter(pa.array(texts(2_000_001))).tolist() == (short + 249 * (longer - short)).tolist()
+
+
 def test_every_kind_of_vocabulary_counts(spark, tokens_in):
     texts = {1: "Hello <|endoftext|> wörld", 2: None}
     columns = (Tokenizer.load(name).token_count() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))

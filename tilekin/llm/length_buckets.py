@@ -36,7 +36,8 @@ def pack_batches(
     Only the last batch of a bucket can have room left.
 
     A row with no tokens or a null count is one end-of-text token. Rows with a null or repeated id are
-    each packed. Other columns are ignored, and an empty table yields nothing.
+    each packed, and no result depends on how the rows are partitioned. Other columns are ignored, and an
+    empty table yields nothing.
     """
     if not 1 <= context <= batch_tokens or buckets < 1:
         raise ValueError("a batch must hold a sequence of the context size, and there must be a bucket")
@@ -79,7 +80,8 @@ def optimal_buckets(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """The ascending lengths of at most `buckets` buckets that pad the counted lengths least.
 
     The cheapest way to cover the first j lengths with k buckets extends a cheapest way with k - 1. The
-    best start of the last bucket never moves left as j grows, so each k takes n log n steps.
+    best start of the last bucket never moves left as j grows, so each k takes n log n steps. Among equally
+    good sets of lengths, the second longest is made as short as it can be, then the third, and so on.
     """
     lengths = sorted(histogram)
     before = np.cumsum([0, *(histogram[length] for length in lengths)])

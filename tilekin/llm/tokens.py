@@ -1,7 +1,9 @@
 """Counting the tokens of whole texts with published tokenizer vocabularies."""
 
 import base64
+import functools
 import hashlib
+import itertools
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -10,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -23,6 +26,10 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies split a text before they merge its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pieces that the pattern makes of long white space, on which tiktoken's matcher runs out of stack.
+_LONG_SPACE = 4096
+_LONG_SPACE_PATTERN = rf"(?<!\p{{White_Space}})(\p{{White_Space}}{{{_LONG_SPACE},}})(?!\P{{White_Space}})"
+
 _RUN_BYTES = 2**20
 _REMEMBERED_PIECES = 500_000
 _REMEMBERED_PIECE_BYTES = 24
@@ -53,7 +60,10 @@ class Tokenizer(NamedTuple):
         return f"{Path(self.file_name).stem}@{hashlib.sha256(self.content).hexdigest()[:8]}"
 
     def token_count(self) -> Column:
-        """The tokens in each row's `text`; 0 if it is null. Special tokens in it count as plain text."""
+        """The tokens in each row's `text`; 0 if it is null. Special tokens in it count as plain text.
+
+        The count is exact for texts of any length, and for words and white space of any length in them.
+        """
 
         def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             counter = self._counter()
@@ -68,10 +78,7 @@ class Tokenizer(NamedTuple):
         if self.file_name.endswith(".tiktoken"):
             lines = map(bytes.split, self.content.splitlines())
             ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-            encoding = tiktoken.Encoding(
-                self.file_name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-            )
-            return _PieceCounter(_text_by_text(encoding.encode_ordinary))
+            return _PieceCounter(_text_by_text(_byte_pair_encoder(ranks)))
         if self.file_name.endswith(".json"):
             model = tokenizers.Tokenizer.from_buffer(self.content)
             model.encode_special_tokens = True
@@ -81,6 +88,21 @@ class Tokenizer(NamedTuple):
         return _text_by_text(sentencepiece.SentencePieceProcessor(model_proto=self.content).encode)
 
 
+def _byte_pair_encoder(ranks: dict[bytes, int]) -> Callable[[str], list]:
+    @functools.cache
+    def splitting_by(pattern: str) -> Callable[[str], list]:
+        encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return encoding.encode_ordinary
+
+    def encode(text: str) -> list:
+        if len(text) < _LONG_SPACE:
+            return splitting_by(SPLIT_PATTERN)(text)
+        parts = zip(regex.split(_LONG_SPACE_PATTERN, text), itertools.cycle([SPLIT_PATTERN, r"\s+"]))
+        return [token for part, pattern in parts for token in splitting_by(pattern)(part)]
+
+    return encode
+
+
 def _text_by_text(encode: Callable[[str], list]) -> Counter:
     def count(texts: pa.Array) -> np.ndarray:
         return np.array([len(encode(text)) for _, run in text_runs(texts) for text in run], np.int64)
