@@ -1,20 +1,25 @@
 """Secret scans. Every credential here is made up for the tests."""
 
+import functools
 import hashlib
+import itertools
+import math
 import random
 import re
 import tracemalloc
 
+import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import LONG_TEXT, ODD_ROWS, documents, with_clashing_columns
 from tilekin.llm import jobs, secret_scan
 from tilekin.llm.corpus import read_corpus
-from tilekin.llm.guess_cost import Guesser
+from tilekin.llm.guess_cost import KEY_ROWS, LOOK_ALIKES, SHIFTED_KEY_ROWS, WEAK_WORDS, Guesser
 
-GUESSER = Guesser(["correct", "horse", "battery", "staple"])
+RANKS = {"correct": 1, "horse": 2, "battery": 3, "staple": 4}
+GUESSER = Guesser(RANKS)
 HEX = "0123456789abcdef" * 2
 FRAGMENTS = [
     "password",
@@ -42,18 +47,57 @@ def shapes(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: span[1])
 
 
-@settings(deadline=None)
-@given(st.lists(st.sampled_from(["horse", "qwe", "aa", "1984", "P4ss", "#", "z"]), max_size=4).map("".join))
-def test_no_segmentation_is_cheaper(value):
-    segments = list(GUESSER.segments(value))
-
-    def costs(start: int) -> list[float]:
-        onward = [s.bits + rest for s in segments if s.start == start for rest in costs(s.end)]
-        return onward or [0.0]
-
+def pattern_prices(part: str) -> list[float]:
+    """What a string costs as one word, date, walk or repeat, straight from their definitions."""
+    prices, ranks = [], {word: rank for rank, word in enumerate(WEAK_WORDS, 1)} | RANKS
+    capitals = sum(map(str.isupper, part))
+    for word in {part.lower(), "".join(LOOK_ALIKES.get(sign, sign) for sign in part.lower())} & ranks.keys():
+        swaps = sum(a != b for a, b in zip(word, part.lower()))
+        simple = part.isupper() or part[1:].islower()
+        prices.append(math.log2(ranks[word]) + swaps + (min(capitals, 1) if simple else capitals))
+
+    year, month, day = r"(19|20)\d\d", "(0?[1-9]|1[0-2])", r"(0?[1-9]|[12]\d|3[01])"
+    prices += [math.log2(100)] * bool(re.fullmatch(year, part))
+    orders = (year, month, day), (day, month, rf"({year}|\d\d)"), (month, day, rf"({year}|\d\d)")
+    for fields, mark in itertools.product(orders, ["", *"-./_"] * part[0].isdigit()):
+        prices += [math.log2(36_500) + 2 * len(mark)] * bool(re.fullmatch(re.escape(mark).join(fields), part))
+
+    layers = enumerate((KEY_ROWS, SHIFTED_KEY_ROWS))
+    keys = {key: (y, x, z) for z, rows in layers for y, row in enumerate(rows) for x, key in enumerate(row)}
+    moves = [np.subtract(keys[b], keys[a]).tolist() for a, b in itertools.pairwise(part)]
+    if len(part) > 2 and all(max(abs(y), abs(x), abs(x + y)) == 1 for y, x, _ in moves):
+        turns = len(list(itertools.groupby(move[:2] for move in moves)))
+        prices.append(math.log2(len(keys) * 6**turns * (len(part) - 2)) + sum(abs(z) for *_, z in moves))
+
+    if (period := (part + part).index(part, 1)) < len(part):
+        prices.append(least_cost(part[:period]) + math.log2(len(part) // period))
+    return prices
+
+
+@functools.cache
+def least_cost(value: str) -> float:
+    if not value:
+        return 0.0
+    kinds = (value[-1] in "-_. ", 4), (value[-1].isdigit(), 10), (value[-1].islower(), 26), (True, 52)
+    by_force = least_cost(value[:-1]) + math.log2(next(count for holds, count in kinds if holds))
+    endings = ((cut, bits) for cut in range(len(value)) for bits in pattern_prices(value[cut:]))
+    return min([by_force, *(least_cost(value[:cut]) + 1 + bits for cut, bits in endings)])
+
+
+PIECES = ["horse", "qwe", "rtyu", "WSX", "aa", "as", "1984", "1.2.", "12", "P4ss", "#", "z"]
+
+
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.tuples(st.lists(st.sampled_from(PIECES), max_size=3), st.integers(4, 14)), max_size=2))
+@example([(["1234567890poiuytrewqasdfghjkl"], 4)])
+@example([(["pass"], 4), (["x8Kq2mZ7vB1nR5tY9wE3uI6oP0aS4dF2g"], 13)])
+@example([(["qwerewq", "asdsa"], 15), (["s"], 160), (["staple"], 4)])
+def test_no_segmentation_is_cheaper(units_and_quarters):
+    units = (("".join(pieces), quarters) for pieces, quarters in units_and_quarters)
+    value = "".join((unit * quarters)[: len(unit) * quarters // 4] for unit, quarters in units)
     chosen = GUESSER.segmentation(value)
     assert "".join(value[segment.start : segment.end] for segment in chosen) == value
-    assert GUESSER.bits(value) == pytest.approx(min(costs(0)))
+    assert GUESSER.bits(value) == pytest.approx(least_cost(value))
 
 
 @pytest.mark.parametrize(
@@ -85,9 +129,7 @@ def test_a_long_value_takes_little_memory():
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
 def test_shapes_agree_with_their_plain_patterns(text):
-    assert [
-        span[:3] for span in secret_scan.find_secrets(text, GUESSER) if span[0] != "unguessable"
-    ] == shapes(text)
+    assert [span for span in secret_scan.find_candidates(text) if span[0] != "unguessable"] == shapes(text)
 
 
 def test_only_hard_values_are_reported_in_loose_contexts(spark):
@@ -103,11 +145,25 @@ def test_only_hard_values_are_reported_in_loose_contexts(spark):
     easy += ["the password is incorrect.", "pwd=qwertyuiop1234", "the password is wunderschön"]
     texts = [*hard, *easy, "Wunderschön, so wunderschön!"]
     docs = documents(spark, dict(enumerate(texts)))
-    assert {"password", "wunderschön"} <= set(words := secret_scan.common_words(docs))
-    rows = secret_scan.scan_secrets(docs, words).collect()
+    assert {"password", "wunderschön"} <= dict(secret_scan.ranked_words(docs).collect()).keys()
+    rows = secret_scan.scan_secrets(docs).collect()
     assert {row.text: row.text[s.start : s.end] for row in rows for s in row.secrets} == hard
 
 
+def test_the_rarest_and_longest_words_of_a_corpus_are_known(cramped_spark):
+    common = " ".join(map("".join, itertools.product("bcdfghjklmnpqrst", repeat=4)))
+    rare = "zweiundvierzigstundenwochenendschicht"
+    docs = documents(cramped_spark, {1: common, 2: common, 3: f"{rare} {rare}", 4: f"pwd={rare.title()}7"})
+    ((span,),) = secret_scan.scan_secrets(docs, min_bits=0).where("doc_id = 4").select("secrets").first()
+    assert span.patterns == "word+brute"
+    assert span.guess_bits == pytest.approx(math.log2(16**4 + 1) + 2 + math.log2(10))
+
+
+def test_a_long_repeated_unit_costs_little_more_than_one_copy():
+    unit = random.Random(1).randbytes(2000).hex()
+    assert GUESSER.bits(unit * 4) == pytest.approx(GUESSER.bits(unit) + 3)
+
+
 def test_the_job_digests_the_shapes_of_every_document(spark, sample_dir):
     texts = dict(read_corpus(spark, sample_dir, "documents").select("doc_id", "text").collect())
     rows = jobs.document_secrets(spark, sample_dir).collect()
@@ -123,11 +179,11 @@ def test_the_job_digests_the_shapes_of_every_document(spark, sample_dir):
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (None, f"{LONG_TEXT} token={HEX * 1000}")]
     docs = with_clashing_columns(documents(spark, rows))
-    scanned = secret_scan.scan_secrets(docs, secret_scan.common_words(docs))
+    scanned = secret_scan.scan_secrets(docs)
     assert scanned.columns == docs.columns and scanned.count() == len(rows)
     assert all([span[:3] for span in row.secrets] == shapes(row.text or "") for row in scanned.collect())
 
 
 def test_empty_table(spark):
-    assert secret_scan.common_words(documents(spark, [])) == []
+    assert secret_scan.ranked_words(documents(spark, [])).isEmpty()
     assert secret_scan.scan_secrets(documents(spark, [])).collect() == []

@@ -1,21 +1,17 @@
 """How hard a value is to guess: the cheapest way to spell it from patterns that an attacker tries first.
 
 Costs are in bits, the binary logarithm of a number of guesses, so those of consecutive segments add up
-(Wheeler, USENIX Security 2016).
+(Wheeler, USENIX Security 2016). Words, walks and repeated units may have any length.
 """
 
 import functools
-import heapq
 import itertools
 import math
 import re
 from array import array
-from collections.abc import Iterable, Iterator
-from operator import attrgetter
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-import numpy as np
-
 # Well-known weak passwords and the words that placeholders are made of, the likeliest first.
 WEAK_WORDS = """
     password 123456 secret changeme admin test example your my token key api here xxx none null true false
@@ -29,6 +25,8 @@ KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 SHIFTED_KEY_ROWS = ("!@#$%^&*()_+", "QWERTYUIOP{}", 'ASDFGHJKL:"', "ZXCVBNM<>?")
 LOOK_ALIKES = {"4": "a", "@": "a", "3": "e", "1": "i", "!": "i", "0": "o", "5": "s", "$": "s", "7": "t"}
 
+SHORTEST_WORD = 3
+
 _KEYS = {
     key: (row, column)
     for rows in (KEY_ROWS, SHIFTED_KEY_ROWS)
@@ -48,16 +46,14 @@ _DATE_ORDERS = (
     (_DAY, _MONTH, f"(?:{_YEAR}|[0-9]{{2}})"),
     (_MONTH, _DAY, f"(?:{_YEAR}|[0-9]{{2}})"),
 )
-_DATES = [
-    *((re.compile(rf"(?=({a}([-./_]?){b}\2{c}))"), math.log2(365 * 100)) for a, b, c in _DATE_ORDERS),
-    (re.compile(f"(?=({_YEAR}))"), math.log2(100)),
-]
+_DATE = re.compile("|".join(rf"{a}([-./_]?){b}\{n}{c}" for n, (a, b, c) in enumerate(_DATE_ORDERS, 1)))
+# No date has fewer than four characters or more than ten.
+_DATE_LIKE = re.compile(r"[0-9][-./_0-9]{3,9}")
 
 _PATTERN_CHOICE_BITS = 1.0
-_LONGEST_WALK = 16
-_LONGEST_UNIT = 32
-# How many characters at either end of a repetition may go to the pattern beside it.
-_REPEAT_OVERLAP = 24
+_SHIFTED_KEYS = "".join(SHIFTED_KEY_ROWS)
+_WEAK_RANKS = {word: rank for rank, word in enumerate(WEAK_WORDS, 1)}
+_ROUNDING_BITS = 1e-9
 
 
 class Segment(NamedTuple):
@@ -69,16 +65,41 @@ class Segment(NamedTuple):
     bits: float
 
 
+class _Repetition(NamedTuple):
+    """A longest stretch that holds its shortest unit, of `period` characters, at least twice."""
+
+    start: int
+    end: int
+    period: int
+
+
+class _Openings(list):
+    """The starts and costs so far of walks or repeats that are open to end at the place at hand.
+
+    What the length adds grows ever more slowly, so a start that loses to an earlier one is out for good.
+    """
+
+    def cheapest(self, end: int, step: int) -> tuple[int, float]:
+        """The best start, and its cost with the logarithm of the number of steps from there to `end`."""
+        bits, best = min((bits + math.log2((end - at) // step), n) for n, (at, bits) in enumerate(self))
+        del self[best + 1 :]
+        return self[best][0], bits + _PATTERN_CHOICE_BITS
+
+
+def readings(value: str) -> list[str]:
+    """A value in small letters, and then, if that differs, with letters for its look-alike signs."""
+    lowered = "".join(character.lower()[0] for character in value)
+    return list(dict.fromkeys([lowered, lowered.translate(str.maketrans(LOOK_ALIKES))]))
+
+
 class Guesser:
-    """An attacker who knows some word lists, each with its likeliest word first."""
+    """An attacker who knows the weak passwords, and further words of 3 or more letters by their `ranks`."""
 
-    def __init__(self, *word_lists: Iterable[str]) -> None:
-        self._ranks: dict[str, int] = {}
-        for words in (WEAK_WORDS, *word_lists):
-            for rank, word in enumerate(words, 1):
-                self._ranks[word] = min(rank, self._ranks.get(word, rank))
-        self._beginnings = {word[:end] for word in self._ranks for end in range(1, len(word) + 1)}
-        self._unit_bits = functools.lru_cache(4096)(self.bits)
+    def __init__(self, ranks: Mapping[str, int] | None = None) -> None:
+        known = {word: min(rank, _WEAK_RANKS.get(word, rank)) for word, rank in (ranks or {}).items()}
+        self._ranks, self._lengths = _WEAK_RANKS | known, {}
+        for word in self._ranks:
+            self._lengths.setdefault(word[:SHORTEST_WORD], set()).add(len(word))
 
     def bits(self, value: str) -> float:
         """The cost of the cheapest segmentation; 0 for the empty value."""
@@ -87,64 +108,71 @@ class Guesser:
     def segmentation(self, value: str) -> list[Segment]:
         """The segments that cover `value` at the least total cost.
 
-        Only the cheapest way to reach each place is remembered, so a long value takes little memory.
+        A repeat costs its unit and its count, and a long unit has too many rotations to cost them all. So
+        units start with a lower bound, and are costed only once a cheapest segmentation relies on them.
         """
+        repetitions, unit_bits, cost = _repetitions(value), {}, functools.cache(self.bits)
+        while True:
+            segments, understated = self._cheapest(value, repetitions, unit_bits), False
+            for segment, period in (found for found in segments if found[1]):
+                unit_bits[segment.start, period] = bits = cost(value[segment.start : segment.start + period])
+                bits += math.log2((segment.end - segment.start) // period) + _PATTERN_CHOICE_BITS
+                understated |= bits > segment.bits + _ROUNDING_BITS * len(value)
+            if not understated:
+                return [segment for segment, _ in segments]
+            del segments
+
+    def _cheapest(self, value: str, repetitions: list, unit_bits: dict) -> list[tuple[Segment, int]]:
+        """The cheapest segments, each with its period if it is a repeat. Memory is a few numbers a place."""
         places = len(value) + 1
-        cheapest, starts, kinds = array("d", [math.inf]) * places, array("q", [0]) * places, [""] * places
-        cheapest[0] = 0.0
-        for kind, start, end, bits in self.segments(value):
-            if cheapest[start] + bits < cheapest[end]:
-                cheapest[end], starts[end], kinds[end] = cheapest[start] + bits, start, kind
+        cheapest, kinds = array("d", [math.inf]) * places, [""] * places
+        starts, periods = array("q", [0]) * places, array("q", [0]) * places
+        cheapest[0], spellings, ahead, repeats = 0.0, readings(value), sorted(repetitions, reverse=True), {}
+
+        def offer(kind: str, start: int, end: int, total: float, period: int = 0) -> None:
+            if total < cheapest[end]:
+                cheapest[end], starts[end], kinds[end], periods[end] = total, start, kind, period
+
+        for at, walk in enumerate(_walks(value, cheapest)):
+            for segment in (*self._words(value, spellings, at), *_dates(value, at)):
+                offer(*segment[:3], cheapest[at] + segment.bits)
+            end = at + 1
+            offer("brute", at, end, cheapest[at] + _character_bits(value[at]))
+            if walk:
+                offer("walk", walk[0], end, walk[1])
+
+            while ahead and ahead[-1].start == at:
+                repeats[ahead.pop()] = {}
+            for (first, last, period), by_phase in list(repeats.items()):
+                if (start := end - 2 * period) >= first:
+                    # Nothing spells the first copy for less than the cheapest way to its end.
+                    known = unit_bits.get((start, period))
+                    bits = cheapest[start + period] if known is None else cheapest[start] + known
+                    openings = by_phase.setdefault(start % period, _Openings())
+                    openings.append((start, bits))
+                    start, total = openings.cheapest(end, period)
+                    offer("repeat", start, end, total, period)
+                if end == last:
+                    del repeats[first, last, period]
 
         chosen, end = [], len(value)
         while end:
             start = starts[end]
             while kinds[start] == kinds[end] == "brute":
                 start = starts[start]
-            chosen.append(Segment(kinds[end], start, end, cheapest[end] - cheapest[start]))
+            chosen.append((Segment(kinds[end], start, end, cheapest[end] - cheapest[start]), periods[end]))
             end = start
         return chosen[::-1]
 
-    def segments(self, value: str) -> Iterator[Segment]:
-        """Every segment that a segmentation may use, in the order of their starts."""
-        lowered = "".join(character.lower()[0] for character in value)
-        readings = dict.fromkeys([lowered, lowered.translate(str.maketrans(LOOK_ALIKES))])
-        codes = np.fromiter(map(ord, value), np.uint32)
-        periods = range(1, min(len(value) // 2, _LONGEST_UNIT) + 1)
-        return heapq.merge(
-            (Segment("brute", at, at + 1, _character_bits(character)) for at, character in enumerate(value)),
-            *(self._words(value, lowered, reading) for reading in readings),
-            *(_dates(value, *date_format) for date_format in _DATES),
-            *(self._repeats(value, codes, period) for period in periods),
-            _walks(value),
-            key=attrgetter("start"),
-        )
-
-    def _words(self, value: str, lowered: str, reading: str) -> Iterator[Segment]:
-        for start in range(len(value)):
-            for end in range(start + 1, len(value) + 1):
-                word = reading[start:end]
-                if word not in self._beginnings:
-                    break
-                if word in self._ranks:
-                    swaps = sum(a != b for a, b in zip(word, lowered[start:end]))
+    def _words(self, value: str, spellings: list[str], start: int) -> Iterator[Segment]:
+        for reading in spellings:
+            for length in self._lengths.get(reading[start : start + SHORTEST_WORD], ()):
+                end = start + length
+                if end <= len(value) and (word := reading[start:end]) in self._ranks:
+                    swaps = sum(a != b for a, b in zip(word, spellings[0][start:end]))
                     bits = math.log2(self._ranks[word]) + swaps + _capital_bits(value[start:end])
                     yield _pattern("word", start, end, bits)
 
-    def _repeats(self, value: str, codes: np.ndarray, period: int) -> Iterator[Segment]:
-        """Two or more copies of a unit of `period` characters, which cost the unit and their count."""
-        echoes = (codes[period:] == codes[:-period]).tobytes()
-        for run in re.finditer(b"\x01{%d,}" % period, echoes):
-            first, last = run.start(), run.end() + period
-            has_shorter_unit = value[first : first + period] in value[first + 1 : first + 2 * period - 1]
-            if has_shorter_unit:
-                continue
-            for start in range(first, min(first + _REPEAT_OVERLAP, last - 2 * period) + 1):
-                unit_bits = self._unit_bits(value[start : start + period])
-                fewest = max((last - _REPEAT_OVERLAP - start) // period, 2)
-                for copies in range(fewest, (last - start) // period + 1):
-                    yield _pattern("repeat", start, start + copies * period, unit_bits + math.log2(copies))
-
 
 def _pattern(kind: str, start: int, end: int, bits: float) -> Segment:
     return Segment(kind, start, end, bits + _PATTERN_CHOICE_BITS)
@@ -162,21 +190,63 @@ def _capital_bits(word: str) -> int:
     return min(capitals, 1) if word.isupper() or word[1:].islower() else capitals
 
 
-def _dates(value: str, pattern: re.Pattern, bits: float) -> Iterator[Segment]:
-    for match in pattern.finditer(value):
-        yield _pattern("date", *match.span(1), bits + (0 if match[1].isdigit() else 2))
-
-
-def _walks(value: str) -> Iterator[Segment]:
-    """Runs of neighbouring keys, which cost their first key, their length and each change of direction."""
-    steps = [_NEIGHBOURS.get(keys) for keys in itertools.pairwise(value)]
-    shifted = "".join(SHIFTED_KEY_ROWS)
-    for start in range(len(steps)):
-        bits = math.log2(len(_KEYS))
-        for at in range(start, min(len(steps), start + _LONGEST_WALK - 1)):
-            if steps[at] not in _KEY_STEPS:
-                break
-            bits += math.log2(len(_KEY_STEPS)) * (at == start or steps[at] != steps[at - 1])
-            bits += (value[at] in shifted) != (value[at + 1] in shifted)
-            if at > start:
-                yield _pattern("walk", start, at + 2, bits + math.log2(at - start))
+def _dates(value: str, start: int) -> Iterator[Segment]:
+    if stretch := _DATE_LIKE.match(value, start):
+        if re.match(_YEAR, stretch[0]):
+            yield _pattern("date", start, start + 4, math.log2(100))
+        for end in range(start + 4, stretch.end() + 1):
+            if date := _DATE.fullmatch(value, start, end):
+                yield _pattern("date", start, end, math.log2(365 * 100) + (0 if date[0].isdigit() else 2))
+
+
+def _walks(value: str, cheapest: array) -> Iterator[tuple[int, float] | None]:
+    """For each character, the start and total cost of the best keyboard walk that ends with it, if any.
+
+    A walk has three or more neighbouring keys, and costs its first key, its length and each change of
+    direction or shift. `cheapest` has to be final up to a character by the time that it is reached.
+    """
+    openings, walked, steps = _Openings(), [0.0, 0.0], [None, None]
+    for at in range(len(value)):
+        steps = [steps[1], _NEIGHBOURS.get((value[at - 1], value[at])) if at else None]
+        shift = (value[at - 1] in _SHIFTED_KEYS) != (value[at] in _SHIFTED_KEYS)
+        if None in steps:
+            openings.clear()
+            walked = [0.0, shift]
+            yield None
+            continue
+        # `walked` adds up all turns and shifts so far, without and with the shift of the last step.
+        first_step = math.log2(len(_KEYS) * len(_KEY_STEPS))
+        openings.append((at - 2, cheapest[at - 2] + first_step - walked[0]))
+        turned = walked[1] + math.log2(len(_KEY_STEPS)) * (steps[0] != steps[1])
+        walked = [turned, turned + shift]
+        start, bits = openings.cheapest(at - 1, 1)
+        yield start, bits + walked[1]
+
+
+def _repetitions(value: str) -> list[_Repetition]:
+    """A repetition repeats at least one character whose place is a multiple of its period."""
+    found, wide = [], []
+    for period in range(1, len(value) // 2 + 1):
+        wide = [known for known in wide if known.end - known.start >= 2 * period]
+        shorter = (known for known in wide if period % known.period == 0)
+        explained = {at for a, b, _ in shorter for at in range(a + -a % period, b - period, period)}
+        end = 0
+        for at in range(0, len(value) - period, period):
+            if value[at] == value[at + period] and at + period >= end and at not in explained:
+                start, end = at - _echo(value, at, period, -1), at + period + _echo(value, at, period, 1)
+                if end - start >= 2 * period:
+                    found.append(_Repetition(start, end, period))
+                    wide.append(found[-1])
+    return found
+
+
+def _echo(value: str, at: int, period: int, direction: int) -> int:
+    """For how many characters from `at`, forwards or backwards, the value recurs `period` places later."""
+    most, length, stride = at if direction < 0 else len(value) - period - at, 0, 1
+    while stride := min(stride, most - length):
+        low = at + length if direction > 0 else at - length - stride
+        if value[low : low + stride] == value[low + period : low + period + stride]:
+            length, stride = length + stride, 2 * stride
+        else:
+            stride //= 2
+    return length

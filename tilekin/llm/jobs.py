@@ -44,7 +44,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     docs = read_corpus(spark, data_dir, "documents")
-    return secret_scan.scan_secrets(docs, secret_scan.common_words(docs)).select(
+    return secret_scan.scan_secrets(docs).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.SHAPES),
         F.sha2(spelled(of_kind(*secret_scan.SHAPES)), 256).alias("base_sha256"),
