@@ -1,15 +1,28 @@
 """Surrogates for personal data. All people, numbers and addresses are made up for the tests."""
 
+import ipaddress
+import random
 import re
+from collections import defaultdict
 
 import pytest
 
-from tests.llm.samples import LONG_TEXT, ODD_ROWS, as_tuples, documents, in_order, with_clashing_columns
+from tests.llm.samples import (
+    LONG_TEXT,
+    ODD_ROWS,
+    as_tuples,
+    documents,
+    in_order,
+    prose,
+    with_clashing_columns,
+    words,
+)
 from tilekin.llm import jobs, surrogates
 from tilekin.llm.corpus import read_corpus
-from tilekin.llm.entities import GIVEN_NAMES, find_mentions, script_of
+from tilekin.llm.entities import find_mentions, script_of
+from tilekin.llm.names import GIVEN_NAMES
 from tilekin.llm.stand_ins import GIVEN_NAME_ENDINGS, draw, render
-from tilekin.llm.surrogates import assign_surrogates, replace_personal_data
+from tilekin.llm.surrogates import assign_surrogates, replace_personal_data, seal, unseal
 
 KEY = b"a key for the tests"
 IDENTIFIERS = {
@@ -18,6 +31,7 @@ IDENTIFIERS = {
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
     "+44 20 7946 0958": "phone",
+    "+49 (0)30 1234567890": "phone",
     "192.0.2.17": "ipv4",
     "2001:db8::8a2e:7334": "ipv6",
     "4111 1111 1111 1111": "card",
@@ -47,6 +61,16 @@ def test_a_stand_in_is_valid_and_written_like_the_original(written, attempt):
     )
 
 
+@pytest.mark.parametrize("written", IDENTIFIERS)
+def test_a_stand_in_stays_valid_however_often_it_is_drawn_again(written):
+    ((_, _, kind, value, _),) = find_mentions(written)
+    for attempt in range(60):
+        stand_in = draw(KEY, kind, value, None, attempt)
+        rendered = render(kind, written, stand_in)
+        assert [mention[2:4] for mention in find_mentions(rendered)] == [(kind, stand_in)]
+        assert kind in ("email", "ipv4", "ipv6") or layout(rendered) == layout(written)
+
+
 @pytest.mark.parametrize("script, gender", GIVEN_NAMES)
 def test_given_names_keep_their_gender_and_script(script, gender):
     name = GIVEN_NAMES[script, gender][0]
@@ -68,12 +92,17 @@ def test_family_names_keep_their_gendered_ending_and_any_script():
         ("my name is Dr. Quill", [("quill", None)]),
         ("Prof. Dr. Quill", [("quill", None)]),
         ("Ask Tomasz Nowak <nowak.tomasz7@example.com>.", [("tomasz", "male"), ("nowak", None)]),
+        ("John Fitzgerald Kennedy", [("john", "male"), ("fitzgerald", "neutral"), ("kennedy", None)]),
+        ("John F. Kennedy. Then more.", [("john", "male"), ("f", None), ("kennedy", None)]),
+        ("Dear Xiomara Miller Foundation", [("xiomara", "female"), ("miller", None)]),
+        ("PLEASE CALL JOHN QUILL RIGHT NOW", [("john", "male"), ("quill", None)]),
+        ("Dr. van der Berg", [("berg", None)]),
         ("Sales are up. Team leads write to sales.team@example.com.", []),
     ],
 )
 def test_unlisted_names_are_found_by_their_context(text, people):
-    ((_, mentions),) = surrogates._mentions([text])
-    assert [(m.value, m.gender) for m in mentions if m.kind != "email"] == people
+    ((_, sorts),) = surrogates._suspects([text])
+    assert [(m.value, m.gender) for m in find_mentions(text, **sorts) if m.kind != "email"] == people
 
 
 def test_numbers_and_words_that_only_look_personal_are_left_alone():
@@ -106,18 +135,81 @@ def test_mentions_of_one_entity_corefer_across_the_corpus(request, session):
     assert not real.intersection(surrogate for found in spelled.values() for surrogate in found)
 
 
+def test_entities_corefer_across_spellings_and_no_table_holds_them_in_plain(spark, monkeypatch):
+    tables, store = [], surrogates.materialize_as_table
+    monkeypatch.setattr(surrogates, "materialize_as_table", lambda t: tables.append(store(t)) or tables[-1])
+    texts = [
+        "My name is Priyanka Raman.",
+        "Priyanka Raman wrote the report.",
+        "+33 6 12 34 56 78,+33612345678",
+        "BE68 5390 0754 7034 BIC GKCCBEBB",
+        "Mary Quill <mary.quill@mail.test>",
+        "mary.quill@mail.test mary.quill@post.test",
+    ]
+    rows = replace_personal_data(documents(spark, dict(enumerate(texts))), KEY).orderBy("doc_id").collect()
+    introduced, bare, phones, account, signed, addresses = (row.text for row in rows)
+
+    assert introduced != texts[0] and bare == f"{introduced[11:-1]} wrote the report."
+    spaced, compact = phones.split(",")
+    assert spaced.replace(" ", "") == compact != "+33612345678" and compact.startswith("+33")
+    assert account != texts[3] and re.fullmatch(r"BE\d\d( \d{4}){3} BIC GKCCBEBB", account)
+    given, family, address = re.fullmatch(r"(\w+) (\w+) <(.*)>", signed).groups()
+    assert address.startswith(f"{given}.{family}".lower())
+    assert addresses.split()[0] == address != addresses.split()[1]
+    stored = repr([table.collect() for table in tables]).lower()
+    assert not any(value in stored for value in ("priyanka", "raman", "quill", "612345678", "53900754"))
+
+
+def test_planted_entities_of_every_kind_are_replaced(spark):
+    dice = random.Random(0)
+
+    def digits(pattern: str) -> str:
+        return re.sub("#", lambda _: dice.choice("123456789"), pattern)
+
+    def card() -> str:
+        body = digits("4##############")
+        doubled = (sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(body))
+        return dice.choice(["", " ", "-"]).join(re.findall("....", f"{body}{-sum(doubled) % 10}"))
+
+    def account() -> str:
+        number = digits("#" * 18)
+        return " ".join(re.findall(".{1,4}", f"DE{98 - int(f'{number}131400') % 97:02}{number}"))
+
+    def person(number: int) -> tuple[str, str]:
+        given, family = (f"{word}x".capitalize() for word in words(2, 1000 + number // 2))
+        contexts = "Dr. {} {}", "my name is {} {}", "Kevin {} {}", "Mrs {} van {}", "Prof. {} J. {}"
+        written = ("{} {}" if number % 2 else dice.choice(contexts)).format(given, family)
+        return (written.upper(), family.upper()) if number % 10 == 1 else (written, family)
+
+    makers = {
+        "email": lambda: digits(dice.choice(["user###@mail.test", "a.b+c##@x.y.test"])),
+        "phone": lambda: digits(dice.choice(["(2##) 555-####", "+44 20 #### ####", "+8190########"])),
+        "ipv4": lambda: str(ipaddress.IPv4Address(dice.getrandbits(32))),
+        "ipv6": lambda: str(ipaddress.IPv6Address(0x20010DB8 << 96 | dice.getrandbits(48))),
+        "ssn": lambda: digits("2##-##-####"),
+        "card": card,
+        "iban": account,
+    }
+    planted = [(kind, *[make()] * 2) for kind, make in makers.items() for _ in range(30)]
+    planted += [("name", *person(number)) for number in range(60)]
+    texts = {n: f"{prose(9, n)} See {written}, {prose(9, -n)}" for n, (_, written, _) in enumerate(planted)}
+    replaced = defaultdict(list)
+    for row in replace_personal_data(documents(spark, texts), KEY).collect():
+        kind, _, value = planted[row.doc_id]
+        replaced[kind].append(value not in row.text)
+        assert row.text.startswith(prose(9, row.doc_id)) and row.text.endswith(prose(9, -row.doc_id))
+    assert {kind: sum(found) / len(found) for kind, found in replaced.items()} == dict.fromkeys(replaced, 1)
+
+
 def test_collisions_are_resolved_even_in_a_crowded_format(spark):
     addresses = [f"1.{a}.{b}.{c}" for a in range(10) for b in range(10) for c in range(5)]
-    names = GIVEN_NAMES["GREEK", "female"][:4]
-    entities = [(("ipv4", address), None) for address in addresses] + [
-        (("given_name", n), "female") for n in names
-    ]
-    table = spark.createDataFrame(entities, "entity struct<kind: string, value: string>, gender string")
-    chosen = {row.entity.value: row.surrogate for row in assign_surrogates(table, KEY).collect()}
+    entities = [(seal(KEY, address), "ipv4", None) for address in addresses]
+    entities += [(seal(KEY, name), "given_name", "female") for name in GIVEN_NAMES["GREEK", "female"][:4]]
+    table = spark.createDataFrame(entities, "entity binary, kind string, gender string")
+    chosen = {unseal(KEY, real): unseal(KEY, new) for real, new in assign_surrogates(table, KEY).collect()}
     assert len({draw(KEY, "ipv4", address, None, 0) for address in addresses}) < len(addresses)
-    assert len(
-        set(chosen.values())
-    ) == len(chosen) == len(entities) and not set(chosen.values()) & set(chosen)
+    assert len(set(chosen.values())) == len(chosen) == len(entities)
+    assert not set(chosen.values()) & set(chosen)
 
 
 def test_the_job_removes_every_address_and_changes_nothing_else(spark, sample_dir):

@@ -1,59 +1,32 @@
 """Personal data in a text: where it is mentioned, and which entity each mention means.
 
-The kinds are `email`, `phone`, `ipv4`, `ipv6`, `card`, `iban`, `ssn`, `given_name` and `family_name`. The
-two parts of a name are separate entities, so that either alone still refers to the same person.
+The kinds are `email`, `phone`, `ipv4`, `ipv6`, `card`, `iban`, `ssn`, `given_name`, `family_name` and
+`initial`. The parts of a name are separate entities, so that each alone still refers to the same person.
 """
 
 import ipaddress
 import itertools
 import string
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import regex
 
-# Common given names by script and gender, and titles with the gender that they imply.
-GIVEN_NAMES = {
-    ("LATIN", "female"): """
-        alice anna barbara camille carmen claire elena elizabeth emily emma fatima jane jennifer julia
-        katharina laura linda lucía maria marie mary olivia patricia priya sarah sofia sophie susan
-    """.split(),
-    ("LATIN", "male"): """
-        ahmed alexander andreas antonio bob carlos charles daniel david george hans james javier jean john
-        josé joseph juan luis michael mohammed paul peter pierre richard robert thomas william
-    """.split(),
-    ("CYRILLIC", "female"): "анна екатерина елена ирина мария наталья ольга светлана татьяна юлия".split(),
-    ("CYRILLIC", "male"): """
-        александр алексей андрей владимир дмитрий иван михаил николай павел сергей
-    """.split(),
-    ("GREEK", "female"): "αικατερίνη βασιλική γεωργία ελένη μαρία σοφία".split(),
-    ("GREEK", "male"): "γιάννης γιώργος δημήτρης κώστας νίκος χρήστος".split(),
-}
-TITLES = {
-    "female": ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora"),
-    "male": ("Mr", "Herr", "Monsieur", "Señor"),
-    "neutral": ("Dr", "Prof", "Mx"),
-}
-# Phrases with which people give their names, and the endings that suggest an unlisted name's gender.
-INTRODUCTIONS = (
-    "my name is",
-    "mein name ist",
-    "ich heiße",
-    "je m'appelle",
-    "me llamo",
-    "mi nombre es",
-    "меня зовут",
-    "με λένε",
-)
-GENDER_ENDINGS = {
-    "female": ("a", "ette", "elle", "ine", "а", "я", "α", "η"),
-    "male": ("o", "us", "sz", "й", "н", "р", "м", "ς"),
-}
+from tilekin.llm import names
+from tilekin.llm.names import NamePart
+
+# The country calling codes of one or two digits. All others have three.
+SHORT_COUNTRY_CODES = """
+    1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66
+    81 82 84 86 90 91 92 93 94 95 98
+""".split()
+# What is dialled only within a country, as international numbers show it.
+TRUNK_PREFIX = "(0)"
 
 
 class Mention(NamedTuple):
-    """A span in code points. Mentions of one `kind` and `value` mean the same entity, however written."""
+    """A span in code points. Mentions of one `value` mean the same entity, however written."""
 
     start: int
     end: int
@@ -62,21 +35,16 @@ class Mention(NamedTuple):
     gender: str | None = None
 
 
-class _NamePart(NamedTuple):
-    kind: str
-    value: str
-    gender: str | None = None
+class Survey(NamedTuple):
+    """A text's `identifiers`, which may overlap, its capitalised `runs`, and the `people` named in those."""
 
+    identifiers: list[Mention]
+    runs: list[names.Run]
+    people: list[list[NamePart]]
 
-_GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
-_TITLE_GENDERS = {title: gender for gender, titles in TITLES.items() for title in titles}
-_NAME_OPENERS = "|".join(
-    [*_TITLE_GENDERS, *(name.capitalize() for name in _GENDERS), f"(?i:{'|'.join(INTRODUCTIONS)})"]
-)
 
-# Every text with a mention matches one of these, which are cheap to test.
+# Every text with an identifier matches this, which is cheap to test.
 IDENTIFIER_HINT = r"@|\d[\d .()-]{5,}\d|[A-Z]{2}\d\d|[0-9A-Fa-f]:[0-9A-Fa-f]*:"
-NAME_HINT = rf"(?:{_NAME_OPENERS})\.? \p{{Lu}}"
 
 _NOT_IN_NUMBER, _NUMBER_END = r"(?<![\w+]|\d[.,-])", r"(?!\w|[.,-]\d)"
 _IDENTIFIERS = {
@@ -90,22 +58,37 @@ _IDENTIFIERS = {
     ),
     "ssn": rf"{_NOT_IN_NUMBER}(?!000|666|9)[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_NUMBER_END}",
     "phone": (
-        rf"{_NOT_IN_NUMBER}(?:(?:\+?1[ .-]?)?(?:\([0-9]{{3}}\) ?|[0-9]{{3}}[.-])[0-9]{{3}}[ .-][0-9]{{4}}"
+        rf"(?:{_NOT_IN_NUMBER}|(?<![\w+])(?=[+(]))"
+        r"(?:(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
         rf"|\+[1-9](?:[ .()-]{{0,2}}[0-9]){{7,14}}){_NUMBER_END}"
     ),
 }
-_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*\b"
-_PERSON = rf"\b({_NAME_OPENERS})(\.)? (?!(?:{'|'.join(_TITLE_GENDERS)})\b)({_WORD})(?: ({_WORD}))?"
-_NAME_IN_ADDRESS = r"(\p{L}{2,})[._](\p{L}{2,}(?:-\p{L}+)*)[0-9]*@"
-_SUBSCRIBER_DIGITS = 10
-
-
-def find_mentions(text: str, identifiers: bool = True, names: bool = True) -> list[Mention]:
-    """The mentions in a text, in order and without overlaps."""
-    found = list(_identifiers(text)) if identifiers else []
-    addresses = {mention.value for mention in found if mention.kind == "email"}
-    people = [*(_introduced(text) if names else ()), *_addressed(text, addresses)]
-    found += _name_mentions(text, people)
+_SHORTEST_IBAN = 15
+_NORTH_AMERICAN_DIGITS = 10
+
+
+def survey(text: str, with_identifiers: bool = True, with_names: bool = True) -> Survey:
+    """What a text shows by itself to be personal data."""
+    identifiers = list(_identifiers(text)) if with_identifiers else []
+    addresses = (address_words(mention.value) for mention in identifiers if mention.kind == "email")
+    spelled = {pair[::way] for words in addresses for pair in itertools.pairwise(words) for way in (1, -1)}
+    runs = list(names.capitalised_runs(text)) if with_names else []
+    return Survey(identifiers, runs, [person for run in runs for person in names.people(run, spelled)])
+
+
+def find_mentions(text: str, known: Iterable[NamePart] = (), **sorts: bool) -> list[Mention]:
+    """The mentions in a text, in order and without overlaps. `sorts` are passed on to `survey`.
+
+    A word that is part of a name in this text, or is `known` to be, is one wherever it is capitalised.
+    """
+    found, _, people = survey(text, **sorts)
+    parts = [*itertools.chain(*people), *known]
+    found += [Mention(part.start, part.start + 1, *part[:3]) for part in parts if part.kind == "initial"]
+    roles = {part.value: part for part in reversed(parts) if part.kind != "initial"}
+    for match in regex.finditer(rf"\b{names.WORD}", text) if roles else ():
+        if part := roles.get(match[0].lower()):
+            found.append(Mention(*match.span(), *part[:3]))
+
     mentions = []
     for mention in sorted(found, key=lambda mention: (mention.start, -mention.end)):
         if not mentions or mention.start >= mentions[-1].end:
@@ -113,6 +96,17 @@ def find_mentions(text: str, identifiers: bool = True, names: bool = True) -> li
     return mentions
 
 
+def address_words(address: str) -> list[str]:
+    """The words before the @ of an email address, with and without their hyphens."""
+    user = address.rpartition("@")[0]
+    return [*regex.findall(r"\p{L}+(?:-\p{L}+)*", user), *regex.findall(r"\p{L}+", user) * ("-" in user)]
+
+
+def country_code(number: str) -> str:
+    """The plus sign and the calling code at the start of a canonical phone number."""
+    return next((number[:end] for end in (2, 3) if number[1:end] in SHORT_COUNTRY_CODES), number[:4])
+
+
 def script_of(word: str) -> str:
     """The Unicode name of the script that a word begins in, such as `LATIN`."""
     return unicodedata.name(word[0], "").partition(" ")[0]
@@ -132,9 +126,12 @@ def iban_remainder(iban: str) -> int:
 def _identifiers(text: str) -> Iterator[Mention]:
     for kind, pattern in _IDENTIFIERS.items():
         for match in regex.finditer(pattern, text):
-            value = _canonical(kind, match[0])
+            written = match[0]
+            # An account number's groups look like the short word that may follow them.
+            while not (value := _canonical(kind, written)) and kind == "iban" and " " in written:
+                written = written.rpartition(" ")[0]
             if value:
-                yield Mention(*match.span(), kind, value)
+                yield Mention(match.start(), match.start() + len(written), kind, value)
 
 
 def _canonical(kind: str, written: str) -> str | None:
@@ -143,7 +140,7 @@ def _canonical(kind: str, written: str) -> str | None:
         return written.lower()
     if kind == "iban":
         compact = written.replace(" ", "")
-        return compact if iban_remainder(compact) == 1 else None
+        return compact if len(compact) >= _SHORTEST_IBAN and iban_remainder(compact) == 1 else None
     if kind == "ipv4":
         octets = [int(octet) for octet in written.split(".")]
         return ".".join(map(str, octets)) if max(octets) < 256 else None
@@ -152,48 +149,7 @@ def _canonical(kind: str, written: str) -> str | None:
             return ipaddress.IPv6Address(written).compressed
         except ValueError:
             return None
-    digits = "".join(sign for sign in written if sign in string.digits)
-    if kind == "card":
-        return None if luhn_sum(digits) else digits
-    if kind == "phone" and written.startswith("+"):
-        country = regex.match(r"\+([0-9]{1,3})\D", written)
-        digits = digits[len(country[1]) if country else 1 :]
-    return digits[-_SUBSCRIBER_DIGITS:]
-
-
-def _introduced(text: str) -> Iterator[_NamePart]:
-    """The parts of the names that a title, an introduction or a known given name opens."""
-    for match in regex.finditer(_PERSON, text):
-        opener, full_stop, first, second = match.groups()
-        if opener not in _TITLE_GENDERS and (full_stop or first == opener):
-            continue
-        words = [word.lower() for word in (first, second) if word]
-        if opener.lower() in _GENDERS:
-            words = [opener.lower(), *(words if words[0] in _GENDERS else words[:1])]
-        if len(words) > 1 or opener in _TITLE_GENDERS:
-            yield _NamePart("family_name", words.pop())
-        yield from (_given_name(word, _TITLE_GENDERS.get(opener)) for word in words)
-
-
-def _addressed(text: str, addresses: set[str]) -> Iterator[_NamePart]:
-    """The parts of the names that an email address spells and that the text also writes out."""
-    spelled = {match.groups() for address in addresses if (match := regex.match(_NAME_IN_ADDRESS, address))}
-    for match in regex.finditer(rf"\b({_WORD}) (?=({_WORD}))", text) if spelled else ():
-        given, family = match[1].lower(), match[2].lower()
-        if (given, family) in spelled or (family, given) in spelled:
-            yield from (_given_name(given), _NamePart("family_name", family))
-
-
-def _given_name(name: str, titled: str | None = None) -> _NamePart:
-    """A given name with its listed gender, or else that of its title, or else that of its ending."""
-    by_ending = (gender for gender, endings in GENDER_ENDINGS.items() if name.endswith(endings))
-    guesses = (_GENDERS.get(name), titled, *by_ending)
-    return _NamePart("given_name", name, next((g for g in guesses if g in GENDER_ENDINGS), "neutral"))
-
-
-def _name_mentions(text: str, parts: list[_NamePart]) -> Iterator[Mention]:
-    """Wherever in the text the parts of names occur. A word keeps the first role that it was seen in."""
-    roles = {part.value: part for part in reversed(parts)}
-    for match in regex.finditer(rf"\b(?:{_WORD}|\p{{Lu}}{{2,}}\b)", text) if roles else ():
-        if part := roles.get(match[0].lower()):
-            yield Mention(*match.span(), *part)
+    digits = "".join(sign for sign in written.replace(TRUNK_PREFIX, "") if sign in string.digits)
+    if kind == "phone":
+        return f"+{digits}" if written.startswith("+") else f"+1{digits[-_NORTH_AMERICAN_DIGITS:]}"
+    return None if kind == "card" and luhn_sum(digits) else digits

@@ -4,9 +4,13 @@ import hashlib
 import hmac
 import ipaddress
 import string
-from collections.abc import Sequence
+import unicodedata
+from collections.abc import Mapping, Sequence
 
-from tilekin.llm.entities import GIVEN_NAMES, iban_remainder, luhn_sum, script_of
+import regex
+
+from tilekin.llm.entities import TRUNK_PREFIX, country_code, iban_remainder, luhn_sum, script_of
+from tilekin.llm.names import GIVEN_NAMES
 
 # For invented names: each script's consonants and vowels, and the endings that show a name's gender.
 LETTERS = {
@@ -25,8 +29,8 @@ FAMILY_NAME_ENDINGS = "ская ский ова ева ина ов ев ин ov
 _DOMAINS = ("example.com", "example.net", "example.org")
 
 _LISTED_NAME_ATTEMPTS = 2
-# After this many collisions a format is taken to be crowded, and the stand-in grows by one place.
-_ATTEMPTS_PER_FORMAT = 6
+# After this many collisions an email or IP address may have other widths, where those are valid too.
+_SAME_WIDTH_ATTEMPTS = 6
 
 
 class _Dice:
@@ -55,35 +59,51 @@ class _Dice:
         return letter.upper() if sign.isupper() else letter
 
 
-def draw(key: bytes, kind: str, value: str, gender: str | None, attempt: int) -> str:
-    """The canonical spelling of an entity's stand-in; another one for each `attempt`."""
-    dice, extra = _Dice(key, kind, value, attempt), attempt // _ATTEMPTS_PER_FORMAT
+def draw(
+    key: bytes,
+    kind: str,
+    value: str,
+    gender: str | None = None,
+    attempt: int = 0,
+    names: Mapping[str, str] | None = None,
+) -> str:
+    """The canonical spelling of a stand-in that is valid for its kind; another one for each `attempt`.
+
+    An email address takes the stand-ins of the `names` that it spells.
+    """
+    dice, crowded = _Dice(key, kind, value, attempt), attempt >= _SAME_WIDTH_ATTEMPTS
     match kind:
         case "email":
             user, _, host = value.rpartition("@")
-            host_dice, labels = _Dice(key, "host", host), host.split(".")
+            host_dice, labels = dice if attempt and names else _Dice(key, "host", host), host.split(".")
             stand_in_host = ".".join([*map(host_dice.like, labels[:-2]), host_dice.pick(_DOMAINS)])
-            return f"{dice.like(user + '0' * extra)}@{stand_in_host}"
+            digits = attempt // 2 if names else attempt // _SAME_WIDTH_ATTEMPTS
+            return f"{_user(dice, user, names or {})}{dice.like('0' * digits)}@{stand_in_host}"
         case "phone":
-            digits = list(dice.like(value + "0" * extra))
-            for leading in range(0, len(digits) - 6, 3):
+            country = country_code(value)
+            digits = list(dice.like(value.removeprefix(country)))
+            for leading in range(0, len(digits) - 4, 3)[:2]:
                 digits[leading] = dice.pick("23456789")
-            return "".join(digits)
+            return country + "".join(digits)
         case "ssn":
-            return dice.pick("1234578") + dice.like(value[1:] + "0" * extra)
+            area = dice.pick([*range(1, 666), *range(667, 900)])
+            return f"{area:03}{dice.pick(range(1, 100)):02}{dice.pick(range(1, 10_000)):04}"
         case "card":
-            body = value[0] + dice.like(value[1:-1] + "0" * extra)
+            body = value[0] + dice.like(value[1:-1])
             return body + str(-luhn_sum(body + "0") % 10)
         case "iban":
-            country, account = value[:2], dice.like(value[4:] + "0" * extra)
+            country, account = value[:2], dice.like(value[4:])
             return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
         case "ipv4":
             as_wide = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
-            octets = (range(128 << extra) if extra else as_wide[len(octet)] for octet in value.split("."))
+            octets = (range(1, 256) if crowded else as_wide[len(octet)] for octet in value.split("."))
             return ".".join(str(dice.pick(options)) for options in octets)
         case "ipv6":
-            drawn = ("".join(dice.pick("123456789abcdef") for _ in group) for group in value.split(":"))
+            groups = ("0000" if crowded and group else group for group in value.split(":"))
+            drawn = ("".join(dice.pick("123456789abcdef") for _ in group) for group in groups)
             return ipaddress.IPv6Address(":".join(drawn)).compressed
+        case "initial":
+            return dice.pick([letter for letter in _letters_like(value)[0] if letter != value] or "x")
         case _:
             return _name(dice, kind, value, gender, attempt)
 
@@ -91,9 +111,10 @@ def draw(key: bytes, kind: str, value: str, gender: str | None, attempt: int) ->
 def render(kind: str, written: str, stand_in: str) -> str:
     """A stand-in with the case, spacing and punctuation of the mention that it replaces."""
     if kind in ("phone", "ssn", "card", "iban"):
+        # Filling from the right leaves out a country code that the mention did not have.
         signs = list(stand_in)
-        filled = [signs.pop() if signs and sign.isalnum() else sign for sign in reversed(written)]
-        return "".join([*signs, *reversed(filled)])
+        places = rf"(?r){regex.escape(TRUNK_PREFIX)}|\w"
+        return regex.sub(places, lambda place: place[0] if len(place[0]) > 1 else signs.pop(), written)
     if written.isupper():
         return stand_in.upper()
     if kind in ("given_name", "family_name"):
@@ -102,6 +123,16 @@ def render(kind: str, written: str, stand_in: str) -> str:
     return "".join(sign.upper() if place in capitals else sign for place, sign in enumerate(stand_in))
 
 
+def _user(dice: _Dice, user: str, names: Mapping[str, str]) -> str:
+    def replace(part: regex.Match) -> str:
+        if part[0] in names:
+            return names[part[0]]
+        return "-".join(names.get(word) or dice.like(word) for word in part[0].split("-"))
+
+    replaced = regex.sub(r"\p{L}+(?:-\p{L}+)*|[0-9]+", replace, user)
+    return regex.sub(r"\p{M}", "", unicodedata.normalize("NFD", replaced)) if user.isascii() else replaced
+
+
 def _name(dice: _Dice, kind: str, value: str, gender: str | None, attempt: int) -> str:
     script = script_of(value)
     if kind == "given_name" and attempt < _LISTED_NAME_ATTEMPTS and (script, gender) in GIVEN_NAMES:

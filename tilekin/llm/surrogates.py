@@ -1,27 +1,46 @@
 """Replacing personal data with keyed surrogates that keep a corpus natural and coherent.
 
 All mentions of an entity, anywhere in the corpus and however they are written, get the same surrogate,
-which has the entity's kind, gender, script and format. Surrogates are checked against each other and
-against every real entity, so no two entities merge and no surrogate is somebody's real data.
+which has the entity's kind, gender, script and format. A full name that one text shows to be a person's is
+replaced in all others too, and an email address that spells a name spells its surrogate. Surrogates are
+checked against each other and against every real entity, so no two entities merge and no surrogate is
+somebody's real data.
+
+Values leave a task only sealed under the key, so no table or shuffle holds one in plain.
 """
 
+import hashlib
+import hmac
 import itertools
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tilekin.llm import names
 from tilekin.llm.corpus import map_texts, spare_name, text_runs, whole_text
-from tilekin.llm.entities import IDENTIFIER_HINT, NAME_HINT, Mention, find_mentions
+from tilekin.llm.entities import IDENTIFIER_HINT, address_words, find_mentions, survey
 from tilekin.llm.stand_ins import draw, render
 from tilekin.operators.skew import broadcast_if_small, skew_join
 from tilekin.session import materialize_as_table
 
-_MENTION_SCHEMA = pa.schema(
-    {"row": pa.int64(), "kind": pa.string(), "value": pa.string(), "gender": pa.string()}
+_TAG_BYTES = 16
+# With a tenth of its format free, fewer than one entity in 10^11 needs more draws than this.
+_MAX_ATTEMPTS = 256
+
+_ENTITY = pa.struct({"entity": pa.binary(), "kind": pa.string(), "gender": pa.string()})
+_FINDINGS = pa.schema(
+    {
+        "row": pa.int64(),
+        "entities": pa.list_(_ENTITY),
+        "full_names": pa.list_(pa.struct({"pair": pa.int64(), "parts": pa.list_(_ENTITY)})),
+        "pairs": pa.list_(pa.int64()),
+    }
 )
 _SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -30,37 +49,39 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     """Rewrite `text`, and add `surrogates`: the `kind`, `start` and `end` of each one in the new text.
 
     With the same secret `key`, an entity keeps its surrogate from corpus to corpus unless it collides.
-    Without one, the key is a digest of the rows that hold personal data, so reruns agree and only those
-    who have the originals can know it. The shared folder receives the table of entities and surrogates.
+    Without one, the key is a digest of all rows, so reruns agree and only those who have the originals can
+    know it. An initial becomes another letter, but there are too few for each to get its own.
 
     Whole texts are read, and those without personal data, null ones too, stay exactly as they are. Rows
     with a null or repeated id are each rewritten, and an empty table stays empty. All columns are kept,
     except that `surrogates` is replaced.
     """
     row = F.xxhash64("doc_id", "text")
-    texts = docs.select(row.alias("row"), whole_text().alias("text"))
-    mentions = map_texts(texts, _entities_of_rows, "row bigint, kind string, value string, gender string")
-    mentions = materialize_as_table(
-        mentions.select("row", F.struct("kind", "value").alias("entity"), "gender")
-    )
     if key is None:
-        digests = (F.bit_xor(F.xxhash64("row", F.lit(part))) for part in range(4))
-        key = repr(tuple(mentions.select("row").distinct().agg(*digests).first())).encode()
+        digests = (F.sum(F.xxhash64(F.lit(part), "text").cast("decimal(38, 0)")) for part in range(4))
+        key = repr(tuple(docs.agg(*digests).first())).encode()
+    texts = docs.select(row.alias("row"), whole_text().alias("text"))
+    found = materialize_as_table(map_texts(texts, partial(_findings, key), from_arrow_schema(_FINDINGS)))
+
+    full_names = found.select(F.inline("full_names")).groupBy("pair").agg(F.max("parts").alias("parts"))
+    pairs = found.select("row", F.explode("pairs").alias("pair"))
+    recognised = skew_join(pairs, materialize_as_table(full_names), "pair").select("row", F.inline("parts"))
+    mentions = materialize_as_table(found.select("row", F.inline("entities")).union(recognised))
 
-    chosen = assign_surrogates(mentions.groupBy("entity").agg(F.min("gender").alias("gender")), key)
-    replacement = F.struct("entity.kind", "entity.value", "surrogate")
+    replaced = skew_join(mentions, assign_surrogates(mentions, key), "entity")
     name, result = spare_name(docs, "replacements"), spare_name(docs, "rewritten")
-    replaced = skew_join(mentions, chosen, "entity")
-    by_row = replaced.groupBy("row").agg(F.collect_set(replacement).alias("list"))
+    by_row = replaced.groupBy("row").agg(F.collect_set(F.struct("kind", "entity", "surrogate")).alias("list"))
     by_row = broadcast_if_small(materialize_as_table(by_row.select(F.struct("row", "list").alias(name))))
 
     returns = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
-    rewritten = F.arrow_udf(_rewrite, returns)(
-        F.when(F.col(name).isNotNull(), whole_text()), F.col(name)["list"]
-    )
+
+    def rewrite(texts: pa.Array, replacements: pa.Array) -> pa.Array:
+        return _rewrite(key, texts, replacements)
+
+    affected = F.when(F.col(name).isNotNull(), whole_text())
     return (
         docs.join(by_row, row == F.col(name)["row"], "left")
-        .withColumn(result, rewritten)
+        .withColumn(result, F.arrow_udf(rewrite, returns)(affected, F.sort_array(F.col(name)["list"])))
         .withColumns(
             {"text": F.coalesce(F.col(result)["text"], "text"), "surrogates": F.col(result)["spans"]}
         )
@@ -68,59 +89,128 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
     )
 
 
-def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """A `surrogate` for each distinct `entity` (`kind`, `value`) with its `gender`.
+def assign_surrogates(mentions: DataFrame, key: bytes) -> DataFrame:
+    """A sealed `surrogate` for each sealed `entity` that rows with a `kind` and a `gender` mention.
 
     Every entity draws a candidate. A candidate that is a real value or already taken is refused, and of
-    several entities with one candidate the least gets it. The others draw again.
+    several entities with one candidate the least gets it. The others draw again, always within their
+    format; if about half of a format's values are real, the job fails. Email addresses go last, so that
+    they can use the surrogates of the names that they spell.
     """
 
-    def candidates(entity: pa.Array, genders: pa.Array, attempts: pa.Array) -> pa.Array:
-        columns = (entity.field("kind"), entity.field("value"), genders, attempts)
-        return pa.array([draw(key, *row) for row in zip(*(c.to_pylist() for c in columns))], pa.string())
+    def sealed_words(addresses: pa.Array) -> pa.Array:
+        words = (address_words(unseal(key, address)) for address in addresses.to_pylist())
+        return pa.array([[seal(key, word) for word in set(found)] for found in words], pa.list_(pa.binary()))
+
+    # A word that is somebody's given name keeps its gender, even if it is also somebody's family name.
+    described = mentions.groupBy("entity").agg(F.max("kind").alias("kind"), F.min("gender").alias("gender"))
+    no_names = F.expr("CAST(array() AS array<struct<word: binary, surrogate: binary>>)")
+    entities = materialize_as_table(described.withColumn("names", no_names))
+    real = entities.select(F.col("entity").alias("surrogate"))
+    others = _draw_until_distinct(entities.where("kind != 'email'"), real, key)
+
+    emails = entities.where("kind = 'email'").drop("names")
+    words = emails.withColumn("word", F.explode_outer(F.arrow_udf(sealed_words, "array<binary>")("entity")))
+    named = skew_join(words, others.toDF("word", "surrogate"), "word", "left").groupBy(emails.columns)
+    spelled = F.collect_list(F.when(F.col("surrogate").isNotNull(), F.struct("word", "surrogate")))
+    addresses = materialize_as_table(named.agg(spelled.alias("names")))
+    return others.union(_draw_until_distinct(addresses, real, key))
+
 
-    waiting = materialize_as_table(entities.select("entity", "gender"))
-    real = waiting.select(F.col("entity.value").alias("surrogate"))
-    chosen = waiting.limit(0).select("entity", F.lit("").alias("surrogate"))
-    for attempt in itertools.count():
+def seal(key: bytes, value: str) -> bytes:
+    """Encrypt a value so that equal values stay equal, with its keyed digest as the nonce."""
+    tag = hmac.digest(key, b"seal " + value.encode(), "sha256")[:_TAG_BYTES]
+    return tag + _masked(key, tag, value.encode())
+
+
+def unseal(key: bytes, sealed: bytes) -> str:
+    """The value that `seal` was given."""
+    return _masked(key, sealed[:_TAG_BYTES], sealed[_TAG_BYTES:]).decode()
+
+
+def _masked(key: bytes, tag: bytes, content: bytes) -> bytes:
+    mask = hashlib.shake_256(hmac.digest(key, b"mask " + tag, "sha256")).digest(len(content))
+    return (int.from_bytes(content) ^ int.from_bytes(mask)).to_bytes(len(content))
+
+
+def _draw_until_distinct(waiting: DataFrame, real: DataFrame, key: bytes) -> DataFrame:
+    def candidate(entity: bytes, kind: str, gender: str | None, attempt: int, spelled: list[dict]) -> bytes:
+        stand_ins = {unseal(key, name["word"]): unseal(key, name["surrogate"]) for name in spelled}
+        return seal(key, draw(key, kind, unseal(key, entity), gender, attempt, stand_ins))
+
+    def candidates(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(candidate, *(column.to_pylist() for column in columns)), pa.binary())
+
+    chosen = waiting.limit(0).selectExpr("entity", "entity AS surrogate")
+    for attempt in range(_MAX_ATTEMPTS):
         if waiting.isEmpty():
             return chosen
-        drawn = waiting.withColumn(
-            "surrogate", F.arrow_udf(candidates, "string")("entity", "gender", F.lit(attempt))
-        )
+        surrogate = F.arrow_udf(candidates, "binary")("entity", "kind", "gender", F.lit(attempt), "names")
+        drawn = waiting.select("entity", surrogate.alias("surrogate"))
         claims = drawn.groupBy("surrogate").agg(F.min("entity").alias("entity"))
-        granted = materialize_as_table(
-            claims.join(real.union(chosen.select("surrogate")), "surrogate", "anti")
-        )
+        taken = real.union(chosen.select("surrogate"))
+        granted = materialize_as_table(claims.join(taken, "surrogate", "anti"))
         chosen = chosen.unionByName(granted)
         waiting = materialize_as_table(waiting.join(granted, "entity", "anti"))
+    raise RuntimeError(f"too few {waiting.first().kind} values are left to give each entity its own")
 
 
-def _mentions(texts: list[str]) -> Iterator[tuple[int, list[Mention]]]:
-    """The mentions of those texts that may have any, by index."""
+def _suspects(texts: list[str]) -> Iterator[tuple[int, dict]]:
+    """The index of each text that may have mentions, and which sorts of them it may have."""
     column = pa.array(texts, pa.large_string())
-    identifiers, names = (
-        np.asarray(pc.match_substring_regex(column, hint)) for hint in (IDENTIFIER_HINT, NAME_HINT)
+    identifiers, people = (
+        np.asarray(pc.match_substring_regex(column, hint)) for hint in (IDENTIFIER_HINT, names.NAME_HINT)
     )
-    for index in np.flatnonzero(identifiers | names).tolist():
-        yield index, find_mentions(texts[index], identifiers[index], names[index])
+    for index in np.flatnonzero(identifiers | people).tolist():
+        yield index, {"with_identifiers": identifiers[index], "with_names": people[index]}
+
+
+def _findings(key: bytes, rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
+    """Each text's entities, its full names, and keyed digests of all `pairs` of words that may be names."""
+    pair_key = hmac.digest(key, b"pair", "sha256")
+
+    def digest(*words: str) -> int:
+        hashed = hashlib.blake2b(" ".join(words).encode(), key=pair_key, digest_size=8)
+        return int.from_bytes(hashed.digest(), signed=True)
+
+    def entities(found: list) -> list[tuple]:
+        distinct = dict.fromkeys((m.value, m.kind, m.gender) for m in found if m.kind != "initial")
+        return [(seal(key, value), kind, gender) for value, kind, gender in distinct]
+
+    findings = []
+    for index, sorts in _suspects(texts):
+        identifiers, runs, people = survey(texts[index], **sorts)
+        written_out = ([part for part in person if part.kind != "initial"] for person in people)
+        full_names = [pair for parts in written_out for pair in _ways_to_name(parts)]
+        findings.append(
+            (
+                rows["row"][index].as_py(),
+                entities([*identifiers, *itertools.chain(*people)]),
+                [(digest(first.value, last.value), entities([first, last])) for first, last in full_names],
+                [digest(*pair) for pair in {pair for run in runs for pair in run.neighbours()}],
+            )
+        )
+    return pa.RecordBatch.from_struct_array(pa.array(findings, pa.struct(_FINDINGS)))
 
 
-def _entities_of_rows(rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBatch:
-    keys = rows["row"].to_pylist()
-    found = {(keys[index], *mention[2:]) for index, mentions in _mentions(texts) for mention in mentions}
-    return pa.RecordBatch.from_struct_array(pa.array(list(found), pa.struct(_MENTION_SCHEMA)))
+def _ways_to_name(parts: list[names.NamePart]) -> set[tuple]:
+    """The pairs of words by which another text may show that it means the same person."""
+    return {*itertools.pairwise(parts), *((part, parts[-1]) for part in parts[:-1])}
 
 
-def _rewrite(texts: pa.Array, replacements: pa.Array) -> pa.Array:
+def _rewrite(key: bytes, texts: pa.Array, replacements: pa.Array) -> pa.Array:
     rewritten, spans = [None] * len(texts), [[] for _ in range(len(texts))]
     for rows, run in text_runs(texts):
-        for index, mentions in _mentions(run):
+        for index, sorts in _suspects(run):
             row, text = rows.start + index, run[index]
-            surrogates = {(r["kind"], r["value"]): r["surrogate"] for r in replacements[row].as_py()}
+            listed = replacements[row].as_py()
+            kinds = {unseal(key, entry["entity"]): entry["kind"] for entry in listed}
+            surrogates = {unseal(key, entry["entity"]): unseal(key, entry["surrogate"]) for entry in listed}
+            known = [names.NamePart(kind, value) for value, kind in kinds.items() if kind.endswith("_name")]
             parts, read, length = [], 0, 0
-            for start, end, kind, value, _ in mentions:
-                parts += [text[read:start], render(kind, text[start:end], surrogates[kind, value])]
+            for start, end, kind, value, _ in find_mentions(text, known, **sorts):
+                stand_in = draw(key, kind, value) if kind == "initial" else surrogates[value]
+                parts += [text[read:start], render(kind, text[start:end], stand_in)]
                 length += len(parts[-2]) + len(parts[-1])
                 spans[row].append((kind, length - len(parts[-1]), length))
                 read = end
