@@ -125,6 +125,20 @@ def test_a_large_group_of_near_copies_is_settled_in_linear_work(spark, monkeypat
     assert sum(sizes) < 4 * changes * 3000 and max(sizes) < 4 * slice_documents
 
 
+def test_templated_pages_are_told_apart_by_their_sketches_and_each_pair_once(spark, monkeypatch):
+    template = prose(300, 0)
+    texts = {n: edited(template, 1 if n < 40 else 6, n) for n in range(500)}
+    verified, verify = [], near_duplicates._verify
+    monkeypatch.setattr(near_duplicates, "_verify", lambda *a, **k: verified.append(a[0]) or verify(*a, **k))
+    monkeypatch.setattr(near_duplicates, "_SLICE_DOCUMENTS", 128)
+    links, _ = near_duplicates.similar_pairs(documents(spark, texts), Similarity(4, 0.9))
+    assert as_tuples(links.select("a", "b")) == in_order(all_links(texts, Similarity(4, 0.9)))
+
+    fetched = verified[0].collect()
+    pairs = [(row.doc_id, partner) for row in fetched for partner in row.partners]
+    assert len(pairs) == len(set(pairs)) and len(fetched) < len(texts)
+
+
 def test_odd_rows(spark):
     near_copy = (7, edited(LONG_TEXT, 200, 0))
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, near_copy]))

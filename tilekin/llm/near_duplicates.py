@@ -7,8 +7,8 @@ blocks of one, the other has at least one too. The join applies that three times
    takes one aggregation of block keys and no join, and leaves a small part of most corpora.
 2. **Join.** The rest are sketched more finely and joined on their d + 1 rarest blocks. Going by rarity
    keeps boilerplate from making candidates of the documents that merely share it.
-3. **Verify.** Candidates meet in cells of bounded size, where bit sketches rule out most pairs and the
-   shingle sets decide the others.
+3. **Verify.** Candidates meet in cells of bounded size as bit sketches, each pair once. Only the documents
+   of the few pairs that those cannot rule out have their texts fetched, and their shingle sets decide.
 
 Equal sets are joined once. Cells report only links that connect something new, and candidates already
 known to be connected are not compared, so a huge group of near copies takes linear work.
@@ -17,15 +17,24 @@ known to be connected are not compared, so a huge group of near copies takes lin
 import hashlib
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tilekin.llm.corpus import identified_texts, map_texts, one_row_per_id, text_runs, without
-from tilekin.llm.parity_sketch import BAND_MASK, Similarity, bit_sketches, block_keys, symmetric_difference
+from tilekin.llm.parity_sketch import (
+    BAND_MASK,
+    Similarity,
+    bit_sketches,
+    block_keys,
+    folded,
+    symmetric_difference,
+)
 from tilekin.operators.components import connected_components
 from tilekin.operators.skew import broadcast_if_small, join_counted, skew_join, slice_rows
 from tilekin.session import materialize_as_table
@@ -44,6 +53,10 @@ _AFFORDABLE_COPIES = 8
 _WORTHWHILE_COST = 0.9
 
 _BANDS_TYPE = pa.list_(pa.struct([("band", pa.int64()), ("allowed", pa.int64())]))
+_IDS = pa.list_(pa.int64())
+_SIFTED_TYPE = pa.struct(
+    {"hub": pa.int64(), "cell": _IDS, "doc_id": pa.int64(), "component": pa.int64(), "partners": _IDS}
+)
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -77,7 +90,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     near copies has up to n(n - 1)/2 links; `near_duplicate_groups` avoids that.
     """
     _, copies, texts, candidates = _prepare(docs, similarity)
-    links = _verify(_exhaustive_cells(*_slicing(candidates)), texts, similarity, spanning=False)
+    links = _verify(_close_pairs(*_slicing(candidates), texts, similarity), texts, similarity, spanning=False)
     return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "jaccard").distinct(), copies
 
 
@@ -194,7 +207,7 @@ def _spanning_links(candidates: DataFrame, texts: DataFrame, similarity: Similar
         before, cost = cost, groups.selectExpr("nvl(sum(documents * outer_slices), 0)").first()[0]
         affordable = _AFFORDABLE_COPIES * members.select("doc_id").distinct().count()
         if cost <= affordable or cost > _WORTHWHILE_COST * before:
-            rest = _verify(_exhaustive_cells(members, groups), texts, similarity, spanning=True)
+            rest = _verify(_close_pairs(members, groups, texts, similarity), texts, similarity, spanning=True)
             return links.union(materialize_as_table(rest.select("a", "b")))
 
 
@@ -211,7 +224,8 @@ def _merging_cells(candidates: DataFrame, attempt: int) -> DataFrame:
     both_ways = F.array_distinct(F.array(*(_slice_of(F.col("slices"), 2 * attempt + way) for way in (0, 1))))
     placed = skew_join(members, groups, "hub").withColumn("cell", F.explode(both_ways))
     hubs = groups.selectExpr("hub", "hub AS doc_id", "explode(sequence(0, slices - 1))", "hub AS component")
-    return placed.select("hub", "doc_id", "cell", "component").union(hubs)
+    cells = placed.select("hub", "doc_id", "cell", "component").union(hubs)
+    return cells.withColumn("partners", F.lit(None).cast("array<bigint>"))
 
 
 def _across_components(candidates: DataFrame, labels: DataFrame) -> DataFrame:
@@ -236,59 +250,111 @@ def _slicing(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, materialize_as_table(groups)
 
 
-def _exhaustive_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Cells of two slices each, in which all of a hub's documents from different components meet."""
+def _close_pairs(
+    members: DataFrame, groups: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Cells of those documents, with their `partners`, that bit sketches do not tell from another component.
+
+    A cell has one or two slices of a hub's documents, and holds no text. A pair is tested only under the
+    least hub that it shares, and there only in the one cell for its two slices.
+    """
+
+    def sketch(rows: pa.RecordBatch, run: list[str]) -> pa.RecordBatch:
+        sets = similarity.shingle_sets(run)
+        sketches = [bit_sketches([s], similarity.allowed_difference(len(s), len(s))).tobytes() for s in sets]
+        return rows.append_column("size", pa.array(map(len, sets))).append_column("sketch", sketches)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = zip(batch["hub"].to_pylist(), batch["cell"].to_pylist(), batch["members"])
+            found = [(hub, cell, *row) for hub, cell, held in cells for row in _sift(cell, held, similarity)]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, _SIFTED_TYPE))
+
+    held = members.groupBy("doc_id", "component").agg(F.collect_list("hub").alias("hubs"))
+    fields = "doc_id bigint, component bigint, hubs array<bigint>, size bigint, sketch binary"
+    sketched = materialize_as_table(map_texts(held.join(texts, "doc_id"), sketch, fields))
+
     inner, outer, is_inner = F.col("inner_slices"), F.col("outer_slices"), F.expr("component = largest")
-    sliced = (
-        skew_join(members, groups, "hub")
+    earlier_hubs = F.expr("filter(hubs, other -> other < hub) AS earlier_hubs")
+    member = F.struct("doc_id", "component", "slice", "size", "sketch", earlier_hubs)
+    cells = (
+        skew_join(sketched.withColumn("hub", F.explode("hubs")), groups, "hub")
         .withColumn("slice", F.when(is_inner, outer + _slice_of(inner)).otherwise(_slice_of(outer)))
-        .withColumn(
-            "other", F.explode(F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1))
-        )
-        .where("slice != other")
+        .withColumn("met", F.explode(F.sequence(F.lit(0), F.when(is_inner, 0).otherwise(inner) + outer - 1)))
+        .groupBy("hub", F.array_sort(F.array("slice", "met")).alias("cell"))
+        .agg(F.collect_list(member).alias("members"))
     )
-    cell = F.least("slice", "other") * (outer + inner) + F.greatest("slice", "other")
-    return sliced.select("hub", "doc_id", cell.alias("cell"), "component")
+    return materialize_as_table(cells.mapInArrow(sift, from_arrow_type(_SIFTED_TYPE)))
+
+
+def _sift(cell: list[int], members: pa.ListScalar, similarity: Similarity) -> Iterator[tuple]:
+    """The id, component and partners of each member that a sketch of this cell's pairs leaves in doubt."""
+    *numbers, sketches, earlier_hubs = (column.to_pylist() for column in members.values.flatten())
+    ids, components, slices, sizes = np.array(numbers)
+    due = (components[:, None] != components) & (slices[:, None] + slices == sum(cell))
+    sharing = defaultdict(list)
+    for row, hubs in enumerate(earlier_hubs):
+        for hub in hubs:
+            sharing[hub].append(row)
+    for rows in sharing.values():
+        due[np.ix_(rows, rows)] = False
+
+    words = min(map(len, sketches)) // 8
+    sketches = np.stack([folded(np.frombuffer(sketch, np.uint64), words) for sketch in sketches])
+    close = np.zeros_like(due)
+    for one in np.flatnonzero(np.triu(due).any(axis=1)):
+        others = _not_ruled_out(one, one + np.flatnonzero(due[one, one:]), sketches, sizes, similarity)
+        close[one, others] = close[others, one] = True
+    return ((ids[row], components[row], ids[close[row]]) for row in np.flatnonzero(close.any(axis=1)))
+
+
+def _not_ruled_out(
+    one: int, others: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    at_least = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1)
+    return others[at_least <= similarity.allowed_difference(sizes[one], sizes[others])]
 
 
 def _verify(cells: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
-    """Links `a`-`b` between the components of each cell: all, or just enough to connect them."""
+    """Links `a`-`b` between the components of each cell: all, or just enough to connect them.
+
+    A document is compared with its `partners`, or with the whole cell if those are null.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = batch["members"].flatten()
-            ids, components = (members.field(name).to_numpy() for name in ("doc_id", "component"))
             runs = (similarity.shingle_sets(run) for _, run in text_runs(members.field("text")))
-            sets, first = itertools.chain.from_iterable(runs), 0
-            for size in batch["members"].value_lengths().to_pylist():
-                cell = list(itertools.islice(sets, size))
-                links = list(_links(cell, components[first : first + size].copy(), similarity, spanning))
-                if links:
-                    a, b, jaccard = map(np.array, zip(*links))
-                    yield pa.record_batch({"a": ids[first + a], "b": ids[first + b], "jaccard": jaccard})
-                first += size
-
-    member = F.struct(F.expr("doc_id != hub AS follows"), "doc_id", "component", "text")
+            sets = itertools.chain.from_iterable(runs)
+            for cell in batch["members"]:
+                own_sets = list(itertools.islice(sets, len(cell)))
+                if links := list(_links(cell.values, own_sets, similarity, spanning)):
+                    yield pa.record_batch(list(map(np.array, zip(*links))), ["a", "b", "jaccard"])
+
+    member = F.struct(F.expr("doc_id != hub AS follows"), "doc_id", "component", "partners", "text")
     filled = cells.join(texts, "doc_id").groupBy("hub", "cell")
     gathered = filled.agg(F.sort_array(F.collect_list(member)).alias("members")).select("members")
     return gathered.mapInArrow(verify, "a bigint, b bigint, jaccard double")
 
 
 def _links(
-    sets: list[np.ndarray], components: np.ndarray, similarity: Similarity, spanning: bool
+    cell: pa.StructArray, sets: list[np.ndarray], similarity: Similarity, spanning: bool
 ) -> Iterator[tuple[int, int, float]]:
+    ids, components = (np.array(cell.field(name)) for name in ("doc_id", "component"))
     sizes = np.array([len(shingles) for shingles in sets])
-    sketches = bit_sketches(sets, similarity.allowed_difference(sizes.max(), sizes.max()))
-    for one in range(len(sets) - 1):
+    sketches = bit_sketches(sets, similarity.allowed_difference(int(sizes.max()), int(sizes.max())))
+    for one, partners in enumerate(cell.field("partners")[:-1].to_pylist()):
         others = one + 1 + np.flatnonzero(components[one + 1 :] != components[one])
-        allowed = similarity.allowed_difference(sizes[one], sizes[others])
-        close = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1) <= allowed
-        for other, limit in zip(others[close].tolist(), allowed[close].tolist()):
+        if partners is None:
+            others = _not_ruled_out(one, others, sketches, sizes, similarity)
+        else:
+            others = others[np.isin(ids[others], partners)]
+        for other in others.tolist():
             if components[other] == components[one]:
                 continue
             difference, total = symmetric_difference(sets[one], sets[other]), sizes[one] + sizes[other]
-            if difference <= limit:
-                yield one, other, (total - difference) / (total + difference)
+            if difference <= similarity.allowed_difference(sizes[one], sizes[other]):
+                yield ids[one], ids[other], (total - difference) / (total + difference)
                 if spanning:
                     components[components == components[other]] = components[one]
 

@@ -93,12 +93,20 @@ def block_keys(sets: list[np.ndarray], bands: np.ndarray, blocks: list[int]) ->
 
 
 def bit_sketches(sets: list[np.ndarray], difference: int) -> np.ndarray:
-    """One row of 64-bit words for each set, long enough to measure differences up to `difference`."""
-    width = 64 * math.ceil(_BITS_PER_DIFFERENCE * (difference + 1) / 64)
+    """One row of 64-bit words for each set, long enough to measure differences up to `difference`.
+
+    The length is a power of two, so that sketches of any two lengths compare once the longer is `folded`.
+    """
+    width = max(2 ** (_BITS_PER_DIFFERENCE * difference).bit_length(), 64)
     flips = (np.bincount((shingles % np.uint64(width)).astype(np.intp), minlength=width) for shingles in sets)
     return np.stack([np.packbits(counts & 1) for counts in flips]).view(np.uint64)
 
 
+def folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The bit sketch of so many `words` that a set has, from a longer one."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words))
+
+
 def symmetric_difference(one: np.ndarray, other: np.ndarray) -> int:
     """How many shingles only one of two sorted sets has. `other` must not be empty."""
     shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
