@@ -17,7 +17,7 @@ from tilekin.llm.jobs import quality_ranker
 from tilekin.llm.parity_sketch import Similarity
 from tilekin.llm.tokens import Tokenizer
 from tilekin.session import build_session
-from tilekin.sources.outputs import output_folder, publish, read_output, versions
+from tilekin.sources.outputs import Draft, last_commit, output_folder, read_output
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,14 +58,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to `documents`, storing each result as Parquet for the next to read.
 
     The tables go to `output`, by default a new folder in `spark.checkpoint.dir`. A run that is given the
-    `output` of an interrupted one carries on after the last finished stage.
+    `output` of an interrupted one on the same input carries on after the last finished stage.
     """
-    folder, docs = output_folder(spark, output), read_corpus(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        table = f"{folder}/{name}"
-        if not versions(spark, table):
-            publish(stage(spark, docs, sf_dir), table)
-        docs = read_output(spark, table)
+    folder = output_folder(spark, output)
+    earlier = last_commit(spark, folder)
+    finished = earlier.facts["finished"] if earlier and earlier.facts.get("input") == sf_dir else []
+    docs = earlier.table(finished[-1]) if finished else read_corpus(spark, sf_dir, "documents")
+    for name, stage in STAGES[len(finished) :]:
+        draft = Draft(spark, folder)
+        docs = draft.write({name: stage(spark, docs, sf_dir)})[name]
+        finished.append(name)
+        draft.commit(input=sf_dir, finished=finished)
     return docs
 
 
@@ -75,7 +78,7 @@ def main() -> None:
     parser.add_argument("data", help="the folder that holds documents, labels and benchmark")
     parser.add_argument("output", help="the folder for each stage's table")
     arguments = parser.parse_args()
-    spark = build_session("corpus pipeline")
+    spark = build_session("corpus pipeline", arguments.data)
     run(spark, arguments.data, arguments.output)
     for name, _ in STAGES:
         print(f"{name}: {read_output(spark, f'{arguments.output}/{name}').count()} rows")
