@@ -1,6 +1,7 @@
 """The whole pipeline on a corpus in which each stage has something to remove. All texts are made up."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -8,7 +9,7 @@ from tests.llm.samples import documents, edited, prose, with_clashing_columns, w
 from tilekin.sources.outputs import read_output
 
 ITEM = prose(30, 999)
-CLEAN = {n: prose(100, n) for n in range(60)}
+CLEAN = {n: prose(100, n) for n in range(59)} | {59: f"{prose(300_000, 59)}{' ' * 1_100_000}End."}
 JUNK = {100 + n: "!! ".join(words(90, n)).upper() for n in range(20)}
 EXACT_COPIES = {-1: CLEAN[1], -2: CLEAN[1]}
 NEAR_COPIES = {200: edited(CLEAN[2], 1, 0), 201: CLEAN[3].replace(". ", ".\n", 1)}
@@ -20,7 +21,7 @@ def write_tables(spark, folder: str, rows: list[tuple]) -> str:
     docs = documents(spark, rows).withColumns(
         {"lang": F.lit(None).cast("string"), "n_chars": F.length("text")}
     )
-    labels = [(n, 1) for n in range(30)] + [(n, 0) for n in range(100, 110)] + [(401, 1)]
+    labels = [(n, 1) for n in (*range(32), 59, 401)] + [(n, 0) for n in range(100, 110)]
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame(
@@ -46,12 +47,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
         } ^ {row.doc_id for row in after.collect()} == set(cases)
         assert name == "packing" or after.dtypes == before.dtypes and after.exceptAll(before).isEmpty()
         before = after
-    assert sorted((row.doc_id for row in after.collect()), key=str) == sorted([*CLEAN, 401, None], key=str)
+    first_parts = [row.doc_id for row in after.where("part = 0").collect()]
+    assert sorted(first_parts, key=str) == sorted([*CLEAN, 401, None], key=str)
+    assert after.where("doc_id = 59").agg(F.sum("n_tokens")).first()[0] > 1_400_000
 
 
 def test_finished_stages_are_not_run_again(spark, folder, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
-    assert corpus_pipeline.run(spark, folder, f"{folder}/output").count() == len(CLEAN) + 2
+    assert corpus_pipeline.run(spark, folder, f"{folder}/output").where("part = 0").count() == len(CLEAN) + 2
+    with pytest.raises(AnalysisException, match="elsewhere/documents"):
+        corpus_pipeline.run(spark, f"{folder}/elsewhere", f"{folder}/output")
 
 
 def test_empty_table(spark, tmp_path):
