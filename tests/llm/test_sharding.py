@@ -69,6 +69,34 @@ def test_only_a_group_too_large_for_a_shard_is_split(spark):
     assert [text for text, shards in shards_by_text(rows, texts).items() if len(shards) > 1] == [texts[2000]]
 
 
+@pytest.mark.parametrize("copies, length", [(2, 30_000), (24, 25_000), (25, 25_000), (1000, 25_000)])
+def test_bytes_stay_even_however_often_a_long_text_is_copied(spark, copies, length):
+    texts = varied_texts(1500) | dict.fromkeys(range(2000, 2000 + copies), "x" * length)
+    rows = balance_shards(documents(spark, texts), 24, word_count()).collect()
+    assert np.abs(loads_by_shard(rows, 24)[:, 0] - 1).max() < 0.02
+
+
+def test_groups_that_fit_singly_but_not_together_are_split_as_little_as_needed(spark):
+    texts = {n: f"{n % 7} " * 50 for n in range(420)}
+    rows = balance_shards(documents(spark, texts), 6, word_count()).collect()
+    assert loads_by_shard(rows, 6)[:, 0].max() < 1.02
+    assert sum(len(shards) > 1 for shards in shards_by_text(rows, texts).values()) == 1
+
+
+def test_waves_and_lanes_balance_as_well_as_one_serial_pass_however_the_rows_lie(cramped_spark):
+    texts = varied_texts(1500) | {2000 + n: f"{n:04} tie" for n in range(500)}
+    docs = documents(cramped_spark, texts)
+    rows, again = (balance_shards(table, 5, word_count()).collect() for table in (docs, docs.repartition(7)))
+    assert sorted(rows) == sorted(again)
+
+    loads = np.array([(len(text.encode()) + 8, len(text.split()), 1) for text in texts.values()])
+    rooms = [np.full(3, 1 / 5) for _ in range(5)]
+    for load in sorted(loads / loads.sum(axis=0), key=max, reverse=True):
+        best = max(rooms, key=lambda room: (room[0] >= load[0], room @ load))
+        best -= load
+    assert np.abs(loads_by_shard(rows, 5) - 1).max() < 5 * np.abs(rooms).max() + 0.03
+
+
 def test_the_job_describes_and_balances_every_document(spark, sample_dir):
     texts = dict(read_corpus(spark, sample_dir, "documents").select("doc_id", "text").collect())
     rows = jobs.balanced_shards(spark, sample_dir).collect()

@@ -7,6 +7,9 @@ Talwar, Uyeda and Wieder, 2011).
 To run in parallel, groups are dealt into lanes of bounded size, and each lane fills its own part of every
 shard's remaining capacity. Heavy groups are placed in earlier waves than light ones, and each wave starts
 from the true loads that the earlier ones left, so the light groups even out whatever the heavy ones spoilt.
+
+Even bytes come before whole groups. A group that no shard can hold is placed document by document, and so
+are the groups of any shard that still comes out too full.
 """
 
 import math
@@ -26,18 +29,17 @@ ROW_OVERHEAD_BYTES = 8
 
 _LANE_GROUPS_PER_SHARD = 128
 _SORTED_GROUPS_PER_SHARD = 8
-# A group is cut up only if it alone would overfill a shard by more than this.
-_OVERFILL = 1.1
+_OVERFILL = 1.01
 
 
 def balance_shards(docs: DataFrame, shards: int, tokens: Column, **carried: Column) -> DataFrame:
     """For every row its `doc_id`, `size`, `tokens`, `shard`, gapless `slot` and the `carried` columns.
 
     A row's size is its text in UTF-8 plus 8 bytes. Equal texts share a shard and have adjacent slots,
-    unless there are more of them than shards and they would overfill a shard by over a tenth: such a
-    group is placed in pieces of about half a shard. Null is the empty text, and a null token count is 0.
-    Rows with a null or repeated id are each placed, ties fall the same way in every run, other columns
-    are ignored, and an empty table yields nothing. No text is shuffled.
+    unless they alone would overfill it by more than 1%, or their shard would be too full by more than
+    that and its largest document. Texts of any length are placed whole. Null is the empty text, and a null
+    token count is 0. Rows with a null or repeated id are each placed, ties fall the same way however the
+    rows are partitioned, other columns are ignored, and an empty table yields nothing. No text is shuffled.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -51,21 +53,15 @@ def balance_shards(docs: DataFrame, shards: int, tokens: Column, **carried: Colu
         )
     )
     totals = np.array([total or 1 for total in _loads(rows).first()], float)
-    rows = _cut_oversized(rows, shards, totals[0] / shards)
-    weight = F.greatest(*(F.col(name) / total for name, total in zip(DIMENSIONS, totals.tolist())))
-    groups = materialize_as_table(_loads(rows, "group").withColumn("weight", weight))
-
-    # The first wave has at most 8 groups for each shard and dimension, so it is a single lane.
-    is_huge, is_heavy = F.col("weight") > 1 / (8 * shards), F.col("weight") * groups.count() > 4
-    wave = F.when(is_huge, 0).when(is_heavy, 1).otherwise(2)
-    placed = groups.limit(0).select("*", F.lit(0).alias("shard"))
-    for number, count in sorted(groups.groupBy(wave).count().collect()):
-        room = np.full((shards, len(DIMENSIONS)), 1 / shards)
-        for shard, *load in placed.groupBy("shard").sum(*DIMENSIONS).collect():
-            room[shard] -= load / totals
-        lanes = math.ceil(count / (shards * slice_rows(groups, _LANE_GROUPS_PER_SHARD))) if number else 1
-        packed = _pack(groups.where(wave == number), room, totals, lanes, light=number == 2)
-        placed = placed.union(materialize_as_table(packed))
+    limit = _OVERFILL * totals[0] / shards
+    groups = materialize_as_table(_loads(rows, "group"))
+    unwieldy, placed = groups.where((F.col("size") > limit) & (F.col("rows") > 1)), None
+    while (must_split := not unwieldy.isEmpty()) or placed is None:
+        if must_split:
+            rows = materialize_as_table(_dissolve(rows, unwieldy))
+            groups = materialize_as_table(_loads(rows, "group"))
+        placed = _place(groups, shards, totals)
+        unwieldy = _in_overfull_shards(placed, limit)
 
     assigned = skew_join(rows, placed.select("group", "shard"), "group")
     ranked = rank_within(assigned, "shard", ["group", "doc_id"], "slot")
@@ -88,15 +84,37 @@ def _loads(rows: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _cut_oversized(rows: DataFrame, shards: int, capacity: float) -> DataFrame:
-    """Make several groups of each that no shard can hold. There are fewer of those than shards."""
-    oversized = _loads(rows, "group").where((F.col("size") > _OVERFILL * capacity) & (F.col("rows") > shards))
-    pieces = materialize_as_table(
-        oversized.select("group", F.ceil(2 * F.col("size") / capacity).alias("pieces"))
-    )
-    piece = F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("string").cast("binary")
-    cut = rows.join(F.broadcast(pieces), "group", "left")
-    return cut.withColumn("group", F.coalesce(F.concat("group", piece), "group")).drop("pieces")
+def _dissolve(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Make every row of the given groups a group of its own."""
+    marked = skew_join(rows, groups.select("group", F.lit(True).alias("dissolved")), "group", "left")
+    numbered = rank_within(marked.where("dissolved"), "group", ["doc_id"], "copy")
+    singles = numbered.withColumn("group", F.concat("group", F.col("copy").cast("string").cast("binary")))
+    return marked.where("dissolved IS NULL").select(rows.columns).union(singles.select(rows.columns))
+
+
+def _in_overfull_shards(placed: DataFrame, limit: float) -> DataFrame:
+    """The groups of several rows in shards that exceed `limit` even without their largest document."""
+    excess = F.sum("size") - F.max(F.col("size") / F.col("rows")) > limit
+    overfull = [shard for shard, exceeds in placed.groupBy("shard").agg(excess).collect() if exceeds]
+    return placed.where(F.col("shard").isin(overfull) & (F.col("rows") > 1))
+
+
+def _place(groups: DataFrame, shards: int, totals: np.ndarray) -> DataFrame:
+    """Add each group's `shard`, wave by wave."""
+    weight = F.greatest(*(F.col(name) / total for name, total in zip(DIMENSIONS, totals.tolist())))
+    groups = groups.withColumn("weight", weight)
+    # The first wave has at most 8 groups for each shard and dimension, so it is a single lane.
+    is_huge, is_heavy = F.col("weight") > 1 / (8 * shards), F.col("weight") * groups.count() > 4
+    wave = F.when(is_huge, 0).when(is_heavy, 1).otherwise(2)
+    placed = groups.limit(0).select("*", F.lit(0).alias("shard"))
+    for number, count in sorted(groups.groupBy(wave).count().collect()):
+        room = np.full((shards, len(DIMENSIONS)), 1 / shards)
+        for shard, *load in placed.groupBy("shard").sum(*DIMENSIONS).collect():
+            room[shard] -= load / totals
+        lanes = math.ceil(count / (shards * slice_rows(groups, _LANE_GROUPS_PER_SHARD))) if number else 1
+        packed = _pack(groups.where(wave == number), room, totals, lanes, light=number == 2)
+        placed = placed.union(materialize_as_table(packed))
+    return placed
 
 
 def _pack(groups: DataFrame, room: np.ndarray, totals: np.ndarray, lanes: int, light: bool) -> DataFrame:
