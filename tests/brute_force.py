@@ -29,6 +29,12 @@ def signature(features, edges=None) -> tuple:
     return tuple(digest(features[a:b])[0] & 1 for a, b in itertools.pairwise(edges))
 
 
+def projection_signs(vectors) -> np.ndarray:
+    drawn = int.from_bytes(hashlib.shake_256(b"hyperplanes").digest(WIDTH * 16))
+    normals = np.array([1.0 if bit == "1" else -1.0 for bit in f"{drawn:0{WIDTH * 128}b}"])
+    return np.reshape(vectors, (-1, WIDTH)) @ normals.reshape(WIDTH, 128) > 0
+
+
 @cache
 def keys(bits: tuple, bands: int = 4, buckets: int | None = 135) -> tuple:
     width = len(bits) // bands

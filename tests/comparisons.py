@@ -18,6 +18,7 @@ from tests.brute_force import (
     intensities,
     matches,
     overlap,
+    projection_signs,
     shared,
     signature,
 )
@@ -145,6 +146,12 @@ class Properties:
     def similar_tiles_search(self, rows):
         assert_ranking(rows, self.data.archives.distances())
 
+    def loose_tiles_search(self, rows):
+        holding = self.data.archives
+        bands = dict(zip(holding.vectors, projection_signs([*holding.vectors.values()]).reshape(-1, 8, 16)))
+        pairs = ((a, b) for a in holding.probes for b in bands if (bands[a] != bands[b]).sum(1).min() <= 1)
+        assert_ranking(rows, [(*pair, holding.space.distance(*pair)) for pair in pairs])
+
     def located_look_alikes(self, rows):
         assert_ranking([row[:4] for row in rows], self.data.survey.archives.distances())
         boxes = {tile: box for tile, (_, box) in self.data.survey.located.items()}

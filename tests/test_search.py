@@ -31,6 +31,26 @@ def test_candidacy_is_symmetric_and_agrees_with_the_counts(signed, bands, bucket
         assert count == len(others[tile]) + 1
 
 
+def test_loose_settings_find_editions_that_the_standard_ones_miss_among_fewer_candidates(spark):
+    random = np.random.default_rng(0)
+    originals = random.integers(-1, 2, (500, 4900))
+    changed = random.permuted(np.tile(np.arange(4900) < 245, (500, 1)), axis=1)
+    editions = np.where(changed, (originals + random.integers(2, 4, originals.shape)) % 3 - 1, originals)
+    ids = [f"{side}{number}" for side in "oe" for number in range(500)]
+    table = pa.table({"tile_id": ids, "vector": pack_matrix(np.vstack([originals, editions]))})
+
+    def recall_and_chance(settings: search.SearchSettings) -> tuple[float, float]:
+        signed = materialize(lsh.chunk_signatures(spark.createDataFrame(table), settings.signature))
+        options = settings.bands, settings.buckets, False, settings.signature, settings.multi_probe
+        pairs = lsh.lsh_candidates(signed, signed.where("tile_id LIKE 'o%'"), *options).collect()
+        found = sum(pair.probe_id[1:] == pair.candidate_id[1:] for pair in pairs)
+        return found / 500, (len(pairs) - found) / (500 * 998)
+
+    loose, standard = recall_and_chance(search.LOOSE), recall_and_chance(search.STANDARD)
+    assert loose[0] > 0.95 and standard[0] < 0.1
+    assert loose[1] < 0.003 < standard[1]
+
+
 def test_top_k_keeps_the_nearest_and_breaks_ties_by_id(spark):
     rows = [("p", "c", 0.5), ("p", "b", 0.5), ("p", "a", 0.9), ("p", "p", 0.0), ("q", "a", 1.0)]
     distances = spark.createDataFrame(rows, ["probe_id", "candidate_id", "distance"])

@@ -4,13 +4,18 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
 from tilekin.functions.brightness import GRID_SIDE
 from tilekin.functions.hashing import BANDS, BUCKETS, SIGNATURE_KINDS
 from tilekin.jobs import JOBS
+from tilekin.operators import nearest_index, tolerant_index, vector_store
 from tilekin.operators.basis import COMPONENTS
+from tilekin.operators.ranking import NEIGHBOURS
 from tilekin.plans.search import SearchSettings, search_folder
 from tilekin.session import build_session
-from tilekin.sources.outputs import publish
+from tilekin.sources.outputs import last_commit, publish
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,13 +34,14 @@ def _search(arguments: argparse.Namespace) -> None:
         grid_side=arguments.grid_side,
         signature=arguments.signature,
         per_scene=arguments.per_scene,
+        multi_probe=arguments.multi_probe,
     )
     spark = build_session("tilekin search", arguments.input)
     results = search_folder(
         spark,
         arguments.input,
         arguments.output,
-        arguments.probe or spark.read.text(arguments.probe_file).toDF("tile_id"),
+        _probes(spark, arguments),
         settings,
         direct=arguments.direct,
         tile_size=arguments.tile_size,
@@ -47,6 +53,27 @@ def _search(arguments: argparse.Namespace) -> None:
     print(f"wrote {', '.join(results)} to {arguments.output}; skipped {results['skipped'].count()} files")
 
 
+def _look_up(arguments: argparse.Namespace) -> None:
+    spark = build_session("tilekin lookup")
+    index = last_commit(spark, arguments.index)
+    if index is None or "vectors" not in index.schemas:
+        raise SystemExit(f"{arguments.index} holds no tolerant or nearest index")
+    probes = vector_store.indexed_tiles(index, _probes(spark, arguments))
+    if "sampling" in index.facts:
+        found, order = tolerant_index.look_alikes(index, probes, arguments.tolerance), "differing"
+    else:
+        found, order = nearest_index.nearest_tiles(index, probes, arguments.top_k), "rank"
+    stored = publish(found, f"{arguments.output}/found")
+    stored.orderBy(order, "probe_id").show(truncate=False)
+    print(f"wrote {stored.count()} rows for {probes.count()} indexed probes to {arguments.output}/found")
+
+
+def _probes(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if arguments.probe_file:
+        return spark.read.text(arguments.probe_file).toDF("tile_id")
+    return spark.createDataFrame(pa.table({"tile_id": arguments.probe}))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = {"output": arguments.output} if "output" in inspect.signature(job).parameters else {}
@@ -69,21 +96,26 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _add_probe_options(command: argparse.ArgumentParser) -> None:
+    probes = command.add_mutually_exclusive_group(required=True)
+    probes.add_argument("--probe", action="append", help="a tile, such as scene.zip-18; repeatable")
+    probes.add_argument("--probe-file", help="a text file with one tile per line")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tilekin", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     search = commands.add_parser("search", help="rank look-alikes in a folder of zipped scenes")
     search.set_defaults(command=_search)
-    probes = search.add_mutually_exclusive_group(required=True)
-    probes.add_argument("--probe", action="append", help="a tile, such as scene.zip-18; repeatable")
-    probes.add_argument("--probe-file", help="a text file with one tile per line")
+    _add_probe_options(search)
     option = search.add_argument
     option("input", help="the folder of zip files")
     option("output", help="the folder for the result tables")
     option("--bands", type=_positive, default=BANDS, help="bands per signature (%(default)s)")
     option("--buckets", type=_positive, default=BUCKETS, help="buckets per band (%(default)s)")
     option("--equal-bands", action="store_true", help="match equal bands only, without buckets")
+    option("--multi-probe", action="store_true", help="also match bands that differ in one bit")
     option("--components", type=_positive, default=COMPONENTS, help="dimensions (%(default)s)")
     option("--batches", type=_positive, help="fit this many separate bases instead of one")
     option("--per-scene", action="store_true", help="fit a basis for each scene instead of one")
@@ -96,6 +128,15 @@ def _parser() -> argparse.ArgumentParser:
     option("--strict", action="store_true", help="fail on an unusable file instead of skipping it")
     option("--format", choices=("parquet", "json", "orc"), default="parquet", help="of the results")
 
+    lookup = commands.add_parser("lookup", help="ask a stored index about some of its tiles")
+    lookup.set_defaults(command=_look_up)
+    _add_probe_options(lookup)
+    option = lookup.add_argument
+    option("index", help="a tolerant_index or nearest_index folder that a job has stored")
+    option("output", help="the folder for the table of findings")
+    option("--tolerance", type=_positive, default=tolerant_index.TOLERANCE, help="differences (%(default)s)")
+    option("--top-k", type=_positive, default=NEIGHBOURS, help="nearest tiles per probe (%(default)s)")
+
     run = commands.add_parser("run", help="run a job on a data folder of Parquet tables")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="job", help="one of those that `jobs` lists")

@@ -4,8 +4,9 @@ A signature is text of `0` and `1`, so a band is a substring and can be grouped
 Every MD5 here reads its numbers as little-endian signed 64-bit integers.
 """
 
+from collections.abc import Callable
 from functools import partial
-from hashlib import md5
+from hashlib import md5, shake_256
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ BANDS = 4
 BUCKETS = 135
 
 # Chunks in their usual order, chunks with the short ones first, or the hex `digest` of the whole vector.
-SIGNATURE_KINDS = ("chunks", "short_first", "digest")
+MD5_KINDS = ("chunks", "short_first", "digest")
+# Or the signs of random projections, which change little when the vector changes little.
+SIGNATURE_KINDS = (*MD5_KINDS, "projection")
 
 _HASHED_AS = np.dtype("<i8")
 _ALTERNATE_BYTES = 0x00FF00FF00FF00FF
@@ -53,6 +56,19 @@ def digest_matrix(features: np.ndarray) -> pa.Array:
     return pa.array([md5(row.astype(_HASHED_AS)).hexdigest() for row in features])
 
 
+def projection_matrix(features: np.ndarray) -> pa.Array:
+    """For each row of a matrix, on which side of each of 128 fixed random hyperplanes it lies.
+
+    Two vectors differ in a bit with a chance of their angle over pi (Charikar, STOC 2002): about one time
+    in eight if 5% of their features differ. The planes' normals are the bits of a hash, as -1 and 1, so
+    they are the same everywhere and all sums are exact.
+    """
+    drawn = shake_256(b"hyperplanes").digest(features.shape[1] * SIGNATURE_BITS // 8)
+    normals = np.unpackbits(np.frombuffer(drawn, np.uint8)).reshape(-1, SIGNATURE_BITS) * np.float32(2) - 1
+    digits = (features.astype(np.float32) @ normals > 0) + np.uint8(ord("0"))
+    return arrow.matrix_to_bytes(digits).cast(pa.string())
+
+
 def band_codes(signatures: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
     """For each band of each row of signature characters: a number for its bits, and its hash."""
     width = signatures.shape[1] // bands
@@ -79,12 +95,18 @@ def chunk_signature(vector: Column | str, chunks: int = SIGNATURE_BITS, short_fi
 
 def signature_of(vector: Column | str, kind: str = "chunks") -> Column:
     """A vector's signature of one of the `SIGNATURE_KINDS`."""
-    return digest(vector) if kind == "digest" else chunk_signature(vector, short_first=kind == "short_first")
+    sign = _signer(kind)
+
+    @arrow.column_function("string")
+    def signature(vectors: pa.Array) -> pa.Array:
+        return sign(as_matrix(vectors))
+
+    return signature(vector)
 
 
 def signature_lists(vectors: Column | str, kind: str = "chunks") -> Column:
     """The `signature_of` each vector in an array of vectors."""
-    sign = digest_matrix if kind == "digest" else partial(sign_matrix, short_first=kind == "short_first")
+    sign = _signer(kind)
 
     @arrow.column_function("array<string>")
     def signatures(lists: pa.Array) -> pa.Array:
@@ -137,14 +159,27 @@ def bucket_lists(signatures: str) -> Column:
 
 
 def band_keys(
-    signature: str, bands: int = BANDS, buckets: int | None = BUCKETS, kind: str = "chunks"
+    signature: str,
+    bands: int = BANDS,
+    buckets: int | None = BUCKETS,
+    kind: str = "chunks",
+    multi_probe: bool = False,
 ) -> Column:
-    """One join key per band: its number and its bucket or, with `buckets=None`, its bits in brief."""
+    """One join key per band: its number and its bucket or, with `buckets=None`, its bits in brief.
+
+    With `multi_probe`, also the keys that each band would have if any one of its bits were flipped.
+    """
     if buckets is not None:
         value = _bucket("bits", buckets, kind)
     else:
         value = "conv(bits, 2, 36)" if kind != "digest" and bands > 1 else "bits"
-    return F.expr(_each_band(signature, bands, f"concat_ws(':', band, {value})"))
+    key = f"concat_ws(':', band, {value})"
+    if not multi_probe:
+        return F.expr(_each_band(signature, bands, key))
+    flip = "overlay(bits, translate(substr(bits, place, 1), '01', '10'), place)"
+    variants = f"array(bits) || transform(sequence(1, length(bits)), place -> {flip})"
+    keys = _each_band(signature, bands, f"transform({variants}, bits -> {key})")
+    return F.expr(f"array_distinct(flatten({keys}))")
 
 
 def band_subsets(keys: str, bands: int = BANDS) -> Column:
@@ -163,6 +198,11 @@ def band_subsets(keys: str, bands: int = BANDS) -> Column:
     return F.array(subsets)
 
 
+def _signer(kind: str) -> Callable[[np.ndarray], pa.Array]:
+    others = {"digest": digest_matrix, "projection": projection_matrix}
+    return others.get(kind) or partial(sign_matrix, short_first=kind == "short_first")
+
+
 def _each_band(signature: str, bands: str | int, value: str) -> str:
     """SQL for an array of `value`, which is in terms of each `band` and its `bits`."""
     if isinstance(bands, int) and not 1 <= bands <= SIGNATURE_BITS:

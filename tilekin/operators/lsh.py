@@ -3,6 +3,9 @@
 Operators here take `tiles` with one row per `tile_id` and a `signature`. With a bucket count,
 unrelated tiles collide by chance (3% of all pairs under the standard settings), so candidate lists
 grow with the catalogue. `buckets=None` matches on equal bands only and suits large catalogues.
+
+With `multi_probe`, a probe also matches the bands that are one bit away from its own. That takes more
+lookups but no larger index, and pays where similar tiles have similar signatures, as with projections.
 """
 
 from collections.abc import Sequence
@@ -74,10 +77,14 @@ def look_up(index: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 def with_keys(
-    tiles: DataFrame, bands: int = BANDS, buckets: int | None = BUCKETS, kind: str = "chunks"
+    tiles: DataFrame,
+    bands: int = BANDS,
+    buckets: int | None = BUCKETS,
+    kind: str = "chunks",
+    multi_probe: bool = False,
 ) -> DataFrame:
-    """Replace `signature` by `keys`, the tile's join key in each band."""
-    keys = hashing.band_keys("signature", bands, buckets, kind)
+    """Replace `signature` by `keys`, the tile's join keys in band order."""
+    keys = hashing.band_keys("signature", bands, buckets, kind, multi_probe)
     return tiles.withColumn("keys", keys).drop("signature")
 
 
@@ -110,13 +117,14 @@ def narrow_to_probes(
     bands: int = BANDS,
     buckets: int | None = BUCKETS,
     kind: str = "chunks",
+    multi_probe: bool = False,
 ) -> DataFrame:
     """Shed, where they lie, the tiles that are no probe's candidate, if the probes' keys make a short list.
 
     This changes no result of `lsh_candidates`, but spares those tiles whatever is computed before it.
     """
-    limit = slice_rows(probes, _FILTER_KEYS) // bands
-    asked = with_keys(probes.select("signature"), bands, buckets, kind).limit(limit + 1).collect()
+    limit = slice_rows(probes, _FILTER_KEYS) // (bands + multi_probe * hashing.SIGNATURE_BITS)
+    asked = with_keys(probes.select("signature"), bands, buckets, kind, multi_probe).take(limit + 1)
     if len(asked) > limit:
         return tiles
     wanted = sorted({key for row in asked for key in row["keys"]})
@@ -131,12 +139,14 @@ def lsh_candidates(
     buckets: int | None = BUCKETS,
     include_self: bool = True,
     kind: str = "chunks",
+    multi_probe: bool = False,
 ) -> DataFrame:
     """`probe_id`, `candidate_id` and `shared_bands` for pairs that match in at least one band.
 
     Further columns of `tiles` are kept, and those of `probes` are kept with the prefix `probe_`.
     """
-    pairs = keyed_candidates(*(with_keys(side, bands, buckets, kind) for side in (tiles, probes)))
+    index = bands, buckets, kind
+    pairs = keyed_candidates(with_keys(tiles, *index), with_keys(probes, *index, multi_probe))
     pairs = pairs.withColumnsRenamed({"probe_tile_id": "probe_id", "tile_id": "candidate_id"})
     return pairs if include_self else pairs.where("probe_id != candidate_id")
 

@@ -47,7 +47,7 @@ def search_scheme_comparison(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    signatures: Sequence[str] = hashing.SIGNATURE_KINDS,
+    signatures: Sequence[str] = hashing.MD5_KINDS,
     bases: Sequence[str] = BASES,
 ) -> DataFrame:
     """Search the archives with each kind of signature, and measure in a shared and a per-scene basis.
@@ -56,7 +56,7 @@ def search_scheme_comparison(
     each, `same_scene`, and a `<basis>_distance` for each basis. A scene distance is rough unless the
     scenes are the same. Stores `embeddings`, `skipped`, and `ranked` for every `signature` and `basis`.
     """
-    for chosen, known in ((signatures, hashing.SIGNATURE_KINDS), (bases, BASES)):
+    for chosen, known in ((signatures, hashing.MD5_KINDS), (bases, BASES)):
         if not chosen or len(set(chosen) & set(known)) < len(chosen):
             raise ValueError(f"choose one or more of {known}, each once")
     decoded = materialize(inputs.current_scene_features(spark, data_dir))

@@ -1,7 +1,7 @@
 """The whole search: from imagery in any of its forms to each probe's look-alikes, nearest first."""
 
 import functools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,9 +38,10 @@ class SearchSettings:
     """How candidates are found and ranked.
 
     `grid_side` is the resolution: each tile is reduced to that many block means a side. `signature` is
-    one of `hashing.SIGNATURE_KINDS`. `buckets=None` makes candidates of equal bands only. `batches` fits
-    that many separate bases in place of one, and `per_scene` one for each scene; both are cheaper, but
-    make distances between different bases rough. `top_k` shortens each probe's ranking.
+    one of `hashing.SIGNATURE_KINDS`. `buckets=None` makes candidates of equal bands only, and `multi_probe`
+    also of bands that differ in one bit. `batches` fits that many separate bases in place of one, and
+    `per_scene` one for each scene; both are cheaper, but make distances between different bases rough.
+    `top_k` shortens each probe's ranking.
     """
 
     bands: int = hashing.BANDS
@@ -51,6 +52,7 @@ class SearchSettings:
     grid_side: int = GRID_SIDE
     signature: str = "chunks"
     per_scene: bool = False
+    multi_probe: bool = False
 
     def __post_init__(self):
         # Checked here, so that a mistake shows before hours of decoding and not after.
@@ -61,8 +63,8 @@ class SearchSettings:
             raise ValueError(f"a signature cannot have more than {hashing.SIGNATURE_BITS} bands")
         if self.signature not in hashing.SIGNATURE_KINDS:
             raise ValueError(f"the signature must be one of {hashing.SIGNATURE_KINDS}")
-        if self.signature == "digest" and 16 % self.bands:
-            raise ValueError("the bands of a digest must divide its 16 numbers")
+        if self.signature == "digest" and (16 % self.bands or self.multi_probe):
+            raise ValueError("the bands of a digest must divide its 16 numbers, and have no bits to flip")
         if 2 * self.grid_side * (self.grid_side - 1) < hashing.SIGNATURE_BITS:
             raise ValueError(f"a grid side of {self.grid_side} gives too few features for a signature")
         if self.per_scene and self.batches:
@@ -71,6 +73,8 @@ class SearchSettings:
 
 STANDARD = SearchSettings()
 SMALL_CORPUS = SearchSettings(bands=8, buckets=50)
+# Finds about 98% of the tiles that differ from a probe in 5% of their features, among 0.2% of all others.
+LOOSE = SearchSettings(signature="projection", bands=8, buckets=None, multi_probe=True)
 
 
 def similar_tiles(
@@ -93,6 +97,7 @@ def _search_signed(
     """`similar_tiles` for tiles that are stored with their `signature`."""
     signed = ["tile_id", "signature", "vector"]
     index = {"bands": settings.bands, "buckets": settings.buckets, "kind": settings.signature}
+    index["multi_probe"] = settings.multi_probe
 
     def find_probes() -> DataFrame:
         return materialize(tiles.filter_tiles(features, probes))
@@ -169,14 +174,15 @@ def search_archives(
     strict: bool = False,
     overlooked: DataFrame | None = None,
     results: Sequence[str] = RESULTS,
+    beside: Mapping[str, DataFrame] | None = None,
     file_format: str = "parquet",
 ) -> dict[str, DataFrame]:
     """Search each scene's newest archive, store `results` of `similar_tiles` and return those tables.
 
-    The tables replace those of an earlier run all at once. Unusable files, and the `overlooked` ones of a
-    folder, are listed in `skipped`, or stop the job if it is `strict`. With a `feature_store` folder,
-    features are kept there: a later or restarted search decodes only what is new, and covers every scene
-    that the store has seen.
+    They and any tables to be stored `beside` them replace those of an earlier run all at once. Unusable
+    files, and the `overlooked` ones of a folder, are listed in `skipped`, or stop the job if it is `strict`.
+    With a `feature_store` folder, features are kept there: a later or restarted search decodes only what is
+    new, and covers every scene that the store has seen.
     """
     spark = archives.sparkSession
     decode = functools.partial(
@@ -195,7 +201,7 @@ def search_archives(
         deliveries.require_usable(checked)
     found = search_scenes(decoded, probes, settings)
     tables = {name: found[name] for name in results} | {"skipped": deliveries.skipped_files(checked)}
-    return write_results(tables, output, file_format)
+    return write_results(tables | dict(beside or {}), output, file_format)
 
 
 def store_signed(decoded: DataFrame, kind: str = "chunks") -> DataFrame:
@@ -226,11 +232,8 @@ def similar_tiles_search(spark: SparkSession, data_dir: str, output: str | None
     landing, output = new_folder(spark, "archives"), output_folder(spark, output)
     empty_files = folders.write_archives(inputs.current_archives(spark, data_dir), landing)
     probes = read_table(spark, data_dir, "probe_tiles")
-    stored, _ = side_by_side(
-        spark,
-        lambda: search_folder(spark, landing, output, probes, direct=True),
-        lambda: publish(empty_files, f"{output}/skipped_as_empty"),
-    )
+    beside = {"skipped_as_empty": empty_files}
+    stored = search_folder(spark, landing, output, probes, direct=True, beside=beside)
     return _reported(stored)
 
 
@@ -273,6 +276,17 @@ def fixed_size_search(spark: SparkSession, data_dir: str, output: str | None = N
     return _reported(stored)
 
 
+def loose_tiles_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Search the archives with signatures that keep likeness, so that retouched ground is still found.
+
+    Candidates have a band of projection signs within one bit of the probe's. Returns `probe_id`,
+    `candidate_id`, `distance` and `rank`, and stores `ranked` and `skipped`.
+    """
+    archives, probes = (read_table(spark, data_dir, name) for name in ("scene_archives", "probe_tiles"))
+    stored = search_archives(archives, output_folder(spark, output), probes, LOOSE, results=("ranked",))
+    return stored["ranked"]
+
+
 def archive_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find each probe's candidates among the archives' tiles, without ranking them.
 
