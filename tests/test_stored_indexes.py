@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparisons import as_rows, assert_look_alikes, assert_nearly_nearest
+from tilekin import cli
+from tilekin.functions import quantisation
 from tilekin.functions.vectors import pack_matrix
 from tilekin.operators import nearest_index, postings, tile_store, tolerant_index, vector_store
 from tilekin.operators.tolerant_index import SignSampling
@@ -74,6 +76,14 @@ def test_a_new_tile_reads_few_keys_and_meets_only_its_editions(sign_index, editi
     assert compared[0].count() <= 6
 
 
+def test_an_index_answers_from_the_command_line(sign_index, tmp_path, capsys):
+    probes = ["--probe", "o0", "--probe", "unknown", "--tolerance", "30"]
+    cli.main(["lookup", sign_index.output, str(tmp_path), *probes])
+    assert "wrote 2 rows for 1 indexed probes" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="holds no"):
+        cli.main(["lookup", str(tmp_path), str(tmp_path), *probes])
+
+
 def test_a_tolerance_beyond_the_index_is_refused(sign_index):
     usual = SignSampling.reaching()
     assert SignSampling(usual.samples - 1).recall(245) < 0.999 <= usual.recall(245)
@@ -111,6 +121,15 @@ def test_nearest_tiles_are_found_from_a_small_part_of_the_index(spark, tmp_path,
     assert len(read[0].inputFiles()) < len(index.table("coded_lists").inputFiles()) / 2
 
 
+def test_a_crowd_of_near_copies_is_spread_over_many_lists():
+    features, random = np.array(list(landscapes(3000, themes=5).values())), np.random.default_rng(0)
+    features[:1000] = np.where(random.random((1000, 4900)) < 0.002, 0, features[0])
+    axes = quantisation.fit_axes(features)
+    points = random.permutation(quantisation.to_points(features, axes))
+    lists, _ = quantisation.Codebook.fit(axes, points, lists=55).encode(points)
+    assert np.bincount(lists).max() < 200
+
+
 def test_an_index_of_pure_noise_works_harder_to_keep_its_recall(spark, tmp_path):
     vectors = landscapes(600, themes=0) | {"water": np.zeros(4900, np.int8)}
     index = nearest_index.build_index(packed(spark, vectors), str(tmp_path))

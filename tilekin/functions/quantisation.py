@@ -2,8 +2,8 @@
 
 A vector first becomes a *point*: its coordinates on a few principal axes and, last, the length of what the
 axes miss. The point belongs to the list of its nearest centre, and its offset from that centre is stored
-as one byte for every two dimensions. Points, centres and codewords are small whole numbers, so that single
-precision is exact and no result depends on how rows fall into batches.
+as one byte for every two dimensions. Axes, points, centres and codewords are whole numbers of fine steps,
+so that all sums are exact and no result depends on how rows fall into batches.
 """
 
 import math
@@ -16,7 +16,7 @@ CODE_BYTES = 16
 
 _CODEWORDS = 256
 _AXIS_STEPS = 2**14
-_POINT_STEPS = 8
+_POINT_STEPS = 2**10
 _POWER_ITERATIONS = 3
 _LLOYD_ITERATIONS = 8
 _BLOCK_ROWS = 2048
@@ -37,7 +37,7 @@ def to_points(features: np.ndarray, axes: np.ndarray) -> np.ndarray:
     """The point of each row of features."""
     coordinates = (features.astype(np.float32) @ axes.T).astype(float) / _AXIS_STEPS
     missed = np.count_nonzero(features, axis=1) - np.square(coordinates).sum(axis=1)
-    return np.rint(_POINT_STEPS * np.column_stack([coordinates, np.sqrt(missed.clip(0))])).astype(np.float32)
+    return np.rint(_POINT_STEPS * np.column_stack([coordinates, np.sqrt(missed.clip(0))]))
 
 
 def squared_gaps(points: np.ndarray, others: np.ndarray) -> np.ndarray:

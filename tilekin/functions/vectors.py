@@ -100,6 +100,11 @@ def is_flat(features: str) -> Column:
     return (F.array_min(features) == 0) & (F.array_max(features) == 0)
 
 
+def is_packed_flat(vector: str) -> Column:
+    """`is_flat` for a packed vector: all of it but the feature count is zero."""
+    return F.expr(f"{vector} = rpad(substr({vector}, 1, 8), length({vector}), X'00')")
+
+
 def vector_status(features: str, length: int = FEATURE_COUNT) -> Column:
     """`ok` or `flat` for valid features, otherwise the first thing wrong with them."""
     return (

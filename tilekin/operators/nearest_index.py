@@ -26,7 +26,7 @@ from tilekin.operators import summaries, vector_store
 from tilekin.operators.ordering import hash_sample, top_within
 from tilekin.operators.ranking import NEIGHBOURS, nearest_by_features
 from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, skew_join
-from tilekin.session import materialize
+from tilekin.session import materialize, side_by_side
 from tilekin.sources.outputs import Draft, Snapshot
 from tilekin.sources.shards import sharded, shards_holding
 
@@ -58,28 +58,13 @@ def build_index(tiles: DataFrame, folder: str, recall: float = RECALL, k: int =
     The commit's facts hold the least `effort` at which both textured and flat trial probes found `recall`
     of their `k` nearest tiles, and the `measured_recall`. Imagery without any structure may need all lists.
     """
-    spark, draft = tiles.sparkSession, Draft(tiles.sparkSession, folder)
-    kinds = vector_store.write_vectors(draft, tiles)
-    count = kinds.count()
-    book = _fit_codebook(kinds, count)
-
-    @arrow.column_function("struct<list: bigint, code: binary>")
-    def encode(packed: pa.Array) -> pa.Array:
-        lists, codes = book.encode(_points(packed, book.axes))
-        return pa.StructArray.from_arrays([lists, arrow.matrix_to_bytes(codes)], ["list", "code"])
-
-    entries = kinds.select("kind", encode("vector").alias("entry")).select("entry.*", "kind")
-    total_bytes = count * (quantisation.CODE_BYTES + vector_store.KIND_BYTES)
-    draft.write({_TABLE: sharded(entries, "list", total_bytes)})
-    filled = draft.table(_TABLE).groupBy("list").count().toArrow()
-    sizes = np.bincount(filled["list"], filled["count"], len(book.centres))
-    arrays = {name: [summaries.encode(array)] for name, array in {**book._asdict(), "sizes": sizes}.items()}
-    draft.write({"codebook": spark.createDataFrame(pa.table(arrays))})
-
-    flat = vectors.pack_matrix(np.zeros_like(book.axes[:1]))[0].as_py()
-    for effort, measured in _trials(draft, tiles, flat, k):
-        if measured >= recall:
-            return draft.commit(effort=effort._asdict(), measured_recall=measured, k=k)
+    if not 0 <= recall <= 1:
+        raise ValueError("the recall must be a share from 0 to 1")
+    draft, effort = Draft(tiles.sparkSession, folder), Effort()
+    _, trial = side_by_side(draft.spark, lambda: _write_tables(draft, tiles), lambda: _trial_probes(tiles, k))
+    while (measured := _recall(draft, trial, k, effort)) < recall:
+        effort = Effort(*(_EFFORT_GROWTH * amount for amount in effort))
+    return draft.commit(effort=effort._asdict(), measured_recall=measured, k=k)
 
 
 def nearest_tiles(
@@ -113,6 +98,25 @@ def nearest_tiles(
     )
 
 
+def _write_tables(draft: Draft, tiles: DataFrame) -> None:
+    kinds = vector_store.write_vectors(draft, tiles)
+    count = kinds.count()
+    book = _fit_codebook(kinds, count)
+
+    @arrow.column_function("struct<list: bigint, code: binary>")
+    def encode(packed: pa.Array) -> pa.Array:
+        lists, codes = book.encode(_points(packed, book.axes))
+        return pa.StructArray.from_arrays([lists, arrow.matrix_to_bytes(codes)], ["list", "code"])
+
+    entries = kinds.select("kind", encode("vector").alias("entry")).select("entry.*", "kind")
+    total_bytes = count * (quantisation.CODE_BYTES + vector_store.KIND_BYTES)
+    draft.write({_TABLE: sharded(entries, "list", total_bytes)})
+    filled = draft.table(_TABLE).groupBy("list").count().toArrow()
+    sizes = np.bincount(filled["list"], filled["count"], len(book.centres))
+    arrays = {name: [summaries.encode(array)] for name, array in {**book._asdict(), "sizes": sizes}.items()}
+    draft.write({"codebook": draft.spark.createDataFrame(pa.table(arrays))})
+
+
 def _points(packed: pa.Array, axes: np.ndarray) -> np.ndarray:
     return quantisation.to_points(vectors.as_matrix(packed), axes)
 
@@ -161,7 +165,7 @@ def _shortlists(index: Snapshot, asked: DataFrame, effort: Effort) -> DataFrame:
     def estimate(entries: pa.RecordBatch, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         entries, count = entries.sort_by("kind"), entries.num_rows
         stock = book.decode(entries["list"].to_numpy(), arrow.bytes_to_matrix(entries["code"]))
-        gaps = quantisation.squared_gaps(arrow.bytes_to_matrix(visitors["point"]).view(np.float32), stock)
+        gaps = quantisation.squared_gaps(arrow.bytes_to_matrix(visitors["point"]).view(float), stock)
         kept = min(effort.shortlist, count)
         best = np.partition(gaps.astype(np.int64) * count + np.arange(count), kept - 1, axis=1)[:, :kept]
         estimates, places = np.divmod(best.ravel(), count)
@@ -180,18 +184,18 @@ def _shortlists(index: Snapshot, asked: DataFrame, effort: Effort) -> DataFrame:
     return best.select("question.probe_kind", "kind")
 
 
-def _trials(index: Snapshot, tiles: DataFrame, flat: bytes, k: int) -> Iterator[tuple[Effort, float]]:
-    """Ever greater efforts, each with the lesser of its recalls for textured and for flat probes."""
-    textured = hash_sample(tiles.where(F.col("vector") != flat), "tile_id", _TRIAL_PROBES, tiles.count())
-    water = tiles.where(F.col("vector") == flat).orderBy("tile_id").limit(1)
-    probes = materialize(textured.union(water).select("tile_id", "vector"))
-    groups = probes.select(F.col("tile_id").alias("probe_id"), (F.col("vector") == flat).alias("is_flat"))
-    truth = nearest_by_features(tiles, probes, k).groupBy("probe_id")
-    bounds = materialize(truth.agg(F.max("squared_distance").alias("bound")).join(groups, "probe_id"))
-
-    effort = Effort()
-    while True:
-        found = nearest_tiles(index, probes, k, effort).join(F.broadcast(bounds), "probe_id")
-        recalls = found.groupBy("is_flat").agg(F.expr("avg(double(squared_distance <= bound))")).collect()
-        yield effort, min((recall for _, recall in recalls), default=1.0)
-        effort = Effort(*(_EFFORT_GROWTH * amount for amount in effort))
+def _trial_probes(tiles: DataFrame, k: int) -> DataFrame:
+    """Some textured tiles and a flat one, each with the `bound` that a full scan puts on its neighbours."""
+    marked = tiles.select("tile_id", "vector", vectors.is_packed_flat("vector").alias("is_flat"))
+    textured, flat = marked.where("NOT is_flat"), marked.where("is_flat").orderBy("tile_id").limit(1)
+    probes = materialize(hash_sample(textured, "tile_id", _TRIAL_PROBES, textured.count()).union(flat))
+    truth = nearest_by_features(tiles, probes, k).groupBy(F.col("probe_id").alias("tile_id"))
+    bounds = truth.agg(F.max("squared_distance").alias("bound"))
+    return materialize(bounds.join(F.broadcast(probes), "tile_id"))
+
+
+def _recall(index: Snapshot, trial: DataFrame, k: int, effort: Effort) -> float:
+    """The lesser of the shares of true neighbours that the textured and the flat trial probes get."""
+    found = nearest_tiles(index, trial, k, effort).join(F.broadcast(trial), F.expr("probe_id = tile_id"))
+    recalls = found.groupBy("is_flat").agg(F.expr("avg(double(squared_distance <= bound))")).collect()
+    return min((recall for _, recall in recalls), default=1.0)

@@ -51,7 +51,8 @@ def coverage(tiles: DataFrame) -> DataFrame:
 
     `overlap_count` is the number of tiles of other scenes that overlap it at all. `previous_id`,
     `previous_at` and `overlap` are those of the last strictly earlier tile of the same place, of equally
-    late ones the least id, and null without one. Pairs are counted in sets and never listed.
+    late ones the least id, and null without one. Pairs are counted in sets and never listed. Tiles without
+    a scene or a time take no part.
     """
     timed = tiles.selectExpr("tile_id", "box", "unix_micros(modified_at) AS time", "scene_id").dropna()
     on_map, in_scene = timed.drop("scene_id"), timed.withColumn("starts", F.lit(_STARTS_HERE))
