@@ -17,12 +17,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if the folder is missing."""
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names directly inside a folder that match a glob pattern; none if the folder is missing."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return [status.getPath().getName() for status in filesystem.listStatus(location)]
+    wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return [status.getPath().getName() for status in filesystem.listStatus(location, wanted)]
 
 
 def children(spark: SparkSession, folder: str) -> Iterator[tuple[str, int | None, int]]:

@@ -66,10 +66,10 @@ def _walk_in_tasks(spark: SparkSession, roots: list[_Entry]) -> Iterator[DataFra
             if not waiting or (turn >= len(given) and seen >= share):
                 break
             entry = waiting.popleft()
-            found = _children(entry) if entry.file_size is None else [entry]
-            waiting.extend(child for child in found if child.file_size is None)
-            seen += len(found)
-            yield _as_batch(child for child in found if child.file_size is not None)
+            for found in itertools.batched(_children(entry) if entry.file_size is None else [entry], share):
+                waiting.extend(child for child in found if child.file_size is None)
+                seen += len(found)
+                yield _as_batch(child for child in found if child.file_size is not None)
         yield _as_batch(waiting)
 
     unopened, count = spark.createDataFrame(pa.table(_as_batch(roots))), len(roots)
@@ -82,18 +82,18 @@ def _walk_in_tasks(spark: SparkSession, roots: list[_Entry]) -> Iterator[DataFra
         count = unopened.count()
 
 
-def _children(folder: _Entry) -> list[_Entry]:
+def _children(folder: _Entry) -> Iterator[_Entry]:
     storage, path = filesystem.task_storage(folder.file_uri)
 
     def is_checksum(name: str) -> bool:
         """Hadoop keeps these beside local files, and does not count them as files."""
         return storage.type_name == "local" and name.startswith(".") and name.endswith(".crc")
 
-    return [
+    return (
         folder.child(info.base_name, info.size if info.is_file else None, (info.mtime_ns or 0) // 10**6)
         for info in storage.get_file_info(pafs.FileSelector(path))
         if (info.is_file or info.type == pafs.FileType.Directory) and not is_checksum(info.base_name)
-    ]
+    )
 
 
 def _walk_in_pages(spark: SparkSession, roots: list[_Entry]) -> Iterator[DataFrame]:

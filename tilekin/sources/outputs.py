@@ -11,7 +11,7 @@ rules.
 
 import json
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -120,23 +120,15 @@ def read_commit(spark: SparkSession, output: str, version: int) -> Snapshot:
 
 def versions(spark: SparkSession, table: str) -> list[str]:
     """The folders of a table's finished versions, oldest first."""
-    output, name = posixpath.split(table.rstrip("/"))
-
-    def is_finished(number: int) -> bool:
-        if filesystem.exists(spark, f"{table}/version={number}/_SUCCESS"):
-            return True
-        recorded = filesystem.exists(spark, f"{output or '.'}/{_COMMITS}/version={number}")
-        return recorded and name in read_commit(spark, output or ".", number).schemas
-
-    return [f"{table}/version={number}" for number in filter(is_finished, _numbers(spark, table, "version"))]
+    return list(_newest_first(spark, table))[::-1]
 
 
 def read_output(spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
     """The newest finished version of a table. To read several from one run, use `last_commit`."""
-    finished = versions(spark, table)
-    if not finished:
+    newest = next(_newest_first(spark, table), None)
+    if newest is None:
         raise FileNotFoundError(f"{table} has no finished version")
-    return _load(spark, finished[-1:], file_format, spark.read.load(finished[-1], file_format).schema)
+    return _load(spark, [newest], file_format, spark.read.load(newest, file_format).schema)
 
 
 def publish_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
@@ -170,6 +162,18 @@ def writer_options(rows: DataFrame) -> dict[str, str]:
     return options
 
 
+def _newest_first(spark: SparkSession, table: str) -> Iterator[str]:
+    parent, name = posixpath.split(table.rstrip("/"))
+
+    def is_committed(number: int) -> bool:
+        recorded = filesystem.exists(spark, f"{parent or '.'}/{_COMMITS}/version={number}")
+        return recorded and name in read_commit(spark, parent or ".", number).schemas
+
+    for number in reversed(_numbers(spark, table, "version")):
+        if filesystem.exists(spark, f"{table}/version={number}/_SUCCESS") or is_committed(number):
+            yield f"{table}/version={number}"
+
+
 def _layout_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if field.name == SHARD and "shards" in field.metadata]
 
@@ -182,5 +186,5 @@ def _load(spark: SparkSession, folders: list[str], file_format: str, schema: Str
 
 
 def _numbers(spark: SparkSession, table: str, level: str) -> list[int]:
-    names = (name.partition("=") for name in filesystem.child_names(spark, table))
-    return sorted(int(number) for key, _, number in names if key == level and number.isdigit())
+    numbers = (name.partition("=")[2] for name in filesystem.child_names(spark, table, f"{level}=*"))
+    return sorted(int(number) for number in numbers if number.isdigit())

@@ -6,7 +6,10 @@ holds for any number of keys, whether or not they can be broadcast. Each shard i
 filter on a few keys also skips most of the pages inside it.
 """
 
+import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +22,7 @@ SHARD_BYTES_SETTING = "spark.tilekin.shardBytes"
 _SHARD_BYTES = 128 * 2**20
 # Beyond this many, shards grow larger. It also bounds what a lookup brings to the driver.
 _MAX_SHARDS = 2**20
+_CHECKS_AT_ONCE = 32
 
 
 def sharded(rows: DataFrame, key: str, total_bytes: int) -> DataFrame:
@@ -43,8 +47,11 @@ def shards_holding(stored: Snapshot, name: str, keys: DataFrame) -> DataFrame:
     wanted = numbers.distinct().toArrow()[0].to_pylist()
     if 2 * len(wanted) > shards:
         return stored.table(name)
-    folders = (f"{stored.folder(name)}/{SHARD}={number}" for number in sorted(wanted))
-    return stored.table(name, [folder for folder in folders if filesystem.exists(stored.spark, folder)])
+    # A shard without rows has no folder.
+    folders = [f"{stored.folder(name)}/{SHARD}={number}" for number in sorted(wanted)]
+    with ThreadPoolExecutor(_CHECKS_AT_ONCE) as pool:
+        filled = pool.map(partial(filesystem.exists, stored.spark), folders)
+    return stored.table(name, list(itertools.compress(folders, filled)))
 
 
 def _shard_of(key: Column, shards: int) -> Column:
