@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import as_tuples, embeddings, in_order, with_clashing_columns
-from tilekin.llm import embedding_dedup, jobs
+from tilekin.llm import embedding_dedup, grid_order, jobs
 from tilekin.llm.embedding_dedup import drop_similar_embeddings, embedding_groups
 
 
@@ -68,6 +68,19 @@ def test_distant_blocks_and_crowds_of_near_copies_are_not_compared(cramped_spark
     assert compared[0] < 0.15 * math.comb(1600 // 8, 2)
 
 
+def test_a_task_compares_only_the_parts_that_their_bounds_leave_open(monkeypatch):
+    random = np.random.default_rng(0)
+    vectors = np.vstack([random.normal(size=(6000, 3)), [5, 0, 0] + 0.001 * random.normal(size=(3000, 3))])
+    grid, units = grid_order.EpsilonGrid(0.98, np.eye(3)), grid_order.unit_length(vectors)
+    units, weights = units[np.lexsort(grid.sort_keys(units).T[::-1])], random.integers(1, 4, 9000)
+    sizes, compare = [], grid_order._compared
+    monkeypatch.setattr(grid_order, "_compared", lambda *a: sizes.append(len(a[0].rows) ** 2) or compare(*a))
+    interval = grid_order.Interval.of(units, grid)
+    totals, roots = grid_order.join_intervals(interval, interval, weights, grid)
+    assert (totals + weights).tolist() == [weights[units @ unit >= 0.98].sum() for unit in units]
+    assert not roots.any() and sum(sizes) < 0.3 * math.comb(9000, 2)
+
+
 def test_the_threshold_is_met_in_double_precision_at_any_scale(spark):
     rows = [
         (1, [7.0, 1.0, 0.0], 0),

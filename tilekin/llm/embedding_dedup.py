@@ -11,6 +11,7 @@
 Tasks report a count and one link for each vector, never the pairs.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -26,14 +27,15 @@ from tilekin.functions.distances import euclidean
 from tilekin.llm.corpus import one_row_per_id, without
 from tilekin.llm.grid_order import EpsilonGrid, Interval, join_intervals, rescaled, unit_length
 from tilekin.operators.components import connected_components
-from tilekin.operators.ordering import in_order, number_and_count
-from tilekin.operators.skew import skew_join, slice_rows
+from tilekin.operators.ordering import in_order, number_in_place
+from tilekin.operators.skew import broadcast_if_small, skew_join, slice_rows
 from tilekin.operators.summaries import sum_over_rows
-from tilekin.session import materialize, materialize_as_table, shuffle_partitions
+from tilekin.session import materialize_as_table, shuffle_partitions
 
-_BLOCK_ROWS = 4096
+_BLOCK_ROWS = 16_384
 _BLOCK_VALUES = 2**21
 _PARTS = 32
+_TASK_OUTLINES = 1024
 
 _BLOCK_FIELDS = (
     "first_id bigint, weight bigint, low array<double>, high array<double>, centre array<double>, "
@@ -68,12 +70,13 @@ def embedding_groups(
     classes = materialize_as_table(equal.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
 
     findings = materialize_as_table(_findings(classes, threshold, dimensions))
-    settled = materialize_as_table(_settle(classes.select("vec_id", "copies"), findings))
+    kind = F.struct("label", "embedding")
+    distinct = classes.select("vec_id", "copies", F.when(F.col("copies") > 1, kind).alias("kind"))
+    settled = materialize_as_table(_settle(distinct, findings))
 
-    kind = F.struct("label", "embedding").alias("kind")
-    repeated = classes.where("copies > 1").join(settled, "vec_id").select(kind, "n_links", "component_id")
-    copies = skew_join(usable.select("vec_id", kind), materialize_as_table(repeated), "kind").drop("kind")
-    results = settled.where("copies = 1").drop("copies").unionByName(copies)
+    repeated = settled.where("kind IS NOT NULL").drop("vec_id")
+    copies = skew_join(usable.select("vec_id", kind.alias("kind")), repeated, "kind")
+    results = settled.where("kind IS NULL").unionByName(copies).drop("kind")
     return (
         rows.select("vec_id")
         .dropna()
@@ -108,11 +111,10 @@ def _findings(classes: DataFrame, threshold: float, dimensions: int) -> DataFram
     typical = classes.where(F.col("length") == commonest["length"]).select("embedding")
     grid = EpsilonGrid(threshold, _principal_axes(typical, dimensions))
 
-    blocks = materialize(_blocks(classes, grid).withColumn("block", F.monotonically_increasing_id()))
-    outlines, count = number_and_count(blocks.drop("members"), "block", "number")
+    blocks, count = number_in_place(_blocks(classes, grid), "block")
     farthest = euclidean("a.centre", "b.centre") + F.col("a.radius") + F.col("b.radius")
     pairs = materialize_as_table(
-        _near_blocks(outlines, count, grid).select(
+        _near_blocks(blocks.drop("members"), count, grid).select(
             *(F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in "ab" for name in _PAIR_COLUMNS),
             (farthest < grid.safe_reach).alias("all_linked"),
         )
@@ -151,18 +153,16 @@ def _blocks(classes: DataFrame, grid: EpsilonGrid) -> DataFrame:
         return arrow.matrix_to_bytes(keys)
 
     def describe(block: pa.RecordBatch) -> pa.RecordBatch:
-        vectors, units = arrow.lists_to_matrix(block["embedding"]), _units(block["embedding"])
+        vectors = arrow.lists_to_matrix(block["embedding"])
         ids, copies = block["vec_id"].to_numpy(), block["copies"].to_numpy()
-        coordinates, centre = grid.project(units), units.mean(axis=0)
+        interval = Interval.of(vectors, grid)
+        outline = zip(("low", "high", "centre", "radius"), (*interval.box, *interval.ball))
         return pa.record_batch(
             {
                 "group": block["group"][:1],
                 "first_id": ids[:1],
                 "weight": [copies.sum()],
-                "low": [coordinates.min(axis=0)],
-                "high": [coordinates.max(axis=0)],
-                "centre": [centre],
-                "radius": [np.linalg.norm(units - centre, axis=1).max()],
+                **{name: [value] for name, value in outline},
                 "members": pa.StructArray.from_arrays(
                     [[ids], [copies], [vectors.tobytes()]], ["ids", "copies", "vectors"]
                 ),
@@ -181,8 +181,8 @@ def _blocks(classes: DataFrame, grid: EpsilonGrid) -> DataFrame:
 
 
 def _by_group(batch: pa.RecordBatch, block_rows: int) -> Iterator[pa.RecordBatch]:
-    """A sorted batch in pieces of one group each, several to a block."""
-    starts = np.arange(batch.num_rows) % math.ceil(block_rows / 8) == 0
+    """A sorted batch in pieces of one group each, many to a block."""
+    starts = np.arange(batch.num_rows) % math.ceil(block_rows / 32) == 0
     for column in batch["group"].flatten():
         starts[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
     return (batch[start:end] for start, end in itertools.pairwise([*np.flatnonzero(starts), batch.num_rows]))
@@ -192,44 +192,36 @@ def _near_blocks(outlines: DataFrame, count: int, grid: EpsilonGrid) -> DataFram
     """The outlines `a` and `b`, a no later than b, of the blocks that are not provably without a link."""
     parts = max(slice_rows(outlines, _PARTS), 2)
     intervals = outlines.withColumns(
-        {"number": F.col("number") - 1, "first_group": F.col("group"), "last_group": F.col("group")}
+        {"number": F.col("block") - 1, "first_group": F.col("group"), "last_group": F.col("group")}
     )
     levels, axes = [], range(grid.axes.shape[1])
-    while not levels or parts ** len(levels) < count:
-        wholes = intervals.groupBy(F.expr(f"number div {parts}").alias("whole")).agg(
+    while not levels or count > 1:
+        tasks, count = math.ceil(count / _TASK_OUTLINES), math.ceil(count / parts)
+        wholes = intervals.coalesce(tasks).groupBy(F.expr(f"number div {parts}").alias("whole")).agg(
             F.min("first_group").alias("first_group"),
             F.max("last_group").alias("last_group"),
             F.array([F.min(F.col("low")[axis]) for axis in axes]).alias("low"),
             F.array([F.max(F.col("high")[axis]) for axis in axes]).alias("high"),
             F.collect_list(F.struct(*intervals.columns)).alias("parts"),
         )
-        levels.append(materialize_as_table(wholes.withColumnRenamed("whole", "number")))
-        intervals = levels[-1].drop("parts")
+        level = materialize_as_table(wholes.withColumnRenamed("whole", "number"))
+        levels.append((level.select("number", "parts"), count))
+        intervals = level.drop("parts")
 
     gaps = (f"greatest(a.low[{n}] - b.high[{n}], b.low[{n}] - a.high[{n}], 0D)" for n in axes)
     near = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= grid.reach**2
     # The sequence is sorted by group, so two intervals can share only the group at their facing ends.
     comparable = "a.number = b.number OR (a.number < b.number AND a.last_group = b.first_group)"
-    pairs = levels.pop().selectExpr("parts AS a_parts", "parts AS b_parts")
+    pairs = levels.pop()[0].selectExpr("parts AS a_parts", "parts AS b_parts")
     while True:
         pairs = pairs.selectExpr("explode(a_parts) AS a", "b_parts").selectExpr("a", "explode(b_parts) AS b")
         pairs = pairs.where(comparable).where(near)
         if not levels:
             return pairs
-        level = levels.pop().select("number", "parts")
-        pairs = _attach(pairs.selectExpr("a.number AS a_key", "b.number AS b_key"), level, "parts")
-
-
-def _attach(pairs: DataFrame, contents: DataFrame, name: str) -> DataFrame:
-    """Look up `a_key` and `b_key` in rows of a key and its content.
-
-    A pair is a small row that stands for much work, so its partitions must not be merged for their size.
-    """
-    partitions = shuffle_partitions(pairs.sparkSession)
-    for side in "ab":
-        keyed = contents.toDF(f"{side}_key", f"{side}_{name}").hint("merge")
-        pairs = pairs.repartition(partitions, f"{side}_key").join(keyed, f"{side}_key")
-    return pairs
+        level, count = levels.pop()
+        level, tasks = broadcast_if_small(level), min(count, shuffle_partitions(level.sparkSession))
+        pairs = pairs.selectExpr("a.number AS a", "b.number AS b").repartition(tasks)
+        pairs = pairs.join(level.toDF("a", "a_parts"), "a").join(level.toDF("b", "b_parts"), "b")
 
 
 def _compare(pairs: DataFrame, blocks: DataFrame, grid: EpsilonGrid, precision: type) -> DataFrame:
@@ -250,34 +242,38 @@ def _compare(pairs: DataFrame, blocks: DataFrame, grid: EpsilonGrid, precision:
 
     # Either block of a pair may host it, so that the last block of a label gets no more work than the first.
     host = "if(hash(a_block, b_block) % 2 = 0, a_block, b_block)"
-    keys = pairs.selectExpr(f"a_block + b_block - {host} AS a_key", f"{host} AS b_key")
-    filled = _attach(keys, blocks.select("block", "members"), "members")
-    sides = filled.selectExpr("a_members", "b_members", "a_key = b_key AS alone")
-    return sides.mapInArrow(compare, _FINDING_FIELDS)
+    filled = pairs.selectExpr(f"a_block + b_block - {host} AS a", f"{host} AS b")
+    for side in "ab":
+        members = blocks.selectExpr(f"block AS {side}", f"members AS {side}_members").hint("merge")
+        # A pair is a small row that stands for much work, so partitions must not be merged for their size.
+        filled = filled.repartition(shuffle_partitions(pairs.sparkSession), side).join(members, side)
+    return filled.selectExpr("a_members", "b_members", "a = b AS alone").mapInArrow(compare, _FINDING_FIELDS)
 
 
 def _credit(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     """The findings for pairs of blocks in which every vector links to every other."""
     forth = pairs.selectExpr("a_block AS block", "b_weight AS weight", "a_block = b_block AS itself")
     back = pairs.where("a_block != b_block").selectExpr("b_block", "a_weight", "false")
+    totals = F.sum("weight").alias("credit"), F.max("itself").alias("itself")
+    credits = materialize_as_table(forth.union(back).groupBy("block").agg(*totals))
     return (
-        forth.union(back)
-        .groupBy("block")
-        .agg(F.sum("weight").alias("credit"), F.max("itself").alias("itself"))
-        .join(blocks.select("block", "first_id", "members.ids", "members.copies"), "block")
+        blocks.select("block", "first_id", "members.ids", "members.copies")
+        .join(broadcast_if_small(credits), "block")
         .selectExpr("credit", "itself", "first_id", "inline(arrays_zip(ids, copies)) AS (vec_id, own)")
         .selectExpr("vec_id", "credit - if(itself, own, 0) AS links", "first_id AS root")
         .union(pairs.selectExpr("a_first_id", "0L", "b_first_id"))
     )
 
 
-def _settle(classes: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the `n_links` and the `component_id` of each distinct vector that has a link or a copy."""
+def _settle(distinct: DataFrame, findings: DataFrame) -> DataFrame:
+    """Replace `copies` by `n_links` and `component_id`, for the distinct vectors with a link or a copy."""
     labels = connected_components(findings.selectExpr("root AS a", "vec_id AS b"))
     least = materialize_as_table(labels.groupBy("component").agg(F.min("node").alias("least")))
-    components = skew_join(labels, least, "component").withColumnRenamed("node", "vec_id")
-    totals = findings.groupBy("vec_id").agg(F.sum("links").alias("links")).join(components, "vec_id")
-    settled = classes.join(totals, "vec_id", "left").selectExpr(
-        "vec_id", "copies", "nvl(links, 0) + copies - 1 AS n_links", "nvl(least, vec_id) AS component_id"
+    facts = (
+        distinct.where("copies > 1").selectExpr("vec_id", "kind", "copies - 1 AS links", "vec_id AS least"),
+        skew_join(labels, least, "component").selectExpr("node", "NULL", "0", "least"),
+        findings.selectExpr("vec_id", "NULL", "links", "vec_id"),
     )
-    return settled.where("n_links > 0")
+    kind = F.first("kind", ignorenulls=True).alias("kind")
+    by_vector = functools.reduce(DataFrame.union, facts).groupBy("vec_id")
+    return by_vector.agg(kind, F.sum("links").alias("n_links"), F.min("least").alias("component_id"))

@@ -3,14 +3,15 @@
 Unit vectors with a cosine of at least t lie within epsilon = sqrt(2 - 2t) of each other, and so do their
 projections on any orthonormal axes. Sorted by their cells in a grid of side epsilon, neighbours in the
 sequence share their first cells, so an interval of it fits in a narrow box. Two intervals whose boxes are
-more than epsilon apart hold no pair (Böhm, Braunmüller, Krebs and Kriegel, SIGMOD 2001).
+more than epsilon apart hold no pair (Böhm, Braunmüller, Krebs and Kriegel, SIGMOD 2001). Conversely, where
+two intervals fit in balls that lie within epsilon of each other, all their pairs link.
 """
 
 import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
 
 import numpy as np
 
@@ -50,7 +51,8 @@ class EpsilonGrid:
         return (np.rint(self.project(units) / self.reach) + 2**31).astype(">u4")
 
 
-class Interval(NamedTuple):
+@dataclass(frozen=True)
+class Interval:
     """Consecutive vectors of the grid order, with their `rows` in the task's numbering."""
 
     rows: np.ndarray
@@ -65,17 +67,29 @@ class Interval(NamedTuple):
         rows = first_row + np.arange(len(values))
         return Interval(rows, values, units.astype(np.float32), grid.project(units))
 
+    @cached_property
     def halves(self) -> list["Interval"]:
-        """The two halves, or the interval itself once it is short."""
-        if len(self.rows) <= _LEAF_ROWS:
-            return [self]
-        return [Interval(*parts) for parts in zip(*(np.array_split(column, 2) for column in self))]
+        """The two halves, unless the interval is short enough to be compared as it is."""
+        columns = (np.array_split(c, 2) for c in (self.rows, self.values, self.units, self.coordinates))
+        return [Interval(*parts) for parts in zip(*columns)] if len(self.rows) > _LEAF_ROWS else []
+
+    @cached_property
+    def box(self) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest coordinates."""
+        return self.coordinates.min(axis=0), self.coordinates.max(axis=0)
+
+    @cached_property
+    def ball(self) -> tuple[np.ndarray, float]:
+        """A centre and a radius that enclose all unit vectors."""
+        units = unit_length(self.values)
+        return units.mean(axis=0), np.linalg.norm(units - units.mean(axis=0), axis=1).max()
 
-    def gap_to(self, other: "Interval") -> float:
-        """The distance between the two intervals' boxes."""
-        below = other.coordinates.min(axis=0) - self.coordinates.max(axis=0)
-        above = self.coordinates.min(axis=0) - other.coordinates.max(axis=0)
-        return np.linalg.norm(np.maximum(below, above).clip(0))
+    def distance_bounds(self, other: "Interval") -> tuple[float, float]:
+        """Bounds on the distance between any unit vector of this interval and any of the other."""
+        (low, high), (other_low, other_high) = self.box, other.box
+        (centre, radius), (other_centre, other_radius) = self.ball, other.ball
+        gaps = np.maximum(other_low - high, low - other_high).clip(0)
+        return np.linalg.norm(gaps), np.linalg.norm(centre - other_centre) + radius + other_radius
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -98,6 +112,12 @@ def join_intervals(
     """
     totals, roots = np.zeros_like(weights), np.arange(len(weights))
     for ones, others, linked in _links(left, right, grid):
+        if linked is None:
+            totals[ones] += weights[others].sum()
+            totals[others] += -weights[ones] if ones is others else weights[ones].sum()
+            merged = roots[np.append(ones, others)]
+            roots[np.isin(roots, merged)] = merged.min()
+            continue
         totals[ones] += linked @ weights[others]
         totals[others] += weights[ones] @ linked
         while (linked := linked & (roots[ones, None] != roots[others])).any():
@@ -108,19 +128,24 @@ def join_intervals(
     return totals, roots
 
 
-def _links(left: Interval, right: Interval, grid: EpsilonGrid) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rows of each side, and which pairs of them are linked. No pair comes twice, in either order."""
-    if left.gap_to(right) > grid.reach:
+def _links(left: Interval, right: Interval, grid: EpsilonGrid) -> Iterator[tuple]:
+    """Rows of each side, and which pairs of them link, or None if all do. No pair comes twice."""
+    nearest, farthest = left.distance_bounds(right)
+    if nearest > grid.reach:
         return
-    if max(len(left.rows), len(right.rows)) > _LEAF_ROWS:
-        if left is right:
-            parts = itertools.combinations_with_replacement(left.halves(), 2)
-        else:
-            parts = itertools.product(left.halves(), right.halves())
-        for one, other in parts:
+    if farthest < grid.safe_reach:
+        yield left.rows, right.rows, None
+    elif left is right and left.halves:
+        for one, other in itertools.combinations_with_replacement(left.halves, 2):
             yield from _links(one, other, grid)
-        return
+    elif left.halves or right.halves:
+        for one, other in itertools.product(left.halves or [left], right.halves or [right]):
+            yield from _links(one, other, grid)
+    else:
+        yield from _compared(left, right, grid)
+
 
+def _compared(left: Interval, right: Interval, grid: EpsilonGrid) -> Iterator[tuple]:
     # Single precision finds the few rows that can have a link at all, and double precision decides.
     rounding = (left.units.shape[1] + 4) * np.finfo(np.float32).eps
     near = left.units @ right.units.T >= grid.threshold - rounding
