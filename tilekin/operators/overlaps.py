@@ -57,9 +57,9 @@ def coverage(tiles: DataFrame) -> DataFrame:
     timed = tiles.selectExpr("tile_id", "box", "unix_micros(modified_at) AS time", "scene_id").dropna()
     on_map, in_scene = timed.drop("scene_id"), timed.withColumn("starts", F.lit(_STARTS_HERE))
     fields = "tile_id string, count bigint, age bigint, previous_id string, overlap double"
-    everywhere = compare_blocks(_by_cell(on_map, on_map, _COUNT_SLICES), _survey, fields)
+    everywhere = compare_blocks(_by_cell(on_map, on_map, _COUNT_SLICES), _tally, fields)
     # A tile overlaps itself, and in a tilted scene its neighbours too.
-    own = compare_blocks(paired_blocks(in_scene, in_scene, "scene_id", _COUNT_SLICES), _survey, fields)
+    own = compare_blocks(paired_blocks(in_scene, in_scene, "scene_id", _COUNT_SLICES), _tally, fields)
     findings = everywhere.unionByName(own.selectExpr("tile_id", "-count AS count"), allowMissingColumns=True)
     latest = F.min(F.when(F.col("age").isNotNull(), F.struct("age", "previous_id", "overlap")))
     return (
@@ -75,7 +75,7 @@ def coverage(tiles: DataFrame) -> DataFrame:
     )
 
 
-def _survey(asked: pa.RecordBatch, stock: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _tally(asked: pa.RecordBatch, stock: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """For each asked tile that overlaps any of `stock`: how many, and the best of them as a predecessor."""
     stock = stock.sort_by([("time", "ascending"), ("tile_id", "descending")])
     times = stock["time"].to_numpy()
