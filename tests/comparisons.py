@@ -164,8 +164,14 @@ class Properties:
             assert all(map(same_value, place, wanted)), (a, b)
 
     def tolerant_tile_search(self, rows):
-        textured = {tile: vector for tile, vector in self.data.catalog.vectors.items() if vector.any()}
-        probes = textured.keys() & self.data.requested
+        self._tolerant_search(rows, self.data.entries)
+
+    def updated_tolerant_search(self, rows):
+        self._tolerant_search(rows, self.data.merged)
+
+    def _tolerant_search(self, rows, tiles):
+        textured = {tile: np.array(row["features"]) for tile, row in tiles.items() if any(row["features"])}
+        probes = textured.keys() & {row["tile_id"] for row in self.data.rows("search_requests")}
         assert_look_alikes(rows, textured, probes, [range(1, 61), range(61, 181), range(181, 246)])
 
     def indexed_nearest_tiles(self, rows):

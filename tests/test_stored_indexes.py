@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests import brute_force
+from tests import brute_force, samples
 from tests.comparisons import as_rows, assert_look_alikes, assert_nearly_nearest
 from tilekin import cli
 from tilekin.functions import quantisation
@@ -76,6 +76,28 @@ def test_a_new_tile_reads_few_keys_and_meets_only_its_editions(sign_index, editi
     assert compared[0].count() <= 6
 
 
+def test_updates_write_only_what_changed_and_may_come_late_or_again(spark, editions, tmp_path):
+    def update(index, *changes: tuple):
+        rows = [
+            (tile, samples.day(day), 0, like and pack_matrix(editions[like][None])[0].as_py())
+            for tile, day, like in changes
+        ]
+        fields = "tile_id string, changed_at timestamp, update_id bigint, vector binary"
+        return tolerant_index.update_index(index, spark.createDataFrame(rows, fields))
+
+    def found_in(index) -> list:
+        probe = packed(spark, {"probe": editions["o0"]})
+        return sorted(row[1:] for row in tolerant_index.look_alikes(index, probe).collect())
+
+    first = tolerant_index.build_index(packed(spark, dict.fromkeys("abc", editions["o0"])), str(tmp_path))
+    second = update(first, ("a", 5, None), ("b", 5, "o0-30"), ("c", 5, "o0"), ("d", 5, "o3"))
+    third = update(second, ("a", 4, "o0"), ("b", 6, "o0"), ("d", 6, "o0-30"), ("e", 6, None))
+    assert [index.table("vectors").count() for index in (first, second, third)] == [1, 2, 0]
+    assert update(third, ("a", 5, None), ("e", 1, "o0")) is third
+    assert found_in(second) == [("b", 30), ("c", 0)]
+    assert found_in(third) == [("b", 0), ("c", 0), ("d", 30)]
+
+
 def test_an_index_answers_from_the_command_line(sign_index, tmp_path, capsys):
     probes = ["--probe", "o0", "--probe", "unknown", "--tolerance", "30"]
     cli.main(["lookup", sign_index.output, str(tmp_path), *probes])

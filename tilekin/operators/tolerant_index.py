@@ -23,7 +23,7 @@ from tilekin.operators import vector_store
 from tilekin.operators.skew import skew_join
 from tilekin.session import materialize
 from tilekin.sources.outputs import Draft, Snapshot
-from tilekin.sources.shards import sharded, shards_holding
+from tilekin.sources.shards import sharded
 
 _TABLE = "sign_keys"
 TOLERANCE = FEATURE_COUNT // 20
@@ -67,13 +67,24 @@ class SignSampling:
 def build_index(tiles: DataFrame, folder: str, sampling: SignSampling = SignSampling.reaching()) -> Snapshot:
     """Index a stored table of `tile_id` and packed `vector`. All tables appear in `folder` at once."""
     draft, positions = Draft(tiles.sparkSession, folder), sampling.draw_positions()
-    kinds = vector_store.write_vectors(draft, tiles)
-    entries = kinds.select(F.explode(_keys("vector", positions)).alias("key"), "kind")
-    total_bytes = kinds.count() * sampling.samples * (_KEY_BYTES + vector_store.KIND_BYTES)
-    draft.write({_TABLE: sharded(entries, "key", total_bytes)})
+    _write_keys(draft, vector_store.write_vectors(draft, tiles), positions)
     return draft.commit(sampling=asdict(sampling), positions=positions)
 
 
+def update_index(index: Snapshot, changes: DataFrame) -> Snapshot:
+    """Apply `catalog.valid_changes` with their `vector` to the latest commit of an index, all or none.
+
+    Only changed tiles are written, and only vectors that the index has never held get keys. Changes may
+    come late or again. Every update adds a segment that searches must consult, so rebuild now and then.
+    """
+    winners = vector_store.newer_changes(index, changes)
+    if winners.isEmpty():
+        return index
+    draft = Draft(index.spark, index.output)
+    _write_keys(draft, vector_store.write_changes(draft, index, winners), index.facts["positions"])
+    return vector_store.commit_segment(draft, index)
+
+
 def look_alikes(
     index: Snapshot, probes: DataFrame, tolerance: int = TOLERANCE, recall: float = RECALL
 ) -> DataFrame:
@@ -92,7 +103,7 @@ def look_alikes(
     questions = vector_store.Questions.of(probes)
     keys = _keys("probe_vector", index.facts["positions"], probe_neighbours)
     asked = materialize(questions.kinds.select("probe_kind", F.explode(keys).alias("key")))
-    candidates = skew_join(shards_holding(index, _TABLE, asked), asked, "key")
+    candidates = skew_join(vector_store.holding(index, _TABLE, asked), asked, "key")
     measured = vector_store.with_both_vectors(index, candidates, questions).select(
         "probe_kind", "kind", differing("probe_vector", "vector").alias("differing")
     )
@@ -102,6 +113,12 @@ def look_alikes(
     return pairs.selectExpr("probe_id", "tile_id AS candidate_id", "differing")
 
 
+def _write_keys(draft: Draft, kinds: DataFrame, positions: list[list[int]]) -> None:
+    entries = kinds.select(F.explode(_keys("vector", positions)).alias("key"), "kind")
+    total_bytes = kinds.count() * len(positions) * (_KEY_BYTES + vector_store.KIND_BYTES)
+    draft.write({_TABLE: sharded(entries, "key", total_bytes)})
+
+
 def _keys(vector: str, positions: list[list[int]], with_neighbours: bool = False) -> Column:
     """Each sample's number and signs as one number in base 3, and if wanted all that differ in one sign."""
     positions = np.array(positions)

@@ -2,17 +2,23 @@
 
 Equal vectors are one `kind`, named by their digest. An index lists kinds and a search compares kinds, so
 flat tiles and other groups of copies cost what a single tile does, until the answer names them.
+
+An index is one commit, or a chain of them: an update commits only what has changed, as a further segment
+with the same tables, and names the segments that it builds on. Lookups read each segment's shards.
 """
 
+import functools
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tilekin.operators.catalog import CHANGE_ORDER, unchanged, winning_changes
 from tilekin.operators.skew import broadcast_if_small, skew_join
 from tilekin.operators.tiles import filter_tiles
+from tilekin.operators.versions import latest_rows
 from tilekin.session import materialize
-from tilekin.sources.outputs import Draft, Snapshot
+from tilekin.sources.outputs import Draft, Snapshot, read_commit
 from tilekin.sources.shards import sharded, shards_holding
 
 KIND_BYTES = 16
@@ -35,21 +41,40 @@ class Questions(NamedTuple):
 
 def write_vectors(draft: Draft, tiles: DataFrame) -> DataFrame:
     """Write the way from tiles to kinds and back, and return the table of each `kind` and its `vector`."""
-    member_bytes, vector_bytes = tiles.selectExpr(
-        *(f"nvl(sum(octet_length({column}) + {KIND_BYTES}), 0)" for column in ("tile_id", "vector"))
-    ).first()
-    members = tiles.select("tile_id", _kind("kind"))
-    tables = {
-        "kinds_by_tile": sharded(members, "tile_id", member_bytes),
-        "tiles_by_kind": sharded(members, "kind", member_bytes),
-        "vectors": sharded(tiles.select(_kind("kind"), "vector").distinct(), "kind", vector_bytes),
-    }
-    return draft.write(tables)["vectors"]
+    arrivals = unchanged(tiles).withColumns({"kind": _kind("kind"), "old_kind": F.lit(None).cast("binary")})
+    return _write_segment(draft, arrivals, arrivals.select("kind", "vector").distinct())
+
+
+def newer_changes(index: Snapshot, changes: DataFrame) -> DataFrame:
+    """Each tile's last change, with its `kind` and `old_kind`, unless the index has it or a later one."""
+    offered = materialize(winning_changes(changes).withColumn("kind", _kind("kind")))
+    order = F.struct(*CHANGE_ORDER)
+    stored = _kinds_of(index, offered).select("tile_id", F.col("kind").alias("old_kind"), order.alias("seen"))
+    matched = offered.join(broadcast_if_small(stored), "tile_id", "left")
+    return materialize(matched.where(F.isnull("seen") | (order > F.col("seen"))))
+
+
+def write_changes(draft: Draft, index: Snapshot, winners: DataFrame) -> DataFrame:
+    """Write `newer_changes` as a segment, and return each `kind` and `vector` that is new to the index."""
+    arriving = winners.select("kind", "vector").dropna().distinct()
+    known = materialize(_rows_of(index, "vectors", winners).select("kind"))
+    return _write_segment(draft, winners, arriving.join(broadcast_if_small(known), "kind", "anti"))
+
+
+def commit_segment(draft: Draft, index: Snapshot) -> Snapshot:
+    """Commit a draft as the newest segment of an index."""
+    return draft.commit(**index.facts | {"builds_on": [*index.facts.get("builds_on", []), index.version]})
+
+
+def holding(index: Snapshot, name: str, keys: DataFrame) -> DataFrame:
+    """`shards_holding` for a table of every segment."""
+    earlier = [read_commit(index.spark, index.output, number) for number in index.facts.get("builds_on", [])]
+    return functools.reduce(DataFrame.unionByName, (shards_holding(s, name, keys) for s in [*earlier, index]))
 
 
 def indexed_tiles(index: Snapshot, ids: DataFrame) -> DataFrame:
     """`tile_id` and `vector`, once each, of the tiles in the index that `ids` names."""
-    named = materialize(filter_tiles(shards_holding(index, "kinds_by_tile", ids), ids))
+    named = _kinds_of(index, ids).select("tile_id", "kind").dropna()
     return materialize(_with_vectors(index, named).select("tile_id", "vector"))
 
 
@@ -61,12 +86,38 @@ def with_both_vectors(index: Snapshot, pairs: DataFrame, questions: Questions) -
 
 def tiles_of(index: Snapshot, kinds: DataFrame) -> DataFrame:
     """`tile_id` and `kind` of all tiles of the kinds that a stored table mentions."""
+    moves = _rows_of(index, "tiles_by_kind", kinds)
+    if "builds_on" in index.facts:
+        moves = moves.groupBy("tile_id", "kind").agg(F.sum("move").alias("move"))
+    return moves.where("move > 0").select("tile_id", "kind")
+
+
+def _write_segment(draft: Draft, changes: DataFrame, new_kinds: DataFrame) -> DataFrame:
+    """A withdrawn tile keeps a row without a kind, so that an older change cannot bring it back."""
+    member_bytes, vector_bytes = changes.selectExpr(
+        *(f"nvl(sum(octet_length({column}) + {KIND_BYTES}), 0)" for column in ("tile_id", "vector"))
+    ).first()
+    moves = changes.selectExpr("tile_id", "stack(2, kind, 1, old_kind, -1) AS (kind, move)").dropna()
+    tables = {
+        "kinds_by_tile": sharded(changes.select("tile_id", "kind", *CHANGE_ORDER), "tile_id", member_bytes),
+        "tiles_by_kind": sharded(moves, "kind", member_bytes),
+        "vectors": sharded(new_kinds, "kind", vector_bytes),
+    }
+    return draft.write(tables)["vectors"]
+
+
+def _kinds_of(index: Snapshot, ids: DataFrame) -> DataFrame:
+    rows = filter_tiles(holding(index, "kinds_by_tile", ids), ids)
+    return materialize(latest_rows(rows, ["tile_id"], CHANGE_ORDER) if "builds_on" in index.facts else rows)
+
+
+def _rows_of(index: Snapshot, name: str, kinds: DataFrame) -> DataFrame:
     wanted = broadcast_if_small(kinds.select("kind").distinct())
-    return shards_holding(index, "tiles_by_kind", kinds).join(wanted, "kind", "semi")
+    return holding(index, name, kinds).join(wanted, "kind", "semi")
 
 
 def _with_vectors(index: Snapshot, rows: DataFrame) -> DataFrame:
-    return skew_join(shards_holding(index, "vectors", rows), rows, "kind")
+    return skew_join(holding(index, "vectors", rows), rows, "kind")
 
 
 def _kind(name: str) -> Column:

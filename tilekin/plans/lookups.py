@@ -38,13 +38,20 @@ def tolerant_tile_search(
     `candidate_id` and the exact number of `differing` features; at most about one true pair in a thousand
     is missed, and no pair of equal vectors. Stores `tolerant_index`.
     """
+    index = _tolerant_index(spark, data_dir, output, rebuild)
+    return tolerant_index.look_alikes(index, _requested(index, data_dir), tolerance)
 
-    def build(folder: str) -> Snapshot:
-        textured = catalog.textured_tiles(read_table(spark, data_dir, "tile_vectors"), "vector")
-        return tolerant_index.build_index(materialize(textured), folder)
 
-    index = _stored(spark, output, "tolerant_index", build, rebuild)
-    return tolerant_index.look_alikes(index, _requested(index, data_dir), tolerance)
+def updated_tolerant_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the change feed to the stored `tolerant_index` without rebuilding it, and search the result.
+
+    Returns what `tolerant_tile_search` would for the tiles of `catalog_merge`. A tile that turns flat leaves
+    the index. Running it again changes nothing.
+    """
+    changes = catalog.valid_changes(read_table(spark, data_dir, "vector_updates"), "vector", "is_flat")
+    textured = changes.withColumn("vector", F.when(~F.col("is_flat"), F.col("vector")))
+    index = tolerant_index.update_index(_tolerant_index(spark, data_dir, output, rebuild=False), textured)
+    return tolerant_index.look_alikes(index, _requested(index, data_dir))
 
 
 def indexed_nearest_tiles(
@@ -112,6 +119,14 @@ def _stored(
     return (not rebuild and last_commit(spark, folder)) or build(folder)
 
 
+def _tolerant_index(spark: SparkSession, data_dir: str, output: str | None, rebuild: bool) -> Snapshot:
+    def build(folder: str) -> Snapshot:
+        textured = catalog.textured_tiles(read_table(spark, data_dir, "tile_vectors"), "vector")
+        return tolerant_index.build_index(materialize(textured), folder)
+
+    return _stored(spark, output, "tolerant_index", build, rebuild)
+
+
 def _bitmap_index(spark: SparkSession, data_dir: str, output: str | None, rebuild: bool) -> Snapshot:
     def build(folder: str) -> Snapshot:
         return postings.build_postings(inputs.stored_catalog(spark, data_dir, "signature"), folder)
