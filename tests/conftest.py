@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 from tilekin.operators.skew import BROADCAST_LIMIT_SETTING, SLICE_LIMIT_SETTING
-from tilekin.session import STARTUP_SETTINGS, configure
+from tilekin.session import LOCAL_STARTUP_SETTINGS, configure
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +16,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config(map=STARTUP_SETTINGS)
+        .config(map=LOCAL_STARTUP_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

@@ -29,6 +29,10 @@ STARTUP_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# On one machine, socket files save every Python task a delay of some 40 ms. Clusters' scratch folders often
+# have paths that are too long for them.
+LOCAL_STARTUP_SETTINGS = STARTUP_SETTINGS | {"spark.python.unix.domain.socket.enabled": "true"}
+
 # Settings for scans of tables whose rows hold a whole image or thousands of features.
 WIDE_SCAN_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "32",
