@@ -12,6 +12,7 @@ has to be searched short. A ledger has one writer at a time.
 
 import functools
 import hashlib
+import itertools
 import uuid
 from typing import NamedTuple
 
@@ -117,11 +118,18 @@ class TokenLedger(NamedTuple):
     def _commits(self) -> dict[str, str]:
         """The folder of each finished commit by the digest of its batch id, oldest first."""
         names = sorted(name for name in filesystem.child_names(self.spark, self.folder) if name[0].isdigit())
-        finished = (
-            name for name in names if filesystem.exists(self.spark, f"{self.folder}/{name}/totals/_SUCCESS")
-        )
+        finished = []
+        for _, same_number in itertools.groupby(names, lambda name: name.partition("-")[0]):
+            attempts = list(same_number)
+            # A later number is only taken once this one is finished, so a lone attempt needs no check.
+            if len(attempts) > 1 or attempts[-1] == names[-1]:
+                attempts = [name for name in attempts if self._is_finished(name)]
+            finished += attempts
         return {name.split("-")[1]: f"{self.folder}/{name}" for name in finished}
 
+    def _is_finished(self, name: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.folder}/{name}/totals/_SUCCESS")
+
     def _journal(self, commits: list[str]) -> DataFrame:
         """Entries that add up to each document's counts: the last balance and all that came after it."""
         balanced = len(commits) - len(commits) % _COMMITS_PER_BALANCE
