@@ -68,7 +68,7 @@ def test_editions_are_found_up_to_the_tolerance(sign_index, editions, tolerance,
 
 
 def test_a_new_tile_reads_few_keys_and_meets_only_its_editions(sign_index, editions, monkeypatch):
-    read = spy_on(monkeypatch, tolerant_index, "shards_holding")
+    read = spy_on(monkeypatch, vector_store, "shards_holding")
     compared = spy_on(monkeypatch, vector_store, "with_both_vectors")
     found = tolerant_index.look_alikes(sign_index, packed(sign_index.spark, {"new": editions["o0"]}))
     assert sorted(row.differing for row in found.collect()) == [0, 0, 30, 150, 245]
