@@ -35,7 +35,7 @@ class Mention(NamedTuple):
     gender: str | None = None
 
 
-class Survey(NamedTuple):
+class Evidence(NamedTuple):
     """A text's `identifiers`, which may overlap, its capitalised `runs`, and the `people` named in those."""
 
     identifiers: list[Mention]
@@ -67,21 +67,21 @@ _SHORTEST_IBAN = 15
 _NORTH_AMERICAN_DIGITS = 10
 
 
-def survey(text: str, with_identifiers: bool = True, with_names: bool = True) -> Survey:
+def gather_evidence(text: str, with_identifiers: bool = True, with_names: bool = True) -> Evidence:
     """What a text shows by itself to be personal data."""
     identifiers = list(_identifiers(text)) if with_identifiers else []
     addresses = (address_words(mention.value) for mention in identifiers if mention.kind == "email")
     spelled = {pair[::way] for words in addresses for pair in itertools.pairwise(words) for way in (1, -1)}
     runs = list(names.capitalised_runs(text)) if with_names else []
-    return Survey(identifiers, runs, [person for run in runs for person in names.people(run, spelled)])
+    return Evidence(identifiers, runs, [person for run in runs for person in names.people(run, spelled)])
 
 
 def find_mentions(text: str, known: Iterable[NamePart] = (), **sorts: bool) -> list[Mention]:
-    """The mentions in a text, in order and without overlaps. `sorts` are passed on to `survey`.
+    """The mentions in a text, in order and without overlaps. `sorts` are passed on to `gather_evidence`.
 
     A word that is part of a name in this text, or is `known` to be, is one wherever it is capitalised.
     """
-    found, _, people = survey(text, **sorts)
+    found, _, people = gather_evidence(text, **sorts)
     parts = [*itertools.chain(*people), *known]
     found += [Mention(part.start, part.start + 1, *part[:3]) for part in parts if part.kind == "initial"]
     roles = {part.value: part for part in reversed(parts) if part.kind != "initial"}

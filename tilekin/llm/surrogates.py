@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tilekin.llm import names
 from tilekin.llm.corpus import map_texts, spare_name, text_runs, whole_text
-from tilekin.llm.entities import IDENTIFIER_HINT, address_words, find_mentions, survey
+from tilekin.llm.entities import IDENTIFIER_HINT, address_words, find_mentions, gather_evidence
 from tilekin.llm.stand_ins import draw, render
 from tilekin.operators.skew import broadcast_if_small, skew_join
 from tilekin.session import materialize_as_table
@@ -179,7 +179,7 @@ def _findings(key: bytes, rows: pa.RecordBatch, texts: list[str]) -> pa.RecordBa
 
     findings = []
     for index, sorts in _suspects(texts):
-        identifiers, runs, people = survey(texts[index], **sorts)
+        identifiers, runs, people = gather_evidence(texts[index], **sorts)
         written_out = ([part for part in person if part.kind != "initial"] for person in people)
         full_names = [pair for parts in written_out for pair in _ways_to_name(parts)]
         findings.append(
