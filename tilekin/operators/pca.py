@@ -7,6 +7,7 @@ only the finished model leaves the cluster.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilekin.functions import products
+from tilekin.functions import arrow, products
 from tilekin.functions.distances import zero_below
 from tilekin.functions.eigen import leading_eigenpairs
 from tilekin.functions.vectors import as_matrix, is_packed
@@ -90,13 +91,32 @@ def fit_groups(rows: DataFrame, by: str, k: int, sizes: GroupSizes) -> DataFrame
 
 
 def _products_of_all(vectors: DataFrame, values: Column, count: int) -> DataFrame:
+    """Rows are dealt into shards only if their own partitions are too few, or too small for their sums."""
+    sizes = GroupSizes(1, count, count)
+    shard_rows, shares = _divide_work(vectors, sizes)
+    if shares == 1:
+        partitions = vectors.rdd.getNumPartitions()
+        if vectors.sparkSession.sparkContext.defaultParallelism <= partitions <= 2 * count / shard_rows:
+            return _products_in_place(vectors.select(values.alias("vector")), partitions)
     rows = vectors.select(
         F.lit(0).alias("whole"),
         F.lit(count).alias("group_rows"),
         F.xxhash64(*vectors.columns).alias("draw"),
         values.alias("vector"),
     )
-    return _group_products(rows, "whole", GroupSizes(1, count, count)).select("panel", "summary")
+    return _group_products(rows, "whole", sizes).select("panel", "summary")
+
+
+def _products_in_place(vectors: DataFrame, partitions: int) -> DataFrame:
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = arrow.gathered(arrow.small_batches(batches), _BLOCK_ROWS)
+        panels = products.product_panels((as_matrix(b["vector"]) for b in blocks), range(products.PANELS))
+        for panel, sums in panels.items():
+            yield pa.record_batch({"panel": np.int32([panel]), "summary": [summaries.encode(sums)]})
+
+    partials = vectors.mapInArrow(multiply, "panel int, summary binary")
+    totals = summaries.merge(partials.withColumn("shard", F.spark_partition_id()), ["panel"], partitions)
+    return totals.select("panel", "summary")
 
 
 def _group_products(rows: DataFrame, by: str, sizes: GroupSizes) -> DataFrame:
