@@ -15,7 +15,7 @@ from tilekin.operators.basis import COMPONENTS
 from tilekin.operators.ranking import NEIGHBOURS
 from tilekin.plans.search import SearchSettings, search_folder
 from tilekin.session import build_session
-from tilekin.sources.outputs import last_commit, publish
+from tilekin.sources.outputs import Snapshot, last_commit, publish
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -55,9 +55,7 @@ def _search(arguments: argparse.Namespace) -> None:
 
 def _look_up(arguments: argparse.Namespace) -> None:
     spark = build_session("tilekin lookup")
-    index = last_commit(spark, arguments.index)
-    if index is None or "vectors" not in index.schemas:
-        raise SystemExit(f"{arguments.index} holds no tolerant or nearest index")
+    index = _open_index(spark, arguments.index)
     probes = vector_store.indexed_tiles(index, _probes(spark, arguments))
     if "sampling" in index.facts:
         found, order = tolerant_index.look_alikes(index, probes, arguments.tolerance), "differing"
@@ -68,6 +66,19 @@ def _look_up(arguments: argparse.Namespace) -> None:
     print(f"wrote {stored.count()} rows for {probes.count()} indexed probes to {arguments.output}/found")
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    index = _open_index(build_session("tilekin compact", arguments.index), arguments.index)
+    compacted = (tolerant_index if "sampling" in index.facts else nearest_index).compact_index(index)
+    print(f"rewrote {len(vector_store.segments(index))} segments as version {compacted.version}")
+
+
+def _open_index(spark: SparkSession, folder: str) -> Snapshot:
+    index = last_commit(spark, folder)
+    if index is None or "vectors" not in index.schemas:
+        raise SystemExit(f"{folder} holds no tolerant or nearest index")
+    return index
+
+
 def _probes(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.probe_file:
         return spark.read.text(arguments.probe_file).toDF("tile_id")
@@ -137,6 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--tolerance", type=_positive, default=tolerant_index.TOLERANCE, help="differences (%(default)s)")
     option("--top-k", type=_positive, default=NEIGHBOURS, help="nearest tiles per probe (%(default)s)")
 
+    compact = commands.add_parser("compact", help="rewrite an index that has been updated as one segment")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("index", help="a tolerant_index or nearest_index folder that a job has stored")
+
     run = commands.add_parser("run", help="run a job on a data folder of Parquet tables")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="job", help="one of those that `jobs` lists")

@@ -9,6 +9,9 @@ part is unrelated, which are the nearer the shorter it is.
 
 How many lists and how long a shortlist it takes depends on the imagery. Building measures that: trial
 probes from the catalogue are searched with growing effort until they find what a full scan finds.
+
+Updates use the stored codebook. They add an entry for each vector that gains its first tile and a cancelling
+entry for each that loses its last, so that withdrawn ground never takes a place on a shortlist.
 """
 
 import math
@@ -28,7 +31,7 @@ from tilekin.operators.ranking import NEIGHBOURS, nearest_by_features
 from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, skew_join
 from tilekin.session import materialize, side_by_side
 from tilekin.sources.outputs import Draft, Snapshot
-from tilekin.sources.shards import sharded, shards_holding
+from tilekin.sources.shards import sharded
 
 _TABLE = "coded_lists"
 RECALL = 0.97
@@ -38,6 +41,9 @@ _AXIS_SAMPLE = 4096
 _POINTS_PER_LIST = 32
 _MAX_LISTS = 4096
 
+# The codebook is fitted and tuned again once this share of the vectors has come or gone.
+_STALE_SHARE = 0.5
+
 _TRIAL_PROBES = 256
 _EFFORT_GROWTH = 3
 _LIST_SLICES = SliceSizes(left=4096, right=1024)
@@ -61,10 +67,42 @@ def build_index(tiles: DataFrame, folder: str, recall: float = RECALL, k: int =
     if not 0 <= recall <= 1:
         raise ValueError("the recall must be a share from 0 to 1")
     draft, effort = Draft(tiles.sparkSession, folder), Effort()
-    _, trial = side_by_side(draft.spark, lambda: _write_tables(draft, tiles), lambda: _trial_probes(tiles, k))
+    fitted, trial = side_by_side(
+        draft.spark, lambda: _write_tables(draft, tiles), lambda: _trial_probes(tiles, k)
+    )
     while (measured := _recall(draft, trial, k, effort)) < recall:
         effort = Effort(*(_EFFORT_GROWTH * amount for amount in effort))
-    return draft.commit(effort=effort._asdict(), measured_recall=measured, k=k)
+    tuning = {"effort": effort._asdict(), "recall": recall, "measured_recall": measured, "k": k}
+    return draft.commit(**tuning, fitted=fitted, turnover=0)
+
+
+def update_index(index: Snapshot, changes: DataFrame) -> Snapshot:
+    """Apply `catalog.valid_changes` with their `vector` to the latest commit of an index, all or none.
+
+    Only changed tiles are coded and written, and changes may come late or again. The recall is not measured
+    anew, which takes a full scan, until the segments are too many or the `turnover` of vectors has passed
+    half of those that were `fitted`. The update then ends in `compact_index`.
+    """
+    winners = vector_store.newer_changes(index, changes)
+    if winners.isEmpty():
+        return index
+    draft = Draft(index.spark, index.output)
+    vector_store.write_changes(draft, index, winners)
+    turned = vector_store.turnover(draft, index)
+    count = turned.count()
+    _write_codes(draft, turned, count, *_stored_codebook(index))
+    updated = vector_store.commit_segment(draft, index, turnover=index.facts["turnover"] + count)
+    stale = updated.facts["turnover"] > _STALE_SHARE * updated.facts["fitted"]
+    too_many = len(vector_store.segments(updated)) > vector_store.MAX_SEGMENTS
+    return compact_index(updated) if stale or too_many else updated
+
+
+def compact_index(index: Snapshot) -> Snapshot:
+    """Rewrite the latest commit of an index as one segment, fitted and tuned to the tiles that it now has.
+
+    The catalogue is not needed for that. Changes that come late still lose against newer ones.
+    """
+    return build_index(vector_store.contents(index), index.output, index.facts["recall"], index.facts["k"])
 
 
 def nearest_tiles(
@@ -84,7 +122,8 @@ def nearest_tiles(
     measured = vector_store.with_both_vectors(index, likely.union(own), questions).select(
         "probe_kind", "kind", vectors.squared_distance("probe_vector", "vector").alias("squared_distance")
     )
-    closest = materialize(top_within(measured, "probe_kind", ["squared_distance", "kind"], k + 1))
+    # The probe's own vector may be one that has lost all its tiles, and then takes a further place.
+    closest = materialize(top_within(measured, "probe_kind", ["squared_distance", "kind"], k + 2))
     first_tiles = materialize(top_within(vector_store.tiles_of(index, closest), "kind", ["tile_id"], k + 1))
 
     ranked = F.sort_array(F.collect_list(F.struct("squared_distance", "tile_id")))
@@ -98,25 +137,47 @@ def nearest_tiles(
     )
 
 
-def _write_tables(draft: Draft, tiles: DataFrame) -> None:
+def _write_tables(draft: Draft, tiles: DataFrame) -> int:
+    """Write a first segment, and return its number of distinct vectors."""
     kinds = vector_store.write_vectors(draft, tiles)
     count = kinds.count()
     book = _fit_codebook(kinds, count)
+    _write_codes(draft, kinds.withColumn("move", F.lit(1)), count, book, np.zeros(len(book.centres)))
+    return count
+
+
+def _write_codes(draft: Draft, kinds: DataFrame, count: int, book: Codebook, sizes: np.ndarray) -> None:
+    """Write the entries of `count` kinds that `move` into or out of lists of the given `sizes`."""
 
     @arrow.column_function("struct<list: bigint, code: binary>")
     def encode(packed: pa.Array) -> pa.Array:
         lists, codes = book.encode(_points(packed, book.axes))
         return pa.StructArray.from_arrays([lists, arrow.matrix_to_bytes(codes)], ["list", "code"])
 
-    entries = kinds.select("kind", encode("vector").alias("entry")).select("entry.*", "kind")
+    entries = kinds.withColumn("entry", encode("vector")).select("entry.*", "kind", "move")
     total_bytes = count * (quantisation.CODE_BYTES + vector_store.KIND_BYTES)
     draft.write({_TABLE: sharded(entries, "list", total_bytes)})
-    filled = draft.table(_TABLE).groupBy("list").count().toArrow()
-    sizes = np.bincount(filled["list"], filled["count"], len(book.centres))
+    growth = draft.table(_TABLE).groupBy("list").agg(F.sum("move").alias("move")).toArrow()
+    sizes = sizes + np.bincount(growth["list"], growth["move"], len(sizes))
     arrays = {name: [summaries.encode(array)] for name, array in {**book._asdict(), "sizes": sizes}.items()}
     draft.write({"codebook": draft.spark.createDataFrame(pa.table(arrays))})
 
 
+def _stored_codebook(index: Snapshot) -> tuple[Codebook, np.ndarray]:
+    """An index's codebook, and how many entries are in force in each list."""
+    *arrays, sizes = map(summaries.decode, index.table("codebook").first())
+    return Codebook(*arrays), sizes
+
+
+def _visited_entries(index: Snapshot, visits: DataFrame) -> DataFrame:
+    # There are `_MAX_LISTS` + 1 lists at most.
+    visited = F.broadcast(visits.select("list").distinct())
+    moves = vector_store.holding(index, _TABLE, visits).join(visited, "list", "semi")
+    if "builds_on" in index.facts:
+        moves = materialize(moves.groupBy("list", "code", "kind").agg(F.sum("move").alias("move")))
+    return moves.where("move > 0").drop("move")
+
+
 def _points(packed: pa.Array, axes: np.ndarray) -> np.ndarray:
     return quantisation.to_points(vectors.as_matrix(packed), axes)
 
@@ -141,8 +202,7 @@ def _fit_codebook(kinds: DataFrame, count: int) -> Codebook:
 
 def _shortlists(index: Snapshot, asked: DataFrame, effort: Effort) -> DataFrame:
     """Each `probe_kind` with every `kind` whose code is among the best for one of its two questions."""
-    *arrays, sizes = map(summaries.decode, index.table("codebook").first())
-    book = Codebook(*arrays)
+    book, sizes = _stored_codebook(index)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow.small_batches(batches):
@@ -175,10 +235,7 @@ def _shortlists(index: Snapshot, asked: DataFrame, effort: Effort) -> DataFrame:
         )
 
     visits = materialize(asked.mapInArrow(route, _VISIT_FIELDS))
-    # There are `_MAX_LISTS` + 1 lists at most.
-    visited = F.broadcast(visits.select("list").distinct())
-    entries = shards_holding(index, _TABLE, visits).join(visited, "list", "semi")
-    blocks = paired_blocks(entries, visits, "list", _LIST_SLICES)
+    blocks = paired_blocks(_visited_entries(index, visits), visits, "list", _LIST_SLICES)
     estimates = compare_blocks(blocks, estimate, _ESTIMATE_FIELDS)
     best = top_within(estimates, "question", ["gap", "kind"], effort.shortlist)
     return best.select("question.probe_kind", "kind")
@@ -186,6 +243,7 @@ def _shortlists(index: Snapshot, asked: DataFrame, effort: Effort) -> DataFrame:
 
 def _trial_probes(tiles: DataFrame, k: int) -> DataFrame:
     """Some textured tiles and a flat one, each with the `bound` that a full scan puts on its neighbours."""
+    tiles = tiles.where("vector IS NOT NULL")
     marked = tiles.select("tile_id", "vector", vectors.is_packed_flat("vector").alias("is_flat"))
     textured, flat = marked.where("NOT is_flat"), marked.where("is_flat").orderBy("tile_id").limit(1)
     probes = materialize(hash_sample(textured, "tile_id", _TRIAL_PROBES, textured.count()).union(flat))

@@ -75,14 +75,26 @@ def update_index(index: Snapshot, changes: DataFrame) -> Snapshot:
     """Apply `catalog.valid_changes` with their `vector` to the latest commit of an index, all or none.
 
     Only changed tiles are written, and only vectors that the index has never held get keys. Changes may
-    come late or again. Every update adds a segment that searches must consult, so rebuild now and then.
+    come late or again. Every update adds a segment, and one that makes them too many also compacts them.
     """
     winners = vector_store.newer_changes(index, changes)
     if winners.isEmpty():
         return index
     draft = Draft(index.spark, index.output)
     _write_keys(draft, vector_store.write_changes(draft, index, winners), index.facts["positions"])
-    return vector_store.commit_segment(draft, index)
+    updated = vector_store.commit_segment(draft, index)
+    too_many = len(vector_store.segments(updated)) > vector_store.MAX_SEGMENTS
+    return compact_index(updated) if too_many else updated
+
+
+def compact_index(index: Snapshot) -> Snapshot:
+    """Rewrite the latest commit of an index as one segment, without the vectors that no tile has any more.
+
+    Searches give the same rows afterwards, and changes that come late still lose against newer ones.
+    """
+    draft, positions = Draft(index.spark, index.output), index.facts["positions"]
+    _write_keys(draft, vector_store.write_vectors(draft, vector_store.contents(index)), positions)
+    return draft.commit(sampling=index.facts["sampling"], positions=positions)
 
 
 def look_alikes(
@@ -101,7 +113,7 @@ def look_alikes(
         raise ValueError(f"this index finds only {reached:.1%} of the pairs with {tolerance} differences")
 
     questions = vector_store.Questions.of(probes)
-    keys = _keys("probe_vector", index.facts["positions"], probe_neighbours)
+    keys = sign_keys("probe_vector", index.facts["positions"], probe_neighbours)
     asked = materialize(questions.kinds.select("probe_kind", F.explode(keys).alias("key")))
     candidates = skew_join(vector_store.holding(index, _TABLE, asked), asked, "key")
     measured = vector_store.with_both_vectors(index, candidates, questions).select(
@@ -113,13 +125,7 @@ def look_alikes(
     return pairs.selectExpr("probe_id", "tile_id AS candidate_id", "differing")
 
 
-def _write_keys(draft: Draft, kinds: DataFrame, positions: list[list[int]]) -> None:
-    entries = kinds.select(F.explode(_keys("vector", positions)).alias("key"), "kind")
-    total_bytes = kinds.count() * len(positions) * (_KEY_BYTES + vector_store.KIND_BYTES)
-    draft.write({_TABLE: sharded(entries, "key", total_bytes)})
-
-
-def _keys(vector: str, positions: list[list[int]], with_neighbours: bool = False) -> Column:
+def sign_keys(vector: str, positions: list[list[int]], with_neighbours: bool = False) -> Column:
     """Each sample's number and signs as one number in base 3, and if wanted all that differ in one sign."""
     positions = np.array(positions)
     samples, width = positions.shape
@@ -134,3 +140,9 @@ def _keys(vector: str, positions: list[list[int]], with_neighbours: bool = False
         return arrow.matrix_to_lists(variants.reshape(len(vectors), -1))
 
     return keys_of(vector)
+
+
+def _write_keys(draft: Draft, kinds: DataFrame, positions: list[list[int]]) -> None:
+    entries = kinds.select(F.explode(sign_keys("vector", positions)).alias("key"), "kind")
+    total_bytes = kinds.count() * len(positions) * (_KEY_BYTES + vector_store.KIND_BYTES)
+    draft.write({_TABLE: sharded(entries, "key", total_bytes)})

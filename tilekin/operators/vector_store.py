@@ -4,7 +4,8 @@ Equal vectors are one `kind`, named by their digest. An index lists kinds and a
 flat tiles and other groups of copies cost what a single tile does, until the answer names them.
 
 An index is one commit, or a chain of them: an update commits only what has changed, as a further segment
-with the same tables, and names the segments that it builds on. Lookups read each segment's shards.
+with the same tables, and names the segments that it builds on. Lookups read each segment's shards, so
+a chain that has grown long is compacted into one segment again, from the index's own `contents`.
 """
 
 import functools
@@ -22,6 +23,7 @@ from tilekin.sources.outputs import Draft, Snapshot, read_commit
 from tilekin.sources.shards import sharded, shards_holding
 
 KIND_BYTES = 16
+MAX_SEGMENTS = 8
 
 
 class Questions(NamedTuple):
@@ -40,9 +42,19 @@ class Questions(NamedTuple):
 
 
 def write_vectors(draft: Draft, tiles: DataFrame) -> DataFrame:
-    """Write the way from tiles to kinds and back, and return the table of each `kind` and its `vector`."""
-    arrivals = unchanged(tiles).withColumns({"kind": _kind("kind"), "old_kind": F.lit(None).cast("binary")})
-    return _write_segment(draft, arrivals, arrivals.select("kind", "vector").distinct())
+    """Write the way from tiles to kinds and back, and return the table of each `kind` and its `vector`.
+
+    `tiles` may be the `contents` of an index, whose record of changes is then kept.
+    """
+    dated = tiles if set(CHANGE_ORDER) <= set(tiles.columns) else unchanged(tiles)
+    arrivals = dated.withColumns({"kind": _kind("kind"), "old_kind": F.lit(None).cast("binary")})
+    return _write_segment(draft, arrivals, arrivals.select("kind", "vector").dropna().distinct())
+
+
+def contents(index: Snapshot) -> DataFrame:
+    """Every `tile_id` that an index knows, with its last change and its `vector`, null once withdrawn."""
+    tiles = materialize(latest_rows(_whole(index, "kinds_by_tile"), ["tile_id"], CHANGE_ORDER))
+    return materialize(skew_join(tiles, _whole(index, "vectors"), "kind", "left").drop("kind"))
 
 
 def newer_changes(index: Snapshot, changes: DataFrame) -> DataFrame:
@@ -61,15 +73,32 @@ def write_changes(draft: Draft, index: Snapshot, winners: DataFrame) -> DataFram
     return _write_segment(draft, winners, arriving.join(broadcast_if_small(known), "kind", "anti"))
 
 
-def commit_segment(draft: Draft, index: Snapshot) -> Snapshot:
-    """Commit a draft as the newest segment of an index."""
-    return draft.commit(**index.facts | {"builds_on": [*index.facts.get("builds_on", []), index.version]})
+def turnover(draft: Draft, index: Snapshot) -> DataFrame:
+    """Each `kind` and `vector` that a segment gives a first tile (`move` 1) or leaves without any (-1)."""
+    moves = draft.table("tiles_by_kind")
+    earlier = _rows_of(index, "tiles_by_kind", moves).selectExpr("kind", "move", "move AS earlier")
+    both = earlier.union(moves.selectExpr("kind", "move", "0")).groupBy("kind")
+    net = both.agg(F.expr("int(sign(sum(move)) - sign(sum(earlier))) AS move"))
+    turned = materialize(net.where("move != 0"))
+    stock = holding(index, "vectors", turned).unionByName(draft.table("vectors"))
+    return materialize(stock.join(broadcast_if_small(turned), "kind"))
+
+
+def commit_segment(draft: Draft, index: Snapshot, **facts) -> Snapshot:
+    """Commit a draft as the newest segment of an index, with any `facts` that have changed."""
+    earlier = [*index.facts.get("builds_on", []), index.version]
+    return draft.commit(**index.facts | facts | {"builds_on": earlier})
+
+
+def segments(index: Snapshot) -> list[Snapshot]:
+    """The commits that make up an index, oldest first."""
+    earlier = [read_commit(index.spark, index.output, number) for number in index.facts.get("builds_on", [])]
+    return [*earlier, index]
 
 
 def holding(index: Snapshot, name: str, keys: DataFrame) -> DataFrame:
     """`shards_holding` for a table of every segment."""
-    earlier = [read_commit(index.spark, index.output, number) for number in index.facts.get("builds_on", [])]
-    return functools.reduce(DataFrame.unionByName, (shards_holding(s, name, keys) for s in [*earlier, index]))
+    return functools.reduce(DataFrame.unionByName, (shards_holding(s, name, keys) for s in segments(index)))
 
 
 def indexed_tiles(index: Snapshot, ids: DataFrame) -> DataFrame:
@@ -106,6 +135,10 @@ def _write_segment(draft: Draft, changes: DataFrame, new_kinds: DataFrame) -> Da
     return draft.write(tables)["vectors"]
 
 
+def _whole(index: Snapshot, name: str) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, (segment.table(name) for segment in segments(index)))
+
+
 def _kinds_of(index: Snapshot, ids: DataFrame) -> DataFrame:
     rows = filter_tiles(holding(index, "kinds_by_tile", ids), ids)
     return materialize(latest_rows(rows, ["tile_id"], CHANGE_ORDER) if "builds_on" in index.facts else rows)
