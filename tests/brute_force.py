@@ -59,6 +59,21 @@ def differing(a, b) -> int:
     return int((a != b).sum())
 
 
+def chained_groups(vectors: dict, tolerance: int) -> list[tuple]:
+    """Each tile with the least id and the size of its group, from comparing all pairs."""
+    ids, matrix = list(vectors), np.array(list(vectors.values()), np.int8)
+    waiting, rows = set(ids), []
+    while waiting:
+        members = [waiting.pop()]
+        for tile in members:
+            gaps = np.count_nonzero(matrix != vectors[tile].astype(np.int8), axis=1)
+            reached = waiting.intersection(ids[at] for at in np.flatnonzero(gaps <= tolerance))
+            waiting -= reached
+            members += reached
+        rows += [(tile, min(members), len(members)) for tile in members]
+    return rows
+
+
 def intensities(pixels):
     r, g, b, ir = np.moveaxis(pixels.astype(float), -1, 0)
     return np.trunc(((r + g + b) / 3) * (ir / 100)).astype(int)
@@ -801,6 +816,9 @@ class Expected(Tables):
                 groups |= dict.fromkeys(members, (min(members), len(members)))
         return [(tile, *group) for tile, group in groups.items()]
 
+    def tolerant_tile_groups(self):
+        return chained_groups({tile: v for tile, v in self.catalog.vectors.items() if v.any()}, 245)
+
     def probe_reach(self):
         vectors = self.catalog.vectors
         return [

@@ -177,6 +177,11 @@ class Properties:
     def indexed_nearest_tiles(self, rows):
         assert_nearly_nearest(rows, self.data.catalog.vectors, self.data.requested)
 
+    def updated_nearest_tiles(self, rows):
+        vectors = {tile: np.array(row["features"]) for tile, row in self.data.merged.items()}
+        asked = {row["tile_id"] for row in self.data.rows("search_requests")}
+        assert_nearly_nearest(rows, vectors, vectors.keys() & asked)
+
     def refreshed_embeddings(self, rows):
         vectors = {tile: np.array(row["features"]) for tile, row in self.data.merged.items()}
         untouched = [tile for tile, row in self.data.merged.items() if "update_id" not in row]

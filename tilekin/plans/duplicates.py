@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tilekin.operators import catalog, graph, lsh, matching
+from tilekin.operators.tolerant_groups import tolerant_groups
+from tilekin.operators.tolerant_index import TOLERANCE
 from tilekin.plans import inputs
 from tilekin.session import materialize
 from tilekin.sources.tables import read_table
@@ -45,6 +47,17 @@ def similar_tile_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.linked_groups(materialize(_textured(spark, data_dir)))
 
 
+def tolerant_tile_groups(spark: SparkSession, data_dir: str, tolerance: int = TOLERANCE) -> DataFrame:
+    """Group the textured tiles through chains of editions in which up to 5% of the features differ.
+
+    That also joins the retouched ground that `similar_tile_groups` leaves apart. Returns `tile_id`, the
+    group's least id as `group_id`, and `group_size`. No link is false, and at most about one in a thousand
+    is missed.
+    """
+    textured = catalog.textured_tiles(read_table(spark, data_dir, "tile_vectors"), "vector")
+    return tolerant_groups(materialize(textured), tolerance)
+
+
 def probe_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen each probe's search through look-alikes of look-alikes until nothing new turns up.
 

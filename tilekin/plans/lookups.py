@@ -62,11 +62,20 @@ def indexed_nearest_tiles(
     Returns `probe_id`, `rank`, `neighbour_id` and the exact `squared_distance`. The stored `nearest_index`
     is tuned until trial probes get 97% of the rows that `exact_nearest_tiles` would give them.
     """
+    index = _nearest_index(spark, data_dir, output, k, rebuild)
+    return nearest_index.nearest_tiles(index, _requested(index, data_dir), k)
 
-    def build(folder: str) -> Snapshot:
-        return nearest_index.build_index(inputs.stored_catalog(spark, data_dir, "vector"), folder, k=k)
 
-    index = _stored(spark, output, "nearest_index", build, rebuild)
+def updated_nearest_tiles(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = NEIGHBOURS
+) -> DataFrame:
+    """Apply the change feed to the stored `nearest_index`, coding only what has changed, and search it.
+
+    Returns the columns of `indexed_nearest_tiles` for the tiles of `catalog_merge`: no withdrawn tile, and
+    distances to current vectors only. Running it again changes nothing.
+    """
+    changes = catalog.valid_changes(read_table(spark, data_dir, "vector_updates"), "vector")
+    index = nearest_index.update_index(_nearest_index(spark, data_dir, output, k, rebuild=False), changes)
     return nearest_index.nearest_tiles(index, _requested(index, data_dir), k)
 
 
@@ -127,6 +136,13 @@ def _tolerant_index(spark: SparkSession, data_dir: str, output: str | None, rebu
     return _stored(spark, output, "tolerant_index", build, rebuild)
 
 
+def _nearest_index(spark: SparkSession, data_dir: str, output: str | None, k: int, rebuild: bool) -> Snapshot:
+    def build(folder: str) -> Snapshot:
+        return nearest_index.build_index(inputs.stored_catalog(spark, data_dir, "vector"), folder, k=k)
+
+    return _stored(spark, output, "nearest_index", build, rebuild)
+
+
 def _bitmap_index(spark: SparkSession, data_dir: str, output: str | None, rebuild: bool) -> Snapshot:
     def build(folder: str) -> Snapshot:
         return postings.build_postings(inputs.stored_catalog(spark, data_dir, "signature"), folder)
