@@ -11,7 +11,7 @@ import pytest
 from tests.llm.samples import as_tuples, embeddings, with_clashing_columns
 from tilekin.llm import jobs
 from tilekin.llm.exact_spectrum import characteristic_polynomial, largest_root, leading_eigenpairs
-from tilekin.llm.whitening import Grid, fit_whitening, whiten
+from tilekin.llm.whitening import Grid, Whitening, fit_whitening, whiten
 
 # Twice an orthogonal matrix, so that whole eigenvalues give a whole matrix.
 HADAMARD = np.array([[1, 1, 1, 1], [1, -1, 1, -1], [1, 1, -1, -1], [1, -1, -1, 1]], object)
@@ -95,6 +95,17 @@ def test_the_model_depends_on_neither_partitioning_nor_a_huge_mean(spark, crampe
     assert len(far.axes) == 5 and far.identity_error < 1e-12
 
 
+@pytest.mark.parametrize("fitted_rows", [0, 1, 200])
+def test_a_saved_model_puts_later_batches_in_the_same_space(spark, tmp_path, fitted_rows):
+    rows = rows_of(np.random.default_rng(2).normal(size=(250, 6)).tolist())
+    # With this offset, the sums pass 64 bits.
+    model = fit_whitening(embeddings(spark, rows[:fitted_rows]), 4, Grid(64, offset=2**60))
+    model.save(spark, str(tmp_path))
+    loaded, later = Whitening.load(spark, str(tmp_path)), embeddings(spark, rows[200:])
+    assert all(np.array_equal(value, vars(loaded)[name]) for name, value in vars(model).items())
+    assert sorted(whiten(later, loaded).collect()) == sorted(whiten(later, model).collect())
+
+
 def test_a_deviation_is_exact_or_null(spark):
     vectors = embeddings(spark, rows_of([[0.0], [2.0]]), pa.float64())
     edge = math.isqrt(2**63 - 1) // 2

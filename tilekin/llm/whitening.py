@@ -12,10 +12,11 @@ import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilekin.functions import arrow
@@ -23,6 +24,7 @@ from tilekin.llm.corpus import spare_name
 from tilekin.llm.exact_spectrum import leading_eigenpairs
 from tilekin.operators.summaries import sum_over_rows
 from tilekin.session import materialize_as_table
+from tilekin.sources.outputs import publish, read_output
 
 # Products of two limbs, summed over a block of rows, stay below 2^53 and so are exact as doubles.
 _LIMB_BITS = 20
@@ -30,6 +32,10 @@ _BLOCK_ROWS = 4096
 _GRID_LIMIT = 2**61
 
 _MEASURES = pa.struct({"whitened": pa.list_(pa.float64()), "deviation": pa.int64()})
+_MODEL_FIELDS = (
+    "scale double, offset bigint, count bigint, sums array<decimal(38, 0)>, axes array<array<double>>, "
+    "variances array<double>, explained array<double>, identity_error double"
+)
 
 
 @dataclass(frozen=True)
@@ -67,6 +73,20 @@ class Whitening:
     explained: np.ndarray
     identity_error: float = 0.0
 
+    def save(self, spark: SparkSession, table: str) -> None:
+        """Publish the model as a table of one row, so that later batches can be put in the same space."""
+        grid, sums = (float(self.grid.scale), self.grid.offset), list(map(Decimal, self.sums))
+        spectrum = (values.tolist() for values in (self.axes, self.variances, self.explained))
+        row = (*grid, self.count, sums, *spectrum, self.identity_error)
+        publish(spark.createDataFrame([row], _MODEL_FIELDS).coalesce(1), table)
+
+    @staticmethod
+    def load(spark: SparkSession, table: str) -> "Whitening":
+        """The model that was last saved as `table`, exactly as it was."""
+        scale, offset, count, sums, axes, variances, explained, error = read_output(spark, table).first()
+        spectrum = np.reshape(axes, (len(variances), len(sums))), np.array(variances), np.array(explained)
+        return Whitening(Grid(scale, offset), count, tuple(map(int, sums)), *spectrum, error)
+
     def project(self, points: np.ndarray) -> np.ndarray:
         """Whitened coordinates for rows of grid points."""
         steps, remainders = self._from_mean(points)
