@@ -36,6 +36,20 @@ def test_skipped_files_are_reported_by_name(run, expected):
     assert sorted(reported) == sorted((s.name,) for s in expected.current if not s.divides(5))
 
 
+@pytest.mark.parametrize("job, needed", [("extracted_tiffs", "member"), ("decoded_scenes", "pixels")])
+def test_jobs_that_store_whole_images_say_why_a_file_was_skipped(run, expected, job, needed):
+    wanted = [(scene.name, scene.status) for scene in expected.current if getattr(scene, needed) is None]
+    assert sorted(run(job)("skipped", "scene_id", "status")) == sorted(wanted)
+
+
+@pytest.mark.parametrize("job, side", [("archive_tiles", 5), ("fixed_size_tiles", 500)])
+def test_tiling_says_why_without_broadcasts(cramped_spark, awkward_dir, expected, tmp_path, job, side):
+    JOBS[job](cramped_spark, awkward_dir, str(tmp_path))
+    reported = read_output(cramped_spark, f"{tmp_path}/skipped").select("scene_id", "status").collect()
+    wanted = [(s.name, s.status.replace("ok", "bad_size")) for s in expected.current if not s.divides(side)]
+    assert sorted(reported) == sorted(wanted)
+
+
 def test_the_whole_search_stores_its_spot_checks_and_names_every_skipped_file(run, expected):
     stored, holding = run("similar_tiles_search"), expected.archives
     skipped = stored("skipped", "scene_id") + stored("skipped_as_empty", "scene_id")

@@ -1,10 +1,14 @@
 """Jobs over delivered archives. A scene is its newest delivery, with no fallback to older ones."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilekin.functions.vectors import unpack
 from tilekin.operators import deliveries, scenes, tiles
+from tilekin.operators.skew import narrow_to
 from tilekin.plans import inputs
 from tilekin.session import materialize, new_folder
 from tilekin.sources import folders
@@ -56,8 +60,8 @@ def extracted_tiffs(spark: SparkSession, data_dir: str, output: str | None = Non
     `content_md5`, and stores `members` and `skipped`.
     """
     archives = inputs.current_archives(spark, data_dir)
-    members = scenes.extract_rasters(archives, part_bytes=scenes.PART_BYTES)
-    stored = _store(members, "members", archives, output).where("part_no = 0")
+    extract = partial(scenes.extract_rasters, part_bytes=scenes.PART_BYTES)
+    stored = _store(extract, "members", archives, output).where("part_no = 0")
     return stored.select("scene_id", "member_name", "byte_count", "content_md5")
 
 
@@ -68,8 +72,8 @@ def decoded_scenes(spark: SparkSession, data_dir: str, output: str | None = None
     `channel_sums` and `pixels_md5`, and stores `scenes` and `skipped`.
     """
     archives = inputs.current_archives(spark, data_dir)
-    decoded = scenes.load_scenes(archives, part_bytes=scenes.PART_BYTES)
-    stored = _store(decoded, "scenes", archives, output).where("part_no = 0")
+    decode = partial(scenes.load_scenes, part_bytes=scenes.PART_BYTES)
+    stored = _store(decode, "scenes", archives, output).where("part_no = 0")
     return stored.select("scene_id", "height", "width", "channels", "channel_sums", "pixels_md5")
 
 
@@ -92,7 +96,7 @@ def archive_tiles(spark: SparkSession, data_dir: str, output: str | None = None)
     `skipped`. Returns `tile_id`, `scene_id`, `tile_no`, `height`, `width`, `corner` and `pixels_md5`.
     """
     archives = inputs.current_archives(spark, data_dir)
-    return _store(scenes.tile_grid(archives), "tiles", archives, output).select(
+    return _store(scenes.tile_grid, "tiles", archives, output).select(
         *("tile_id", "scene_id", "tile_no", "height", "width"),
         tiles.pixel_at().alias("corner"),
         F.md5("pixels").alias("pixels_md5"),
@@ -106,7 +110,7 @@ def fixed_size_tiles(spark: SparkSession, data_dir: str, output: str | None = No
     `tiles`. Returns `tile_id`, `scene_id`, `tile_no`, `top_y`, `left_x` and `pixels_md5`.
     """
     archives = inputs.current_archives(spark, data_dir)
-    return _store(scenes.tile_by_size(archives), "tiles", archives, output).select(
+    return _store(scenes.tile_by_size, "tiles", archives, output).select(
         "tile_id", "scene_id", "tile_no", "top_y", "left_x", F.md5("pixels").alias("pixels_md5")
     )
 
@@ -145,11 +149,15 @@ def scene_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.version_changes(read_table(spark, data_dir, "scene_archives"))
 
 
-def _store(images: DataFrame, name: str, archives: DataFrame, output: str | None) -> DataFrame:
-    """Commit `images` together with the table `skipped` of archives that gave none."""
-    draft = Draft(images.sparkSession, output_folder(images.sparkSession, output))
-    stored = draft.write({name: images.drop("file_size")})[name]
-    delivered = archives.select("scene_id", *deliveries.VERSION_ORDER)
-    draft.write({"skipped": delivered.join(stored.select("scene_id").distinct(), "scene_id", "anti")})
+def _store(step: Callable[..., DataFrame], name: str, archives: DataFrame, output: str | None) -> DataFrame:
+    """Commit the images that a `step` of `scenes` gives, with the `status` of each archive that is `skipped`.
+
+    Images go straight to their table. Archives that gave none are then opened once more, to learn why.
+    """
+    draft = Draft(archives.sparkSession, output_folder(archives.sparkSession, output))
+    stored = draft.write({name: step(archives).drop("file_size")})[name]
+    missing = materialize(archives.select("scene_id").subtract(stored.select("scene_id").distinct()))
+    retried = step(narrow_to(archives, missing), on_error="keep")
+    draft.write({"skipped": deliveries.skipped_files(retried)})
     draft.commit()
     return stored
