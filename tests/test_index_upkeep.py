@@ -47,6 +47,10 @@ def test_withdrawn_ground_leaves_the_shortlists_and_can_come_back(spark, tmp_pat
     assert_nearly_nearest(rows, tiles, probes)
     assert ("t0", 1, "back") in [row[:3] for row in rows]
 
+    folded = vector_store.fold_updates(third)
+    assert dict(folded.table("coded_lists").groupBy("move").count().collect()) == {1: 40, -1: 199}
+    assert sorted(nearest(folded, probes)) == sorted(rows)
+
 
 def test_an_index_that_has_outgrown_its_codebook_is_fitted_again(spark, tmp_path):
     tiles = landscapes(300, themes=5)
@@ -59,22 +63,28 @@ def test_an_index_that_has_outgrown_its_codebook_is_fitted_again(spark, tmp_path
     assert_nearly_nearest(nearest(grown, probes), tiles, probes)
 
 
-def test_compaction_keeps_answers_and_withdrawals_even_after_a_crash(spark, tmp_path, monkeypatch, capsys):
+def test_folding_and_compacting_keep_answers_even_after_a_crash(spark, tmp_path, monkeypatch, capsys):
     def found() -> list:
         index, probe = last_commit(spark, str(tmp_path)), packed(spark, {"probe": GROUND[0]})
         return sorted(row[1:] for row in tolerant_index.look_alikes(index, probe).collect())
 
-    def commit_segments_only(draft, **facts):
-        if "builds_on" not in facts:
-            raise ConnectionError("the compaction is cut off")
+    def commit_unless_folded(draft, **facts):
+        if facts["builds_on"] == [first.version]:
+            raise ConnectionError("the folding is cut off")
         return commit(draft, **facts)
 
     tiles = {"a": GROUND[0], "b": GROUND[1], "c": GROUND[0]}
     first, commit = tolerant_index.build_index(packed(spark, tiles), str(tmp_path)), Draft.commit
+    monkeypatch.setattr(vector_store, "_MAX_SEGMENTS", 2)
+    second = tolerant_index.update_index(first, changes(spark, 5, {"a": None, "d": GROUND[0]}))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(vector_store, "MAX_SEGMENTS", 1)
-        patch.setattr(Draft, "commit", commit_segments_only)
-        tolerant_index.update_index(first, changes(spark, 5, {"a": None, "b": retouched(GROUND[0], 1, 2)}))
+        patch.setattr(Draft, "commit", commit_unless_folded)
+        tolerant_index.update_index(second, changes(spark, 5, {"b": retouched(GROUND[0], 1, 2)}))
+    assert found() == [("b", 2), ("c", 0), ("d", 0)]
+
+    folded = tolerant_index.update_index(last_commit(spark, str(tmp_path)), changes(spark, 6, {"d": None}))
+    assert folded.facts["builds_on"] == [first.version]
+    assert {row.tile_id for row in folded.table("tiles_by_kind").collect()} == {"a", "b"}
     assert found() == [("b", 2), ("c", 0)]
 
     cli.main(["compact", str(tmp_path)])

@@ -80,8 +80,8 @@ def update_index(index: Snapshot, changes: DataFrame) -> Snapshot:
     """Apply `catalog.valid_changes` with their `vector` to the latest commit of an index, all or none.
 
     Only changed tiles are coded and written, and changes may come late or again. The recall is not measured
-    anew, which takes a full scan, until the segments are too many or the `turnover` of vectors has passed
-    half of those that were `fitted`. The update then ends in `compact_index`.
+    anew, which takes a full scan, until the `turnover` of vectors has passed half of those that were
+    `fitted`. The update then ends in `compact_index`.
     """
     winners = vector_store.newer_changes(index, changes)
     if winners.isEmpty():
@@ -93,8 +93,7 @@ def update_index(index: Snapshot, changes: DataFrame) -> Snapshot:
     _write_codes(draft, turned, count, *_stored_codebook(index))
     updated = vector_store.commit_segment(draft, index, turnover=index.facts["turnover"] + count)
     stale = updated.facts["turnover"] > _STALE_SHARE * updated.facts["fitted"]
-    too_many = len(vector_store.segments(updated)) > vector_store.MAX_SEGMENTS
-    return compact_index(updated) if stale or too_many else updated
+    return compact_index(updated) if stale else updated
 
 
 def compact_index(index: Snapshot) -> Snapshot:

@@ -75,16 +75,14 @@ def update_index(index: Snapshot, changes: DataFrame) -> Snapshot:
     """Apply `catalog.valid_changes` with their `vector` to the latest commit of an index, all or none.
 
     Only changed tiles are written, and only vectors that the index has never held get keys. Changes may
-    come late or again. Every update adds a segment, and one that makes them too many also compacts them.
+    come late or again. Vectors that lose all their tiles keep taking space until `compact_index`.
     """
     winners = vector_store.newer_changes(index, changes)
     if winners.isEmpty():
         return index
     draft = Draft(index.spark, index.output)
     _write_keys(draft, vector_store.write_changes(draft, index, winners), index.facts["positions"])
-    updated = vector_store.commit_segment(draft, index)
-    too_many = len(vector_store.segments(updated)) > vector_store.MAX_SEGMENTS
-    return compact_index(updated) if too_many else updated
+    return vector_store.commit_segment(draft, index)
 
 
 def compact_index(index: Snapshot) -> Snapshot:

@@ -5,7 +5,7 @@ flat tiles and other groups of copies cost what a single tile does, until the an
 
 An index is one commit, or a chain of them: an update commits only what has changed, as a further segment
 with the same tables, and names the segments that it builds on. Lookups read each segment's shards, so
-a chain that has grown long is compacted into one segment again, from the index's own `contents`.
+the updates of a chain that has grown long are folded into one. The large first segment is left as it is.
 """
 
 import functools
@@ -19,11 +19,13 @@ from tilekin.operators.skew import broadcast_if_small, skew_join
 from tilekin.operators.tiles import filter_tiles
 from tilekin.operators.versions import latest_rows
 from tilekin.session import materialize
+from tilekin.sources import filesystem
 from tilekin.sources.outputs import Draft, Snapshot, read_commit
-from tilekin.sources.shards import sharded, shards_holding
+from tilekin.sources.shards import shard_key, sharded, shards_holding
 
 KIND_BYTES = 16
-MAX_SEGMENTS = 8
+
+_MAX_SEGMENTS = 8
 
 
 class Questions(NamedTuple):
@@ -53,8 +55,9 @@ def write_vectors(draft: Draft, tiles: DataFrame) -> DataFrame:
 
 def contents(index: Snapshot) -> DataFrame:
     """Every `tile_id` that an index knows, with its last change and its `vector`, null once withdrawn."""
-    tiles = materialize(latest_rows(_whole(index, "kinds_by_tile"), ["tile_id"], CHANGE_ORDER))
-    return materialize(skew_join(tiles, _whole(index, "vectors"), "kind", "left").drop("kind"))
+    parts = segments(index)
+    tiles = materialize(latest_rows(_whole(parts, "kinds_by_tile"), ["tile_id"], CHANGE_ORDER))
+    return materialize(skew_join(tiles, _whole(parts, "vectors"), "kind", "left").drop("kind"))
 
 
 def newer_changes(index: Snapshot, changes: DataFrame) -> DataFrame:
@@ -87,7 +90,31 @@ def turnover(draft: Draft, index: Snapshot) -> DataFrame:
 def commit_segment(draft: Draft, index: Snapshot, **facts) -> Snapshot:
     """Commit a draft as the newest segment of an index, with any `facts` that have changed."""
     earlier = [*index.facts.get("builds_on", []), index.version]
-    return draft.commit(**index.facts | facts | {"builds_on": earlier})
+    updated = draft.commit(**index.facts | facts | {"builds_on": earlier})
+    return fold_updates(updated) if len(earlier) >= _MAX_SEGMENTS else updated
+
+
+def fold_updates(index: Snapshot) -> Snapshot:
+    """Replace all segments but the first by their net effect, at a cost that follows their size alone."""
+    first, *updates = segments(index)
+    if len(updates) < 2:
+        return index
+
+    def folded(name: str) -> DataFrame:
+        key, rows = shard_key(index, name), _whole(updates, name)
+        if key is None:
+            # A table without shards describes the whole index, so its newest version is complete.
+            return index.table(name)
+        if "move" in rows.columns:
+            net = rows.groupBy(rows.drop("move").columns).agg(F.sum("move").cast("int").alias("move"))
+            rows = net.where("move != 0")
+        elif key == "tile_id":
+            rows = latest_rows(rows, [key], CHANGE_ORDER)
+        return sharded(rows, key, sum(filesystem.total_bytes(index.spark, u.folder(name)) for u in updates))
+
+    draft = Draft(index.spark, index.output)
+    draft.write({name: folded(name) for name in index.schemas})
+    return draft.commit(**index.facts | {"builds_on": [first.version]})
 
 
 def segments(index: Snapshot) -> list[Snapshot]:
@@ -135,8 +162,8 @@ def _write_segment(draft: Draft, changes: DataFrame, new_kinds: DataFrame) -> Da
     return draft.write(tables)["vectors"]
 
 
-def _whole(index: Snapshot, name: str) -> DataFrame:
-    return functools.reduce(DataFrame.unionByName, (segment.table(name) for segment in segments(index)))
+def _whole(parts: list[Snapshot], name: str) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, (part.table(name) for part in parts))
 
 
 def _kinds_of(index: Snapshot, ids: DataFrame) -> DataFrame:

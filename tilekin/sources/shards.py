@@ -36,6 +36,12 @@ def sharded(rows: DataFrame, key: str, total_bytes: int) -> DataFrame:
     return placed.hint("rebalance", SHARD).sortWithinPartitions(SHARD, key)
 
 
+def shard_key(stored: Snapshot, name: str) -> str | None:
+    """The key by which a table is sharded, if it is."""
+    schema = stored.schemas[name]
+    return schema[SHARD].metadata["key"] if SHARD in schema.names else None
+
+
 def shards_holding(stored: Snapshot, name: str, keys: DataFrame) -> DataFrame:
     """The rows of those shards of a table in which `keys` would be: all that match, and others.
 
