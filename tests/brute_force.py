@@ -115,6 +115,34 @@ def overlap(a, b) -> float:
     return share if share >= 1e-9 else 0.0
 
 
+def places(boxes: dict) -> dict:
+    """Each tile's least id among those that overlaps above a half connect it to, from comparing all pairs."""
+    waiting, place_of = dict(boxes), {}
+    while waiting:
+        members = [waiting.popitem()]
+        for _, box in members:
+            members += [(t, waiting.pop(t)) for t in list(waiting) if overlap(box, waiting[t]) > 0.5]
+        place_of |= dict.fromkeys(dict(members), min(dict(members)))
+    return place_of
+
+
+def turned_features(features) -> dict:
+    """A tile's features in each orientation, from mirroring and transposing its two grids of steps."""
+
+    def mirror(across, down):
+        return -across[:, ::-1], down[:, ::-1]
+
+    def transpose(across, down):
+        return down.T, across.T
+
+    names = "mirrored turned_left transverse half_turn flipped turned_right transposed upright".split()
+    grids, views = (features[:2450].reshape(50, 49), features[2450:].reshape(49, 50)), {}
+    for name, move in zip(names, itertools.cycle([mirror, transpose])):
+        grids = move(*grids)
+        views[name] = np.append(*grids)
+    return views
+
+
 def read_tiff(data: bytes):
     order = {b"II": "<", b"MM": ">"}[data[:2]]
 
@@ -396,6 +424,10 @@ class Survey(Tables):
         scenes = (scene for scene in self.current if scene.status == "ok" and scene.world)
         return {f"{s.name}-{n}": (s, box) for s in scenes for n, box in enumerate(s.footprints) if area(box)}
 
+    @cached_property
+    def place_of(self) -> dict:
+        return places({tile: box for tile, (_, box) in self.located.items()})
+
     def overlapping(self, tile: str) -> list[tuple]:
         own, here = self.located[tile]
         shares = ((t, s.time, overlap(here, there)) for t, (s, there) in self.located.items() if s is not own)
@@ -554,6 +586,15 @@ class Expected(Tables):
             rows.append((tile, len(others), *previous))
         return rows
 
+    def ground_places(self):
+        located = self.survey.located
+        series = grouped((place, (located[t][0].time, t)) for t, place in self.survey.place_of.items())
+        return [
+            (tile, place, len(pictures), number)
+            for place, pictures in series.items()
+            for number, (_, tile) in enumerate(sorted(pictures), 1)
+        ]
+
     def probe_coverage(self):
         holding = self.survey.archives
         return [

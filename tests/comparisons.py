@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from tests.brute_force import (
     projection_signs,
     shared,
     signature,
+    turned_features,
 )
 
 
@@ -102,14 +104,25 @@ def assert_look_alikes(rows: list[tuple], vectors: dict, probes, ranges: list[ra
         assert sum(gap in span for gap in missed) <= math.ceil(sum(pair[2] in span for pair in wanted) / 10)
 
 
-def assert_nearly_nearest(rows: list[tuple], vectors: dict, probes) -> None:
+def assert_turned_look_alikes(rows: list[tuple], vectors: dict, probes) -> None:
+    """Rows are true pairs in a best orientation, with all exact matches and all but 1% of the others."""
+    views, best = {probe: turned_features(vectors[probe]) for probe in probes}, {}
+    for a, b in ((a, b) for a in probes for b in vectors if a != b):
+        if (gap := min(differing(view, vectors[b]) for view in views[a].values())) <= 245:
+            best[a, b] = gap
+    assert all(gap == best.pop((a, b)) == differing(views[a][way], vectors[b]) for a, b, gap, way in rows)
+    assert 0 not in best.values() and len(best) <= len(rows) // 100
+
+
+def assert_nearly_nearest(rows: list[tuple], vectors: dict, probes, among=None) -> None:
     """Each probe has 20 ranked tiles at their true distances, nine tenths of them among its nearest."""
-    lists, size = grouped((row[0], row[1:]) for row in rows), min(20, len(vectors) - 1)
-    matrix, hits = np.array(list(vectors.values()), np.int8), {True: [], False: []}
-    assert len(rows) == size * len(probes)
-    for probe in probes if size else []:
-        gaps = dict(zip(vectors, np.square(matrix - vectors[probe].astype(np.int8)).sum(axis=1).tolist()))
-        del gaps[probe]
+    lists, among = grouped((row[0], row[1:]) for row in rows), vectors if among is None else among
+    matrix, hits = np.array([vectors[tile] for tile in among], np.int8), {True: [], False: []}
+    sizes = {probe: size for probe in probes if (size := min(20, len(among) - (probe in among)))}
+    assert {probe: len(found) for probe, found in lists.items()} == sizes
+    for probe, size in sizes.items():
+        gaps = dict(zip(among, np.square(matrix - vectors[probe].astype(np.int8)).sum(axis=1).tolist()))
+        gaps.pop(probe, None)
         chosen = sorted({(gaps[tile], tile) for _, tile, _ in lists[probe]})
         assert sorted(lists[probe]) == [(rank, tile, gap) for rank, (gap, tile) in enumerate(chosen, 1)]
         farthest = sorted(gaps.values())[size - 1]
@@ -163,6 +176,22 @@ class Properties:
                 wanted[2:] = math.dist(centres[a], centres[b]), share, share > 0.5
             assert all(map(same_value, place, wanted)), (a, b)
 
+    def look_alike_places(self, rows):
+        survey = self.data.survey
+        place = {tile: tile for tile in survey.archives.vectors} | survey.place_of
+        pairs = [(a, b, distance) for a, b, distance in survey.archives.distances() if place[a] != place[b]]
+        found = grouped(((a, place[b]), distance) for a, b, distance in pairs)
+        wanted = [(*key, len(distances), min(distances)) for key, distances in found.items()]
+        assert_same_rows([(row[0], *row[2:5]) for row in rows], wanted)
+        distances = {(a, b, place[b]): distance for a, b, distance in pairs}
+        assert all(same_value(row[4], distances[row[:3]]) for row in rows)
+        assert_ranked(rows)
+
+    def turned_look_alikes(self, rows):
+        holding = self.data.survey.archives
+        textured = {tile: vector for tile, vector in holding.vectors.items() if vector.any()}
+        assert_turned_look_alikes(rows, textured, textured.keys() & holding.probes)
+
     def tolerant_tile_search(self, rows):
         self._tolerant_search(rows, self.data.entries)
 
@@ -177,6 +206,12 @@ class Properties:
     def indexed_nearest_tiles(self, rows):
         assert_nearly_nearest(rows, self.data.catalog.vectors, self.data.requested)
 
+    def recent_nearest_tiles(self, rows):
+        times = {tile: row["created_at"] for tile, row in self.data.entries.items() if any(row["features"])}
+        newest = max(times.values(), default=None)
+        recent = {tile for tile, time in times.items() if newest - time <= timedelta(days=90)}
+        assert_nearly_nearest(rows, self.data.catalog.vectors, self.data.requested, recent)
+
     def updated_nearest_tiles(self, rows):
         vectors = {tile: np.array(row["features"]) for tile, row in self.data.merged.items()}
         asked = {row["tile_id"] for row in self.data.rows("search_requests")}

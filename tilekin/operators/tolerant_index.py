@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilekin.functions import arrow
+from tilekin.functions.orientations import ORIENTATIONS, every_orientation
 from tilekin.functions.vectors import FEATURE_COUNT, as_matrix, differing
 from tilekin.operators import vector_store
 from tilekin.operators.skew import skew_join
@@ -105,22 +106,24 @@ def look_alikes(
     pair is found with a chance of at least `recall`. A tolerance that the index cannot serve so well is
     refused. Only the shards of the probes' keys and candidates are read, and crowded keys are sliced.
     """
-    sampling = SignSampling(**index.facts["sampling"])
-    probe_neighbours = sampling.recall(tolerance) < recall
-    if (reached := sampling.recall(tolerance, probe_neighbours)) < recall:
-        raise ValueError(f"this index finds only {reached:.1%} of the pairs with {tolerance} differences")
+    return _within(index, probes, tolerance, recall).where("probe_id != candidate_id")
 
-    questions = vector_store.Questions.of(probes)
-    keys = sign_keys("probe_vector", index.facts["positions"], probe_neighbours)
-    asked = materialize(questions.kinds.select("probe_kind", F.explode(keys).alias("key")))
-    candidates = skew_join(vector_store.holding(index, _TABLE, asked), asked, "key")
-    measured = vector_store.with_both_vectors(index, candidates, questions).select(
-        "probe_kind", "kind", differing("probe_vector", "vector").alias("differing")
-    )
-    close = materialize(measured).where(F.col("differing") <= tolerance)
-    named = skew_join(vector_store.tiles_of(index, close), close, "kind")
-    pairs = skew_join(named, questions.probes, "probe_kind").where("probe_id != tile_id")
-    return pairs.selectExpr("probe_id", "tile_id AS candidate_id", "differing")
+
+def look_alikes_turned(
+    index: Snapshot, probes: DataFrame, tolerance: int = TOLERANCE, recall: float = RECALL
+) -> DataFrame:
+    """`look_alikes` that may lie turned or mirrored, with the `orientation` that the probe needs to match.
+
+    A probe asks once in each of the `ORIENTATIONS`, so any index will do and none grows. A candidate comes
+    once, in the orientation with the fewest `differing` features, and of equally good ones the first.
+    """
+    turned = probes.select("tile_id", F.posexplode(every_orientation("vector")).alias("way", "vector"))
+    variants = materialize(turned.select(F.struct("tile_id", "way").alias("tile_id"), "vector"))
+    pairs = _within(index, variants, tolerance, recall).where("probe_id.tile_id != candidate_id")
+    closest = F.min(F.struct("differing", "probe_id.way")).alias("closest")
+    best = pairs.groupBy(F.col("probe_id.tile_id").alias("probe_id"), "candidate_id").agg(closest)
+    orientation = F.lit(list(ORIENTATIONS))[F.col("closest.way")].alias("orientation")
+    return best.select("probe_id", "candidate_id", "closest.differing", orientation)
 
 
 def sign_keys(vector: str, positions: list[list[int]], with_neighbours: bool = False) -> Column:
@@ -140,6 +143,25 @@ def sign_keys(vector: str, positions: list[list[int]], with_neighbours: bool = F
     return keys_of(vector)
 
 
+def _within(index: Snapshot, probes: DataFrame, tolerance: int, recall: float) -> DataFrame:
+    sampling = SignSampling(**index.facts["sampling"])
+    probe_neighbours = sampling.recall(tolerance) < recall
+    if (reached := sampling.recall(tolerance, probe_neighbours)) < recall:
+        raise ValueError(f"this index finds only {reached:.1%} of the pairs with {tolerance} differences")
+
+    questions = vector_store.Questions.of(probes)
+    keys = sign_keys("probe_vector", index.facts["positions"], probe_neighbours)
+    asked = materialize(questions.kinds.select("probe_kind", F.explode(keys).alias("key")))
+    candidates = skew_join(vector_store.holding(index, _TABLE, asked), asked, "key")
+    measured = vector_store.with_both_vectors(index, candidates, questions).select(
+        "probe_kind", "kind", differing("probe_vector", "vector").alias("differing")
+    )
+    close = materialize(measured).where(F.col("differing") <= tolerance)
+    named = skew_join(vector_store.tiles_of(index, close), close, "kind")
+    pairs = skew_join(named, questions.probes, "probe_kind")
+    return pairs.selectExpr("probe_id", "tile_id AS candidate_id", "differing")
+
+
 def _write_keys(draft: Draft, kinds: DataFrame, positions: list[list[int]]) -> None:
     entries = kinds.select(F.explode(sign_keys("vector", positions)).alias("key"), "kind")
     total_bytes = kinds.count() * len(positions) * (_KEY_BYTES + vector_store.KIND_BYTES)
