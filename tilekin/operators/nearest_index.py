@@ -12,10 +12,14 @@ probes from the catalogue are searched with growing effort until they find what
 
 Updates use the stored codebook. They add an entry for each vector that gains its first tile and a cancelling
 entry for each that loses its last, so that withdrawn ground never takes a place on a shortlist.
+
+A search among some of the tiles takes the others out of the lists first. Filtering its answers instead would
+leave a probe with few or none wherever the tiles nearest to it are not wanted.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +32,7 @@ from tilekin.functions.quantisation import Codebook
 from tilekin.operators import summaries, vector_store
 from tilekin.operators.ordering import hash_sample, top_within
 from tilekin.operators.ranking import NEIGHBOURS, nearest_by_features
-from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, skew_join
+from tilekin.operators.skew import SliceSizes, broadcast_if_small, compare_blocks, paired_blocks, skew_join
 from tilekin.session import materialize, side_by_side
 from tilekin.sources.outputs import Draft, Snapshot
 from tilekin.sources.shards import sharded
@@ -58,20 +62,43 @@ class Effort(NamedTuple):
     shortlist: int = 32
 
 
+class _Stock(NamedTuple):
+    """What a search answers from: the lists' `sizes`, the `entries` for visits and the `tiles` of kinds."""
+
+    index: Snapshot
+    book: Codebook
+    sizes: np.ndarray
+    entries: Callable[[DataFrame], DataFrame]
+    tiles: Callable[[DataFrame], DataFrame]
+
+    @staticmethod
+    def whole(index: Snapshot) -> "_Stock":
+        def entries(visits: DataFrame) -> DataFrame:
+            return _in_force(index, _visited(vector_store.holding(index, _TABLE, visits), visits))
+
+        return _Stock(index, *_stored_codebook(index), entries, partial(vector_store.tiles_of, index))
+
+    @staticmethod
+    def part(index: Snapshot, members: DataFrame) -> "_Stock":
+        """Only the tiles of a stored table of `tile_id` and `kind`. Nothing is coded again."""
+        entries = materialize(_in_force(index, _of_kinds(vector_store.all_rows(index, _TABLE), members)))
+        book, counts = _stored_codebook(index)[0], entries.groupBy("list").count().toArrow()
+        sizes = np.bincount(counts["list"], counts["count"], len(book.centres))
+        return _Stock(index, book, sizes, partial(_visited, entries), partial(_of_kinds, members))
+
+
 def build_index(tiles: DataFrame, folder: str, recall: float = RECALL, k: int = NEIGHBOURS) -> Snapshot:
     """Index a stored table of `tile_id` and packed `vector`. All tables appear in `folder` at once.
 
     The commit's facts hold the least `effort` at which both textured and flat trial probes found `recall`
     of their `k` nearest tiles, and the `measured_recall`. Imagery without any structure may need all lists.
     """
-    if not 0 <= recall <= 1:
-        raise ValueError("the recall must be a share from 0 to 1")
-    draft, effort = Draft(tiles.sparkSession, folder), Effort()
+    _check_recall(recall)
+    draft, present = Draft(tiles.sparkSession, folder), tiles.where("vector IS NOT NULL")
     fitted, trial = side_by_side(
-        draft.spark, lambda: _write_tables(draft, tiles), lambda: _trial_probes(tiles, k)
+        draft.spark, lambda: _write_tables(draft, tiles), lambda: _trial_probes(present, present, k)
     )
-    while (measured := _recall(draft, trial, k, effort)) < recall:
-        effort = Effort(*(_EFFORT_GROWTH * amount for amount in effort))
+    effort, measured = _least_effort(_Stock.whole(draft), trial, k, recall)
     tuning = {"effort": effort._asdict(), "recall": recall, "measured_recall": measured, "k": k}
     return draft.commit(**tuning, fitted=fitted, turnover=0)
 
@@ -113,17 +140,45 @@ def nearest_tiles(
     tiles, or all if there are fewer, ranked by distance and then id. `effort` overrides the index's own.
     The same index and probes always give the same rows.
     """
-    effort = effort or Effort(**index.facts["effort"])
+    return _search(_Stock.whole(index), probes, k, effort or Effort(**index.facts["effort"]))
+
+
+def nearest_among(
+    index: Snapshot, probes: DataFrame, ids: DataFrame, k: int = NEIGHBOURS, recall: float = RECALL
+) -> DataFrame:
+    """`nearest_tiles` out of those whose `tile_id` is in `ids`, such as one season's or one region's.
+
+    Each probe gets `k` of them, or all if there are fewer, whether or not it is one itself. Null, repeated,
+    unknown and withdrawn ids are ignored. The effort that suits the whole index says little about a part, so
+    it is tuned until some of these very probes reach `recall`. That reads the index's codes and the part's
+    vectors once, however many probes there are.
+    """
+    _check_recall(recall)
+    members = vector_store.indexed_kinds(index, ids)
+    stock, trial = side_by_side(
+        index.spark,
+        lambda: _Stock.part(index, members),
+        lambda: _trial_probes(probes, vector_store.with_vectors(index, members).drop("kind"), k),
+    )
+    return _search(stock, probes, k, _least_effort(stock, trial, k, recall)[0])
+
+
+def _check_recall(recall: float) -> None:
+    if not 0 <= recall <= 1:
+        raise ValueError("the recall must be a share from 0 to 1")
+
+
+def _search(stock: _Stock, probes: DataFrame, k: int, effort: Effort) -> DataFrame:
     questions = vector_store.Questions.of(probes)
     # One more than k is kept throughout, since the probe itself may be among them.
-    likely = _shortlists(index, questions.kinds, effort._replace(shortlist=max(effort.shortlist, k + 1)))
+    likely = _shortlists(stock, questions.kinds, effort._replace(shortlist=max(effort.shortlist, k + 1)))
     own = questions.kinds.selectExpr("probe_kind", "probe_kind AS kind")
-    measured = vector_store.with_both_vectors(index, likely.union(own), questions).select(
+    measured = vector_store.with_both_vectors(stock.index, likely.union(own), questions).select(
         "probe_kind", "kind", vectors.squared_distance("probe_vector", "vector").alias("squared_distance")
     )
     # The probe's own vector may be one that has lost all its tiles, and then takes a further place.
     closest = materialize(top_within(measured, "probe_kind", ["squared_distance", "kind"], k + 2))
-    first_tiles = materialize(top_within(vector_store.tiles_of(index, closest), "kind", ["tile_id"], k + 1))
+    first_tiles = materialize(top_within(stock.tiles(closest), "kind", ["tile_id"], k + 1))
 
     ranked = F.sort_array(F.collect_list(F.struct("squared_distance", "tile_id")))
     named = skew_join(closest.drop("rank"), first_tiles, "kind").groupBy("probe_kind")
@@ -168,10 +223,16 @@ def _stored_codebook(index: Snapshot) -> tuple[Codebook, np.ndarray]:
     return Codebook(*arrays), sizes
 
 
-def _visited_entries(index: Snapshot, visits: DataFrame) -> DataFrame:
+def _visited(entries: DataFrame, visits: DataFrame) -> DataFrame:
     # There are `_MAX_LISTS` + 1 lists at most.
-    visited = F.broadcast(visits.select("list").distinct())
-    moves = vector_store.holding(index, _TABLE, visits).join(visited, "list", "semi")
+    return entries.join(F.broadcast(visits.select("list").distinct()), "list", "semi")
+
+
+def _of_kinds(rows: DataFrame, kinds: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(kinds.select("kind").distinct()), "kind", "semi")
+
+
+def _in_force(index: Snapshot, moves: DataFrame) -> DataFrame:
     if "builds_on" in index.facts:
         moves = materialize(moves.groupBy("list", "code", "kind").agg(F.sum("move").alias("move")))
     return moves.where("move > 0").drop("move")
@@ -199,9 +260,9 @@ def _fit_codebook(kinds: DataFrame, count: int) -> Codebook:
     return Codebook.fit(axes, arrow.lists_to_matrix(sample.toArrow()[1]), lists)
 
 
-def _shortlists(index: Snapshot, asked: DataFrame, effort: Effort) -> DataFrame:
+def _shortlists(stock: _Stock, asked: DataFrame, effort: Effort) -> DataFrame:
     """Each `probe_kind` with every `kind` whose code is among the best for one of its two questions."""
-    book, sizes = _stored_codebook(index)
+    book, sizes = stock.book, stock.sizes
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow.small_batches(batches):
@@ -223,8 +284,8 @@ def _shortlists(index: Snapshot, asked: DataFrame, effort: Effort) -> DataFrame:
 
     def estimate(entries: pa.RecordBatch, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         entries, count = entries.sort_by("kind"), entries.num_rows
-        stock = book.decode(entries["list"].to_numpy(), arrow.bytes_to_matrix(entries["code"]))
-        gaps = quantisation.squared_gaps(arrow.bytes_to_matrix(visitors["point"]).view(float), stock)
+        points = book.decode(entries["list"].to_numpy(), arrow.bytes_to_matrix(entries["code"]))
+        gaps = quantisation.squared_gaps(arrow.bytes_to_matrix(visitors["point"]).view(float), points)
         kept = min(effort.shortlist, count)
         best = np.partition(gaps.astype(np.int64) * count + np.arange(count), kept - 1, axis=1)[:, :kept]
         estimates, places = np.divmod(best.ravel(), count)
@@ -234,16 +295,15 @@ def _shortlists(index: Snapshot, asked: DataFrame, effort: Effort) -> DataFrame:
         )
 
     visits = materialize(asked.mapInArrow(route, _VISIT_FIELDS))
-    blocks = paired_blocks(_visited_entries(index, visits), visits, "list", _LIST_SLICES)
+    blocks = paired_blocks(stock.entries(visits), visits, "list", _LIST_SLICES)
     estimates = compare_blocks(blocks, estimate, _ESTIMATE_FIELDS)
     best = top_within(estimates, "question", ["gap", "kind"], effort.shortlist)
     return best.select("question.probe_kind", "kind")
 
 
-def _trial_probes(tiles: DataFrame, k: int) -> DataFrame:
-    """Some textured tiles and a flat one, each with the `bound` that a full scan puts on its neighbours."""
-    tiles = tiles.where("vector IS NOT NULL")
-    marked = tiles.select("tile_id", "vector", vectors.is_packed_flat("vector").alias("is_flat"))
+def _trial_probes(asked: DataFrame, tiles: DataFrame, k: int) -> DataFrame:
+    """Some textured probes and a flat one, each with the `bound` that a full scan puts on its neighbours."""
+    marked = asked.select("tile_id", "vector", vectors.is_packed_flat("vector").alias("is_flat"))
     textured, flat = marked.where("NOT is_flat"), marked.where("is_flat").orderBy("tile_id").limit(1)
     probes = materialize(hash_sample(textured, "tile_id", _TRIAL_PROBES, textured.count()).union(flat))
     truth = nearest_by_features(tiles, probes, k).groupBy(F.col("probe_id").alias("tile_id"))
@@ -251,8 +311,16 @@ def _trial_probes(tiles: DataFrame, k: int) -> DataFrame:
     return materialize(bounds.join(F.broadcast(probes), "tile_id"))
 
 
-def _recall(index: Snapshot, trial: DataFrame, k: int, effort: Effort) -> float:
+def _least_effort(stock: _Stock, trial: DataFrame, k: int, recall: float) -> tuple[Effort, float]:
+    """The first effort at which the trial probes reach `recall`, and what they reach."""
+    effort = Effort()
+    while (measured := _recall(stock, trial, k, effort)) < recall:
+        effort = Effort(*(_EFFORT_GROWTH * amount for amount in effort))
+    return effort, measured
+
+
+def _recall(stock: _Stock, trial: DataFrame, k: int, effort: Effort) -> float:
     """The lesser of the shares of true neighbours that the textured and the flat trial probes get."""
-    found = nearest_tiles(index, trial, k, effort).join(F.broadcast(trial), F.expr("probe_id = tile_id"))
+    found = _search(stock, trial, k, effort).join(F.broadcast(trial), F.expr("probe_id = tile_id"))
     recalls = found.groupBy("is_flat").agg(F.expr("avg(double(squared_distance <= bound))")).collect()
     return min((recall for _, recall in recalls), default=1.0)

@@ -123,6 +123,11 @@ def segments(index: Snapshot) -> list[Snapshot]:
     return [*earlier, index]
 
 
+def all_rows(index: Snapshot, name: str) -> DataFrame:
+    """A table of every segment, with all its shards."""
+    return _whole(segments(index), name)
+
+
 def holding(index: Snapshot, name: str, keys: DataFrame) -> DataFrame:
     """`shards_holding` for a table of every segment."""
     return functools.reduce(DataFrame.unionByName, (shards_holding(s, name, keys) for s in segments(index)))
@@ -130,14 +135,23 @@ def holding(index: Snapshot, name: str, keys: DataFrame) -> DataFrame:
 
 def indexed_tiles(index: Snapshot, ids: DataFrame) -> DataFrame:
     """`tile_id` and `vector`, once each, of the tiles in the index that `ids` names."""
-    named = _kinds_of(index, ids).select("tile_id", "kind").dropna()
-    return materialize(_with_vectors(index, named).select("tile_id", "vector"))
+    return materialize(with_vectors(index, indexed_kinds(index, ids)).select("tile_id", "vector"))
+
+
+def indexed_kinds(index: Snapshot, ids: DataFrame) -> DataFrame:
+    """`tile_id` and `kind`, once each, of the tiles in the index that `ids` names."""
+    return _kinds_of(index, ids).select("tile_id", "kind").dropna()
+
+
+def with_vectors(index: Snapshot, rows: DataFrame) -> DataFrame:
+    """Add the `vector` of each `kind` to a stored table."""
+    return skew_join(holding(index, "vectors", rows), rows, "kind")
 
 
 def with_both_vectors(index: Snapshot, pairs: DataFrame, questions: Questions) -> DataFrame:
     """Each distinct pair of a `probe_kind` and a `kind` in the index, with `probe_vector` and `vector`."""
     distinct = materialize(pairs.select("probe_kind", "kind").distinct())
-    return skew_join(_with_vectors(index, distinct), questions.kinds, "probe_kind")
+    return skew_join(with_vectors(index, distinct), questions.kinds, "probe_kind")
 
 
 def tiles_of(index: Snapshot, kinds: DataFrame) -> DataFrame:
@@ -176,9 +190,5 @@ def _rows_of(index: Snapshot, name: str, kinds: DataFrame) -> DataFrame:
     return holding(index, name, kinds).join(wanted, "kind", "semi")
 
 
-def _with_vectors(index: Snapshot, rows: DataFrame) -> DataFrame:
-    return skew_join(holding(index, "vectors", rows), rows, "kind")
-
-
 def _kind(name: str) -> Column:
     return F.unhex(F.md5("vector")).alias(name)
