@@ -1,6 +1,9 @@
 """The join of footprints on the map, against a comparison of all rectangles."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force, samples
@@ -55,6 +58,30 @@ def test_coverage_agrees_with_all_pairs(tiles):
     assert_same_rows(as_rows(overlaps.coverage(tiles).toArrow()), wanted)
 
 
+def test_places_follow_chains_across_cells_grids_and_slices(tiles):
+    # Each step of the drift overlaps only its neighbours enough; those of the row overlap by exactly a half.
+    drift = [(f"d{n}", "d", None, 1e5 + 30.0 * n, 1e5 + 30.0 * n + 120 + n / 4, 0.0, 99.0) for n in range(60)]
+    row = [(f"r{n}", "r", None, 2e5 + 32 * n, 2e5 + 32 * n + 96, 0.0, 64.0) for n in range(5)]
+    further = tiles.sparkSession.createDataFrame(drift + row, FIELDS).withColumn("box", footprints.box())
+    place_of = brute_force.places({tile[0]: tile[3:] for tile in scattered_tiles() + drift + row})
+    sizes = Counter(place_of.values())
+    assert (sizes["d0"], sizes["r0"]) == (60, 1)
+    found = as_rows(overlaps.places(materialize(tiles.union(further))).toArrow())
+    assert sorted(found) == sorted((tile, place, sizes[place]) for tile, place in place_of.items())
+
+
+def test_a_task_links_each_tile_of_a_crowd_once_for_each_side(monkeypatch):
+    random = np.random.default_rng(0)
+    fields = random.integers(0, 3, (3000, 1))
+    corners = fields * 150 + random.normal(0, 8, (3000, 2))
+    boxes = pa.StructArray.from_arrays(np.hstack([corners, corners + 150]).T, footprints.EDGES)
+    crowd = pa.record_batch({"tile_id": np.arange(3000), "box": boxes, "starts": np.full(3000, 0b11)})
+    monkeypatch.setattr(overlaps, "_WAITING_LINKS", 5000)
+    (links,) = overlaps._place_links(crowd, crowd)
+    assert links.num_rows == 2 * 3000 and len(links["a"].unique()) == 3
+    assert (fields[links["a"]] == fields[links["b"]]).all()
+
+
 def test_no_task_gets_a_whole_crowded_cell(tiles):
     blocks = overlaps._by_cell(*[tiles.select("tile_id", "box")] * 2, overlaps._COUNT_SLICES)
     largest = blocks.selectExpr("max(greatest(size(left), size(right)))").first()[0]

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from tilekin.functions import footprints
 from tilekin.functions.footprints import OVERLAP_NOISE, SAME_PLACE
-from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks
+from tilekin.operators.components import connected_components, least_reachable
+from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, skew_join
+from tilekin.session import materialize
 
 _GRID_STEP = 4
 # Bits of `starts`: the box begins in this cell's column, and in this cell's row.
@@ -26,6 +28,7 @@ _STARTS_HERE = 0b11
 _PAIR_SLICES = SliceSizes(left=2048, right=2048)
 _COUNT_SLICES = SliceSizes(left=65_536, right=65_536)
 _PAIR_ROWS = 64
+_WAITING_LINKS = 2**20
 
 
 def overlapping_pairs(left: DataFrame, right: DataFrame, least: float = OVERLAP_NOISE) -> DataFrame:
@@ -75,6 +78,42 @@ def coverage(tiles: DataFrame) -> DataFrame:
     )
 
 
+def places(tiles: DataFrame) -> DataFrame:
+    """Each `tile_id` of a stored table with its `place_id` and the number of `pictures` of that place.
+
+    Tiles that overlap by more than a half show one place, and so does any chain of such tiles. A place is
+    named after its least id. Tasks report one link for each tile, however often its ground was flown.
+    """
+    located = tiles.select("tile_id", "box").dropna()
+    links = compare_blocks(_by_cell(located, located, _COUNT_SLICES), _place_links, "a string, b string")
+    labels = connected_components(links).toDF("tile_id", "component")
+    figures = F.min("tile_id").alias("place_id"), F.count("*").alias("pictures")
+    named = materialize(labels.groupBy("component").agg(*figures))
+    return skew_join(labels, named, "component").drop("component")
+
+
+def _place_links(ones: pa.RecordBatch, others: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Link each tile that shares its place with any on the other side, itself included, to one of them."""
+    ids = pa.concat_arrays([ones["tile_id"], others["tile_id"]])
+    roots, linked = np.arange(len(ids)), np.zeros(len(ids), bool)
+    for links in _stars(ones, others):
+        roots, linked[links[0]] = least_reachable(roots[links], len(ids))[roots], True
+    yield pa.record_batch({"a": ids.take(roots), "b": ids}).filter(linked)
+
+
+def _stars(ones: pa.RecordBatch, others: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """In bounded portions, the links from all rows in a set of one place to its first. `others` come last."""
+    waiting, count = [], 0
+    for rows, partners in _overlapping(ones, others, math.nextafter(SAME_PLACE, 1)):
+        members = np.append(rows, ones.num_rows + partners)
+        waiting.append(np.stack([members, np.full_like(members, members[0])]))
+        if (count := count + len(members)) >= _WAITING_LINKS:
+            yield np.hstack(waiting)
+            waiting, count = [], 0
+    if waiting:
+        yield np.hstack(waiting)
+
+
 def _tally(asked: pa.RecordBatch, stock: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """For each asked tile that overlaps any of `stock`: how many, and the best of them as a predecessor."""
     stock = stock.sort_by([("time", "ascending"), ("tile_id", "descending")])
