@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tilekin.functions import footprints
 from tilekin.functions.brightness import GRID_SIDE
-from tilekin.functions.vectors import differing
-from tilekin.operators import deliveries, overlaps, scenes
+from tilekin.functions.vectors import differing, is_packed_flat
+from tilekin.operators import deliveries, overlaps, ranking, scenes, tolerant_index, vector_store
+from tilekin.operators.ordering import rank_within
 from tilekin.operators.skew import skew_join
 from tilekin.operators.tiles import filter_tiles
 from tilekin.plans import search
@@ -28,13 +29,8 @@ def located_look_alikes(
     and `same_place` for an overlap above a half. Tiles that are not located are searched all the same.
     Stores `located` and `skipped`.
     """
-    decoded = search.store_signed(_decoded_survey(spark, data_dir, settings.grid_side), settings.signature)
-    ranked = search.search_scenes(decoded, read_table(spark, data_dir, "survey_probes"), settings)["ranked"]
-    pairs, places = materialize(ranked), _located_tiles(decoded).select("tile_id", "box")
-    for side, name in (("probe_id", "here"), ("candidate_id", "there")):
-        wanted = materialize(filter_tiles(places, pairs.selectExpr(f"{side} AS tile_id").distinct()))
-        pairs = skew_join(pairs, wanted.toDF(side, name), side, "left")
-
+    decoded, ranked = _searched_survey(spark, data_dir, settings)
+    pairs = _here_and_there(ranked, _located_tiles(decoded).select("tile_id", "box"))
     here, there = F.col("here"), F.col("there")
     located = pairs.select(
         *ranked.columns,
@@ -46,6 +42,57 @@ def located_look_alikes(
     return write_results(tables, output_folder(spark, output))["located"]
 
 
+def look_alike_places(
+    spark: SparkSession, data_dir: str, settings: search.SearchSettings = search.STANDARD
+) -> DataFrame:
+    """Rank the other places that look like each probe, so that much-flown ground cannot crowd out the rest.
+
+    Returns `probe_id`, a place's nearest `candidate_id`, its `place_id` as in `ground_places`, how many of
+    its pictures are candidates as `matches`, `distance` and `rank`. The probe's own place is left out. A
+    tile that is not located is a place by itself.
+    """
+    decoded, ranked = _searched_survey(spark, data_dir, settings)
+    places = overlaps.places(materialize(_located_tiles(decoded).select("tile_id", "box")))
+    pairs = _here_and_there(ranked, materialize(places.select("tile_id", "place_id")))
+    elsewhere = pairs.withColumn("place_id", F.coalesce("there", "candidate_id")).where(
+        F.col("place_id") != F.coalesce("here", "probe_id")
+    )
+    nearest = elsewhere.groupBy("probe_id", "place_id").agg(
+        F.min(F.struct("distance", "candidate_id")).alias("nearest"), F.count("*").alias("matches")
+    )
+    columns = "probe_id", "nearest.candidate_id", "place_id", "matches", "nearest.distance"
+    return ranking.rank_candidates(materialize(nearest.select(*columns)))
+
+
+def turned_look_alikes(
+    spark: SparkSession, data_dir: str, output: str | None = None, tolerance: int = tolerant_index.TOLERANCE
+) -> DataFrame:
+    """Find each probe's ground also on sheets that were flown in another direction or lie mirrored.
+
+    Returns `probe_id`, `candidate_id`, the number of `differing` features, at most 5% of them, and the
+    `orientation` in which the probe matches best. Flat tiles take no part. Stores `survey_index`.
+    """
+    tiles = scenes.feature_tiles(_decoded_survey(spark, data_dir)).select("tile_id", "vector")
+    textured = materialize(tiles.where(~is_packed_flat("vector")))
+    index = tolerant_index.build_index(textured, f"{output_folder(spark, output)}/survey_index")
+    probes = vector_store.indexed_tiles(index, read_table(spark, data_dir, "survey_probes"))
+    return tolerant_index.look_alikes_turned(index, probes, tolerance)
+
+
+def ground_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather all pictures of each place into a series, to follow that ground from flight to flight.
+
+    Returns a row for each located tile: `tile_id`, its `place_id`, which is the least id that overlaps above
+    a half connect it to, the place's number of `pictures`, and the tile's `picture_no` by time and then id.
+    """
+    located = _located_tiles(_decoded_survey(spark, data_dir))
+    tiles = materialize(located.select("tile_id", "modified_at", "box"))
+    placed = overlaps.places(tiles)
+    timed = placed.join(tiles.drop("box"), "tile_id")
+    series = rank_within(timed, "place_id", ["modified_at", "tile_id"], "picture_no")
+    return series.select(*placed.columns, "picture_no")
+
+
 def ground_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all other coverage of each tile's place, and compare the tile with the last picture before it.
 
@@ -79,6 +126,24 @@ def _decoded_survey(spark: SparkSession, data_dir: str, grid_side: int = GRID_SI
     return deliveries.current_versions(archives, lambda chosen: scenes.located_features(chosen, grid_side))
 
 
+def _searched_survey(
+    spark: SparkSession, data_dir: str, settings: search.SearchSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The decoded scenes and the probes' ranked candidates, both stored."""
+    decoded = search.store_signed(_decoded_survey(spark, data_dir, settings.grid_side), settings.signature)
+    results = search.search_scenes(decoded, read_table(spark, data_dir, "survey_probes"), settings)
+    return decoded, materialize(results["ranked"])
+
+
+def _here_and_there(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """Add the value that a table has for the `tile_id` of the probe as `here`, and of the other `there`."""
+    joined = pairs
+    for side, name in (("probe_id", "here"), ("candidate_id", "there")):
+        wanted = materialize(filter_tiles(values, pairs.selectExpr(f"{side} AS tile_id").distinct()))
+        joined = skew_join(joined, wanted.toDF(side, name), side, "left")
+    return joined
+
+
 def _located_tiles(decoded: DataFrame) -> DataFrame:
     edged = scenes.feature_tiles(decoded).select("*", *scenes.footprint_edges())
     return edged.select("tile_id", "scene_id", "modified_at", "vector", footprints.box())

@@ -24,6 +24,8 @@ from tilekin.session import materialize
 from tilekin.sources.outputs import Snapshot, last_commit, output_folder
 from tilekin.sources.tables import read_table
 
+_DAY_MICROS = 86_400 * 10**6
+
 
 def tolerant_tile_search(
     spark: SparkSession,
@@ -79,6 +81,22 @@ def updated_nearest_tiles(
     return nearest_index.nearest_tiles(index, _requested(index, data_dir), k)
 
 
+def recent_nearest_tiles(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = NEIGHBOURS, days: int = 90
+) -> DataFrame:
+    """Give every requested tile about its 20 nearest among the textured tiles of the last 90 days.
+
+    The days count back from the newest textured tile, both ends included. Returns the columns of
+    `indexed_nearest_tiles`, from the same stored `nearest_index`.
+    """
+    index = _nearest_index(spark, data_dir, output, k, rebuild=False)
+    textured = materialize(catalog.textured_tiles(read_table(spark, data_dir, "tile_vectors"), "created_at"))
+    time = F.unix_micros("created_at")
+    newest = textured.agg(F.max(time)).first()[0] or 0
+    recent = textured.where(time >= newest - days * _DAY_MICROS)
+    return nearest_index.nearest_among(index, _requested(index, data_dir), recent, k)
+
+
 def stored_tile_fetch(
     spark: SparkSession, data_dir: str, output: str | None = None, rebuild: bool = False
 ) -> DataFrame:
