@@ -56,6 +56,23 @@ def test_vectors_are_right_where_doubles_cannot_tell_the_eigenvalues_apart(spark
     assert np.abs(vectors @ HADAMARD.astype(float).T / 2) == pytest.approx(np.eye(4), abs=1e-15)
 
 
+@pytest.mark.parametrize("bits", [10, 27, 28, 29, 45, 60])
+def test_vectors_are_as_good_on_both_sides_of_the_gap_that_doubles_can_bridge(spark, bits):
+    _, vectors = leading_eigenpairs(spark, with_eigenvalues(2**bits + 1, 2**bits, 7, 1), 4)
+    assert np.abs(vectors @ HADAMARD.astype(float).T / 2).tolist() == np.eye(4).tolist()
+
+
+def test_a_wide_matrix_has_its_known_axes_to_the_last_digit(spark):
+    # A reflection times its own divisor is whole, so these eigenvalues and eigenvectors are exact.
+    normal = np.random.default_rng(3).integers(-99, 99, 256).astype(object)
+    divisor, values = normal @ normal, 10**6 // np.arange(1, 257).astype(object)
+    mirror = divisor * np.eye(256, dtype=object) - 2 * np.outer(normal, normal)
+    matrix = divisor * mirror * values - 2 * np.outer(mirror @ (values * normal), normal)
+    roots, vectors = leading_eigenpairs(spark, matrix, 8)
+    assert list(map(float, roots)) == [float(value * divisor**2) for value in values[:8]]
+    assert np.abs(vectors - (mirror[:8] / divisor).astype(float)).max() < 1e-30
+
+
 def test_equal_eigenvalues_get_orthogonal_vectors_and_zero_ones_get_none(spark):
     matrix = with_eigenvalues(5, 5, 5, 0)
     roots, vectors = leading_eigenpairs(spark, matrix, 4)

@@ -1,12 +1,13 @@
 """The leading eigenvalues and eigenvectors of a positive semi-definite matrix of whole numbers.
 
-1. **Polynomial.** Tasks reduce the matrix to Hessenberg form modulo one prime each, which gives its
-   characteristic polynomial modulo that prime (Cohen, A Course in Computational Algebraic Number Theory,
-   algorithm 2.2.9). Chinese remaindering restores the exact coefficients.
+1. **Polynomial.** Tasks reduce the matrix to Hessenberg form modulo one prime each, by products of a matrix
+   and a vector alone (Wilkinson, The Algebraic Eigenvalue Problem, chapter 6). That gives its characteristic
+   polynomial modulo the prime, and Chinese remaindering restores the exact coefficients.
 2. **Roots.** All roots are real, so Descartes' rule of signs counts those above any point exactly. Each
    task isolates one root by bisection and narrows it far beyond double precision.
-3. **Vectors.** Less such a root, the matrix is all but singular, and inverse iteration in long decimals
-   falls into its null space. Roots that doubles cannot tell apart share a task and get orthogonal vectors.
+3. **Vectors.** Less such a root, the matrix is all but singular, and inverse iteration falls into its null
+   space. For a root that stands clear of the others only the residuals need long decimals, and otherwise the
+   whole solution does. Roots that doubles cannot tell apart share a task and get orthogonal vectors.
 
 So the rank is exact, and small or close eigenvalues are as accurate as the largest one.
 """
@@ -25,6 +26,9 @@ _ROOT_BITS = 160
 _CLOSE_ROOTS = Fraction(1, 2**64)
 _SPARE_DIGITS = 100
 _ITERATIONS = 3
+# As shares of the trace: the gap at which a root stands clear, and a shift that is far smaller than that.
+_CLEAR_GAP = 2.0**-30
+_NUDGE = 2.0**-45
 
 
 def leading_eigenpairs(
@@ -46,16 +50,14 @@ def characteristic_polynomial(spark: SparkSession, matrix: np.ndarray) -> list[i
     """The exact coefficients of det(xI - matrix), highest power first."""
     # No coefficient exceeds the product of all (1 + eigenvalue), which is greatest when they are equal.
     bound = (2 + sum(matrix.diagonal()) // max(len(matrix), 1)) ** len(matrix)
-    primes, modulus, supply = [], 1, _primes_below(math.isqrt(2**63 // (len(matrix) + 2)))
+    primes, modulus, supply = [], 1, _primes_below(math.isqrt(2**53 // (len(matrix) + 2)))
     while modulus <= 2 * bound:
         primes.append(next(supply))
         modulus *= primes[-1]
 
-    coefficients, known = np.zeros(len(matrix) + 1, object), 1
-    for prime, residues in zip(primes, _in_tasks(spark, partial(_polynomial_modulo, matrix), primes)):
-        coefficients += known * ((residues - coefficients) * pow(known, -1, prime) % prime)
-        known *= prime
-    return [value - modulus if 2 * value > modulus else value for value in coefficients]
+    residues = _in_tasks(spark, partial(_polynomial_modulo, matrix), primes)
+    shares = [(r * pow(modulus // prime, -1, prime) % prime, prime) for r, prime in zip(residues, primes)]
+    return [value - modulus if 2 * value > modulus else value for value in _sum_of(shares)[0] % modulus]
 
 
 def largest_root(polynomial: Sequence[int], place: int) -> Fraction:
@@ -88,24 +90,52 @@ def _primes_below(limit: int) -> Iterator[int]:
     return (number for number in range(limit - 1, divisors[-1], -1) if (number % divisors).all())
 
 
+def _sum_of(fractions: list[tuple[np.ndarray, int]]) -> tuple[np.ndarray, int]:
+    """Add up numerators over denominators by halves, so that few of the products are long."""
+    if len(fractions) == 1:
+        return fractions[0]
+    (ones, below), (others, other_below) = _sum_of(fractions[::2]), _sum_of(fractions[1::2])
+    return ones * other_below + others * below, below * other_below
+
+
+def _modulo(values: np.ndarray, prime: int) -> np.ndarray:
+    return (values.astype(np.int64) % prime).astype(float)
+
+
+def _hessenberg(matrix: np.ndarray, prime: int) -> np.ndarray:
+    """A matrix of residues, in a basis where each vector is what is new in the image of the one before.
+
+    A basis vector is 1 at its own pivot and 0 at all earlier ones. `coordinates` is the inverse of that
+    triangle, and so takes an image's entries at the pivots to a column of the result.
+    """
+    size, reduced = len(matrix), partial(_modulo, prime=prime)
+    form, basis, coordinates = np.zeros((size, size)), np.zeros((size, size)), np.eye(size)
+    pivots, new = np.empty(size, int), np.zeros(size)
+    for step in range(size):
+        if new.any():
+            pivot = pivots[step] = new.argmax()
+            form[step, step - 1], basis[step] = new[pivot], reduced(new * pow(int(new[pivot]), -1, prime))
+        else:
+            pivot = pivots[step] = np.setdiff1d(np.arange(size), pivots[:step])[0]
+            basis[step, pivot] = 1
+        so_far, image = slice(step + 1), reduced(matrix @ basis[step])
+        coordinates[step, :step] = reduced(-basis[:step, pivot] @ coordinates[:step, :step])
+        column = form[so_far, step] = reduced(coordinates[so_far, so_far] @ image[pivots[so_far]])
+        new = reduced(image - column @ basis[so_far])
+    return form
+
+
 def _polynomial_modulo(matrix: np.ndarray, prime: int) -> np.ndarray:
-    """The characteristic polynomial modulo a prime so small that a row's products add up within 64 bits."""
-    form, size = (matrix % prime).astype(np.int64), len(matrix)
-    for row in range(1, size - 1):
-        if len(pivots := row + np.flatnonzero(form[row:, row - 1])):
-            form[[row, pivots[0]]] = form[[pivots[0], row]]
-            form[:, [row, pivots[0]]] = form[:, [pivots[0], row]]
-            factors = form[row + 1 :, row - 1] * pow(int(form[row, row - 1]), -1, prime) % prime
-            form[row + 1 :] = (form[row + 1 :] - np.outer(factors, form[row])) % prime
-            form[:, row] = (form[:, row] + form[:, row + 1 :] @ factors) % prime
+    """The characteristic polynomial modulo a prime so small that doubles add a row's products exactly."""
+    form, size = _hessenberg((matrix % prime).astype(float), prime), len(matrix)
 
     # Row m holds the polynomial of the leading m x m block, lowest power first.
-    blocks, chain = np.eye(size + 1, dtype=np.int64), np.empty(0, np.int64)
+    blocks, chain = np.eye(size + 1), np.empty(0)
     for last in range(size):
-        chain = np.append(chain * form[last, last - 1] % prime, 1)
-        weights = form[: last + 1, last] * chain % prime
-        blocks[last + 1] = (np.roll(blocks[last], 1) - weights @ blocks[: last + 1]) % prime
-    return blocks[size, ::-1].astype(object)
+        chain = np.append(_modulo(chain * form[last, last - 1], prime), 1)
+        weights = _modulo(form[: last + 1, last] * chain, prime)
+        blocks[last + 1] = _modulo(np.roll(blocks[last], 1) - weights @ blocks[: last + 1], prime)
+    return blocks[size, ::-1].astype(np.int64).astype(object)
 
 
 def _expansion_at(polynomial: Sequence[int], point: Fraction) -> Iterator[int]:
@@ -119,19 +149,43 @@ def _expansion_at(polynomial: Sequence[int], point: Fraction) -> Iterator[int]:
 
 def _null_vectors(matrix: np.ndarray, roots: list[Fraction]) -> np.ndarray:
     """Orthonormal eigenvectors for roots that are equal or nearly so."""
-    spread = int(sum(matrix.diagonal()) / roots[-1]).bit_length()
+    trace = sum(matrix.diagonal())
     starts, found = np.random.default_rng(0).integers(1, 2**62, (len(roots), len(matrix))), []
-    with decimal.localcontext(prec=_SPARE_DIGITS + spread // 3):
-        for root, vector in zip(roots, starts.astype(object)):
+    with decimal.localcontext(prec=_SPARE_DIGITS + int(trace / roots[-1]).bit_length() // 3):
+        for root, start in zip(roots, starts):
             shift = decimal.Decimal(root.numerator) / root.denominator
-            solve = _solver(matrix - shift * np.eye(len(matrix), dtype=object))
-            for _ in range(_ITERATIONS):
-                vector = solve(vector)
-                for earlier in found:
-                    vector = vector - (vector @ earlier) * earlier
-                vector = vector / (vector @ vector).sqrt()
-            found.append(vector if max(vector, key=abs) > 0 else -vector)
-    return np.array(found, float)
+            shifted = (matrix - shift * np.eye(len(matrix), dtype=object)) / trace
+            if np.linalg.matrix_rank(shifted.astype(float), _CLEAR_GAP) == len(matrix) - 1:
+                found.append(_iterate_on_residuals(shifted, start))
+            else:
+                found.append(_iterate_in_decimals(shifted, start, found))
+    return np.array([vector * np.sign(max(vector, key=abs)) for vector in np.array(found, float)])
+
+
+def _iterate_on_residuals(shifted: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Iterate in doubles, and then correct by what long decimals show to be left (Neumaier, SINUM 1985)."""
+    rough, vector = shifted.astype(float), start.astype(float)
+    for _ in range(_ITERATIONS):
+        vector = np.linalg.solve(rough - _NUDGE * np.eye(len(rough)), vector)
+        vector /= np.linalg.norm(vector)
+    inverse, vector = np.linalg.inv(rough + np.outer(vector, vector)), _as_decimals(vector)
+    for _ in range(_ITERATIONS):
+        vector -= _as_decimals(inverse @ (shifted @ vector).astype(float))
+    return vector / (vector @ vector).sqrt()
+
+
+def _as_decimals(values: np.ndarray) -> np.ndarray:
+    return np.array([decimal.Decimal(value) for value in values.tolist()])
+
+
+def _iterate_in_decimals(shifted: np.ndarray, start: np.ndarray, orthogonal_to: list) -> np.ndarray:
+    solve, vector = _solver(shifted), start.astype(object)
+    for _ in range(_ITERATIONS):
+        vector = solve(vector)
+        for earlier in orthogonal_to:
+            vector = vector - (vector @ earlier) * earlier
+        vector = vector / (vector @ vector).sqrt()
+    return vector
 
 
 def _solver(matrix: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
