@@ -11,7 +11,8 @@ from tilekin.functions.vectors import pack_matrix
 from tilekin.operators import approximate_pca, clusters, group_pca, pca, stats
 from tilekin.operators.basis import Basis
 from tilekin.operators.neighbour_graph import neighbour_graph
-from tilekin.session import materialize
+from tilekin.operators.skew import SLICE_LIMIT_SETTING
+from tilekin.session import materialize, session_copy
 
 
 def named(matrix: np.ndarray) -> dict:
@@ -80,6 +81,21 @@ def test_a_batch_is_padded_with_zeros_beyond_its_rank(spark, rows):
     assert_embedded([(*row, np.linalg.norm(row[-1])) for row in found], Space(named(features)))
 
 
+def test_large_batches_embed_alike_with_and_without_broadcasts(spark, cramped_spark, monkeypatch):
+    def embedded(session) -> list[tuple]:
+        return sorted(as_rows(group_pca.svd_by_batch(packed(session, features), batches=3).toArrow()))
+
+    # Two batches of nine rows count as large, and one of eight does not.
+    features = noise(26, 300)
+    shuffled = embedded(cramped_spark)
+    monkeypatch.delattr(group_pca, "paired_blocks")
+    for rows in (shuffled, embedded(session_copy(spark, {SLICE_LIMIT_SETTING: "8"}))):
+        assert [row[1] for row in rows] == [number % 3 for number in range(26)]
+        for batch in range(3):
+            space = Space(dict(list(named(features).items())[batch::3]))
+            assert_embedded([(*row, np.linalg.norm(row[-1])) for row in rows[batch::3]], space)
+
+
 @pytest.mark.parametrize("fit", [approximate_pca.fit_randomized, approximate_pca.fit_merged_batches])
 def test_approximate_bases_are_near_optimal_even_without_structure(spark, fit):
     features = noise(2500, 600)

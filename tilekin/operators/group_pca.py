@@ -8,9 +8,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tilekin.functions.arrow import gathered
 from tilekin.functions.eigen import leading_eigenpairs
 from tilekin.functions.vectors import as_matrix
 from tilekin.operators.basis import COMPONENTS, Basis
@@ -18,8 +20,8 @@ from tilekin.operators.ordering import number_and_count
 from tilekin.operators.pca import GroupSizes, fit_groups
 from tilekin.operators.skew import (
     SliceSizes,
-    broadcast_if_small,
     compare_blocks,
+    fits_broadcast,
     paired_blocks,
     skew_join,
     slice_rows,
@@ -41,9 +43,9 @@ def svd_by_group(
 ) -> DataFrame:
     """Replace `vector` by `components` and `embedding`, in a basis of each group's own.
 
-    A small group is solved in one task. A large one is fitted like a whole table, and its model
-    then travels to its rows block by block. `vectors` is read several times, once less if the
-    groups' `sizes` are known.
+    A small group is solved in one task. Large ones are fitted like whole tables. Their models are
+    broadcast if they fit, and otherwise meet their rows block by block in a shuffle. `vectors` is
+    read several times, once less if the groups' `sizes` are known.
     """
     kept = vectors.drop("vector").columns
     schema = f"{vectors.select(kept).schema.toDDL()}, components int, embedding array<double>"
@@ -60,6 +62,18 @@ def svd_by_group(
     def embed_block(rows: pa.RecordBatch, model: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield embed(rows, Basis.from_row(model))
 
+    def embed_in_place(rows: DataFrame, models: DataFrame) -> DataFrame:
+        shared = rows.sparkSession.sparkContext.broadcast(models.toArrow())
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in gathered(batches, _MEDIUM_GROUP_ROWS):
+                for number in block["group_no"].unique():
+                    group, model = (s.filter(pc.equal(s["group_no"], number)) for s in (block, shared.value))
+                    for start in range(0, group.num_rows, _BLOCK_ROWS):
+                        yield from embed_block(group.slice(start, _BLOCK_ROWS), model)
+
+        return rows.mapInArrow(run, schema)
+
     counts = vectors.groupBy(by).agg(F.count("*").alias("group_rows"))
     known = sizes or _measure(counts)
     fair_share = known.total // (2 * vectors.sparkSession.sparkContext.defaultParallelism)
@@ -67,13 +81,16 @@ def svd_by_group(
     if known.largest <= one_task_rows:
         return vectors.groupBy(by).applyInArrow(fit_and_embed, schema)
 
-    large_groups = materialize(counts.where(F.col("group_rows") > one_task_rows))
+    oversized = counts.where(F.col("group_rows") > one_task_rows)
+    large_groups = materialize(oversized.withColumn("group_no", F.monotonically_increasing_id()))
     sized = skew_join(vectors, large_groups, by, "left")
     small, large = sized.where("group_rows IS NULL"), sized.where("group_rows IS NOT NULL")
-    drawn = large.select(by, "group_rows", F.xxhash64(*kept).alias("draw"), "vector")
-    models = materialize(fit_groups(drawn, by, k, _measure(large_groups)))
-    blocks = paired_blocks(large, models, by, SliceSizes(left=_BLOCK_ROWS, right=None))
+    drawn = large.select("group_no", "group_rows", F.xxhash64(*kept).alias("draw"), "vector")
+    models = materialize(fit_groups(drawn, "group_no", k, _measure(large_groups)))
     embedded = small.groupBy(by).applyInArrow(fit_and_embed, schema)
+    if fits_broadcast(models):
+        return embedded.unionByName(embed_in_place(large, models))
+    blocks = paired_blocks(large, models, "group_no", SliceSizes(left=_BLOCK_ROWS, right=None))
     return embedded.unionByName(compare_blocks(blocks, embed_block, schema))
 
 
@@ -81,10 +98,13 @@ def svd_by_batch(vectors: DataFrame, batches: int = BATCHES, k: int = COMPONENTS
     """`svd_by_group` over a `batch_id` that deals the tiles out in the order of their ids."""
     if batches < 1:
         raise ValueError(f"the batch count must be positive, not {batches}")
-    numbered, count = number_and_count(vectors.select("tile_id"), "tile_id", "batch_id")
+    ids = vectors.select("tile_id", F.lit(0).alias("batch_id"))
+    # Numbers that cannot be broadcast would cost a shuffle of all vectors each time that those are read.
+    few = fits_broadcast(ids)
+    numbered, count = number_and_count(ids if few else vectors, "tile_id", "batch_id")
     dealt = numbered.withColumn("batch_id", ((F.col("batch_id") - 1) % batches).cast("int"))
     sizes = GroupSizes(min(batches, count), count, math.ceil(count / batches))
-    return svd_by_group(vectors.join(broadcast_if_small(dealt), "tile_id"), "batch_id", k, sizes)
+    return svd_by_group(vectors.join(F.broadcast(dealt), "tile_id") if few else dealt, "batch_id", k, sizes)
 
 
 def leading_rows(matrix: np.ndarray, k: int) -> np.ndarray:
