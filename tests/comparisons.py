@@ -198,6 +198,8 @@ class Properties:
     def updated_tolerant_search(self, rows):
         self._tolerant_search(rows, self.data.merged)
 
+    stream_tolerant_search = updated_tolerant_search
+
     def _tolerant_search(self, rows, tiles):
         textured = {tile: np.array(row["features"]) for tile, row in tiles.items() if any(row["features"])}
         probes = textured.keys() & {row["tile_id"] for row in self.data.rows("search_requests")}

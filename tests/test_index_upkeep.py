@@ -11,7 +11,9 @@ from tests.test_tolerant_groups import GROUND, crowd, retouched
 from tilekin import cli
 from tilekin.functions.vectors import pack_matrix
 from tilekin.operators import nearest_index, tolerant_index, vector_store
-from tilekin.sources.outputs import Draft, last_commit
+from tilekin.sources.outputs import CommitConflict, Draft, last_commit
+from tilekin.streaming.replay import catch_up
+from tilekin.streaming.search import feed_index
 
 
 def changes(spark, day: int, vectors: dict):
@@ -93,3 +95,37 @@ def test_folding_and_compacting_keep_answers_even_after_a_crash(spark, tmp_path,
     assert len(vector_store.segments(compacted)) == 1 and compacted.table("vectors").count() == 2
     assert tolerant_index.update_index(compacted, changes(spark, 4, {"a": GROUND[0], "b": None})) is compacted
     assert found() == [("b", 2), ("c", 0)]
+
+
+def test_overlapping_writers_never_undo_an_update(spark, tmp_path, monkeypatch):
+    def contents_while_an_update_commits(index):
+        tolerant_index.update_index(index, changes(spark, 5, {"b": GROUND[1]}))
+        return contents(index)
+
+    first = tolerant_index.build_index(packed(spark, {"a": GROUND[0]}), str(tmp_path))
+    contents = vector_store.contents
+    monkeypatch.setattr(vector_store, "contents", contents_while_an_update_commits)
+    with pytest.raises(CommitConflict):
+        tolerant_index.compact_index(first)
+    with pytest.raises(CommitConflict):
+        tolerant_index.update_index(first, changes(spark, 6, {"a": None}))
+    in_force = contents(last_commit(spark, str(tmp_path))).where("vector IS NOT NULL")
+    assert {row.tile_id for row in in_force.collect()} == {"a", "b"}
+
+
+def test_a_stream_starts_its_batch_again_after_losing_to_a_compaction(spark, tmp_path):
+    def update_after_a_compaction(index, arrived):
+        if index.version == first.version:
+            tolerant_index.compact_index(index)
+        return tolerant_index.update_index(index, arrived)
+
+    folder, feed = f"{tmp_path}/index", changes(spark, 5, {"b": GROUND[1]})
+    feed.write.parquet(f"{tmp_path}/feed")
+    stream = spark.readStream.schema(feed.schema).parquet(f"{tmp_path}/feed")
+    with pytest.raises(FileNotFoundError):
+        feed_index(stream, folder, tolerant_index.update_index)
+    first = tolerant_index.build_index(packed(spark, {"a": GROUND[0]}), folder)
+    catch_up(feed_index(stream, folder, update_after_a_compaction))
+    compacted, update = vector_store.segments(last_commit(spark, folder))
+    assert compacted.version == first.version + 1
+    assert [row.tile_id for row in update.table("kinds_by_tile").collect()] == ["b"]

@@ -65,6 +65,12 @@ def valid_changes(updates: DataFrame, *columns: str) -> DataFrame:
     return _derive(sized.withColumn("features", features), ["tile_id", *CHANGE_ORDER, *columns])
 
 
+def textured_changes(updates: DataFrame) -> DataFrame:
+    """`valid_changes` with their `vector` for `textured_tiles`, which a tile leaves when it turns flat."""
+    changes = valid_changes(updates, "vector", "is_flat")
+    return changes.withColumn("vector", F.when(~F.col("is_flat"), F.col("vector"))).drop("is_flat")
+
+
 def winning_changes(changes: DataFrame) -> DataFrame:
     """The change in force for each tile, whatever order the changes arrived in."""
     return latest_rows(changes, ["tile_id"], CHANGE_ORDER)

@@ -77,7 +77,7 @@ def refresh_model(stored: Snapshot, changes: DataFrame) -> Snapshot:
     others = table.rows().join(broadcast_if_small(touched.select("tile_id")), "tile_id", "anti")
     untouched = others.selectExpr("tile_id", "vector", "vector AS before").dropna()
 
-    draft = Draft(stored.spark, stored.output)
+    draft = stored.successor()
     products = draft.write({_TABLE: _adjusted(stored.table(_TABLE), touched)})[_TABLE]
     basis = pca.solve_products(products, len(old.alignment))
     new = AlignedBasis(basis, _best_alignment(basis, old, untouched))

@@ -94,13 +94,7 @@ def build_index(tiles: DataFrame, folder: str, recall: float = RECALL, k: int =
     of their `k` nearest tiles, and the `measured_recall`. Imagery without any structure may need all lists.
     """
     _check_recall(recall)
-    draft, present = Draft(tiles.sparkSession, folder), tiles.where("vector IS NOT NULL")
-    fitted, trial = side_by_side(
-        draft.spark, lambda: _write_tables(draft, tiles), lambda: _trial_probes(present, present, k)
-    )
-    effort, measured = _least_effort(_Stock.whole(draft), trial, k, recall)
-    tuning = {"effort": effort._asdict(), "recall": recall, "measured_recall": measured, "k": k}
-    return draft.commit(**tuning, fitted=fitted, turnover=0)
+    return _build(Draft(tiles.sparkSession, folder), tiles, recall, k)
 
 
 def update_index(index: Snapshot, changes: DataFrame) -> Snapshot:
@@ -113,7 +107,7 @@ def update_index(index: Snapshot, changes: DataFrame) -> Snapshot:
     winners = vector_store.newer_changes(index, changes)
     if winners.isEmpty():
         return index
-    draft = Draft(index.spark, index.output)
+    draft = index.successor()
     vector_store.write_changes(draft, index, winners)
     turned = vector_store.turnover(draft, index)
     count = turned.count()
@@ -128,7 +122,7 @@ def compact_index(index: Snapshot) -> Snapshot:
 
     The catalogue is not needed for that. Changes that come late still lose against newer ones.
     """
-    return build_index(vector_store.contents(index), index.output, index.facts["recall"], index.facts["k"])
+    return _build(index.successor(), vector_store.contents(index), index.facts["recall"], index.facts["k"])
 
 
 def nearest_tiles(
@@ -168,6 +162,16 @@ def _check_recall(recall: float) -> None:
         raise ValueError("the recall must be a share from 0 to 1")
 
 
+def _build(draft: Draft, tiles: DataFrame, recall: float, k: int) -> Snapshot:
+    present = tiles.where("vector IS NOT NULL")
+    fitted, trial = side_by_side(
+        draft.spark, lambda: _write_tables(draft, tiles), lambda: _trial_probes(present, present, k)
+    )
+    effort, measured = _least_effort(_Stock.whole(draft), trial, k, recall)
+    tuning = {"effort": effort._asdict(), "recall": recall, "measured_recall": measured, "k": k}
+    return draft.commit(**tuning, fitted=fitted, turnover=0)
+
+
 def _search(stock: _Stock, probes: DataFrame, k: int, effort: Effort) -> DataFrame:
     questions = vector_store.Questions.of(probes)
     # One more than k is kept throughout, since the probe itself may be among them.

@@ -81,7 +81,7 @@ def update_index(index: Snapshot, changes: DataFrame) -> Snapshot:
     winners = vector_store.newer_changes(index, changes)
     if winners.isEmpty():
         return index
-    draft = Draft(index.spark, index.output)
+    draft = index.successor()
     _write_keys(draft, vector_store.write_changes(draft, index, winners), index.facts["positions"])
     return vector_store.commit_segment(draft, index)
 
@@ -91,7 +91,7 @@ def compact_index(index: Snapshot) -> Snapshot:
 
     Searches give the same rows afterwards, and changes that come late still lose against newer ones.
     """
-    draft, positions = Draft(index.spark, index.output), index.facts["positions"]
+    draft, positions = index.successor(), index.facts["positions"]
     _write_keys(draft, vector_store.write_vectors(draft, vector_store.contents(index)), positions)
     return draft.commit(sampling=index.facts["sampling"], positions=positions)
 

@@ -112,7 +112,7 @@ def fold_updates(index: Snapshot) -> Snapshot:
             rows = latest_rows(rows, [key], CHANGE_ORDER)
         return sharded(rows, key, sum(filesystem.total_bytes(index.spark, u.folder(name)) for u in updates))
 
-    draft = Draft(index.spark, index.output)
+    draft = index.successor()
     draft.write({name: folded(name) for name in index.schemas})
     return draft.commit(**index.facts | {"builds_on": [first.version]})
 

@@ -50,8 +50,7 @@ def updated_tolerant_search(spark: SparkSession, data_dir: str, output: str | No
     Returns what `tolerant_tile_search` would for the tiles of `catalog_merge`. A tile that turns flat leaves
     the index. Running it again changes nothing.
     """
-    changes = catalog.valid_changes(read_table(spark, data_dir, "vector_updates"), "vector", "is_flat")
-    textured = changes.withColumn("vector", F.when(~F.col("is_flat"), F.col("vector")))
+    textured = catalog.textured_changes(read_table(spark, data_dir, "vector_updates"))
     index = tolerant_index.update_index(_tolerant_index(spark, data_dir, output, rebuild=False), textured)
     return tolerant_index.look_alikes(index, _requested(index, data_dir))
 

@@ -5,8 +5,10 @@ Spark has put its `_SUCCESS` marker there. Tables that belong together get no ma
 the moment at which one record that names them appears in `_commits`, beside them. So readers never see
 half-written output or a mix of two runs, and a job that dies leaves the earlier versions in force.
 
-An output folder has one writer at a time. Expiring old versions is left to the storage system's retention
-rules.
+An output folder should have one writer at a time. Where two overlap, as a long compaction and an update can,
+the one that finishes second fails with `CommitConflict` and does not undo the other. That is a check and not
+a lock: it misses two commits in the same instant. Expiring old versions is left to the storage system's
+retention rules.
 """
 
 import json
@@ -26,11 +28,16 @@ from tilekin.sources import filesystem
 SHARD = "key_shard"
 
 _COMMITS = "_commits"
+_DRAFTS = "_drafts"
 _MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _IMAGE_COLUMNS = {"file_bytes", "member_bytes", "pixels"}
 _WIDE_COLUMNS = {*_IMAGE_COLUMNS, "features", "vectors", "cells", "z", "summary", "tile_ids"}
 
 
+class CommitConflict(RuntimeError):
+    """Another writer has committed since the commit that this one started from. Start again from theirs."""
+
+
 @dataclass
 class Snapshot:
     """The tables of one commit, by their `schemas`, and the `facts` that were recorded with them."""
@@ -53,15 +60,23 @@ class Snapshot:
         folders = [self.folder(name)] if subfolders is None else subfolders
         return _load(self.spark, folders, self.file_format, schema).drop(*layout)
 
+    def successor(self) -> "Draft":
+        """A draft for tables that are derived from this commit, which has to be the latest."""
+        draft = Draft(self.spark, self.output, self.file_format)
+        _require_latest(self.spark, self.output, self.version)
+        return draft
+
 
 class Draft(Snapshot):
     """A commit in the making. What it has written can be read through it, and by nobody else."""
 
     def __init__(self, spark: SparkSession, output: str, file_format: str = "parquet") -> None:
-        # Numbers that runs have left unfinished are not used again.
+        self._replaces = _latest_version(spark, output)
+        # A number is reserved at once and never used again, even if its run is still going or has died.
         tables = filesystem.child_names(spark, output)
         taken = [number for name in tables for number in _numbers(spark, f"{output}/{name}", "version")]
         super().__init__(spark, output, max(taken, default=0) + 1, file_format, {}, {})
+        filesystem.make_folder(spark, f"{output}/{_DRAFTS}/version={self.version}")
 
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write some of the tables side by side, and return them as read back."""
@@ -78,6 +93,7 @@ class Draft(Snapshot):
         """Put all written tables in force at once, along with `facts` that JSON can hold."""
         tables = {name: schema.jsonValue() for name, schema in self.schemas.items()}
         record = json.dumps({"format": self.file_format, "tables": tables, "facts": facts})
+        _require_latest(self.spark, self.output, self._replaces)
         filesystem.create_file(self.spark, f"{self.output}/{_COMMITS}/version={self.version}", record)
         return Snapshot(self.spark, self.output, self.version, self.file_format, self.schemas, facts)
 
@@ -107,8 +123,8 @@ def write_results(
 
 def last_commit(spark: SparkSession, output: str) -> Snapshot | None:
     """The tables that were last committed together under `output`, if any were."""
-    numbers = _numbers(spark, f"{output}/{_COMMITS}", "version")
-    return read_commit(spark, output, numbers[-1]) if numbers else None
+    version = _latest_version(spark, output)
+    return None if version is None else read_commit(spark, output, version)
 
 
 def read_commit(spark: SparkSession, output: str, version: int) -> Snapshot:
@@ -162,6 +178,15 @@ def writer_options(rows: DataFrame) -> dict[str, str]:
     return options
 
 
+def _latest_version(spark: SparkSession, output: str) -> int | None:
+    return max(_numbers(spark, f"{output}/{_COMMITS}", "version"), default=None)
+
+
+def _require_latest(spark: SparkSession, output: str, version: int | None) -> None:
+    if (latest := _latest_version(spark, output)) != version:
+        raise CommitConflict(f"another writer has committed version {latest} of {output} in the meantime")
+
+
 def _newest_first(spark: SparkSession, table: str) -> Iterator[str]:
     parent, name = posixpath.split(table.rstrip("/"))
 

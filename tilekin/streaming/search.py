@@ -1,14 +1,18 @@
 """Streams that search: alerts for standing probes, and answers to search requests."""
 
+from collections.abc import Callable
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tilekin.functions.vectors import differing
-from tilekin.operators import catalog, history, lsh, matching, skew
+from tilekin.operators import catalog, history, lsh, matching, skew, tolerant_index, vector_store
 from tilekin.plans import inputs
 from tilekin.session import materialize
 from tilekin.sources import outputs
+from tilekin.sources.tables import read_table
 from tilekin.streaming import sinks
 from tilekin.streaming.replay import Replay
 
@@ -108,6 +112,26 @@ def answer_live(requests: DataFrame, updates: DataFrame, tiles: DataFrame, outpu
     return sinks.for_each_batch(events.dropDuplicates(["is_request", "event_id"]), output, store)
 
 
+def feed_index(
+    changes: DataFrame, folder: str, update: Callable[[outputs.Snapshot, DataFrame], outputs.Snapshot]
+) -> DataStreamWriter:
+    """Keep the stored index in `folder` current, by its module's `update_index`. Others can search meanwhile.
+
+    A micro-batch is one commit, and one that is run again finds its changes made. If a compaction commits
+    while a batch is at work, the batch starts again from the compacted index.
+    """
+
+    def store(batch: DataFrame, _batch_id: int) -> outputs.Snapshot:
+        arrived = materialize(batch)
+        while True:
+            with suppress(outputs.CommitConflict):
+                return update(outputs.last_commit(batch.sparkSession, folder), arrived)
+
+    if outputs.last_commit(changes.sparkSession, folder) is None:
+        raise FileNotFoundError(f"there is no index in {folder}")
+    return sinks.for_each_batch(changes, folder, store)
+
+
 def stream_probe_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the change feed past the standing probes and return the alerts raised.
 
@@ -142,3 +166,19 @@ def stream_live_search(spark: SparkSession, data_dir: str, output: str | None =
     streams = replay.stream("search_requests"), replay.stream("vector_updates")
     replay.run(answer_live(*streams, inputs.catalog_tiles(spark, data_dir, "signature"), output))
     return sinks.read_revised(spark, f"{output}/answers", LIVE_ANSWER_FIELDS, "request_id")
+
+
+def stream_tolerant_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay the change feed into a stored `live_index` as it arrives, and then answer the search requests.
+
+    Returns the rows of `updated_tolerant_search`, however the feed is cut up and whatever comes late.
+    """
+    folder, replay = f"{outputs.output_folder(spark, output)}/live_index", Replay(spark, data_dir)
+    if outputs.last_commit(spark, folder) is None:
+        textured = catalog.textured_tiles(read_table(spark, data_dir, "tile_vectors"), "vector")
+        tolerant_index.build_index(materialize(textured), folder)
+    changes = catalog.textured_changes(replay.stream("vector_updates"))
+    replay.run(feed_index(changes, folder, tolerant_index.update_index))
+    index = outputs.last_commit(spark, folder)
+    probes = vector_store.indexed_tiles(index, read_table(spark, data_dir, "search_requests"))
+    return tolerant_index.look_alikes(index, probes)
