@@ -34,7 +34,7 @@ _IMAGE_COLUMNS = {"file_bytes", "member_bytes", "pixels"}
 _WIDE_COLUMNS = {*_IMAGE_COLUMNS, "features", "vectors", "cells", "z", "summary", "tile_ids"}
 
 
-class CommitConflict(RuntimeError):
+class CommitConflict(FileExistsError):
     """Another writer has committed since the commit that this one started from. Start again from theirs."""
 
 
