@@ -8,6 +8,7 @@ from tests.comparisons import as_rows, assert_nearly_nearest
 from tests.test_index_upkeep import changes
 from tests.test_stored_indexes import landscapes, packed, spy_on
 from tests.test_tolerant_groups import crowd
+from tilekin import cli
 from tilekin.operators import nearest_index
 
 TILES = landscapes(900, themes=5)
@@ -40,6 +41,12 @@ def test_a_small_part_is_returned_whole_and_odd_ids_are_ignored(index):
     assert ("t0", 1, "twin", 0) in rows
 
 
+def test_a_part_is_searched_from_the_command_line(index, tmp_path, capsys):
+    (listed := tmp_path / "wanted.txt").write_text("t25\nt26\nunknown\n")
+    cli.main(["lookup", index.output, str(tmp_path), "--probe", "t0", "--among", str(listed)])
+    assert "wrote 2 rows for 1 indexed probes" in capsys.readouterr().out
+
+
 def test_a_recall_that_no_effort_reaches_is_refused(index):
     probes = packed(index.spark, PROBES)
     with pytest.raises(ValueError, match="share"):

@@ -102,6 +102,10 @@ def test_an_index_answers_from_the_command_line(sign_index, tmp_path, capsys):
     probes = ["--probe", "o0", "--probe", "unknown", "--tolerance", "30"]
     cli.main(["lookup", sign_index.output, str(tmp_path), *probes])
     assert "wrote 2 rows for 1 indexed probes" in capsys.readouterr().out
+    cli.main(["lookup", sign_index.output, str(tmp_path), *probes, "--turned"])
+    assert capsys.readouterr().out.count("upright") == 2
+    with pytest.raises(SystemExit, match="a nearest index"):
+        cli.main(["lookup", sign_index.output, str(tmp_path), *probes, "--among", "wanted.txt"])
     with pytest.raises(SystemExit, match="holds no"):
         cli.main(["lookup", str(tmp_path), str(tmp_path), *probes])
 

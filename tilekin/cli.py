@@ -56,9 +56,16 @@ def _search(arguments: argparse.Namespace) -> None:
 def _look_up(arguments: argparse.Namespace) -> None:
     spark = build_session("tilekin lookup")
     index = _open_index(spark, arguments.index)
+    is_tolerant = "sampling" in index.facts
+    if arguments.among if is_tolerant else arguments.turned:
+        raise SystemExit("--turned needs a tolerant index, and --among a nearest index")
     probes = vector_store.indexed_tiles(index, _probes(spark, arguments))
-    if "sampling" in index.facts:
-        found, order = tolerant_index.look_alikes(index, probes, arguments.tolerance), "differing"
+    if is_tolerant:
+        search = tolerant_index.look_alikes_turned if arguments.turned else tolerant_index.look_alikes
+        found, order = search(index, probes, arguments.tolerance), "differing"
+    elif arguments.among:
+        wanted = spark.read.text(arguments.among).toDF("tile_id")
+        found, order = nearest_index.nearest_among(index, probes, wanted, arguments.top_k), "rank"
     else:
         found, order = nearest_index.nearest_tiles(index, probes, arguments.top_k), "rank"
     stored = publish(found, f"{arguments.output}/found")
@@ -147,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     option("output", help="the folder for the table of findings")
     option("--tolerance", type=_positive, default=tolerant_index.TOLERANCE, help="differences (%(default)s)")
     option("--top-k", type=_positive, default=NEIGHBOURS, help="nearest tiles per probe (%(default)s)")
+    option("--turned", action="store_true", help="also find tiles that lie turned or mirrored")
+    option("--among", help="a text file of the tiles that may be given as nearest, one on each line")
 
     compact = commands.add_parser("compact", help="rewrite an index that has been updated as one segment")
     compact.set_defaults(command=_compact)
