@@ -41,7 +41,7 @@ FRAGMENTS = [
 
 def shapes(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
+    found = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return sorted(found, key=lambda span: span[1])
@@ -176,6 +176,16 @@ def test_the_job_digests_the_shapes_of_every_document(spark, sample_dir):
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in secret_scan.SHAPES)
 
 
+def test_an_assignment_spans_its_name_but_costs_only_its_value(spark, tmp_path):
+    text = f'😀 Token = "{HEX}" passwd=short api_key:AKIAABCDEFGH1234'
+    documents(spark, {1: text}).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = jobs.document_secrets(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:2:43,hex:11:43,assign:58:82,access:66:82"
+    assert row[1:5] == (2, 1, 1, hashlib.sha256(row.spans.encode()).hexdigest())
+    assert [span.value_start for span in row.secrets] == [11, 11, 66, 66]
+    assert row.secrets[0].guess_bits == row.secrets[1].guess_bits
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (None, f"{LONG_TEXT} token={HEX * 1000}")]
     docs = with_clashing_columns(documents(spark, rows))
