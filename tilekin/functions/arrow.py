@@ -34,9 +34,9 @@ def column_function(return_type: str) -> Callable:
     return decorate
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = _STEP_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that stay small when their vectors are unpacked."""
-    return (batch.slice(at, _STEP_ROWS) for batch in batches for at in range(0, batch.num_rows, _STEP_ROWS))
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
 
 
 def lists_to_matrix(column: ArrowColumn) -> np.ndarray:

@@ -37,8 +37,8 @@ def as_matrix(column: arrow.ArrowColumn) -> np.ndarray:
 
 
 def as_bit_planes(column: arrow.ArrowColumn) -> np.ndarray:
-    """Packed vectors as 64-bit words, shaped (vector, rises or falls, word)."""
-    words = np.ascontiguousarray(arrow.bytes_to_matrix(column)[:, 8:]).view(np.uint64)
+    """Packed vectors as 64-bit words, shaped (vector, rises or falls, word), without copying."""
+    words = arrow.bytes_to_matrix(column).view(np.uint64)[:, 1:]
     return words.reshape(len(words), 2, -1)
 
 
@@ -48,6 +48,14 @@ def count_differing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count(changed[..., 0, :] | changed[..., 1, :]).sum(axis=-1, dtype=np.int32)
 
 
+def sum_squared_differences(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Squared distances between bit planes, row by row or from one vector to many."""
+    changed = left ^ right
+    # A rise against a fall changes both planes and counts 4, any other difference changes one and counts 1.
+    opposed = np.bitwise_count(changed[:, 0] & changed[:, 1]).sum(axis=1, dtype=np.int32)
+    return np.bitwise_count(changed).sum(axis=(1, 2), dtype=np.int32) + 2 * opposed
+
+
 @arrow.column_function("binary")
 def pack(features: pa.Array) -> pa.Array:
     """The packed form of valid features."""
@@ -69,10 +77,7 @@ def differing(left: pa.Array, right: pa.Array) -> pa.Array:
 @arrow.column_function("int")
 def squared_distance(left: pa.Array, right: pa.Array) -> pa.Array:
     """The sum of the squared differences between two packed vectors."""
-    changed = as_bit_planes(left) ^ as_bit_planes(right)
-    # A rise against a fall changes both planes and counts 4, any other difference changes one and counts 1.
-    opposed = np.bitwise_count(changed[:, 0] & changed[:, 1]).sum(axis=1, dtype=np.int32)
-    return pa.array(np.bitwise_count(changed).sum(axis=(1, 2), dtype=np.int32) + 2 * opposed)
+    return pa.array(sum_squared_differences(as_bit_planes(left), as_bit_planes(right)))
 
 
 @arrow.column_function("struct<rises: int, falls: int>")

@@ -7,6 +7,10 @@ A point says how long the part of a vector is that the axes miss, but not where
 asks twice: for tiles whose missed part is like its own, as an edition's is, and for tiles whose missed
 part is unrelated, which are the nearer the shorter it is.
 
+A small search fetches both vectors of each shortlisted pair. A large one never lists its pairs: the probes
+travel to *shelves* of whole lists, first to the codes, to learn where each shortlist ends, and then to the
+vectors, where the entries up to that end are measured in place and only the closest become rows.
+
 How many lists and how long a shortlist it takes depends on the imagery. Building measures that: trial
 probes from the catalogue are searched with growing effort until they find what a full scan finds.
 
@@ -27,12 +31,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilekin.functions import arrow, quantisation, vectors
+from tilekin.functions import arrow, quantisation, shelves, vectors
 from tilekin.functions.quantisation import Codebook
 from tilekin.operators import summaries, vector_store
 from tilekin.operators.ordering import hash_sample, top_within
 from tilekin.operators.ranking import NEIGHBOURS, nearest_by_features
-from tilekin.operators.skew import SliceSizes, broadcast_if_small, compare_blocks, paired_blocks, skew_join
+from tilekin.operators.skew import (
+    Reception,
+    SliceSizes,
+    broadcast_if_small,
+    compare_blocks,
+    paired_blocks,
+    skew_join,
+    stream_past,
+)
 from tilekin.session import materialize, side_by_side
 from tilekin.sources.outputs import Draft, Snapshot
 from tilekin.sources.shards import sharded
@@ -54,6 +66,18 @@ _LIST_SLICES = SliceSizes(left=4096, right=1024)
 _VISIT_FIELDS = "probe_kind binary, alike boolean, list bigint, point binary"
 _ESTIMATE_FIELDS = "question struct<probe_kind: binary, alike: boolean>, kind binary, gap bigint"
 
+# A search is small while probes times lists times shortlist stay within this.
+_SMALL_SEARCH = 2**17
+_CODE_SHELF_ROWS = 2**20
+_VECTOR_SHELF_ROWS = 48_000
+_LEAST_VISITORS = 2048
+_MARKS = 32
+_ROUTE_FIELDS = (
+    "probe_kind binary, point binary, visited binary, "
+    "code_shelves array<bigint>, vector_shelves array<bigint>, new_lists array<bigint>"
+)
+_MARK_FIELDS = "probe_kind binary, alike boolean, gap bigint, kind binary, entries bigint"
+
 
 class Effort(NamedTuple):
     """For each of a probe's two questions, how many `lists` are read and how many vectors are measured."""
@@ -175,13 +199,14 @@ def _build(draft: Draft, tiles: DataFrame, recall: float, k: int) -> Snapshot:
 def _search(stock: _Stock, probes: DataFrame, k: int, effort: Effort) -> DataFrame:
     questions = vector_store.Questions.of(probes)
     # One more than k is kept throughout, since the probe itself may be among them.
-    likely = _shortlists(stock, questions.kinds, effort._replace(shortlist=max(effort.shortlist, k + 1)))
-    own = questions.kinds.selectExpr("probe_kind", "probe_kind AS kind")
-    measured = vector_store.with_both_vectors(stock.index, likely.union(own), questions).select(
-        "probe_kind", "kind", vectors.squared_distance("probe_vector", "vector").alias("squared_distance")
-    )
+    effort = effort._replace(shortlist=max(effort.shortlist, k + 1))
     # The probe's own vector may be one that has lost all its tiles, and then takes a further place.
-    closest = materialize(top_within(measured, "probe_kind", ["squared_distance", "kind"], k + 2))
+    places = k + 2
+    if questions.kinds.count() * effort.lists * effort.shortlist <= _SMALL_SEARCH:
+        measured = _measure_pairs(stock, questions, effort)
+    else:
+        measured = _measure_on_shelves(stock, questions.kinds, effort, places)
+    closest = materialize(top_within(measured, "probe_kind", ["squared_distance", "kind"], places))
     first_tiles = materialize(top_within(stock.tiles(closest), "kind", ["tile_id"], k + 1))
 
     ranked = F.sort_array(F.collect_list(F.struct("squared_distance", "tile_id")))
@@ -264,6 +289,30 @@ def _fit_codebook(kinds: DataFrame, count: int) -> Codebook:
     return Codebook.fit(axes, arrow.lists_to_matrix(sample.toArrow()[1]), lists)
 
 
+def _measure_pairs(stock: _Stock, questions: vector_store.Questions, effort: Effort) -> DataFrame:
+    """The `squared_distance` from each `probe_kind` to its own and to every shortlisted `kind`."""
+    likely = _shortlists(stock, questions.kinds, effort)
+    own = questions.kinds.selectExpr("probe_kind", "probe_kind AS kind")
+    return vector_store.with_both_vectors(stock.index, likely.union(own), questions).select(
+        "probe_kind", "kind", vectors.squared_distance("probe_vector", "vector").alias("squared_distance")
+    )
+
+
+def _unrelated(points: np.ndarray) -> np.ndarray:
+    return np.pad(points[:, :-1], ((0, 0), (0, 1)))
+
+
+def _lists_to_read(points: np.ndarray, book: Codebook, sizes: np.ndarray, effort: Effort) -> np.ndarray:
+    """For each point and each list, whether the list is read."""
+    gaps = np.where(sizes > 0, quantisation.squared_gaps(points, book.centres), np.inf)
+    order = np.argsort(gaps, axis=1, kind="stable")
+    # Short lists are made up for by further ones, so that the shortlist can always be filled.
+    too_few = np.cumsum(sizes[order], axis=1) - sizes[order] < effort.shortlist
+    visited = np.empty(gaps.shape, bool)
+    np.put_along_axis(visited, order, too_few | (np.arange(len(sizes)) < effort.lists), axis=1)
+    return visited & (sizes > 0)
+
+
 def _shortlists(stock: _Stock, asked: DataFrame, effort: Effort) -> DataFrame:
     """Each `probe_kind` with every `kind` whose code is among the best for one of its two questions."""
     book, sizes = stock.book, stock.sizes
@@ -271,17 +320,13 @@ def _shortlists(stock: _Stock, asked: DataFrame, effort: Effort) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow.small_batches(batches):
             own = _points(batch["probe_vector"], book.axes)
-            for alike, points in ((True, own), (False, np.pad(own[:, :-1], ((0, 0), (0, 1))))):
-                gaps = np.where(sizes > 0, quantisation.squared_gaps(points, book.centres), np.inf)
-                order = np.argsort(gaps, axis=1, kind="stable")
-                # Short lists are made up for by further ones, so that the shortlist can always be filled.
-                too_few = np.cumsum(sizes[order], axis=1) - sizes[order] < effort.shortlist
-                rows, places = np.nonzero(too_few | (np.arange(len(sizes)) < effort.lists))
+            for alike, points in ((True, own), (False, _unrelated(own))):
+                rows, lists = np.nonzero(_lists_to_read(points, book, sizes, effort))
                 yield pa.record_batch(
                     {
                         "probe_kind": batch["probe_kind"].take(rows),
                         "alike": np.full(len(rows), alike),
-                        "list": order[rows, places],
+                        "list": lists,
                         "point": arrow.matrix_to_bytes(points[rows]),
                     }
                 )
@@ -305,6 +350,150 @@ def _shortlists(stock: _Stock, asked: DataFrame, effort: Effort) -> DataFrame:
     return best.select("question.probe_kind", "kind")
 
 
+def _measure_on_shelves(stock: _Stock, asked: DataFrame, effort: Effort, kept: int) -> DataFrame:
+    """`_measure_pairs`, but with only a probe's `kept` closest kinds from each shelf that it visits."""
+    book = stock.book
+
+    def measure(entries: pa.RecordBatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shelf, order = _shelf(book, entries)
+        kinds, planes = _sortable(entries["kind"])[order], vectors.as_bit_planes(entries["vector"])
+        for visitors in _in_steps(batches, min(effort.shortlist, len(kinds))):
+            ends = visitors["ends"].flatten()
+            bounds = ends.field("gap").to_numpy().astype(float)
+            tied_before = np.searchsorted(kinds, _sortable(ends.field("kind")), "right")
+            pairs = [
+                (asking // 2 * len(kinds) + places)[(gaps < bounds[asking]) | (places < tied_before[asking])]
+                for asking, places, gaps in shelf.within(*_questions(visitors), bounds)
+            ]
+            pairs = np.sort(np.concatenate([np.zeros(0, np.int64), *pairs]))
+            probes, places = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(kinds))
+            shortlists = np.split(order[places], np.searchsorted(probes, np.arange(1, visitors.num_rows)))
+            closest = []
+            for probe, rows in zip(vectors.as_bit_planes(visitors["probe_vector"]), shortlists):
+                closest.append(shelves.closest(planes, rows, probe, kept))
+            rows, distances = map(np.concatenate, zip(*closest))
+            probes = np.arange(visitors.num_rows).repeat([len(found) for found, _ in closest])
+            columns = [visitors["probe_kind"].take(probes), entries["kind"].take(rows), distances]
+            yield pa.record_batch(columns, ["probe_kind", "kind", "squared_distance"])
+
+    routes = materialize(_routes(stock, asked, effort))
+    entries = materialize(stock.entries(routes.select(F.explode("new_lists").alias("list"))))
+    ends = materialize(_shortlist_ends(stock, entries, routes, effort.shortlist))
+    visitors = routes.select("probe_kind", "point", "visited", F.col("vector_shelves").alias("shelves"))
+    visitors = materialize(visitors.join(ends, "probe_kind").join(asked, "probe_kind"))
+    stocked = vector_store.with_vectors(stock.index, entries)
+    fields = "probe_kind binary, kind binary, squared_distance int"
+    measured = _visit_shelves(stock, stocked, visitors, _VECTOR_SHELF_ROWS, measure, fields)
+    own = vector_store.with_vectors(stock.index, asked.selectExpr("probe_kind AS kind"))
+    return measured.where("kind != probe_kind").union(own.selectExpr("kind AS probe_kind", "kind", "0"))
+
+
+def _routes(stock: _Stock, asked: DataFrame, effort: Effort) -> DataFrame:
+    """Each probe's `point`, a bit for each question and `visited` list, and the shelves with those lists.
+
+    Only the first probe of a batch to visit a list names it in `new_lists`.
+    """
+    book, sizes = stock.book, stock.sizes
+    layouts = [shelves.shelve(sizes, rows) for rows in (_CODE_SHELF_ROWS, _VECTOR_SHELF_ROWS)]
+
+    def listed(flags: np.ndarray, values: np.ndarray) -> pa.Array:
+        offsets = pa.array(np.append(0, np.cumsum(flags.sum(axis=1))), pa.int32())
+        return pa.ListArray.from_arrays(offsets, values[np.nonzero(flags)[1]])
+
+    def shelves_of(read: np.ndarray, layout: np.ndarray) -> pa.Array:
+        numbers, starts = np.unique(layout, return_index=True)
+        return listed(np.logical_or.reduceat(read, starts, axis=1), numbers)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrow.small_batches(batches):
+            own = _points(batch["probe_vector"], book.axes)
+            visited = np.stack([_lists_to_read(p, book, sizes, effort) for p in (own, _unrelated(own))], 1)
+            read = visited.any(axis=1)
+            is_first = np.arange(len(read))[:, None] == read.argmax(axis=0)
+            yield pa.record_batch(
+                {
+                    "probe_kind": batch["probe_kind"],
+                    "point": arrow.matrix_to_bytes(own.astype(np.int32)),
+                    "visited": arrow.matrix_to_bytes(np.packbits(visited, axis=2)),
+                    "code_shelves": shelves_of(read, layouts[0]),
+                    "vector_shelves": shelves_of(read, layouts[1]),
+                    "new_lists": listed(read & is_first, np.arange(len(sizes))),
+                }
+            )
+
+    return asked.mapInArrow(route, _ROUTE_FIELDS)
+
+
+def _shortlist_ends(stock: _Stock, entries: DataFrame, routes: DataFrame, length: int) -> DataFrame:
+    """The `ends` of each `probe_kind`: for both questions, the `gap` and `kind` of the last entry to measure.
+
+    A shelf reports its best entries by at most `_MARKS` evenly spaced ones, each of which stands for those
+    since the mark before. The end is exact if the codes fill one shelf or every entry is a mark. Otherwise
+    it can lie later, by less than one spacing for each shelf, so that no shortlisted entry is ever lost.
+    """
+    book = stock.book
+    spacing = length if stock.sizes.sum() <= _CODE_SHELF_ROWS else math.ceil(length / _MARKS)
+
+    def mark(entries: pa.RecordBatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shelf, order = _shelf(book, entries)
+        ranks = np.arange(min(length, entries.num_rows)) + 1
+        for visitors in _in_steps(batches, len(ranks)):
+            found, gaps, places = shelf.best(*_questions(visitors), len(ranks))
+            last = found[:, None]
+            asking, at = np.nonzero((ranks == last) | (ranks < last) & (ranks % spacing == 0))
+            yield pa.record_batch(
+                {
+                    "probe_kind": visitors["probe_kind"].take(asking // 2),
+                    "alike": asking % 2 == 0,
+                    "gap": gaps[asking, at],
+                    "kind": entries["kind"].take(order[places[asking, at]]),
+                    "entries": at % spacing + 1,
+                }
+            )
+
+    visitors = routes.select("probe_kind", "point", "visited", F.col("code_shelves").alias("shelves"))
+    marks = _visit_shelves(stock, entries, visitors, _CODE_SHELF_ROWS, mark, _MARK_FIELDS)
+    earlier = F.expr("sum(entries) OVER (PARTITION BY probe_kind, alike ORDER BY gap, kind) - entries")
+    needed = marks.repartition("probe_kind").withColumn("earlier", earlier).where(F.col("earlier") < length)
+    ends = (F.max(F.when(F.col("alike") == alike, F.struct("gap", "kind"))) for alike in (True, False))
+    return needed.groupBy("probe_kind").agg(F.array(*ends).alias("ends"))
+
+
+def _visit_shelves(
+    stock: _Stock, entries: DataFrame, visitors: DataFrame, shelf_rows: int, receive: Reception, schema: str
+) -> DataFrame:
+    """Lead the visitors past their `shelves`, which are copied only to give every core a share of visits."""
+    layout = ", ".join(f"{number}L" for number in shelves.shelve(stock.sizes, shelf_rows))
+    shelved = entries.withColumn("shelf", F.expr(f"array({layout})[int(list)]"))
+    visits = visitors.withColumn("shelf", F.explode("shelves")).drop("shelves")
+    share = math.ceil(visits.count() / visits.sparkSession.sparkContext.defaultParallelism)
+    sizes = SliceSizes(left=shelf_rows * 3 // 2, right=max(share, _LEAST_VISITORS))
+    return stream_past(shelved, visits, "shelf", sizes, receive, schema)
+
+
+def _shelf(book: Codebook, entries: pa.RecordBatch) -> tuple[shelves.Shelf, np.ndarray]:
+    """A shelf of entries in the order of their kinds, and the row that each of its places stands for."""
+    order = np.argsort(_sortable(entries["kind"]))
+    lists, codes = entries["list"].to_numpy(), arrow.bytes_to_matrix(entries["code"])
+    return shelves.Shelf(book, lists[order], codes[order]), order
+
+
+def _sortable(kinds: pa.Array) -> np.ndarray:
+    digests = arrow.bytes_to_matrix(kinds)
+    return digests.view(f"S{digests.shape[1]}").ravel()
+
+
+def _in_steps(visitors: Iterator[pa.RecordBatch], shortlist: int) -> Iterator[pa.RecordBatch]:
+    return arrow.small_batches(visitors, math.ceil(shelves.step_rows(shortlist) / 2))
+
+
+def _questions(visitors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The points and visited lists of each visitor's two questions, in consecutive rows."""
+    own, rows = arrow.bytes_to_matrix(visitors["point"]).view(np.int32).astype(float), 2 * visitors.num_rows
+    visited = np.unpackbits(arrow.bytes_to_matrix(visitors["visited"]).reshape(rows, -1), axis=1)
+    return np.hstack([own, _unrelated(own)]).reshape(rows, -1), np.asfortranarray(visited.view(bool))
+
+
 def _trial_probes(asked: DataFrame, tiles: DataFrame, k: int) -> DataFrame:
     """Some textured probes and a flat one, each with the `bound` that a full scan puts on its neighbours."""
     marked = asked.select("tile_id", "vector", vectors.is_packed_flat("vector").alias("is_flat"))

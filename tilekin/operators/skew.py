@@ -5,9 +5,11 @@ time, so hot keys are the normal case here. Nothing in this module drops a row.
 once to be measured and again to be used, so pass tables that are stored or cheap to compute.
 """
 
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ _MAX_SALTS = 1024
 _LEAST_SALTED_ROWS = 64
 
 Comparison = Callable[[pa.RecordBatch, pa.RecordBatch], Iterator[pa.RecordBatch]]
+Reception = Callable[[pa.RecordBatch, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class SliceSizes(NamedTuple):
@@ -160,6 +163,45 @@ def compare_blocks(blocks: DataFrame, compare: Comparison, schema: str) -> DataF
     return blocks.mapInArrow(run, schema)
 
 
+def stream_past(
+    left: DataFrame, right: DataFrame, on: str, sizes: SliceSizes, receive: Reception, schema: str
+) -> DataFrame:
+    """Run `receive(a block of left rows, batches of right rows)` so that rows with equal keys meet once.
+
+    Only the left block is held in memory. Right slices can therefore be far longer than those of
+    `paired_blocks`, and the left rows are copied that much less often. Keys are whole numbers.
+    """
+    fields = left.columns, right.columns
+    left, right = _cells(left.dropna(subset=on), right.dropna(subset=on), on, sizes)
+    cell = [on, "_cell", "_task"]
+    both = left.select(*cell, F.lit(0).alias("_side"), F.struct(*fields[0]).alias("left")).unionByName(
+        right.select(*cell, F.lit(1).alias("_side"), F.struct(*fields[1]).alias("right")),
+        allowMissingColumns=True,
+    )
+    order = [on, "_cell", "_side"]
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in small_batches(batches):
+            keys = np.column_stack([batch[name] for name in order])
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, end in itertools.pairwise([0, *cuts, len(keys)]):
+                rows = batch["right" if keys[start, -1] else "left"][start:end]
+                yield keys[start].tolist(), pa.RecordBatch.from_struct_array(rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_at = None
+        for (*place, is_right), group in itertools.groupby(pieces(batches), lambda piece: piece[0]):
+            arriving = (rows for _, rows in group)
+            if not is_right:
+                held_at, block = place, pa.concat_batches(list(arriving))
+            elif place == held_at:
+                yield from receive(block, arriving)
+                del block
+
+    dealt = both.repartitionById(shuffle_partitions(both.sparkSession), "_task")
+    return dealt.sortWithinPartitions(*order).mapInArrow(run, schema)
+
+
 def scan_for_probes(tiles: DataFrame, probes: DataFrame, compare: Comparison, schema: str) -> DataFrame:
     """Run `compare(some tiles, some probes)` until every tile has met every probe once.
 
