@@ -51,6 +51,11 @@ class Scaling:
         scores[np.abs(scores) < NOISE] = 0
         return arrow.matrix_to_lists(scores)
 
+    def scored(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace `vector` by `z`, a few rows at a time: scores take 32 times the room of packed features."""
+        for batch in arrow.small_batches(batches, _CACHED_ROWS):
+            yield batch.drop_columns("vector").append_column("z", self.z_lists(batch["vector"]))
+
     def scatter(self, directions: np.ndarray, features: np.ndarray) -> np.ndarray:
         """`directions` times Z'Z for the z-scores Z of `features`, a few rows of Z at a time."""
         weights = self.weights
@@ -147,8 +152,8 @@ def fit_scaling(vectors: DataFrame) -> Scaling:
 def standardize(vectors: DataFrame, by: str | None = None) -> DataFrame:
     """`tile_id` and `z`: z-scores over all vectors, or within each group of `by`."""
     if by is None:
-        z_scores = arrow.column_function("array<double>")(fit_scaling(vectors).z_lists)
-        return vectors.select("tile_id", z_scores("vector").alias("z"))
+        schema = f"{vectors.select('tile_id').schema.toDDL()}, z array<double>"
+        return vectors.select("tile_id", "vector").mapInArrow(fit_scaling(vectors).scored, schema)
 
     def score(tiles: pa.RecordBatch, stats: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         figures = (arrow.lists_to_matrix(stats[name])[0] for name in ("means", "stds"))
@@ -162,9 +167,12 @@ def standardize(vectors: DataFrame, by: str | None = None) -> DataFrame:
 
 
 def _count_steps(vectors: arrow.ArrowColumn) -> np.ndarray:
-    features = as_matrix(vectors)
-    net, nonzero = (values.sum(axis=0, dtype=np.int32) for values in (features, np.abs(features)))
-    counts = [np.full_like(net, len(features)), (nonzero + net) // 2, (nonzero - net) // 2]
+    net = nonzero = 0
+    for start in range(0, len(vectors), _CACHED_ROWS):
+        features = as_matrix(vectors.slice(start, _CACHED_ROWS))
+        net += features.sum(axis=0, dtype=np.int32)
+        nonzero += np.abs(features).sum(axis=0, dtype=np.int32)
+    counts = [np.full_like(net, len(vectors)), (nonzero + net) // 2, (nonzero - net) // 2]
     return np.stack(counts, dtype=np.int64)
 
 
