@@ -9,7 +9,7 @@ import pytest
 
 from tilekin.functions import arrow
 from tilekin.functions.vectors import FEATURE_COUNT, pack_matrix
-from tilekin.operators import catalog, stats
+from tilekin.operators import catalog, stats, summaries
 
 # What Spark sends at once unless a session says otherwise.
 BATCH_ROWS = 10_000
@@ -64,3 +64,9 @@ def test_features_are_validated_and_packed_in_steps(task_of, tiles):
 
 def test_vectors_are_tallied_in_steps(task_of, tiles):
     assert_works_in_steps(task_of(stats.tally), tiles.select(["vector"]), FEATURE_COUNT)
+
+
+def test_the_figures_of_many_scenes_are_finished_in_steps(task_of):
+    summary = summaries.encode(np.repeat([[25], [7], [9]], FEATURE_COUNT, axis=1))
+    scenes = pa.record_batch({"scene_id": [f"s{n}" for n in range(1000)], "summary": [summary] * 1000})
+    assert_works_in_steps(task_of(lambda rows: stats.group_feature_stats(rows, "scene_id")), scenes, 1000)

@@ -25,6 +25,7 @@ _COUNTS = ("tile_count", "rises", "falls")
 _SHARD_ROWS = 16_384
 _SCORED_BLOCK_ROWS = 1024
 _CACHED_ROWS = 128
+_FINISHED_GROUPS = 32
 
 
 @dataclass(frozen=True)
@@ -125,7 +126,7 @@ def group_feature_stats(vectors: DataFrame, by: str) -> DataFrame:
         return shard.select([by, "shard"]).slice(0, 1).append_column("summary", [[counts]])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in arrow.small_batches(batches, _FINISHED_GROUPS):
             counts = np.stack([summaries.decode(c) for c in batch["summary"].to_pylist()], axis=1)
             means, stds = map(arrow.matrix_to_lists, _moments(*counts.astype(float)))
             sizes = counts[0, :, 0].astype(np.int64)
