@@ -70,3 +70,10 @@ def test_the_figures_of_many_scenes_are_finished_in_steps(task_of):
     summary = summaries.encode(np.repeat([[25], [7], [9]], FEATURE_COUNT, axis=1))
     scenes = pa.record_batch({"scene_id": [f"s{n}" for n in range(1000)], "summary": [summary] * 1000})
     assert_works_in_steps(task_of(lambda rows: stats.group_feature_stats(rows, "scene_id")), scenes, 1000)
+
+
+def test_a_large_scene_is_scored_in_steps(task_of, tiles):
+    figures = {"tile_count": [1024], "means": [[0.0] * FEATURE_COUNT], "stds": [[1.0] * FEATURE_COUNT]}
+    sides = {"left": tiles[:1024].drop_columns("features"), "right": pa.record_batch(figures)}
+    block = pa.record_batch({name: [side.to_pylist()] for name, side in sides.items()})
+    assert_works_in_steps(task_of(lambda rows: stats.standardize(rows, "scene_id")), block, 1024)

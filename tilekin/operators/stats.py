@@ -159,7 +159,7 @@ def standardize(vectors: DataFrame, by: str | None = None) -> DataFrame:
     def score(tiles: pa.RecordBatch, stats: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         figures = (arrow.lists_to_matrix(stats[name])[0] for name in ("means", "stds"))
         scaling = Scaling(stats["tile_count"][0].as_py(), *figures)
-        yield tiles.select(["tile_id", by]).append_column("z", scaling.z_lists(tiles["vector"]))
+        return scaling.scored(iter([tiles]))
 
     tiles = vectors.select("tile_id", by, "vector")
     stats = materialize(group_feature_stats(tiles, by))
