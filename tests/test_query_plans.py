@@ -8,6 +8,7 @@ from tilekin.operators import catalog, lsh, pixel_rows, ranking, scenes, tiles,
 from tilekin.plans import inputs
 from tilekin.plans.tiles import probe_corner_pixels
 from tilekin.sources.tables import read_table
+from tilekin.streaming.replay import Replay
 
 
 @pytest.fixture
@@ -119,3 +120,10 @@ def test_shortlists_are_cut_before_they_are_shuffled(spark, awkward_dir, plan_of
     (columns,) = shuffled(plan)
     assert "vector" not in columns and "Join" not in plan
     assert re.search(r"row_number\(\), 20, Partial", plan)
+
+
+def test_a_replay_parts_its_deliveries_without_sorting_them(spark, awkward_dir):
+    Replay(spark, awkward_dir).stream("tile_pixels")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan

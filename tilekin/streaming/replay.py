@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tilekin.session import new_folder
+from tilekin.session import new_folder, session_copy
 from tilekin.sources import filesystem
 from tilekin.sources.outputs import writer_options
 from tilekin.sources.tables import ROW_ADDRESS, read_feed, read_table
@@ -31,7 +31,9 @@ class Replay:
 
     def stream(self, name: str) -> DataFrame:
         """Prepare the table `name` for delivery and return the stream on which it will arrive."""
-        rows = read_table(self._spark, self._data_dir, name, addressed=True)
+        # With a file open for every delivery, a task need not hold and sort all of its rows to write them.
+        writers = {"spark.sql.maxConcurrentOutputFileWriters": str(self._deliveries + 1)}
+        rows = read_table(session_copy(self._spark, writers), self._data_dir, name, addressed=True)
         feed = f"{self._folder}/delivered/{name}"
         filesystem.make_folder(self._spark, feed)
         stream = read_feed(self._spark, feed, name)
