@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from tilekin.functions import arrow
-from tilekin.functions.vectors import FEATURE_COUNT, pack_matrix
-from tilekin.operators import catalog, stats, summaries
+from tilekin.functions.vectors import FEATURE_COUNT, as_matrix, pack_matrix
+from tilekin.operators import catalog, group_pca, stats, summaries
 
 # What Spark sends at once unless a session says otherwise.
 BATCH_ROWS = 10_000
@@ -77,3 +77,8 @@ def test_a_large_scene_is_scored_in_steps(task_of, tiles):
     sides = {"left": tiles[:1024].drop_columns("features"), "right": pa.record_batch(figures)}
     block = pa.record_batch({name: [side.to_pylist()] for name, side in sides.items()})
     assert_works_in_steps(task_of(lambda rows: stats.standardize(rows, "scene_id")), block, 1024)
+
+
+def test_a_group_is_held_once_while_it_is_unpacked_and_scaled(tiles, monkeypatch):
+    monkeypatch.setattr(group_pca, "_principal_rows", lambda _features, _scaling, k: np.eye(k, FEATURE_COUNT))
+    assert peak_bytes(lambda: group_pca._fit_in_memory(as_matrix(tiles["vector"]), 10)) < 1.5 * UNPACKED_BYTES

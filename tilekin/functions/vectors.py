@@ -14,6 +14,7 @@ from tilekin.functions import arrow
 
 FEATURE_COUNT = 4900
 _WORD_BITS = 64
+_UNPACKED_ROWS = 256
 
 
 def pack_matrix(features: np.ndarray) -> pa.Array:
@@ -32,8 +33,12 @@ def as_matrix(column: arrow.ArrowColumn) -> np.ndarray:
         return arrow.lists_to_matrix(column)
     packed = arrow.bytes_to_matrix(column)
     width = int.from_bytes(packed[0, :8], "little")
-    planes = np.unpackbits(packed[:, 8:], axis=1).view(np.int8).reshape(len(packed), 2, -1)
-    return planes[:, 0, :width] - planes[:, 1, :width]
+    features = np.empty((len(packed), width), np.int8)
+    for start in range(0, len(packed), _UNPACKED_ROWS):
+        some = packed[start : start + _UNPACKED_ROWS, 8:]
+        planes = np.unpackbits(some, axis=1).view(np.int8).reshape(len(some), 2, -1)
+        np.subtract(planes[:, 0, :width], planes[:, 1, :width], out=features[start : start + len(some)])
+    return features
 
 
 def as_bit_planes(column: arrow.ArrowColumn) -> np.ndarray:

@@ -36,6 +36,7 @@ _SMALL_GROUP_ROWS = 4096
 _MEDIUM_GROUP_ROWS = 32_768
 _BLOCK_ROWS = 2048
 _FEW_ROWS = 512
+_STRIP_COLUMNS = 512
 
 
 def svd_by_group(
@@ -129,9 +130,13 @@ def _principal_rows(features: np.ndarray, scaling: Scaling, k: int) -> np.ndarra
 
 
 def _fit_in_memory(features: np.ndarray, k: int) -> Basis:
-    offsets = features - features[0]
-    means = offsets.mean(axis=0)
-    stds = np.sqrt((np.square(offsets).mean(axis=0) - means**2).clip(0))
+    def moments(columns: np.ndarray) -> np.ndarray:
+        offsets = columns - columns[0]
+        return np.stack([offsets.mean(axis=0), np.square(offsets).mean(axis=0)])
+
+    strips = np.array_split(features, math.ceil(features.shape[1] / _STRIP_COLUMNS), axis=1)
+    means, squares = np.hstack([moments(strip) for strip in strips])
+    stds = np.sqrt((squares - means**2).clip(0))
     scaling = Scaling(len(features), features[0] + means, stds)
     directions = _principal_rows(features, scaling, k)
     return Basis.from_eigenpairs(scaling, np.vecdot(directions, directions), directions, k)
