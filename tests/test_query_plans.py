@@ -6,7 +6,7 @@ import pytest
 
 from tilekin.operators import catalog, lsh, pixel_rows, ranking, scenes, tiles, versions
 from tilekin.plans import inputs
-from tilekin.plans.tiles import probe_corner_pixels
+from tilekin.plans.tiles import probe_corner_pixels, tile_pixel_export
 from tilekin.sources.tables import read_table
 from tilekin.streaming.replay import Replay
 
@@ -127,3 +127,12 @@ def test_a_replay_parts_its_deliveries_without_sorting_them(spark, awkward_dir):
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_an_export_gives_every_core_several_tasks(spark, tmp_path):
+    files = 6 * spark.sparkContext.defaultParallelism
+    columns = "string(id) AS tile_id", "1 AS height", "1 AS width", "4 AS channels", "X'01020304' AS pixels"
+    spark.range(0, files, 1, files).selectExpr(*columns).write.parquet(f"{tmp_path}/raster_tiles.parquet")
+    exported = tile_pixel_export(spark, str(tmp_path), f"{tmp_path}/export")
+    assert [row[1:] for row in exported.collect()] == [(1, 34)] * files
+    assert len(exported.inputFiles()) >= files / 2

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tilekin.functions.brightness import CHANNELS, GRID_SIDE
 from tilekin.functions.vectors import unpack
 from tilekin.operators import tiles
-from tilekin.session import materialize
+from tilekin.session import materialize, session_copy
 from tilekin.sources.outputs import output_folder, publish, write_results
 from tilekin.sources.tables import read_table
 
+_EXPORT_TASKS_PER_CORE = 8
+
 
 def probe_corner_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the top-left pixel of each listed probe, as a spot check of the tile store.
@@ -36,7 +38,10 @@ def tile_pixel_export(spark: SparkSession, data_dir: str, output: str | None = N
     The stored `pixels` can be read like `tile_pixels`. Returns `tile_id`, `pixel_count` and `checksum`,
     with which a recipient can reconcile the export.
     """
-    pixels = tiles.explode_pixels(_usable(spark, data_dir))
+    # A stored byte becomes many rows. With about one task per core, the odd one left over doubles the time.
+    tasks = _EXPORT_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    finely_split = session_copy(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+    pixels = tiles.explode_pixels(_usable(finely_split, data_dir))
     stored = publish(pixels, f"{output_folder(spark, output)}/pixels")
     # The weights tell positions and channels apart, so a misplaced sample changes the checksum.
     weighted = F.expr("(7L * y + x + 1) * (r + 2 * g + 3 * b + 5 * ir)")
