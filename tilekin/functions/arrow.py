@@ -5,12 +5,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ArrowColumn = pa.Array | pa.ChunkedArray
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 _STEP_ROWS = 1024
+_BATCH_BYTES = 2 * 2**20
 
 
 def column_function(return_type: str) -> Callable:
@@ -34,6 +37,26 @@ def column_function(return_type: str) -> Callable:
     return decorate
 
 
+def map_wide(
+    rows: DataFrame, row_bytes: Column, function: BatchFunction, schema: T.StructType | str
+) -> DataFrame:
+    """`mapInArrow` for rows of about `row_bytes`, in batches that pass a few megabytes by one row at most.
+
+    Spark's own batches of wide rows reach 64 MB, and a worker holds more than one at a time. Jobs leave the
+    session's settings alone, so each row takes up its share of a batch's places by blank rows that follow
+    it. `function` never sees them. A session that has set its own limit in bytes is left to that.
+    """
+    settings = rows.sparkSession.conf
+    places = int(settings.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    if places <= 1 or settings.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is not None:
+        return rows.mapInArrow(function, schema)
+
+    blanks = F.least(F.nvl(row_bytes, F.lit(0)) * (places / _BATCH_BYTES), F.lit(places - 1)).cast("int")
+    filled = F.array(F.struct("*", F.lit(True).alias("_filled")))
+    spaced = rows.select(F.inline(F.concat(filled, F.array_repeat(F.lit(None), blanks))))
+    return spaced.mapInArrow(lambda batches: function(_without_blanks(batches)), schema)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = _STEP_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that stay small when their vectors are unpacked."""
     return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
@@ -90,5 +113,20 @@ def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
+def _without_blanks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def filled_rows(column: pa.Array, filled: pa.Array) -> pa.Array:
+        if not pa.types.is_list(column.type):
+            return column.filter(filled)
+        # Blank rows have no elements, so only the offsets change. Filtering would index every element.
+        lengths = column.value_lengths().filter(filled)
+        offsets = pa.array(np.append(0, lengths.fill_null(0).to_numpy().cumsum()), pa.int32())
+        return pa.ListArray.from_arrays(offsets, column.flatten(), column.type, mask=lengths.is_null())
+
+    for batch in batches:
+        *columns, filled = batch.columns
+        if filled.true_count:
+            yield pa.record_batch([filled_rows(c, filled) for c in columns], batch.column_names[:-1])
+
+
 def _contiguous(column: ArrowColumn) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

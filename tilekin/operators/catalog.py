@@ -125,6 +125,6 @@ def _derive(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             yield result.filter((features.min(axis=1) >= -1) & (features.max(axis=1) <= 1))
 
     fields = [rows.select(stored).schema.toDDL(), *(f"{n} {kind}" for n, (kind, _) in derived.items())]
-    needed = rows.select(*stored, "features")
-    result = needed.mapInArrow(lambda batches: arrow.without_repeats(run(batches)), ", ".join(fields))
+    needed, size = rows.select(*stored, "features"), F.lit(vectors.FEATURE_COUNT)
+    result = arrow.map_wide(needed, size, lambda wide: arrow.without_repeats(run(wide)), ", ".join(fields))
     return result.select(*columns)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tilekin.functions.arrow import small_batches
+from tilekin.functions.arrow import map_wide, small_batches
 from tilekin.session import materialize, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.tilekin.broadcastMaxBytes"
@@ -46,12 +46,16 @@ def slice_rows(rows: DataFrame, usual: int) -> int:
     return min(usual, int(rows.sparkSession.conf.get(SLICE_LIMIT_SETTING, str(usual))))
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how many bytes each of `rows` takes up in memory."""
+    fields = (_size_expression(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return F.expr(f"{_ROW_OVERHEAD_BYTES}L + {' + '.join(fields)}")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure `rows` and say whether they are within the session's broadcast limit."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_LIMIT)))
-    fields = (_size_expression(f"`{field.name}`", field.dataType) for field in rows.schema)
-    size = F.expr(f"sum({_ROW_OVERHEAD_BYTES}L + {' + '.join(fields)})")
-    return (rows.agg(size).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -221,7 +225,7 @@ def scan_for_probes(tiles: DataFrame, probes: DataFrame, compare: Comparison, sc
                 if probe_batch.num_rows:
                     yield from compare(batch, probe_batch)
 
-    return tiles.mapInArrow(run, schema)
+    return map_wide(tiles, row_bytes(tiles), run, schema)
 
 
 def _cells(left: DataFrame, right: DataFrame, on: str, sizes: SliceSizes) -> tuple[DataFrame, DataFrame]:
