@@ -10,6 +10,7 @@ from tests.comparisons import as_rows
 from tests.test_index_upkeep import changes
 from tests.test_stored_indexes import landscapes, packed, spy_on
 from tests.test_tolerant_groups import crowd
+from tilekin.functions import quantisation, shelves
 from tilekin.operators import nearest_index, skew, vector_store
 from tilekin.operators.nearest_index import Effort
 
@@ -60,3 +61,14 @@ def test_streamed_rows_meet_every_held_row_of_their_key_once(cramped_spark):
     right = cramped_spark.range(100).selectExpr("nullif(id % 5, 0) AS key", "id AS b")
     met = skew.stream_past(left, right, "key", skew.SliceSizes(8, 8), pair, "a bigint, b bigint")
     assert sorted(met.collect()) == [(a, b) for a in range(80) for b in range(100) if 0 < a % 4 == b % 5 < 3]
+
+
+def test_the_lists_near_a_probe_lie_on_few_shelves_however_many_there_are():
+    def visits(lists: int) -> float:
+        centres, sizes = np.random.default_rng(0).normal(size=(lists, 3)), np.full(lists, 10.0)
+        layout = shelves.shelve_nearby(centres, sizes, 500)
+        assert np.bincount(layout, sizes).max() <= 510
+        nearest = np.argsort(quantisation.squared_gaps(centres, centres), axis=1)[:, :8]
+        return np.mean([len(set(numbers)) for numbers in layout[nearest]])
+
+    assert visits(200) < 2.5 and visits(2000) < 2.5

@@ -1,4 +1,4 @@
-"""Searching a shelf, which is a run of an index's lists, inside a task.
+"""Searching a shelf, which holds some of an index's lists, inside a task.
 
 A question is a row of `points` and a row of `visited`, which is true for each list that it reads. Entries are
 known by their place on the shelf, and of two with equal gaps the earlier one is the better.
@@ -24,6 +24,25 @@ def shelve(sizes: np.ndarray, shelf_rows: int) -> np.ndarray:
     return ((np.cumsum(sizes) - sizes) * math.ceil(total / shelf_rows) // total).astype(np.int64)
 
 
+def shelve_nearby(centres: np.ndarray, sizes: np.ndarray, shelf_rows: int) -> np.ndarray:
+    """`shelve` with the lists of nearby `centres` together, so that those of a question lie on few shelves.
+
+    The lists are cut in two along the direction in which they spread most, until each part fills one shelf.
+    """
+
+    def in_order(lists: np.ndarray, count: int) -> np.ndarray:
+        if count < 2 or len(lists) < 2:
+            return lists
+        offsets = centres[lists] - centres[lists].mean(axis=0)
+        widest = np.linalg.eigh(offsets.T @ offsets).eigenvectors[:, -1]
+        lists, half = lists[np.argsort(offsets @ widest, kind="stable")], count // 2
+        cut = np.searchsorted(np.cumsum(sizes[lists]), sizes[lists].sum() * half / count) + 1
+        return np.concatenate([in_order(lists[:cut], half), in_order(lists[cut:], count - half)])
+
+    order = in_order(np.arange(len(sizes)), math.ceil(sizes.sum() / shelf_rows))
+    return shelve(sizes[order], shelf_rows)[np.argsort(order)]
+
+
 def step_rows(count: int) -> int:
     """How many questions to put at once if each may keep `count` entries."""
     return max(1, _STEP_CELLS // (2 * count + _RUN_ROWS))

@@ -9,7 +9,8 @@ part is unrelated, which are the nearer the shorter it is.
 
 A small search fetches both vectors of each shortlisted pair. A large one never lists its pairs: the probes
 travel to *shelves* of whole lists, first to the codes, to learn where each shortlist ends, and then to the
-vectors, where the entries up to that end are measured in place and only the closest become rows.
+vectors, where the entries up to that end are measured in place and only the closest become rows. A probe
+takes its vector to each of those shelves, so lists that lie near each other are shelved together.
 
 How many lists and how long a shortlist it takes depends on the imagery. Building measures that: trial
 probes from the catalogue are searched with growing effort until they find what a full scan finds.
@@ -86,6 +87,13 @@ class Effort(NamedTuple):
     shortlist: int = 32
 
 
+class _Layout(NamedTuple):
+    """The `numbers` of the shelves that the lists lie on, and about how many `rows` a shelf holds at most."""
+
+    numbers: np.ndarray
+    rows: int
+
+
 class _Stock(NamedTuple):
     """What a search answers from: the lists' `sizes`, the `entries` for visits and the `tiles` of kinds."""
 
@@ -110,6 +118,13 @@ class _Stock(NamedTuple):
         sizes = np.bincount(counts["list"], counts["count"], len(book.centres))
         return _Stock(index, book, sizes, partial(_visited, entries), partial(_of_kinds, members))
 
+    def code_shelves(self) -> _Layout:
+        return _Layout(shelves.shelve(self.sizes, _CODE_SHELF_ROWS), _CODE_SHELF_ROWS)
+
+    def vector_shelves(self) -> _Layout:
+        numbers = shelves.shelve_nearby(self.book.centres, self.sizes, _VECTOR_SHELF_ROWS)
+        return _Layout(numbers, _VECTOR_SHELF_ROWS)
+
 
 def build_index(tiles: DataFrame, folder: str, recall: float = RECALL, k: int = NEIGHBOURS) -> Snapshot:
     """Index a stored table of `tile_id` and packed `vector`. All tables appear in `folder` at once.
@@ -383,7 +398,7 @@ def _measure_on_shelves(stock: _Stock, asked: DataFrame, effort: Effort, kept: i
     visitors = materialize(visitors.join(ends, "probe_kind").join(asked, "probe_kind"))
     stocked = vector_store.with_vectors(stock.index, entries)
     fields = "probe_kind binary, kind binary, squared_distance int"
-    measured = _visit_shelves(stock, stocked, visitors, _VECTOR_SHELF_ROWS, measure, fields)
+    measured = _visit_shelves(stock.vector_shelves(), stocked, visitors, measure, fields)
     own = vector_store.with_vectors(stock.index, asked.selectExpr("probe_kind AS kind"))
     return measured.where("kind != probe_kind").union(own.selectExpr("kind AS probe_kind", "kind", "0"))
 
@@ -394,15 +409,16 @@ def _routes(stock: _Stock, asked: DataFrame, effort: Effort) -> DataFrame:
     Only the first probe of a batch to visit a list names it in `new_lists`.
     """
     book, sizes = stock.book, stock.sizes
-    layouts = [shelves.shelve(sizes, rows) for rows in (_CODE_SHELF_ROWS, _VECTOR_SHELF_ROWS)]
+    layouts = stock.code_shelves().numbers, stock.vector_shelves().numbers
 
     def listed(flags: np.ndarray, values: np.ndarray) -> pa.Array:
         offsets = pa.array(np.append(0, np.cumsum(flags.sum(axis=1))), pa.int32())
         return pa.ListArray.from_arrays(offsets, values[np.nonzero(flags)[1]])
 
     def shelves_of(read: np.ndarray, layout: np.ndarray) -> pa.Array:
-        numbers, starts = np.unique(layout, return_index=True)
-        return listed(np.logical_or.reduceat(read, starts, axis=1), numbers)
+        order = np.argsort(layout)
+        numbers, starts = np.unique(layout[order], return_index=True)
+        return listed(np.logical_or.reduceat(read[:, order], starts, axis=1), numbers)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrow.small_batches(batches):
@@ -452,7 +468,7 @@ def _shortlist_ends(stock: _Stock, entries: DataFrame, routes: DataFrame, length
             )
 
     visitors = routes.select("probe_kind", "point", "visited", F.col("code_shelves").alias("shelves"))
-    marks = _visit_shelves(stock, entries, visitors, _CODE_SHELF_ROWS, mark, _MARK_FIELDS)
+    marks = _visit_shelves(stock.code_shelves(), entries, visitors, mark, _MARK_FIELDS)
     earlier = F.expr("sum(entries) OVER (PARTITION BY probe_kind, alike ORDER BY gap, kind) - entries")
     needed = marks.repartition("probe_kind").withColumn("earlier", earlier).where(F.col("earlier") < length)
     ends = (F.max(F.when(F.col("alike") == alike, F.struct("gap", "kind"))) for alike in (True, False))
@@ -460,14 +476,14 @@ def _shortlist_ends(stock: _Stock, entries: DataFrame, routes: DataFrame, length
 
 
 def _visit_shelves(
-    stock: _Stock, entries: DataFrame, visitors: DataFrame, shelf_rows: int, receive: Reception, schema: str
+    layout: _Layout, entries: DataFrame, visitors: DataFrame, receive: Reception, schema: str
 ) -> DataFrame:
     """Lead the visitors past their `shelves`, which are copied only to give every core a share of visits."""
-    layout = ", ".join(f"{number}L" for number in shelves.shelve(stock.sizes, shelf_rows))
-    shelved = entries.withColumn("shelf", F.expr(f"array({layout})[int(list)]"))
+    numbers = ", ".join(f"{number}L" for number in layout.numbers)
+    shelved = entries.withColumn("shelf", F.expr(f"array({numbers})[int(list)]"))
     visits = visitors.withColumn("shelf", F.explode("shelves")).drop("shelves")
     share = math.ceil(visits.count() / visits.sparkSession.sparkContext.defaultParallelism)
-    sizes = SliceSizes(left=shelf_rows * 3 // 2, right=max(share, _LEAST_VISITORS))
+    sizes = SliceSizes(left=layout.rows * 3 // 2, right=max(share, _LEAST_VISITORS))
     return stream_past(shelved, visits, "shelf", sizes, receive, schema)
 
 
