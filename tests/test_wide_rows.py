@@ -71,3 +71,8 @@ def test_features_arrive_for_validation_in_small_batches(plain, data_dir):
 def test_tiles_meet_their_probes_in_small_batches(plain):
     nearest = ranking.nearest_by_features(copies(plain, 5000), copies(plain, 1), k=2)
     assert sorted(nearest.collect()) == [("0", 1, "1", 0), ("0", 2, "10", 0)]
+
+
+def test_the_catalogue_is_merged_in_small_batches(plain, data_dir):
+    merged = JOBS["catalog_merge"](plain, data_dir).collect()
+    assert sorted(row.tile_id for row in merged) == sorted(f"s-{n}" for n in range(1, len(FEATURES)))
