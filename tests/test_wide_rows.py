@@ -76,3 +76,13 @@ def test_tiles_meet_their_probes_in_small_batches(plain):
 def test_the_catalogue_is_merged_in_small_batches(plain, data_dir):
     merged = JOBS["catalog_merge"](plain, data_dir).collect()
     assert sorted(row.tile_id for row in merged) == sorted(f"s-{n}" for n in range(1, len(FEATURES)))
+
+
+def test_a_shard_is_never_held_as_doubles_to_be_summarised_or_scored():
+    means, stds = FEATURES.mean(axis=0), FEATURES.std(axis=0)
+    basis = Basis(len(FEATURES), means, stds, np.ones(10), np.eye(10, FEATURE_COUNT))
+    shard, project = pack_matrix(FEATURES), basis.projection("scores")
+    assert peak_bytes(lambda: project(shard)) < 2 * FEATURES.size
+    assert peak_bytes(lambda: approximate_pca._single_scores(shard, basis)) < 6 * FEATURES.size
+    assert np.allclose(arrow.lists_to_matrix(project(shard)), basis.z_matrix(shard)[:, :10])
+    assert np.array_equal(approximate_pca._single_scores(shard, basis), np.float32(basis.z_matrix(shard)))

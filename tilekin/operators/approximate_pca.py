@@ -26,6 +26,7 @@ _WORTHWHILE_GAIN = 1e-3
 
 _SHARD_ROWS = 1024
 _MERGED_ROWS = 4096
+_SCORED_ROWS = 128
 # Summaries are wide enough once they hold this share of the variance that their merged basis captures,
 # or once making them four times as wide has gained less than a hundredth.
 _FAITHFUL_SHARE = 0.95
@@ -73,7 +74,7 @@ def _summarise(vectors: DataFrame, scaling: Scaling, batches: int, width: int) -
     """
 
     def sketch_shard(shard: pa.Table) -> pa.Table:
-        summary = summaries.encode(leading_rows(scaling.z_matrix(shard["vector"]).astype(np.float32), width))
+        summary = summaries.encode(leading_rows(_single_scores(shard["vector"], scaling), width))
         return shard.select(["batch", "shard"]).slice(0, 1).append_column("summary", [[summary]])
 
     def combine(sketches: Iterator[np.ndarray]) -> np.ndarray:
@@ -91,6 +92,14 @@ def _summarise(vectors: DataFrame, scaling: Scaling, batches: int, width: int) -
     return summaries.merge(partials, ["batch"], shards, combine, fan_in=_MERGED_ROWS // width)
 
 
+def _single_scores(vectors: pa.ChunkedArray, scaling: Scaling) -> np.ndarray:
+    """Z-scores in single precision. Only a few rows are held as doubles at a time."""
+    scores = np.empty((len(vectors), len(scaling.means)), np.float32)
+    for start in range(0, len(vectors), _SCORED_ROWS):
+        scores[start : start + _SCORED_ROWS] = scaling.z_matrix(vectors.slice(start, _SCORED_ROWS))
+    return scores
+
+
 def _leading_basis(
     rows: DataFrame, scatter: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], scaling: Scaling, k: int
 ) -> Basis:

@@ -21,6 +21,7 @@ BASIS_FIELDS = (
 
 # Singular values up to this share of the largest count as zero.
 _RANK_TOLERANCE = 1e-6
+_UNPACKED_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,9 @@ class Basis(Scaling):
         offset = self.means @ weights
 
         def project(vectors: pa.Array) -> pa.Array:
-            return arrow.matrix_to_lists(as_matrix(vectors).astype(float) @ weights - offset)
+            parts = (vectors.slice(at, _UNPACKED_ROWS) for at in range(0, len(vectors), _UNPACKED_ROWS))
+            sums = np.vstack([as_matrix(part).astype(float) @ weights for part in parts])
+            return arrow.matrix_to_lists(sums - offset)
 
         return project
 
