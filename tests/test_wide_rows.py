@@ -86,3 +86,8 @@ def test_a_shard_is_never_held_as_doubles_to_be_summarised_or_scored():
     assert peak_bytes(lambda: approximate_pca._single_scores(shard, basis)) < 6 * FEATURES.size
     assert np.allclose(arrow.lists_to_matrix(project(shard)), basis.z_matrix(shard)[:, :10])
     assert np.array_equal(approximate_pca._single_scores(shard, basis), np.float32(basis.z_matrix(shard)))
+
+
+def test_vectors_arrive_for_tallying_in_small_batches(plain):
+    tallies = stats.tally(copies(plain, 5000)).orderBy("pos").toArrow()
+    assert np.array_equal(tallies["rises"], 5000 * (FEATURES[0] > 0))

@@ -16,7 +16,7 @@ from tilekin.functions import arrow
 from tilekin.functions.distances import zero_below
 from tilekin.functions.vectors import FEATURE_COUNT, as_matrix, is_packed
 from tilekin.operators import summaries
-from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, shard_groups
+from tilekin.operators.skew import SliceSizes, compare_blocks, paired_blocks, row_bytes, shard_groups
 from tilekin.session import materialize
 
 NOISE = 1e-12
@@ -90,7 +90,8 @@ def tally(vectors: DataFrame) -> DataFrame:
             yield pa.record_batch({"pos": positions, **dict(zip(_COUNTS, counts))})
 
     schema = "pos int, tile_count bigint, rises bigint, falls bigint"
-    return _add_up(vectors.select("vector").mapInArrow(per_task, schema))
+    needed = vectors.select("vector")
+    return _add_up(arrow.map_wide(needed, row_bytes(needed), per_task, schema))
 
 
 def adjust_tally(stored: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
