@@ -91,3 +91,8 @@ def test_a_shard_is_never_held_as_doubles_to_be_summarised_or_scored():
 def test_vectors_arrive_for_tallying_in_small_batches(plain):
     tallies = stats.tally(copies(plain, 5000)).orderBy("pos").toArrow()
     assert np.array_equal(tallies["rises"], 5000 * (FEATURES[0] > 0))
+
+
+def test_an_approximate_basis_is_fitted_from_small_batches(plain, data_dir):
+    loadings = arrow.lists_to_matrix(JOBS["approx_pca_basis"](plain, data_dir).toArrow()["loadings"])
+    assert np.allclose(loadings @ loadings.T, np.eye(10))
