@@ -96,3 +96,10 @@ def test_vectors_arrive_for_tallying_in_small_batches(plain):
 def test_an_approximate_basis_is_fitted_from_small_batches(plain, data_dir):
     loadings = arrow.lists_to_matrix(JOBS["approx_pca_basis"](plain, data_dir).toArrow()["loadings"])
     assert np.allclose(loadings @ loadings.T, np.eye(10))
+
+
+def test_exact_distances_unpack_a_few_tiles_at_a_time():
+    tiles, found = pack_matrix(FEATURES), []
+    peak = peak_bytes(lambda: found.extend(ranking._squared_feature_distances(tiles[:1], tiles)))
+    assert peak < 2 * FEATURES.size
+    assert np.array_equal(found[0], np.square(FEATURES - FEATURES[0]).sum(axis=1))

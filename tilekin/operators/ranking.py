@@ -17,6 +17,7 @@ PERCENTILES = (1, 5, 25, 50, 90)
 
 _QUANTILE_ACCURACY = 2000
 _LIST_ROWS = 200_000
+_UNPACKED_ROWS = 128
 
 
 def attach_tiles(pairs: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -128,8 +129,11 @@ def _nearest(
 
 def _squared_feature_distances(probes: pa.Array, tiles: pa.Array) -> np.ndarray:
     """Exact in single precision, because every sum is a small whole number."""
-    left, right = (as_matrix(side).astype(np.float32) for side in (probes, tiles))
-    return np.vecdot(left, left)[:, None] + np.vecdot(right, right) - 2 * (left @ right.T)
+    left, parts = as_matrix(probes).astype(np.float32), []
+    for start in range(0, len(tiles), _UNPACKED_ROWS):
+        right = as_matrix(tiles.slice(start, _UNPACKED_ROWS)).astype(np.float32)
+        parts.append(np.vecdot(right, right) - 2 * (left @ right.T))
+    return np.vecdot(left, left)[:, None] + np.hstack(parts)
 
 
 def _embedding_distances(probes: pa.Array, tiles: pa.Array) -> np.ndarray:
