@@ -103,3 +103,7 @@ def test_exact_distances_unpack_a_few_tiles_at_a_time():
     peak = peak_bytes(lambda: found.extend(ranking._squared_feature_distances(tiles[:1], tiles)))
     assert peak < 2 * FEATURES.size
     assert np.array_equal(found[0], np.square(FEATURES - FEATURES[0]).sum(axis=1))
+
+
+def test_the_catalogue_is_signed_in_small_batches(plain, data_dir):
+    assert JOBS["chunk_signatures"](plain, data_dir).count() == len(FEATURES)
