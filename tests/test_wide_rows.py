@@ -1,7 +1,5 @@
 """Wide rows must reach Python a few megabytes at a time, also in a session with Spark's own settings."""
 
-import os
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -15,8 +13,6 @@ from tilekin.jobs import JOBS
 from tilekin.operators import approximate_pca, catalog, pca, ranking, scenes, skew, stats, summaries
 from tilekin.operators.basis import Basis
 from tilekin.sources.tables import read_table
-from tilekin.streaming import sinks
-from tilekin.streaming.replay import Replay
 
 MOST_BYTES = 4 * 2**20
 FEATURES = np.random.default_rng(0).integers(-1, 2, (1024, FEATURE_COUNT), np.int8)
@@ -37,7 +33,10 @@ def plain(spark, monkeypatch):
         return original(rows, lambda batches: function(map(small, batches)), schema)
 
     monkeypatch.setattr(frame, "mapInArrow", guarded)
-    return spark.newSession()
+    session = spark.newSession()
+    # One task then reads all of a small table, as it would read its share of a large one.
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    return session
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +44,7 @@ def data_dir(tmp_path_factory) -> str:
     tiles = [(f"s-{n}", "s", features, samples.day(0)) for n, features in enumerate(FEATURES.tolist())]
     tables = samples.tiny_tables() | {"tile_vectors": tiles}
     tables["vector_updates"] = [(1, "s-0", "s", True, None, samples.day(1))]
+    tables["search_requests"] = [(1, "s-1", samples.day(2))]
     return samples.write_tables(tmp_path_factory.mktemp("wide"), tables)
 
 
@@ -107,3 +107,7 @@ def test_exact_distances_unpack_a_few_tiles_at_a_time():
 
 def test_the_catalogue_is_signed_in_small_batches(plain, data_dir):
     assert JOBS["chunk_signatures"](plain, data_dir).count() == len(FEATURES)
+
+
+def test_a_live_search_reads_its_catalogue_in_small_batches(plain, data_dir):
+    assert JOBS["stream_live_search"](plain, data_dir).collect() == [(1, True, None, 0)]
