@@ -72,3 +72,11 @@ def test_the_lists_near_a_probe_lie_on_few_shelves_however_many_there_are():
         return np.mean([len(set(numbers)) for numbers in layout[nearest]])
 
     assert visits(200) < 2.5 and visits(2000) < 2.5
+
+
+def test_lists_that_updates_have_emptied_take_no_room_on_the_shelves():
+    centres = np.random.default_rng(0).normal(size=(400, 3))
+    sizes = np.where(centres[:, 0] > 0, 10.0, 0)
+    held = np.bincount(shelves.shelve_nearby(centres, sizes, 300), sizes)
+    assert held.max() <= 310 and np.count_nonzero(held) == np.ceil(sizes.sum() / 300)
+    assert not shelves.shelve_nearby(centres, 0 * sizes, 300).any()
