@@ -111,3 +111,14 @@ def test_the_catalogue_is_signed_in_small_batches(plain, data_dir):
 
 def test_a_live_search_reads_its_catalogue_in_small_batches(plain, data_dir):
     assert JOBS["stream_live_search"](plain, data_dir).collect() == [(1, True, None, 0)]
+
+
+def test_products_are_summed_from_small_batches(plain):
+    last = pca._products_in_place(copies(plain, 4000).select("vector"), 1).where("panel = 31").collect()
+    assert summaries.decode(last[0].summary)[-1, -1] == 4000
+
+
+def test_uneven_batches_are_evened_out_in_order():
+    parts = np.split(np.arange(23), [0, 3, 3, 14, 15, 19])
+    evened = arrow.even_batches((pa.record_batch({"n": part}) for part in parts), 5)
+    assert [b["n"].to_pylist() for b in evened] == [list(range(23))[at : at + 5] for at in range(0, 23, 5)]

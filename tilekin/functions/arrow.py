@@ -103,6 +103,17 @@ def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Record
         yield pa.concat_batches(waiting)
 
 
+def even_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of exactly `rows`, and a last one with the rest."""
+    rest = []
+    for batch in gathered(small_batches(batches, rows), rows):
+        joined = pa.concat_batches([*rest, batch])
+        whole = joined.num_rows // rows * rows
+        yield from small_batches(iter([joined[:whole]]), rows)
+        rest = [joined[whole:]]
+    yield from small_batches(iter(rest), rows)
+
+
 def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct rows of each batch.
 

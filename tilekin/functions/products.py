@@ -28,7 +28,10 @@ def product_panels(blocks: Iterable[np.ndarray], wanted: Sequence[int]) -> dict[
         for panel in wanted:
             top, bottom = edges[panel : panel + 2]
             if top < bottom:
-                panels[panel] = panels.get(panel, 0) + (rows[:, top:bottom].T @ rows[:, top:]).astype(kept)
+                if panel not in panels:
+                    panels[panel] = np.zeros((bottom - top, rows.shape[1] - top), kept)
+                panels[panel] += (rows[:, top:bottom].T @ rows[:, top:]).astype(kept)
+        del rows
     return panels
 
 

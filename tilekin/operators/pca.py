@@ -6,6 +6,7 @@ rows were partitioned. The sums are added in a tree, one task finds their leadin
 only the finished model leaves the cluster.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import replace
@@ -22,7 +23,7 @@ from tilekin.functions.eigen import leading_eigenpairs
 from tilekin.functions.vectors import as_matrix, is_packed
 from tilekin.operators import summaries
 from tilekin.operators.basis import BASIS_FIELDS, COMPONENTS, Basis
-from tilekin.operators.skew import slice_rows
+from tilekin.operators.skew import row_bytes, slice_rows
 from tilekin.operators.stats import Scaling
 
 _RESIDUAL_NOISE = 1e-6
@@ -109,12 +110,12 @@ def _products_of_all(vectors: DataFrame, values: Column, count: int) -> DataFram
 
 def _products_in_place(vectors: DataFrame, partitions: int) -> DataFrame:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = arrow.gathered(arrow.small_batches(batches), _BLOCK_ROWS)
+        blocks = arrow.even_batches(batches, _BLOCK_ROWS)
         panels = products.product_panels((as_matrix(b["vector"]) for b in blocks), range(products.PANELS))
         for panel, sums in panels.items():
             yield pa.record_batch({"panel": np.int32([panel]), "summary": [summaries.encode(sums)]})
 
-    partials = vectors.mapInArrow(multiply, "panel int, summary binary")
+    partials = arrow.map_wide(vectors, row_bytes(vectors), multiply, "panel int, summary binary")
     totals = summaries.merge(partials.withColumn("shard", F.spark_partition_id()), ["panel"], partitions)
     return totals.select("panel", "summary")
 
@@ -123,15 +124,15 @@ def _group_products(rows: DataFrame, by: str, sizes: GroupSizes) -> DataFrame:
     shard_rows, shares = _divide_work(rows, sizes)
     all_shards = math.ceil(sizes.total / shard_rows) + sizes.groups - 1
 
-    def multiply(shard: pa.Table) -> pa.Table:
-        blocks = (as_matrix(block["vector"]) for block in shard.combine_chunks().to_batches(_BLOCK_ROWS))
-        panels = products.product_panels(blocks, products.panels_of_share(shard["share"][0].as_py(), shares))
-        return (
-            shard.select([by, "shard"])
-            .take(np.zeros(len(panels), int))
-            .append_column("panel", pa.array(panels.keys(), pa.int32()))
-            .append_column("summary", pa.array(map(summaries.encode, panels.values()), pa.binary()))
-        )
+    def multiply(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = arrow.even_batches(shard, _BLOCK_ROWS)
+        first = next(blocks)
+        name = first.select([by, "shard"]).take([0])
+        wanted = products.panels_of_share(first["share"][0].as_py(), shares)
+        matrices = (as_matrix(block["vector"]) for block in itertools.chain([first], blocks))
+        for panel, sums in products.product_panels(matrices, wanted).items():
+            numbered = name.append_column("panel", pa.array([panel], pa.int32()))
+            yield numbered.append_column("summary", pa.array([summaries.encode(sums)]))
 
     # Shards are few and heavy, so they are dealt to tasks in turn; hashing would double some up.
     turn = F.pmod(F.hash(by).cast("bigint") + F.col("shard"), F.lit(all_shards))
