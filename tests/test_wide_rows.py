@@ -122,3 +122,10 @@ def test_uneven_batches_are_evened_out_in_order():
     parts = np.split(np.arange(23), [0, 3, 3, 14, 15, 19])
     evened = arrow.even_batches((pa.record_batch({"n": part}) for part in parts), 5)
     assert [b["n"].to_pylist() for b in evened] == [list(range(23))[at : at + 5] for at in range(0, 23, 5)]
+
+
+def test_archives_arrive_for_decoding_in_small_batches(plain):
+    # The broken archives are made up for the test.
+    content = "binary(repeat('x', nullif(int(id), 0) * 2000)) AS file_bytes"
+    decoded = scenes.located_features(plain.range(0, 100, 1, 1).selectExpr("string(id) AS scene_id", content))
+    assert [row.status for row in decoded.collect()] == ["no_bytes"] + ["bad_zip"] * 99

@@ -33,7 +33,8 @@ TILE_SIZE = 500
 PART_BYTES = 2**20
 
 _SHAPE = ("height", "width", "channels")
-_IMAGE_COLUMNS = {"file_bytes", "member_bytes", "pixels", "pixels_md5", "channel_sums", *_SHAPE}
+_CONTENTS = ("file_bytes", "member_bytes", "pixels")
+_IMAGE_COLUMNS = {*_CONTENTS, "pixels_md5", "channel_sums", *_SHAPE}
 _SHAPE_FIELDS = "height int, width int, channels int"
 _TILE_FIELDS = f"tile_no int, top_y int, left_x int, {_SHAPE_FIELDS}, pixels binary"
 _FEATURE_FIELDS = "vectors array<binary>, corners array<array<int>>"
@@ -340,5 +341,7 @@ def _map_scenes(rasters: DataFrame, work: SceneWork, fields: str, on_error: str)
                 if on_error == "keep":
                     yield result(row, {"status": [str(problem)]})
 
-    scenes = rasters.mapInArrow(run, T.StructType(rasters.select(kept).schema.fields + added.fields))
+    sizes = (F.nvl(F.octet_length(rasters[name]), F.lit(0)) for name in _CONTENTS if name in rasters.columns)
+    schema = T.StructType(rasters.select(kept).schema.fields + added.fields)
+    scenes = arrow.map_wide(rasters, sum(sizes, F.lit(0)), run, schema)
     return scenes if on_error == "keep" else scenes.drop("status")

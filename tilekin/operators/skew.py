@@ -164,7 +164,7 @@ def compare_blocks(blocks: DataFrame, compare: Comparison, schema: str) -> DataF
             for sides in zip(batch["left"], batch["right"]):
                 yield from compare(*(pa.RecordBatch.from_struct_array(s.values) for s in sides))
 
-    return blocks.mapInArrow(run, schema)
+    return map_wide(blocks, row_bytes(blocks), run, schema)
 
 
 def stream_past(
