@@ -129,3 +129,13 @@ def test_archives_arrive_for_decoding_in_small_batches(plain):
     content = "binary(repeat('x', nullif(int(id), 0) * 2000)) AS file_bytes"
     decoded = scenes.located_features(plain.range(0, 100, 1, 1).selectExpr("string(id) AS scene_id", content))
     assert [row.status for row in decoded.collect()] == ["no_bytes"] + ["bad_zip"] * 99
+
+
+def test_blocks_arrive_for_comparison_in_small_batches(plain):
+    def count(left, right):
+        yield pa.record_batch({"pairs": [left.num_rows * right.num_rows]})
+
+    plain.conf.set("spark.sql.shuffle.partitions", "1")
+    tiles = copies(plain, 4000).withColumn("key", F.expr("int(tile_id) % 100"))
+    blocks = skew.paired_blocks(tiles, tiles, "key", skew.SliceSizes(1024, 1024))
+    assert skew.compare_blocks(blocks, count, "pairs bigint").collect() == [(1600,)] * 100
