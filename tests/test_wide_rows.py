@@ -139,3 +139,8 @@ def test_blocks_arrive_for_comparison_in_small_batches(plain):
     tiles = copies(plain, 4000).withColumn("key", F.expr("int(tile_id) % 100"))
     blocks = skew.paired_blocks(tiles, tiles, "key", skew.SliceSizes(1024, 1024))
     assert skew.compare_blocks(blocks, count, "pairs bigint").collect() == [(1600,)] * 100
+
+
+def test_new_tiles_meet_the_catalogue_in_small_batches(plain, data_dir):
+    matches = JOBS["new_tile_matches"](plain, data_dir).collect()
+    assert {(row.match_count, row.best_id) for row in matches} == {(0, None)}
