@@ -12,7 +12,9 @@ from tilekin.functions.vectors import FEATURE_COUNT, pack_matrix
 from tilekin.jobs import JOBS
 from tilekin.operators import approximate_pca, catalog, pca, ranking, scenes, skew, stats, summaries
 from tilekin.operators.basis import Basis
-from tilekin.sources.tables import read_table
+from tilekin.sources.tables import read_feed, read_table
+from tilekin.streaming import sinks
+from tilekin.streaming.replay import catch_up
 
 MOST_BYTES = 4 * 2**20
 FEATURES = np.random.default_rng(0).integers(-1, 2, (1024, FEATURE_COUNT), np.int8)
@@ -144,3 +146,15 @@ def test_blocks_arrive_for_comparison_in_small_batches(plain):
 def test_new_tiles_meet_the_catalogue_in_small_batches(plain, data_dir):
     matches = JOBS["new_tile_matches"](plain, data_dir).collect()
     assert {(row.match_count, row.best_id) for row in matches} == {(0, None)}
+
+
+def test_a_backlog_of_changes_arrives_in_small_batches_beside_requests(plain, tmp_path):
+    updates = [(n, f"s-{n}", "s", False, row, samples.day(1)) for n, row in enumerate(FEATURES.tolist())]
+    tables = {"search_requests": [(1, "asked", samples.day(2))], "vector_updates": updates}
+    folder, output = samples.write_tables(tmp_path, tables), str(tmp_path / "output")
+    for name in tables:
+        read_table(plain, folder, name).coalesce(1).write.parquet(f"{folder}/feeds/{name}")
+    requests, changes = (read_feed(plain, f"{folder}/feeds/{name}", name) for name in tables)
+    events = requests.select("tile_id").union(catalog.valid_changes(changes, "signature").select("tile_id"))
+    catch_up(sinks.to_batches(events, output, "seen"))
+    assert sinks.read_appended(plain, f"{output}/seen", "tile_id string").count() == len(FEATURES) + 1

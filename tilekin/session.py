@@ -39,6 +39,9 @@ WIDE_SCAN_SETTINGS = {
     "spark.sql.files.openCostInBytes": "16k",
 }
 
+# A worker holds several batches at once, so they must not grow with the backlog that a stream catches up on.
+FEED_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilekin.session import WIDE_SCAN_SETTINGS, configure, scan_wide, session_copy
+from tilekin.session import FEED_SETTINGS, WIDE_SCAN_SETTINGS, configure, scan_wide, session_copy
 
 SCHEMAS = {
     "scene_archives": (
@@ -51,8 +51,9 @@ def read_feed(spark: SparkSession, folder: str, name: str, batch_bytes: int = 2*
 
     The stream belongs to a copy of the session that is set up for wide rows and large state.
     """
+    settings = FEED_SETTINGS | (WIDE_SCAN_SETTINGS if name in _WIDE_TABLES else {})
     return (
-        configure(session_copy(spark, WIDE_SCAN_SETTINGS if name in _WIDE_TABLES else {}))
+        configure(session_copy(spark, settings))
         .readStream.schema(SCHEMAS[name])
         .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
         .parquet(folder)
