@@ -1,5 +1,7 @@
 """Wide rows must reach Python a few megabytes at a time, also in a session with Spark's own settings."""
 
+from hashlib import md5
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.test_task_memory import peak_bytes
-from tilekin.functions import arrow
+from tilekin.functions import arrow, hashing
 from tilekin.functions.vectors import FEATURE_COUNT, pack_matrix
 from tilekin.jobs import JOBS
 from tilekin.operators import approximate_pca, catalog, pca, ranking, scenes, skew, stats, summaries
@@ -41,6 +43,23 @@ def plain(spark, monkeypatch):
     return session
 
 
+@pytest.fixture
+def strict(plain, monkeypatch):
+    """`plain`, in which a column function also fails if it is sent a large batch."""
+    original = F.arrow_udf
+
+    def guarded(function, return_type):
+        def small(*arrays: pa.Array) -> pa.Array:
+            if (size := sum(array.nbytes for array in arrays)) > MOST_BYTES:
+                raise MemoryError(f"a batch of {size} bytes")
+            return function(*arrays)
+
+        return original(small, return_type)
+
+    monkeypatch.setattr(F, "arrow_udf", guarded)
+    return plain
+
+
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory) -> str:
     tiles = [(f"s-{n}", "s", features, samples.day(0)) for n, features in enumerate(FEATURES.tolist())]
@@ -158,3 +177,20 @@ def test_a_backlog_of_changes_arrives_in_small_batches_beside_requests(plain, tm
     events = requests.select("tile_id").union(catalog.valid_changes(changes, "signature").select("tile_id"))
     catch_up(sinks.to_batches(events, output, "seen"))
     assert sinks.read_appended(plain, f"{output}/seen", "tile_id string").count() == len(FEATURES) + 1
+
+
+def test_merged_tiles_are_digested_in_small_batches(strict, tmp_path):
+    tiles = [(f"s-{n}", "s", FEATURES[0], samples.day(0)) for n in range(4000)]
+    folder = samples.write_tables(tmp_path, {"tile_vectors": tiles})
+    digests = JOBS["catalog_merge"](strict, folder).groupBy("digest").count()
+    assert digests.collect() == [(md5(FEATURES[0].astype("<i8")).hexdigest(), 4000)]
+
+
+def test_deriving_from_a_wide_column_keeps_nulls_repeats_and_order(strict):
+    packed = pack_matrix(FEATURES[:2]).to_pylist()
+    given = [(packed[0], 1), (None, 2), (packed[1], None), (packed[0], 1), (None, None)]
+    rows = strict.createDataFrame(given, "vector binary, number int").coalesce(1)
+    derived = arrow.derive_from_wide(rows, "vector", "digest", hashing.digest("vector"))
+    digests = {vector: md5(row.astype("<i8")).hexdigest() for vector, row in zip(packed, FEATURES)}
+    assert derived.collect() == [(vector, number, digests.get(vector)) for vector, number in given]
+    assert derived.where("number = 2").collect() == [(None, 2, None)]

@@ -16,10 +16,11 @@ _STEP_ROWS = 1024
 _BATCH_BYTES = 2 * 2**20
 
 
-def column_function(return_type: str) -> Callable:
+def column_function(return_type: str, skip_nulls: bool = False) -> Callable:
     """Turn a function of Arrow arrays into a function of columns that works in any session.
 
-    It sees a bounded number of rows at a time, however large the session makes its Arrow batches.
+    It sees a bounded number of rows at a time, however large the session makes its Arrow batches. With
+    `skip_nulls` it does not see the rows whose first column is null, and their result is null.
     """
 
     def decorate(function: Callable[..., pa.Array]) -> Callable[..., Column]:
@@ -28,9 +29,19 @@ def column_function(return_type: str) -> Callable:
             starts = range(0, len(arrays[0]), _STEP_ROWS)
             return pa.concat_arrays([function(*(a.slice(at, _STEP_ROWS) for a in arrays)) for at in starts])
 
+        @functools.wraps(function)
+        def where_present(*arrays: pa.Array) -> pa.Array:
+            present = arrays[0].is_valid().to_numpy(zero_copy_only=False)
+            if present.all():
+                return in_steps(*arrays)
+            if not present.any():
+                return pa.nulls(len(present))
+            results = in_steps(*(array.filter(present) for array in arrays))
+            return results.take(pa.array(present.cumsum() - 1, mask=~present))
+
         @functools.wraps(function)
         def apply(*columns: Column | str) -> Column:
-            return F.arrow_udf(in_steps, return_type)(*columns)
+            return F.arrow_udf(where_present if skip_nulls else in_steps, return_type)(*columns)
 
         return apply
 
@@ -46,17 +57,31 @@ def map_wide(
     session's settings alone, so each row takes up its share of a batch's places by blank rows that follow
     it. `function` never sees them. A session that has set its own limit in bytes is left to that.
     """
-    settings = rows.sparkSession.conf
-    places = int(settings.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
-    if places <= 1 or settings.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is not None:
+    blanks = _blanks(rows, row_bytes)
+    if blanks is None:
         return rows.mapInArrow(function, schema)
 
-    blanks = F.least(F.nvl(row_bytes, F.lit(0)) * (places / _BATCH_BYTES), F.lit(places - 1)).cast("int")
     filled = F.array(F.struct("*", F.lit(True).alias("_filled")))
-    spaced = rows.select(F.inline(F.concat(filled, F.array_repeat(F.lit(None), blanks))))
+    spaced = rows.select(F.inline(F.concat(filled, blanks)))
     return spaced.mapInArrow(lambda batches: function(_without_blanks(batches)), schema)
 
 
+def derive_from_wide(rows: DataFrame, wide: str, name: str, value: Column) -> DataFrame:
+    """`withColumn` for a column function that skips nulls and reads the large binary column `wide`.
+
+    Its batches are as small as those of `map_wide`, but the other columns stay out of Python, and filters
+    on them still reach the scan.
+    """
+    blanks = _blanks(rows, F.octet_length(wide))
+    if blanks is None or dict(rows.dtypes).get(wide) != "binary":
+        return rows.withColumn(name, value)
+
+    spaced = rows.select("*", F.posexplode(F.concat(F.array(wide), blanks)).alias("_blank", "_wide"))
+    # Spark would move a filter ahead of the function, and so drop the blank rows too early.
+    unless_blank = F.explode(F.when(F.col("_blank") == 0, F.array(value)))
+    return spaced.withColumn(wide, F.col("_wide")).withColumn(name, unless_blank).drop("_blank", "_wide")
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = _STEP_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that stay small when their vectors are unpacked."""
     return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))
@@ -124,6 +149,16 @@ def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
+def _blanks(rows: DataFrame, row_bytes: Column) -> Column | None:
+    """The nulls that fill up a row's share of a batch, or None if the session limits its batches itself."""
+    settings = rows.sparkSession.conf
+    places = int(settings.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    if places <= 1 or settings.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is not None:
+        return None
+    count = F.least(F.nvl(row_bytes, F.lit(0)) * (places / _BATCH_BYTES), F.lit(places - 1))
+    return F.array_repeat(F.lit(None), count.cast("int"))
+
+
 def _without_blanks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def filled_rows(column: pa.Array, filled: pa.Array) -> pa.Array:
         if not pa.types.is_list(column.type):

@@ -116,7 +116,7 @@ def signature_lists(vectors: Column | str, kind: str = "chunks") -> Column:
     return signatures(vectors)
 
 
-@arrow.column_function("string")
+@arrow.column_function("string", skip_nulls=True)
 def digest(vectors: pa.Array) -> pa.Array:
     """The hex MD5 of a whole vector, which is equal only for exact duplicates."""
     return digest_matrix(as_matrix(vectors))

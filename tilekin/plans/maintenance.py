@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilekin.functions import hashing, vectors
+from tilekin.functions import arrow, hashing, vectors
 from tilekin.operators import catalog, incremental, model_refresh, scenes, stats
 from tilekin.operators.skew import broadcast_if_small, narrow_to
 from tilekin.plans import inputs
@@ -79,7 +79,8 @@ def catalog_merge(spark: SparkSession, data_dir: str, output: str | None = None)
     publish(catalog.ignored_changes(updates), f"{output}/quarantine")
     table.merge(catalog.valid_changes(updates, "scene_id", "vector"))
     tiles = table.rows().where("vector IS NOT NULL")
-    return tiles.select("tile_id", "scene_id", "update_id", hashing.digest("vector").alias("digest"))
+    digested = arrow.derive_from_wide(tiles, "vector", "digest", hashing.digest("vector"))
+    return digested.select("tile_id", "scene_id", "update_id", "digest")
 
 
 def bucket_index_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
