@@ -80,3 +80,22 @@ def test_lists_that_updates_have_emptied_take_no_room_on_the_shelves():
     held = np.bincount(shelves.shelve_nearby(centres, sizes, 300), sizes)
     assert held.max() <= 310 and np.count_nonzero(held) == np.ceil(sizes.sum() / 300)
     assert not shelves.shelve_nearby(centres, 0 * sizes, 300).any()
+
+
+def test_a_probe_takes_its_vector_only_to_shelves_with_shortlisted_entries(index, monkeypatch):
+    monkeypatch.setattr(nearest_index, "_VECTOR_SHELF_ROWS", 40)
+    stock, effort = nearest_index._Stock.whole(index), Effort(lists=30, shortlist=21)
+    asked = vector_store.Questions.of(packed(index.spark, PROBES)).kinds
+    lists = dict(vector_store.all_rows(index, "coded_lists").select("kind", "list").collect())
+    homes, shortlisted = stock.vector_shelves().numbers, nearest_index._shortlists(stock, asked, effort)
+    needed = {(probe, homes[lists[kind]]) for probe, kind in shortlisted.collect()}
+    visits = []
+
+    def watched(entries, visitors, *rest):
+        if "probe_vector" in visitors.columns:
+            visits.extend(visitors.select("probe_kind", "shelf").collect())
+        return skew.stream_past(entries, visitors, *rest)
+
+    monkeypatch.setattr(nearest_index, "stream_past", watched)
+    nearest_index._measure_on_shelves(stock, asked, effort, 22)
+    assert len(visits) == len(needed) and set(visits) == needed

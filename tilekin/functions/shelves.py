@@ -48,6 +48,14 @@ def step_rows(count: int) -> int:
     return max(1, _STEP_CELLS // (2 * count + _RUN_ROWS))
 
 
+def is_first(numbers: np.ndarray) -> np.ndarray:
+    """For each entry of a matrix of shelf numbers, whether no earlier one in its row is the same."""
+    keys = numbers * len(numbers) + np.arange(len(numbers))[:, None]
+    first = np.zeros(numbers.shape, bool)
+    first.flat[np.unique(keys, return_index=True)[1]] = True
+    return first
+
+
 def closest(planes: np.ndarray, rows: np.ndarray, probe: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """The `count` of some `rows` of bit planes that are closest to a probe, and their squared distances."""
     distances = np.empty(len(rows), np.int32)

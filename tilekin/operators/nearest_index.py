@@ -10,7 +10,7 @@ part is unrelated, which are the nearer the shorter it is.
 A small search fetches both vectors of each shortlisted pair. A large one never lists its pairs: the probes
 travel to *shelves* of whole lists, first to the codes, to learn where each shortlist ends, and then to the
 vectors, where the entries up to that end are measured in place and only the closest become rows. A probe
-takes its vector to each of those shelves, so lists that lie near each other are shelved together.
+takes its vector only to the shelves that hold such an entry, and nearby lists are shelved together.
 
 How many lists and how long a shortlist it takes depends on the imagery. Building measures that: trial
 probes from the catalogue are searched with growing effort until they find what a full scan finds.
@@ -74,10 +74,9 @@ _VECTOR_SHELF_ROWS = 48_000
 _LEAST_VISITORS = 2048
 _MARKS = 32
 _ROUTE_FIELDS = (
-    "probe_kind binary, point binary, visited binary, "
-    "code_shelves array<bigint>, vector_shelves array<bigint>, new_lists array<bigint>"
+    "probe_kind binary, point binary, visited binary, shelves array<bigint>, new_lists array<bigint>"
 )
-_MARK_FIELDS = "probe_kind binary, alike boolean, gap bigint, kind binary, entries bigint"
+_MARK_FIELDS = "probe_kind binary, alike boolean, gap bigint, kind binary, entries bigint, vector_shelf bigint"
 
 
 class Effort(NamedTuple):
@@ -394,7 +393,7 @@ def _measure_on_shelves(stock: _Stock, asked: DataFrame, effort: Effort, kept: i
     routes = materialize(_routes(stock, asked, effort))
     entries = materialize(stock.entries(routes.select(F.explode("new_lists").alias("list"))))
     ends = materialize(_shortlist_ends(stock, entries, routes, effort.shortlist))
-    visitors = routes.select("probe_kind", "point", "visited", F.col("vector_shelves").alias("shelves"))
+    visitors = routes.select("probe_kind", "point", "visited")
     visitors = materialize(visitors.join(ends, "probe_kind").join(asked, "probe_kind"))
     stocked = vector_store.with_vectors(stock.index, entries)
     fields = "probe_kind binary, kind binary, squared_distance int"
@@ -404,18 +403,17 @@ def _measure_on_shelves(stock: _Stock, asked: DataFrame, effort: Effort, kept: i
 
 
 def _routes(stock: _Stock, asked: DataFrame, effort: Effort) -> DataFrame:
-    """Each probe's `point`, a bit for each question and `visited` list, and the shelves with those lists.
+    """Each probe's `point`, a bit for each question and `visited` list, and the `shelves` with their codes.
 
     Only the first probe of a batch to visit a list names it in `new_lists`.
     """
-    book, sizes = stock.book, stock.sizes
-    layouts = stock.code_shelves().numbers, stock.vector_shelves().numbers
+    book, sizes, layout = stock.book, stock.sizes, stock.code_shelves().numbers
 
     def listed(flags: np.ndarray, values: np.ndarray) -> pa.Array:
         offsets = pa.array(np.append(0, np.cumsum(flags.sum(axis=1))), pa.int32())
         return pa.ListArray.from_arrays(offsets, values[np.nonzero(flags)[1]])
 
-    def shelves_of(read: np.ndarray, layout: np.ndarray) -> pa.Array:
+    def shelves_of(read: np.ndarray) -> pa.Array:
         order = np.argsort(layout)
         numbers, starts = np.unique(layout[order], return_index=True)
         return listed(np.logical_or.reduceat(read[:, order], starts, axis=1), numbers)
@@ -431,8 +429,7 @@ def _routes(stock: _Stock, asked: DataFrame, effort: Effort) -> DataFrame:
                     "probe_kind": batch["probe_kind"],
                     "point": arrow.matrix_to_bytes(own.astype(np.int32)),
                     "visited": arrow.matrix_to_bytes(np.packbits(visited, axis=2)),
-                    "code_shelves": shelves_of(read, layouts[0]),
-                    "vector_shelves": shelves_of(read, layouts[1]),
+                    "shelves": shelves_of(read),
                     "new_lists": listed(read & is_first, np.arange(len(sizes))),
                 }
             )
@@ -446,33 +443,39 @@ def _shortlist_ends(stock: _Stock, entries: DataFrame, routes: DataFrame, length
     A shelf reports its best entries by at most `_MARKS` evenly spaced ones, each of which stands for those
     since the mark before. The end is exact if the codes fill one shelf or every entry is a mark. Otherwise
     it can lie later, by less than one spacing for each shelf, so that no shortlisted entry is ever lost.
+
+    It also reports the best entry of each vector shelf, which stands for no others. That gives the `shelves`
+    on which the probe has anything to measure.
     """
-    book = stock.book
+    book, vector_shelves = stock.book, stock.vector_shelves().numbers
     spacing = length if stock.sizes.sum() <= _CODE_SHELF_ROWS else math.ceil(length / _MARKS)
 
     def mark(entries: pa.RecordBatch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shelf, order = _shelf(book, entries)
         ranks = np.arange(min(length, entries.num_rows)) + 1
+        homes = vector_shelves[entries["list"].to_numpy()[order]]
         for visitors in _in_steps(batches, len(ranks)):
             found, gaps, places = shelf.best(*_questions(visitors), len(ranks))
             last = found[:, None]
-            asking, at = np.nonzero((ranks == last) | (ranks < last) & (ranks % spacing == 0))
+            is_mark = (ranks == last) | (ranks % spacing == 0)
+            asking, at = np.nonzero((ranks <= last) & (is_mark | shelves.is_first(homes[places])))
             yield pa.record_batch(
                 {
                     "probe_kind": visitors["probe_kind"].take(asking // 2),
                     "alike": asking % 2 == 0,
                     "gap": gaps[asking, at],
                     "kind": entries["kind"].take(order[places[asking, at]]),
-                    "entries": at % spacing + 1,
+                    "entries": (at % spacing + 1) * is_mark[asking, at],
+                    "vector_shelf": homes[places[asking, at]],
                 }
             )
 
-    visitors = routes.select("probe_kind", "point", "visited", F.col("code_shelves").alias("shelves"))
-    marks = _visit_shelves(stock.code_shelves(), entries, visitors, mark, _MARK_FIELDS)
+    marks = _visit_shelves(stock.code_shelves(), entries, routes.drop("new_lists"), mark, _MARK_FIELDS)
     earlier = F.expr("sum(entries) OVER (PARTITION BY probe_kind, alike ORDER BY gap, kind) - entries")
     needed = marks.repartition("probe_kind").withColumn("earlier", earlier).where(F.col("earlier") < length)
     ends = (F.max(F.when(F.col("alike") == alike, F.struct("gap", "kind"))) for alike in (True, False))
-    return needed.groupBy("probe_kind").agg(F.array(*ends).alias("ends"))
+    to_visit = F.sort_array(F.collect_set("vector_shelf"))
+    return needed.groupBy("probe_kind").agg(F.array(*ends).alias("ends"), to_visit.alias("shelves"))
 
 
 def _visit_shelves(
