@@ -194,3 +194,19 @@ def test_deriving_from_a_wide_column_keeps_nulls_repeats_and_order(strict):
     digests = {vector: md5(row.astype("<i8")).hexdigest() for vector, row in zip(packed, FEATURES)}
     assert derived.collect() == [(vector, number, digests.get(vector)) for vector, number in given]
     assert derived.where("number = 2").collect() == [(None, 2, None)]
+
+
+def test_every_pass_of_an_approximate_fit_gets_small_batches(plain):
+    opposite = F.lit(pack_matrix(-FEATURES[:1])[0].as_py())
+    vector = F.when(F.expr("int(tile_id) % 2 = 0"), opposite).otherwise(F.col("vector"))
+    basis = approximate_pca.fit_randomized(copies(plain, 5000).withColumn("vector", vector))
+    assert basis.singular_values[0] ** 2 / 5000 == pytest.approx(np.count_nonzero(FEATURES[0]))
+
+
+def test_a_pass_holds_a_single_strip_of_unpacked_vectors():
+    scaling = stats.Scaling(len(FEATURES), FEATURES.mean(axis=0), FEATURES.std(axis=0))
+    packed, directions, found = pack_matrix(FEATURES), np.eye(3, FEATURE_COUNT), []
+    assert peak_bytes(lambda: found.append(scaling.scatter(directions, packed))) < 1.8 * FEATURES.size
+    scores = scaling.z_matrix(packed)
+    assert np.allclose(found[0], scores[:, :3].T @ scores)
+    assert np.array_equal(found[0], scaling.scatter(directions, FEATURES))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilekin.functions.eigen import random_directions, refinements
-from tilekin.functions.vectors import as_matrix
 from tilekin.operators import summaries
 from tilekin.operators.basis import COMPONENTS, Basis
 from tilekin.operators.group_pca import BATCHES, leading_rows
@@ -39,7 +38,7 @@ def fit_randomized(vectors: DataFrame, k: int = COMPONENTS) -> Basis:
     scaling = fit_scaling(vectors)
 
     def scatter(directions: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-        return scaling.scatter(directions, as_matrix(batch["vector"]))
+        return scaling.scatter(directions, batch["vector"])
 
     return _leading_basis(vectors.select("vector"), scatter, scaling, k)
 
@@ -58,7 +57,8 @@ def fit_merged_batches(vectors: DataFrame, batches: int = BATCHES, k: int = COMP
     scaling = fit_scaling(vectors)
     width, before = k * _OVERSAMPLING, 0.0
     while scaling.row_count:
-        basis = _leading_basis(materialize(_summarise(vectors, scaling, batches, width)), scatter, scaling, k)
+        sketched = materialize(_summarise(vectors, scaling, batches, width))
+        basis = _leading_basis(sketched, scatter, scaling, k, step=1)
         captured = vectors.agg(F.sum(basis.captured())).first()[0]
         summarised = np.square(basis.singular_values).sum()
         if summarised >= _FAITHFUL_SHARE * captured or captured <= before * _WORTHWHILE_WIDENING:
@@ -101,14 +101,18 @@ def _single_scores(vectors: pa.ChunkedArray, scaling: Scaling) -> np.ndarray:
 
 
 def _leading_basis(
-    rows: DataFrame, scatter: Callable[[np.ndarray, pa.RecordBatch], np.ndarray], scaling: Scaling, k: int
+    rows: DataFrame,
+    scatter: Callable[[np.ndarray, pa.RecordBatch], np.ndarray],
+    scaling: Scaling,
+    k: int,
+    step: int = summaries.STEP_ROWS,
 ) -> Basis:
     """The leading eigenvectors of the matrix whose products are sums of `scatter` over `rows`."""
     if not scaling.row_count:
         return Basis.empty(k)
 
     def multiply(directions: np.ndarray) -> np.ndarray:
-        return summaries.sum_over_rows(rows, partial(scatter, directions))
+        return summaries.sum_over_rows(rows, partial(scatter, directions), step)
 
     captured, start = 0.0, random_directions(k * _OVERSAMPLING, len(scaling.means))
     for values, loadings in refinements(multiply, start, k):

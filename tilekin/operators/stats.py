@@ -57,12 +57,15 @@ class Scaling:
         for batch in arrow.small_batches(batches, _CACHED_ROWS):
             yield batch.drop_columns("vector").append_column("z", self.z_lists(batch["vector"]))
 
-    def scatter(self, directions: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """`directions` times Z'Z for the z-scores Z of `features`, a few rows of Z at a time."""
+    def scatter(self, directions: np.ndarray, features: np.ndarray | arrow.ArrowColumn) -> np.ndarray:
+        """`directions` times Z'Z for the z-scores Z of `features`, unpacking a few rows at a time."""
         weights = self.weights
         scaled, total = directions * weights, np.zeros_like(directions)
+        strip = np.empty((min(len(features), _CACHED_ROWS), len(weights)))
         for start in range(0, len(features), _CACHED_ROWS):
-            centred = features[start : start + _CACHED_ROWS] - self.means
+            some = features[start : start + _CACHED_ROWS]
+            centred = strip[: len(some)]
+            np.subtract(some if isinstance(some, np.ndarray) else as_matrix(some), self.means, out=centred)
             total += (scaled @ centred.T) @ centred
         return total * weights
 

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilekin.functions.arrow import small_batches
-from tilekin.operators.skew import slice_rows
+from tilekin.functions.arrow import even_batches, map_wide
+from tilekin.operators.skew import row_bytes, slice_rows
 
 _FAN_IN = 64
+STEP_ROWS = 1024
 
 
 def encode(summary: np.ndarray) -> bytes:
@@ -64,15 +65,17 @@ def merge(
     return partials
 
 
-def sum_over_rows(rows: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """The sum of `summarize` over all batches of a stored, non-empty table."""
+def sum_over_rows(
+    rows: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], step: int = STEP_ROWS
+) -> np.ndarray:
+    """The sum of `summarize` over a stored, non-empty table, of which a task takes `step` rows at a time."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(summarize, small_batches(batches)))
+        total = sum(map(summarize, even_batches(batches, step)))
         if isinstance(total, np.ndarray):
             yield pa.record_batch({"summary": [encode(total)]})
 
-    partials = rows.mapInArrow(per_task, "summary binary")
+    partials = map_wide(rows, row_bytes(rows), per_task, "summary binary")
     tasks = rows.rdd.getNumPartitions()
     if tasks > slice_rows(rows, _FAN_IN):
         partials = merge(partials.withColumn("shard", F.spark_partition_id()), [], tasks)
