@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.test_task_memory import peak_bytes
 from tilekin.functions import arrow, hashing
+from tilekin.functions.blocks import closest
 from tilekin.functions.vectors import FEATURE_COUNT, pack_matrix
 from tilekin.jobs import JOBS
 from tilekin.operators import approximate_pca, catalog, pca, ranking, scenes, skew, stats, summaries
@@ -210,3 +211,13 @@ def test_a_pass_holds_a_single_strip_of_unpacked_vectors():
     scores = scaling.z_matrix(packed)
     assert np.allclose(found[0], scores[:, :3].T @ scores)
     assert np.array_equal(found[0], scaling.scatter(directions, FEATURES))
+
+
+def test_a_crowded_band_is_compared_without_holding_all_of_its_pairs():
+    count, found = len(FEATURES), []
+    names, editions = [f"t{n:04}" for n in range(count)], np.eye(count, FEATURE_COUNT, dtype=np.int8)
+    shared = {"signature": ["0" * 128] * count, "band": [0] * count, "tiles": [2] * count}
+    block = pa.record_batch({"tile_id": names, "kind": names, "vector": pack_matrix(editions)} | shared)
+    assert peak_bytes(lambda: found.extend(closest(block, block, 4))) < 8 * count**2
+    answers = [tuple(row.values()) for row in pa.Table.from_batches(found).to_pylist()]
+    assert answers == [(name, 2 * (count - 1), 2, names[name == names[0]]) for name in names]

@@ -4,7 +4,7 @@ A block has the columns `tile_id`, `signature`, `vector` and `band`. A pair coun
 band that it shares, so findings from different bands never overlap.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ PAIR_FIELDS = "tile_a string, tile_b string, equal_bands int, differing int"
 CLOSEST_FIELDS = "kind string, tiles bigint, differing int, best_id string"
 
 _PRUNING_ROWS = 8
+# Measuring holds several numbers for every pair, so asked vectors take turns.
+_MEASURED_ROWS = 128
 
 
 def pairs(left: pa.RecordBatch, right: pa.RecordBatch, bands: int) -> Iterator[pa.RecordBatch]:
@@ -30,7 +32,7 @@ def pairs(left: pa.RecordBatch, right: pa.RecordBatch, bands: int) -> Iterator[p
             {
                 "tile_a": left["tile_id"].take(a),
                 "tile_b": right["tile_id"].take(b),
-                "equal_bands": equal_bands[a, b],
+                "equal_bands": equal_bands[a, b].astype(np.int32),
                 "differing": _differing(*planes, equal_bands > 0)[a, b],
             }
         )
@@ -41,10 +43,14 @@ def closest(asked: pa.RecordBatch, stock: pa.RecordBatch, bands: int) -> Iterato
     stock = stock.sort_by("tile_id")
     asked_kinds, stock_kinds = _joint_ranks(asked["kind"], stock["kind"])
     matched = (_equal_bands(asked, stock, bands) > 0) & (asked_kinds[:, None] != stock_kinds)
-    rows = np.flatnonzero(matched.any(axis=1))
-    if len(rows):
-        planes = as_bit_planes(asked["vector"])[rows], as_bit_planes(stock["vector"])
-        differing = _differing(*planes, _may_be_closest(*planes, matched[rows]))
+    answered = np.flatnonzero(matched.any(axis=1))
+    if not len(answered):
+        return
+    left, right = as_bit_planes(asked["vector"]), as_bit_planes(stock["vector"])
+    may_be_closest = _pruning(right)
+    for start in range(0, len(answered), _MEASURED_ROWS):
+        rows = answered[start : start + _MEASURED_ROWS]
+        differing = _differing(left[rows], right, may_be_closest(left[rows], matched[rows]))
         yield pa.record_batch(
             {
                 "kind": asked["kind"].take(rows),
@@ -62,8 +68,14 @@ def _equal_bands(left: pa.RecordBatch, right: pa.RecordBatch, bands: int) -> np.
     patterns = np.ascontiguousarray(bits[:, : bands * width]).view(f"S{width}")
     _, codes = np.unique(patterns, return_inverse=True)
     codes = np.ascontiguousarray(codes.reshape(patterns.shape).T, np.int32)
-    equal = codes[:, : left.num_rows, None] == codes[:, None, left.num_rows :]
-    return equal.sum(axis=0, dtype=np.int32) * ~equal[: left["band"][0].as_py()].any(axis=0)
+    shared = np.zeros((left.num_rows, right.num_rows), np.uint8)
+    is_first, own_band = np.ones(shared.shape, bool), left["band"][0].as_py()
+    for band, numbers in enumerate(codes):
+        equal = numbers[: left.num_rows, None] == numbers[left.num_rows :]
+        shared += equal
+        if band < own_band:
+            is_first &= ~equal
+    return shared * is_first
 
 
 def _joint_ranks(left: pa.Array, right: pa.Array) -> list[np.ndarray]:
@@ -72,22 +84,31 @@ def _joint_ranks(left: pa.Array, right: pa.Array) -> list[np.ndarray]:
     return np.split(ranks, [len(left)])
 
 
-def _may_be_closest(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The `wanted` pairs of bit planes, less those that cannot be a left vector's first closest.
+def _pruning(right: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that takes from `wanted` pairs of bit planes those that cannot be a left one's closest.
 
     Near copies depart from the block's typical vector in a few bytes each. Two vectors differ at
     least once for every byte in which only one of them departs, and that is cheap to count. A pair
     is out if even that count loses to a good guess.
     """
     if len(right) < _PRUNING_ROWS:
-        return wanted
+        return lambda left, wanted: wanted
     typical = np.sort(right, axis=0)[len(right) // 2]
-    ours, theirs = ((side ^ typical).view(np.uint8).any(axis=1).astype(np.float32) for side in (left, right))
-    at_least = ours.sum(axis=1)[:, None] + theirs.sum(axis=1) - 2 * ours @ theirs.T
 
-    guess = np.where(wanted, theirs.sum(axis=1), np.inf).argmin(axis=1)
-    loses_ties = np.arange(len(right)) > guess[:, None]
-    return wanted & (at_least + loses_ties <= count_differing(left, right[guess])[:, None])
+    def departures(planes: np.ndarray) -> np.ndarray:
+        return (planes ^ typical).view(np.uint8).any(axis=1).astype(np.float32)
+
+    theirs = departures(right)
+    their_counts = theirs.sum(axis=1)
+
+    def may_be_closest(left: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        ours = departures(left)
+        at_least = ours.sum(axis=1)[:, None] + their_counts - 2 * ours @ theirs.T
+        guess = np.where(wanted, their_counts, np.inf).argmin(axis=1)
+        loses_ties = np.arange(len(right)) > guess[:, None]
+        return wanted & (at_least + loses_ties <= count_differing(left, right[guess])[:, None])
+
+    return may_be_closest
 
 
 def _differing(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
