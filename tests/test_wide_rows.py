@@ -13,8 +13,9 @@ from tilekin.functions import arrow, hashing
 from tilekin.functions.blocks import closest
 from tilekin.functions.vectors import FEATURE_COUNT, pack_matrix
 from tilekin.jobs import JOBS
-from tilekin.operators import approximate_pca, catalog, pca, ranking, scenes, skew, stats, summaries
+from tilekin.operators import approximate_pca, catalog, lsh, pca, ranking, scenes, skew, stats, summaries
 from tilekin.operators.basis import Basis
+from tilekin.operators.tiles import block_means, explode_lines, explode_pixels, tile_features, tile_intensity
 from tilekin.sources.tables import read_feed, read_table
 from tilekin.streaming import sinks
 from tilekin.streaming.replay import catch_up
@@ -221,3 +222,25 @@ def test_a_crowded_band_is_compared_without_holding_all_of_its_pairs():
     assert peak_bytes(lambda: found.extend(closest(block, block, 4))) < 8 * count**2
     answers = [tuple(row.values()) for row in pa.Table.from_batches(found).to_pylist()]
     assert answers == [(name, 2 * (count - 1), 2, names[name == names[0]]) for name in names]
+
+
+@pytest.mark.parametrize(
+    "operator, figure, per_tile",
+    [
+        (tile_features, "octet_length(vector)", 1240),
+        (block_means, "size(cells)", 2500),
+        (tile_intensity, "size(cells)", 2500),
+        (explode_lines, "octet_length(line)", 10_000),
+        (explode_pixels, "r", 2500 * ord("x")),
+    ],
+)
+def test_pixels_arrive_in_small_batches(strict, operator, figure, per_tile):
+    shape = "50 AS height", "50 AS width", "4 AS channels"
+    pixels = "binary(repeat('x', CASE id WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE 10000 END)) AS pixels"
+    tiles = strict.range(0, 602, 1, 1).selectExpr("string(id) AS tile_id", *shape, pixels)
+    assert operator(tiles).agg(F.expr(f"sum({figure})")).first()[0] == 600 * per_tile
+
+
+def test_packed_vectors_are_signed_in_small_batches(strict):
+    signatures = lsh.chunk_signatures(copies(strict, 4000)).groupBy("signature").count()
+    assert signatures.collect() == [(hashing.sign_matrix(FEATURES[:1])[0].as_py(), 4000)]

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilekin.functions import hashing
+from tilekin.functions import arrow, hashing
 from tilekin.functions.hashing import BANDS, BUCKETS
 from tilekin.operators.ordering import in_order, sorted_pages
 from tilekin.operators.skew import narrow_to, skew_join, slice_rows
@@ -28,7 +28,7 @@ def chunk_signatures(vectors: DataFrame, kind: str = "chunks") -> DataFrame:
     """Add the `signature` of each packed `vector`, unless the usual one is wanted and there already."""
     if kind == "chunks" and "signature" in vectors.columns:
         return vectors
-    return vectors.withColumn("signature", hashing.signature_of("vector", kind))
+    return arrow.derive_from_wide(vectors, "vector", "signature", hashing.signature_of("vector", kind))
 
 
 def split_bands(tiles: DataFrame, bands: str | int = BANDS) -> DataFrame:

@@ -65,13 +65,14 @@ def pixel_at(y: int = 0, x: int = 0) -> Column:
 def explode_lines(tiles: DataFrame) -> DataFrame:
     """One row per line of pixels: `tile_id`, `y` and the line's bytes."""
     lines = _per_tile(lambda image: [line.tobytes() for line in image], "array<binary>")
-    return tiles.select("tile_id", F.posexplode(lines).alias("y", "line"))
+    return _replace_pixels(tiles, "lines", lines).select("tile_id", _numbered("lines").alias("y", "line"))
 
 
 def explode_pixels(tiles: DataFrame) -> DataFrame:
     """One row per pixel: `tile_id`, `y`, `x` and the four samples."""
     words = _per_tile(lambda image: image.reshape(-1).view("<i4"), "array<int>")
-    pixels = tiles.select("tile_id", "width", F.posexplode(words).alias("place", "word"))
+    unpacked = _replace_pixels(tiles, "words", words)
+    pixels = unpacked.select("tile_id", "width", _numbered("words").alias("place", "word"))
     return pixels.select(
         "tile_id",
         F.expr("int(place div width)").alias("y"),
@@ -83,7 +84,7 @@ def explode_pixels(tiles: DataFrame) -> DataFrame:
 def tile_intensity(tiles: DataFrame) -> DataFrame:
     """Replace `pixels` by `cells`, the row-major intensity of every pixel."""
     cells = _per_tile(lambda image: brightness.image_intensity(image).ravel(), "array<smallint>")
-    return tiles.withColumn("cells", cells).drop("pixels")
+    return _replace_pixels(tiles, "cells", cells)
 
 
 def block_means(tiles: DataFrame, side: int = GRID_SIDE, block: int | None = None) -> DataFrame:
@@ -98,7 +99,7 @@ def block_means(tiles: DataFrame, side: int = GRID_SIDE, block: int | None = Non
 
     sizes = {f"block_{name}": F.lit(block or F.col(name) / side).cast("int") for name in ("height", "width")}
     cells = _per_tile(means, "array<double>", block or side)
-    return tiles.withColumns({**sizes, "cells": cells}).drop("pixels")
+    return _replace_pixels(tiles.withColumns(sizes), "cells", cells)
 
 
 def tile_features(tiles: DataFrame, side: int = GRID_SIDE) -> DataFrame:
@@ -107,23 +108,27 @@ def tile_features(tiles: DataFrame, side: int = GRID_SIDE) -> DataFrame:
     def packed_features(image: np.ndarray) -> bytes:
         return pack_matrix(brightness.image_features(image, side)[None])[0].as_py()
 
-    columns = {
-        "status": tile_status(side),
-        "vector": _per_tile(packed_features, "binary", side),
-        "corner": F.when(is_usable(), pixel_at()),
-    }
-    return tiles.withColumns(columns).drop("pixels")
+    columns = {"status": tile_status(side), "vector": F.lit(None), "corner": F.when(is_usable(), pixel_at())}
+    return _replace_pixels(tiles.withColumns(columns), "vector", _per_tile(packed_features, "binary", side))
+
+
+def _replace_pixels(tiles: DataFrame, name: str, value: Column) -> DataFrame:
+    """Replace `pixels` by a `_per_tile` column, for which Python gets a few megabytes of them at a time."""
+    return arrow.derive_from_wide(tiles, "pixels", name, value).drop("pixels")
+
+
+def _numbered(items: str) -> Column:
+    """`posexplode` of a computed array. Given its bare name, Spark would compute it twice to filter by it."""
+    return F.posexplode(F.nvl(items, F.array()))
 
 
 def _per_tile(compute: Callable[[np.ndarray], object], return_type: str, side_multiple: int = 1) -> Column:
     """A column computed from each tile's (height, width, 4) image; null for an unusable tile."""
 
-    @arrow.column_function(return_type)
+    @arrow.column_function(return_type, skip_nulls=True)
     def from_pixels(pixels: pa.Array, heights: pa.Array) -> pa.Array:
         results = [
             compute(np.frombuffer(data.as_buffer(), np.uint8).reshape(height, -1, _PIXEL_BYTES))
-            if data.is_valid
-            else None
             for data, height in zip(pixels, heights.to_pylist())
         ]
         return pa.array(results)
