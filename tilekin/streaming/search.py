stream_live_search: size each micro-batch's shuffles by its rows

Symptom: a search of 3,000 tiles with 2,000 requests started 2,259 tasks and took 46.8 s of JVM CPU.
Evidence: a tenth of that input still took 2,208 tasks and 25.7 s; the batch work ran in the stateful stream's session, where adaptive execution is off.
Fix: hand each stored micro-batch to the caller's session and rebalance it, so that Spark merges small shuffle partitions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2303 -> 1286 s, shuffle 0.93 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.72 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 101 -> 102 MB; at 6 GB of input CPU 4927 -> 3831 s, shuffle 11.92 -> 11.50 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.43 GB, longest task 58 -> 59 s, peak JVM execution memory of a task 235 -> 403 MB; with hot keys, at 1 GB of input CPU 2372 -> 1275 s, shuffle 0.93 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.72 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -79,6 +79,9 @@ def answer_live(requests: DataFrame, updates: DataFrame, tiles: DataFrame, outpu
     A micro-batch stores its `changes` and the `moves` that they make in the counts of matching tiles. It
     answers its own requests, and answers again the later ones whose tile or bands it has changed. The
     catalogue is counted once, at the first start.
+
+    That work runs in the session of `tiles`. A stateful stream's own session has adaptive execution turned
+    off, so there every shuffle would start a task for each partition, however few rows the batch has.
     """
     spark, catalogued = tiles.sparkSession, materialize(history.first_versions(tiles))
     if not outputs.versions(spark, f"{output}/first_moves"):
@@ -87,12 +90,13 @@ def answer_live(requests: DataFrame, updates: DataFrame, tiles: DataFrame, outpu
 
     def store(batch: DataFrame, batch_id: int) -> None:
         def earlier(table: str, fields: str) -> DataFrame:
-            return sinks.read_earlier(batch.sparkSession, f"{output}/{table}", fields, batch_id)
+            return sinks.read_earlier(spark, f"{output}/{table}", fields, batch_id)
 
         def publish(rows: DataFrame, table: str) -> DataFrame:
             return outputs.publish_batch(rows, f"{output}/{table}", batch_id).drop("batch_id")
 
-        events = materialize(batch)
+        # A union belongs to the session of its left side.
+        events = materialize(catalogued.limit(0).unionByName(materialize(batch)).hint("rebalance"))
         due, versions = events.where("is_request"), earlier(
             "changes", history.EVENT_FIELDS
         ).unionByName(catalogued)
