@@ -4,9 +4,10 @@ A signature is text of `0` and `1`, so a band is a substring and can be grouped
 Every MD5 here reads its numbers as little-endian signed 64-bit integers.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from hashlib import md5, shake_256
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ SIGNATURE_KINDS = (*MD5_KINDS, "projection")
 _HASHED_AS = np.dtype("<i8")
 _ALTERNATE_BYTES = 0x00FF00FF00FF00FF
 _MAX_SUBSET_BANDS = 10
+# There are 59,049 possible chunks of this size, fewer than 500 signatures have to hash.
+_MAX_LISTED_CHUNK = 10
 
 
 def chunk_edges(length: int, chunks: int, short_first: bool = False) -> np.ndarray:
@@ -51,6 +54,31 @@ def sign_matrix(features: np.ndarray, chunks: int = SIGNATURE_BITS, short_first:
     return arrow.matrix_to_bytes(digits.reshape(-1, chunks)).cast(pa.string())
 
 
+def lookup_signer(lengths: Sequence[int]) -> Callable[[np.ndarray], pa.Array]:
+    """`sign_matrix` for features of -1, 0 and 1 that hashes each possible chunk of short `lengths` once.
+
+    A chunk, read as a number in base 3, says where its bit is listed. Longer vectors are hashed as usual.
+    """
+    short = (length for length in lengths if length <= _MAX_LISTED_CHUNK * SIGNATURE_BITS)
+    edges = {length: chunk_edges(length, SIGNATURE_BITS) for length in short}
+    listed = {}
+    for size in {size for cuts in edges.values() for size in np.diff(cuts)}:
+        every_chunk = np.fromiter(product((-1, 0, 1), repeat=size), (np.int8, (size,)))
+        listed[size] = arrow.bytes_to_matrix(sign_matrix(every_chunk, chunks=1)).ravel()
+
+    def sign(features: np.ndarray) -> pa.Array:
+        cuts = edges.get(features.shape[1])
+        if cuts is None:
+            return sign_matrix(features)
+        sizes, digits = np.diff(cuts), np.empty((len(features), SIGNATURE_BITS), np.uint8)
+        for size in np.unique(sizes):
+            chunks = features[:, cuts[:-1][sizes == size, None] + np.arange(size)]
+            digits[:, sizes == size] = listed[size][(chunks + 1) @ 3 ** np.arange(size)[::-1]]
+        return arrow.matrix_to_bytes(digits).cast(pa.string())
+
+    return sign
+
+
 def digest_matrix(features: np.ndarray) -> pa.Array:
     """The `digest` of each row of a matrix."""
     return pa.array([md5(row.astype(_HASHED_AS)).hexdigest() for row in features])
@@ -104,9 +132,9 @@ def signature_of(vector: Column | str, kind: str = "chunks") -> Column:
     return signature(vector)
 
 
-def signature_lists(vectors: Column | str, kind: str = "chunks") -> Column:
-    """The `signature_of` each vector in an array of vectors."""
-    sign = _signer(kind)
+def signature_lists(vectors: Column | str, kind: str = "chunks", lengths: Sequence[int] = ()) -> Column:
+    """The `signature_of` each vector in an array. Short vectors cost less if their `lengths` are given."""
+    sign = lookup_signer(lengths) if kind == "chunks" and lengths else _signer(kind)
 
     @arrow.column_function("array<string>")
     def signatures(lists: pa.Array) -> pa.Array:

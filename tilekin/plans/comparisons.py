@@ -29,7 +29,8 @@ def multi_resolution_search(
     """
     settings = {side: SearchSettings(grid_side=side) for side in grid_sides}
     archives, probes = inputs.current_archives(spark, data_dir), read_table(spark, data_dir, "probe_tiles")
-    decoded = store_signed(scenes.features_at_resolutions(archives, list(settings)))
+    lengths = [2 * side * (side - 1) for side in settings]
+    decoded = store_signed(scenes.features_at_resolutions(archives, list(settings)), lengths=lengths)
 
     def ranked(side: int) -> DataFrame:
         found = search_scenes(decoded.where(F.col("grid_side") == side), probes, settings[side])

@@ -204,9 +204,9 @@ def search_archives(
     return write_results(tables | dict(beside or {}), output, file_format)
 
 
-def store_signed(decoded: DataFrame, kind: str = "chunks") -> DataFrame:
+def store_signed(decoded: DataFrame, kind: str = "chunks", lengths: Sequence[int] = ()) -> DataFrame:
     """Store `scene_features` with the `signatures` of their tiles. A search stores no other vectors."""
-    return materialize(decoded.withColumn("signatures", hashing.signature_lists("vectors", kind)))
+    return materialize(decoded.withColumn("signatures", hashing.signature_lists("vectors", kind, lengths)))
 
 
 def search_scenes(
